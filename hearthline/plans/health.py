@@ -96,10 +96,10 @@ def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr(f"max(struct(row_id, date_time, payload)) FILTER (WHERE target_name = '{target}') AS {target}")
         for target in TARGETS
     ))
-    differing = F.expr("""concat(
+    differing = F.expr("""CASE WHEN edge IS NOT NULL AND cloud IS NOT NULL THEN concat(
         filter(edge.payload, ours -> exists(cloud.payload, theirs ->
             theirs.field_name = ours.field_name AND theirs.amount IS DISTINCT FROM ours.amount)).field_name,
-        if(edge.date_time != cloud.date_time, array('date_time'), array()))""")
+        if(edge.date_time != cloud.date_time, array('date_time'), array())) END""")
     unequal = copies.where("edge.payload IS DISTINCT FROM cloud.payload OR edge.date_time != cloud.date_time")
     return unequal.withColumn("differing", differing).where("differing IS DISTINCT FROM array()").selectExpr(
         "site_id", "table_name", "row_key", "coalesce(cloud.date_time, edge.date_time) AS date_time",
