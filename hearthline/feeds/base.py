@@ -85,10 +85,10 @@ class FeedRun:
     incremental: bool = False
 
     def publish(
-        self, store: Callable[[], object], findings: Sequence[DataFrame], export: Callable[[str], object]
+        self, store: Callable[[], object], layouts: DataFrame, findings: Sequence[DataFrame], export: Callable[[str], object]
     ) -> None:
-        """Store the rows, save the findings together with the missing sheets, and write the export."""
-        all_findings = union_all([*findings, self._missing_sheets()])
+        """Store the rows, save the findings together with the sheets missing from ``layouts``, and write the export."""
+        all_findings = union_all([*findings, self._missing_sheets(layouts)])
         steps = {"store": store, "findings": partial(self.warehouse.save, all_findings, f"{self.feed}/findings")}
         if not self.incremental:
             steps["export"] = partial(export, self.warehouse.run_path(f"{self.feed}/export"))
@@ -110,10 +110,10 @@ class FeedRun:
 
         self.warehouse.write_targets(write)
 
-    def _missing_sheets(self) -> DataFrame:
+    def _missing_sheets(self, layouts: DataFrame) -> DataFrame:
         specs = self.data["sheet_specs"].where(F.col("feed") == self.feed)
         expected = expected_sheets(self.data["workbooks"], specs)
-        return finding(expected.join(self.book.sheets, ["file_id", "spec_id"], "left_anti"), "missing_sheet", F.col("pick"))
+        return finding(expected.join(layouts, ["file_id", "spec_id"], "left_anti"), "missing_sheet", F.col("pick"))
 
 
 def sorted_export(rows: DataFrame, *order: str) -> Callable[[str], None]:

@@ -1,17 +1,19 @@
 """Furnace charges: hopper weights from the daily log, turned into tonnes per material by the hopper history."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hearthline.feeds.base import FeedRun, finding
 from hearthline.functions.cells import cell_moment, cell_number
 from hearthline.functions.dates import local_day, to_instant
-from hearthline.functions.numbers import exact_array_sum, row_total
-from hearthline.operators.headers import choose_header, header_candidates, key_column
-from hearthline.operators.hoppers import HOPPER_NUMBERS, snapshots_for_days
+from hearthline.functions.numbers import exact_sum, row_total
+from hearthline.operators.headers import labelled_headers, locate_keys
+from hearthline.operators.hoppers import HOPPER_NUMBERS, coded_snapshots, snapshots_for_days
 from hearthline.operators.ordered import keep_last, latest_within
 from hearthline.operators.records import body_cells, in_field, in_fields, to_records
-from hearthline.operators.sheets import SAVE_ORDER, SheetSet
+from hearthline.operators.sheets import SAVE_ORDER
 from hearthline.runtime import materialize
 from hearthline.sinks.audit import audited, load_id
 from hearthline.sinks.exports import EXPORT_DAY, export_by_day
@@ -31,17 +33,20 @@ COLUMN_OVERRIDES = {"pci_1": "pci_mt", "online": "coke_1_mt", "coke_online": "co
 HEADER_ROWS = 50
 _WEIGHTS = {f"kg_{hopper}": f"HOPPER_{hopper}_ACT" for hopper in HOPPER_NUMBERS}
 _HEADERS = {"moment": "DATETIME", "charge_no": "CHARGE_NO", **_WEIGHTS}
+_CHARGE = ["site_id", "report_date", "date_time", *SAVE_ORDER, "charge_no", "source_row_number"]
+
 
+def header_cells(_: Sequence[Row]) -> Column:
+    return F.expr(f"row_no <= {HEADER_ROWS} AND upper(txt) RLIKE 'HOPPER|DATETIME|CHARGE'")
 
-def find_layouts(book: SheetSet) -> DataFrame:
+
+def find_layouts(sheets: DataFrame) -> DataFrame:
     """Layouts whose header is the first row that names both the time and a hopper."""
-    label = F.regexp_replace(F.regexp_replace(F.upper("text"), r"(?U)\s+", "_"), "^HOPPER_0+", "HOPPER_")
-    key = F.when(F.upper("text").rlike("HOPPER|^DATETIME|^CHARGE"), label)
-    candidates = header_candidates(book, HEADER_ROWS, key).where(
-        "array_contains(header.key, 'DATETIME') AND exists(header, cell -> contains(cell.key, 'HOPPER'))"
-    )
-    columns = {f"{field}_col": key_column(header) for field, header in _HEADERS.items()}
-    return choose_header(book.sheets, candidates).withColumns(columns).drop("header")
+
+    def key(text: Column) -> Column:
+        return F.regexp_replace(F.regexp_replace(F.upper(text), r"(?U)\s+", "_"), "^HOPPER_0+", "HOPPER_")
+
+    return locate_keys(labelled_headers(sheets, HEADER_ROWS, key, ["^DATETIME$", "HOPPER"]), _HEADERS)
 
 
 def screen_layouts(layouts: DataFrame, history: DataFrame) -> DataFrame:
@@ -55,10 +60,9 @@ def screen_layouts(layouts: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def read_charges(cells: DataFrame, layouts: DataFrame, history: DataFrame) -> DataFrame:
-    """The newest entry for each charge, with the ``snapshot_id`` in force and what each hopper gave.
+    """The newest entry for each charge, with its hoppers' ``weights`` and the ``snapshot`` in force.
 
-    ``hoppers`` lists ``(hopper_no, kg, hopper_code, column)`` for every hopper with a weight. The snapshot is
-    carried whole, so a hopper that was emptied never falls back to an earlier code.
+    The snapshot is carried whole, so a hopper that was emptied never falls back to an earlier code.
     """
     layouts = layouts.where("refusal IS NULL")
     rows = to_records(
@@ -75,47 +79,49 @@ def read_charges(cells: DataFrame, layouts: DataFrame, history: DataFrame) -> Da
         F.array(*_WEIGHTS).alias("weights"),
     )
     charges = keep_last(entries, CHARGES.keys, [*SAVE_ORDER, "source_row_number"])
-    snapshots = snapshots_for_days(history, layouts).withColumn("snapshot", F.struct("snapshot_id", "codes"))
-    charges = latest_within(charges, snapshots, ["site_id", "report_date"], "date_time", "snapshot", "snapshot_id")
-
-    def hopper(kg: Column, index: Column) -> Column:
-        code = F.get("snapshot.codes", index)
-        entry = F.struct(
-            (index + 1).alias("hopper_no"), kg.alias("kg"), code.alias("hopper_code"), _column_of(code).alias("column")
-        )
-        return F.when(kg.isNotNull(), entry)
+    places = F.transform("codes", _tonnage_place).alias("places")
+    snapshots = snapshots_for_days(history, layouts).withColumn("snapshot", F.struct("snapshot_id", "codes", places))
+    return latest_within(charges, snapshots, ["site_id", "report_date"], "date_time", "snapshot", "snapshot_id")
 
-    return charges.withColumns({
-        "snapshot_id": F.col("snapshot.snapshot_id"),
-        "hoppers": F.array_compact(F.transform("weights", hopper)),
-    }).drop("weights", "snapshot")
 
-
-def _column_of(code: Column) -> Column:
+def _tonnage_place(code: Column) -> Column:
+    """The index in ``TONNAGES`` of the column that a hopper code adds to, or null."""
     columns = {**{column.removesuffix("_mt"): column for column in TONNAGES}, **COLUMN_OVERRIDES}
-    pairs = ", ".join(f"'{name}', '{column}'" for name, column in columns.items())
+    pairs = ", ".join(f"'{name}', {TONNAGES.index(column)}" for name, column in columns.items())
     return F.try_element_at(F.expr(f"map({pairs})"), code)
 
 
-def add_tonnages(charges: DataFrame) -> DataFrame:
-    """Sum each charge's hoppers into one column per material, null unless positive. No rows move."""
+def hopper_weights(charges: DataFrame) -> DataFrame:
+    """One row per charge and hopper with a weight: ``kg``, ``hopper_code``, and its ``place`` in ``TONNAGES``.
 
-    def total(column: Column) -> Column:
-        kg = exact_array_sum(F.filter("hoppers", lambda hopper: hopper["column"] == column)["kg"])
-        return F.struct(column, kg / 1000)
+    Weight that reaches no column has a ``loss_reason``. So that no charge disappears, the first hopper is listed
+    even without a weight.
+    """
+    hoppers = charges.select(*_CHARGE, "snapshot", F.posexplode("weights").alias("slot", "kg"))
+    return hoppers.where("kg IS NOT NULL OR slot = 0").selectExpr(
+        *_CHARGE, "snapshot.snapshot_id", "slot + 1 AS hopper_no", "kg",
+        "snapshot.codes[slot] AS hopper_code", "snapshot.places[slot] AS place",
+    ).withColumn("loss_reason", F.expr("""CASE WHEN place IS NULL AND kg != 0 THEN CASE
+        WHEN snapshot_id IS NULL THEN 'no_snapshot'
+        WHEN hopper_code IS NULL THEN 'empty_hopper'
+        ELSE 'unknown_code'
+    END END"""))
 
-    totals = F.map_from_entries(F.transform(F.array_distinct(F.array_compact("hoppers.column")), total))
-    positive = charges.withColumn("totals", F.map_filter(totals, lambda _, tonnes: tonnes > 0))
-    return positive.selectExpr("*", *(f"try_element_at(totals, '{name}') AS {name}" for name in TONNAGES)).drop("totals")
 
+def sum_tonnages(weights: DataFrame) -> DataFrame:
+    """One row per charge with its tonnes per material, null unless positive.
 
-def unmapped_weights(charges: DataFrame) -> DataFrame:
-    """One row per non-zero hopper weight that reaches no tonnage column, with the ``reason``."""
-    lost = charges.select("*", F.inline("hoppers")).where("column IS NULL AND kg != 0").drop("hoppers")
-    return lost.withColumn("reason", F.expr(
-        "CASE WHEN snapshot_id IS NULL THEN 'no_snapshot' WHEN hopper_code IS NULL THEN 'empty_hopper' "
-        "ELSE 'unknown_code' END"
-    ))
+    ``unknown_hoppers`` has a bit set for each hopper that gave weight under a code without a column.
+    """
+    keys = [*_CHARGE, "snapshot_id"]
+    materials = weights.groupBy(*keys, "place").agg(
+        (exact_sum(F.col("kg")) / 1000).alias("tonnes"),
+        F.expr("bit_or(if(loss_reason = 'unknown_code', shiftleft(1, hopper_no - 1), 0)) AS unknown_hoppers"),
+    )
+    return materials.groupBy(*keys).agg(
+        F.bit_or("unknown_hoppers").alias("unknown_hoppers"),
+        *(F.expr(f"max(tonnes) FILTER (WHERE place = {place} AND tonnes > 0) AS {name}") for place, name in enumerate(TONNAGES)),
+    )
 
 
 def load(run: FeedRun, decoded: DataFrame | None = None) -> DataFrame:
@@ -124,9 +130,9 @@ def load(run: FeedRun, decoded: DataFrame | None = None) -> DataFrame:
     ``decoded`` gives ``file_sha256`` and ``is_readable`` per ``file_id`` when the raw files are at hand.
     """
     history, report_date = run.data["hopper_history"], F.col("report_date")
-    book = SheetSet(run.scope.restrict(run.book.sheets, report_date), run.book.cells, run.book.last_header_row)
-    layouts = materialize(screen_layouts(find_layouts(book), history))
-    charges = materialize(add_tonnages(read_charges(book.cells, layouts, history)))
+    layouts = materialize(screen_layouts(find_layouts(run.book.sheets), history))
+    entries = read_charges(run.book.cells, run.scope.restrict(layouts, report_date), history)
+    charges = materialize(sum_tonnages(hopper_weights(entries)))
     rows = charges.select(*CHARGES.keys, *PAYLOAD, *SAVE_ORDER, load_id(run.warehouse, run.feed).alias("import_batch_id"))
 
     workbooks = run.scope.restrict(run.data["workbooks"].where(F.col("source_name") == SOURCE), report_date)
@@ -143,23 +149,26 @@ def load(run: FeedRun, decoded: DataFrame | None = None) -> DataFrame:
     def export(path: str) -> None:
         export_by_day(rows.withColumn(EXPORT_DAY, local_day("date_time")), path, CHARGES.keys)
 
-    unknown = unmapped_weights(charges).where("reason = 'unknown_code'").groupBy("site_id", "file_id", "hopper_code")
-    findings = [
-        finding(loads.where("error IS NOT NULL"), F.col("error"), F.col("file_path")),
-        finding(unknown.count(), "unmapped_code", F.col("hopper_code"), "count"),
-    ]
-    run.publish(store, findings, export)
+    refused = finding(loads.where("error IS NOT NULL"), F.col("error"), F.col("file_path"))
+    run.publish(store, layouts, [refused, _unmapped_codes(charges, history)], export)
     return loads
 
 
+def _unmapped_codes(charges: DataFrame, history: DataFrame) -> DataFrame:
+    affected = charges.where("unknown_hoppers != 0").groupBy("file_id", "snapshot_id", "unknown_hoppers").count()
+    hoppers = affected.join(coded_snapshots(history), "snapshot_id").select("*", F.posexplode("codes").alias("slot", "code"))
+    codes = hoppers.where("getbit(unknown_hoppers, slot) = 1").groupBy("site_id", "file_id", "code")
+    return finding(codes.agg(F.sum("count").alias("weighings")), "unmapped_code", F.col("code"), "weighings")
+
+
 def _describe_loads(workbooks: DataFrame, layouts: DataFrame, charges: DataFrame) -> DataFrame:
     totals = charges.groupBy("file_id").agg(
         F.count("*").alias("row_count"),
-        F.expr("count_if(exists(hoppers, hopper -> hopper.column IS NULL AND hopper.kg != 0)) AS error_count"),
+        F.expr("count_if(unknown_hoppers != 0) AS error_count"),
         F.sum(row_total(TONNAGES)).alias("total_mt"),
     )
-    joined = workbooks.join(layouts.select("file_id", "spec_id", "refusal"), "file_id", "left").join(totals, "file_id", "left")
-    return joined.fillna(0, ["row_count", "error_count", "total_mt"]).selectExpr(
+    screened = workbooks.join(layouts.select("file_id", "spec_id", "refusal"), "file_id", "left")
+    return screened.join(totals, "file_id", "left").fillna(0, ["row_count", "error_count", "total_mt"]).selectExpr(
         "site_id", "file_id", "report_date", "file_path", "file_sha256", "row_count", "error_count", "total_mt",
         "CASE WHEN NOT is_readable THEN 'unreadable' WHEN spec_id IS NULL THEN 'no_header' ELSE refusal END AS error",
     )

@@ -3,21 +3,21 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hearthline.feeds.base import FeedRun, finding, rejected_codes, sorted_export
 from hearthline.functions.cells import cell_date, cell_number
 from hearthline.functions.numbers import exact_mean
 from hearthline.functions.text import compact_key
-from hearthline.operators.headers import best_matching_headers, field_columns, fixed_headers, match_rules
+from hearthline.operators.headers import best_matching_headers, fixed_headers, locate_fields, match_rules
 from hearthline.operators.materials import check_codes, has_active_code
 from hearthline.operators.merge import duplicate_keys
 from hearthline.operators.ordered import keep_last
 from hearthline.operators.records import (
     ORIGIN, body_cells, in_any_field, in_field, in_fields, summarize_measures, to_records,
 )
-from hearthline.operators.sheets import SAVE_ORDER, SheetSet
+from hearthline.operators.sheets import SAVE_ORDER
 from hearthline.runtime import materialize
 from hearthline.sinks.tables import Table
 
@@ -51,8 +51,12 @@ ASH_REQUIRED_FIELDS = ("date", "im", "ash", "vm", "fc", "sio2")
 ASH_HEADER_ROWS = 15
 
 
-def find_ash_headers(book: SheetSet, rules: DataFrame) -> DataFrame:
-    return best_matching_headers(book, rules, ASH_REQUIRED_FIELDS, ASH_HEADER_ROWS)
+def ash_header_cells(_: Sequence[Row]) -> Column:
+    return F.expr(f"row_no <= {ASH_HEADER_ROWS} AND txt IS NOT NULL")
+
+
+def find_ash_headers(sheets: DataFrame, rules: DataFrame) -> DataFrame:
+    return best_matching_headers(sheets, rules, ASH_REQUIRED_FIELDS, ASH_HEADER_ROWS)
 
 
 def read_samples(cells: DataFrame, layouts: DataFrame, measures: Sequence[str], *values: Column) -> DataFrame:
@@ -80,45 +84,44 @@ def daily_means(samples: DataFrame, assay: Assay) -> DataFrame:
 
 def load_dust_basic(run: FeedRun) -> None:
     """Each spec describes one of the sheet's side-by-side blocks by its column numbers."""
-    layouts = _store_layouts(match_rules(fixed_headers(run.book), run.data["field_rules"]), DUST_BASIC.measures)
-    _publish_active(run, DUST_BASIC, read_samples(run.book.cells, layouts, DUST_BASIC.measures), [])
+    matched = match_rules(fixed_headers(run.book.sheets), run.data["field_rules"])
+    layouts = materialize(locate_fields(matched, ["date", *DUST_BASIC.measures]))
+    _publish_active(run, DUST_BASIC, layouts, read_samples(run.book.cells, layouts, DUST_BASIC.measures))
 
 
 def load_dust_chemical(run: FeedRun) -> None:
-    matched = match_rules(fixed_headers(run.book), run.data["field_rules"])
-    layouts = _store_layouts(matched, ["plant", *DUST_CHEMICAL.measures])
+    matched = match_rules(fixed_headers(run.book.sheets), run.data["field_rules"])
+    layouts = materialize(locate_fields(matched, ["date", "plant", *DUST_CHEMICAL.measures]))
     is_ours = in_field("plant", compact_key("txt").rlike(OUR_FURNACE)).alias("is_ours")
     samples = read_samples(run.book.cells, layouts, DUST_CHEMICAL.measures, is_ours).where("is_ours")
     incomplete = layouts.where("date_col IS NULL OR plant_col IS NULL")
     lacking = F.expr("if(date_col IS NULL, 'date', 'plant')")
-    _publish_active(run, DUST_CHEMICAL, samples, [finding(incomplete, "missing_column", lacking)])
+    _publish_active(run, DUST_CHEMICAL, layouts, samples, finding(incomplete, "missing_column", lacking))
 
 
 def load_ash(run: FeedRun) -> None:
     """Ash is reported per kind of fuel, which the material master does not list."""
-    layouts = _store_layouts(find_ash_headers(run.book, run.data["field_rules"]), ASH.measures)
-    samples = materialize(run.scope.restrict(read_samples(run.book.cells, layouts, ASH.measures), F.col("sample_date")))
-    _publish(run, ASH, samples, [finding(layouts.where("header_row IS NULL"), "no_header")])
-
-
-def _store_layouts(matched: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return materialize(matched.withColumns(field_columns(["date", *fields])).drop("header", "matches", "misses"))
+    matched = find_ash_headers(run.book.sheets, run.data["field_rules"])
+    layouts = materialize(locate_fields(matched, ["date", *ASH.measures]))
+    samples = run.scope.restrict(read_samples(run.book.cells, layouts, ASH.measures), F.col("sample_date"))
+    _publish(run, ASH, layouts, materialize(samples), finding(layouts.where("header_row IS NULL"), "no_header"))
 
 
-def _publish_active(run: FeedRun, assay: Assay, samples: DataFrame, findings: list[DataFrame]) -> None:
+def _publish_active(run: FeedRun, assay: Assay, layouts: DataFrame, samples: DataFrame, *findings: DataFrame) -> None:
     materials = run.data["materials"]
     if not has_active_code(materials):
         raise ValueError(f"cannot load {assay.name}: the material master has no active code")
     checked = materialize(check_codes(run.scope.restrict(samples, F.col("sample_date")), materials))
     rejected = rejected_codes(checked.where("code_status != 'active'"))
-    _publish(run, assay, checked.where("code_status = 'active'"), [*findings, rejected])
+    _publish(run, assay, layouts, checked.where("code_status = 'active'"), rejected, *findings)
 
 
-def _publish(run: FeedRun, assay: Assay, samples: DataFrame, findings: list[DataFrame]) -> None:
+def _publish(run: FeedRun, assay: Assay, layouts: DataFrame, samples: DataFrame, *findings: DataFrame) -> None:
     rows = materialize(daily_means(samples, assay))
     repeats = duplicate_keys(samples, [*ORIGIN, "sample_date"])
     run.publish(
         store=lambda: run.upsert({assay.table: rows}),
+        layouts=layouts,
         findings=[*findings, finding(repeats, "averaged_repeats", F.col("sample_date"), "entries")],
         export=sorted_export(rows, "sample_date", assay.material, "site_id"),
     )

@@ -10,11 +10,11 @@ from hearthline.functions.numbers import exact_mean, positive_only
 from hearthline.functions.shifts import shift_hour, shift_start
 from hearthline.functions.sieves import SIEVE_CLASSES, sieve_class
 from hearthline.functions.text import trimmed
-from hearthline.operators.headers import field_columns, fixed_headers, match_rules, widened_last_col
+from hearthline.operators.headers import fixed_headers, locate_fields, match_rules, widened_last_col
 from hearthline.operators.materials import check_codes
 from hearthline.operators.ordered import keep_last
 from hearthline.operators.records import body_cells, cut_at_gap, fill_down, in_field, summarize_measures, to_records
-from hearthline.operators.sheets import SAVE_ORDER, SheetSet
+from hearthline.operators.sheets import SAVE_ORDER
 from hearthline.runtime import materialize
 from hearthline.sinks.tables import Table
 
@@ -26,15 +26,13 @@ ENDING_BLANK_ROWS = 50
 PLACES = 3
 
 
-def find_layouts(book: SheetSet, rules: DataFrame) -> DataFrame:
+def find_layouts(sheets: DataFrame, rules: DataFrame) -> DataFrame:
     """Layouts with the date and shift columns, and ``classes``: each size column's place in ``SIEVE_CLASSES``."""
-    headers = fixed_headers(book).withColumn("last_col", widened_last_col(EXTRA_COLUMNS))
+    headers = fixed_headers(sheets).withColumn("last_col", widened_last_col(EXTRA_COLUMNS))
     all_classes = F.lit(",".join(SIEVE_CLASSES))
     places = F.transform("header", lambda cell: F.find_in_set(sieve_class(cell["text"]), all_classes))
-    layouts = match_rules(headers, rules).withColumns({**field_columns(["date", "shift"]), "classes": places})
-    classes = """map_filter(map_from_arrays(header.col_no, classes),
-        (col, place) -> place IS NOT NULL AND col BETWEEN first_col AND last_col)"""
-    return layouts.withColumn("classes", F.expr(classes)).drop("header", "matches", "misses")
+    classes = F.map_filter(F.map_from_arrays("header.col_no", places), lambda _, place: place.isNotNull())
+    return locate_fields(match_rules(headers, rules).withColumn("classes", classes), ["date", "shift"])
 
 
 def read_samples(cells: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -65,7 +63,7 @@ def average_shifts(samples: DataFrame) -> DataFrame:
 
 
 def load(run: FeedRun) -> None:
-    layouts = materialize(find_layouts(run.book, run.data["field_rules"]))
+    layouts = materialize(find_layouts(run.book.sheets, run.data["field_rules"]))
     samples = run.scope.restrict(read_samples(run.book.cells, layouts), F.col("sheet_date"))
     newest = keep_last(average_shifts(samples), FRACTIONS.keys, SAVE_ORDER)
     shifts = materialize(check_codes(newest, run.data["materials"]).withColumns(positive_only(SIEVE_CLASSES)))
@@ -73,6 +71,7 @@ def load(run: FeedRun) -> None:
     skipped = layouts.where("date_col IS NULL OR size(classes) = 0")
     run.publish(
         store=lambda: run.upsert({FRACTIONS: rows}),
+        layouts=layouts,
         findings=[
             finding(skipped, F.expr("if(date_col IS NULL, 'no_date_column', 'no_size_column')")),
             rejected_codes(shifts.where("code_status != 'active'")),

@@ -1,6 +1,8 @@
 """Temperature, metal and slag chemistry per cast, from monthly sheets with labels above specification limits."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hearthline.feeds.base import FeedRun, finding, sorted_export
@@ -9,11 +11,11 @@ from hearthline.functions.clocks import lenient_clock
 from hearthline.functions.dates import at_seconds, local_day, to_instant
 from hearthline.functions.numbers import positive_only
 from hearthline.functions.text import identifier
-from hearthline.operators.headers import field_columns, fixed_headers, match_rules
+from hearthline.operators.headers import fixed_headers, header_at, in_header_rows, locate_fields, match_rules
 from hearthline.operators.merge import duplicate_keys
 from hearthline.operators.ordered import keep_last
-from hearthline.operators.records import body_cells, in_field, in_fields, to_records
-from hearthline.operators.sheets import SAVE_ORDER, SheetSet
+from hearthline.operators.records import ORIGIN, body_cells, in_field, in_fields, to_records
+from hearthline.operators.sheets import SAVE_ORDER
 from hearthline.runtime import materialize
 from hearthline.sinks.tables import Table
 
@@ -25,6 +27,7 @@ MEASURES = (
     "slag_basicity",
     "slag_t_basicity",
 )
+IDENTIFIERS = ("cast_no", "lab_sample_id")
 PAYLOAD = ("date_time", "lab_sample_id", *MEASURES)
 
 # The sheet notes when the laboratory received a sample, which is this long after the cast.
@@ -32,36 +35,39 @@ TRANSIT_MINUTES = 16
 LIMIT_ROWS = 1
 
 # Metal and slag sulphur share the label %S; only the metal's has a limit written beneath it.
-_ADMITS_COLUMN = """cell.col_no BETWEEN first_col AND last_col AND CASE rule.field_name
-    WHEN 'chem_pct_s' THEN array_contains(subheader.col_no, cell.col_no)
-    WHEN 'slag_pct_s' THEN NOT array_contains(subheader.col_no, cell.col_no)
-    ELSE true
-END"""
+_HAS_LIMIT = "array_contains(limits.col_no, cell.col_no)"
+_SULPHUR_CONDITIONS = {"chem_pct_s": _HAS_LIMIT, "slag_pct_s": f"NOT {_HAS_LIMIT}"}
+
+
+def header_cells(specs: Sequence[Row]) -> Column:
+    return in_header_rows(specs, rows_below=LIMIT_ROWS)
 
 
-def match_headers(book: SheetSet, rules: DataFrame) -> DataFrame:
-    return match_rules(fixed_headers(book, with_subheader=True), rules, _ADMITS_COLUMN)
+def match_headers(sheets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Matched layouts that also have the row of ``limits`` below the header."""
+    with_limits = fixed_headers(sheets).withColumn("limits", header_at(F.col("header_row") + LIMIT_ROWS))
+    return match_rules(with_limits, rules, _SULPHUR_CONDITIONS)
 
 
-def find_layouts(book: SheetSet, rules: DataFrame) -> DataFrame:
+def find_layouts(sheets: DataFrame, rules: DataFrame) -> DataFrame:
     """Layouts whose ``header_row`` is the row of limits, below which the casts begin."""
-    columns = field_columns(["date", "clock", "cast_no", "lab_sample_id", *MEASURES])
-    layouts = match_headers(book, rules).withColumns({**columns, "header_row": F.col("header_row") + LIMIT_ROWS})
-    return layouts.drop("header", "subheader", "matches", "misses")
+    layouts = locate_fields(match_headers(sheets, rules), ["date", "clock", *IDENTIFIERS, *MEASURES])
+    return layouts.withColumn("header_row", F.col("header_row") + LIMIT_ROWS).drop("limits")
 
 
-def read_entries(book: SheetSet, rules: DataFrame) -> DataFrame:
+def read_entries(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every row dated in its sheet's month. Without a readable clock, a cast is put at midnight."""
-    body = body_cells(book.cells, materialize(find_layouts(book, rules))).withColumn("number", cell_number())
-    rows = to_records(
-        body,
+    body = body_cells(cells, layouts)
+    values = to_records(
+        body.withColumn("number", cell_number()),
         in_field("date", cell_date()).alias("sheet_date"),
         in_field("clock", lenient_clock(cell_text())).alias("clock"),
-        identifier(in_field("cast_no", cell_text())).alias("cast_no"),
-        identifier(in_field("lab_sample_id", cell_text())).alias("lab_sample_id"),
         *in_fields(MEASURES),
         carry=["period_start"],
     )
+    # The two text fields are gathered apart, so that only their cells need sorting.
+    id_cells = body.where("col_no IN (cast_no_col, lab_sample_id_col)").withColumn("id", identifier(cell_text()))
+    rows = values.join(id_cells.groupBy(*ORIGIN, "row_no").agg(*in_fields(IDENTIFIERS, "id")), [*ORIGIN, "row_no"], "left")
     cast_time = at_seconds("sheet_date", F.expr(f"coalesce(clock - {TRANSIT_MINUTES} * 60, 0)"))
     in_month = rows.where("trunc(sheet_date, 'month') = period_start")
     return in_month.withColumns({"date_time": to_instant(cast_time), **positive_only(MEASURES)})
@@ -79,12 +85,14 @@ def latest_entries(entries: DataFrame) -> DataFrame:
 
 def load(run: FeedRun) -> None:
     cast_day = local_day("date_time")
-    entries = materialize(run.scope.in_workbook_days(read_entries(run.book, run.data["field_rules"]), cast_day))
+    layouts = materialize(find_layouts(run.book.sheets, run.data["field_rules"]))
+    entries = materialize(run.scope.in_workbook_days(read_entries(run.book.cells, layouts), cast_day))
     # The range applies to the winners, so that an outdated entry inside it cannot undo a correction outside.
     rows = materialize(run.scope.in_range(latest_entries(entries), cast_day))
     repeated = duplicate_keys(entries.where("cast_no IS NOT NULL"), ["site_id", "file_id", "cast_no"])
     run.publish(
         store=lambda: run.upsert({CASTS: rows}),
+        layouts=layouts,
         findings=[
             finding(entries.where("cast_no IS NULL"), "no_cast_number"),
             finding(repeated, "repeated_cast_number", F.col("cast_no"), "entries"),

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.feeds.base import FeedRun, finding, sorted_export
-from hearthline.functions.cells import cell_date, cell_number, cell_text
+from hearthline.functions.cells import cell_number
 from hearthline.functions.dates import to_instant
 from hearthline.functions.numbers import positive_only
 from hearthline.functions.text import words_key
-from hearthline.operators.merge import union_all
 from hearthline.operators.ordered import keep_last
 from hearthline.operators.records import ORIGIN
-from hearthline.operators.sheets import SAVE_ORDER, TABLE, SheetSet, join_cells
+from hearthline.operators.sheets import SAVE_ORDER, TABLE, join_cells, top_cell_moment
 from hearthline.runtime import materialize
 from hearthline.sinks.tables import Table
 
@@ -25,22 +24,22 @@ TONNAGES = (
 LABEL_COLUMNS = 7
 
 
-def label_cells(book: SheetSet) -> DataFrame:
-    """The cells to the left of the dates that have words, as ``label_words``."""
-    cells = join_cells(book.cells.where(f"col_no <= {LABEL_COLUMNS}"), book.sheets.select(*ORIGIN))
-    return cells.withColumn("label_words", words_key(cell_text())).where("label_words != ''")
+def label_cells(cells: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The texts to the left of the dates, with their ``label_words``."""
+    labels = join_cells(cells.where(f"col_no <= {LABEL_COLUMNS} AND txt IS NOT NULL"), sheets.select(*ORIGIN))
+    return labels.withColumn("label_words", words_key("txt"))
 
 
 def _aliases(rules: DataFrame) -> DataFrame:
     return rules.select("spec_id", "rule_id", "field_name", "label_text", words_key("label_text").alias("label_words"))
 
 
-def find_metric_rows(book: SheetSet, rules: DataFrame) -> DataFrame:
+def find_metric_rows(cells: DataFrame, sheets: DataFrame, rules: DataFrame) -> DataFrame:
     """Per table and field, the top row of the first alias that occurs, and how many rows carry any alias.
 
     Aliases are alternatives, so their rows are never added up.
     """
-    hits = label_cells(book).join(_aliases(rules), ["spec_id", "label_words"])
+    hits = label_cells(cells, sheets).join(_aliases(rules), ["spec_id", "label_words"])
     found = hits.groupBy(*TABLE, "field_name").agg(
         F.min(F.struct("rule_id", "row_no", "label_text")).alias("first"),
         F.count_distinct("row_no").alias("matching_rows"),
@@ -61,28 +60,25 @@ def closest_aliases(labels: DataFrame, rules: DataFrame) -> DataFrame:
     return keep_last(overlaps, ["label_words"], ["is_exact", "shared", -F.col("rule_id")]).drop("rule_id")
 
 
-def find_day_columns(book: SheetSet) -> DataFrame:
-    """The columns that report a ``day``. A workbook's latest sheet also stands in for months that have none."""
-    months = F.collect_set("period_start").over(Window.partitionBy("file_id", "spec_id"))
-    top = join_cells(book.cells.where(f"row_no <= {book.last_header_row}"), book.sheets)
-    dated = top.where("row_no = header_row AND col_no BETWEEN first_col AND last_col").select(
-        *TABLE, "col_no", "period_start", cell_date(month_first=True).alias("day")
+def find_day_columns(sheets: DataFrame) -> DataFrame:
+    """Add ``days``, a map from column to date. A workbook's latest sheet also stands in for months that have none."""
+    dates = F.transform(
+        F.expr("filter(top_cells, cell -> cell.row_no = header_row AND cell.col_no BETWEEN first_col AND last_col)"),
+        lambda cell: F.struct(cell["col_no"], top_cell_moment(cell, month_first=True).cast("date").alias("day")),
     )
-    return dated.join(book.sheets.select(*TABLE, months.alias("months")), TABLE).where("""
-        trunc(day, 'month') = period_start
-        OR NOT array_contains(months, trunc(day, 'month')) AND period_start = array_max(months)""")
-
-
-def find_layouts(book: SheetSet, rules: DataFrame) -> DataFrame:
-    """Layouts with ``days``, a map from column to date, and ``metrics``, a map from field to row."""
-    day_columns = find_day_columns(book).select(*TABLE, F.struct("col_no", "day").alias("day"))
-    metric_rows = find_metric_rows(book, rules).select(*TABLE, F.struct("field_name", "row_no").alias("metric"))
-    return union_all([book.sheets.select(*ORIGIN), day_columns, metric_rows]).groupBy(*TABLE).agg(
-        F.max("site_id").alias("site_id"),
-        F.max("fetched_at").alias("fetched_at"),
-        F.map_from_entries(F.collect_list("day")).alias("days"),
-        F.map_from_entries(F.collect_list("metric")).alias("metrics"),
+    months = F.collect_set("period_start").over(Window.partitionBy("file_id", "spec_id"))
+    days = F.expr("""map_from_entries(filter(dates, column -> period_start = if(
+        array_contains(months, trunc(column.day, 'month')), trunc(column.day, 'month'), array_max(months))))""")
+    return sheets.withColumns({"dates": dates, "months": months}).select(*ORIGIN, days.alias("days"))
+
+
+def find_layouts(cells: DataFrame, sheets: DataFrame, rules: DataFrame) -> DataFrame:
+    """:func:`find_day_columns` with ``metrics``, a map from field to row."""
+    dated = materialize(find_day_columns(sheets))
+    metrics = find_metric_rows(cells, dated, rules).groupBy(*TABLE).agg(
+        F.expr("map_from_entries(collect_list(struct(field_name, row_no))) AS metrics")
     )
+    return dated.join(metrics, TABLE, "left")
 
 
 def read_days(cells: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -99,14 +95,15 @@ def read_days(cells: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def load(run: FeedRun) -> None:
     rules = run.data["field_rules"]
-    layouts = materialize(find_layouts(run.book, rules))
+    layouts = materialize(find_layouts(run.book.cells, run.book.sheets, rules))
     days = run.scope.restrict(read_days(run.book.cells, layouts), F.col("day"))
     newest = keep_last(days, REPORTS.keys, [*SAVE_ORDER, "col_no"]).withColumns(positive_only(TONNAGES))
     rows = materialize(newest.select(*REPORTS.keys, *TONNAGES, *SAVE_ORDER))
     wanted = layouts.join(rules.select("spec_id", "field_name").distinct(), "spec_id")
-    absent = wanted.where("NOT map_contains_key(metrics, field_name)")
+    absent = wanted.where("metrics[field_name] IS NULL")
     run.publish(
         store=lambda: run.upsert({REPORTS: rows}),
+        layouts=layouts,
         findings=[finding(absent, "field_without_row", F.col("field_name"))],
         export=sorted_export(rows, "date_time", "site_id"),
     )

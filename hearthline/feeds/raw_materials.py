@@ -9,11 +9,11 @@ from hearthline.functions.dates import to_instant
 from hearthline.functions.numbers import exact_mean, positive_only
 from hearthline.functions.shifts import shift_hour, shift_start
 from hearthline.functions.text import trimmed
-from hearthline.operators.headers import field_columns, fixed_headers, match_rules, measure_matches
+from hearthline.operators.headers import fixed_headers, locate_fields, match_rules, measure_matches
 from hearthline.operators.materials import check_codes
 from hearthline.operators.ordered import keep_last
 from hearthline.operators.records import body_cells, in_field, in_fields, summarize_measures, to_records
-from hearthline.operators.sheets import SAVE_ORDER, SheetSet
+from hearthline.operators.sheets import SAVE_ORDER
 from hearthline.runtime import materialize
 from hearthline.sinks.tables import Table
 
@@ -37,10 +37,10 @@ SPLIT_NUMERIC_PERCENT = 80
 SPLIT_PLACES = 3
 
 
-def find_layouts(book: SheetSet, rules: DataFrame) -> DataFrame:
-    layouts = match_rules(fixed_headers(book), rules).withColumns(field_columns(["date", "shift", "status", *MEASURES]))
-    layouts = layouts.withColumns({"has_status": F.expr("status_col IS NOT NULL"), "measures": measure_matches()})
-    return layouts.drop("header", "matches", "misses")
+def find_layouts(sheets: DataFrame, rules: DataFrame) -> DataFrame:
+    matched = match_rules(fixed_headers(sheets), rules).withColumn("measures", measure_matches())
+    layouts = locate_fields(matched, ["date", "shift", "status", *MEASURES])
+    return layouts.withColumn("has_status", F.expr("status_col IS NOT NULL"))
 
 
 def read_samples(cells: DataFrame, layouts: DataFrame, *values: Column) -> DataFrame:
@@ -55,7 +55,7 @@ def read_samples(cells: DataFrame, layouts: DataFrame, *values: Column) -> DataF
         F.bool_or(text.isin(*STOP_MARKERS)).alias("is_marked"),
         *in_fields(MEASURES),
         *values,
-        carry=["has_status", "table_name", "material_code", "offline_code"],
+        carry=["has_status"],
     )
     return samples.withColumn("verdict", F.expr("""CASE
         WHEN sheet_date IS NULL THEN 'bad_date'
@@ -65,35 +65,39 @@ def read_samples(cells: DataFrame, layouts: DataFrame, *values: Column) -> DataF
     END"""))
 
 
-def enough_numbers(value: Column, percent: int) -> Column:
-    """Aggregate: whether at least ``percent`` of the group's rows have a number; zeros count."""
-    return F.count(value) * 100 >= F.count("*") * percent
+def enough_numbers(value: Column, samples: Column, percent: int) -> Column:
+    """Aggregate: whether at least ``percent`` of the group's ``samples`` have a number; zeros count."""
+    return F.count(value) * 100 >= samples * percent
 
 
-def shift_mean(value: Column, percent: int, places: int | None = None) -> Column:
+def shift_mean(value: Column, samples: Column, percent: int, places: int | None = None) -> Column:
     """Aggregate: the mean of the non-zero numbers, if there are enough numbers."""
-    return F.when(enough_numbers(value, percent), exact_mean(F.when(value != 0, value), places))
+    return F.when(enough_numbers(value, samples, percent), exact_mean(F.when(value != 0, value), places))
 
 
-def average_shifts(samples: DataFrame) -> DataFrame:
+def average_shifts(samples: DataFrame, specs: DataFrame) -> DataFrame:
     """One row per sheet, material and shift with a mean. Yard samples are a material of their own."""
     stamped = samples.withColumns({
-        "material_code": F.expr("if(has_status AND NOT is_online, offline_code, material_code)"),
+        "from_yard": F.expr("has_status AND NOT is_online"),
         "date_time": to_instant(shift_start("sheet_date", F.col("shift_hour"))),
     })
 
     def mean(value: Column) -> Column:
-        split_mean = shift_mean(value, SPLIT_NUMERIC_PERCENT, SPLIT_PLACES)
-        return F.when(F.col("has_status"), split_mean).otherwise(shift_mean(value, NUMERIC_PERCENT))
+        rows = F.max("group_rows")
+        split_mean = shift_mean(value, rows, SPLIT_NUMERIC_PERCENT, SPLIT_PLACES)
+        return F.when(F.col("has_status"), split_mean).otherwise(shift_mean(value, rows, NUMERIC_PERCENT))
 
-    return summarize_measures(stamped, ["has_status", "table_name", "material_code", "date_time"], MEASURES, mean)
+    means = summarize_measures(stamped, ["has_status", "from_yard", "date_time"], MEASURES, mean)
+    coded = means.join(specs.select("spec_id", "table_name", "material_code", "offline_code"), "spec_id")
+    return coded.withColumn("material_code", F.expr("if(from_yard, offline_code, material_code)"))
 
 
 def load(run: FeedRun) -> None:
-    layouts = materialize(find_layouts(run.book, run.data["field_rules"]))
+    layouts = materialize(find_layouts(run.book.sheets, run.data["field_rules"]))
     samples = materialize(read_samples(run.book.cells, layouts))
     kept = run.scope.restrict(samples.where("verdict = 'kept'"), F.col("sheet_date"))
-    shifts = materialize(check_codes(keep_last(average_shifts(kept), KEY, SAVE_ORDER), run.data["materials"]))
+    newest = keep_last(average_shifts(kept, run.data["sheet_specs"]), KEY, SAVE_ORDER)
+    shifts = materialize(check_codes(newest, run.data["materials"]))
     rows = shifts.where("code_status = 'active'").withColumns(positive_only(MEASURES))
     tables = {
         table: rows.where(F.col("table_name") == table.name).select(*KEY, *measures, *SAVE_ORDER)
@@ -101,6 +105,7 @@ def load(run: FeedRun) -> None:
     }
     run.publish(
         store=lambda: run.upsert(tables),
+        layouts=layouts,
         findings=[
             finding(samples.where("verdict != 'kept'"), F.col("verdict")),
             rejected_codes(shifts.where("code_status != 'active'")),

@@ -1,15 +1,18 @@
 """The single entry point that loads any set of feeds."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
+from operator import or_
 
+from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
 from hearthline.feeds import charge, daily_assays, fines, hot_metal, production, raw_materials, sinter, stock, strength
 from hearthline.feeds.base import FeedRun, Scope
-from hearthline.operators.sheets import narrow_cells, open_sheets
-from hearthline.runtime import run_together, scratch_scope
+from hearthline.operators.headers import in_header_rows
+from hearthline.operators.sheets import SheetSet, narrow_cells, open_sheets
+from hearthline.runtime import materialize, run_together, scratch_scope
 from hearthline.sinks.tables import Table
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
@@ -17,8 +20,11 @@ from hearthline.sources.tables import PlantData
 
 @dataclass(frozen=True)
 class Feed:
+    """How a feed is loaded, the tables that it fills, and which cells, given its specs, may be its headers."""
+
     load: Callable[[FeedRun], object]
     tables: Sequence[Table]
+    header_cells: Callable[[Sequence[Row]], Column] = in_header_rows
 
 
 FEEDS = {
@@ -26,36 +32,46 @@ FEEDS = {
     "sinter": Feed(sinter.load, [sinter.CHEMISTRY]),
     "fines": Feed(fines.load, [fines.FRACTIONS]),
     "production": Feed(production.load, [production.REPORTS]),
-    "hot_metal": Feed(hot_metal.load, [hot_metal.CASTS]),
+    "hot_metal": Feed(hot_metal.load, [hot_metal.CASTS], hot_metal.header_cells),
     "strength": Feed(strength.load, [strength.TESTS]),
-    "stock": Feed(stock.load, [stock.STOCK]),
-    "charge": Feed(charge.load, [charge.CHARGES]),
+    "stock": Feed(stock.load, [stock.STOCK], stock.header_cells),
+    "charge": Feed(charge.load, [charge.CHARGES], charge.header_cells),
     "dust_basic": Feed(daily_assays.load_dust_basic, [daily_assays.DUST_BASIC.table]),
     "dust_chemical": Feed(daily_assays.load_dust_chemical, [daily_assays.DUST_CHEMICAL.table]),
-    "ash": Feed(daily_assays.load_ash, [daily_assays.ASH.table]),
+    "ash": Feed(daily_assays.load_ash, [daily_assays.ASH.table], daily_assays.ash_header_cells),
 }
 
 
+def open_feeds(data: PlantData, *feeds: str) -> SheetSet:
+    """The sheets that the feeds read, each with the cells among which its header is to be found."""
+    zones = [FEEDS[feed].header_cells([spec for spec in data.specs if spec.feed == feed]) for feed in feeds]
+    specs = data["sheet_specs"].where(F.col("feed").isin(*feeds))
+    return open_sheets(data["sheet_cells"], data["workbooks"], specs, reduce(or_, zones))
+
+
 def load_feeds(
     data: PlantData, warehouse: Warehouse, feeds: Sequence[str], scope: Scope = Scope(), incremental: bool = False
 ) -> None:
     """Load the named feeds into every target of the warehouse.
 
-    The feeds share one pass over the sheet names and then run side by side. One that fails stops none of the
+    The feeds share one pass that finds sheets and headers, and then run side by side. One that fails stops none of the
     others, and is named in a ``PartialFailure``. All writes are keyed, so a run can be repeated or restarted at will.
     If the scope lists workbook days, they carry the ``feed`` that they are meant for.
     """
     feeds = list(dict.fromkeys(feeds))
     unknown = [feed for feed in feeds if feed not in FEEDS]
-    if unknown:
-        raise ValueError(f"unknown feeds: {', '.join(unknown)}; choose from {', '.join(FEEDS)}")
+    if unknown or not feeds:
+        raise ValueError(f"unknown feeds {unknown}; choose some of {', '.join(FEEDS)}")
 
     with scratch_scope(data.spark):
-        book = open_sheets(data, feeds)
+        book = open_feeds(data, *feeds)
+        sheets = materialize(book.sheets) if len(feeds) > 1 else book.sheets
 
         def load(feed: str) -> None:
-            is_own = F.col("feed") == feed
-            own_book = narrow_cells(replace(book.where(is_own), cells=data["sheet_cells"])) if len(feeds) > 1 else book
+            is_own, own_book = F.col("feed") == feed, book
+            if len(feeds) > 1:
+                own_sheets, own_specs = sheets.where(is_own), data["sheet_specs"].where(is_own)
+                own_book = SheetSet(own_sheets, narrow_cells(data["sheet_cells"], data["workbooks"], own_specs, own_sheets))
             own_days = None if scope.workbook_days is None else scope.workbook_days.where(is_own)
             FEEDS[feed].load(FeedRun(feed, data, own_book, warehouse, Scope(scope.days, own_days), incremental))
 

@@ -10,11 +10,11 @@ from hearthline.functions.dates import at_seconds, to_instant, to_local
 from hearthline.functions.numbers import positive_only
 from hearthline.functions.shifts import SHIFT_START_HOURS, grid_violation, half_shift_start, shift_hour, shift_slot
 from hearthline.functions.text import trimmed
-from hearthline.operators.headers import field_columns, fixed_headers, match_rules
+from hearthline.operators.headers import fixed_headers, locate_fields, match_rules
 from hearthline.operators.materials import check_codes
 from hearthline.operators.ordered import keep_last
 from hearthline.operators.records import body_cells, in_any_field, in_field, in_fields, to_records
-from hearthline.operators.sheets import SAVE_ORDER, SheetSet
+from hearthline.operators.sheets import SAVE_ORDER, TABLE
 from hearthline.runtime import materialize
 from hearthline.sinks.outbox import deliver_changes
 from hearthline.sinks.tables import Table
@@ -34,24 +34,22 @@ def fingerprint() -> Column:
     return F.expr(f"sha2(to_json(array({values})), 256)")
 
 
-def find_layouts(book: SheetSet, rules: DataFrame) -> DataFrame:
-    layouts = match_rules(fixed_headers(book), rules).withColumns({
-        **field_columns(["date", "shift", *MEASURES]),
+def find_layouts(sheets: DataFrame, rules: DataFrame) -> DataFrame:
+    matched = match_rules(fixed_headers(sheets), rules).withColumns({
         "time_cols": F.expr("filter(matches, m -> m.field_name = 'event_time').col_no"),
         "time_labels": F.expr("filter(matches, m -> m.field_name = 'event_time').label_text"),
     })
-    return layouts.drop("header", "matches", "misses")
+    return locate_fields(matched, ["date", "shift", *MEASURES])
 
 
-def read_samples(book: SheetSet, rules: DataFrame) -> DataFrame:
+def read_samples(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every row with a date, a shift and a measure, with its ``anchor``, ``event_time`` and ``fingerprint``.
 
     The event time comes from the first time column that holds a moment, a day fraction or a clock in free text,
     else from the file; ``time_source`` says which.
     """
-    body = body_cells(book.cells, materialize(find_layouts(book, rules)))
     is_time = F.expr("array_contains(time_cols, col_no)")
-    body = body.withColumns({
+    body = body_cells(cells, layouts).withColumns({
         "number": cell_lenient_number(),
         "moment": F.when(is_time, cell_moment()),
         "clock": F.when(is_time, F.coalesce(day_fraction_clock(F.col("num")), last_clock_in(cell_text()))),
@@ -68,9 +66,10 @@ def read_samples(book: SheetSet, rules: DataFrame) -> DataFrame:
         F.min_by("clock", "time_rank").alias("clock"),
         in_any_field(MEASURES),
         *in_fields(MEASURES),
-        carry=["source_name", "material_code", "mtime", "time_labels"],
     )
-    samples = rows.where("sheet_date IS NOT NULL AND shift_hour IS NOT NULL AND has_measure")
+    samples = rows.where("sheet_date IS NOT NULL AND shift_hour IS NOT NULL AND has_measure").join(
+        layouts.select(*TABLE, "source_name", "material_code", "mtime", "time_labels"), TABLE
+    )
 
     slot = F.expr(f"coalesce(slot, if(source_name = '{FIRST_HALF_SOURCE}', 1, 2))")
     before_midnight = f"shift_hour = {SHIFT_START_HOURS['C']} AND clock >= 23 * 3600"
@@ -106,7 +105,8 @@ def as_stored(samples: DataFrame) -> DataFrame:
 
 
 def load(run: FeedRun) -> None:
-    samples = run.scope.restrict(read_samples(run.book, run.data["field_rules"]), F.col("sheet_date"))
+    layouts = materialize(find_layouts(run.book.sheets, run.data["field_rules"]))
+    samples = run.scope.restrict(read_samples(run.book.cells, layouts), F.col("sheet_date"))
     judged = materialize(judge_half_shifts(samples, run.data["materials"]))
     accepted = judged.where("problem IS NULL").select(
         *HALF_SHIFT, "fingerprint", "material_code", "date_time", *MEASURES, *SAVE_ORDER
@@ -116,6 +116,7 @@ def load(run: FeedRun) -> None:
         store=lambda: deliver_changes(
             state, accepted, lambda pending: run.upsert({CHEMISTRY: _one_per_key(pending)}), run.version
         ),
+        layouts=layouts,
         findings=[finding(judged.where("problem IS NOT NULL"), F.col("problem"), F.to_json(F.struct("anchor", *MEASURES)))],
         export=sorted_export(as_stored(accepted), "date_time", "site_id"),
     )

@@ -1,19 +1,21 @@
 """Stock on hand: yard lines from one sheet per day, and sinter from a monthly cross-tab."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hearthline.feeds.base import FeedRun, finding, sorted_export
-from hearthline.functions.cells import cell_moment, cell_number, cell_text
+from hearthline.functions.cells import cell_number, cell_text
 from hearthline.functions.dates import local_day, to_instant
 from hearthline.functions.numbers import exact_sum, positive_only
 from hearthline.functions.text import code_key, spaces_key
-from hearthline.operators.headers import choose_header, header_candidates, key_column
+from hearthline.operators.headers import labelled_headers, locate_keys
 from hearthline.operators.materials import look_up_active, map_labels, resolve_codes
 from hearthline.operators.merge import union_all
 from hearthline.operators.ordered import keep_last
 from hearthline.operators.records import ORIGIN, body_cells, cut_at_marker, in_field, to_records
-from hearthline.operators.sheets import SAVE_ORDER, TABLE, SheetSet, join_cells
+from hearthline.operators.sheets import SAVE_ORDER, TABLE, join_cells, top_cell_moment
 from hearthline.runtime import materialize
 from hearthline.sinks.audit import audited, load_id
 from hearthline.sinks.tables import Table
@@ -35,25 +37,23 @@ SINTER_ROWS = 80
 SINTER_DEFAULT_DATE_ROW = 5
 
 
-def find_yard_headers(book: SheetSet) -> DataFrame:
-    """The yard's day sheets, each with the first row that names both the label and the stock column."""
-    book = book.where(F.col("source_name") == YARD_SOURCE)
-    label = spaces_key("text")
-    candidates = header_candidates(book, HEADER_ROWS, F.when(label.isin(LABEL_HEADER, STOCK_HEADER), label))
-    candidates = candidates.withColumns({"label_col": key_column(LABEL_HEADER), "stock_col": key_column(STOCK_HEADER)})
-    return choose_header(book.sheets, candidates.dropna(subset=["label_col", "stock_col"]).drop("header"))
+def header_cells(_: Sequence[Row]) -> Column:
+    """The title's cells that could be moments, and the cells that could be the yard's headers."""
+    first_words = "|".join(header.split()[0] for header in (LABEL_HEADER, STOCK_HEADER))
+    return F.expr(f"row_no <= {TITLE_ROWS} AND num IS NULL OR row_no <= {HEADER_ROWS} AND lower(txt) RLIKE '{first_words}'")
 
 
-def find_yard_layouts(book: SheetSet) -> DataFrame:
-    """:func:`find_yard_headers` with ``stock_day`` and ``date_time``, the first moment in the sheet's title."""
-    yard_sheets = book.sheets.where(F.col("source_name") == YARD_SOURCE).select(*TABLE)
-    titles = join_cells(book.cells.where(f"row_no <= {TITLE_ROWS} AND num IS NULL"), yard_sheets)
-    stamps = titles.withColumn("moment", cell_moment()).where(F.year("moment").between(*PLAUSIBLE_YEARS))
-    first_stamps = stamps.groupBy(*TABLE).agg(F.expr("min_by(moment, struct(row_no, col_no)) AS moment"))
-    return find_yard_headers(book).join(first_stamps, TABLE, "left").withColumns({
+def find_layouts(sheets: DataFrame) -> DataFrame:
+    """The sheets of both sources. Only yard sheets get a header, and the ``date_time`` given in their title."""
+    layouts = labelled_headers(sheets, HEADER_ROWS, spaces_key, [f"^{LABEL_HEADER}$", f"^{STOCK_HEADER}$"])
+    moments = F.transform(F.expr(f"filter(top_cells, cell -> cell.row_no <= {TITLE_ROWS})"), lambda cell: top_cell_moment(cell))
+    first_moment = F.get(F.filter(moments, lambda moment: F.year(moment).between(*PLAUSIBLE_YEARS)), 0)
+    dated = layouts.withColumns({
+        "header_row": F.expr(f"CASE WHEN source_name = '{YARD_SOURCE}' THEN header_row END"),
         "stock_day": F.col("period_start"),
-        "date_time": to_instant(F.expr("coalesce(moment, CAST(period_start AS timestamp_ntz))")),
+        "date_time": to_instant(F.coalesce(first_moment, F.col("period_start").cast("timestamp_ntz"))),
     })
+    return locate_keys(dated, {"label": LABEL_HEADER, "stock": STOCK_HEADER})
 
 
 def newest_day_sheets(layouts: DataFrame) -> DataFrame:
@@ -84,10 +84,10 @@ def identify_materials(lines: DataFrame, rules: DataFrame, materials: DataFrame)
     return resolve_codes(map_labels(lines, rules), materials, code)
 
 
-def read_sinter_stock(book: SheetSet) -> DataFrame:
+def read_sinter_stock(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     """Each site's and day's sinter stock from the newest workbook with that day; not positive means ``is_delete``."""
-    sheets = book.sheets.where(F.col("source_name") == SINTER_SOURCE).select(*ORIGIN, "period_start", "material_code")
-    cells = join_cells(book.cells.where(f"row_no <= {SINTER_ROWS}"), sheets)
+    sheets = layouts.where(F.col("source_name") == SINTER_SOURCE).select(*ORIGIN, "period_start", "material_code")
+    cells = join_cells(cells.where(f"row_no <= {SINTER_ROWS}"), sheets)
 
     def first_row(label: str) -> Column:
         return F.min(F.when(code_key("txt") == label, F.col("row_no"))).over(Window.partitionBy(*TABLE))
@@ -127,7 +127,8 @@ def stock_changes(lines: DataFrame, sinter: DataFrame, layouts: DataFrame, mater
 def _problems(layouts: DataFrame, lines: DataFrame) -> DataFrame:
     problem = F.expr("if(stock_mt IS NULL, 'blank_stock', 'unresolved_code')")
     unusable = lines.where("report_key IS NOT NULL AND (stock_mt IS NULL OR material_code IS NULL)")
-    return finding(layouts.where("header_row IS NULL"), "no_header").union(finding(unusable, problem, F.col("label_text")))
+    skipped = layouts.where(f"header_row IS NULL AND source_name = '{YARD_SOURCE}'")
+    return finding(skipped, "no_header").union(finding(unusable, problem, F.col("label_text")))
 
 
 def _loads(workbooks: DataFrame, rows: DataFrame, problems: DataFrame) -> DataFrame:
@@ -143,9 +144,9 @@ def _loads(workbooks: DataFrame, rows: DataFrame, problems: DataFrame) -> DataFr
 
 def load(run: FeedRun) -> None:
     materials = run.data["materials"]
-    layouts = materialize(find_yard_layouts(run.book))
+    layouts = materialize(find_layouts(run.book.sheets))
     lines = materialize(identify_materials(read_yard_lines(run.book.cells, layouts), run.data["field_rules"], materials))
-    changes = stock_changes(lines, read_sinter_stock(run.book), layouts, materials)
+    changes = stock_changes(lines, read_sinter_stock(run.book.cells, layouts), layouts, materials)
     changes = materialize(run.scope.restrict(changes, local_day("date_time")))
     rows = changes.where("NOT is_delete").drop("is_delete").withColumn("import_batch_id", load_id(run.warehouse, run.feed))
     problems = _problems(layouts, lines)
@@ -154,4 +155,4 @@ def load(run: FeedRun) -> None:
         with audited(run.warehouse, run.feed, _loads(run.data["workbooks"], rows, problems)):
             run.upsert({STOCK: rows}, deletes=changes.where("is_delete"))
 
-    run.publish(store, [problems], sorted_export(rows, "date_time", "material_code", "site_id"))
+    run.publish(store, layouts, [problems], sorted_export(rows, "date_time", "material_code", "site_id"))

@@ -7,11 +7,11 @@ from hearthline.feeds.base import FeedRun, finding, rejected_codes, sorted_expor
 from hearthline.functions.cells import cell_date, cell_number, cell_text
 from hearthline.functions.clocks import strict_clock
 from hearthline.functions.dates import at_seconds, to_instant
-from hearthline.operators.headers import field_columns, fixed_headers, match_rules
+from hearthline.operators.headers import fixed_headers, locate_fields, match_rules
 from hearthline.operators.materials import check_codes
 from hearthline.operators.ordered import keep_last
 from hearthline.operators.records import body_cells, in_any_field, in_field, in_fields, to_records
-from hearthline.operators.sheets import SAVE_ORDER, TABLE, SheetSet
+from hearthline.operators.sheets import SAVE_ORDER
 from hearthline.runtime import materialize
 from hearthline.sinks.tables import Table
 
@@ -19,23 +19,21 @@ TESTS = Table("raw_material_strength_analysis", ("site_id", "material_code", "da
 PROPERTIES = ("property_1", "property_2", "property_3", "property_4")
 
 
-def find_layouts(book: SheetSet, rules: DataFrame) -> DataFrame:
-    return match_rules(fixed_headers(book), rules).withColumns(field_columns(["date", "clock", *PROPERTIES]))
-
-
-def find_mismatches(layouts: DataFrame) -> DataFrame:
-    """One row per position without its expected header: what was ``found`` there and where the header went."""
-    return layouts.withColumn("rule", F.explode("misses")).selectExpr(
-        *TABLE, "site_id", "rule.rule_id", "rule.col_no",
-        "rule.label_text AS expected",
-        "get(filter(header, cell -> cell.col_no = rule.col_no), 0).text AS found",
-        "get(filter(header, cell -> cell.key = rule.key), 0).col_no AS moved_to",
-    )
+def find_layouts(sheets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Layouts with their ``mismatches``: what was found where a header was expected, and where that header went."""
+    mismatches = F.expr("""transform(misses, rule -> struct(
+        rule.rule_id AS rule_id,
+        rule.col_no AS col_no,
+        rule.label_text AS expected,
+        get(filter(header, cell -> cell.col_no = rule.col_no), 0).text AS found,
+        get(filter(header, cell -> cell.key = rule.key), 0).col_no AS moved_to))""")
+    matched = match_rules(fixed_headers(sheets), rules).withColumn("mismatches", mismatches)
+    return locate_fields(matched, ["date", "clock", *PROPERTIES])
 
 
 def read_tests(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     """The timed results of sheets whose headers are all in place. A sheet with a clock column needs a valid clock."""
-    body = body_cells(cells, layouts.where("size(misses) = 0")).withColumn("number", cell_number())
+    body = body_cells(cells, layouts.where("size(mismatches) = 0")).withColumn("number", cell_number())
     rows = to_records(
         body,
         in_field("date", cell_date()).alias("sheet_date"),
@@ -49,7 +47,7 @@ def read_tests(cells: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def load(run: FeedRun) -> None:
-    layouts = materialize(find_layouts(run.book, run.data["field_rules"]))
+    layouts = materialize(find_layouts(run.book.sheets, run.data["field_rules"]))
     tests = run.scope.restrict(read_tests(run.book.cells, layouts), F.col("sheet_date"))
     tests = materialize(check_codes(tests, run.data["materials"]))
     entry_order = [*SAVE_ORDER, "sheet_idx", "row_no"]
@@ -57,8 +55,9 @@ def load(run: FeedRun) -> None:
     latest = keep_last(known, TESTS.keys, entry_order).drop("sheet_idx", "row_no")
     run.publish(
         store=lambda: run.upsert({TESTS: materialize(latest)}),
+        layouts=layouts,
         findings=[
-            finding(find_mismatches(layouts), "header_mismatch", F.to_json(F.struct("col_no", "expected", "found"))),
+            finding(layouts.withColumn("mismatch", F.explode("mismatches")), "header_mismatch", F.to_json("mismatch")),
             rejected_codes(tests.where("code_status = 'unknown'")),
         ],
         export=sorted_export(known, "date_time", "material_code", "site_id", *entry_order),

@@ -1,6 +1,7 @@
 """The few file operations that the jobs need, on whichever file system the session is configured for."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -27,10 +28,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of a file, or of all files below a folder."""
-    system, location = hadoop_path(spark, path)
-    return system.getContentSummary(location).getLength()
+def file_size(spark: SparkSession, uri: str) -> int:
+    system, location = hadoop_path(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
 
 
 def count_entries(spark: SparkSession, folder: str) -> int:

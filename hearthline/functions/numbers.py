@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.text import trimmed
 
 # A plain cast would also accept NaN, inf, 1d and 12F.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_DECIMAL = r"(?U)^\s*+[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?\s*+\z"
 
 _EXACT = "decimal(38,22)"
 _EXACT_TERM = "decimal(37,22)"
@@ -17,9 +17,8 @@ _EXACT_MAGNITUDES = (1e-12, 1e12)
 
 def parse_number(text: Column | str) -> Column:
     """The value of text that is wholly a finite decimal number, apart from surrounding white space."""
-    bare = trimmed(text)
-    value = F.when(bare.rlike(_DECIMAL), bare.try_cast("double"))
-    return F.when(F.abs(value) < float("inf"), value)
+    value = trimmed(text).try_cast("double")
+    return F.when(F.rlike(text, F.lit(_DECIMAL)), F.when(F.abs(value) < float("inf"), value))
 
 
 def parse_lenient_number(text: Column | str) -> Column:

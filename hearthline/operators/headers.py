@@ -4,105 +4,130 @@ A table's layout is a single row: the picked sheet plus ``header``, an array of
 entry per non-blank header cell, left to right. The width of a sheet bounds these arrays.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hearthline.functions.cells import cell_text, is_filled
-from hearthline.functions.text import compact_key, trimmed
+from hearthline.functions.text import compact_key
 from hearthline.operators.ordered import keep_last
-from hearthline.operators.sheets import TABLE, SheetSet, join_cells
+from hearthline.operators.sheets import TABLE
 
 # Fields that place or identify a row. All other fields are measures.
 KEY_FIELDS = ("date", "shift", "status", "plant", "clock", "event_time", "cast_no", "lab_sample_id")
 
-_HEADER_CELL = "struct(col_no, text, key)"
 
+def in_header_rows(specs: Iterable[Row], rows_below: int = 0) -> Column:
+    """Selects the cells of the specs' fixed header rows, and of ``rows_below`` more rows."""
+    rows = {spec.header_row + below for spec in specs for below in range(rows_below + 1)}
+    return F.col("row_no").isin(sorted(rows))
 
-def fixed_headers(book: SheetSet, with_subheader: bool = False) -> DataFrame:
-    """Layouts whose ``header`` is the spec's header row, keyed by compact form and not cut to the spec's columns.
 
-    ``with_subheader`` adds the row below it as ``subheader``.
-    """
-    rows = {"header": 0, "subheader": 1} if with_subheader else {"header": 0}
-    depth = max(rows.values())
-    top = book.cells.where(f"row_no <= {book.last_header_row + depth}")
-    cells = join_cells(top, book.sheets.select(*TABLE, "header_row"))
-    cells = cells.where(F.expr(f"row_no - header_row BETWEEN 0 AND {depth}") & is_filled())
-    headers = cells.withColumn("text", cell_text()).withColumn("key", compact_key("text")).groupBy(*TABLE).agg(*(
-        F.expr(f"sort_array(collect_list(CASE WHEN row_no = header_row + {below} THEN {_HEADER_CELL} END)) AS {name}")
-        for name, below in rows.items()
-    ))
-    layouts = book.sheets.join(headers, TABLE, "left")
-    return layouts.withColumns({name: F.expr(f"coalesce({name}, array())") for name in rows})
-
-
-def header_candidates(book: SheetSet, scan_rows: int, key: Column) -> DataFrame:
-    """One row per table and row within ``scan_rows`` that could be a floating header, as ``header_row``.
-
-    ``key`` is computed from a cell's ``text``; cells for which it is null are left out of ``header``.
+def header_at(row_no: Column, key: Callable[[Column], Column] = compact_key) -> Column:
+    """One row of ``top_cells`` as a header, not cut to the spec's columns."""
+    return F.transform(
+        F.filter("top_cells", lambda cell: cell["row_no"] == row_no),
+        lambda cell: F.struct(cell["col_no"].alias("col_no"), cell["text"].alias("text"), key(cell["text"]).alias("key")),
+    )
+
+
+def fixed_headers(sheets: DataFrame) -> DataFrame:
+    """Layouts whose header is the spec's header row."""
+    return sheets.withColumn("header", header_at(F.col("header_row")))
+
+
+def labelled_headers(
+    sheets: DataFrame, scan_rows: int, key: Callable[[Column], Column], labels: Sequence[str]
+) -> DataFrame:
+    """Layouts whose header is the first row in which each of the patterns ``labels`` is found in some cell's key.
+
+    ``header_row`` is null where no row within ``scan_rows`` qualifies.
     """
-    cells = join_cells(book.cells.where(f"row_no <= {scan_rows} AND txt IS NOT NULL"), book.sheets)
-    labels = cells.where("col_no BETWEEN first_col AND last_col").withColumn("text", trimmed("txt"))
+    keyed = F.transform(_scanned_cells(scan_rows), lambda cell: cell.withField("key", key(cell["text"])))
+    rows = [F.filter("_keyed", lambda cell: cell["key"].rlike(label))["row_no"] for label in labels]
+    header = "transform(filter(_keyed, c -> c.row_no = header_row), c -> struct(c.col_no, c.text, c.key))"
     return (
-        labels.withColumn("key", key)
-        .where("text != '' AND key IS NOT NULL")
-        .repartition(*TABLE)
-        .groupBy(*TABLE, F.col("row_no").alias("header_row"))
-        .agg(F.expr(f"sort_array(collect_list({_HEADER_CELL})) AS header"))
+        sheets.withColumn("_keyed", keyed)
+        .withColumn("header_row", F.array_min(reduce(F.array_intersect, rows)))
+        .withColumn("header", F.expr(header))
+        .drop("_keyed")
     )
 
 
-def choose_header(sheets: DataFrame, candidates: DataFrame, score: Column | None = None) -> DataFrame:
-    """Layouts with the candidate of the best score, the top one on ties; ``header_row`` is null without any."""
-    order = [-F.col("header_row")] if score is None else [score, -F.col("header_row")]
-    return sheets.drop("header_row").join(keep_last(candidates, TABLE, order), TABLE, "left")
+def best_matching_headers(sheets: DataFrame, rules: DataFrame, required: Sequence[str], scan_rows: int) -> DataFrame:
+    """Matched layouts whose header is the row that has the most fields, the top one on ties.
+
+    ``header_row`` is null where no row within ``scan_rows`` has all the required fields.
+    """
+    rows = sheets.withColumn("header_row", F.explode_outer(F.array_distinct(_scanned_cells(scan_rows)["row_no"])))
+    is_complete = " AND ".join(f"array_contains(matches.field_name, '{field}')" for field in required)
+    scored = match_rules(fixed_headers(rows), rules).withColumn(
+        "_score", F.expr(f"CASE WHEN {is_complete} THEN size(array_distinct(matches.field_name)) END")
+    )
+    best = keep_last(scored, TABLE, ["_score", -F.col("header_row")])
+    return best.withColumn("header_row", F.expr("CASE WHEN _score IS NOT NULL THEN header_row END")).drop("_score")
 
 
-def best_matching_headers(book: SheetSet, rules: DataFrame, required: Sequence[str], scan_rows: int) -> DataFrame:
-    """Layouts whose header is the row that matches the most fields, among rows that match all required ones."""
-    candidates = match_rules(header_candidates(book, scan_rows, compact_key("text")), rules, admits="true")
-    complete = " AND ".join(f"array_contains(matches.field_name, '{field}')" for field in required)
-    return choose_header(book.sheets, candidates.where(complete), F.expr("size(array_distinct(matches.field_name))"))
+def _scanned_cells(scan_rows: int) -> Column:
+    return F.expr(f"filter(top_cells, c -> c.row_no <= {scan_rows} AND c.col_no BETWEEN first_col AND last_col)")
 
 
-def match_rules(
-    layouts: DataFrame, rules: DataFrame, admits: str = "cell.col_no BETWEEN first_col AND last_col"
-) -> DataFrame:
+def match_rules(layouts: DataFrame, rules: DataFrame, conditions: Mapping[str, str] | None = None) -> DataFrame:
     """Add ``matches`` and ``misses``: the spec's rules, in order, that do and do not find a column.
 
     A rule matches the leftmost header cell with the compact form of its label, in its own column if it names one.
-    A final ``*`` allows any ending, and an empty label asks for a blank header. ``admits`` is a further SQL
-    condition on ``cell`` and ``rule``. In ``matches``, ``col_no`` is the column found.
+    A final ``*`` allows any ending, and an empty label asks for a blank header in its column. ``conditions`` gives
+    some fields a further SQL condition on the header ``cell``. In ``matches``, ``col_no`` is the column found.
     """
     label = F.col("label_text")
     rule = F.struct(
         "rule_id", "field_name", "label_text", "col_no", compact_key(label).alias("key"), label.endswith("*").alias("open")
     )
     rule_lists = rules.groupBy("spec_id").agg(F.sort_array(F.collect_list(rule)).alias("_rules"))
-    labelled = f"""get(filter(header, cell ->
-        if(rule.open, startswith(cell.key, rule.key), cell.key = rule.key)
-        AND rule.col_no IN (0, cell.col_no) AND {admits}), 0).col_no"""
-    unlabelled = f"""get(filter(array(struct(rule.col_no AS col_no)), cell ->
-        cell.col_no > 0 AND NOT array_contains(header.col_no, cell.col_no) AND {admits}), 0).col_no"""
-    located = layouts.join(rule_lists, "spec_id", "left").withColumn("_found", F.expr(
-        f"transform(coalesce(_rules, array()), rule -> "
-        f"struct(rule AS rule, if(rule.label_text = '', {unlabelled}, {labelled}) AS col_no))"
-    ))
-    return located.withColumns({
-        "matches": F.expr("""transform(filter(_found, f -> f.col_no IS NOT NULL), f ->
-            struct(f.rule.field_name AS field_name, f.rule.label_text AS label_text, f.col_no AS col_no))"""),
-        "misses": F.expr("filter(_found, f -> f.col_no IS NULL).rule"),
-    }).drop("_rules", "_found")
-
-
-def field_columns(fields: Iterable[str]) -> dict[str, Column]:
-    """For ``withColumns``: ``<field>_col``, the column of each field's first matching rule, or null."""
-    return {
-        f"{field}_col": F.expr(f"get(matches.col_no, int(array_position(matches.field_name, '{field}')) - 1)")
-        for field in fields
-    }
+
+    def search(condition: str) -> str:
+        fits = "if(rule.open, startswith(cell.key, rule.key), cell.key = rule.key) AND rule.col_no IN (0, cell.col_no)"
+        return f"get(filter(_within, cell -> {fits} AND {condition}), 0).col_no"
+
+    special = " ".join(f"WHEN rule.field_name = '{field}' THEN {search(sql)}" for field, sql in (conditions or {}).items())
+    column = f"""CASE
+        WHEN rule.label_text = '' THEN
+            if(rule.col_no BETWEEN first_col AND last_col AND NOT array_contains(_within.col_no, rule.col_no), rule.col_no, NULL)
+        {special}
+        WHEN rule.open OR rule.col_no > 0 THEN {search("true")}
+        ELSE get(_within, int(array_position(_keys, rule.key)) - 1).col_no
+    END"""
+    located = (
+        layouts.join(rule_lists, "spec_id", "left")
+        .selectExpr("*", "filter(header, cell -> cell.col_no BETWEEN first_col AND last_col) AS _within")
+        .selectExpr("*", "_within.key AS _keys")
+        .selectExpr("*", f"transform(coalesce(_rules, array()), rule -> struct(rule AS rule, {column} AS col_no)) AS _found")
+    )
+    return located.selectExpr(
+        "* EXCEPT (_rules, _within, _keys, _found)",
+        """transform(filter(_found, f -> f.col_no IS NOT NULL), f ->
+            struct(f.rule.field_name AS field_name, f.rule.label_text AS label_text, f.col_no AS col_no)) AS matches""",
+        "filter(_found, f -> f.col_no IS NULL).rule AS misses",
+    )
+
+
+def locate_fields(matched: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """Layouts ready for reading: ``<field>_col`` is the column of each field's first matching rule, or null."""
+    return _locate(matched, "matches", "field_name", {field: field for field in fields})
+
+
+def locate_keys(layouts: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+    """As :func:`locate_fields` for fields without rules: each takes the leftmost header cell with its key."""
+    return _locate(layouts, "header", "key", keys)
+
+
+def _locate(layouts: DataFrame, entries: str, attribute: str, wanted: Mapping[str, str]) -> DataFrame:
+    listed = layouts.selectExpr("*", f"{entries}.{attribute} AS _names", f"{entries}.col_no AS _columns")
+    located = listed.selectExpr(
+        "*", *(f"get(_columns, int(array_position(_names, '{name}')) - 1) AS {field}_col" for field, name in wanted.items())
+    )
+    return located.drop("_names", "_columns", "top_cells", "header", "matches", "misses")
 
 
 def chosen_matches() -> Column:
@@ -115,11 +140,6 @@ def measure_matches() -> Column:
     return F.filter(chosen_matches(), lambda match: ~match["field_name"].isin(*KEY_FIELDS))
 
 
-def key_column(key: str) -> Column:
-    """The leftmost column of ``header`` with the given key, or null."""
-    return F.expr(f"get(header.col_no, int(array_position(header.key, '{key}')) - 1)")
-
-
 def widened_last_col(extra_columns: int) -> Column:
     """The right edge of a table that may have grown: its last header within ``extra_columns`` of the spec's edge."""
     return F.expr(f"greatest(last_col, array_max(filter(header.col_no, c -> c <= last_col + {extra_columns})))")

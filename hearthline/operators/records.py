@@ -24,7 +24,7 @@ def in_field(field: str, value: Column) -> Column:
 
 def in_fields(fields: Iterable[str], value: str = "number") -> list[Column]:
     """:func:`in_field` for many fields that all take the cell's column ``value``, each named after its field."""
-    return [F.expr(f"max(CASE WHEN col_no = {field}_col THEN {value} END) AS {field}") for field in fields]
+    return [F.expr(f"max({value}) FILTER (WHERE col_no = {field}_col) AS {field}") for field in fields]
 
 
 def in_any_field(fields: Iterable[str], value: str = "number") -> Column:
@@ -71,19 +71,20 @@ def fill_down(rows: DataFrame, column: str, is_given: Column) -> DataFrame:
 def summarize_measures(
     records: DataFrame, keys: Sequence[str], measures: Sequence[str], summary: Callable[[Column], Column]
 ) -> DataFrame:
-    """Apply the aggregate ``summary`` to every measure within groups of one table's records.
+    """Apply the aggregate ``summary`` to each measure's non-null values within groups of one table's records.
 
-    Gives one row per group in which some summary is not null. The measures are stacked for the aggregate, so the
-    plan stays small however many there are.
+    ``summary`` may also use the column ``group_rows``. Gives one row per group in which some summary is not null.
+    The measures are stacked for the aggregate, so the plan stays small however many there are.
     """
     keys = [*ORIGIN, *keys]
-    stacked = records.repartition(*TABLE).select(*keys, F.posexplode(F.array(*measures)).alias("place", "value"))
-    summaries = stacked.groupBy(*keys, "place").agg(summary(F.col("value")).alias("value"))
+    counted = records.repartition(*TABLE).withColumn("group_rows", F.count("*").over(Window.partitionBy(*keys)))
+    stacked = counted.select(*keys, "group_rows", F.posexplode(F.array(*measures)).alias("place", "value"))
+    summaries = stacked.where("value IS NOT NULL").groupBy(*keys, "place").agg(summary(F.col("value")).alias("value"))
     return spread(summaries.where("value IS NOT NULL"), keys, "place", dict(enumerate(measures)), "value")
 
 
 def spread(rows: DataFrame, keys: Sequence[str], by: str, columns: Mapping[int, str], value: str) -> DataFrame:
     """Pivot rows that hold at most one ``value`` per key and number in ``by`` into the named columns."""
     return rows.groupBy(*keys).agg(
-        *(F.expr(f"max(CASE WHEN {by} = {number} THEN {value} END) AS {name}") for number, name in columns.items())
+        *(F.expr(f"max({value}) FILTER (WHERE {by} = {number}) AS {name}") for number, name in columns.items())
     )

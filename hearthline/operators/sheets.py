@@ -1,15 +1,14 @@
 """Choosing, in every workbook, the sheets that the specs ask for."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.functions.dates import local_day, named_day, named_month
+from hearthline.functions.cells import cell_text
+from hearthline.functions.dates import local_day, named_day, named_month, parse_moment
 from hearthline.functions.text import compact_key, spaces_key
-from hearthline.runtime import materialize
-from hearthline.sources.tables import PlantData
+from hearthline.runtime import is_small
 
 SHEET = ["file_id", "sheet_idx"]
 # Two specs may read the same sheet, so a table is a sheet as one spec sees it.
@@ -17,38 +16,42 @@ TABLE = ["file_id", "sheet_idx", "spec_id"]
 # Later saves of a report sort after earlier ones.
 SAVE_ORDER = ["fetched_at", "file_id"]
 
+MAX_BROADCAST_WORKBOOK_BYTES = 16 * 1024 * 1024
 MAX_PUSHED_SHEET_NAMES = 5_000
 
 
 @dataclass(frozen=True)
 class SheetSet:
-    """Picked sheets, one row per table, together with the cells to read them from."""
+    """Picked sheets, one row per table, and the cells to read them from.
+
+    ``sheets`` is lazy and scans the cells, so derive the layouts from it and store those.
+    """
 
     sheets: DataFrame
     cells: DataFrame
-    last_header_row: int
 
-    def where(self, condition: Column | str) -> "SheetSet":
-        return replace(self, sheets=self.sheets.where(condition))
 
+def open_sheets(cells: DataFrame, workbooks: DataFrame, specs: DataFrame, header_cells: Column) -> SheetSet:
+    """Pick the specs' sheets in all workbooks; one pass finds both the tabs and their ``top_cells``."""
+    cells = narrow_cells(cells, workbooks, specs)
+    return SheetSet(pick_sheets(list_tabs(cells, header_cells), workbooks, specs), cells)
 
-def open_sheets(data: PlantData, feeds: Sequence[str]) -> SheetSet:
-    """Pick the sheets of some feeds in all workbooks, and store that short list for the steps that follow."""
-    specs = data["sheet_specs"].where(F.col("feed").isin(*feeds))
-    sheets = materialize(pick_sheets(list_tabs(data["sheet_cells"]), data["workbooks"], specs))
-    header_rows = [spec.header_row for spec in data.specs if spec.feed in feeds]
-    return narrow_cells(SheetSet(sheets, data["sheet_cells"], max(header_rows, default=0)))
 
+def narrow_cells(cells: DataFrame, workbooks: DataFrame, specs: DataFrame, picked: DataFrame | None = None) -> DataFrame:
+    """Drop, during the scan, most of the cells that the specs cannot want, so that they never reach a shuffle.
 
-def narrow_cells(book: SheetSet) -> SheetSet:
-    """Filter the scan by the picked sheets' names, so that other reports' cells never reach a shuffle.
-
-    Sheet names repeat across workbooks. Should there be too many to list, the joins alone select the cells.
+    While the workbook table is small, the ids of the specs' sources are broadcast. Beyond that the scan is filtered
+    by the names of the ``picked`` sheets, which repeat across workbooks. If even those are too many, later joins
+    select the cells alone.
     """
-    rows = book.sheets.select("sheet_name").distinct().limit(MAX_PUSHED_SHEET_NAMES + 1).collect()
-    if len(rows) > MAX_PUSHED_SHEET_NAMES:
-        return book
-    return replace(book, cells=book.cells.where(F.col("sheet_name").isin([row.sheet_name for row in rows])))
+    if is_small(workbooks, MAX_BROADCAST_WORKBOOK_BYTES):
+        file_ids = workbooks.join(specs, "source_name", "left_semi").select("file_id")
+        return cells.join(F.broadcast(file_ids), "file_id", "left_semi")
+    if picked is None:
+        picked = pick_sheets(list_tabs(cells), workbooks, specs)
+    rows = picked.select("sheet_name").distinct().limit(MAX_PUSHED_SHEET_NAMES + 1).collect()
+    names = [row.sheet_name for row in rows]
+    return cells if len(names) > MAX_PUSHED_SHEET_NAMES else cells.where(F.col("sheet_name").isin(names))
 
 
 def join_cells(cells: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -56,9 +59,28 @@ def join_cells(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     return cells.drop("site_id", "sheet_name").join(sheets, SHEET)
 
 
-def list_tabs(cells: DataFrame) -> DataFrame:
-    """One row per sheet that has cells, with its name and ``cell_count``."""
-    return cells.groupBy(*SHEET, "sheet_name").agg(F.count("*").alias("cell_count"))
+def list_tabs(cells: DataFrame, header_cells: Column | None = None) -> DataFrame:
+    """One row per sheet that has cells, with its name and ``cell_count``.
+
+    ``header_cells`` selects cells from a bounded number of rows. Those that are not blank come along as
+    ``top_cells``, an array of ``(row_no, col_no, text, ts)`` in reading order.
+    """
+    tab = [*SHEET, "sheet_name"]
+    if header_cells is None:
+        return cells.groupBy(*tab).agg(F.count("*").alias("cell_count"))
+    # All other cells of a sheet fall into one group and are counted away before the shuffle.
+    noted = cells.withColumn("text", F.coalesce(F.when(header_cells, cell_text()), F.lit("")))
+    position = [F.expr(f"if(text = '', 0, {axis}) AS {axis}") for axis in ("row_no", "col_no")]
+    reduced = noted.groupBy(*tab, *position, "text").agg(F.count("*").alias("cell_count"), F.max("ts").alias("ts"))
+    return reduced.repartition("file_id").groupBy(*tab).agg(
+        F.sum("cell_count").alias("cell_count"),
+        F.expr("sort_array(collect_list(struct(row_no, col_no, text, ts)) FILTER (WHERE text != '')) AS top_cells"),
+    )
+
+
+def top_cell_moment(cell: Column, month_first: bool = False) -> Column:
+    """The moment in an element of ``top_cells``, whether stored as one or typed."""
+    return F.coalesce(cell["ts"], parse_moment(cell["text"], month_first))
 
 
 def pick_sheets(tabs: DataFrame, workbooks: DataFrame, specs: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthline.feeds import charge, raw_materials, sinter, stock
+from hearthline.feeds import charge, raw_materials, stock
+from hearthline.feeds.readings import charged_weights, sinter_samples
+from hearthline.feeds.runner import open_feeds
 from hearthline.functions.cells import cell_text
 from hearthline.functions.dates import to_instant, to_local
 from hearthline.functions.numbers import exact_sum
@@ -14,7 +16,7 @@ from hearthline.functions.text import sorted_list
 from hearthline.operators.hoppers import occupancy_periods, snapshots_for_days
 from hearthline.operators.materials import look_up_active, map_labels
 from hearthline.operators.merge import union_all
-from hearthline.operators.sheets import TABLE, open_sheets
+from hearthline.operators.sheets import TABLE
 from hearthline.runtime import collect_settings, materialize, scratch_scope
 from hearthline.sinks.exports import EXPORT_DAY, export_by_day
 from hearthline.sinks.tables import Table
@@ -30,8 +32,8 @@ def online_offline_split(spark: SparkSession, data_dir: str) -> DataFrame:
     data = PlantData(spark, data_dir)
     rules = data["field_rules"]
     with_status = data["sheet_specs"].join(rules.where("field_name = 'status'"), "spec_id", "left_semi")
-    book = open_sheets(data.replace(sheet_specs=with_status), ["rm"])
-    layouts = materialize(raw_materials.find_layouts(book, rules).where("has_status"))
+    book = open_feeds(data.replace(sheet_specs=with_status), "rm")
+    layouts = materialize(raw_materials.find_layouts(book.sheets, rules).where("has_status"))
     cell = F.struct("col_no", F.struct("number", F.nullif(cell_text(), F.lit("")).alias("text")))
     samples = raw_materials.read_samples(book.cells, layouts, F.map_from_entries(F.collect_list(cell)).alias("cells"))
     values = samples.where("verdict = 'kept'").join(layouts.select(*TABLE, F.inline("measures")), TABLE).select(
@@ -44,29 +46,29 @@ def online_offline_split(spark: SparkSession, data_dir: str) -> DataFrame:
     number, percent = F.col("cell.number"), raw_materials.SPLIT_NUMERIC_PERCENT
     return values.groupBy(*values.columns[:-1]).agg(
         F.count("*").alias("samples"),
-        raw_materials.shift_mean(number, percent, raw_materials.SPLIT_PLACES).alias("mean_value"),
-        F.when(~raw_materials.enough_numbers(number, percent), sorted_list("cell.text", " | ")).alias("texts"),
+        raw_materials.shift_mean(number, F.count("*"), percent, raw_materials.SPLIT_PLACES).alias("mean_value"),
+        F.when(~raw_materials.enough_numbers(number, F.count("*"), percent), sorted_list("cell.text", " | ")).alias("texts"),
     )
 
 
 def sinter_sample_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sinter sample's half-shift, its event time and where that came from, and its fingerprint."""
-    data = PlantData(spark, data_dir)
-    samples = sinter.read_samples(open_sheets(data, ["sinter"]), data["field_rules"])
+    samples = sinter_samples(PlantData(spark, data_dir))
     return samples.select("file_id", "sheet_idx", "row_no", "site_id", "anchor", "event_time", "time_source", "fingerprint")
 
 
 def sinter_stock_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sinter stock from the monthly cross-tabs, or a marker that its stored value must go."""
-    days = stock.read_sinter_stock(open_sheets(PlantData(spark, data_dir), ["stock"]))
+    book = open_feeds(PlantData(spark, data_dir).only_source(stock.SINTER_SOURCE), "stock")
+    days = stock.read_sinter_stock(book.cells, materialize(book.sheets.drop("top_cells")))
     return days.select("site_id", "stock_day", "stock_mt", "is_delete", "file_id")
 
 
 def stock_label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's yard labels with the report key and master code that they lead to, if any."""
     data = PlantData(spark, data_dir)
-    book = open_sheets(data, ["stock"])
-    lines = stock.read_yard_lines(book.cells, materialize(stock.find_yard_layouts(book))).where("label_text IS NOT NULL")
+    book = open_feeds(data, "stock")
+    lines = stock.read_yard_lines(book.cells, materialize(stock.find_layouts(book.sheets))).where("label_text IS NOT NULL")
     labels = lines.groupBy("site_id", "spec_id", "label_text").agg(
         F.count("*").alias("line_count"), F.expr("count_if(stock_mt IS NULL) AS blank_stock")
     )
@@ -81,11 +83,12 @@ def stock_wide_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     report, day = Warehouse(spark, out_dir).table(STOCK_REPORT), list(STOCK_REPORT.keys)
     keys = [*_report_keys(data), SINTER_REPORT_KEY]
     with scratch_scope(spark):
-        book = open_sheets(data, ["stock"])
-        sheets = materialize(stock.newest_day_sheets(stock.find_yard_layouts(book)))
+        book = open_feeds(data, "stock")
+        layouts = materialize(stock.find_layouts(book.sheets))
+        sheets = stock.newest_day_sheets(layouts)
         yard = map_labels(stock.read_yard_lines(book.cells, sheets), data["field_rules"])
-        lines = union_all([yard, stock.read_sinter_stock(book).withColumn("report_key", F.lit(SINTER_REPORT_KEY))])
-        counted = lines.dropna(subset=["report_key", "stock_mt"])
+        sinter = stock.read_sinter_stock(book.cells, layouts).withColumn("report_key", F.lit(SINTER_REPORT_KEY))
+        counted = union_all([yard, sinter]).dropna(subset=["report_key", "stock_mt"])
         wide = counted.groupBy(*day).pivot("report_key", keys).agg(exact_sum(F.col("stock_mt")))
         stamped = wide.join(sheets.select(*day, "date_time"), day, "left")
         report.replace(stamped.select(*day, F.coalesce("date_time", to_instant("stock_day")).alias("date_time"), *keys))
@@ -98,27 +101,23 @@ def _report_keys(data: PlantData) -> Sequence[str]:
     return list(dict.fromkeys(rule.field_name for rule in sorted(collect_settings(rules, "stock rules"))))
 
 
-def _charges(data: PlantData) -> DataFrame:
-    book, history = open_sheets(data, ["charge"]), data["hopper_history"]
-    return charge.read_charges(book.cells, materialize(charge.screen_layouts(charge.find_layouts(book), history)), history)
-
-
 def charge_hopper_detail(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """What every hopper put into every charge, with the material's code and name; exported by day."""
     data, warehouse = PlantData(spark, data_dir), Warehouse(spark, out_dir)
-    weights = materialize(_charges(data)).select("*", F.inline("hoppers"))
-    detail = look_up_active(weights, data["materials"], "hopper_code", master_name="master_name").selectExpr(
+    named = look_up_active(charged_weights(data), data["materials"], "hopper_code", master_name="master_name")
+    detail = materialize(named.selectExpr(
         "site_id", "date_time", "hopper_no", "kg", "snapshot_id", "hopper_code",
         "coalesce(master_name, hopper_code) AS material_name", f"report_date AS {EXPORT_DAY}",
-    )
+    ))
     export_by_day(detail, warehouse.run_path("hopper_detail"), ["site_id", "date_time", "hopper_no"])
     return detail.drop(EXPORT_DAY)
 
 
 def charge_unmapped_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighed tonnes that reach no column of the charge table, by site, day, cause and hopper code."""
-    lost = charge.unmapped_weights(_charges(PlantData(spark, data_dir))).fillna("", ["hopper_code"])
-    return lost.groupBy("site_id", F.col("report_date").alias("charge_day"), "reason", "hopper_code").agg(
+    lost = charged_weights(PlantData(spark, data_dir)).where("loss_reason IS NOT NULL").fillna("", ["hopper_code"])
+    lost = lost.withColumnsRenamed({"report_date": "charge_day", "loss_reason": "reason"})
+    return lost.groupBy("site_id", "charge_day", "reason", "hopper_code").agg(
         F.count_distinct("date_time").alias("charges"), (exact_sum(F.col("kg")) / 1000).alias("lost_mt")
     )
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from hearthline.functions.dates import financial_year, financial_year_label, local_day
 from hearthline.functions.filenames import extension, name_contains, name_forms
 from hearthline.monitoring.listings import (
-    DAILY_SOURCE, YEARLY_SOURCE, current_files, current_revisions, excel_files, expected_name, feed_inputs,
-    match_sources, track_revisions,
+    DAILY_SOURCE, YEARLY_SOURCE, current_files, current_revisions, excel_files, feed_inputs, match_sources,
+    period_suffix, track_revisions,
 )
 from hearthline.operators.ordered import asof_join
 from hearthline.runtime import materialize
@@ -72,7 +72,7 @@ def expected_period_files(spark: SparkSession, data_dir: str) -> DataFrame:
     wanted = (
         watched.select("site_id", F.explode("days").alias("report_day"))
         .select("*", F.explode(sources).alias("source_name", "file_tag"))
-        .withColumn("expected", expected_name(F.col("report_day")))
+        .withColumn("expected", F.concat("file_tag", period_suffix(F.col("report_day"))))
         .withColumn("forms", name_forms("expected"))
         .withColumn("period", F.regexp_substr("forms.words", F.format_string(r"\b%s\z", period_form)))
     )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from hearthline.feeds import charge
 from hearthline.feeds.base import FeedRun
+from hearthline.feeds.runner import open_feeds
 from hearthline.functions.filenames import is_excel_name, report_day
 from hearthline.operators.ordered import keep_last
-from hearthline.operators.sheets import open_sheets
 from hearthline.runtime import materialize, scratch_scope
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.folders import land_uploads
@@ -56,7 +56,7 @@ def daily_charge_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
             .selectExpr("file_id", "file_sha256", "kind IS NULL AS is_readable")
         )
         received = data.replace(workbooks=chosen, sheet_cells=cells)
-        loads = charge.load(FeedRun("charge", received, open_sheets(received, ["charge"]), warehouse), decoded)
+        loads = charge.load(FeedRun("charge", received, open_feeds(received, "charge"), warehouse), decoded)
         outcomes = loads.selectExpr(
             "site_id", "report_date", "file_id AS upload_id", "coalesce(error, 'succeeded') AS outcome",
             "row_count AS charges", "total_mt", "file_sha256",

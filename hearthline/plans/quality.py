@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from hearthline.feeds import hot_metal, raw_materials
 from hearthline.feeds.base import finding
+from hearthline.feeds.readings import cast_entries
+from hearthline.feeds.runner import open_feeds
 from hearthline.functions.cells import cell_number, cell_text, is_filled
 from hearthline.functions.clocks import lenient_clock, strict_clock
 from hearthline.functions.dates import MOMENT_FORM, parse_moment, parse_strict_date
 from hearthline.functions.numbers import parse_lenient_number
 from hearthline.functions.text import compact_key, snake_key, spaces_key, trimmed, words_key
-from hearthline.operators.headers import field_columns, fixed_headers, match_rules, measure_matches
+from hearthline.operators.headers import fixed_headers, locate_fields, match_rules, measure_matches
 from hearthline.operators.merge import union_all
 from hearthline.operators.records import body_cells
-from hearthline.operators.sheets import TABLE, open_sheets
+from hearthline.operators.sheets import TABLE
 from hearthline.runtime import materialize
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
@@ -52,12 +54,11 @@ def standardize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed clock of the hot-metal and strength sheets under both clock rules, and whether they agree."""
     data = PlantData(spark, data_dir)
-    book = open_sheets(data, ["hot_metal", "strength"])
-    layouts = match_rules(fixed_headers(book), data["field_rules"].where("field_name = 'clock'")).withColumns({
-        **field_columns(["clock"]),
-        "header_row": F.expr(f"header_row + if(feed = 'hot_metal', {hot_metal.LIMIT_ROWS}, 0)"),
-    })
-    clocks = body_cells(book.cells, materialize(layouts.drop("header"))).where(F.expr("col_no = clock_col") & is_filled())
+    book = open_feeds(data, "hot_metal", "strength")
+    matched = match_rules(fixed_headers(book.sheets), data["field_rules"].where("field_name = 'clock'"))
+    last_header_row = F.expr(f"header_row + if(feed = 'hot_metal', {hot_metal.LIMIT_ROWS}, 0)")
+    layouts = materialize(locate_fields(matched, ["clock"]).withColumn("header_row", last_header_row))
+    clocks = body_cells(book.cells, layouts).where(F.expr("col_no = clock_col") & is_filled())
     spellings = clocks.groupBy("feed", "kind", cell_text().alias("clock_text")).agg(
         F.max("num").alias("num"), F.count("*").alias("occurrences")
     )
@@ -72,9 +73,9 @@ def standardize_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_cell_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, feed and measure, how many laboratory values are positive, zero, negative, blank, rescued or junk."""
     data = PlantData(spark, data_dir)
-    book = open_sheets(data, ["rm", "sinter", "dust_chemical"])
-    layouts = match_rules(fixed_headers(book), data["field_rules"]).withColumn("measures", measure_matches())
-    layouts = materialize(layouts.drop("header", "matches", "misses"))
+    book = open_feeds(data, "rm", "sinter", "dust_chemical")
+    matched = match_rules(fixed_headers(book.sheets), data["field_rules"])
+    layouts = materialize(locate_fields(matched.withColumn("measures", measure_matches()), []))
 
     filled = body_cells(book.cells, layouts).where(is_filled()).withColumn("number", cell_number())
     row_counts = filled.groupBy(*TABLE).agg(F.count_distinct("row_no").alias("total"))
@@ -99,8 +100,8 @@ def measure_cell_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def rm_row_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """What became of the rows of each raw-material sheet. Dropped rows are quarantined with position and reason."""
     data = PlantData(spark, data_dir)
-    book = open_sheets(data, ["rm"])
-    layouts = materialize(raw_materials.find_layouts(book, data["field_rules"]))
+    book = open_feeds(data, "rm")
+    layouts = materialize(raw_materials.find_layouts(book.sheets, data["field_rules"]))
     samples = raw_materials.read_samples(book.cells, layouts)
     rows = materialize(samples.select(*TABLE, "site_id", "row_no", "sheet_date", "shift_hour", "verdict"))
     Warehouse(spark, out_dir).save(finding(rows.where("verdict != 'kept'"), F.col("verdict")), "quarantine")
@@ -115,8 +116,7 @@ def rm_row_quality(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def duplicate_cast_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cast numbers entered more than once in a workbook, and whether the entries disagree on a measure."""
-    data = PlantData(spark, data_dir)
-    entries = hot_metal.read_entries(open_sheets(data, ["hot_metal"]), data["field_rules"]).where("cast_no IS NOT NULL")
+    entries = cast_entries(PlantData(spark, data_dir))
     return entries.withColumn("measures", F.array(*hot_metal.MEASURES)).groupBy("file_id", "cast_no", "site_id").agg(
         F.count("*").alias("entries"),
         F.min("date_time").alias("first_time"),

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from hearthline.feeds import hot_metal, sinter
 from hearthline.feeds.base import LOOKBACK_DAYS
+from hearthline.feeds.readings import cast_entries, sinter_samples
 from hearthline.functions.dates import local_day
 from hearthline.functions.numbers import parse_number
 from hearthline.operators.ordered import Series, keep_last, label_streaks, preceding_max
-from hearthline.operators.sheets import SAVE_ORDER, open_sheets
+from hearthline.operators.sheets import SAVE_ORDER
 from hearthline.runtime import materialize, scratch_scope
 from hearthline.sinks.tables import Table
 from hearthline.sinks.warehouse import Warehouse
@@ -51,7 +52,7 @@ def sinter_corrections(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The change log of sinter results: each half-shift's first sample and every later correction to it."""
     data, warehouse = PlantData(spark, data_dir), Warehouse(spark, out_dir)
     with scratch_scope(spark):
-        samples = materialize(sinter.latest_samples(sinter.read_samples(open_sheets(data, ["sinter"]), data["field_rules"])))
+        samples = materialize(sinter.latest_samples(sinter_samples(data)))
         labelled = label_streaks(samples, Series.in_time(sinter.HALF_SHIFT, *SAVE_ORDER), "fingerprint")
         changes = labelled.where("streak_row = 1").selectExpr(
             *sinter.HALF_SHIFT, "int(streak_no) AS change_no", "if(streak_no = 1, 'event', 'correction') AS change_kind",
@@ -65,8 +66,7 @@ def sinter_corrections(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def backfill_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Casts that were entered or corrected too late for the watcher's lookback, and the backfill that repairs them."""
-    data = PlantData(spark, data_dir)
-    entries = hot_metal.read_entries(open_sheets(data, ["hot_metal"]), data["field_rules"]).where("cast_no IS NOT NULL")
+    entries = cast_entries(PlantData(spark, data_dir))
     was_recent = F.datediff(local_day("fetched_at"), local_day("date_time")).between(0, LOOKBACK_DAYS)
     cast, order = F.struct(*hot_metal.PAYLOAD), F.struct(*hot_metal.entry_order())
     versions = entries.groupBy(*hot_metal.CASTS.keys).agg(

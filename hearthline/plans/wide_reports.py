@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.feeds import raw_materials
+from hearthline.feeds.runner import open_feeds
 from hearthline.operators.materials import check_codes
 from hearthline.operators.ordered import keep_last
 from hearthline.operators.routing import material_tables, route_by_material, widen_by_material
-from hearthline.operators.sheets import SAVE_ORDER, open_sheets
+from hearthline.operators.sheets import SAVE_ORDER
 from hearthline.runtime import materialize
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
@@ -22,9 +23,10 @@ def _tables(data: PlantData) -> dict[str, str]:
 def rm_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw materials side by side per site and shift, as averaged: before the master and the load rules apply."""
     data = PlantData(spark, data_dir)
-    book = open_sheets(data, ["rm"])
-    samples = raw_materials.read_samples(book.cells, materialize(raw_materials.find_layouts(book, data["field_rules"])))
-    shifts = keep_last(raw_materials.average_shifts(samples.where("verdict = 'kept'")), raw_materials.KEY, SAVE_ORDER)
+    book = open_feeds(data, "rm")
+    layouts = materialize(raw_materials.find_layouts(book.sheets, data["field_rules"]))
+    samples = raw_materials.read_samples(book.cells, layouts).where("verdict = 'kept'")
+    shifts = keep_last(raw_materials.average_shifts(samples, data["sheet_specs"]), raw_materials.KEY, SAVE_ORDER)
     measures = {table.name: names for table, names in raw_materials.TABLE_MEASURES.items()}
     return widen_by_material(shifts, SHIFT, {code: measures[table] for code, table in _tables(data).items()})
 

@@ -11,12 +11,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from hearthline.filesystem import hadoop_path
+from hearthline.filesystem import file_size, hadoop_path
 
 Result = TypeVar("Result")
 
 MAX_SETTINGS_ROWS = 200_000
 MAX_PARALLEL_STEPS = 12
+_MAX_SMALL_FILES = 256
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
@@ -71,6 +72,14 @@ def materialize(frame: DataFrame, session: SparkSession | None = None) -> DataFr
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def is_small(frame: DataFrame, max_bytes: int) -> bool:
+    """Whether the files behind a stored table, or a filter of one, total at most ``max_bytes``. Runs no job."""
+    files = frame.inputFiles()
+    if len(files) > _MAX_SMALL_FILES:
+        return False
+    return sum(file_size(frame.sparkSession, uri) for uri in files) <= max_bytes
+
+
 def collect_settings(frame: DataFrame, what: str, limit: int = MAX_SETTINGS_ROWS) -> list[Row]:
     """Fetch rows that shape a plan, such as specs or column names, refusing more than ``limit``."""
     rows = frame.limit(limit + 1).collect()

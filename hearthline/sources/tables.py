@@ -5,8 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.filesystem import stored_bytes
-from hearthline.runtime import collect_settings
+from hearthline.runtime import collect_settings, is_small
 
 HOPPER_COLUMNS = tuple(f"hopper_{number:02d}" for number in range(1, 20))
 PAYLOAD = "array<struct<field_name: string, amount: double>>"
@@ -56,20 +55,22 @@ class PlantData:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            path = f"{self.folder}/{name}.parquet"
-            table = self.spark.read.schema(SCHEMAS[name]).parquet(path)
-            is_small = name in LOOKUP_TABLES and stored_bytes(self.spark, path) <= MAX_LOOKUP_BYTES
-            self._tables[name] = F.broadcast(table) if is_small else table
+            table = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+            may_broadcast = name in LOOKUP_TABLES and is_small(table, MAX_LOOKUP_BYTES)
+            self._tables[name] = F.broadcast(table) if may_broadcast else table
         return self._tables[name]
 
     def replace(self, **tables: DataFrame) -> "PlantData":
         return PlantData(self.spark, self.folder, **{**self._tables, **tables})
 
+    def only_source(self, source_name: str) -> "PlantData":
+        return self.replace(workbooks=self["workbooks"].where(F.col("source_name") == source_name))
+
     def only_workbooks(self, workbooks: DataFrame) -> "PlantData":
         """Narrow the data to a few workbooks. Their id range lets the scan skip most files of the cell table."""
         first, last = workbooks.agg(F.min("file_id"), F.max("file_id")).first()
         cells = self["sheet_cells"].where(F.col("file_id").between(first, last))
-        return self.replace(workbooks=workbooks, sheet_cells=cells.join(workbooks, "file_id", "left_semi"))
+        return self.replace(workbooks=workbooks, sheet_cells=cells)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table as files are added to it."""
