@@ -38,7 +38,7 @@ class Scope:
             raise ValueError(f"the range {self.days[0]} to {self.days[1]} is reversed")
 
     def in_range(self, rows: DataFrame, day: Column) -> DataFrame:
-        return rows.where(day.between(*self.days)) if self.days else rows
+        return rows.where(day.between(*map(date.isoformat, self.days))) if self.days else rows
 
     def in_workbook_days(self, rows: DataFrame, day: Column) -> DataFrame:
         if self.workbook_days is None:

@@ -62,10 +62,11 @@ class KeyedTable:
         if not self.exists():
             self.replace(updates)
             return
+        updates = merge.conform(updates, self.read().schema, self.keys)
 
         def apply(stored: DataFrame) -> DataFrame:
             kept = stored if deletes is None else merge.delete_keys(stored, deletes, self.keys)
-            return merge.upsert(kept, merge.conform(updates, stored.schema, self.keys), self.keys, version)
+            return merge.upsert(kept, updates, self.keys, version)
 
         self.rewrite(updates if deletes is None else merge.union_all([updates, deletes]), apply)
 

@@ -1,19 +1,24 @@
 """Writing small input tables, and comparing results."""
 
+import csv
+import io
 import math
 import os
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, time
 from importlib.resources import files
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.filesystem import publish_text
 from hearthline.sources.tables import LOOKUP_TABLES, SCHEMAS
 
 
@@ -149,3 +154,26 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | Itera
     for got, wanted in zip(left, right):
         assert all(map(_agree, got, wanted)), f"{columns}\n     got {got}\nexpected {wanted}"
     assert len(left) == len(right), f"{columns}: extra {left[len(right):][:3]}, missing {right[len(left):][:3]}"
+
+
+def run_output(spark: SparkSession, out_dir: Path | str, name: str) -> DataFrame:
+    """A Parquet output of the latest run that wrote one."""
+    return spark.read.parquet(str(max(Path(out_dir).glob(f"runs/*/{name}"))))
+
+
+def csv_lines(folder: Path) -> list[dict]:
+    """The lines of the CSV files below a folder, in the order of the files' paths."""
+    return [line for path in sorted(folder.rglob("*.csv")) for line in csv.DictReader(io.StringIO(path.read_text()))]
+
+
+@contextmanager
+def failing_writes(path_part: str) -> Iterator[None]:
+    """Stop every write to the matching keyed tables at the last moment: after the data, before the new version."""
+
+    def stop(spark, path, *args, **options):
+        if path_part in path:
+            raise OSError("storage is unreachable")
+        publish_text(spark, path, *args, **options)
+
+    with mock.patch("hearthline.sinks.tables.publish_text", stop):
+        yield

@@ -1,0 +1,94 @@
+"""The segmented operators against loops over whole histories."""
+
+import random
+from datetime import datetime, timedelta
+from itertools import groupby
+
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from hearthline.operators.components import connected_components
+from hearthline.operators.ordered import Series, asof_join, label_streaks, preceding_max, rank_rows, trailing_sums
+from tests.support import assert_same_rows, tuples_of
+
+SCHEMA = pa.schema({"key": pa.int64(), "at": pa.timestamp("us", "UTC"), "id": pa.int64(), "value": pa.int64()})
+
+
+def events(seed, count=400):
+    """Rows in series order: one hot key, many ties, empty days, times before 1970, and streaks that span days."""
+    draw = random.Random(seed)
+    keys = draw.choices([1, 2, 3], [30, 5, 1], k=count)
+    times = [datetime(1969, 12, 20) + timedelta(hours=6 * draw.randrange(120)) for _ in keys]
+    rows, value = [], None
+    for number, (key, at) in enumerate(sorted(zip(keys, times))):
+        value = draw.choice([None, 1, 2]) if draw.random() < 0.15 else value
+        rows.append(dict(key=key, at=at, id=number, value=value))
+    return rows
+
+
+def frame(spark, rows):
+    return spark.createDataFrame(pa.Table.from_pylist(random.Random(0).sample(rows, len(rows)), SCHEMA))
+
+
+def series():
+    return Series.in_time(["key"], "at", "id")
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_streaks_continue_across_days(spark, seed):
+    expected = []
+    for _, history in groupby(events(seed), lambda row: row["key"]):
+        streaks = groupby(enumerate(history, start=1), lambda item: item[1]["value"])
+        for streak_no, streak in enumerate((list(items) for _, items in streaks), start=1):
+            expected += [
+                dict(row, position=position, streak_no=streak_no, streak_row=number, streak_start=streak[0][1]["at"])
+                for number, (position, row) in enumerate(streak, start=1)
+            ]
+    assert_same_rows(label_streaks(frame(spark, events(seed)), series(), "value"), expected)
+
+
+def test_preceding_max_looks_back_over_any_distance(spark):
+    rows = events(3)
+    marks = [row for row in rows if row["value"] == 2]
+    expected = [
+        dict(row, mark=max((m["id"] for m in marks if m["key"] == row["key"] and m["id"] < row["id"]), default=None))
+        for row in rows
+    ]
+    assert_same_rows(preceding_max(frame(spark, rows), series(), mark=F.expr("if(value = 2, id, NULL)")), expected)
+
+
+def test_ties_share_a_rank(spark):
+    rows = events(4)
+    expected = [dict(row, rank=1 + sum(r["key"] == row["key"] and r["at"] < row["at"] for r in rows)) for row in rows]
+    assert_same_rows(rank_rows(frame(spark, rows), Series.in_time(["key"], "at"), "rank"), expected)
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_asof_join_takes_the_latest_row_however_old(spark, strict):
+    left, right = events(5), events(6, count=40)
+
+    def match(row):
+        earlier = [r for r in right if r["at"] < row["at"] or r["at"] == row["at"] and not strict]
+        return max((r["id"] for r in earlier if r["key"] == row["key"]), default=None)
+
+    marks = frame(spark, right).withColumn("match", F.col("id"))
+    joined = asof_join(frame(spark, left), marks, ["key"], "at", "match", "id", strict)
+    assert_same_rows(joined, [dict(row, match=match(row)) for row in left])
+
+
+def test_trailing_sums_exclude_the_start_and_include_the_end(spark):
+    probes, facts, length = events(7), events(8), timedelta(hours=18)
+
+    def total(row):
+        return sum(f["value"] or 0 for f in facts if f["key"] == row["key"] and row["at"] - length < f["at"] <= row["at"])
+
+    summed = trailing_sums(frame(spark, probes).drop("value"), frame(spark, facts), ["key"], "at", 18 * 3600, ["value"])
+    assert_same_rows(summed, [dict(row, value=total(row)) for row in probes])
+
+
+def test_components_join_a_long_shuffled_chain(spark):
+    chain = random.Random(0).sample(range(60), 60)
+    pairs = [*zip(chain, chain[1:]), (100, 101), (101, 100), (102, 101), (200, 200)]
+    links = spark.createDataFrame(pa.table(dict(zip("ab", zip(*pairs)))))
+    assert tuples_of(connected_components(links)) == [*((node, 0) for node in range(1, 60)), (101, 100), (102, 100)]
