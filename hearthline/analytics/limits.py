@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthline.operators.merge import union_all
+from hearthline.operators.skew import salted_join
 from hearthline.runtime import materialize
 
 MAX_VALUES_IN_TASK = 20_000
@@ -27,7 +28,7 @@ def clipped_limits(
     distributed aggregate per repetition, so their values are never gathered. Both ways give the same result.
     """
     keys = list(keys)
-    values = materialize(values.select(*keys, "value"))
+    values = materialize(values.select(*keys, "value", F.monotonically_increasing_id().alias("value_id")))
     sizes = values.groupBy(*keys).agg(F.count("*").alias("value_count"))
     large = materialize(sizes.where(F.col("value_count") > max(max_values_in_task, 1)))
     reach = deviations * _MARGIN
@@ -70,7 +71,7 @@ def _clip_in_passes(values: DataFrame, groups: DataFrame, keys: list[str], reach
     for repetitions in count():
         if unsettled.isEmpty():
             return
-        inside = values.join(unsettled, keys).where("value BETWEEN low AND high")
+        inside = salted_join(values, unsettled, keys, spread_by="value_id").where("value BETWEEN low AND high")
         low, high = (F.avg("value") + sign * reach * F.stddev("value") for sign in (-1, 1))
         least, greatest = F.min("value"), F.max("value")
         summary = materialize(inside.groupBy(*keys, "value_count").agg(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.operators.ordered import Series, asof_join, rank_rows
+from hearthline.operators.skew import salted_join
 from hearthline.runtime import materialize
 
 SCORED_PERCENT = 30
@@ -24,15 +25,20 @@ def _feature(name: str) -> Column:
     return F.expr(f"coalesce({_FEATURES[name]}, 0)")
 
 
+def _with_site(casts: DataFrame, per_site: DataFrame) -> DataFrame:
+    return salted_join(casts, per_site, ["site_id"], spread_by="cast_no", how="left")
+
+
 def build_examples(casts: DataFrame) -> DataFrame:
     """Casts with silicon, each with the last strictly earlier one. A site's latest casts are ``is_scored``."""
-    casts = materialize(casts.where("silicon IS NOT NULL").select("site_id", "cast_no", "date_time", "silicon", "coke_share"))
+    casts = materialize(casts.where("silicon IS NOT NULL").drop("charges", "burden_mt", "coke_mt"))
     numbered = rank_rows(casts, Series.in_time(["site_id"], "date_time", "cast_no"), "number")
-    split = numbered.join(casts.groupBy("site_id").count(), "site_id").select(
-        "site_id", "cast_no", F.expr(f"number > count - count * {SCORED_PERCENT} DIV 100 AS is_scored")
+    split = _with_site(numbered, casts.groupBy("site_id").count()).selectExpr(
+        "site_id", "cast_no", f"number > count - count * {SCORED_PERCENT} DIV 100 AS is_scored"
     )
     earlier = casts.withColumn("previous", F.struct("silicon", "coke_share"))
-    return asof_join(casts, earlier, ["site_id"], "date_time", "previous", "cast_no", strict=True).join(split, ["site_id", "cast_no"])
+    chained = asof_join(casts, earlier, ["site_id"], "date_time", "previous", "cast_no", strict=True)
+    return chained.join(split, ["site_id", "cast_no"])
 
 
 def fit(training: DataFrame) -> DataFrame:
@@ -41,7 +47,7 @@ def fit(training: DataFrame) -> DataFrame:
         F.avg("silicon").alias("baseline"), F.avg("coke_share").alias("usual_coke_share")
     ))
     terms = [*map(_feature, _FEATURES), F.expr("silicon - baseline")]
-    sums = training.join(means, "site_id").agg(*(F.sum(left * right) for left in terms[:-1] for right in terms)).first()
+    sums = _with_site(training, means).agg(*(F.sum(left * right) for left in terms[:-1] for right in terms)).first()
     equations = np.nan_to_num(np.array(sums, dtype=float), posinf=0, neginf=0).reshape(len(_FEATURES), -1)
     weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0]
     return means.withColumns({f"{name}_weight": F.lit(float(weight)) for name, weight in zip(_FEATURES, weights)})
@@ -49,4 +55,4 @@ def fit(training: DataFrame) -> DataFrame:
 
 def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
     estimate = sum((_feature(name) * F.col(f"{name}_weight") for name in _FEATURES), F.col("baseline"))
-    return examples.join(model, "site_id").withColumn("predicted", estimate)
+    return _with_site(examples, model).withColumn("predicted", estimate)

@@ -14,6 +14,7 @@ from hearthline.operators.hoppers import HOPPER_NUMBERS, coded_snapshots, snapsh
 from hearthline.operators.ordered import keep_last, latest_within
 from hearthline.operators.records import body_cells, in_field, in_fields, to_records
 from hearthline.operators.sheets import SAVE_ORDER
+from hearthline.operators.skew import salted_join
 from hearthline.runtime import materialize
 from hearthline.sinks.audit import audited, load_id
 from hearthline.sinks.exports import EXPORT_DAY, export_by_day
@@ -52,7 +53,8 @@ def find_layouts(sheets: DataFrame) -> DataFrame:
 def screen_layouts(layouts: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``refusal``: ``no_header``, ``no_snapshot`` if the site has none before the day ends, else null."""
     first_days = history.groupBy("site_id").agg(local_day(F.min("date_time")).alias("first_snapshot_day"))
-    return layouts.join(first_days, "site_id", "left").withColumn("refusal", F.expr("""CASE
+    dated = salted_join(layouts, first_days, ["site_id"], spread_by="file_id", how="left")
+    return dated.withColumn("refusal", F.expr("""CASE
         WHEN header_row IS NULL THEN 'no_header'
         WHEN report_date IS NULL THEN 'no_report_date'
         WHEN first_snapshot_day IS NULL OR first_snapshot_day > report_date THEN 'no_snapshot'

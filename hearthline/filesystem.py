@@ -18,11 +18,6 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    system, location = hadoop_path(spark, path)
-    return system.exists(location)
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = hadoop_path(spark, path)
     system.mkdirs(location)

@@ -110,5 +110,9 @@ def digest_runs(results: DataFrame) -> DataFrame:
 
 
 def observe_furnaces(runs: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``observation`` of every scheduled run."""
-    return digest_runs(run_checks(runs.where("NOT is_manual"), stored, [CHARGE_CHECK])).drop("lines")
+    """The ``observation`` of every scheduled run. Only stored rows within the span of the runs' windows are read."""
+    runs = runs.where("NOT is_manual")
+    first, last = runs.agg(F.unix_seconds(F.min("checked_at")), F.unix_seconds(F.max("checked_at")) + 1).first()
+    start = plus_hours(F.timestamp_seconds(F.lit(first)), -CHARGE_CHECK.window_hours - 1)
+    recent = stored.where(F.col("date_time").between(start, F.timestamp_seconds(F.lit(last))))
+    return digest_runs(run_checks(runs, recent, [CHARGE_CHECK])).drop("lines")

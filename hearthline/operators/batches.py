@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import to_instant
+from hearthline.operators.merge import union_all
 from hearthline.operators.ordered import keep_last
+from hearthline.runtime import materialize
 
 CASTS = "hot_metal_slag_analysis"
 # Strength indices are the only measures for which zero and negative values are stored.
@@ -75,21 +77,34 @@ def loadable_rows(staged: DataFrame) -> DataFrame:
     return null_non_positive(classify_staged(staged).where("outcome = 'ready'"))
 
 
-def net_changes(loadable: DataFrame) -> DataFrame:
-    """What a sequence of batches does to each key: the last value given to each field, and the last time.
+def net_changes(changes: DataFrame) -> DataFrame:
+    """What a sequence of batches leaves of each key: its last time, and the last value given to each field.
 
-    Within a batch only a key's last row counts.
+    A batch first deletes, and then only its last row per key counts. ``was_deleted`` says that whatever was stored
+    before is gone, and ``is_written`` that a row came after that.
     """
-    winners = keep_last(loadable, [*ROW_KEY, "batch_no"], ["stage_id"])
-    fields = winners.select(*ROW_KEY, "batch_no", "date_time", F.inline_outer("payload"))
-    latest = fields.groupBy(*ROW_KEY, "field_name").agg(
-        F.max("batch_no").alias("batch_no"),
-        F.max_by("amount", "batch_no").alias("amount"),
-        F.max_by("date_time", "batch_no").alias("date_time"),
+    winners = keep_last(changes, [*ROW_KEY, "batch_no", "is_delete"], ["stage_id"])
+    fields = winners.selectExpr(
+        *ROW_KEY, "date_time", "if(is_delete, NULL, batch_no) AS written_in",
+        "if(is_delete, batch_no, NULL) AS deleted_in", "inline_outer(payload)",
     )
-    return latest.groupBy(*ROW_KEY).agg(
-        F.max_by("date_time", "batch_no").alias("date_time"),
-        F.expr("sort_array(collect_list(struct(field_name, amount)) FILTER (WHERE field_name IS NOT NULL)) AS payload"),
+    last_writes = [
+        F.max("written_in").alias("written_in"),
+        F.max("deleted_in").alias("deleted_in"),
+        F.max_by("date_time", "written_in").alias("date_time"),
+    ]
+    per_field = fields.groupBy(*ROW_KEY, "field_name").agg(*last_writes, F.expr("max_by(amount, written_in) AS amount"))
+    per_key = per_field.groupBy(*ROW_KEY).agg(
+        *last_writes, F.expr("sort_array(collect_list(struct(field_name, amount, written_in))) AS fields")
+    )
+    return per_key.selectExpr(
+        *ROW_KEY,
+        "date_time",
+        """transform(
+            filter(fields, f -> f.field_name IS NOT NULL AND f.written_in >= coalesce(deleted_in, f.written_in)),
+            f -> struct(f.field_name, f.amount)) AS payload""",
+        "deleted_in IS NOT NULL AS was_deleted",
+        "coalesce(written_in >= coalesce(deleted_in, written_in), false) AS is_written",
     )
 
 
@@ -103,7 +118,7 @@ def upsert_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
             change.payload))"""),
     })
     inserted = changes.join(stored.select(*ROW_KEY).distinct(), ROW_KEY, "left_anti")
-    return updated.drop("change").unionByName(inserted, allowMissingColumns=True)
+    return union_all([updated.drop("change"), inserted.select(*ROW_KEY, "date_time", "payload")])
 
 
 def last_batch_rows(loadable: DataFrame) -> DataFrame:
@@ -113,11 +128,9 @@ def last_batch_rows(loadable: DataFrame) -> DataFrame:
 
 
 def replay_changes(base: DataFrame, log: DataFrame) -> DataFrame:
-    """The rows left after a log of ``ready`` and ``delete`` rows is applied; a batch deletes before it writes."""
-    last_deletes = log.where("outcome = 'delete'").groupBy(*ROW_KEY).agg(F.max("batch_no").alias("deleted_in"))
-    writes = log.where("outcome = 'ready'").join(last_deletes, ROW_KEY, "left")
-    surviving = writes.where("deleted_in IS NULL OR batch_no >= deleted_in")
-    return upsert_rows(base.join(last_deletes, ROW_KEY, "left_anti"), net_changes(surviving))
+    """The rows that are left of ``base`` after a log of ``ready`` and ``delete`` rows."""
+    changes = materialize(net_changes(log))
+    return upsert_rows(base.join(changes.where("was_deleted"), ROW_KEY, "left_anti"), changes.where("is_written"))
 
 
 def target_columns(stored: DataFrame) -> DataFrame:

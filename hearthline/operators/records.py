@@ -77,7 +77,7 @@ def summarize_measures(
     The measures are stacked for the aggregate, so the plan stays small however many there are.
     """
     keys = [*ORIGIN, *keys]
-    counted = records.repartition(*TABLE).withColumn("group_rows", F.count("*").over(Window.partitionBy(*keys)))
+    counted = records.repartition(*keys).withColumn("group_rows", F.count("*").over(Window.partitionBy(*keys)))
     stacked = counted.select(*keys, "group_rows", F.posexplode(F.array(*measures)).alias("place", "value"))
     summaries = stacked.where("value IS NOT NULL").groupBy(*keys, "place").agg(summary(F.col("value")).alias("value"))
     return spread(summaries.where("value IS NOT NULL"), keys, "place", dict(enumerate(measures)), "value")

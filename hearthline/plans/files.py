@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import financial_year, financial_year_label, local_day
-from hearthline.functions.filenames import extension, name_contains, name_forms
+from hearthline.functions.filenames import extension
 from hearthline.monitoring.listings import (
     DAILY_SOURCE, YEARLY_SOURCE, current_files, current_revisions, excel_files, feed_inputs, match_sources,
-    period_suffix, track_revisions,
+    named_periods, period_suffix, track_revisions,
 )
 from hearthline.operators.ordered import asof_join
+from hearthline.operators.skew import salted_join
 from hearthline.runtime import materialize
 from hearthline.sources.tables import PlantData
 
-# How a period reads among a name's words: "7 3 2026" for a day and "26 27" for a financial year.
-_PERIOD_WORDS = {DAILY_SOURCE: r"\d{1,2} \d{1,2} \d{4}", YEARLY_SOURCE: r"\d\d \d\d"}
-
 
 def workbook_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every workbook ever listed: when it was seen, how many revisions it had, and its last listed state."""
@@ -58,31 +56,25 @@ def expected_period_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = PlantData(spark, data_dir)
     listings = data["folder_listings"]
-    tags = {spec.source_name: spec.file_tag for spec in data.specs}
-    period_form = F.create_map(*(F.lit(part) for pair in _PERIOD_WORDS.items() for part in pair))[F.col("source_name")]
-
     files = excel_files(listings).select("site_id", "folder", "file_name").distinct()
-    mentions = F.regexp_extract_all("name.words", F.format_string(r"\b(?=(%s))", period_form))
-    seen = match_sources(files, data["sheet_specs"]).select(
-        "site_id", "source_name", "name", F.explode(F.array_distinct(mentions)).alias("period")
-    )
+    seen = named_periods(match_sources(files, data["sheet_specs"])).select("site_id", "source_name", "suffix").distinct()
 
-    watched = listings.groupBy("site_id").agg(F.sequence(local_day(F.min("poll_ts")), local_day(F.max("poll_ts"))).alias("days"))
-    sources = F.create_map(*(F.lit(part) for source in _PERIOD_WORDS for part in (source, tags.get(source))))
+    tags = {spec.source_name: spec.file_tag for spec in data.specs}
+    sources = (DAILY_SOURCE, YEARLY_SOURCE)
+    tag_map = F.create_map(*(F.lit(part) for source in sources for part in (source, tags.get(source))))
+    watched_days = F.sequence(local_day(F.min("poll_ts")), local_day(F.max("poll_ts")))
     wanted = (
-        watched.select("site_id", F.explode("days").alias("report_day"))
-        .select("*", F.explode(sources).alias("source_name", "file_tag"))
-        .withColumn("expected", F.concat("file_tag", period_suffix(F.col("report_day"))))
-        .withColumn("forms", name_forms("expected"))
-        .withColumn("period", F.regexp_substr("forms.words", F.format_string(r"\b%s\z", period_form)))
+        listings.groupBy("site_id").agg(watched_days.alias("days"))
+        .select("site_id", F.explode("days").alias("report_day"))
+        .select("*", F.explode(tag_map).alias("source_name", "file_tag"))
+        .withColumn("suffix", period_suffix(F.col("report_day")))
     )
-    checked = wanted.join(seen, ["site_id", "source_name", "period"], "left")
-    checked = checked.withColumn("is_seen", name_contains(F.col("name"), F.col("forms")).eqNullSafe(True))
+    checked = wanted.join(seen.withColumn("is_seen", F.lit(True)), seen.columns, "left")
     return checked.groupBy("site_id", "report_day").agg(
         financial_year("report_day").alias("fy_start"),
         financial_year_label("report_day").alias("fy_label"),
-        *(F.expr(f"max(expected) FILTER (WHERE source_name = '{source}') AS {source}_name") for source in _PERIOD_WORDS),
-        *(F.expr(f"max(is_seen) FILTER (WHERE source_name = '{source}') AS {source}_seen") for source in _PERIOD_WORDS),
+        *(F.expr(f"max(file_tag || suffix) FILTER (WHERE source_name = '{s}') AS {s}_name") for s in sources),
+        *(F.expr(f"count(is_seen) FILTER (WHERE source_name = '{s}') > 0 AS {s}_seen") for s in sources),
     )
 
 
@@ -98,9 +90,9 @@ def changed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches = data["workbooks"].selectExpr(
         *source, "file_id", "fetched_at AS poll_ts", "struct(file_path, mtime, size_bytes) AS fetched"
     )
+    listed = asof_join(polls.where("revision IS NOT NULL"), fetches, source, "poll_ts", "fetched", "file_id")
     compared = (
-        asof_join(polls.where("revision IS NOT NULL"), fetches, source, "poll_ts", "fetched", "file_id")
-        .join(baselines, source, "left")
+        salted_join(listed, baselines, source, spread_by="poll_ts", how="left")
         .where("poll_ts > baseline.poll_ts")
         .withColumn("known", F.coalesce("fetched", "baseline.revision"))
     )

@@ -9,6 +9,7 @@ from hearthline.monitoring.furnace import STATE, Thresholds, gate_alerts, list_e
 from hearthline.operators.batches import ROW_KEY, TARGETS, with_key
 from hearthline.operators.merge import union_all
 from hearthline.operators.ordered import keep_last
+from hearthline.operators.skew import salted_join
 from hearthline.runtime import materialize, scratch_scope
 from hearthline.sinks.audit import fold_events
 from hearthline.sinks.tables import Table
@@ -67,7 +68,8 @@ def availability_monitor_run(
     data, warehouse = PlantData(spark, data_dir), Warehouse(spark, out_dir)
     alerts, state = warehouse.table(ALERTS), warehouse.table(MONITOR_STATE)
     saved = state.read(if_absent=_STATE_SCHEMA)
-    runs = data["check_runs"].join(saved.selectExpr("site_id", "struct(checked_at, run_id) AS done"), "site_id", "left")
+    progress = saved.selectExpr("site_id", "struct(checked_at, run_id) AS done")
+    runs = salted_join(data["check_runs"], progress, ["site_id"], spread_by="run_id", how="left")
     new_runs = runs.where("NOT is_manual AND (done IS NULL OR struct(checked_at, run_id) > done)")
     with scratch_scope(spark):
         digests = digest_runs(run_checks(new_runs, data["stored_rows"]))

@@ -151,10 +151,13 @@ def delete_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def conform_to_target(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cut staged rows to the columns that each target has, and show per batch what is kept and lost."""
-    data = PlantData(spark, data_dir)
+    data, warehouse = PlantData(spark, data_dir), Warehouse(spark, out_dir)
     staged = data["staged_rows"].where("NOT is_delete").dropDuplicates(["stage_id"])
     fitted = materialize(fit_to_targets(staged, target_columns(data["stored_rows"])))
-    Warehouse(spark, out_dir).save(fitted.where("has_table").drop("has_table", "dropped"), "conformed")
+    warehouse.save_all(**{
+        f"conformed/{target}": fitted.where(F.col("has_table") & (F.col("target_name") == target)).select(staged.columns)
+        for target in warehouse.targets
+    })
     fields = fitted.selectExpr(
         "target_name", *BATCH, "has_table", "size(payload) AS kept", "posexplode_outer(concat(payload, dropped)) AS (place, entry)"
     )

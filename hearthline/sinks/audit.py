@@ -78,36 +78,35 @@ def read_audit_log(warehouse: Warehouse) -> DataFrame:
 def fold_events(events: DataFrame) -> DataFrame:
     """One row per load and target that was started, describing its last attempt.
 
-    Counts keep their last reported value, and ``metadata`` merges the attempt's reports, later keys winning.
+    Counts keep their last reported value, and ``metadata`` merges the attempt's reports, later keys winning. The last
+    value of anything is found over all reports and then counts only if it does not precede the last start, so
+    the fold is two plain aggregates however many reports a load has.
     """
-    events = events.withColumn("at", F.struct("event_ts", "event_id"))
-    starts = events.where("status = 'running'").select(*LOAD, "at", "site_id", "feed", "file_path", "file_sha256")
-    attempts = starts.distinct().groupBy(*LOAD).agg(
-        F.count("*").alias("attempts"),
-        F.max(F.struct("at", "site_id", "feed", "file_path", "file_sha256")).alias("start"),
-    )
-    current = events.join(attempts, LOAD).where("at >= start.at")
-
     metadata = F.when(F.col("meta_json").rlike(_JSON_OBJECT_OF_STRINGS), F.from_json("meta_json", "map<string,string>"))
-    entries = current.select("*", F.posexplode_outer(metadata).alias("place", "key", "value"))
+    entries = events.distinct().select(
+        "*", F.struct("event_ts", "event_id").alias("at"), F.posexplode_outer(metadata).alias("place", "key", "value")
+    )
     last_values = {
+        "start": "CASE WHEN status = 'running' THEN struct(at, site_id, feed, file_path, file_sha256) END",
         "ending": "struct(at, status)",
         "last_rows": "CASE WHEN row_count IS NOT NULL THEN struct(at, row_count) END",
         "last_errors": "CASE WHEN error_count IS NOT NULL THEN struct(at, error_count) END",
     }
-    per_key = entries.groupBy(*LOAD, "attempts", "start", "key").agg(
-        F.expr("max_by(value, struct(at, place)) AS value"),
+    per_key = entries.groupBy(*LOAD, "key").agg(
+        F.expr("count_if(status = 'running' AND coalesce(place, 0) = 0) AS attempts"),
+        F.expr("max(struct(at, place, key, value)) FILTER (WHERE key IS NOT NULL) AS entry"),
         *(F.expr(f"max({value}) AS {name}") for name, value in last_values.items()),
     )
-    folded = per_key.groupBy(*LOAD, "attempts", "start").agg(
-        F.expr("map_from_entries(collect_list(struct(key, value)) FILTER (WHERE key IS NOT NULL)) AS metadata"),
+    folded = per_key.groupBy(*LOAD).agg(
+        F.sum("attempts").alias("attempts"),
+        F.collect_list("entry").alias("entries"),
         *(F.max(name).alias(name) for name in last_values),
     )
-    return folded.selectExpr(
+    return folded.where("attempts > 0").selectExpr(
         *LOAD, "start.site_id", "start.feed", "start.file_path", "start.file_sha256", "ending.status", "attempts",
         "start.at.event_ts AS started_at",
         "CASE WHEN ending.status != 'running' THEN ending.at.event_ts END AS completed_at",
-        "last_rows.row_count",
-        "coalesce(last_errors.error_count, 0) AS error_count",
-        "metadata",
+        "CASE WHEN last_rows.at >= start.at THEN last_rows.row_count END AS row_count",
+        "if(last_errors.at >= start.at, last_errors.error_count, 0) AS error_count",
+        "map_from_entries(transform(filter(entries, e -> e.at >= start.at), e -> (e.key, e.value))) AS metadata",
     )

@@ -19,7 +19,7 @@ def deliver_changes(
     """
     flagged = rows.withColumn("is_pending", F.lit(True))
     if state.exists():
-        accepted = state.read().where("NOT is_pending").select(*state.keys, "fingerprint", "is_pending")
+        accepted = state.read_around(rows).where("NOT is_pending").select(*state.keys, "fingerprint", "is_pending")
         flagged = rows.join(accepted, [*state.keys, "fingerprint"], "left").fillna(True, ["is_pending"])
     state.upsert(flagged, version)
     pending = state.read().where("is_pending")

@@ -1,58 +1,77 @@
-"""Keyed Parquet tables whose merges are all-or-nothing and rewrite only the months they touch.
+"""Keyed Parquet tables whose merges are all-or-nothing and rewrite only the periods they touch.
 
 Plain Parquet has no ``MERGE``, and overwriting in place can lose data when a job stops midway. So a merge writes
-its months to a new folder and then publishes a small version file that lists the current folder of every month.
+its periods to a new folder and then publishes a small version file that lists the current folder of every period.
 Until then readers see the old version. Nothing is ever deleted, and a table takes one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthline.filesystem import count_entries, list_names, publish_text, read_text
+from hearthline.functions.dates import local_day
 from hearthline.operators import merge
 from hearthline.runtime import collect_settings
 
-_MONTH = "month"
+GRAINS = ("month", "day")
+_PERIOD = "period"
+# A period is written by up to this many tasks, and by more once it outgrows them.
+_WRITERS_PER_PERIOD = 8
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, the columns that identify a row, and the date or instant by whose month rows are stored."""
+    """A table's name, the columns that identify a row, and the date or time by which rows are filed."""
 
     name: str
     keys: Sequence[str]
     time: str
 
 
+@dataclass(frozen=True)
+class _Version:
+    number: int
+    schema: StructType
+    grain: str
+    folders: dict[str, str]
+
+
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, table: Table):
+    """A table at ``path``. When it is created or replaced, its rows are filed by local month or day: the ``grain``."""
+
+    def __init__(self, spark: SparkSession, path: str, table: Table, grain: str = "month"):
+        if grain not in GRAINS:
+            raise ValueError(f"grain must be one of {GRAINS}")
         self.spark = spark
         self.path = path
         self.keys = list(table.keys)
         self.time = table.time
+        self.grain = grain
 
     def exists(self) -> bool:
-        return self._version() > 0
+        return self._version_count() > 0
 
     def read(self, if_absent: StructType | str | None = None) -> DataFrame:
         """The current rows. A table that was never written is empty if ``if_absent`` gives it a schema."""
-        version = self._version()
-        if version:
-            schema, folders = self._describe(version)
-            return self._scan(schema, folders.values())
-        if if_absent is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return self._scan(if_absent, [])
+        if if_absent is not None and not self.exists():
+            return self._scan(if_absent, [])
+        current = self._current()
+        return self._scan(current.schema, current.folders.values())
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of those periods that hold, or would hold, any of the given rows."""
+        current = self._current()
+        return self._scan_periods(current, self._periods_touched(current, rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._publish(self._version() + 1, rows, {})
+        self._publish(_Version(self._version_count() + 1, rows.schema, self.grain, {}), rows)
 
     def upsert(self, updates: DataFrame, version: Sequence[str] = (), deletes: DataFrame | None = None) -> None:
         """Remove the keys in ``deletes``, then merge one row per key as in :func:`merge.upsert`.
@@ -62,7 +81,7 @@ class KeyedTable:
         if not self.exists():
             self.replace(updates)
             return
-        updates = merge.conform(updates, self.read().schema, self.keys)
+        updates = merge.conform(updates, self._current().schema, self.keys)
 
         def apply(stored: DataFrame) -> DataFrame:
             kept = stored if deletes is None else merge.delete_keys(stored, deletes, self.keys)
@@ -73,42 +92,50 @@ class KeyedTable:
     def rewrite(
         self, touched: DataFrame, apply: Callable[[DataFrame], DataFrame], initial: DataFrame | None = None
     ) -> None:
-        """Replace the stored months that hold, or will hold, the ``touched`` rows by ``apply`` of their rows.
+        """Replace the rows that :meth:`read_around` gives for ``touched`` by what ``apply`` makes of them.
 
         ``initial`` stands for the content of a table that has not been written yet.
         """
-        version = self._version()
-        if not version and initial is not None:
+        if initial is not None and not self.exists():
             self.replace(apply(initial))
             return
-        schema, folders = self._describe(version)
-        times = touched.select(self.time)
+        current = self._current()
+        periods = self._periods_touched(current, touched)
+        if periods:
+            untouched = {period: folder for period, folder in current.folders.items() if period not in periods}
+            successor = replace(current, number=current.number + 1, folders=untouched)
+            self._publish(successor, apply(self._scan_periods(current, periods)))
+
+    def _period(self, version: _Version) -> Column:
+        is_instant = version.schema[self.time].dataType.typeName() == "timestamp"
+        day = local_day(self.time) if is_instant else F.col(self.time).cast("date")
+        start = day if version.grain == "day" else F.trunc(day, "month")
+        return F.coalesce(start.cast("string"), F.lit("undated"))
+
+    def _periods_touched(self, current: _Version, rows: DataFrame) -> set[str]:
+        times = rows.select(self.time)
         if self.time not in self.keys:
-            # A row may move in time, so the month that it leaves must be rewritten as well.
-            everything = self._scan(schema, folders.values())
-            moved = everything.join(touched.select(*self.keys).distinct(), self.keys, "left_semi")
+            # A row may move in time, so the period that it leaves is touched as well.
+            everything = self._scan(current.schema, current.folders.values())
+            moved = everything.join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
             times = times.union(moved.select(self.time))
-        months = {row[0] for row in collect_settings(times.select(self._month(schema)).distinct(), "months")}
-        if months:
-            stored = self._scan(schema, [folder for month, folder in folders.items() if month in months])
-            untouched = {month: folder for month, folder in folders.items() if month not in months}
-            self._publish(version + 1, apply(stored), untouched)
-
-    def _month(self, schema: StructType) -> Column:
-        day = f"`{self.time}`"
-        if schema[self.time].dataType.typeName() == "timestamp":
-            day = f"date_from_unix_date(int(floor(unix_seconds({day}) / 86400)))"
-        return F.expr(f"coalesce(concat(year({day}), '-', lpad(month({day}), 2, '0')), 'undated')")
-
-    def _version(self) -> int:
+        return {row[0] for row in collect_settings(times.select(self._period(current)).distinct(), "periods")}
+
+    def _version_count(self) -> int:
         return count_entries(self.spark, f"{self.path}/versions")
 
-    def _version_file(self, version: int) -> str:
-        return f"{self.path}/versions/{version:08d}.json"
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:08d}.json"
 
-    def _describe(self, version: int) -> tuple[StructType, dict[str, str]]:
-        described = json.loads(read_text(self.spark, self._version_file(version)))
-        return StructType.fromJson(described["schema"]), described["folders"]
+    def _current(self) -> _Version:
+        number = self._version_count()
+        if not number:
+            raise FileNotFoundError(f"no table at {self.path}")
+        described = json.loads(read_text(self.spark, self._version_file(number)))
+        return _Version(number, StructType.fromJson(described["schema"]), described["grain"], described["folders"])
+
+    def _scan_periods(self, current: _Version, periods: set[str]) -> DataFrame:
+        return self._scan(current.schema, [folder for period, folder in current.folders.items() if period in periods])
 
     def _scan(self, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
@@ -116,13 +143,17 @@ class KeyedTable:
         # The limit tells the optimizer that there is nothing to join with.
         return rows if paths else rows.limit(0)
 
-    def _publish(self, version: int, rows: DataFrame, untouched: dict[str, str]) -> None:
+    def _publish(self, version: _Version, rows: DataFrame) -> None:
+        """Write the rows, and make them current together with the folders that ``version`` already lists."""
         folder = f"data/{uuid.uuid4().hex}"
-        by_month = rows.withColumn(_MONTH, self._month(rows.schema)).hint("rebalance", _MONTH)
-        by_month.write.partitionBy(_MONTH).parquet(f"{self.path}/{folder}")
-        names = [name for name in list_names(self.spark, f"{self.path}/{folder}") if name.startswith(f"{_MONTH}=")]
+        writer = F.pmod(F.hash(*self.keys), F.lit(_WRITERS_PER_PERIOD))
+        filed = rows.withColumns({_PERIOD: self._period(version), "_writer": writer})
+        balanced = filed.hint("rebalance", _PERIOD, "_writer").drop("_writer")
+        balanced.write.partitionBy(_PERIOD).parquet(f"{self.path}/{folder}")
+
+        names = [name for name in list_names(self.spark, f"{self.path}/{folder}") if name.startswith(f"{_PERIOD}=")]
         written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
-        if written.keys() & untouched.keys():
-            raise ValueError(f"a merge into {self.path} produced rows in months that it had not read")
-        described = json.dumps({"schema": rows.schema.jsonValue(), "folders": {**untouched, **written}})
-        publish_text(self.spark, self._version_file(version), described, draft_folder=f"{self.path}/{folder}")
+        if written.keys() & version.folders.keys():
+            raise ValueError(f"a merge into {self.path} produced rows in periods that it had not read")
+        described = {"schema": version.schema.jsonValue(), "grain": version.grain, "folders": version.folders | written}
+        publish_text(self.spark, self._version_file(version.number), json.dumps(described), f"{self.path}/{folder}")

@@ -20,24 +20,34 @@ from hearthline.operators.batches import TARGETS
 from hearthline.runtime import new_folder, run_together
 from hearthline.sinks.tables import KeyedTable, Table
 
+# The session setting that gives the default grain.
+GRAIN_SETTING = "spark.hearthline.tableGrain"
+
 
 class Warehouse:
-    """One run's view of an output folder. Without a folder it takes a new one in the cluster's shared folder."""
+    """One run's view of an output folder. Without a folder it takes a new one in the cluster's shared folder.
+
+    ``grain`` is the unit in which new tables are filed and rewritten. Choose ``day`` where a month is too much to
+    rewrite for every small update.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, targets: Sequence[str] = TARGETS):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, targets: Sequence[str] = TARGETS, grain: str | None = None
+    ):
         self.spark = spark
         self.root = (root or new_folder(spark, "warehouse")).rstrip("/")
         self.targets = tuple(targets)
+        self.grain = grain or spark.conf.get(GRAIN_SETTING, "month")
         self.run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
     def next_run(self) -> "Warehouse":
-        return Warehouse(self.spark, self.root, self.targets)
+        return Warehouse(self.spark, self.root, self.targets, self.grain)
 
     def table(self, table: Table) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/tables/{table.name}", table)
+        return KeyedTable(self.spark, f"{self.root}/tables/{table.name}", table, self.grain)
 
     def target_table(self, target: str, table: Table) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/targets/{target}/{table.name}", table)
+        return KeyedTable(self.spark, f"{self.root}/targets/{target}/{table.name}", table, self.grain)
 
     def run_path(self, name: str) -> str:
         return f"{self.root}/runs/{self.run_id}/{name}"

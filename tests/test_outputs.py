@@ -70,9 +70,9 @@ def test_each_target_takes_its_own_tables_and_columns(spark, run, tmp_path):
     assert tuples_of(run_output(spark, tmp_path, "failures"), "batch_no", "failed_targets") == [(1, "edge")]
 
     run(merges.conform_to_target, **tables)
-    conformed = run_output(spark, tmp_path, "conformed")
-    assert tuples_of(conformed, "target_name", "payload.field_name") == [
-        ("cloud", ["fe_t", "p"]), ("cloud", ["pci_mt"]), ("edge", ["fe_t"]),
+    conformed = [run_output(spark, tmp_path, f"conformed/{target}") for target in ("cloud", "edge")]
+    assert [tuples_of(rows, "payload.field_name") for rows in conformed] == [
+        [(["fe_t", "p"],), (["pci_mt"],)], [(["fe_t"],)],
     ]
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from hearthline.runtime import PartialFailure, collect_settings, materialize, scratch_scope, shared_folder
 from hearthline.sinks.outbox import deliver_changes
-from hearthline.sinks.tables import KeyedTable, Table
+from hearthline.sinks.tables import GRAINS, KeyedTable, Table
 from hearthline.sinks.warehouse import Warehouse
 from tests.support import failing_writes, tuples_of
 
@@ -25,9 +25,9 @@ def rows(spark):
     return build
 
 
-@pytest.fixture
-def table(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path / "a table"), READINGS)
+@pytest.fixture(params=GRAINS)
+def table(request, spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path / "a table"), READINGS, request.param)
     table.upsert(rows("key day a b", (1, MARCH, 1, 2), (2, APRIL, 3, 4)))
     return table
 
@@ -37,7 +37,7 @@ def test_upsert_sets_supplied_columns_nulls_included_and_keeps_the_others(table,
     assert tuples_of(table.read()) == [(1, MARCH, None, 2), (2, APRIL, 3, 4), (3, None, 5, None)]
 
 
-def test_only_touched_months_are_rewritten(table, rows):
+def test_only_touched_periods_are_rewritten(table, rows):
     before = set(table.read().inputFiles())
     table.upsert(rows("key day a", (2, APRIL, 7)))
     assert set(table.read().inputFiles()) & before == {path for path in before if "2026-03" in path}
