@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.dates import to_instant
 from hearthline.operators.merge import union_all
 from hearthline.operators.ordered import keep_last
+from hearthline.operators.skew import hot_key_join, salted_join
 from hearthline.runtime import materialize
 
 CASTS = "hot_metal_slag_analysis"
@@ -111,7 +112,7 @@ def net_changes(changes: DataFrame) -> DataFrame:
 def upsert_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply :func:`net_changes` to every stored row with their key, and insert the keys that are not stored."""
     updates = changes.select(*ROW_KEY, F.struct("date_time", "payload").alias("change"))
-    updated = stored.join(updates, ROW_KEY, "left").withColumns({
+    updated = hot_key_join(stored, updates, ROW_KEY, spread_by="row_id", how="left").withColumns({
         "date_time": F.expr("if(change IS NULL, date_time, change.date_time)"),
         "payload": F.expr("""if(change IS NULL, payload, concat(
             filter(payload, entry -> NOT array_contains(change.payload.field_name, entry.field_name)),
@@ -121,10 +122,19 @@ def upsert_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return union_all([updated.drop("change"), inserted.select(*ROW_KEY, "date_time", "payload")])
 
 
+def delete_rows(stored: DataFrame, markers: DataFrame) -> DataFrame:
+    """The stored rows whose key no marker names."""
+    return hot_key_join(stored, markers.select(*ROW_KEY).distinct(), ROW_KEY, spread_by="row_id", how="left_anti")
+
+
+def replace_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    return union_all([delete_rows(stored, rows), rows])
+
+
 def last_batch_rows(loadable: DataFrame) -> DataFrame:
     """All rows of each key's last batch: what is left when every batch replaces its keys wholesale."""
     last_batches = loadable.groupBy(*ROW_KEY).agg(F.max("batch_no").alias("batch_no"))
-    return loadable.join(last_batches, [*ROW_KEY, "batch_no"], "left_semi")
+    return hot_key_join(loadable, last_batches, [*ROW_KEY, "batch_no"], spread_by="stage_id", how="left_semi")
 
 
 def replay_changes(base: DataFrame, log: DataFrame) -> DataFrame:
@@ -141,13 +151,14 @@ def target_columns(stored: DataFrame) -> DataFrame:
     )
 
 
-def fit_to_targets(rows: DataFrame, columns: DataFrame) -> DataFrame:
+def fit_to_targets(rows: DataFrame, columns: DataFrame, spread_by: str) -> DataFrame:
     """One copy of each row per target, with ``payload`` cut to that target's columns and the rest in ``dropped``.
 
-    ``has_table`` is false where the target lacks the row's table.
+    ``has_table`` is false where the target lacks the row's table. ``spread_by`` names any well-varied column.
     """
     is_column = "coalesce(array_contains(table_columns, entry.field_name), false)"
-    return for_each_target(rows).join(columns, ["target_name", "table_name"], "left").withColumns({
+    fitted = salted_join(for_each_target(rows), columns, ["target_name", "table_name"], spread_by, how="left")
+    return fitted.withColumns({
         "has_table": F.expr("table_columns IS NOT NULL"),
         "payload": F.expr(f"filter(payload, entry -> {is_column})"),
         "dropped": F.expr(f"filter(payload, entry -> NOT {is_column})"),

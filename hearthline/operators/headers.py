@@ -4,8 +4,11 @@ A table's layout is a single row: the picked sheet plus ``header``, an array of
 entry per non-blank header cell, left to right. The width of a sheet bounds these arrays.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,9 +22,18 @@ KEY_FIELDS = ("date", "shift", "status", "plant", "clock", "event_time", "cast_n
 
 
 def in_header_rows(specs: Iterable[Row], rows_below: int = 0) -> Column:
-    """Selects the cells of the specs' fixed header rows, and of ``rows_below`` more rows."""
-    rows = {spec.header_row + below for spec in specs for below in range(rows_below + 1)}
-    return F.col("row_no").isin(sorted(rows))
+    """Selects at least the cells of the specs' fixed header rows, and of ``rows_below`` more rows."""
+    names_by_row = defaultdict(set)
+    for spec in specs:
+        # Where a spec names its sheet, the same row of other sheets is data and need not be kept.
+        compact_name = re.sub("[^a-z0-9]", "", spec.sheet_name.lower()) if spec.pick == "name" else ".*"
+        names_by_row[spec.header_row].add(compact_name)
+    name = compact_key("sheet_name")
+    selections = [
+        F.col("row_no").between(row, row + rows_below) & name.rlike(f"^({'|'.join(sorted(names))})$")
+        for row, names in names_by_row.items()
+    ]
+    return reduce(or_, selections, F.lit(False))
 
 
 def header_at(row_no: Column, key: Callable[[Column], Column] = compact_key) -> Column:

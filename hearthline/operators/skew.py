@@ -1,4 +1,8 @@
-"""Joining rows to a short summary of their key when one key may hold a large share of them."""
+"""Joins in which one key may hold a large share of the left rows.
+
+Adaptive execution splits skewed joins too, but not when the next step reuses their partitioning. Both joins here
+give exactly the rows of the plain inner, left, semi or anti join.
+"""
 
 from collections.abc import Sequence
 
@@ -6,16 +10,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 64
+# No key outside this many largest ones can hold more than the same fraction of all rows.
+LARGEST_KEYS = 200
 
 
 def salted_join(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join that spreads each key's rows over many tasks, by the hash of the column ``spread_by``.
+    """Spread every key's rows over many tasks, by the hash of the column ``spread_by``.
 
-    The summary is copied once per salt, so it should be far smaller than the rows: one row per site, say. Adaptive
-    execution splits skewed joins too, but not when the next step reuses their partitioning.
+    The summary is copied once per salt, so it should be far smaller than the rows: one row per site, say.
     """
-    copies = summary.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    salted = rows.withColumn("_salt", F.expr(f"pmod(hash(`{spread_by}`), {SALTS})"))
+    left, right = (side.withColumn("_salts", F.lit(SALTS)) for side in (rows, summary))
+    return _join_on_salt(left, right, keys, spread_by, how)
+
+
+def hot_key_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """As :func:`salted_join` for a right side of any size: only the largest keys are spread. Reads ``rows`` twice."""
+    largest = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(LARGEST_KEYS)
+    salts = F.broadcast(largest.select(*keys, F.lit(SALTS).alias("_salts")))
+    left, right = (side.join(salts, list(keys), "left") for side in (rows, other))
+    return _join_on_salt(left, right, keys, spread_by, how)
+
+
+def _join_on_salt(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
+    salted = left.withColumn("_salt", F.expr(f"pmod(hash(`{spread_by}`), coalesce(_salts, 1))")).drop("_salts")
+    copies = right.withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")).drop("_salts")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

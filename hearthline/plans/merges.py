@@ -4,7 +4,6 @@ A target's merged rows are a keyed table in the warehouse. Until its first merge
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +11,13 @@ from pyspark.sql import functions as F
 from hearthline.functions.shifts import grid_violation
 from hearthline.functions.text import code_key, sorted_list
 from hearthline.operators.batches import (
-    BATCH, LIVE_TARGET, MATERIAL_TABLES, ROW_KEY, classify_staged, fit_to_targets, for_each_target, last_batch_rows,
-    loadable_rows, net_changes, null_non_positive, target_columns, target_rows, upsert_rows,
+    BATCH, LIVE_TARGET, MATERIAL_TABLES, ROW_KEY, classify_staged, delete_rows, fit_to_targets, for_each_target,
+    last_batch_rows, loadable_rows, net_changes, null_non_positive, replace_rows, target_columns, target_rows,
+    upsert_rows,
 )
 from hearthline.operators.materials import check_codes, has_active_code
-from hearthline.operators.merge import delete_keys, union_all
+from hearthline.operators.merge import union_all
+from hearthline.operators.skew import hot_key_join
 from hearthline.runtime import materialize, run_together, scratch_scope
 from hearthline.sinks.tables import Table
 from hearthline.sinks.warehouse import Warehouse
@@ -47,9 +48,9 @@ def _merge(
 def sinter_grid_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sinter rows that are off the half-shift anchors. One of them quarantines its batch; the other batches pass."""
     staged = PlantData(spark, data_dir)["staged_rows"].where("table_name = 'sinter_chemistry'").dropDuplicates(["stage_id"])
-    judged = staged.withColumn("reason", F.when(~F.col("is_delete"), grid_violation(F.col("local_ts"))))
+    judged = materialize(staged.withColumn("reason", F.when(~F.col("is_delete"), grid_violation(F.col("local_ts")))))
     batches = judged.groupBy(*BATCH).agg(F.expr("count_if(NOT is_delete) AS batch_rows"), F.count("reason").alias("offenders"))
-    rows = materialize(judged.join(batches, BATCH))
+    rows = materialize(hot_key_join(judged, batches, BATCH, spread_by="stage_id"))
     warehouse = Warehouse(spark, out_dir)
     warehouse.save_all(passed=rows.where("offenders = 0").select(staged.columns), quarantine=rows.where("offenders > 0"))
     return rows.where("reason IS NOT NULL").select("stage_id", "batch_no", "site_id", "local_ts", "reason", "batch_rows")
@@ -100,11 +101,11 @@ def strict_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
     batches = materialize(rows.groupBy("batch_no", *ROW_KEY).count().groupBy(*BATCH).agg(
         F.sum("count").alias("row_count"), F.expr("count_if(count > 1) AS repeated_keys")
     ))
-    rejected = batches.where("repeated_keys > 0")
-    applied = rows.join(rejected, BATCH, "left_anti")
+    judged = materialize(hot_key_join(rows, batches, BATCH, spread_by="stage_id"))
+    applied = judged.where("repeated_keys = 0")
     run_together(spark, {
         "merge": lambda: _merge(data, warehouse, LIVE_TARGET, materialize(net_changes(applied)), upsert_rows),
-        "quarantine": lambda: warehouse.save(rows.join(rejected, BATCH, "left_semi"), "quarantine"),
+        "quarantine": lambda: warehouse.save(judged.where("repeated_keys > 0"), "quarantine"),
     })
     first_uses = applied.groupBy(*ROW_KEY).agg(F.min("batch_no").alias("batch_no"))
     inserts = first_uses.join(stored_keys, ROW_KEY, "left_anti").groupBy(*BATCH).agg(F.count("*").alias("inserted"))
@@ -117,13 +118,10 @@ def strict_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def replace_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Let each batch delete the live target's rows with its keys and insert its own; returned by field."""
     data = PlantData(spark, data_dir)
-
-    def replace(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return union_all([delete_keys(stored, rows, ROW_KEY), rows])
-
     with scratch_scope(spark):
-        survivors = last_batch_rows(loadable_rows(data["staged_rows"])).select(*ROW_KEY, "date_time", "payload", "stage_id")
-        merged = _merge(data, Warehouse(spark, out_dir), LIVE_TARGET, materialize(survivors), replace)
+        survivors = last_batch_rows(materialize(loadable_rows(data["staged_rows"])))
+        survivors = materialize(survivors.select(*ROW_KEY, "date_time", "payload", "stage_id"))
+        merged = _merge(data, Warehouse(spark, out_dir), LIVE_TARGET, survivors, replace_rows)
     return merged.select("row_id", "stage_id", *ROW, F.inline_outer("payload"))
 
 
@@ -136,7 +134,7 @@ def delete_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None
         _current_rows(data, warehouse, target).select(*ROW_KEY, F.lit(target).alias("target_name"))
         for target in warehouse.targets
     ])
-    warehouse.write_targets(lambda target: _merge(data, warehouse, target, markers, partial(delete_keys, keys=ROW_KEY)))
+    warehouse.write_targets(lambda target: _merge(data, warehouse, target, markers, delete_rows))
 
     per_key = union_all([stored, for_each_target(markers)]).groupBy("target_name", *ROW_KEY).agg(
         F.expr("count_if(date_time IS NULL) AS stored"), F.expr("count(date_time) > 0 AS is_marked")
@@ -153,7 +151,7 @@ def conform_to_target(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Cut staged rows to the columns that each target has, and show per batch what is kept and lost."""
     data, warehouse = PlantData(spark, data_dir), Warehouse(spark, out_dir)
     staged = data["staged_rows"].where("NOT is_delete").dropDuplicates(["stage_id"])
-    fitted = materialize(fit_to_targets(staged, target_columns(data["stored_rows"])))
+    fitted = materialize(fit_to_targets(staged, target_columns(data["stored_rows"]), spread_by="stage_id"))
     warehouse.save_all(**{
         f"conformed/{target}": fitted.where(F.col("has_table") & (F.col("target_name") == target)).select(staged.columns)
         for target in warehouse.targets
@@ -175,7 +173,7 @@ def write_all_targets(spark: SparkSession, data_dir: str, out_dir: str | None =
     data, warehouse = PlantData(spark, data_dir), Warehouse(spark, out_dir)
     columns = materialize(target_columns(data["stored_rows"]))
     rows = materialize(loadable_rows(data["staged_rows"]))
-    changes = fit_to_targets(materialize(net_changes(rows)), columns).where("has_table")
+    changes = fit_to_targets(materialize(net_changes(rows)), columns, spread_by="date_time").where("has_table")
 
     def write(target: str) -> None:
         own = changes.where(F.col("target_name") == target).select(*ROW_KEY, "date_time", "payload")

@@ -7,8 +7,8 @@ from hearthline.feeds import hot_metal, sinter
 from hearthline.feeds.base import LOOKBACK_DAYS
 from hearthline.feeds.readings import cast_entries, sinter_samples
 from hearthline.functions.dates import local_day
-from hearthline.functions.numbers import parse_number
-from hearthline.operators.ordered import Series, keep_last, label_streaks, preceding_max
+from hearthline.operators.diffs import count_cell_changes
+from hearthline.operators.ordered import Series, keep_last, label_streaks
 from hearthline.operators.sheets import SAVE_ORDER
 from hearthline.runtime import materialize, scratch_scope
 from hearthline.sinks.tables import Table
@@ -21,31 +21,7 @@ LATEST_FINGERPRINTS = Table("sinter_latest_fingerprints", sinter.HALF_SHIFT, "an
 def revision_cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per save and sheet, how many cells were added, removed, retyped to the same number, or overwritten."""
     data = PlantData(spark, data_dir)
-    cells = data["sheet_cells"]
-    saves = materialize(data["workbooks"].join(cells.select("file_id").distinct(), "file_id", "left_semi"))
-    linked = preceding_max(saves, Series.in_time(["site_id", "file_path"], *SAVE_ORDER), previous=F.struct(*SAVE_ORDER))
-    pairs = materialize(
-        linked.where("previous IS NOT NULL").selectExpr("file_id", "site_id", "previous.file_id AS previous_file_id")
-    )
-
-    position = ["file_id", "sheet_idx", "row_no", "col_no"]
-    values = cells.select(*position, F.struct("kind", "txt", "num", "ts").alias("value"))
-    after = values.join(pairs, "file_id", "left_semi").withColumnRenamed("value", "new")
-    before = values.withColumnsRenamed({"file_id": "previous_file_id", "value": "old"}).join(pairs, "previous_file_id")
-    changed = after.join(before.select(*position, "old"), position, "full").where("new IS DISTINCT FROM old")
-
-    old_number, new_number = (F.coalesce(f"{side}.num", parse_number(f"{side}.txt")) for side in ("old", "new"))
-    change = (
-        F.when(F.col("old").isNull(), "added")
-        .when(F.col("new").isNull(), "removed")
-        .when(old_number == new_number, "retyped")
-        .otherwise("overwritten")
-    )
-    kinds = ["added", "removed", "retyped", "overwritten"]
-    counts = changed.withColumn("change", change).groupBy("file_id", "sheet_idx").agg(
-        *(F.expr(f"count_if(change = '{kind}') AS {kind}") for kind in kinds)
-    )
-    return counts.join(pairs, "file_id").select("file_id", "sheet_idx", "site_id", "previous_file_id", *kinds)
+    return count_cell_changes(data["sheet_cells"], data["workbooks"])
 
 
 def sinter_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

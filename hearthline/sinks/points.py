@@ -5,6 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.functions.dates import to_instant
+from hearthline.sinks.tables import Table
+
 
 def to_points(rows: DataFrame, measurement: Column, instant: Column, tags: Mapping[str, Column]) -> DataFrame:
     """Add ``measurement``, ``point_time`` and the maps ``tags`` and ``fields`` to rows with a ``payload``.
@@ -22,6 +25,15 @@ def to_points(rows: DataFrame, measurement: Column, instant: Column, tags: Mappi
     return points.where("point_time IS NOT NULL AND size(fields) > 0")
 
 
+def table_points(rows: DataFrame, table: Table) -> DataFrame:
+    """A feed table's rows as points: its keys are the tags, and its floating-point columns the fields."""
+    measures = ", ".join(f"('{name}' AS field_name, `{name}` AS amount)" for name, kind in rows.dtypes if kind == "double")
+    instant = F.col(table.time) if dict(rows.dtypes)[table.time] == "timestamp" else to_instant(table.time)
+    tags = {key: F.col(key) for key in table.keys if key != table.time}
+    points = to_points(rows.withColumn("payload", F.expr(f"array({measures})")), F.lit(table.name), instant, tags)
+    return points.select("measurement", "point_time", "tags", "fields")
+
+
 def count_point_values(rows: DataFrame, measurement: Column, instant: Column) -> DataFrame:
     """Per measurement and field, how many values :func:`to_points` writes and how many it skips."""
     values = rows.select(measurement.alias("measurement"), instant.alias("point_time"), F.inline("payload"))

@@ -6,6 +6,7 @@ Until then readers see the old version. Nothing is ever deleted, and a table tak
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -19,6 +20,8 @@ from hearthline.functions.dates import local_day
 from hearthline.operators import merge
 from hearthline.runtime import collect_settings
 
+log = logging.getLogger(__name__)
+
 GRAINS = ("month", "day")
 _PERIOD = "period"
 # A period is written by up to this many tasks, and by more once it outgrows them.
@@ -106,6 +109,15 @@ class KeyedTable:
             successor = replace(current, number=current.number + 1, folders=untouched)
             self._publish(successor, apply(self._scan_periods(current, periods)))
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the current version no longer uses, for a retention policy to clear.
+
+        Ask only while nothing writes to the table: a merge in progress has not been published either.
+        """
+        in_use = {folder.split("/")[1] for folder in self._current().folders.values()}
+        data = f"{self.path}/data"
+        return [f"{data}/{name}" for name in list_names(self.spark, data) if name not in in_use]
+
     def _period(self, version: _Version) -> Column:
         is_instant = version.schema[self.time].dataType.typeName() == "timestamp"
         day = local_day(self.time) if is_instant else F.col(self.time).cast("date")
@@ -157,3 +169,4 @@ class KeyedTable:
             raise ValueError(f"a merge into {self.path} produced rows in periods that it had not read")
         described = {"schema": version.schema.jsonValue(), "grain": version.grain, "folders": version.folders | written}
         publish_text(self.spark, self._version_file(version.number), json.dumps(described), f"{self.path}/{folder}")
+        log.info("%s: published version %d, %d periods written", self.path, version.number, len(written))

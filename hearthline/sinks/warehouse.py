@@ -9,6 +9,7 @@
     checkpoints/<stream>        progress of streams
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -20,6 +21,8 @@ from hearthline.operators.batches import TARGETS
 from hearthline.runtime import new_folder, run_together
 from hearthline.sinks.tables import KeyedTable, Table
 
+log = logging.getLogger(__name__)
+
 # The session setting that gives the default grain.
 GRAIN_SETTING = "spark.hearthline.tableGrain"
 
@@ -54,8 +57,10 @@ class Warehouse:
 
     def save(self, rows: DataFrame, name: str) -> DataFrame:
         """Write one of this run's outputs as Parquet and return it as written."""
-        rows.write.parquet(self.run_path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.run_path(name))
+        path = self.run_path(name)
+        rows.write.parquet(path)
+        log.info("%s: written", path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def save_all(self, **outputs: DataFrame) -> dict[str, DataFrame]:
         """:meth:`save` several outputs side by side."""

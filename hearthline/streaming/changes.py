@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthline.operators.batches import ROW_KEY, classify_staged, live_rows, null_non_positive, replay_changes
 from hearthline.operators.merge import delete_keys
+from hearthline.operators.skew import hot_key_join
 from hearthline.runtime import materialize, run_together
 from hearthline.sinks.tables import Table
 from hearthline.sinks.warehouse import Warehouse
@@ -24,7 +25,7 @@ def merge_changes_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     data, warehouse = PlantData(spark, data_dir), Warehouse(spark, out_dir)
     merged, log, quarantine = map(warehouse.table, (MERGED_ROWS, CHANGE_LOG, KEYLESS_CHANGES))
-    base = live_rows(data["stored_rows"]).drop("row_id")
+    base = live_rows(data["stored_rows"])
 
     def apply(staged: DataFrame, _: int) -> None:
         arrived = materialize(classify_staged(staged))
@@ -34,7 +35,8 @@ def merge_changes_stream(spark: SparkSession, data_dir: str, out_dir: str | None
             "quarantine": lambda: quarantine.upsert(arrived.where("outcome = 'no_key'")),
         })
         keys = changes.select(*ROW_KEY).distinct()
-        rows = materialize(replay_changes(base.join(keys, ROW_KEY, "left_semi"), log.read().join(keys, ROW_KEY, "left_semi")))
+        history = hot_key_join(log.read(), keys, ROW_KEY, spread_by="stage_id", how="left_semi")
+        rows = materialize(replay_changes(base.join(keys, ROW_KEY, "left_semi"), history))
         touched = changes.select(*ROW_KEY, "date_time").union(rows.select(*ROW_KEY, "date_time"))
         merged.rewrite(touched, lambda stored: delete_keys(stored, keys, ROW_KEY).unionByName(rows), initial=base)
 

@@ -1,4 +1,4 @@
-"""The segmented operators against loops over whole histories."""
+"""The operators that spread hot keys over many tasks, against their plain counterparts."""
 
 import random
 from datetime import datetime, timedelta
@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hearthline.operators import skew
 from hearthline.operators.components import connected_components
 from hearthline.operators.ordered import Series, asof_join, label_streaks, preceding_max, rank_rows, trailing_sums
 from tests.support import assert_same_rows, tuples_of
@@ -87,6 +88,15 @@ def test_trailing_sums_exclude_the_start_and_include_the_end(spark):
     assert_same_rows(summed, [dict(row, value=total(row)) for row in probes])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("join", [skew.salted_join, skew.hot_key_join])
+def test_salting_does_not_change_a_join(spark, monkeypatch, join, how):
+    monkeypatch.setattr(skew, "LARGEST_KEYS", 2)
+    rows, keys = frame(spark, events(9)), ["key", "value"]
+    other = frame(spark, events(10, count=30)).selectExpr(*keys, "id AS other_id")
+    assert_same_rows(join(rows, other, keys, "id", how), rows.join(other, keys, how))
+
+
 def test_components_join_a_long_shuffled_chain(spark):
     chain = random.Random(0).sample(range(60), 60)
     pairs = [*zip(chain, chain[1:]), (100, 101), (101, 100), (102, 101), (200, 200)]

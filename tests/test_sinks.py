@@ -1,6 +1,6 @@
 """Keyed tables, the outbox, and the handling of scratch space and failures."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from unittest import mock
 
@@ -9,6 +9,7 @@ import pytest
 
 from hearthline.runtime import PartialFailure, collect_settings, materialize, scratch_scope, shared_folder
 from hearthline.sinks.outbox import deliver_changes
+from hearthline.sinks.points import table_points
 from hearthline.sinks.tables import GRAINS, KeyedTable, Table
 from hearthline.sinks.warehouse import Warehouse
 from tests.support import failing_writes, tuples_of
@@ -116,3 +117,16 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_settings_beyond_their_limit_are_refused_not_cut(spark):
     with pytest.raises(ValueError, match="more than 2 columns"):
         collect_settings(spark.range(3), "columns", limit=2)
+
+
+def test_superseded_folders_are_listed_but_kept(table, rows):
+    table.upsert(rows("key day", (2, APRIL)))
+    assert table.superseded_folders() == []
+    table.upsert(rows("key day", (1, MARCH)))
+    (folder,) = table.superseded_folders()
+    assert Path(folder).exists() and not any(Path(folder).name in path for path in table.read().inputFiles())
+
+
+def test_a_feed_table_becomes_points_at_local_midnight(rows):
+    points = table_points(rows("key day ash loi", (1, APRIL, 0.0, None), (2, MAY, None, None), (3, None, 1.0, 1.0)), READINGS)
+    assert tuples_of(points) == [("readings", datetime(2026, 3, 31, 18, 30), [("key", "1")], [("ash", 0.0)])]

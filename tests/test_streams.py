@@ -95,3 +95,10 @@ def test_the_watcher_loads_recent_days_and_retries_only_the_feed_that_failed(spa
     assert tuples_of(committed.read(), "feed") == [("charge",), ("hot_metal",)]
     assert tuples_of(warehouse.target_table("edge", charge.CHARGES).read(), "ore_1_mt") == [(0.5,)]
     assert stored_casts.read().inputFiles() == written
+
+
+@pytest.mark.parametrize("load_initial, feeds", [(False, []), (True, [("hot_metal",)])])
+def test_the_first_poll_is_only_a_baseline_unless_asked_otherwise(spark, tmp_path, load_initial, feeds):
+    file = dict(site_id=1, folder="/lab", file_name="metal and slag.xls", file_path="/lab/metal and slag.xls", is_dir=False)
+    data = Shelf().write(tmp_path, folder_listings=[dict(file, poll_ts=datetime(2026, 4, 1, hour)) for hour in range(3)])
+    assert tuples_of(watcher.watch_and_ingest_stream(spark, data, load_initial=load_initial), "feed") == feeds
