@@ -22,11 +22,8 @@ USAGE_DAYS = 7
 
 def field_total(pattern: str, positive: bool = False) -> Column:
     """The sum of a row's non-null, or only its positive, amounts in the fields whose names match."""
-    wanted = F.filter(
-        "payload",
-        lambda entry: (entry["amount"] > 0 if positive else entry["amount"].isNotNull()) & entry["field_name"].rlike(pattern),
-    )
-    return exact_array_sum(wanted["amount"])
+    entries = F.expr(f"filter(payload, entry -> entry.amount {'> 0' if positive else 'IS NOT NULL'})")
+    return exact_array_sum(F.filter(entries, lambda entry: entry["field_name"].rlike(pattern))["amount"])
 
 
 def reconcile(rows: DataFrame) -> DataFrame:
@@ -40,7 +37,9 @@ def reconcile(rows: DataFrame) -> DataFrame:
 
     low, high = AGREEMENT_PERCENT
     charged, reported = (F.col(name).try_cast("decimal(34,18)") for name in ("charged_mt", "reported_mt"))
-    agrees = F.coalesce((charged * 100).between(reported * low, reported * high), (F.col("ratio") * 100).between(low, high))
+    agrees = F.coalesce(
+        (charged * 100).between(reported * low, reported * high), (F.col("ratio") * 100).between(low, high)
+    )
     verdict = (
         F.when(F.col("charged_mt").isNull(), "no_charges")
         .when(F.col("ratio").isNull(), "no_report")
@@ -64,7 +63,9 @@ def iron_input(charges: DataFrame, chemistry: DataFrame) -> DataFrame:
         F.expr("sum(amount * assay.fe_t) / 100 AS iron_mt"),
         F.min("assay.date_time").alias("oldest_assay"),
     )
-    return totals.selectExpr("* EXCEPT (oldest_assay)", "try_divide(100 * iron_mt, assayed_mt) AS fe_pct", "oldest_assay")
+    return totals.selectExpr(
+        "* EXCEPT (oldest_assay)", "try_divide(100 * iron_mt, assayed_mt) AS fe_pct", "oldest_assay"
+    )
 
 
 def burden_before_casts(casts: DataFrame, charges: DataFrame) -> DataFrame:
@@ -77,7 +78,9 @@ def burden_before_casts(casts: DataFrame, charges: DataFrame) -> DataFrame:
         field_total(r"_mt\z").alias("burden_mt"),
         field_total(r"(?s)^(?=(nut_)?coke_).*_mt\z").alias("coke_mt"),
     )
-    probes = casts.select("site_id", F.col("row_key").alias("cast_no"), "date_time", amount_of("chem_pct_si").alias("silicon"))
+    probes = casts.select(
+        "site_id", F.col("row_key").alias("cast_no"), "date_time", amount_of("chem_pct_si").alias("silicon")
+    )
     summed = trailing_sums(
         probes, arrivals, ["site_id"], "date_time", (latest - earliest) * 3600, ["charges", "burden_mt", "coke_mt"]
     )
@@ -89,7 +92,10 @@ def days_of_cover(stock: DataFrame, charges: DataFrame) -> DataFrame:
     """How long each stock figure lasts at the rate at which its material was charged in the days before."""
     # The entry without a name marks the day as one with charges, whatever they hold.
     entries = F.expr("inline(array_append(filter(payload, entry -> entry.amount IS NOT NULL), NULL))")
-    daily = charges.select("site_id", local_day("date_time").alias("day"), entries).groupBy("site_id", "day", "field_name")
+    daily = (
+        charges.select("site_id", local_day("date_time").alias("day"), entries)
+        .groupBy("site_id", "day", "field_name")
+    )
     later_days = F.expr(f"explode(sequence(day + 1, day + {USAGE_DAYS}))")
     usage = materialize(
         daily.agg(exact_sum(F.col("amount")).alias("amount"))
@@ -101,8 +107,9 @@ def days_of_cover(stock: DataFrame, charges: DataFrame) -> DataFrame:
         "site_id", "row_key", "date_time", amount_of("stock_mt").alias("stock_mt"),
         local_day("date_time").alias("day"), F.expr("concat(row_key, '_mt') AS field_name"),
     ).where("stock_mt IS NOT NULL")
+    working_days = usage.where("field_name IS NULL").select("site_id", "day", "charge_days")
     covered = (
-        figures.join(usage.where("field_name IS NULL").select("site_id", "day", "charge_days"), ["site_id", "day"], "left")
+        figures.join(working_days, ["site_id", "day"], "left")
         .join(usage.drop("charge_days"), ["site_id", "day", "field_name"], "left")
         .fillna(0, ["charge_days", "used_mt"])
     )
@@ -116,7 +123,10 @@ def fuel_rates(reports: DataFrame) -> DataFrame:
     """Kilograms of fuel per tonne of hot metal for each site, by month and financial year, ranked across sites."""
     day = local_day("date_time")
     periods = F.create_map(
-        F.lit("month"), F.format_string("%04d-%02d", F.year(day), F.month(day)), F.lit("year"), financial_year_label(day)
+        F.lit("month"),
+        F.format_string("%04d-%02d", F.year(day), F.month(day)),
+        F.lit("year"),
+        financial_year_label(day),
     )
     days = reports.select(
         "site_id",

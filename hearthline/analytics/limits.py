@@ -32,7 +32,9 @@ def clipped_limits(
     sizes = values.groupBy(*keys).agg(F.count("*").alias("value_count"))
     large = materialize(sizes.where(F.col("value_count") > max(max_values_in_task, 1)))
     reach = deviations * _MARGIN
-    outcomes = [_clip_in_tasks(values.join(large, keys, "left_anti"), keys, reach), *_clip_in_passes(values, large, keys, reach)]
+    outcomes = [
+        _clip_in_tasks(values.join(large, keys, "left_anti"), keys, reach), *_clip_in_passes(values, large, keys, reach)
+    ]
     return union_all(outcomes).selectExpr(
         *keys, "value_count", "kept", "rounds", "centre",
         f"centre - {deviations}D * deviation AS lower_limit", f"centre + {deviations}D * deviation AS upper_limit",

@@ -63,9 +63,15 @@ def _nearest(centres: np.ndarray) -> Column:
 def _move_centres(shares: DataFrame, centres: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, float]:
     """The mean of each centre's charges, and the fraction of charges that had another centre under ``previous``."""
     assigned = shares.withColumns({"centre": _nearest(centres), "previous": _nearest(previous)})
-    groups = assigned.groupBy("centre").agg(
-        F.count("*").alias("charges"), F.expr("count_if(centre != previous) AS changed"), F.array(*map(F.avg, SHARES)).alias("mean")
-    ).collect()
+    groups = (
+        assigned.groupBy("centre")
+        .agg(
+            F.count("*").alias("charges"),
+            F.expr("count_if(centre != previous) AS changed"),
+            F.array(*map(F.avg, SHARES)).alias("mean"),
+        )
+        .collect()
+    )
     means = np.full_like(centres, np.nan)
     for group in groups:
         means[group.centre] = group.mean

@@ -35,7 +35,11 @@ def one_edit_links(labels: DataFrame) -> DataFrame:
         candidates.withColumn("place", F.expr("explode(sequence(0, 2 * length(label_key)))"))
         .select("node", _digest("source_name", pattern).alias("pattern"))
     )
-    firsts = patterns.groupBy("pattern").agg(F.min("node").alias("b"), F.count("*").alias("members")).where("members > 1")
+    firsts = (
+        patterns.groupBy("pattern")
+        .agg(F.min("node").alias("b"), F.count("*").alias("members"))
+        .where("members > 1")
+    )
     return patterns.join(firsts, "pattern").selectExpr("node AS a", "b")
 
 

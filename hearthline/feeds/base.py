@@ -26,8 +26,8 @@ _POSITION = {"site_id": "bigint", "file_id": "bigint", "spec_id": "bigint", "she
 class Scope:
     """The business days that a run loads; all of them by default.
 
-    ``days`` is an inclusive range for the whole run. ``workbook_days`` lists, as ``file_id`` and ``day``, the days
-    that each workbook may contribute.
+    ``days`` is an inclusive range for the whole run. ``workbook_days`` lists, as ``feed``, ``file_id`` and ``day``,
+    the days that each workbook may contribute to each feed.
     """
 
     days: tuple[date, date] | None = None
@@ -37,6 +37,11 @@ class Scope:
         if self.days and self.days[0] > self.days[1]:
             raise ValueError(f"the range {self.days[0]} to {self.days[1]} is reversed")
 
+    def for_feed(self, feed: str) -> "Scope":
+        if self.workbook_days is None:
+            return self
+        return Scope(self.days, self.workbook_days.where(F.col("feed") == feed))
+
     def in_range(self, rows: DataFrame, day: Column) -> DataFrame:
         return rows.where(day.between(*map(date.isoformat, self.days))) if self.days else rows
 
@@ -85,7 +90,11 @@ class FeedRun:
     incremental: bool = False
 
     def publish(
-        self, store: Callable[[], object], layouts: DataFrame, findings: Sequence[DataFrame], export: Callable[[str], object]
+        self,
+        store: Callable[[], object],
+        layouts: DataFrame,
+        findings: Sequence[DataFrame],
+        export: Callable[[str], object],
     ) -> None:
         """Store the rows, save the findings together with the sheets missing from ``layouts``, and write the export."""
         all_findings = union_all([*findings, self._missing_sheets(layouts)])

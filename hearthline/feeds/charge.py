@@ -122,7 +122,10 @@ def sum_tonnages(weights: DataFrame) -> DataFrame:
     )
     return materials.groupBy(*keys).agg(
         F.bit_or("unknown_hoppers").alias("unknown_hoppers"),
-        *(F.expr(f"max(tonnes) FILTER (WHERE place = {place} AND tonnes > 0) AS {name}") for place, name in enumerate(TONNAGES)),
+        *(
+            F.expr(f"max(tonnes) FILTER (WHERE place = {place} AND tonnes > 0) AS {name}")
+            for place, name in enumerate(TONNAGES)
+        ),
     )
 
 
@@ -135,7 +138,9 @@ def load(run: FeedRun, decoded: DataFrame | None = None) -> DataFrame:
     layouts = materialize(screen_layouts(find_layouts(run.book.sheets), history))
     entries = read_charges(run.book.cells, run.scope.restrict(layouts, report_date), history)
     charges = materialize(sum_tonnages(hopper_weights(entries)))
-    rows = charges.select(*CHARGES.keys, *PAYLOAD, *SAVE_ORDER, load_id(run.warehouse, run.feed).alias("import_batch_id"))
+    rows = charges.select(
+        *CHARGES.keys, *PAYLOAD, *SAVE_ORDER, load_id(run.warehouse, run.feed).alias("import_batch_id")
+    )
 
     workbooks = run.scope.restrict(run.data["workbooks"].where(F.col("source_name") == SOURCE), report_date)
     if decoded is None:
@@ -158,7 +163,9 @@ def load(run: FeedRun, decoded: DataFrame | None = None) -> DataFrame:
 
 def _unmapped_codes(charges: DataFrame, history: DataFrame) -> DataFrame:
     affected = charges.where("unknown_hoppers != 0").groupBy("file_id", "snapshot_id", "unknown_hoppers").count()
-    hoppers = affected.join(coded_snapshots(history), "snapshot_id").select("*", F.posexplode("codes").alias("slot", "code"))
+    hoppers = affected.join(coded_snapshots(history), "snapshot_id").select(
+        "*", F.posexplode("codes").alias("slot", "code")
+    )
     codes = hoppers.where("getbit(unknown_hoppers, slot) = 1").groupBy("site_id", "file_id", "code")
     return finding(codes.agg(F.sum("count").alias("weighings")), "unmapped_code", F.col("code"), "weighings")
 

@@ -67,7 +67,9 @@ def read_entries(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     )
     # The two text fields are gathered apart, so that only their cells need sorting.
     id_cells = body.where("col_no IN (cast_no_col, lab_sample_id_col)").withColumn("id", identifier(cell_text()))
-    rows = values.join(id_cells.groupBy(*ORIGIN, "row_no").agg(*in_fields(IDENTIFIERS, "id")), [*ORIGIN, "row_no"], "left")
+    rows = values.join(
+        id_cells.groupBy(*ORIGIN, "row_no").agg(*in_fields(IDENTIFIERS, "id")), [*ORIGIN, "row_no"], "left"
+    )
     cast_time = at_seconds("sheet_date", F.expr(f"coalesce(clock - {TRANSIT_MINUTES} * 60, 0)"))
     in_month = rows.where("trunc(sheet_date, 'month') = period_start")
     return in_month.withColumns({"date_time": to_instant(cast_time), **positive_only(MEASURES)})

@@ -84,7 +84,10 @@ def find_layouts(cells: DataFrame, sheets: DataFrame, rules: DataFrame) -> DataF
 def read_days(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     """Transpose each table: one row per day column that has a number for some metric."""
     layouts = layouts.selectExpr(*ORIGIN, "days", *(f"metrics['{name}'] AS {name}_row" for name in TONNAGES))
-    values = join_cells(cells, layouts).withColumns({"day": F.try_element_at("days", "col_no"), "number": cell_number()})
+    values = join_cells(cells, layouts).withColumns({
+        "day": F.try_element_at("days", "col_no"),
+        "number": cell_number(),
+    })
     metric_rows = ", ".join(f"{name}_row" for name in TONNAGES)
     columns = values.where("day IS NOT NULL").groupBy(*ORIGIN, "col_no", "day").agg(
         F.expr(f"bool_or(number IS NOT NULL AND row_no IN ({metric_rows})) AS has_measure"),

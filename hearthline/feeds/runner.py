@@ -56,7 +56,6 @@ def load_feeds(
 
     The feeds share one pass that finds sheets and headers, and then run side by side. One that fails stops none of the
     others, and is named in a ``PartialFailure``. All writes are keyed, so a run can be repeated or restarted at will.
-    If the scope lists workbook days, they carry the ``feed`` that they are meant for.
     """
     feeds = list(dict.fromkeys(feeds))
     unknown = [feed for feed in feeds if feed not in FEEDS]
@@ -64,15 +63,19 @@ def load_feeds(
         raise ValueError(f"unknown feeds {unknown}; choose some of {', '.join(FEEDS)}")
 
     with scratch_scope(data.spark):
-        book = open_feeds(data, *feeds)
-        sheets = materialize(book.sheets) if len(feeds) > 1 else book.sheets
-
-        def load(feed: str) -> None:
-            is_own, own_book = F.col("feed") == feed, book
-            if len(feeds) > 1:
-                own_sheets, own_specs = sheets.where(is_own), data["sheet_specs"].where(is_own)
-                own_book = SheetSet(own_sheets, narrow_cells(data["sheet_cells"], data["workbooks"], own_specs, own_sheets))
-            own_days = None if scope.workbook_days is None else scope.workbook_days.where(is_own)
-            FEEDS[feed].load(FeedRun(feed, data, own_book, warehouse, Scope(scope.days, own_days), incremental))
-
-        run_together(data.spark, {feed: partial(load, feed) for feed in feeds})
+        books = _open_each(data, feeds)
+        runs = {feed: FeedRun(feed, data, books[feed], warehouse, scope.for_feed(feed), incremental) for feed in feeds}
+        run_together(data.spark, {feed: partial(FEEDS[feed].load, runs[feed]) for feed in feeds})
+
+
+def _open_each(data: PlantData, feeds: Sequence[str]) -> dict[str, SheetSet]:
+    shared = open_feeds(data, *feeds)
+    if len(feeds) == 1:
+        return {feeds[0]: shared}
+    sheets = materialize(shared.sheets)
+
+    def own_part(feed: str) -> SheetSet:
+        own_sheets, own_specs = (rows.where(F.col("feed") == feed) for rows in (sheets, data["sheet_specs"]))
+        return SheetSet(own_sheets, narrow_cells(data["sheet_cells"], data["workbooks"], own_specs, own_sheets))
+
+    return {feed: own_part(feed) for feed in feeds}

@@ -117,7 +117,9 @@ def load(run: FeedRun) -> None:
             state, accepted, lambda pending: run.upsert({CHEMISTRY: _one_per_key(pending)}), run.version
         ),
         layouts=layouts,
-        findings=[finding(judged.where("problem IS NOT NULL"), F.col("problem"), F.to_json(F.struct("anchor", *MEASURES)))],
+        findings=[
+            finding(judged.where("problem IS NOT NULL"), F.col("problem"), F.to_json(F.struct("anchor", *MEASURES)))
+        ],
         export=sorted_export(as_stored(accepted), "date_time", "site_id"),
     )
 

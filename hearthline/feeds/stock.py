@@ -40,13 +40,17 @@ SINTER_DEFAULT_DATE_ROW = 5
 def header_cells(_: Sequence[Row]) -> Column:
     """The title's cells that could be moments, and the cells that could be the yard's headers."""
     first_words = "|".join(header.split()[0] for header in (LABEL_HEADER, STOCK_HEADER))
-    return F.expr(f"row_no <= {TITLE_ROWS} AND num IS NULL OR row_no <= {HEADER_ROWS} AND lower(txt) RLIKE '{first_words}'")
+    return F.expr(
+        f"row_no <= {TITLE_ROWS} AND num IS NULL OR row_no <= {HEADER_ROWS} AND lower(txt) RLIKE '{first_words}'"
+    )
 
 
 def find_layouts(sheets: DataFrame) -> DataFrame:
     """The sheets of both sources. Only yard sheets get a header, and the ``date_time`` given in their title."""
     layouts = labelled_headers(sheets, HEADER_ROWS, spaces_key, [f"^{LABEL_HEADER}$", f"^{STOCK_HEADER}$"])
-    moments = F.transform(F.expr(f"filter(top_cells, cell -> cell.row_no <= {TITLE_ROWS})"), lambda cell: top_cell_moment(cell))
+    moments = F.transform(
+        F.expr(f"filter(top_cells, cell -> cell.row_no <= {TITLE_ROWS})"), lambda cell: top_cell_moment(cell)
+    )
     first_moment = F.get(F.filter(moments, lambda moment: F.year(moment).between(*PLAUSIBLE_YEARS)), 0)
     dated = layouts.withColumns({
         "header_row": F.expr(f"CASE WHEN source_name = '{YARD_SOURCE}' THEN header_row END"),
@@ -133,22 +137,35 @@ def _problems(layouts: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _loads(workbooks: DataFrame, rows: DataFrame, problems: DataFrame) -> DataFrame:
     tallies = union_all([
-        workbooks.where(F.col("source_name").isin(YARD_SOURCE, SINTER_SOURCE)).select("site_id", "file_id", "file_path"),
+        workbooks.where(F.col("source_name").isin(YARD_SOURCE, SINTER_SOURCE))
+        .select("site_id", "file_id", "file_path"),
         rows.selectExpr("site_id", "file_id", "1 AS stored"),
         problems.select("site_id", "file_id", "problem"),
     ])
-    return tallies.groupBy("site_id", "file_id").agg(
-        F.max("file_path").alias("file_path"), F.count("stored").alias("row_count"), F.count("problem").alias("error_count")
-    ).selectExpr("*", "string(NULL) AS file_sha256", "string(NULL) AS error")
+    return (
+        tallies.groupBy("site_id", "file_id")
+        .agg(
+            F.max("file_path").alias("file_path"),
+            F.count("stored").alias("row_count"),
+            F.count("problem").alias("error_count"),
+        )
+        .selectExpr("*", "string(NULL) AS file_sha256", "string(NULL) AS error")
+    )
 
 
 def load(run: FeedRun) -> None:
     materials = run.data["materials"]
     layouts = materialize(find_layouts(run.book.sheets))
-    lines = materialize(identify_materials(read_yard_lines(run.book.cells, layouts), run.data["field_rules"], materials))
+    lines = materialize(
+        identify_materials(read_yard_lines(run.book.cells, layouts), run.data["field_rules"], materials)
+    )
     changes = stock_changes(lines, read_sinter_stock(run.book.cells, layouts), layouts, materials)
     changes = materialize(run.scope.restrict(changes, local_day("date_time")))
-    rows = changes.where("NOT is_delete").drop("is_delete").withColumn("import_batch_id", load_id(run.warehouse, run.feed))
+    rows = (
+        changes.where("NOT is_delete")
+        .drop("is_delete")
+        .withColumn("import_batch_id", load_id(run.warehouse, run.feed))
+    )
     problems = _problems(layouts, lines)
 
     def store() -> None:

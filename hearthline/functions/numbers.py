@@ -47,7 +47,9 @@ def _decimal_sum(value: Column) -> Column:
 def exact_array_sum(values: Column) -> Column:
     """:func:`exact_sum` over the elements of an array."""
     exact = F.aggregate(
-        values, F.lit(0).cast(_EXACT_TERM), lambda total, value: (total + value.try_cast(_EXACT_TERM)).try_cast(_EXACT_TERM)
+        values,
+        F.lit(0).cast(_EXACT_TERM),
+        lambda total, value: (total + value.try_cast(_EXACT_TERM)).try_cast(_EXACT_TERM),
     )
     rough = F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
     # Only terms of mixed sign can cancel, so the usual case is spared the decimals.

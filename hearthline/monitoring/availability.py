@@ -82,7 +82,10 @@ def run_checks(
     # Within an hour the carried totals come first, having no time, and a run follows the rows of its own instant.
     timeline = union_all([probes, rows.groupBy(*hour, F.col("date_time").alias("at")).agg(*tally), carried])
     so_far = Window.partitionBy(*hour).orderBy("at", "run_id").rowsBetween(Window.unboundedPreceding, 0)
-    counted = timeline.withColumns({"row_count": F.sum("row_count").over(so_far), "latest": F.max("latest").over(so_far)})
+    counted = timeline.withColumns({
+        "row_count": F.sum("row_count").over(so_far),
+        "latest": F.max("latest").over(so_far),
+    })
     return counted.where("run_id IS NOT NULL").selectExpr(
         *RUN, "mail_ok", "table_name", "target_name", "window_start", "checked_at AS window_end", "error_text",
         "CASE WHEN error_text IS NOT NULL THEN 'ERROR' WHEN row_count > 0 THEN 'OK' ELSE 'MISSING' END AS status",
@@ -98,7 +101,9 @@ def digest_runs(results: DataFrame) -> DataFrame:
     so a database fault is never taken for silence. A table with a problem gets a line for every target.
     """
     on_charges = f"FILTER (WHERE table_name = '{CHARGE_CHECK.table}')"
-    line = F.struct("table_name", "target_name", "status", "window_start", "window_end", "row_count", "latest", "error_text")
+    line = F.struct(
+        "table_name", "target_name", "status", "window_start", "window_end", "row_count", "latest", "error_text"
+    )
     digests = results.groupBy(*RUN, "mail_ok").agg(
         F.expr(f"""CASE WHEN bool_or(status = 'OK') {on_charges} THEN 'AVAILABLE'
             WHEN bool_and(status = 'MISSING') {on_charges} THEN 'MISSING' ELSE 'UNKNOWN' END AS observation"""),

@@ -29,7 +29,9 @@ def _runs_in_order() -> Series:
     return Series.in_time(["site_id"], "checked_at", "run_id", "lead_in")
 
 
-def track_status(observed: DataFrame, saved: DataFrame | None = None, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def track_status(
+    observed: DataFrame, saved: DataFrame | None = None, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """Add the state after each run: ``status``, the ``streak`` towards leaving it, and ``was_down`` before it.
 
     All runs of one shutdown, and the run that ends it, share an ``episode``. ``saved`` holds, for sites that have a

@@ -50,13 +50,18 @@ def for_each_target(rows: DataFrame) -> DataFrame:
     return rows.withColumn("target_name", F.explode(F.lit(list(TARGETS))))
 
 
+def delivered_once(staged: DataFrame) -> DataFrame:
+    """Rows with the same ``stage_id`` are copies, so it does not matter which one stays."""
+    return staged.dropDuplicates(["stage_id"])
+
+
 def classify_staged(staged: DataFrame) -> DataFrame:
     """Staged rows, each delivery once, with their instant, key and ``outcome``.
 
     The outcome is ``no_key`` without a whole key, else ``delete``, else ``empty`` if the row has nothing to store,
     else ``ready``.
     """
-    rows = with_key(staged.dropDuplicates(["stage_id"]).withColumn("date_time", to_instant("local_ts")))
+    rows = with_key(delivered_once(staged).withColumn("date_time", to_instant("local_ts")))
     return rows.withColumn("outcome", F.expr(f"""CASE
         WHEN row_key IS NULL OR key_time IS NULL THEN 'no_key'
         WHEN is_delete THEN 'delete'

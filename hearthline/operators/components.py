@@ -31,4 +31,9 @@ def _with_least(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points at a root does so once and is itself no root."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, points)")
-    return ends.groupBy("node").agg(F.expr("bool_or(points) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
+    return (
+        ends.groupBy("node")
+        .agg(F.expr("bool_or(points) AND count(*) > 1 AS unsettled"))
+        .where("unsettled")
+        .isEmpty()
+    )

@@ -40,7 +40,9 @@ def header_at(row_no: Column, key: Callable[[Column], Column] = compact_key) ->
     """One row of ``top_cells`` as a header, not cut to the spec's columns."""
     return F.transform(
         F.filter("top_cells", lambda cell: cell["row_no"] == row_no),
-        lambda cell: F.struct(cell["col_no"].alias("col_no"), cell["text"].alias("text"), key(cell["text"]).alias("key")),
+        lambda cell: F.struct(
+            cell["col_no"].alias("col_no"), cell["text"].alias("text"), key(cell["text"]).alias("key")
+        ),
     )
 
 
@@ -94,7 +96,9 @@ def match_rules(layouts: DataFrame, rules: DataFrame, conditions: Mapping[str, s
     """
     label = F.col("label_text")
     rule = F.struct(
-        "rule_id", "field_name", "label_text", "col_no", compact_key(label).alias("key"), label.endswith("*").alias("open")
+        "rule_id", "field_name", "label_text", "col_no",
+        compact_key(label).alias("key"),
+        label.endswith("*").alias("open"),
     )
     rule_lists = rules.groupBy("spec_id").agg(F.sort_array(F.collect_list(rule)).alias("_rules"))
 
@@ -102,10 +106,13 @@ def match_rules(layouts: DataFrame, rules: DataFrame, conditions: Mapping[str, s
         fits = "if(rule.open, startswith(cell.key, rule.key), cell.key = rule.key) AND rule.col_no IN (0, cell.col_no)"
         return f"get(filter(_within, cell -> {fits} AND {condition}), 0).col_no"
 
-    special = " ".join(f"WHEN rule.field_name = '{field}' THEN {search(sql)}" for field, sql in (conditions or {}).items())
+    special = " ".join(
+        f"WHEN rule.field_name = '{field}' THEN {search(sql)}" for field, sql in (conditions or {}).items()
+    )
+    has_blank_header = "rule.col_no BETWEEN first_col AND last_col AND NOT array_contains(_within.col_no, rule.col_no)"
+    # Most rules ask only for an equal key, which the last branch finds far faster than a search.
     column = f"""CASE
-        WHEN rule.label_text = '' THEN
-            if(rule.col_no BETWEEN first_col AND last_col AND NOT array_contains(_within.col_no, rule.col_no), rule.col_no, NULL)
+        WHEN rule.label_text = '' THEN if({has_blank_header}, rule.col_no, NULL)
         {special}
         WHEN rule.open OR rule.col_no > 0 THEN {search("true")}
         ELSE get(_within, int(array_position(_keys, rule.key)) - 1).col_no
@@ -114,7 +121,9 @@ def match_rules(layouts: DataFrame, rules: DataFrame, conditions: Mapping[str, s
         layouts.join(rule_lists, "spec_id", "left")
         .selectExpr("*", "filter(header, cell -> cell.col_no BETWEEN first_col AND last_col) AS _within")
         .selectExpr("*", "_within.key AS _keys")
-        .selectExpr("*", f"transform(coalesce(_rules, array()), rule -> struct(rule AS rule, {column} AS col_no)) AS _found")
+        .selectExpr(
+            "*", f"transform(coalesce(_rules, array()), rule -> struct(rule AS rule, {column} AS col_no)) AS _found"
+        )
     )
     return located.selectExpr(
         "* EXCEPT (_rules, _within, _keys, _found)",
@@ -137,7 +146,8 @@ def locate_keys(layouts: DataFrame, keys: Mapping[str, str]) -> DataFrame:
 def _locate(layouts: DataFrame, entries: str, attribute: str, wanted: Mapping[str, str]) -> DataFrame:
     listed = layouts.selectExpr("*", f"{entries}.{attribute} AS _names", f"{entries}.col_no AS _columns")
     located = listed.selectExpr(
-        "*", *(f"get(_columns, int(array_position(_names, '{name}')) - 1) AS {field}_col" for field, name in wanted.items())
+        "*",
+        *(f"get(_columns, int(array_position(_names, '{name}')) - 1) AS {field}_col" for field, name in wanted.items()),
     )
     return located.drop("_names", "_columns", "top_cells", "header", "matches", "misses")
 

@@ -39,8 +39,13 @@ def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str], version:
     ))
 
 
-def delete_keys(stored: DataFrame, markers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return stored.join(markers.select(*keys).distinct(), list(keys), "left_anti").select(*stored.columns)
+def delete_keys(stored: DataFrame, markers: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
+    """Remove the rows that the markers name. With ``version`` columns, a marker older than the row is ignored."""
+    named = markers.selectExpr(*(f"`{name}` AS `_marker_{name}`" for name in [*keys, *version])).distinct()
+    conditions = [F.col(name) == F.col(f"_marker_{name}") for name in keys]
+    if version:
+        conditions.append(F.struct(*(f"_marker_{name}" for name in version)) >= F.struct(*version))
+    return stored.join(named, conditions, "left_anti")
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

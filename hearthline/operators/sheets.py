@@ -37,7 +37,9 @@ def open_sheets(cells: DataFrame, workbooks: DataFrame, specs: DataFrame, header
     return SheetSet(pick_sheets(list_tabs(cells, header_cells), workbooks, specs), cells)
 
 
-def narrow_cells(cells: DataFrame, workbooks: DataFrame, specs: DataFrame, picked: DataFrame | None = None) -> DataFrame:
+def narrow_cells(
+    cells: DataFrame, workbooks: DataFrame, specs: DataFrame, picked: DataFrame | None = None
+) -> DataFrame:
     """Drop, during the scan, most of the cells that the specs cannot want, so that they never reach a shuffle.
 
     While the workbook table is small, the ids of the specs' sources are broadcast. Beyond that the scan is filtered

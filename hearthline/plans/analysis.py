@@ -58,11 +58,14 @@ def measure_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("amount").alias("max_value"),
         F.percentile_approx("amount", list(QUANTILES.values()), _QUANTILE_ACCURACY).alias("estimates"),
     )
-    return ranges.withColumns({name: F.get("estimates", place) for place, name in enumerate(QUANTILES)}).drop("estimates")
+    return (
+        ranges.withColumns({name: F.get("estimates", place) for place, name in enumerate(QUANTILES)})
+        .drop("estimates")
+    )
 
 
 def clipped_control_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three-sigma limits for each site's laboratory values, after discarding outliers such as slipped decimal points."""
+    """Three-sigma limits for each site's laboratory values, without outliers such as slipped decimal points."""
     amounts = _live(spark, data_dir, *CHEMISTRY_TABLES).select("site_id", "table_name", "row_key", F.inline("payload"))
     values = amounts.where("amount IS NOT NULL").withColumnsRenamed({"row_key": "material_code", "amount": "value"})
     return clipped_limits(values, ["site_id", "table_name", "material_code", "field_name"])
@@ -72,7 +75,9 @@ def label_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock and production labels grouped with their misspellings, as a source of new aliases."""
     data = PlantData(spark, data_dir)
     workbooks = data["workbooks"].where("source_name IN ('yard_stock', 'production')").select("file_id", "source_name")
-    cells = data["sheet_cells"].where(f"kind = 'text' AND col_no <= {LABEL_COLUMNS} AND length(txt) >= {_MIN_LABEL_LENGTH}")
+    cells = data["sheet_cells"].where(
+        f"kind = 'text' AND col_no <= {LABEL_COLUMNS} AND length(txt) >= {_MIN_LABEL_LENGTH}"
+    )
     texts = cells.join(materialize(workbooks), "file_id").groupBy("source_name", "txt").count()
     # Null, not a filter, for what is no label: a filter would be pushed down and evaluated for every cell.
     label_key = F.regexp_substr(compact_key("txt"), F.lit(f"^[a-z].{{{_MIN_LABEL_LENGTH - 1},}}"))
@@ -92,6 +97,8 @@ def silicon_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def burden_regimes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label every charge with one of four recurring recipes, and save each recipe's mean shares."""
     labelled = regimes.find_regimes(materialize(regimes.burden_shares(_live(spark, data_dir, "charge_data"))))
-    means = labelled.groupBy("regime").agg(F.count("*").alias("charges"), *(F.avg(share).alias(share) for share in regimes.SHARES))
+    means = labelled.groupBy("regime").agg(
+        F.count("*").alias("charges"), *(F.avg(share).alias(share) for share in regimes.SHARES)
+    )
     Warehouse(spark, out_dir).save(means, "regimes")
     return labelled

@@ -47,14 +47,17 @@ def online_offline_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.groupBy(*values.columns[:-1]).agg(
         F.count("*").alias("samples"),
         raw_materials.shift_mean(number, F.count("*"), percent, raw_materials.SPLIT_PLACES).alias("mean_value"),
-        F.when(~raw_materials.enough_numbers(number, F.count("*"), percent), sorted_list("cell.text", " | ")).alias("texts"),
+        F.when(~raw_materials.enough_numbers(number, F.count("*"), percent), sorted_list("cell.text", " | "))
+        .alias("texts"),
     )
 
 
 def sinter_sample_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sinter sample's half-shift, its event time and where that came from, and its fingerprint."""
     samples = sinter_samples(PlantData(spark, data_dir))
-    return samples.select("file_id", "sheet_idx", "row_no", "site_id", "anchor", "event_time", "time_source", "fingerprint")
+    return samples.select(
+        "file_id", "sheet_idx", "row_no", "site_id", "anchor", "event_time", "time_source", "fingerprint"
+    )
 
 
 def sinter_stock_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +71,10 @@ def stock_label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's yard labels with the report key and master code that they lead to, if any."""
     data = PlantData(spark, data_dir)
     book = open_feeds(data, "stock")
-    lines = stock.read_yard_lines(book.cells, materialize(stock.find_layouts(book.sheets))).where("label_text IS NOT NULL")
+    lines = (
+        stock.read_yard_lines(book.cells, materialize(stock.find_layouts(book.sheets)))
+        .where("label_text IS NOT NULL")
+    )
     labels = lines.groupBy("site_id", "spec_id", "label_text").agg(
         F.count("*").alias("line_count"), F.expr("count_if(stock_mt IS NULL) AS blank_stock")
     )

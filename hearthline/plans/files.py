@@ -19,7 +19,9 @@ def workbook_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every workbook ever listed: when it was seen, how many revisions it had, and its last listed state."""
     files = excel_files(PlantData(spark, data_dir)["folder_listings"])
     revisions = files.groupBy("site_id", "file_path", "mtime", "size_bytes").agg(
-        F.min("poll_ts").alias("first_seen"), F.max("poll_ts").alias("last_seen"), F.count_distinct("poll_ts").alias("polls")
+        F.min("poll_ts").alias("first_seen"),
+        F.max("poll_ts").alias("last_seen"),
+        F.count_distinct("poll_ts").alias("polls"),
     )
     return revisions.groupBy("site_id", "file_path").agg(
         extension("file_path").alias("extension"),
@@ -57,7 +59,11 @@ def expected_period_files(spark: SparkSession, data_dir: str) -> DataFrame:
     data = PlantData(spark, data_dir)
     listings = data["folder_listings"]
     files = excel_files(listings).select("site_id", "folder", "file_name").distinct()
-    seen = named_periods(match_sources(files, data["sheet_specs"])).select("site_id", "source_name", "suffix").distinct()
+    seen = (
+        named_periods(match_sources(files, data["sheet_specs"]))
+        .select("site_id", "source_name", "suffix")
+        .distinct()
+    )
 
     tags = {spec.source_name: spec.file_tag for spec in data.specs}
     sources = (DAILY_SOURCE, YEARLY_SOURCE)

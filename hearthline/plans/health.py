@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.dates import local_day, local_hour_start
 from hearthline.monitoring.availability import DUE_MINUTE, RUN, digest_runs, due_checks, observe_furnaces, run_checks
-from hearthline.monitoring.furnace import STATE, Thresholds, gate_alerts, list_episodes, track_confirmations, track_status
+from hearthline.monitoring.furnace import (
+    STATE, Thresholds, gate_alerts, list_episodes, track_confirmations, track_status,
+)
 from hearthline.operators.batches import ROW_KEY, TARGETS, with_key
 from hearthline.operators.merge import union_all
 from hearthline.operators.ordered import keep_last
@@ -30,7 +32,9 @@ def expected_check_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("run_id").alias("runs")
     )
     return due_checks(counted.withColumn("hour_start", F.timestamp_seconds("hour"))).selectExpr(
-        "site_id", f"timestamp_seconds(hour + 60 * {DUE_MINUTE}) AS due_at", "table_name", "window_hours", "window_start", "runs"
+        "site_id",
+        f"timestamp_seconds(hour + 60 * {DUE_MINUTE}) AS due_at",
+        "table_name", "window_hours", "window_start", "runs",
     )
 
 
@@ -84,7 +88,9 @@ def availability_manual_run(spark: SparkSession, data_dir: str, out_dir: str | N
     """Check every table for each manual run, due or not and shut down or not, and return the alerts' lines."""
     data = PlantData(spark, data_dir)
     results = run_checks(data["check_runs"].where("is_manual"), data["stored_rows"], ignore_schedule=True)
-    alerts = Warehouse(spark, out_dir).save(digest_runs(results).where("size(lines) > 0").select(*RUN, "lines"), "alerts")
+    alerts = Warehouse(spark, out_dir).save(
+        digest_runs(results).where("size(lines) > 0").select(*RUN, "lines"), "alerts"
+    )
     return alerts.select("run_id", "site_id", F.inline("lines")).select(
         "run_id", "table_name", "target_name", "site_id", "status", "window_start", "window_end", "row_count", "latest",
         "error_text",

@@ -24,7 +24,9 @@ def workbook_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None
     uploads = PlantData(spark, data_dir)["inbox_files"].where(is_excel_name(F.col("file_name")))
     with scratch_scope(spark):
         cells = _decode(uploads, Warehouse(spark, out_dir))
-    return cells.select("upload_id", "sheet_idx", "row_no", "col_no", "site_id", "sheet_name", "kind", "txt", "num", "ts")
+    return cells.select(
+        "upload_id", "sheet_idx", "row_no", "col_no", "site_id", "sheet_name", "kind", "txt", "num", "ts"
+    )
 
 
 def daily_charge_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

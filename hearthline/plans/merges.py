@@ -3,7 +3,7 @@
 A target's merged rows are a keyed table in the warehouse. Until its first merge, ``stored_rows`` stands for it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from hearthline.functions.shifts import grid_violation
 from hearthline.functions.text import code_key, sorted_list
 from hearthline.operators.batches import (
-    BATCH, LIVE_TARGET, MATERIAL_TABLES, ROW_KEY, classify_staged, delete_rows, fit_to_targets, for_each_target,
-    last_batch_rows, loadable_rows, net_changes, null_non_positive, replace_rows, target_columns, target_rows,
-    upsert_rows,
+    BATCH, LIVE_TARGET, MATERIAL_TABLES, ROW_KEY, classify_staged, delete_rows, delivered_once, fit_to_targets,
+    for_each_target, last_batch_rows, loadable_rows, net_changes, null_non_positive, replace_rows, target_columns,
+    target_rows, upsert_rows,
 )
 from hearthline.operators.materials import check_codes, has_active_code
 from hearthline.operators.merge import union_all
-from hearthline.operators.skew import hot_key_join
-from hearthline.runtime import materialize, run_together, scratch_scope
+from hearthline.operators.skew import hot_key_join, salted_join
+from hearthline.runtime import PartialFailure, materialize, run_together, scratch_scope
 from hearthline.sinks.tables import Table
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
@@ -47,13 +47,19 @@ def _merge(
 
 def sinter_grid_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sinter rows that are off the half-shift anchors. One of them quarantines its batch; the other batches pass."""
-    staged = PlantData(spark, data_dir)["staged_rows"].where("table_name = 'sinter_chemistry'").dropDuplicates(["stage_id"])
+    staged = delivered_once(PlantData(spark, data_dir)["staged_rows"].where("table_name = 'sinter_chemistry'"))
     judged = materialize(staged.withColumn("reason", F.when(~F.col("is_delete"), grid_violation(F.col("local_ts")))))
-    batches = judged.groupBy(*BATCH).agg(F.expr("count_if(NOT is_delete) AS batch_rows"), F.count("reason").alias("offenders"))
+    batches = judged.groupBy(*BATCH).agg(
+        F.expr("count_if(NOT is_delete) AS batch_rows"), F.count("reason").alias("offenders")
+    )
     rows = materialize(hot_key_join(judged, batches, BATCH, spread_by="stage_id"))
     warehouse = Warehouse(spark, out_dir)
-    warehouse.save_all(passed=rows.where("offenders = 0").select(staged.columns), quarantine=rows.where("offenders > 0"))
-    return rows.where("reason IS NOT NULL").select("stage_id", "batch_no", "site_id", "local_ts", "reason", "batch_rows")
+    warehouse.save_all(
+        passed=rows.where("offenders = 0").select(staged.columns), quarantine=rows.where("offenders > 0")
+    )
+    return rows.where("reason IS NOT NULL").select(
+        "stage_id", "batch_no", "site_id", "local_ts", "reason", "batch_rows"
+    )
 
 
 def unknown_material_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,7 +69,7 @@ def unknown_material_codes(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     data = PlantData(spark, data_dir)
     is_material_row = F.col("table_name").isin(*MATERIAL_TABLES) & F.expr("NOT is_delete AND row_key IS NOT NULL")
-    staged = data["staged_rows"].where(is_material_row).dropDuplicates(["stage_id"])
+    staged = delivered_once(data["staged_rows"].where(is_material_row))
     rows = materialize(check_codes(staged, data["materials"], "row_key"))
     is_refused = (F.col("code_status") != "active") & has_active_code(data["materials"])
     refused = rows.where(is_refused)
@@ -94,7 +100,7 @@ def upsert_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def strict_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """As :func:`upsert_merge`, but a batch that names a key twice is quarantined whole. Returns each batch's outcome."""
+    """Merge the batches that name no key twice, quarantine the others whole, and return each batch's outcome."""
     data, warehouse = PlantData(spark, data_dir), Warehouse(spark, out_dir)
     stored_keys = _current_rows(data, warehouse, LIVE_TARGET).select(*ROW_KEY).distinct()
     rows = materialize(loadable_rows(data["staged_rows"]))
@@ -150,45 +156,64 @@ def delete_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def conform_to_target(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cut staged rows to the columns that each target has, and show per batch what is kept and lost."""
     data, warehouse = PlantData(spark, data_dir), Warehouse(spark, out_dir)
-    staged = data["staged_rows"].where("NOT is_delete").dropDuplicates(["stage_id"])
+    staged = delivered_once(data["staged_rows"].where("NOT is_delete"))
     fitted = materialize(fit_to_targets(staged, target_columns(data["stored_rows"]), spread_by="stage_id"))
-    warehouse.save_all(**{
-        f"conformed/{target}": fitted.where(F.col("has_table") & (F.col("target_name") == target)).select(staged.columns)
-        for target in warehouse.targets
-    })
+
+    def write(target: str) -> None:
+        own = fitted.where("has_table").where(F.col("target_name") == target)
+        warehouse.save(own.select(staged.columns), f"conformed/{target}")
+
+    warehouse.write_targets(write)
+
     fields = fitted.selectExpr(
-        "target_name", *BATCH, "has_table", "size(payload) AS kept", "posexplode_outer(concat(payload, dropped)) AS (place, entry)"
+        "target_name", *BATCH, "has_table",
+        "size(payload) AS kept",
+        "posexplode_outer(concat(payload, dropped)) AS (place, entry)",
     )
     is_kept, name = F.col("place") < F.col("kept"), F.col("entry.field_name")
-    return fields.groupBy("target_name", *BATCH).agg(
-        F.when(~F.bool_or("has_table"), "unknown_table").when(F.bool_or(~is_kept), "trimmed").otherwise("complete").alias("outcome"),
+    outcome = F.when(~F.col("has_table"), "unknown_table").when(F.bool_or(~is_kept), "trimmed").otherwise("complete")
+    return fields.groupBy("target_name", *BATCH, "has_table").agg(
+        outcome.alias("outcome"),
         sorted_list(F.when(is_kept, name), ",").alias("kept_fields"),
         sorted_list(F.when(~is_kept, name), ",").alias("dropped_fields"),
         F.count(F.when(~is_kept, F.col("entry.amount"))).alias("lost_values"),
-    )
+    ).drop("has_table")
 
 
 def write_all_targets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge all batches into every target. A target that lacks a batch's table fails that batch and nothing else."""
+    """Merge all batches into every target. A target that lacks a batch's table fails that batch and nothing else.
+
+    A target that cannot be written fails all batches. That error is raised after the failures have been saved.
+    """
     data, warehouse = PlantData(spark, data_dir), Warehouse(spark, out_dir)
     columns = materialize(target_columns(data["stored_rows"]))
     rows = materialize(loadable_rows(data["staged_rows"]))
     changes = fit_to_targets(materialize(net_changes(rows)), columns, spread_by="date_time").where("has_table")
 
     def write(target: str) -> None:
-        own = changes.where(F.col("target_name") == target).select(*ROW_KEY, "date_time", "payload")
-        _merge(data, warehouse, target, own, upsert_rows)
-
-    warehouse.write_targets(write)
-
-    owners = columns.groupBy("table_name").agg(F.collect_list("target_name").alias("owners"))
-    batches = rows.groupBy(*BATCH).agg(F.count_distinct("row_key", "key_time").alias("keys")).join(owners, "table_name", "left")
-    failed = F.array_except(F.lit(sorted(warehouse.targets)), F.coalesce("owners", F.array()))
-    outcomes = materialize(batches.withColumn("failed", failed).selectExpr(
+        _merge(data, warehouse, target, changes.where(F.col("target_name") == target), upsert_rows)
+
+    def report(unreachable: Iterable[str]) -> DataFrame:
+        written = columns.where(~F.col("target_name").isin(list(unreachable)))
+        outcomes = materialize(_batch_outcomes(rows, written, warehouse.targets))
+        warehouse.save(outcomes.where("NOT committed"), "failures")
+        return outcomes
+
+    try:
+        warehouse.write_targets(write)
+    except PartialFailure as error:
+        report(error.failures)
+        raise
+    return report([])
+
+
+def _batch_outcomes(rows: DataFrame, written_tables: DataFrame, targets: Sequence[str]) -> DataFrame:
+    takers = written_tables.groupBy("table_name").agg(F.collect_list("target_name").alias("takers"))
+    batches = rows.groupBy(*BATCH).agg(F.count_distinct("row_key", "key_time").alias("keys"))
+    failed = F.array_except(F.lit(sorted(targets)), F.coalesce("takers", F.array()))
+    return salted_join(batches, takers, ["table_name"], spread_by="batch_no", how="left").select(
         *BATCH,
-        *(f"CASE WHEN NOT array_contains(failed, '{target}') THEN keys END AS {target}_rows" for target in warehouse.targets),
-        "nullif(array_join(failed, ','), '') AS failed_targets",
-        "size(failed) = 0 AS committed",
-    ))
-    warehouse.save(outcomes.where("NOT committed"), "failures")
-    return outcomes
+        *(F.when(F.array_contains("takers", target), F.col("keys")).alias(f"{target}_rows") for target in targets),
+        F.nullif(F.array_join(failed, ","), F.lit("")).alias("failed_targets"),
+        (F.size(failed) == 0).alias("committed"),
+    )

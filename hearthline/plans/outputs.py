@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import local_day, to_instant, to_local
-from hearthline.operators.batches import live_rows
+from hearthline.operators.batches import delivered_once, live_rows
 from hearthline.operators.merge import union_all
 from hearthline.operators.ordered import Series, rank_rows
 from hearthline.runtime import collect_settings, materialize, run_together, scratch_scope
@@ -39,7 +39,9 @@ def report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
         export_by_day(wide, path, ["line_no"])
         values = [F.col("`{}`".format(name.replace("`", "``"))) for name in wide.columns[len(_LINE):]]
         return read_export(spark, path, wide.schema).select(
-            F.lit(table).alias("table_name"), *_LINE, F.array_compact(F.array(*values).cast("array<double>")).alias("values")
+            F.lit(table).alias("table_name"),
+            *_LINE,
+            F.array_compact(F.array(*values).cast("array<double>")).alias("values"),
         )
 
     with scratch_scope(spark):
@@ -60,7 +62,7 @@ def report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def metric_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store staged rows as points tagged with site and key, count skipped values, and return the points by field."""
-    staged = PlantData(spark, data_dir)["staged_rows"].where("NOT is_delete").dropDuplicates(["stage_id"])
+    staged = delivered_once(PlantData(spark, data_dir)["staged_rows"].where("NOT is_delete"))
     measurement, instant = F.col("table_name"), to_instant("local_ts")
     points = to_points(staged, measurement, instant, {"site": F.col("site_id"), "key": F.col("row_key")})
     written = Warehouse(spark, out_dir).save_all(
@@ -68,7 +70,10 @@ def metric_points(spark: SparkSession, data_dir: str, out_dir: str | None = None
         value_counts=count_point_values(staged, measurement, instant),
     )
     return written["points"].selectExpr("*", "explode(fields) AS (field_name, amount)").selectExpr(
-        "stage_id", "field_name", "measurement", "point_time", "tags['site'] AS site_tag", "tags['key'] AS key_tag", "amount"
+        "stage_id", "field_name", "measurement", "point_time",
+        "tags['site'] AS site_tag",
+        "tags['key'] AS key_tag",
+        "amount",
     )
 
 

@@ -63,7 +63,10 @@ def standardize_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("num").alias("num"), F.count("*").alias("occurrences")
     )
     text = F.col("clock_text")
-    read = spellings.withColumns({"lenient_seconds": lenient_clock(text), "strict_seconds": strict_clock(text, F.col("num"))})
+    read = spellings.withColumns({
+        "lenient_seconds": lenient_clock(text),
+        "strict_seconds": strict_clock(text, F.col("num")),
+    })
     return read.selectExpr(
         "feed", "kind", "clock_text", "lenient_seconds", "strict_seconds",
         "coalesce(lenient_seconds = strict_seconds, false) AS agree", "occurrences",
@@ -92,7 +95,9 @@ def measure_cell_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts)
     )
     return sums.selectExpr(
-        "site_id", "feed", "field_name", "total", "positives", "zeros", "negatives", "total - filled AS blanks", "rescued",
+        "site_id", "feed", "field_name", "total", "positives", "zeros", "negatives",
+        "total - filled AS blanks",
+        "rescued",
         "filled - positives - zeros - negatives - rescued AS junk",
     )
 
@@ -108,7 +113,10 @@ def rm_row_quality(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     sheet = ["file_id", "spec_id", "site_id"]
     return union_all([layouts.select(*sheet), rows]).groupBy(*sheet).agg(
         F.count("verdict").alias("data_rows"),
-        *(F.expr(f"count_if(verdict = '{verdict}') AS {verdict}") for verdict in ("bad_date", "bad_shift", "marked", "kept")),
+        *(
+            F.expr(f"count_if(verdict = '{verdict}') AS {verdict}")
+            for verdict in ("bad_date", "bad_shift", "marked", "kept")
+        ),
         F.expr("""count_if(verdict = 'kept')
             - count(DISTINCT CASE WHEN verdict = 'kept' THEN sheet_date END, shift_hour) AS collapsed"""),
     )

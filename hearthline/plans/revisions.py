@@ -31,7 +31,9 @@ def sinter_corrections(spark: SparkSession, data_dir: str, out_dir: str | None =
         samples = materialize(sinter.latest_samples(sinter_samples(data)))
         labelled = label_streaks(samples, Series.in_time(sinter.HALF_SHIFT, *SAVE_ORDER), "fingerprint")
         changes = labelled.where("streak_row = 1").selectExpr(
-            *sinter.HALF_SHIFT, "int(streak_no) AS change_no", "if(streak_no = 1, 'event', 'correction') AS change_kind",
+            *sinter.HALF_SHIFT,
+            "int(streak_no) AS change_no",
+            "if(streak_no = 1, 'event', 'correction') AS change_kind",
             "file_id", "row_no", *sinter.MEASURES, "fingerprint",
         )
         log = warehouse.save(changes, "sinter_changes")

@@ -103,7 +103,8 @@ def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], Result]])
     """
     with ThreadPoolExecutor(MAX_PARALLEL_STEPS) as pool:
         outcomes = {
-            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for name, step in steps.items()
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for name, step in steps.items()
         }
     failures = {name: outcome.exception() for name, outcome in outcomes.items() if outcome.exception()}
     if failures:

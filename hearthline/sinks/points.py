@@ -27,7 +27,9 @@ def to_points(rows: DataFrame, measurement: Column, instant: Column, tags: Mappi
 
 def table_points(rows: DataFrame, table: Table) -> DataFrame:
     """A feed table's rows as points: its keys are the tags, and its floating-point columns the fields."""
-    measures = ", ".join(f"('{name}' AS field_name, `{name}` AS amount)" for name, kind in rows.dtypes if kind == "double")
+    measures = ", ".join(
+        f"('{name}' AS field_name, `{name}` AS amount)" for name, kind in rows.dtypes if kind == "double"
+    )
     instant = F.col(table.time) if dict(rows.dtypes)[table.time] == "timestamp" else to_instant(table.time)
     tags = {key: F.col(key) for key in table.keys if key != table.time}
     points = to_points(rows.withColumn("payload", F.expr(f"array({measures})")), F.lit(table.name), instant, tags)

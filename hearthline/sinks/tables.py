@@ -87,7 +87,7 @@ class KeyedTable:
         updates = merge.conform(updates, self._current().schema, self.keys)
 
         def apply(stored: DataFrame) -> DataFrame:
-            kept = stored if deletes is None else merge.delete_keys(stored, deletes, self.keys)
+            kept = stored if deletes is None else merge.delete_keys(stored, deletes, self.keys, version)
             return merge.upsert(kept, updates, self.keys, version)
 
         self.rewrite(updates if deletes is None else merge.union_all([updates, deletes]), apply)

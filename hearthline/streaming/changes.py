@@ -17,7 +17,9 @@ CHANGE_LOG = Table("change_log", ["stage_id"], "date_time")
 KEYLESS_CHANGES = Table("keyless_changes", ["stage_id"], "date_time")
 
 
-def merge_changes_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def merge_changes_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the live rows merged with every staged change, in batch order however they arrive; returned by field.
 
     A late row can undo what a later-numbered row had done, so changes are logged by id and each key that a

@@ -17,7 +17,9 @@ _COUNTERS = {"OK": "ok_checks", "MISSING": "missing_checks", "ERROR": "error_che
 _RUN_ORDER = ["checked_at", "run_id"]
 
 
-def freshness_board_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def freshness_board_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """A board of each site's tables in each target: the last check's result, and how all checks have turned out."""
     data, warehouse = PlantData(spark, data_dir), Warehouse(spark, out_dir)
     board = warehouse.table(FRESHNESS_BOARD)
@@ -62,6 +64,8 @@ def furnace_state_stream(
         F.expr("count_if(status = 'SHUTDOWN' AND NOT was_down) AS shutdowns"),
     )
     return furnaces.selectExpr(
-        "site_id", "last.status", "last.observation AS last_observation", "last.checked_at AS updated_at", "last.streak",
-        "shutdowns", "last.notified",
+        "site_id", "last.status",
+        "last.observation AS last_observation",
+        "last.checked_at AS updated_at",
+        "last.streak", "shutdowns", "last.notified",
     )

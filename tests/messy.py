@@ -22,8 +22,21 @@ ODD_NUMBERS = [
 BAD_DATES = ["31-02-2026", "1-1-0000", "2026-13-01", "2026-3-29", "29-03-2026 24:00", "29-03-2026 7:05:60", "x", 46110]
 CLOCKS = [
     1.4, 1.045, 1.995, 9.75, 24.3, 7, 0, 0.1, -1.5, 0.96875, 0.9999999, 23.45, "1.4", "9.456", "0.10", "7.", "9.30..",
-    "9.30.x", "9:5", "9:05:7", "23:59:60", "007", "9;30", "25:70", "13.20 to 23.20", "at 123:45", "1.2.3", time(23, 5, 9),
-    datetime(2026, 3, 29, 8, 30), "29.03.2026 9:15", "31.02.2026 10:15", "late",
+    "9.30.x",
+    "9:5",
+    "9:05:7",
+    "23:59:60",
+    "007",
+    "9;30",
+    "25:70",
+    "13.20 to 23.20",
+    "at 123:45",
+    "1.2.3",
+    time(23, 5, 9),
+    datetime(2026, 3, 29, 8, 30),
+    "29.03.2026 9:15",
+    "31.02.2026 10:15",
+    "late",
 ]
 SHIFTS = ["A", "A", "A", "b", "C", "c-2", " A - 2", "B/1", "a_1", "C\xa01", "A--2", "A-3", "AVG", "G", 1]
 SIEVE_HEADERS = [
@@ -32,12 +45,26 @@ SIEVE_HEADERS = [
 ]
 HOPPER_CODES = ["ore_1", "ore_1", " ORE_1\xa0", "online", "pci_1", "pci", "coke_1", "sinter_2", "scrap_1", "", None]
 METADATA = [
-    None, "", "{}", " { } ", '{"attempt": "1", "attempt": "2"}', '{"run_date": "2026-04-01", "a": ""}', '{"attempt": 3}',
-    '{"error": null}', '{"a": {"b": "c"}}', '[{"a": "b"}]', "{'a': 'b'}", '{"a": "b"} x', '{"a": "b",}', '{"note": "cut',
+    None,
+    "",
+    "{}",
+    " { } ",
+    '{"attempt": "1", "attempt": "2"}',
+    '{"run_date": "2026-04-01", "a": ""}',
+    '{"attempt": 3}',
+    '{"error": null}',
+    '{"a": {"b": "c"}}',
+    '[{"a": "b"}]',
+    "{'a': 'b'}",
+    '{"a": "b"} x',
+    '{"a": "b",}',
+    '{"note": "cut',
     '{"error": "%s"}' % ('\\u00e9\\n\\"\N{GRINNING FACE}' * 3000),
 ]
 FIELDS = {
-    "charge_data": ["charge_no", "sinter_3_mt", "ore_1_mt", "pellet_1_mt", "coke_1_mt", "nut_coke_1_mt", "ore_mt", "coke_mt"],
+    "charge_data": [
+        "charge_no", "sinter_3_mt", "ore_1_mt", "pellet_1_mt", "coke_1_mt", "nut_coke_1_mt", "ore_mt", "coke_mt"
+    ],
     "dpr_data": ["sinter_3_mt", "ore_1_mt", "coke_1_mt", "nut_coke_2_mt", "pci_mt", "total_hot_metal_mt"],
     "hot_metal_slag_analysis": ["chem_pct_si", "chem_pct_c"],
     "fuel_chemistry": ["ash", "ASH", "site_id", "a.b `c`"],
@@ -91,7 +118,9 @@ class Mess:
             "lab_sample_id": ["L1", "nat", 7],
             "remarks": ["stop", " - ", "", *["fine"] * 9],
         }
-        return self.date() if field == "date" else self.mostly(pools[field], NO_VALUE, 0.05) if field in pools else self.number()
+        if field in pools:
+            return self.mostly(pools[field], NO_VALUE, 0.05)
+        return self.date() if field == "date" else self.number()
 
     def table(self, spec):
         """A header made from the spec's rules, some of them missing or doubled, above rows of values."""
@@ -118,19 +147,33 @@ class Mess:
     def production(self, spec):
         labels = [rule["label_text"] for rule in self.rules[spec["spec_id"]]][::4] + ["Coke Belt Coke", "Total", "???"]
         dates = [None] * 6 + [self.date(month_first=True) for _ in range(7)]
-        lines = [self.mostly([self.respell(label)], [self.misspell(label)], 0.3) for label in self.random.choices(labels, k=12)]
-        return [[], [], [], [], dates, *([None, x, *[None] * 4, "MT", *(self.number() for _ in range(6))] for x in lines)]
+        lines = [
+            self.mostly([self.respell(label)], [self.misspell(label)], 0.3)
+            for label in self.random.choices(labels, k=12)
+        ]
+        return [
+            [], [], [], [], dates, *([None, x, *[None] * 4, "MT", *(self.number() for _ in range(6))] for x in lines)
+        ]
 
     def yard(self, spec):
         labels = [rule["label_text"] for rule in self.rules[spec["spec_id"]] if rule["label_text"]][7:]
         labels += ["Run of mine, HALVESSA", "Halvessa run of the mine", "Coke (bought)", "Bought nut coke", "Sub Total"]
         lines = [
-            [self.mostly([self.respell(x)], [self.misspell(self.misspell(x)), self.misspell(x), 5, None]), 1, self.number()]
+            [
+                self.mostly([self.respell(x)], [self.misspell(self.misspell(x)), self.misspell(x), 5, None]),
+                1,
+                self.number(),
+            ]
             for x in self.random.choices(labels, k=12)
         ]
         lines.insert(self.pick([0, 8, 12, 12]), [None, "Sinter  PLANT"])
         title = [["Stock", self.pick([datetime(1970, 1, 1), "x"]), self.date()], [self.date()]][:self.pick([0, 2, 2])]
-        header = [self.respell("Particulars"), "Book", self.mostly([self.respell("Physical Stock")], ["Stock"]), "physical stock"]
+        header = [
+            self.respell("Particulars"),
+            "Book",
+            self.mostly([self.respell("Physical Stock")], ["Stock"]),
+            "physical stock",
+        ]
         return [*title, *[[]] * self.pick([0, 0, 17, 18]), header, *lines]
 
     def sinter_stock(self):
@@ -139,29 +182,42 @@ class Mess:
         return [*[[]] * self.pick([2, 4]), days, *[[]] * self.mostly([1], [74, 75]), stock, ["STOCK QTY", 9, 9]]
 
     def charge(self, day):
-        labels = ["datetime", "Charge No", "HOPPER_1_SP", "Hopper 01  ACT", "HOPPER_1_ACT", "HOPPER_20_ACT", "HOPPER_0_ACT"]
+        labels = [
+            "datetime", "Charge No", "HOPPER_1_SP", "Hopper 01  ACT", "HOPPER_1_ACT", "HOPPER_20_ACT", "HOPPER_0_ACT"
+        ]
         labels += [f"HOPPER_{hopper}_ACT" for hopper in (2, 3, 10, 19)]
         moments = [midnight(day) + timedelta(hours=hours) for hours in (-1, 0, 3, 7, 7.5, 11, 23, 24)]
         moments += [f"{day.month}/{day.day}/26 8:00", "soon"]
-        rows = [[self.pick(moments), self.pick([1, 2.5, 0, "7"]), *(self.number() for _ in labels[2:])] for _ in range(9)]
+        rows = [
+            [self.pick(moments), self.pick([1, 2.5, 0, "7"]), *(self.number() for _ in labels[2:])] for _ in range(9)
+        ]
         return [["Hopper weights"], *[[]] * self.mostly([0], [48, 49]), labels, *rows]
 
     def sheets(self, source, day):
         specs = self.specs[source]
         if len(specs) > 5:
-            specs = [s for s in specs if s["material_code"] in ("coke_1", "ore_9", "sinter_3", "dust_1") or self.chance(0.05)]
+            specs = [
+                s for s in specs if s["material_code"] in ("coke_1", "ore_9", "sinter_3", "dust_1") or self.chance(0.05)
+            ]
         for spec in specs:
             if spec["pick"] == "name":
-                yield from ((self.respell(spec["sheet_name"]), self.table(spec)) for _ in range(self.mostly([1], [0, 2], 0.3)))
+                yield from (
+                    (self.respell(spec["sheet_name"]), self.table(spec)) for _ in range(self.mostly([1], [0, 2], 0.3))
+                )
             elif spec["pick"] == "glob":
-                yield self.pick(["Nut Coke Prod.", "Coke (Production)", "NUT-COKE", "P.C.I.", "pci nut coke"]), self.table(spec)
+                yield (
+                    self.pick(["Nut Coke Prod.", "Coke (Production)", "NUT-COKE", "P.C.I.", "pci nut coke"]),
+                    self.table(spec),
+                )
             elif spec["pick"] == "hint":
                 yield from ((name, self.charge(day)) for name in self.random.sample(["Cover", "Log", "fresh"], 2))
             elif spec["pick"] == "day":
                 names = [f"{day:%d.%m}" for day in DAYS] + ["29.02", "1.4", "01.04\n"]
                 yield from ((name, self.yard(spec)) for name in self.random.sample(names, 3))
             else:
-                build = {"production": self.production, "sinter_stock": lambda _: self.sinter_stock()}.get(source, self.table)
+                build = {"production": self.production, "sinter_stock": lambda _: self.sinter_stock()}.get(
+                    source, self.table
+                )
                 names = ["Mar'26", "MARCH-2026", "Apr 26", "april2026", "Apr 26 (2)", "Summary"]
                 yield from ((name, build(spec)) for name in self.random.sample(names, self.pick([1, 3])))
 
@@ -169,11 +225,16 @@ class Mess:
         spec = self.specs[source][0]
         tag = spec["file_tag"]
         suffixes = {
-            "charge": [f"_{day.day}_{day.month}_2026", f"-{day.day}-{day.month}-2026", f"_0{day.day}_{day.month}_20261"],
+            "charge": [
+                f"_{day.day}_{day.month}_2026", f"-{day.day}-{day.month}-2026", f"_0{day.day}_{day.month}_20261"
+            ],
             "ash": [" 25-26", " 26-27", "_26_27 v2", " 26-270"],
         }.get(source, ["", " v2"])
-        spellings = [tag.lower().replace(" ", "-"), tag.replace("&", "&amp;amp;"), tag.replace(" ", "&amp;nbsp;"), "~$" + tag]
-        name = self.mostly([tag], spellings, 0.3) + self.pick(suffixes) + self.mostly([".xlsx"], [".XLSB", ".xlsx.part"])
+        spellings = [
+            tag.lower().replace(" ", "-"), tag.replace("&", "&amp;amp;"), tag.replace(" ", "&amp;nbsp;"), "~$" + tag
+        ]
+        name = self.mostly([tag], spellings, 0.3) + self.pick(suffixes)
+        name += self.mostly([".xlsx"], [".XLSB", ".xlsx.part"])
         return dict(folder=spec["folder"], file_name=name, file_path=f"{spec['folder']}/{name}",
                     mtime=self.pick([None, 0, 1_775_000_000]), size_bytes=self.mostly([10], [None, 20]))
 
@@ -193,7 +254,9 @@ class Mess:
                 for seconds in self.random.sample([0, 5, 9.999999, 10, 15, 20, 60], 4):
                     poll = at + timedelta(seconds=seconds)
                     for file in (file for listed in files.values() for file in listed if self.chance(0.95)):
-                        listings[site, poll, file["file_path"]] = dict(file, site_id=site, poll_ts=poll, is_dir=self.chance(0.02))
+                        listings[site, poll, file["file_path"]] = dict(
+                            file, site_id=site, poll_ts=poll, is_dir=self.chance(0.02)
+                        )
         return shelf, self.with_copies(list(listings.values()))
 
     def with_copies(self, rows):
@@ -217,13 +280,18 @@ class Mess:
                 yield row
             if self.chance(0.7) and "strength" not in row["table_name"]:
                 fields = [dict(entry, amount=self.mostly([entry["amount"]], [None, 2.0])) for entry in row["payload"]]
-                yield dict(row, row_id=-1 - row_id, target_name="edge", payload=[f for f in fields if f["field_name"] != "p"])
+                yield dict(
+                    row, row_id=-1 - row_id, target_name="edge", payload=[f for f in fields if f["field_name"] != "p"]
+                )
 
     def staged_rows(self):
         for stage_id in range(600):
             local = self.instant() + OFFSET + timedelta(microseconds=self.chance(0.05))
-            row = dict(self.keyed_row(), stage_id=stage_id, batch_no=self.random.randrange(4), is_delete=self.chance(0.15))
-            yield row | {"local_ts": local} | self.mostly([{}], [{"local_ts": None}, {"row_key": None}, {"table_name": "trial"}])
+            row = dict(
+                self.keyed_row(), stage_id=stage_id, batch_no=self.random.randrange(4), is_delete=self.chance(0.15)
+            )
+            flaw = self.mostly([{}], [{"local_ts": None}, {"row_key": None}, {"table_name": "trial"}])
+            yield row | {"local_ts": local} | flaw
 
     def batch_events(self):
         for event_id in range(300):
@@ -238,9 +306,15 @@ class Mess:
     def check_runs(self):
         for run_id in range(500):
             delay = timedelta(hours=self.pick([0, 0, 1, 2, 2, 3, 4, 13]), minutes=self.pick([0, 5, 59]))
-            yield dict(run_id=run_id, site_id=self.pick([*SITES, 4]), checked_at=self.instant() + delay,
-                       is_manual=self.chance(0.1), mail_ok=self.chance(0.4),
-                       edge_error=self.mostly([None], ["refused", ""], 0.05), cloud_error=self.mostly([None], ["timeout"], 0.05))
+            yield dict(
+                run_id=run_id,
+                site_id=self.pick([*SITES, 4]),
+                checked_at=self.instant() + delay,
+                is_manual=self.chance(0.1),
+                mail_ok=self.chance(0.4),
+                edge_error=self.mostly([None], ["refused", ""], 0.05),
+                cloud_error=self.mostly([None], ["timeout"], 0.05),
+            )
 
     def hopper_history(self):
         for snapshot_id in range(24):

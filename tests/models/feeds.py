@@ -28,7 +28,11 @@ def rm_rows(sheet):
         day = dated.ts.date() if dated and dated.ts else v.parse_strict_date(text(dated))
         shift = (text(cells.get("shift")) or " ")[0].upper()
         texts = [text(cell).upper() for cell in sheet.cells(row) if text(cell) is not None]
-        failures = {"bad_date": not day, "bad_shift": shift not in ("A", "B", "C"), "marked": {"STOP", "-", ""} & {*texts}}
+        failures = {
+            "bad_date": not day,
+            "bad_shift": shift not in ("A", "B", "C"),
+            "marked": {"STOP", "-", ""} & {*texts},
+        }
         status = (text(cells.get("status")) or "").upper()
         side = None if "status" not in columns else "ON" if "ONLINE" in status or "INHOUSE" in status else "OFF"
         verdict = first(name for name, failed in failures.items() if failed) or "kept"
@@ -97,7 +101,9 @@ def sinter_samples(tables):
                 slot = int(shift[2] or {"bf1_bunker": 1, "bf2_bunker": 2}[sheet.book.source_name])
                 anchor = v.shift_start(day, shift[1]) + timedelta(hours=4 * (slot - 1))
                 event, origin = _sinter_event(sheet, row, day, shift[1])
-                samples.append(SimpleNamespace(sheet=sheet, row=row, anchor=anchor, event=event, origin=origin, values=values))
+                samples.append(
+                    SimpleNamespace(sheet=sheet, row=row, anchor=anchor, event=event, origin=origin, values=values)
+                )
     return samples
 
 
@@ -229,7 +235,8 @@ def material_strength_load(tables):
     known, stored = {v.trim(row.material_code or "").lower() for row in tables.materials}, {}
     for sheet in sorted(sheets(tables, "strength"), key=lambda s: (s.book.fetched_at, s.book.file_id, s.idx)):
         spec, site = sheet.spec, sheet.book.site_id
-        if spec.material_code.lower() in known and all(sheet.rule_column(rule, spec.header_row) for rule in sheet.rules):
+        is_in_place = all(sheet.rule_column(rule, spec.header_row) for rule in sheet.rules)
+        if is_in_place and spec.material_code.lower() in known:
             for row in sheet.data_rows(spec.header_row):
                 cells = sheet.record(row, {rule.field_name: rule.col_no for rule in sheet.rules})
                 values = {f"property_{n}": number(cells[f"property_{n}"]) for n in (1, 2, 3, 4)}
@@ -302,7 +309,8 @@ def material_stock_load(tables):
         site = yard.sheet.book.site_id
         times[site, yard.sheet.period] = yard.date_time
         counted = [line for line in yard.lines if line[2] is not None]
-        for code, lines in grouped(counted, lambda x: map_label(tables, yard.sheet.rules, x[1])["material_code"]).items():
+        by_code = grouped(counted, lambda line: map_label(tables, yard.sheet.rules, line[1])["material_code"])
+        for code, lines in by_code.items():
             if code:
                 stored[site, code, yard.date_time] = float(sum(v.exact(line[2]) for line in lines))
     for day in sinter_stock_lookup(tables):

@@ -52,7 +52,9 @@ def header_discovery(tables):
 def sheet_records(tables):
     for sheet in sheets(tables, "rm", "sinter", "dust_chemical", "fines"):
         spec, names, seen = sheet.spec, {}, Counter()
-        edge, rows = feeds.fines_extent(sheet) if spec.feed == "fines" else (spec.last_col, sheet.data_rows(spec.header_row))
+        edge, rows = spec.last_col, sheet.data_rows(spec.header_row)
+        if spec.feed == "fines":
+            edge, rows = feeds.fines_extent(sheet)
         for col in range(spec.first_col, edge + 1):
             name = text(sheet.cell(spec.header_row, col)) or f"UNNAMED_{col}"
             seen[name] += 1
@@ -68,11 +70,15 @@ def header_mapping_report(tables):
         spec, is_metal = sheet.spec, sheet.spec.feed == "hot_metal"
         columns = feeds.hot_metal_columns(sheet) if is_metal else sheet.columns(spec.header_row)
         fields = {col: field for field, col in columns.items()}
-        fields |= {sheet.rule_column(r, spec.header_row): "event_time" for r in sheet.rules if r.field_name == "event_time"}
+        fields |= {
+            sheet.rule_column(r, spec.header_row): "event_time" for r in sheet.rules if r.field_name == "event_time"
+        }
         for col in range(spec.first_col, spec.last_col + 1):
             parts = [text(sheet.cell(row, col)) for row in ((4, 5) if is_metal else (spec.header_row,))]
             if header := " | ".join(filter(None, parts)):
-                seen.append((sheet.book.site_id, spec.feed, header, fields.get(col, "(unmapped)"), sheet.book.fetched_at))
+                seen.append(
+                    (sheet.book.site_id, spec.feed, header, fields.get(col, "(unmapped)"), sheet.book.fetched_at)
+                )
     for (site, feed, header, field), rows in grouped(seen, lambda row: row[:4]).items():
         yield dict(site_id=site, feed=feed, header_text=header, field_name=field, occurrences=len(rows),
                    first_seen=min(rows)[4], last_seen=max(rows)[4])
@@ -89,7 +95,9 @@ def layout_mismatches(tables):
 
 
 def sieve_header_classes(tables):
-    headers = Counter(text(c) for s in sheets(tables, "fines") for c in s.cells(s.spec.header_row, s.spec.last_col + 20))
+    headers = Counter(
+        text(c) for s in sheets(tables, "fines") for c in s.cells(s.spec.header_row, s.spec.last_col + 20)
+    )
     return [dict(header_text=h, sieve_class=feeds.sieve_class(h), occurrences=n) for h, n in headers.items() if h]
 
 
@@ -110,7 +118,11 @@ def production_token_match(tables):
     )
     for (site, label), occurrences in labels.items():
         scores = [
-            (v.words(rule.label_text) == label.split(), len({*v.words(rule.label_text)} & {*label.split()}), rule.field_name)
+            (
+                v.words(rule.label_text) == label.split(),
+                len({*v.words(rule.label_text)} & {*label.split()}),
+                rule.field_name,
+            )
             for rule in found[0].rules
         ]
         is_exact, shared, field = max(scores, key=lambda score: score[:2])
@@ -146,12 +158,21 @@ def sinter_corrections(tables):
 
 def sinter_state_stream(tables):
     for (site, source, anchor), samples in feeds.sinter_history(tables).items():
-        yield dict(site_id=site, source_name=source, anchor=anchor, file_id=samples[-1].sheet.book.file_id,
-                   sightings=len(samples), variants=len({tuple(s.values.values()) for s in samples}), **samples[-1].values)
+        yield dict(
+            site_id=site,
+            source_name=source,
+            anchor=anchor,
+            file_id=samples[-1].sheet.book.file_id,
+            sightings=len(samples),
+            variants=len({tuple(s.values.values()) for s in samples}),
+            **samples[-1].values,
+        )
 
 
 def stock_label_mapping(tables):
-    lines = [(yard.sheet, label, stock) for yard in feeds.yard_sheets(tables) for _, label, stock in yard.lines if label]
+    lines = [
+        (yard.sheet, label, stock) for yard in feeds.yard_sheets(tables) for _, label, stock in yard.lines if label
+    ]
     for (site, label), group in grouped(lines, lambda line: (line[0].book.site_id, line[1])).items():
         yield dict(feeds.map_label(tables, group[0][0].rules, label), site_id=site, label_text=label,
                    line_count=len(group), blank_stock=sum(line[2] is None for line in group))
@@ -168,7 +189,9 @@ def stock_wide_report(tables):
             if stock is not None and (key := feeds.map_label(tables, yard.sheet.rules, label)["report_key"]):
                 totals[key] = (totals[key] or 0) + stock
         if v.any_value(totals):
-            yield dict(site_id=site, stock_day=day, date_time=yard.date_time if yard else v.midnight(day) - OFFSET, **totals)
+            yield dict(
+                site_id=site, stock_day=day, date_time=yard.date_time if yard else v.midnight(day) - OFFSET, **totals
+            )
 
 
 def charge_hopper_detail(tables):
@@ -224,8 +247,15 @@ def standardize_dates(tables):
     for (source, value), occurrences in texts.items():
         if v.moment_parts(value):
             day_first, month_first = v.parse_moment(value), v.parse_moment(value, month_first=True)
-            yield dict(source_name=source, date_text=value, day_first=day_first, month_first=month_first,
-                       strict_date=v.parse_strict_date(value), ambiguous=day_first != month_first, occurrences=occurrences)
+            yield dict(
+                source_name=source,
+                date_text=value,
+                day_first=day_first,
+                month_first=month_first,
+                strict_date=v.parse_strict_date(value),
+                ambiguous=day_first != month_first,
+                occurrences=occurrences,
+            )
 
 
 def standardize_clocks(tables):
@@ -270,7 +300,8 @@ def rm_row_quality(tables):
 
 
 def duplicate_cast_numbers(tables):
-    for (file_id, cast_no), entries in grouped(feeds.cast_entries(tables), lambda e: (e.book.file_id, e.row["cast_no"])).items():
+    casts = grouped(feeds.cast_entries(tables), lambda entry: (entry.book.file_id, entry.row["cast_no"]))
+    for (file_id, cast_no), entries in casts.items():
         times = [entry.row["date_time"] for entry in entries]
         if len(entries) > 1:
             yield dict(file_id=file_id, cast_no=cast_no, site_id=entries[0].book.site_id, entries=len(entries),

@@ -101,7 +101,9 @@ def all_sheets(tables):
                 for idx, name, grid in tabs:
                     if outcome := test(idx, name):
                         period = outcome if isinstance(outcome, date) else None
-                        chosen.setdefault(period, Sheet(book, spec, rules[spec.spec_id], idx, name, grid, found_by, period))
+                        chosen.setdefault(
+                            period, Sheet(book, spec, rules[spec.spec_id], idx, name, grid, found_by, period)
+                        )
             picked += chosen.values()
             if spec.pick == "glob":
                 taken |= {sheet.idx for sheet in chosen.values()}

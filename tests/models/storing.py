@@ -159,4 +159,6 @@ def clipped_control_limits(tables):
                if amount is not None and row.key[1] in chemistry]
     for (site, table, code, field), rows in grouped(amounts, lambda row: row[:4]).items():
         if len(rows) > 1:
-            yield dict(clip([row[4] for row in rows]), site_id=site, table_name=table, material_code=code, field_name=field)
+            yield dict(
+                clip([row[4] for row in rows]), site_id=site, table_name=table, material_code=code, field_name=field
+            )

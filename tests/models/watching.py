@@ -38,7 +38,10 @@ def sources(tables):
 
 
 def feed_sources(tables):
-    return {feed: sorted({s.source_name for s in specs}) for feed, specs in grouped(tables.sheet_specs, lambda s: s.feed).items()}
+    return {
+        feed: sorted({s.source_name for s in specs})
+        for feed, specs in grouped(tables.sheet_specs, lambda s: s.feed).items()
+    }
 
 
 def candidates(entries, spec):
@@ -119,7 +122,8 @@ def changed_sources(tables):
     for site, ((_, baseline), *polls) in site_polls(tables).items():
         for at, poll in polls:
             for source, seen in poll.items():
-                known = revision(first(b for b in books[site, source] if b.fetched_at <= at)) or baseline[source].revision
+                fetched = first(book for book in books[site, source] if book.fetched_at <= at)
+                known = revision(fetched) or baseline[source].revision
                 if seen.revision and seen.revision != known:
                     reasons = zip(("path", "mtime", "size"), known or (), seen.revision)
                     yield dict(revision_columns(seen.revision), site_id=site, poll_ts=at, source_name=source,
@@ -213,10 +217,16 @@ def outage_episodes(tables):
     for (site, episode_no), steps in grouped(replay_checker(tables), lambda s: (s.run.site_id, s.shutdowns)).items():
         if episode_no:
             down, end = [s.run for s in steps if s.is_down], first(s.run.checked_at for s in steps if not s.is_down)
-            yield dict(site_id=site, episode_no=episode_no, silent_since=steps[0].trigger[0].checked_at,
-                       detected_at=down[0].checked_at, confirmed_at=first(run.checked_at for run in down if run.mail_ok),
-                       recovered_at=end, runs_down=len(down),
-                       hours_down=end and (end - down[0].checked_at) / timedelta(hours=1))
+            yield dict(
+                site_id=site,
+                episode_no=episode_no,
+                silent_since=steps[0].trigger[0].checked_at,
+                detected_at=down[0].checked_at,
+                confirmed_at=first(run.checked_at for run in down if run.mail_ok),
+                recovered_at=end,
+                runs_down=len(down),
+                hours_down=end and (end - down[0].checked_at) / timedelta(hours=1),
+            )
 
 
 def furnace_state_stream(tables):

@@ -150,7 +150,9 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | Itera
         assert sorted(actual[0]) == sorted(expected[0])
     inexact = {name for row in actual for name, value in row.items() if isinstance(value, float)}
     columns = sorted((actual or expected or [{}])[0], key=inexact.__contains__)
-    left, right = (sorted(([row[name] for name in columns] for row in rows), key=_sort_key) for rows in (actual, expected))
+    left, right = (
+        sorted(([row[name] for name in columns] for row in rows), key=_sort_key) for rows in (actual, expected)
+    )
     for got, wanted in zip(left, right):
         assert all(map(_agree, got, wanted)), f"{columns}\n     got {got}\nexpected {wanted}"
     assert len(left) == len(right), f"{columns}: extra {left[len(right):][:3]}, missing {right[len(left):][:3]}"

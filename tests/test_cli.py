@@ -10,11 +10,14 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
     assert lines[::2] == list(available_jobs())
-    assert {"charge_burden_load", "furnace_state_stream"} <= set(lines) and all(line.endswith(".") for line in lines[1::2])
+    assert {"charge_burden_load", "furnace_state_stream"} <= set(lines)
+    assert all(line.endswith(".") for line in lines[1::2])
 
 
 def test_a_backfill_stores_its_summary_and_prints_where(spark, messy, tmp_path, capsys):
-    main(["backfill", "2026-03-29", "2026-04-01", "--feeds", "ash", "--data", str(messy.folder), "--out", str(tmp_path)])
+    main([
+        "backfill", "2026-03-29", "2026-04-01", "--feeds", "ash", "--data", str(messy.folder), "--out", str(tmp_path)
+    ])
     summary = spark.read.parquet(capsys.readouterr().out.strip())
     assert tuples_of(summary.select("table_name").distinct()) == [("ash_chemical_analysis",)]
 

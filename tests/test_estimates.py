@@ -23,7 +23,9 @@ def tables(request):
 
 
 def test_fingerprints_are_equal_exactly_when_the_measures_are(spark, tables):
-    actual, expected = rows_of(details.sinter_sample_times(spark, str(tables.folder))), list(inspection.sinter_sample_times(tables))
+    actual, expected = (
+        rows_of(details.sinter_sample_times(spark, str(tables.folder))), list(inspection.sinter_sample_times(tables))
+    )
     for rows in (actual, expected):
         rows.sort(key=lambda row: (row["file_id"], row["row_no"]))
     pairs = {(got.pop("fingerprint"), wanted.pop("measures")) for got, wanted in zip(actual, expected, strict=True)}
@@ -33,7 +35,12 @@ def test_fingerprints_are_equal_exactly_when_the_measures_are(spark, tables):
 
 
 def test_quantiles_lie_within_one_percent_of_their_rank(spark, tables):
-    amounts = [(row.key[1], *field) for row in storing.live_rows(tables) for field in row.fields.items() if field[1] is not None]
+    amounts = [
+        (row.key[1], *field)
+        for row in storing.live_rows(tables)
+        for field in row.fields.items()
+        if field[1] is not None
+    ]
     groups = grouped(amounts, lambda amount: amount[:2])
     ranges = rows_of(analysis.measure_quantiles_approx(spark, str(tables.folder)))
     assert len(ranges) == len(groups)
@@ -57,7 +64,9 @@ def test_column_profiles_are_exact_but_for_the_distinct_count(spark, tables):
         assert row["number_cells"] == sum(number(cell) is not None for cell in cells)
         assert row["date_cells"] == sum(cell.kind == "datetime" for cell in cells)
         assert row["max_length"] == max((len(cell.txt) for cell in cells if cell.txt), default=None)
-        assert row["distinct_values"] == pytest.approx(len({(c.kind, c.txt, c.num, c.ts) for c in cells}), rel=0.05, abs=3)
+        assert row["distinct_values"] == pytest.approx(
+            len({(c.kind, c.txt, c.num, c.ts) for c in cells}), rel=0.05, abs=3
+        )
 
 
 @pytest.mark.parametrize("max_values_in_task", [1, 20, 1000])
@@ -69,7 +78,9 @@ def test_clipping_in_tasks_and_in_passes_agrees_with_exact_arithmetic(spark, max
         "two": [1.0, -2.0],
     }
     rows = [dict(name=name, value=value) for name, values in (groups | {"single": [1.0]}).items() for value in values]
-    limits = clipped_limits(spark.createDataFrame(pa.Table.from_pylist(rows)), ["name"], max_values_in_task=max_values_in_task)
+    limits = clipped_limits(
+        spark.createDataFrame(pa.Table.from_pylist(rows)), ["name"], max_values_in_task=max_values_in_task
+    )
     assert_same_rows(limits, [dict(storing.clip(values), name=name) for name, values in groups.items()])
 
 
@@ -84,13 +95,23 @@ def test_label_families_follow_chains_and_read_long_labels_to_their_end(spark, t
 
 
 def test_the_forecast_scores_each_sites_latest_casts(spark, tables):
-    casts = [row for row in storing.live_rows(tables) if row.key[1] == storing.CASTS and row.fields.get("chem_pct_si") is not None]
+    casts = [
+        row
+        for row in storing.live_rows(tables)
+        if row.key[1] == storing.CASTS and row.fields.get("chem_pct_si") is not None
+    ]
     expected = []
     for site, rows in grouped(sorted(casts, key=lambda row: (row.date_time, row.key)), lambda row: row.key[0]).items():
         cut = len(rows) - 3 * len(rows) // 10
         baseline = np.mean([row.fields["chem_pct_si"] for row in rows[:cut]])
         expected += [
-            dict(site_id=site, cast_no=row.key[2], date_time=row.date_time, actual=row.fields["chem_pct_si"], baseline=baseline)
+            dict(
+                site_id=site,
+                cast_no=row.key[2],
+                date_time=row.date_time,
+                actual=row.fields["chem_pct_si"],
+                baseline=baseline,
+            )
             for row in rows[cut:]
         ]
     scored = rows_of(analysis.silicon_forecast(spark, str(tables.folder)))
@@ -100,7 +121,10 @@ def test_the_forecast_scores_each_sites_latest_casts(spark, tables):
 
 def test_the_forecast_beats_the_baseline_without_seeing_the_answer(spark, sample, tmp_path):
     scored = rows_of(analysis.silicon_forecast(spark, str(sample.folder)))
-    errors = {name: math.dist([row[name] for row in scored], [row["actual"] for row in scored]) for name in ("predicted", "baseline")}
+    errors = {
+        name: math.dist([row[name] for row in scored], [row["actual"] for row in scored])
+        for name in ("predicted", "baseline")
+    }
     assert len(scored) >= 100 and errors["predicted"] <= 0.8 * errors["baseline"]
 
     cut = sorted(row["date_time"] for row in scored)[-10]
@@ -110,7 +134,9 @@ def test_the_forecast_beats_the_baseline_without_seeing_the_answer(spark, sample
         for row in sample.stored_rows
     ]
     rescored = rows_of(analysis.silicon_forecast(spark, write_tables(tmp_path, stored_rows=altered)))
-    assert_same_rows(*([dict(row, actual=None) for row in rows if row["date_time"] <= cut] for rows in (rescored, scored)))
+    assert_same_rows(
+        *([dict(row, actual=None) for row in rows if row["date_time"] <= cut] for rows in (rescored, scored))
+    )
 
 
 def test_regimes_are_tight_consistent_and_ordered(spark, tables, sample, tmp_path):
@@ -129,7 +155,9 @@ def test_regimes_are_tight_consistent_and_ordered(spark, tables, sample, tmp_pat
     expected = []
     for row in storing.live_rows(tables):
         tonnes = [
-            sum(max(x or 0, 0) for name, x in row.fields.items() if name.startswith(share[:-5]) and name.endswith("_mt"))
+            sum(
+                max(x or 0, 0) for name, x in row.fields.items() if name.startswith(share[:-5]) and name.endswith("_mt")
+            )
             for share in SHARES
         ]
         if row.key[1] == "charge_data" and sum(tonnes):

@@ -82,7 +82,9 @@ def test_trailing_sums_exclude_the_start_and_include_the_end(spark):
     probes, facts, length = events(7), events(8), timedelta(hours=18)
 
     def total(row):
-        return sum(f["value"] or 0 for f in facts if f["key"] == row["key"] and row["at"] - length < f["at"] <= row["at"])
+        return sum(
+            f["value"] or 0 for f in facts if f["key"] == row["key"] and row["at"] - length < f["at"] <= row["at"]
+        )
 
     summed = trailing_sums(frame(spark, probes).drop("value"), frame(spark, facts), ["key"], "at", 18 * 3600, ["value"])
     assert_same_rows(summed, [dict(row, value=total(row)) for row in probes])

@@ -35,13 +35,19 @@ def xlsx(sheets: dict[str, str], epoch_1904: bool = False) -> bytes:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as package:
         package.writestr("xl/workbook.xml", f'<workbook {MAIN} xmlns:r="{LINKS}">'
                          f'<workbookPr date1904="{int(epoch_1904)}"/><sheets>{tabs}</sheets></workbook>')
-        package.writestr("xl/_rels/workbook.xml.rels", "<Relationships>%s</Relationships>" % "".join(
-            f'<Relationship Id="{key}" Type="{LINKS}/{kind}" Target="{target}"/>' for key, (kind, target) in links.items()
-        ))
+        package.writestr(
+            "xl/_rels/workbook.xml.rels",
+            "<Relationships>%s</Relationships>" % "".join(
+            f'<Relationship Id="{key}" Type="{LINKS}/{kind}" Target="{target}"/>'
+            for key, (kind, target) in links.items()
+        ),
+        )
         package.writestr("xl/styles.xml", STYLES)
         package.writestr("xl/sharedStrings.xml", STRINGS)
         for name, n in parts.items():
-            package.writestr(f"xl/worksheets/sheet{n}.xml", f"<worksheet {MAIN}><sheetData>{sheets[name]}</sheetData></worksheet>")
+            package.writestr(
+                f"xl/worksheets/sheet{n}.xml", f"<worksheet {MAIN}><sheetData>{sheets[name]}</sheetData></worksheet>"
+            )
     return content.getvalue()
 
 
@@ -72,10 +78,14 @@ def test_cells_survive_the_round_trip_through_xlsx(spark, messy, tmp_path):
         return (cell.txt, cell.num, cell.ts) != (None, None, None)
 
     def rows_xml(grid):
-        return "".join(f'<row r="{row}">{"".join(map(cell_xml, filter(has_value, grid[row].values())))}</row>' for row in grid)
+        return "".join(
+            f'<row r="{row}">{"".join(map(cell_xml, filter(has_value, grid[row].values())))}</row>' for row in grid
+        )
 
     uploads = [
-        upload(book.file_id, "report.xlsx", xlsx({name: rows_xml(grid) for _, name, grid in tabs}), site_id=book.site_id)
+        upload(
+            book.file_id, "report.xlsx", xlsx({name: rows_xml(grid) for _, name, grid in tabs}), site_id=book.site_id
+        )
         for book, tabs in workbooks(messy)
     ]
     cells = inbox.workbook_scan(spark, write_tables(tmp_path, inbox_files=uploads))
@@ -88,9 +98,14 @@ def test_formats_formulas_epochs_and_bad_files(spark, tmp_path):
     dated = '<row r="3"><c r="AA3" s="1"><v>59</v></c><c s="1"><v>61</v></c></row>'
     good = xlsx({"Empty": "", "Log": row}, epoch_1904=True)
     uploads = [
-        upload(1, "../odd: name #1.XLSM", good), upload(2, "old.xlsx", xlsx({"Dates": dated})),
-        upload(3, "cut.xlsx", good[:200]), upload(4, "empty.xlsx", b""), upload(5, "binary.xls", b"\xd0\xcf\x11\xe0"),
-        upload(6, "half.xlsx", xlsx({"Good": row, "Bad": "<row>"})), upload(7, "~$a.xlsx", good), upload(8, "a.zip", good),
+        upload(1, "../odd: name #1.XLSM", good),
+        upload(2, "old.xlsx", xlsx({"Dates": dated})),
+        upload(3, "cut.xlsx", good[:200]),
+        upload(4, "empty.xlsx", b""),
+        upload(5, "binary.xls", b"\xd0\xcf\x11\xe0"),
+        upload(6, "half.xlsx", xlsx({"Good": row, "Bad": "<row>"})),
+        upload(7, "~$a.xlsx", good),
+        upload(8, "a.zip", good),
     ]
     cells = inbox.workbook_scan(spark, write_tables(tmp_path, inbox_files=uploads), str(tmp_path / "with space"))
     assert tuples_of(cells, "upload_id", "sheet_idx", "row_no", "col_no", "kind", "txt", "num", "ts") == [
@@ -111,7 +126,9 @@ def test_any_folder_of_workbooks_can_be_scanned(spark, tmp_path):
     (tmp_path / "lab").mkdir()
     for name in ("lab/a.XLSX", "lab/~$a.xlsx", "b.xlsx.part", "notes.txt"):
         (tmp_path / name).write_bytes(xlsx({"Log": f"<row>{inline('x')}</row>"}))
-    assert tuples_of(scan_workbooks(read_workbook_folder(spark, str(tmp_path))), "file_name", "txt") == [("a.XLSX", "x")]
+    assert tuples_of(scan_workbooks(read_workbook_folder(spark, str(tmp_path))), "file_name", "txt") == [
+        ("a.XLSX", "x")
+    ]
 
 
 def test_the_daily_run_gives_one_audited_outcome_per_site_and_day(spark, tmp_path):
@@ -119,7 +136,9 @@ def test_the_daily_run_gives_one_audited_outcome_per_site_and_day(spark, tmp_pat
         return xlsx({"Shift": "".join(f"<row>{''.join(map(inline, row))}</row>" for row in rows)})
 
     header = ["DATETIME", "HOPPER_1_ACT"]
-    good = log(header, ["4/1/2026 8:00", "1"], ["4/1/2026 8:00", "1500"], ["4/1/2026 9:00", "500"], ["4/2/2026 0:00", "9"])
+    good = log(
+        header, ["4/1/2026 8:00", "1"], ["4/1/2026 8:00", "1500"], ["4/1/2026 9:00", "500"], ["4/2/2026 0:00", "9"]
+    )
     uploads = [
         upload(1, "charge_log_1_4_2026.XLSX", good, mtime=5), upload(2, "CHARGE_LOG_1_4_2026.xlsx", b"older"),
         upload(3, "CHARGE_LOG_2_4_2026.xlsx", good), upload(4, "CHARGE_LOG_2_4_2026.xlsx", b"", mtime=0),

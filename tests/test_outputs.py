@@ -5,11 +5,14 @@ from datetime import date, datetime
 import pytest
 
 from hearthline.plans import details, health, merges, outputs, quality, revisions, wide_reports
+from hearthline.runtime import PartialFailure
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
 from tests.models import feeds, inspection, storing, watching
 from tests.models.sheets import active
-from tests.support import assert_same_rows, csv_lines, payload, rows_of, run_output, tuples_of, write_tables
+from tests.support import (
+    assert_same_rows, csv_lines, failing_writes, payload, rows_of, run_output, tuples_of, write_tables,
+)
 
 AT = datetime(2026, 4, 1, 1, 30)
 LOCAL = datetime(2026, 4, 1, 7)
@@ -51,7 +54,9 @@ def test_a_strict_merge_quarantines_a_batch_whole(spark, run, tmp_path):
 
 
 def test_a_second_delete_finds_nothing_more(spark, run, tmp_path):
-    tables = dict(stored_rows=[stored(1), stored(2), stored(3, key="ore_2", p=1)], staged_rows=[staged(1, is_delete=True)])
+    tables = dict(
+        stored_rows=[stored(1), stored(2), stored(3, key="ore_2", p=1)], staged_rows=[staged(1, is_delete=True)]
+    )
     counts = "target_name", "deleted", "unmatched", "remaining"
     assert tuples_of(run(merges.delete_by_key, **tables), *counts) == [("cloud", 2, 0, 1), ("edge", 0, 1, 0)]
     assert tuples_of(run(merges.delete_by_key, **tables), *counts) == [("cloud", 0, 1, 1), ("edge", 0, 1, 0)]
@@ -60,7 +65,9 @@ def test_a_second_delete_finds_nothing_more(spark, run, tmp_path):
 
 def test_each_target_takes_its_own_tables_and_columns(spark, run, tmp_path):
     tables = dict(
-        stored_rows=[stored(1, fe_t=60, p=1), stored(2, "edge", fe_t=60), stored(3, table="dpr_data", key="", pci_mt=1)],
+        stored_rows=[
+            stored(1, fe_t=60, p=1), stored(2, "edge", fe_t=60), stored(3, table="dpr_data", key="", pci_mt=1)
+        ],
         staged_rows=[staged(1, table="dpr_data", key="", pci_mt=2), staged(2, batch_no=2, fe_t=61, p=2, zn=3)],
     )
     for _ in range(2):
@@ -69,6 +76,11 @@ def test_each_target_takes_its_own_tables_and_columns(spark, run, tmp_path):
         assert target_fields(spark, tmp_path, "cloud") == [("", "pci_mt", 2), ("ore_1", "fe_t", 61), ("ore_1", "p", 2)]
     assert tuples_of(run_output(spark, tmp_path, "failures"), "batch_no", "failed_targets") == [(1, "edge")]
 
+    with failing_writes("/cloud/"), pytest.raises(PartialFailure):
+        run(merges.write_all_targets, **tables)
+    failures = run_output(spark, tmp_path, "failures")
+    assert tuples_of(failures, "batch_no", "failed_targets") == [(1, "cloud,edge"), (2, "cloud")]
+
     run(merges.conform_to_target, **tables)
     conformed = [run_output(spark, tmp_path, f"conformed/{target}") for target in ("cloud", "edge")]
     assert [tuples_of(rows, "payload.field_name") for rows in conformed] == [
@@ -83,7 +95,12 @@ def test_each_target_takes_its_own_tables_and_columns(spark, run, tmp_path):
 ])
 def test_every_staged_row_either_passes_or_is_quarantined(spark, run, tmp_path, job, passed, refused):
     table = "sinter_chemistry"
-    run(job, staged_rows=[staged(1, 1, table, p=1), staged(2, 1, table, at=None), staged(3, 2, table, "x", p=0), staged(4, 2, table)])
+    run(
+        job,
+        staged_rows=[
+            staged(1, 1, table, p=1), staged(2, 1, table, at=None), staged(3, 2, table, "x", p=0), staged(4, 2, table)
+        ],
+    )
     assert tuples_of(run_output(spark, tmp_path, "quarantine"), "stage_id") == [(n,) for n in refused]
     assert tuples_of(run_output(spark, tmp_path, passed), "stage_id") == [(n,) for n in range(1, 5) if n not in refused]
 
@@ -101,7 +118,9 @@ def test_points_keep_zeros_and_count_what_they_skip(spark, run, tmp_path):
 
 def test_exporting_a_day_again_replaces_only_that_day(run, tmp_path):
     later = datetime(2026, 4, 1, 18, 30, 0, 1)
-    run(outputs.report_export, stored_rows=[stored(1, p=0.1 + 0.2), stored(2, key="", p=None), stored(3, at=later, p=3)])
+    run(
+        outputs.report_export, stored_rows=[stored(1, p=0.1 + 0.2), stored(2, key="", p=None), stored(3, at=later, p=3)]
+    )
     lines = run(outputs.report_export, stored_rows=[stored(4, at=later, p=4)])
     assert tuples_of(lines, "export_day", "line_no", "row_key", "amount_sum") == [
         (date(2026, 4, 1), 1, "", None), (date(2026, 4, 1), 2, "ore_1", 0.1 + 0.2), (date(2026, 4, 2), 1, "ore_1", 4),
@@ -136,12 +155,16 @@ def test_the_stock_report_replaces_the_previous_one(spark, messy, run, tmp_path)
 def test_dropped_sample_rows_are_quarantined(spark, messy, tmp_path):
     quality.rm_row_quality(spark, str(messy.folder), str(tmp_path))
     dropped = sum(row["data_rows"] - row["kept"] for row in inspection.rm_row_quality(messy))
-    assert run_output(spark, tmp_path, "quarantine").select("file_id", "spec_id", "row_no").distinct().count() == dropped
+    quarantine = run_output(spark, tmp_path, "quarantine")
+    assert quarantine.select("file_id", "spec_id", "row_no").distinct().count() == dropped
 
 
 def test_the_change_log_leaves_one_fingerprint_per_half_shift(spark, messy, tmp_path):
     revisions.sinter_corrections(spark, str(messy.folder), str(tmp_path))
-    last = {(row["site_id"], row["source_name"], row["anchor"]): row["file_id"] for row in inspection.sinter_corrections(messy)}
+    last = {
+        (row["site_id"], row["source_name"], row["anchor"]): row["file_id"]
+        for row in inspection.sinter_corrections(messy)
+    }
     state = Warehouse(spark, str(tmp_path)).table(revisions.LATEST_FINGERPRINTS).read()
     assert tuples_of(state.drop("fingerprint")) == sorted((*key, file_id) for key, file_id in last.items())
 
@@ -155,4 +178,6 @@ def test_the_wide_shift_report_routes_back_into_the_averages(spark, messy, tmp_p
         for name, mean in means.items() if mean is not None and active(messy, code)
     ])
     assert tuples_of(run_output(spark, tmp_path, "inactive_categories"), "material_code") == [("ore_9",)]
-    assert tuples_of(run_output(spark, tmp_path, "fuel_chemistry").select("table_name").distinct()) == [("fuel_chemistry",)]
+    assert tuples_of(run_output(spark, tmp_path, "fuel_chemistry").select("table_name").distinct()) == [
+        ("fuel_chemistry",)
+    ]

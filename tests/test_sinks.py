@@ -59,6 +59,11 @@ def test_an_older_version_never_overwrites_a_newer_one(table, rows):
     assert tuples_of(table.read()) == [(1, MARCH, 1, 2), (2, APRIL, 3, 9), (3, MAY, 0, 9)]
 
 
+def test_an_older_delete_marker_removes_nothing(table, rows):
+    table.upsert(rows("key day a", (3, MAY, 0)), ["a"], deletes=rows("key day a", (1, MARCH, 1), (2, APRIL, 2)))
+    assert tuples_of(table.read(), "key") == [(2,), (3,)]
+
+
 def test_an_update_without_its_key_is_refused(table, rows):
     with pytest.raises(ValueError, match="missing key"):
         table.upsert(rows("day a", (MARCH, 1)))
@@ -107,9 +112,13 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    session = mock.Mock(**{
-        "conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None, "sparkContext.master": "yarn",
-    })
+    session = mock.Mock(
+        **{
+            "conf.get.return_value": None,
+            "sparkContext.getCheckpointDir.return_value": None,
+            "sparkContext.master": "yarn",
+        },
+    )
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session)
 
@@ -128,5 +137,7 @@ def test_superseded_folders_are_listed_but_kept(table, rows):
 
 
 def test_a_feed_table_becomes_points_at_local_midnight(rows):
-    points = table_points(rows("key day ash loi", (1, APRIL, 0.0, None), (2, MAY, None, None), (3, None, 1.0, 1.0)), READINGS)
+    points = table_points(
+        rows("key day ash loi", (1, APRIL, 0.0, None), (2, MAY, None, None), (3, None, 1.0, 1.0)), READINGS
+    )
     assert tuples_of(points) == [("readings", datetime(2026, 3, 31, 18, 30), [("key", "1")], [("ash", 0.0)])]

@@ -83,7 +83,9 @@ def test_the_watcher_loads_recent_days_and_retries_only_the_feed_that_failed(spa
     history = [dict(snapshot_id=1, site_id=1, date_time=datetime(2026, 1, 1), hopper_01="ore_1")]
     data = shelf.write(tmp_path / "data", folder_listings=listings, hopper_history=history)
     warehouse = Warehouse(spark, str(tmp_path / "out"))
-    committed, stored_casts = warehouse.table(watcher.COMMITTED_REVISIONS), warehouse.target_table("edge", hot_metal.CASTS)
+    committed, stored_casts = (
+        warehouse.table(watcher.COMMITTED_REVISIONS), warehouse.target_table("edge", hot_metal.CASTS)
+    )
 
     with failing_writes("edge/charge_data"), pytest.raises(StreamingQueryException):
         watcher.watch_and_ingest_stream(spark, data, warehouse.root)
@@ -99,6 +101,10 @@ def test_the_watcher_loads_recent_days_and_retries_only_the_feed_that_failed(spa
 
 @pytest.mark.parametrize("load_initial, feeds", [(False, []), (True, [("hot_metal",)])])
 def test_the_first_poll_is_only_a_baseline_unless_asked_otherwise(spark, tmp_path, load_initial, feeds):
-    file = dict(site_id=1, folder="/lab", file_name="metal and slag.xls", file_path="/lab/metal and slag.xls", is_dir=False)
-    data = Shelf().write(tmp_path, folder_listings=[dict(file, poll_ts=datetime(2026, 4, 1, hour)) for hour in range(3)])
+    file = dict(
+        site_id=1, folder="/lab", file_name="metal and slag.xls", file_path="/lab/metal and slag.xls", is_dir=False
+    )
+    data = Shelf().write(
+        tmp_path, folder_listings=[dict(file, poll_ts=datetime(2026, 4, 1, hour)) for hour in range(3)]
+    )
     assert tuples_of(watcher.watch_and_ingest_stream(spark, data, load_initial=load_initial), "feed") == feeds
