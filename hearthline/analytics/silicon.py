@@ -54,5 +54,6 @@ def fit(training: DataFrame) -> DataFrame:
 
 
 def predict(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``baseline`` and ``predicted`` from a model as returned by :func:`fit`."""
     estimate = sum((_feature(name) * F.col(f"{name}_weight") for name in _FEATURES), F.col("baseline"))
     return _with_site(examples, model).withColumn("predicted", estimate)

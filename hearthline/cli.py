@@ -50,6 +50,7 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """List the jobs, or run one and print the path of its result."""
     jobs = available_jobs()
     parser = _parser(list(jobs))
     args = parser.parse_args(argv)

@@ -38,20 +38,24 @@ class Scope:
             raise ValueError(f"the range {self.days[0]} to {self.days[1]} is reversed")
 
     def for_feed(self, feed: str) -> "Scope":
+        """The part of the scope that concerns one feed."""
         if self.workbook_days is None:
             return self
         return Scope(self.days, self.workbook_days.where(F.col("feed") == feed))
 
     def in_range(self, rows: DataFrame, day: Column) -> DataFrame:
+        """The rows whose business ``day`` lies in the run's range."""
         return rows.where(day.between(*map(date.isoformat, self.days))) if self.days else rows
 
     def in_workbook_days(self, rows: DataFrame, day: Column) -> DataFrame:
+        """The rows whose business ``day`` their workbook may contribute."""
         if self.workbook_days is None:
             return rows
         allowed = self.workbook_days.selectExpr("file_id AS _file_id", "day AS _day")
         return rows.join(allowed, (F.col("file_id") == F.col("_file_id")) & (day == F.col("_day")), "left_semi")
 
     def restrict(self, rows: DataFrame, day: Column) -> DataFrame:
+        """The rows that pass both tests."""
         return self.in_workbook_days(self.in_range(rows, day), day)
 
 
@@ -126,4 +130,5 @@ class FeedRun:
 
 
 def sorted_export(rows: DataFrame, *order: str) -> Callable[[str], None]:
+    """An export step for :meth:`FeedRun.publish`."""
     return partial(export_sorted, rows, order=order)

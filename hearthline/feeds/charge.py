@@ -13,7 +13,7 @@ from hearthline.operators.headers import labelled_headers, locate_keys
 from hearthline.operators.hoppers import HOPPER_NUMBERS, coded_snapshots, snapshots_for_days
 from hearthline.operators.ordered import keep_last, latest_within
 from hearthline.operators.records import body_cells, in_field, in_fields, to_records
-from hearthline.operators.sheets import SAVE_ORDER
+from hearthline.operators.sheets import SAVE_ORDER, in_sheets_of
 from hearthline.operators.skew import salted_join
 from hearthline.runtime import materialize
 from hearthline.sinks.audit import audited, load_id
@@ -37,8 +37,9 @@ _HEADERS = {"moment": "DATETIME", "charge_no": "CHARGE_NO", **_WEIGHTS}
 _CHARGE = ["site_id", "report_date", "date_time", *SAVE_ORDER, "charge_no", "source_row_number"]
 
 
-def header_cells(_: Sequence[Row]) -> Column:
-    return F.expr(f"row_no <= {HEADER_ROWS} AND upper(txt) RLIKE 'HOPPER|DATETIME|CHARGE'")
+def header_cells(specs: Sequence[Row]) -> Column:
+    """The cells near the top of a log that could name its time, number or hopper columns."""
+    return in_sheets_of(specs, f"row_no <= {HEADER_ROWS} AND upper(txt) RLIKE 'HOPPER|DATETIME|CHARGE'")
 
 
 def find_layouts(sheets: DataFrame) -> DataFrame:

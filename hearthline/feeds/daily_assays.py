@@ -17,7 +17,7 @@ from hearthline.operators.ordered import keep_last
 from hearthline.operators.records import (
     ORIGIN, body_cells, in_any_field, in_field, in_fields, summarize_measures, to_records,
 )
-from hearthline.operators.sheets import SAVE_ORDER
+from hearthline.operators.sheets import SAVE_ORDER, in_sheets_of
 from hearthline.runtime import materialize
 from hearthline.sinks.tables import Table
 
@@ -51,11 +51,13 @@ ASH_REQUIRED_FIELDS = ("date", "im", "ash", "vm", "fc", "sio2")
 ASH_HEADER_ROWS = 15
 
 
-def ash_header_cells(_: Sequence[Row]) -> Column:
-    return F.expr(f"row_no <= {ASH_HEADER_ROWS} AND txt IS NOT NULL")
+def ash_header_cells(specs: Sequence[Row]) -> Column:
+    """Any text near the top of an ash sheet could be part of its header."""
+    return in_sheets_of(specs, f"row_no <= {ASH_HEADER_ROWS} AND txt IS NOT NULL")
 
 
 def find_ash_headers(sheets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Ash tables float within their sheets, so the row that matches the most fields is the header."""
     return best_matching_headers(sheets, rules, ASH_REQUIRED_FIELDS, ASH_HEADER_ROWS)
 
 
@@ -90,6 +92,7 @@ def load_dust_basic(run: FeedRun) -> None:
 
 
 def load_dust_chemical(run: FeedRun) -> None:
+    """Keep our furnace's samples. A sheet without a date or a plant column gives none and is reported."""
     matched = match_rules(fixed_headers(run.book.sheets), run.data["field_rules"])
     layouts = materialize(locate_fields(matched, ["date", "plant", *DUST_CHEMICAL.measures]))
     is_ours = in_field("plant", compact_key("txt").rlike(OUR_FURNACE)).alias("is_ours")

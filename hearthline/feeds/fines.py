@@ -63,6 +63,7 @@ def average_shifts(samples: DataFrame) -> DataFrame:
 
 
 def load(run: FeedRun) -> None:
+    """Store each shift's fractions from the newest workbook, and report unusable sheets and inactive codes."""
     layouts = materialize(find_layouts(run.book.sheets, run.data["field_rules"]))
     samples = run.scope.restrict(read_samples(run.book.cells, layouts), F.col("sheet_date"))
     newest = keep_last(average_shifts(samples), FRACTIONS.keys, SAVE_ORDER)

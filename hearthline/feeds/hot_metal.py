@@ -40,6 +40,7 @@ _SULPHUR_CONDITIONS = {"chem_pct_s": _HAS_LIMIT, "slag_pct_s": f"NOT {_HAS_LIMIT
 
 
 def header_cells(specs: Sequence[Row]) -> Column:
+    """The row of labels and the row of limits below it."""
     return in_header_rows(specs, rows_below=LIMIT_ROWS)
 
 
@@ -81,11 +82,13 @@ def entry_order() -> list[Column | str]:
 
 
 def latest_entries(entries: DataFrame) -> DataFrame:
+    """One row per site and cast number, as it is stored."""
     casts = keep_last(entries.where("cast_no IS NOT NULL"), CASTS.keys, entry_order())
     return casts.select(*CASTS.keys, *PAYLOAD, *SAVE_ORDER)
 
 
 def load(run: FeedRun) -> None:
+    """Store each cast's latest entry, and report rows without a number and numbers entered twice."""
     cast_day = local_day("date_time")
     layouts = materialize(find_layouts(run.book.sheets, run.data["field_rules"]))
     entries = materialize(run.scope.in_workbook_days(read_entries(run.book.cells, layouts), cast_day))

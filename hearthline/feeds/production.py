@@ -97,6 +97,7 @@ def read_days(cells: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def load(run: FeedRun) -> None:
+    """Store each day's column from the newest workbook, and report the metrics that a sheet lacks."""
     rules = run.data["field_rules"]
     layouts = materialize(find_layouts(run.book.cells, run.book.sheets, rules))
     days = run.scope.restrict(read_days(run.book.cells, layouts), F.col("day"))

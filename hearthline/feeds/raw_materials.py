@@ -38,6 +38,7 @@ SPLIT_PLACES = 3
 
 
 def find_layouts(sheets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Layouts with each field's column, the ``measures`` that have one, and whether the sheet ``has_status``."""
     matched = match_rules(fixed_headers(sheets), rules).withColumn("measures", measure_matches())
     layouts = locate_fields(matched, ["date", "shift", "status", *MEASURES])
     return layouts.withColumn("has_status", F.expr("status_col IS NOT NULL"))
@@ -93,6 +94,7 @@ def average_shifts(samples: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def load(run: FeedRun) -> None:
+    """Store each shift's means in its material's table, and report dropped rows and inactive codes."""
     layouts = materialize(find_layouts(run.book.sheets, run.data["field_rules"]))
     samples = materialize(read_samples(run.book.cells, layouts))
     kept = run.scope.restrict(samples.where("verdict = 'kept'"), F.col("sheet_date"))

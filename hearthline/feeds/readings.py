@@ -9,17 +9,20 @@ from hearthline.sources.tables import PlantData
 
 
 def sinter_samples(data: PlantData) -> DataFrame:
+    """Every sinter sample of every workbook."""
     book = open_feeds(data, "sinter")
     return sinter.read_samples(book.cells, materialize(sinter.find_layouts(book.sheets, data["field_rules"])))
 
 
 def cast_entries(data: PlantData) -> DataFrame:
+    """Every entry with a cast number in every workbook."""
     book = open_feeds(data, "hot_metal")
     layouts = materialize(hot_metal.find_layouts(book.sheets, data["field_rules"]))
     return hot_metal.read_entries(book.cells, layouts).where("cast_no IS NOT NULL")
 
 
 def charged_weights(data: PlantData) -> DataFrame:
+    """Every hopper weight of each charge's newest entry."""
     book, history = open_feeds(data, "charge"), data["hopper_history"]
     layouts = materialize(charge.screen_layouts(charge.find_layouts(book.sheets), history))
     return charge.hopper_weights(charge.read_charges(book.cells, layouts, history)).where("kg IS NOT NULL")

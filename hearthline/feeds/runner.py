@@ -46,7 +46,7 @@ def open_feeds(data: PlantData, *feeds: str) -> SheetSet:
     """The sheets that the feeds read, each with the cells among which its header is to be found."""
     zones = [FEEDS[feed].header_cells([spec for spec in data.specs if spec.feed == feed]) for feed in feeds]
     specs = data["sheet_specs"].where(F.col("feed").isin(*feeds))
-    return open_sheets(data["sheet_cells"], data["workbooks"], specs, reduce(or_, zones))
+    return open_sheets(data["sheet_cells"], data.workbooks_of(*feeds), specs, reduce(or_, zones))
 
 
 def load_feeds(
@@ -76,6 +76,6 @@ def _open_each(data: PlantData, feeds: Sequence[str]) -> dict[str, SheetSet]:
 
     def own_part(feed: str) -> SheetSet:
         own_sheets, own_specs = (rows.where(F.col("feed") == feed) for rows in (sheets, data["sheet_specs"]))
-        return SheetSet(own_sheets, narrow_cells(data["sheet_cells"], data["workbooks"], own_specs, own_sheets))
+        return SheetSet(own_sheets, narrow_cells(data["sheet_cells"], data.workbooks_of(feed), own_specs, own_sheets))
 
     return {feed: own_part(feed) for feed in feeds}

@@ -35,6 +35,7 @@ def fingerprint() -> Column:
 
 
 def find_layouts(sheets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Layouts with each field's column, and the candidate columns for the event time in order of preference."""
     matched = match_rules(fixed_headers(sheets), rules).withColumns({
         "time_cols": F.expr("filter(matches, m -> m.field_name = 'event_time').col_no"),
         "time_labels": F.expr("filter(matches, m -> m.field_name = 'event_time').label_text"),
@@ -101,10 +102,12 @@ def judge_half_shifts(samples: DataFrame, materials: DataFrame) -> DataFrame:
 
 
 def as_stored(samples: DataFrame) -> DataFrame:
+    """Samples as rows of the chemistry table."""
     return samples.withColumns(positive_only(MEASURES)).select(*CHEMISTRY.keys, "source_name", *MEASURES, *SAVE_ORDER)
 
 
 def load(run: FeedRun) -> None:
+    """Send the half-shifts whose chemistry changed, and quarantine those that cannot be loaded."""
     layouts = materialize(find_layouts(run.book.sheets, run.data["field_rules"]))
     samples = run.scope.restrict(read_samples(run.book.cells, layouts), F.col("sheet_date"))
     judged = materialize(judge_half_shifts(samples, run.data["materials"]))

@@ -15,7 +15,7 @@ from hearthline.operators.materials import look_up_active, map_labels, resolve_c
 from hearthline.operators.merge import union_all
 from hearthline.operators.ordered import keep_last
 from hearthline.operators.records import ORIGIN, body_cells, cut_at_marker, in_field, to_records
-from hearthline.operators.sheets import SAVE_ORDER, TABLE, join_cells, top_cell_moment
+from hearthline.operators.sheets import SAVE_ORDER, TABLE, in_sheets_of, join_cells, top_cell_moment
 from hearthline.runtime import materialize
 from hearthline.sinks.audit import audited, load_id
 from hearthline.sinks.tables import Table
@@ -37,12 +37,12 @@ SINTER_ROWS = 80
 SINTER_DEFAULT_DATE_ROW = 5
 
 
-def header_cells(_: Sequence[Row]) -> Column:
-    """The title's cells that could be moments, and the cells that could be the yard's headers."""
+def header_cells(specs: Sequence[Row]) -> Column:
+    """The yard sheets' title cells that could be moments, and their cells that could be headers."""
     first_words = "|".join(header.split()[0] for header in (LABEL_HEADER, STOCK_HEADER))
-    return F.expr(
-        f"row_no <= {TITLE_ROWS} AND num IS NULL OR row_no <= {HEADER_ROWS} AND lower(txt) RLIKE '{first_words}'"
-    )
+    in_title = f"row_no <= {TITLE_ROWS} AND (ts IS NOT NULL OR txt RLIKE '[0-9]')"
+    in_header = f"row_no <= {HEADER_ROWS} AND lower(txt) RLIKE '{first_words}'"
+    return in_sheets_of([spec for spec in specs if spec.source_name == YARD_SOURCE], f"{in_title} OR {in_header}")
 
 
 def find_layouts(sheets: DataFrame) -> DataFrame:
@@ -154,6 +154,7 @@ def _loads(workbooks: DataFrame, rows: DataFrame, problems: DataFrame) -> DataFr
 
 
 def load(run: FeedRun) -> None:
+    """Delete withdrawn sinter stock, store the tonnages, and audit each workbook's load."""
     materials = run.data["materials"]
     layouts = materialize(find_layouts(run.book.sheets))
     lines = materialize(

@@ -47,6 +47,7 @@ def read_tests(cells: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def load(run: FeedRun) -> None:
+    """Store the last result per key. The export keeps the repeats, and nothing is averaged or blanked."""
     layouts = materialize(find_layouts(run.book.sheets, run.data["field_rules"]))
     tests = run.scope.restrict(read_tests(run.book.cells, layouts), F.col("sheet_date"))
     tests = materialize(check_codes(tests, run.data["materials"]))

@@ -26,20 +26,25 @@ def is_filled() -> Column:
 
 
 def cell_number() -> Column:
+    """A stored number, or text that is wholly one."""
     return F.coalesce("num", parse_number("txt"))
 
 
 def cell_lenient_number() -> Column:
+    """As :func:`cell_number`, also accepting thousands separators and trailing percent signs."""
     return F.coalesce("num", parse_lenient_number("txt"))
 
 
 def cell_moment(month_first: bool = False) -> Column:
+    """A stored local time, or text that is a real date with an optional clock."""
     return F.coalesce("ts", parse_moment(trimmed("txt"), month_first))
 
 
 def cell_date(month_first: bool = False) -> Column:
+    """The day of :func:`cell_moment`."""
     return cell_moment(month_first).cast("date")
 
 
 def cell_strict_date() -> Column:
+    """The day of a stored time, or text that is exactly ``d-m-yyyy``."""
     return F.coalesce(F.expr("CAST(ts AS date)"), parse_strict_date(trimmed("txt")))

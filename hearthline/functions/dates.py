@@ -28,10 +28,12 @@ def to_instant(local: Column | str) -> Column:
 
 
 def to_local(instant: Column | str) -> Column:
+    """What the plant's wall clock showed at an instant."""
     return F.expr(_LOCAL_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
 
 
 def local_day(instant: Column | str) -> Column:
+    """The plant's calendar day at an instant."""
     return to_local(instant).cast("date")
 
 
@@ -47,6 +49,7 @@ def at_seconds(day: Column | str, seconds: Column) -> Column:
 
 
 def plus_hours(instant: Column | str, hours: Column | int) -> Column:
+    """The instant that lies so many elapsed hours later."""
     return F.timestamp_micros(F.unix_micros(instant) + F.lit(hours) * 3_600_000_000)
 
 

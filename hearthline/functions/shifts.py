@@ -22,6 +22,7 @@ def shift_hour(text: Column) -> Column:
 
 
 def shift_letter(start_hour: Column | str) -> Column:
+    """The inverse of :func:`shift_hour`."""
     letters = ", ".join(f"{hour}, '{letter}'" for letter, hour in SHIFT_START_HOURS.items())
     return F.try_element_at(F.expr(f"map({letters})"), start_hour)
 
@@ -37,6 +38,7 @@ def shift_start(day: Column | str, start_hour: Column) -> Column:
 
 
 def half_shift_start(day: Column | str, start_hour: Column, slot: Column) -> Column:
+    """The local time at which a shift's first or second half starts: its anchor."""
     return shift_start(day, start_hour + (slot - 1) * HALF_SHIFT_HOURS)
 
 

@@ -32,6 +32,7 @@ def with_key(rows: DataFrame) -> DataFrame:
 
 
 def target_rows(stored: DataFrame, target: str) -> DataFrame:
+    """All of one target's stored rows, with their keys."""
     return with_key(stored.where(F.col("target_name") == target).drop("target_name"))
 
 
@@ -47,6 +48,7 @@ def amount_of(field: str) -> Column:
 
 
 def for_each_target(rows: DataFrame) -> DataFrame:
+    """One copy of each row per ``target_name``."""
     return rows.withColumn("target_name", F.explode(F.lit(list(TARGETS))))
 
 
@@ -133,6 +135,7 @@ def delete_rows(stored: DataFrame, markers: DataFrame) -> DataFrame:
 
 
 def replace_rows(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Put ``rows`` in place of all stored rows with their keys."""
     return union_all([delete_rows(stored, rows), rows])
 
 

@@ -4,7 +4,6 @@ A table's layout is a single row: the picked sheet plus ``header``, an array of
 entry per non-blank header cell, left to right. The width of a sheet bounds these arrays.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.text import compact_key
 from hearthline.operators.ordered import keep_last
-from hearthline.operators.sheets import TABLE
+from hearthline.operators.sheets import TABLE, in_sheets_of
 
 # Fields that place or identify a row. All other fields are measures.
 KEY_FIELDS = ("date", "shift", "status", "plant", "clock", "event_time", "cast_no", "lab_sample_id")
@@ -23,17 +22,11 @@ KEY_FIELDS = ("date", "shift", "status", "plant", "clock", "event_time", "cast_n
 
 def in_header_rows(specs: Iterable[Row], rows_below: int = 0) -> Column:
     """Selects at least the cells of the specs' fixed header rows, and of ``rows_below`` more rows."""
-    names_by_row = defaultdict(set)
+    by_row = defaultdict(list)
     for spec in specs:
-        # Where a spec names its sheet, the same row of other sheets is data and need not be kept.
-        compact_name = re.sub("[^a-z0-9]", "", spec.sheet_name.lower()) if spec.pick == "name" else ".*"
-        names_by_row[spec.header_row].add(compact_name)
-    name = compact_key("sheet_name")
-    selections = [
-        F.col("row_no").between(row, row + rows_below) & name.rlike(f"^({'|'.join(sorted(names))})$")
-        for row, names in names_by_row.items()
-    ]
-    return reduce(or_, selections, F.lit(False))
+        by_row[spec.header_row].append(spec)
+    rows = [in_sheets_of(by_row[row], f"row_no BETWEEN {row} AND {row + rows_below}") for row in by_row]
+    return reduce(or_, rows, F.lit(False))
 
 
 def header_at(row_no: Column, key: Callable[[Column], Column] = compact_key) -> Column:
@@ -159,6 +152,7 @@ def chosen_matches() -> Column:
 
 
 def measure_matches() -> Column:
+    """Those of :func:`chosen_matches` that are measures."""
     return F.filter(chosen_matches(), lambda match: ~match["field_name"].isin(*KEY_FIELDS))
 
 

@@ -21,6 +21,7 @@ def master_codes(materials: DataFrame) -> DataFrame:
 
 
 def has_active_code(materials: DataFrame) -> bool:
+    """Whether the master is usable at all; one without an active code has probably failed to load."""
     return not master_codes(materials).where("is_active").isEmpty()
 
 

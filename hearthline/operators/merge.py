@@ -14,10 +14,15 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def conform(rows: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """Keep the columns that the target has, in the target's types. Both sides must have every key."""
+    """Keep the columns that the target has, in the target's types. Both sides must have every key.
+
+    If the target has an ``updated_at`` column that the rows lack, they get the present time.
+    """
     missing = [key for key in keys if key not in schema.names or key not in rows.columns]
     if missing:
         raise ValueError(f"missing key columns: {', '.join(missing)}")
+    if "updated_at" not in rows.columns:
+        rows = rows.withColumn("updated_at", F.current_timestamp())
     shared = [field for field in schema if field.name in rows.columns]
     return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in shared))
 

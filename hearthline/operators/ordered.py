@@ -39,6 +39,7 @@ class Series:
 
     @classmethod
     def in_time(cls, keys: Sequence[str], instant: str, *tiebreak: str) -> "Series":
+        """A series ordered by an instant and cut into days."""
         return cls(keys, [instant, *tiebreak], _day_number(instant))
 
     @property

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def category(material_code: str) -> str:
+    """A material as wide reports spell it: ``nut_coke_1`` is ``nut coke 1``."""
     return material_code.replace("_", " ")
 
 

@@ -1,8 +1,10 @@
 """Choosing, in every workbook, the sheets that the specs ask for."""
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.cells import cell_text
@@ -42,13 +44,11 @@ def narrow_cells(
 ) -> DataFrame:
     """Drop, during the scan, most of the cells that the specs cannot want, so that they never reach a shuffle.
 
-    While the workbook table is small, the ids of the specs' sources are broadcast. Beyond that the scan is filtered
-    by the names of the ``picked`` sheets, which repeat across workbooks. If even those are too many, later joins
-    select the cells alone.
+    While the workbooks are few, their ids are broadcast. Beyond that the scan is filtered by the names of the
+    ``picked`` sheets, which repeat across workbooks. If even those are too many, later joins select the cells alone.
     """
     if is_small(workbooks, MAX_BROADCAST_WORKBOOK_BYTES):
-        file_ids = workbooks.join(specs, "source_name", "left_semi").select("file_id")
-        return cells.join(F.broadcast(file_ids), "file_id", "left_semi")
+        return cells.join(F.broadcast(workbooks.select("file_id")), "file_id", "left_semi")
     if picked is None:
         picked = pick_sheets(list_tabs(cells), workbooks, specs)
     rows = picked.select("sheet_name").distinct().limit(MAX_PUSHED_SHEET_NAMES + 1).collect()
@@ -56,6 +56,19 @@ def narrow_cells(
     return cells if len(names) > MAX_PUSHED_SHEET_NAMES else cells.where(F.col("sheet_name").isin(names))
 
 
+def in_sheets_of(specs: Iterable[Row], condition: str) -> Column:
+    """Selects the cells that meet a cheap SQL condition, in sheets that one of the specs might pick by their names."""
+
+    def compact_form(spec: Row) -> str:
+        pieces = [re.sub("[^a-z0-9]", "", piece) for piece in spec.sheet_name.lower().split("*")]
+        forms = {"name": "".join(pieces), "glob": ".*".join(pieces), "month": r"[a-z]+\d+", "day": r"\d{4}"}
+        return forms.get(spec.pick, ".*")
+
+    names = "|".join(sorted(set(map(compact_form, specs))))
+    # A branch, unlike AND, keeps Spark from normalising the name for every cell ahead of the condition.
+    return F.when(F.expr(condition), compact_key("sheet_name").rlike(f"^({names})$"))
+
+
 def join_cells(cells: DataFrame, sheets: DataFrame) -> DataFrame:
     """The cells of the given sheets, each with the columns of its sheet."""
     return cells.drop("site_id", "sheet_name").join(sheets, SHEET)

@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 
 GRAINS = ("month", "day")
 _PERIOD = "period"
+# The period of rows without a time. It sorts after all dates.
+_UNDATED = "undated"
 # A period is written by up to this many tasks, and by more once it outgrows them.
 _WRITERS_PER_PERIOD = 8
 
@@ -72,6 +74,14 @@ class KeyedTable:
         current = self._current()
         return self._scan_periods(current, self._periods_touched(current, rows))
 
+    def read_split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The current rows in two parts: from the last stored period before the given rows on, and any older ones."""
+        current = self._current()
+        earliest = min(self._periods_touched(current, rows), default=_UNDATED)
+        older = set(sorted(period for period in current.folders if period < earliest)[:-1])
+        recent = self._scan_periods(current, current.folders.keys() - older)
+        return recent, self._scan_periods(current, older) if older else None
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         self._publish(_Version(self._version_count() + 1, rows.schema, self.grain, {}), rows)
@@ -122,7 +132,7 @@ class KeyedTable:
         is_instant = version.schema[self.time].dataType.typeName() == "timestamp"
         day = local_day(self.time) if is_instant else F.col(self.time).cast("date")
         start = day if version.grain == "day" else F.trunc(day, "month")
-        return F.coalesce(start.cast("string"), F.lit("undated"))
+        return F.coalesce(start.cast("string"), F.lit(_UNDATED))
 
     def _periods_touched(self, current: _Version, rows: DataFrame) -> set[str]:
         times = rows.select(self.time)

@@ -44,15 +44,19 @@ class Warehouse:
         self.run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
     def next_run(self) -> "Warehouse":
+        """The same warehouse under a new run id, as for a stream's next batch."""
         return Warehouse(self.spark, self.root, self.targets, self.grain)
 
     def table(self, table: Table) -> KeyedTable:
+        """A table that jobs keep for themselves between runs."""
         return KeyedTable(self.spark, f"{self.root}/tables/{table.name}", table, self.grain)
 
     def target_table(self, target: str, table: Table) -> KeyedTable:
+        """One target's copy of a table."""
         return KeyedTable(self.spark, f"{self.root}/targets/{target}/{table.name}", table, self.grain)
 
     def run_path(self, name: str) -> str:
+        """Where this run puts the output of that name."""
         return f"{self.root}/runs/{self.run_id}/{name}"
 
     def save(self, rows: DataFrame, name: str) -> DataFrame:

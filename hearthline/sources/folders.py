@@ -5,6 +5,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,9 @@ def land_uploads(uploads: DataFrame, folder: str) -> DataFrame:
     uri = qualified_uri(spark, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
+        # One subfolder per task keeps folders to a size that file systems can list.
+        system, root = FileSystem.from_uri(f"{uri}/part-{TaskContext.get().partitionId():05d}")
+        system.create_dir(root)
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["file_bytes"]):
                 # A task that is lost or run twice must never leave half a file under the final name.

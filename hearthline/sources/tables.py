@@ -60,10 +60,20 @@ class PlantData:
             self._tables[name] = F.broadcast(table) if may_broadcast else table
         return self._tables[name]
 
+    def workbooks_of(self, *feeds: str) -> DataFrame:
+        """The workbooks of the sources that the feeds read."""
+        sources = sorted({spec.source_name for spec in self.specs if spec.feed in feeds})
+        return self["workbooks"].where(F.col("source_name").isin(sources))
+
     def replace(self, **tables: DataFrame) -> "PlantData":
-        return PlantData(self.spark, self.folder, **{**self._tables, **tables})
+        """The same data with some tables exchanged."""
+        other = PlantData(self.spark, self.folder, **(self._tables | tables))
+        if "sheet_specs" not in tables:
+            other.specs = self.specs
+        return other
 
     def only_source(self, source_name: str) -> "PlantData":
+        """Narrow the data to the workbooks of one kind of report."""
         return self.replace(workbooks=self["workbooks"].where(F.col("source_name") == source_name))
 
     def only_workbooks(self, workbooks: DataFrame) -> "PlantData":

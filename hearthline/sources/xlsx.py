@@ -104,8 +104,8 @@ def _unpacker(carried: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     def rich_text(item: ElementTree.Element) -> str:
         return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
 
-    def column_number(reference: str) -> int:
-        letters = reference.rstrip("0123456789").upper()
+    def column_number(address: str) -> int:
+        letters = address.rstrip("0123456789").upper()
         return sum((ord(letter) - 64) * 26**power for power, letter in enumerate(reversed(letters)))
 
     def sheet_values(stream, strings: list[str]) -> Iterator[tuple[int, int, str, str, int]]:

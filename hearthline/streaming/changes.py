@@ -13,7 +13,7 @@ from hearthline.sources.tables import PlantData
 from hearthline.streaming.microbatch import Pace, follow
 
 MERGED_ROWS = Table("merged_rows", ROW_KEY, "date_time")
-CHANGE_LOG = Table("change_log", ["stage_id"], "date_time")
+CHANGE_LOG = Table("change_log", ["stage_id", "key_time"], "key_time")
 KEYLESS_CHANGES = Table("keyless_changes", ["stage_id"], "date_time")
 
 
@@ -37,7 +37,7 @@ def merge_changes_stream(
             "quarantine": lambda: quarantine.upsert(arrived.where("outcome = 'no_key'")),
         })
         keys = changes.select(*ROW_KEY).distinct()
-        history = hot_key_join(log.read(), keys, ROW_KEY, spread_by="stage_id", how="left_semi")
+        history = hot_key_join(log.read_around(changes), keys, ROW_KEY, spread_by="stage_id", how="left_semi")
         rows = materialize(replay_changes(base.join(keys, ROW_KEY, "left_semi"), history))
         touched = changes.select(*ROW_KEY, "date_time").union(rows.select(*ROW_KEY, "date_time"))
         merged.rewrite(touched, lambda stored: delete_keys(stored, keys, ROW_KEY).unionByName(rows), initial=base)

@@ -53,7 +53,7 @@ def furnace_state_stream(
     def advance(runs: DataFrame, _: int) -> None:
         observed, saved = observe_furnaces(runs, data["stored_rows"]), None
         if history.exists():
-            saved, later = rewind(history.read(), runs.where("NOT is_manual"), ["site_id"], _RUN_ORDER)
+            saved, later = rewind(history, runs.where("NOT is_manual"), ["site_id"], tiebreak=["run_id"])
             observed = observed.unionByName(later.select(observed.columns).join(runs, RUN, "left_anti"))
         tracked = track_confirmations(observed, saved, thresholds)
         history.upsert(materialize(tracked.select(*observed.columns, *STATE, "was_down")))

@@ -64,6 +64,13 @@ def test_an_older_delete_marker_removes_nothing(table, rows):
     assert tuples_of(table.read(), "key") == [(2,), (3,)]
 
 
+def test_a_table_with_an_updated_at_column_gets_it_stamped(table, rows):
+    long_ago = datetime(2000, 1, 1)
+    table.replace(rows("key day updated_at", (1, MARCH, long_ago), (2, MARCH, long_ago)))
+    table.upsert(rows("key day", (2, MARCH)))
+    assert tuples_of(table.read().where("year(updated_at) > 2000"), "key") == [(2,)]
+
+
 def test_an_update_without_its_key_is_refused(table, rows):
     with pytest.raises(ValueError, match="missing key"):
         table.upsert(rows("day a", (MARCH, 1)))

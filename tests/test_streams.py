@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hearthline.feeds import charge, hot_metal
-from hearthline.sinks.warehouse import Warehouse
+from hearthline.sinks.warehouse import GRAIN_SETTING, Warehouse
 from hearthline.streaming import changes, checks, watcher, workbooks
 from hearthline.streaming.microbatch import Pace
 from tests.models import inspection, storing, watching
-from tests.support import Shelf, add_rows, assert_same_rows, failing_writes, library_sql, tuples_of
+from tests.support import Shelf, Tables, add_rows, assert_same_rows, failing_writes, library_sql, tuples_of
 
 
 def board(tables):
@@ -51,6 +51,22 @@ def test_late_rows_and_a_stop_change_nothing(spark, messy, tmp_path, stream, tab
     assert_same_rows(stream(spark, str(data), out, Pace(files_per_batch=1)), model(messy))
 
 
+@pytest.mark.parametrize("stream, table, model, time", [
+    (watcher.stable_revisions_stream, "folder_listings", watching.stable_revisions_stream, "poll_ts"),
+    (checks.furnace_state_stream, "check_runs", watching.furnace_state_stream, "checked_at"),
+])
+def test_a_site_that_was_silent_for_days_finds_its_past(spark, messy, tmp_path, stream, table, model, time):
+    session = spark.newSession()
+    session.conf.set(GRAIN_SETTING, "day")
+    data, out, split = tmp_path / "data", str(tmp_path / "out"), datetime(2026, 4, 3)
+    rows = [row for part in in_three_parts(messy, table, data) for row in part]
+    rows = [row for row in rows if row["site_id"] != 1 or not datetime(2026, 3, 29) <= row[time] < split]
+    for is_early in (True, False):
+        add_rows(data, table, [row for row in rows if (row[time] < split) == is_early])
+        result = stream(session, str(data), out)
+    assert_same_rows(result, model(Tables(data)))
+
+
 def test_a_batch_that_is_delivered_twice_is_counted_once(spark, messy, tmp_path):
     checks.freshness_board_stream(spark, str(messy.folder), str(tmp_path))
     for commit in (tmp_path / "checkpoints/freshness_board/commits").iterdir():
