@@ -51,7 +51,8 @@ class PlantData:
     def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._tables = tables
+        self._given = tables
+        self._tables = dict(tables)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -60,6 +61,11 @@ class PlantData:
             self._tables[name] = F.broadcast(table) if may_broadcast else table
         return self._tables[name]
 
+    def refresh(self) -> None:
+        """Open the stored tables afresh on their next use, so that files added in the meantime are seen."""
+        self._tables = dict(self._given)
+        vars(self).pop("specs", None)
+
     def workbooks_of(self, *feeds: str) -> DataFrame:
         """The workbooks of the sources that the feeds read."""
         sources = sorted({spec.source_name for spec in self.specs if spec.feed in feeds})

@@ -68,11 +68,12 @@ def library_sql(package: str, name: str) -> str:
 
 
 def add_rows(folder: Path, name: str, rows: Iterable[dict]) -> None:
-    """Add one file to a table. Columns that a row leaves out are null."""
+    """Add one file to a table, whole, as a stream may be watching. Columns that a row leaves out are null."""
     schema = pq.read_schema(sample_folder("sf0.001") / f"{name}.parquet")
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), table / f"part-{uuid.uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), table / "_draft")
+    (table / "_draft").rename(table / f"part-{uuid.uuid4().hex}.parquet")
 
 
 def settings_rows(name: str) -> list[dict]:

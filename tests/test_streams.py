@@ -2,7 +2,9 @@
 
 import random
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,6 +17,10 @@ from tests.models import inspection, storing, watching
 from tests.support import Shelf, Tables, add_rows, assert_same_rows, failing_writes, library_sql, tuples_of
 
 
+def cast_sheet(cast_no):
+    return {"Apr 26": [[], [], [], ["DATE", "CAST NO"], [], [date(2026, 4, 1), cast_no]]}
+
+
 def board(tables):
     return tables.query(library_sql("streaming", "freshness_board"))
 
@@ -124,3 +130,37 @@ def test_the_first_poll_is_only_a_baseline_unless_asked_otherwise(spark, tmp_pat
         tmp_path, folder_listings=[dict(file, poll_ts=datetime(2026, 4, 1, hour)) for hour in range(3)]
     )
     assert tuples_of(watcher.watch_and_ingest_stream(spark, data, load_initial=load_initial), "feed") == feeds
+
+
+def test_a_workbook_that_is_fetched_late_is_loaded_with_the_next_batch(spark, tmp_path):
+    file = dict(site_id=1, folder="/lab", file_name="METAL & SLAG.xlsx", file_path="/lab/METAL & SLAG.xlsx")
+    polls = [dict(file, is_dir=False, poll_ts=datetime(2026, 4, 1, hour), mtime=min(hour, 1)) for hour in range(4)]
+    data, warehouse = tmp_path / "data", Warehouse(spark, str(tmp_path / "out"))
+    runs = watcher.watch_and_ingest_stream(spark, Shelf().write(data, folder_listings=polls[:3]), warehouse.root)
+    assert tuples_of(runs, "inputs_found") == [(0,)]
+
+    shelf = Shelf()
+    shelf.add("hot_metal", cast_sheet("K1"), mtime=1, **file)
+    for table, rows in {"sheet_cells": shelf.cells, "workbooks": shelf.workbooks, "folder_listings": polls[3:]}.items():
+        add_rows(data, table, rows)
+    watcher.watch_and_ingest_stream(spark, str(data), warehouse.root)
+    assert tuples_of(warehouse.target_table("cloud", hot_metal.CASTS).read(), "cast_no") == [("K1",)]
+
+
+def test_a_stream_that_keeps_running_sees_the_cells_of_new_workbooks(spark, tmp_path):
+    shelf, data = Shelf(), tmp_path / "data"
+    shelf.add("hot_metal", cast_sheet("K1"))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(workbooks.refresh_recent_stream, spark, shelf.write(data), pace=Pace(interval_seconds=1))
+        while not (spark.streams.active or job.done()):
+            sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            file_id = shelf.add("hot_metal", cast_sheet("K2"))
+            add_rows(data, "sheet_cells", [cell for cell in shelf.cells if cell["file_id"] == file_id])
+            add_rows(data, "workbooks", shelf.workbooks[-1:])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples_of(job.result(), "cast_no") == [("K1",), ("K2",)]
