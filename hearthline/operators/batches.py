@@ -58,12 +58,12 @@ def delivered_once(staged: DataFrame) -> DataFrame:
 
 
 def classify_staged(staged: DataFrame) -> DataFrame:
-    """Staged rows, each delivery once, with their instant, key and ``outcome``.
+    """Staged rows with their instant, key and ``outcome``.
 
     The outcome is ``no_key`` without a whole key, else ``delete``, else ``empty`` if the row has nothing to store,
     else ``ready``.
     """
-    rows = with_key(delivered_once(staged).withColumn("date_time", to_instant("local_ts")))
+    rows = with_key(staged.withColumn("date_time", to_instant("local_ts")))
     return rows.withColumn("outcome", F.expr(f"""CASE
         WHEN row_key IS NULL OR key_time IS NULL THEN 'no_key'
         WHEN is_delete THEN 'delete'
@@ -88,8 +88,8 @@ def loadable_rows(staged: DataFrame) -> DataFrame:
 def net_changes(changes: DataFrame) -> DataFrame:
     """What a sequence of batches leaves of each key: its last time, and the last value given to each field.
 
-    A batch first deletes, and then only its last row per key counts. ``was_deleted`` says that whatever was stored
-    before is gone, and ``is_written`` that a row came after that.
+    A batch first deletes, and then only its last row per key counts, so repeated deliveries do no harm.
+    ``was_deleted`` says that whatever was stored before is gone, and ``is_written`` that a row came after that.
     """
     winners = keep_last(changes, [*ROW_KEY, "batch_no", "is_delete"], ["stage_id"])
     fields = winners.selectExpr(

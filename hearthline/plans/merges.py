@@ -82,7 +82,7 @@ def unknown_material_codes(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def prepare_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the load rules to staged rows, quarantining those without a key or a value; one row per ready field."""
-    staged = classify_staged(PlantData(spark, data_dir)["staged_rows"].where("NOT is_delete"))
+    staged = classify_staged(delivered_once(PlantData(spark, data_dir)["staged_rows"].where("NOT is_delete")))
     rows = materialize(staged.drop("is_delete", "local_ts", "key_time"))
     ready, quarantine = null_non_positive(rows.where("outcome = 'ready'")), rows.where("outcome != 'ready'")
     Warehouse(spark, out_dir).save_all(ready=ready, quarantine=quarantine)
@@ -103,7 +103,7 @@ def strict_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Merge the batches that name no key twice, quarantine the others whole, and return each batch's outcome."""
     data, warehouse = PlantData(spark, data_dir), Warehouse(spark, out_dir)
     stored_keys = _current_rows(data, warehouse, LIVE_TARGET).select(*ROW_KEY).distinct()
-    rows = materialize(loadable_rows(data["staged_rows"]))
+    rows = materialize(loadable_rows(delivered_once(data["staged_rows"])))
     batches = materialize(rows.groupBy("batch_no", *ROW_KEY).count().groupBy(*BATCH).agg(
         F.sum("count").alias("row_count"), F.expr("count_if(count > 1) AS repeated_keys")
     ))
@@ -125,7 +125,7 @@ def replace_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Let each batch delete the live target's rows with its keys and insert its own; returned by field."""
     data = PlantData(spark, data_dir)
     with scratch_scope(spark):
-        survivors = last_batch_rows(materialize(loadable_rows(data["staged_rows"])))
+        survivors = last_batch_rows(materialize(loadable_rows(delivered_once(data["staged_rows"]))))
         survivors = materialize(survivors.select(*ROW_KEY, "date_time", "payload", "stage_id"))
         merged = _merge(data, Warehouse(spark, out_dir), LIVE_TARGET, survivors, replace_rows)
     return merged.select("row_id", "stage_id", *ROW, F.inline_outer("payload"))

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.operators.batches import ROW_KEY, classify_staged, live_rows, null_non_positive, replay_changes
+from hearthline.operators.batches import (
+    ROW_KEY, classify_staged, delivered_once, live_rows, null_non_positive, replay_changes,
+)
 from hearthline.operators.merge import delete_keys
 from hearthline.operators.skew import hot_key_join
 from hearthline.runtime import materialize, run_together
@@ -30,7 +32,7 @@ def merge_changes_stream(
     base = live_rows(data["stored_rows"])
 
     def apply(staged: DataFrame, _: int) -> None:
-        arrived = materialize(classify_staged(staged))
+        arrived = materialize(classify_staged(delivered_once(staged)))
         changes = null_non_positive(arrived.where("outcome IN ('ready', 'delete')"))
         run_together(spark, {
             "log": lambda: log.upsert(changes),
