@@ -23,6 +23,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = hadoop_path(spark, path)
+    return system.exists(location)
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     system, location = hadoop_path(spark, unquote(uri))
     return system.getFileStatus(location).getLen()
@@ -48,15 +53,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str, draft_folder: str) -> None:
-    """Create a file that appears whole or not at all, by writing a draft and renaming it."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that does not exist yet."""
     system, location = hadoop_path(spark, path)
-    _, draft = hadoop_path(spark, f"{draft_folder}/_draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str, draft_folder: str) -> None:
+    """Create a file that appears whole or not at all, by writing a draft and renaming it."""
+    draft_path = f"{draft_folder}/_draft-{uuid.uuid4().hex}"
+    write_bytes(spark, draft_path, text.encode())
+    system, location = hadoop_path(spark, path)
+    _, draft = hadoop_path(spark, draft_path)
     system.mkdirs(location.getParent())
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"another writer published {path} first")

@@ -18,14 +18,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _are_stars(edges):
         both_ways = edges.selectExpr("stack(2, node, root, root, node) AS (node, root)")
         larger = _with_least(both_ways).where("root > node").selectExpr("root AS node", "least AS root")
-        smaller = _with_least(larger).selectExpr("explode(array(node, root)) AS node", "least AS root")
+        smaller = _with_least(materialize(larger)).selectExpr("explode(array(node, root)) AS node", "least AS root")
         edges = materialize(smaller.where("node != root").distinct())
     return edges
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
-    """Add the least of each node and its neighbours."""
-    return edges.join(edges.groupBy("node").agg(F.least(F.min("root"), "node").alias("least")), "node")
+    """Add the least of each node and its neighbours.
+
+    The minima are stored first. Adaptive execution can then spread a node with very many neighbours over several
+    tasks, which it cannot do in a join that reuses an aggregate's partitioning.
+    """
+    minima = edges.groupBy("node").agg(F.least(F.min("root"), "node").alias("least"))
+    return edges.join(materialize(minima), "node")
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -55,27 +55,46 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that is cleared with the current :func:`scratch_scope`, or else when the application ends."""
+    folder = _scratch_folder.get()
+    if not folder:
+        folder = new_folder(spark, "scratch")
+        system, location = hadoop_path(spark, folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
 def materialize(frame: DataFrame, session: SparkSession | None = None) -> DataFrame:
-    """Compute a frame once, as a Parquet table in the shared folder, and return that table.
+    """Compute a frame once, as a Parquet table at a :func:`scratch_path`, and return that table.
 
     The table outlives lost executors, and Spark learns its true size, which decides whether a join may
-    broadcast it. Outside a :func:`scratch_scope` it lasts until the application ends. The result belongs to
-    ``session``, by default the frame's own.
+    broadcast it. The result belongs to ``session``, by default the frame's own.
     """
     spark = session or frame.sparkSession
-    scope = _scratch_folder.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
+    return _store(frame, scratch_path(spark), spark)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the frame that ``build`` returns, and remove the tables that it materialized on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        return _store(build(), path, spark)
+
+
+def _store(frame: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     frame.write.parquet(path)
-    if not scope:
-        system, location = hadoop_path(spark, path)
-        system.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 def is_small(frame: DataFrame, max_bytes: int) -> bool:
-    """Whether the files behind a stored table, or a filter of one, total at most ``max_bytes``. Runs no job."""
+    """Whether the files behind a stored table, or a filter of one, total at most ``max_bytes``. Runs no job.
+
+    A frame without files has no known size and counts as large.
+    """
     files = frame.inputFiles()
-    if len(files) > _MAX_SMALL_FILES:
+    if not 0 < len(files) <= _MAX_SMALL_FILES:
         return False
     return sum(file_size(frame.sparkSession, uri) for uri in files) <= max_bytes
 
