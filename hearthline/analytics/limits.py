@@ -1,88 +1,55 @@
 """Plausibility limits by sigma clipping: discard what lies far from the mean, and repeat until nothing does."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hearthline.operators.merge import union_all
-from hearthline.operators.skew import salted_join
 from hearthline.runtime import materialize
 
-MAX_VALUES_IN_TASK = 20_000
 # A value exactly on the limit stays; this margin keeps rounding errors from deciding otherwise.
 _MARGIN = 1 + 1e-10
-_OUTCOME = "value_count bigint, kept bigint, rounds int, centre double, deviation double"
 
 
-def clipped_limits(
-    values: DataFrame, keys: Sequence[str], deviations: float = 3.0, max_values_in_task: int = MAX_VALUES_IN_TASK
-) -> DataFrame:
+def clipped_limits(values: DataFrame, keys: Sequence[str], deviations: float = 3.0) -> DataFrame:
     """Per group with at least two of ``value``: how many are ``kept`` after how many ``rounds``, and their limits.
 
-    Groups that are counted to be small are clipped to the end inside one task. Larger ones are clipped by one
-    distributed aggregate per repetition, so their values are never gathered. Both ways give the same result.
+    Equal values are counted once. Each repetition is then one aggregate over what the unsettled groups still keep,
+    so a group's values are never gathered. Sums are taken around the median, where they lose no precision.
     """
     keys = list(keys)
-    values = materialize(values.select(*keys, "value", F.monotonically_increasing_id().alias("value_id")))
-    sizes = values.groupBy(*keys).agg(F.count("*").alias("value_count"))
-    large = materialize(sizes.where(F.col("value_count") > max(max_values_in_task, 1)))
-    reach = deviations * _MARGIN
-    outcomes = [
-        _clip_in_tasks(values.join(large, keys, "left_anti"), keys, reach), *_clip_in_passes(values, large, keys, reach)
-    ]
-    return union_all(outcomes).selectExpr(
+    tallies = materialize(values.groupBy(*keys, "value").count())
+    groups = tallies.groupBy(*keys).agg(
+        F.sum("count").alias("value_count"), F.percentile_approx("value", 0.5, 100).alias("median")
+    )
+    kept, settled = materialize(tallies.join(materialize(groups.where("value_count > 1")), keys)), []
+    for repetitions in count():
+        summary = materialize(_summarize(kept, keys, deviations * _MARGIN))
+        settled.append(summary.where("is_settled").withColumn("rounds", F.lit(repetitions)))
+        unsettled = summary.where("NOT is_settled").select(*keys, "centre", "reach")
+        if unsettled.isEmpty():
+            break
+        kept = materialize(kept.join(unsettled, keys).where("abs(value - centre) <= reach").select(kept.columns))
+    return union_all(settled).selectExpr(
         *keys, "value_count", "kept", "rounds", "centre",
         f"centre - {deviations}D * deviation AS lower_limit", f"centre + {deviations}D * deviation AS upper_limit",
     )
 
 
-def _clip_in_tasks(values: DataFrame, keys: list[str], reach: float) -> DataFrame:
-    outcome = StructType.fromDDL(_OUTCOME)
-    names = [*keys, *outcome.names]
-
-    def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["values"].value_lengths().to_numpy().astype(np.int64)
-            value, group = batch["values"].flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
-            repetitions = np.zeros(len(sizes), np.int32)
-            while True:
-                kept = np.bincount(group)
-                centre = np.bincount(group, value) / kept
-                distance = np.abs(value - centre[group])
-                deviation = np.sqrt(np.bincount(group, distance**2) / (kept - 1))
-                is_outlier = distance > reach * deviation[group]
-                if not is_outlier.any():
-                    break
-                repetitions[np.unique(group[is_outlier])] += 1
-                value, group = value[~is_outlier], group[~is_outlier]
-            results = map(pa.array, (sizes, kept, repetitions, centre, deviation))
-            yield pa.RecordBatch.from_arrays([*batch.select(keys).columns, *results], names)
-
-    groups = values.groupBy(*keys).agg(F.sort_array(F.collect_list("value")).alias("values")).where("size(values) > 1")
-    return groups.mapInArrow(clip, StructType([*values.select(*keys).schema, *outcome]))
-
-
-def _clip_in_passes(values: DataFrame, groups: DataFrame, keys: list[str], reach: float) -> Iterator[DataFrame]:
-    """Yield the groups that settle in each pass. What a group still keeps is always one interval of values."""
-    unsettled = groups.withColumns({"low": F.lit(-np.inf), "high": F.lit(np.inf)})
-    for repetitions in count():
-        if unsettled.isEmpty():
-            return
-        inside = salted_join(values, unsettled, keys, spread_by="value_id").where("value BETWEEN low AND high")
-        low, high = (F.avg("value") + sign * reach * F.stddev("value") for sign in (-1, 1))
-        least, greatest = F.min("value"), F.max("value")
-        summary = materialize(inside.groupBy(*keys, "value_count").agg(
-            F.count("*").alias("kept"),
-            F.avg("value").alias("centre"),
-            F.stddev("value").alias("deviation"),
-            F.greatest(least, low).alias("low"),
-            F.least(greatest, high).alias("high"),
-            ((least == greatest) | (least >= low) & (greatest <= high)).alias("is_settled"),
-        ))
-        yield summary.where("is_settled").withColumn("rounds", F.lit(repetitions))
-        unsettled = summary.where("NOT is_settled").select(*keys, "value_count", "low", "high")
+def _summarize(tallies: DataFrame, keys: list[str], deviations: float) -> DataFrame:
+    sums = tallies.groupBy(*keys, "value_count", "median").agg(
+        F.sum("count").alias("kept"),
+        F.expr("sum(count * (value - median)) / sum(count) AS shift"),
+        F.expr("sum(count * pow(value - median, 2)) AS squares"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+    return sums.selectExpr(
+        *keys, "value_count", "kept",
+        "if(low = high, low, median + shift) AS centre",
+        "if(low = high, 0, sqrt((squares - kept * shift * shift) / (kept - 1))) AS deviation",
+        f"{deviations}D * deviation AS reach",
+        "greatest(centre - low, high - centre) <= reach AS is_settled",
+    )

@@ -12,6 +12,8 @@ REGIMES = 4
 
 # Two shares fix the third, so the histogram has at most (_GRID + 1)^2 cells, however many charges there are.
 _GRID = 60
+# At this power of the grid, cells are as narrow as floating point can tell.
+_FINEST_LEVEL = 8
 _RESTARTS = 16
 _SEEDING_PASSES = 25
 _SETTLED_FRACTION = 0.002
@@ -32,12 +34,11 @@ def find_regimes(shares: DataFrame, regimes: int = REGIMES) -> DataFrame:
     Starting points come from a coarse histogram. Passes over all charges then move the centres until hardly any
     charge changes sides.
     """
-    cells = shares.groupBy(*(F.rint(F.col(share) * _GRID) for share in SHARES[:2]))
-    histogram = np.array(sorted(cells.agg(F.count("*"), *map(F.avg, SHARES)).collect()), dtype=float)
+    histogram = _histogram(shares, regimes)
     if not len(histogram):
         return shares.withColumn("regime", F.lit(1))
 
-    centres = _seed_centres(histogram[:, 3:], histogram[:, 2], regimes)
+    centres = _seed_centres(histogram[:, 1:], histogram[:, 0], regimes)
     means, _ = _move_centres(shares, centres, centres)
     while True:
         next_means, changed = _move_centres(shares, means, centres)
@@ -48,6 +49,20 @@ def find_regimes(shares: DataFrame, regimes: int = REGIMES) -> DataFrame:
     return shares.withColumn("regime", F.get(F.lit(numbers.tolist()), _nearest(centres)))
 
 
+def _histogram(shares: DataFrame, min_cells: int) -> np.ndarray:
+    """The count and mean shares of each occupied cell, on a grid that is refined until there are enough cells.
+
+    Only a grid with fewer is refined, so the result stays bounded.
+    """
+    for level in range(1, _FINEST_LEVEL + 1):
+        cells = shares.groupBy(*(F.rint(F.col(share) * _GRID**level) for share in SHARES[:2]))
+        is_uniform = F.min(F.struct(*SHARES)) == F.max(F.struct(*SHARES))
+        rows = sorted(cells.agg(is_uniform.alias("is_uniform"), F.count("*"), *map(F.avg, SHARES)).collect())
+        if len(rows) >= min_cells or all(row.is_uniform for row in rows):
+            break
+    return np.array([row[3:] for row in rows], dtype=float)
+
+
 def _nearest(centres: np.ndarray) -> Column:
     """The index of the nearest centre. A centre that lost all its charges is NaN and is passed over."""
     distances = [

@@ -40,15 +40,16 @@ def one_edit_links(labels: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("b"), F.count("*").alias("members"))
         .where("members > 1")
     )
-    return patterns.join(firsts, "pattern").selectExpr("node AS a", "b")
+    return patterns.join(materialize(firsts), "pattern").selectExpr("node AS a", "b")
 
 
 def group_into_families(labels: DataFrame) -> DataFrame:
     """Add to counted labels the most frequent label of their family, and the family's size."""
     labels = materialize(labels.withColumn("node", _digest("source_name", "label_key")))
     roots = connected_components(one_edit_links(labels))
-    members = labels.join(roots, "node", "left").withColumn("family", F.coalesce("root", "node"))
+    members = materialize(labels.join(roots, "node", "left").withColumn("family", F.coalesce("root", "node")))
     families = members.groupBy("family").agg(
         F.expr("min_by(label_key, struct(-occurrences, label_key)) AS family_label"), F.count("*").alias("family_size")
     )
-    return members.join(families, "family").drop("node", "root", "family")
+    # With both sides stored, adaptive execution can split a very large family.
+    return members.join(materialize(families), "family").drop("node", "root", "family")

@@ -7,6 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from hearthline import plans, streaming
 from hearthline.feeds.runner import FEEDS
 from hearthline.plans.loads import backfill
 from hearthline.session import local_session
+from hearthline.settings import PlantSettings, use_settings
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.streaming.microbatch import Pace
 
@@ -35,6 +37,7 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     folders.add_argument("--data", required=True, help="folder of the input tables")
     folders.add_argument("--out", required=True, help="warehouse folder; a later run continues from what is there")
     folders.add_argument("--local", type=int, metavar="CORES", help="start a session on this machine")
+    folders.add_argument("--settings", type=Path, metavar="FILE", help="plant settings as a JSON object")
 
     parser = argparse.ArgumentParser(prog="hearthline")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -73,5 +76,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("hearthline").setLevel(logging.INFO)
     spark = local_session(args.local) if args.local else SparkSession.builder.appName("hearthline").getOrCreate()
     warehouse = Warehouse(spark, args.out)
-    warehouse.save(job(spark, args.data, **options), "result")
+    with use_settings(args.settings and PlantSettings.from_json(args.settings.read_text())):
+        warehouse.save(job(spark, args.data, **options), "result")
     print(warehouse.run_path("result"))

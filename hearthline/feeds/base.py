@@ -1,23 +1,34 @@
-"""What all feeds share: the days that a run covers, its findings, and the way its results are published."""
+"""What all feeds share. A feed *reads* each workbook alone, *resolves* the entries of all saves into one row per
+key, and *stores* those rows. Loads, the watcher, findings and metric points are built from these steps.
+"""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hearthline.operators.merge import union_all
-from hearthline.operators.sheets import SAVE_ORDER, TABLE, SheetSet, expected_sheets
+from hearthline.functions.dates import local_day
+from hearthline.functions.numbers import positive_only
+from hearthline.operators.headers import in_header_rows
+from hearthline.operators.materials import check_codes
+from hearthline.operators.ordered import keep_last
+from hearthline.operators.sheets import SAVE_ORDER, SheetSet, expected_sheets
 from hearthline.runtime import run_together
 from hearthline.sinks.exports import export_sorted
-from hearthline.sinks.tables import Table
+from hearthline.sinks.points import measured
+from hearthline.sinks.tables import KeyedTable, Table
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
 
 # When a report changes, the watcher reloads that day and this many before it; older edits wait for a backfill.
 LOOKBACK_DAYS = 2
+# Entries with different values in this column are resolved apart: it names a workbook, or a run of the watcher.
+PART = "part"
 
 _POSITION = {"site_id": "bigint", "file_id": "bigint", "spec_id": "bigint", "sheet_idx": "int", "row_no": "int"}
 
@@ -26,109 +37,194 @@ _POSITION = {"site_id": "bigint", "file_id": "bigint", "spec_id": "bigint", "she
 class Scope:
     """The business days that a run loads; all of them by default.
 
-    ``days`` is an inclusive range for the whole run. ``workbook_days`` lists, as ``feed``, ``file_id`` and ``day``,
-    the days that each workbook may contribute to each feed.
+    ``days`` is an inclusive range. With ``recent_only``, a workbook contributes only the day on which it was
+    fetched and the ``LOOKBACK_DAYS`` before.
     """
 
     days: tuple[date, date] | None = None
-    workbook_days: DataFrame | None = None
+    recent_only: bool = False
 
     def __post_init__(self):
         if self.days and self.days[0] > self.days[1]:
             raise ValueError(f"the range {self.days[0]} to {self.days[1]} is reversed")
 
-    def for_feed(self, feed: str) -> "Scope":
-        """The part of the scope that concerns one feed."""
-        if self.workbook_days is None:
-            return self
-        return Scope(self.days, self.workbook_days.where(F.col("feed") == feed))
-
-    def in_range(self, rows: DataFrame, day: Column) -> DataFrame:
-        """The rows whose business ``day`` lies in the run's range."""
-        return rows.where(day.between(*map(date.isoformat, self.days))) if self.days else rows
-
-    def in_workbook_days(self, rows: DataFrame, day: Column) -> DataFrame:
-        """The rows whose business ``day`` their workbook may contribute."""
-        if self.workbook_days is None:
-            return rows
-        allowed = self.workbook_days.selectExpr("file_id AS _file_id", "day AS _day")
-        return rows.join(allowed, (F.col("file_id") == F.col("_file_id")) & (day == F.col("_day")), "left_semi")
-
-    def restrict(self, rows: DataFrame, day: Column) -> DataFrame:
-        """The rows that pass both tests."""
-        return self.in_workbook_days(self.in_range(rows, day), day)
-
-
-def finding(rows: DataFrame, problem: Column | str, detail: Column | None = None, count: str = "1") -> DataFrame:
-    """Describe each row as a finding: whatever it knows of its position, a problem, a detail and a count."""
-    position = [
-        name if name in rows.columns else F.expr(f"CAST(NULL AS {kind}) AS {name}") for name, kind in _POSITION.items()
-    ]
-    return rows.select(
-        *position,
-        F.lit(problem).alias("problem"),
-        F.lit(detail).cast("string").alias("detail"),
-        F.expr(f"bigint({count}) AS occurrences"),
-    )
-
-
-def rejected_codes(rejected: DataFrame) -> DataFrame:
-    """Findings for rows that the master refused, counted per table and code."""
-    counts = rejected.groupBy("site_id", *TABLE, "material_code", "code_status").count()
-    return finding(counts, F.concat("code_status", F.lit("_code")), F.col("material_code"), "count")
+    def covers(self, day: str = "day") -> Column:
+        """Whether a row's business day, in the column of that name, is among them."""
+        in_range = F.col(day).between(*map(date.isoformat, self.days)) if self.days else F.lit(True)
+        is_recent = F.datediff(local_day("fetched_at"), day).between(0, LOOKBACK_DAYS)
+        return in_range & is_recent if self.recent_only else in_range
 
 
 @dataclass(frozen=True)
 class FeedRun:
-    """One run of one feed.
+    """One run of one feed. ``book`` has all its picked sheets, and ``sheets`` those that can affect the scope.
 
     An ``incremental`` run sees only some workbooks. It writes no export, and leaves alone any stored row that came
     from a newer workbook than its own.
     """
 
-    feed: str
     data: PlantData
     book: SheetSet
+    sheets: DataFrame
     warehouse: Warehouse
     scope: Scope = Scope()
     incremental: bool = False
 
-    def publish(
-        self,
-        store: Callable[[], object],
-        layouts: DataFrame,
-        findings: Sequence[DataFrame],
-        export: Callable[[str], object],
-    ) -> None:
-        """Store the rows, save the findings together with the sheets missing from ``layouts``, and write the export."""
-        all_findings = union_all([*findings, self._missing_sheets(layouts)])
-        steps = {"store": store, "findings": partial(self.warehouse.save, all_findings, f"{self.feed}/findings")}
-        if not self.incremental:
-            steps["export"] = partial(export, self.warehouse.run_path(f"{self.feed}/export"))
-        run_together(self.data.spark, steps)
-
     @property
     def version(self) -> Sequence[str]:
         """The columns by which an update must not be older than the stored row."""
         return SAVE_ORDER if self.incremental else ()
 
-    def upsert(self, tables: Mapping[Table, DataFrame], deletes: DataFrame | None = None) -> None:
-        """Merge rows into their tables in every target. The rows should be stored, as each target reads them."""
 
-        def write(target: str) -> None:
-            run_together(self.data.spark, {
-                table.name: partial(self.warehouse.target_table(target, table).upsert, rows, self.version, deletes)
-                for table, rows in tables.items()
-            })
+@dataclass(frozen=True)
+class Reading:
+    """What a feed makes of each workbook alone, before the master and the load rules apply.
+
+    ``entries`` have their workbook's ``SAVE_ORDER`` and their business ``day``.
+    """
+
+    layouts: DataFrame
+    entries: DataFrame
+    findings: Sequence[DataFrame] = ()
+
+
+class Feed(ABC):
+    """One kind of report. The defaults suit a table in which the newest workbook's entry for a key wins whole."""
+
+    name: str
+    # The tables that it fills, all with the same keys, and their other columns.
+    payloads: Mapping[Table, Sequence[str]]
+    # The floating-point columns among those.
+    measures: Sequence[str]
+    # Stored beside the payload, to tell where a row came from.
+    lineage: Sequence[str] = SAVE_ORDER
+    # The states in the master that let a spec's material pass; none means that the master is not asked.
+    code_statuses: Sequence[str] = ("active",)
+    blanks_non_positive = True
+    # Whether a row's key decides its day. If so, entries of other days can be dropped before any are compared.
+    key_fixes_day = True
+    lookback_days = LOOKBACK_DAYS
+    # The name of its metric points, if it has any.
+    measurement: str | None = None
+
+    @property
+    def tables(self) -> list[Table]:
+        return list(self.payloads)
+
+    @property
+    def keys(self) -> list[str]:
+        return list(self.tables[0].keys)
+
+    def header_cells(self, specs: Sequence[Row]) -> Column:
+        """Selects the cells among which the headers are to be found."""
+        return in_header_rows(specs)
+
+    def body_cells(self, spec: Row) -> str:
+        """A SQL condition that holds for every cell that :meth:`read` needs for a spec; the scan applies it."""
+        return f"row_no > {spec.header_row} AND col_no BETWEEN {spec.first_col} AND {spec.last_col}"
+
+    def sheets_for(self, sheets: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+        """The sheets without those that provably cannot affect a range of days."""
+        return sheets
+
+    @abstractmethod
+    def read(self, run: FeedRun) -> Reading:
+        """Parse the run's sheets."""
+
+    def recall(self, run: FeedRun, entries: DataFrame) -> DataFrame:
+        """Add to an incremental run's entries whatever earlier ones they must be resolved with."""
+        return entries
+
+    def entry_order(self) -> Sequence[Column | str]:
+        """How the entries for one key rank."""
+        return SAVE_ORDER
+
+    def resolve(self, run: FeedRun, entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The rows that the entries give, within each group ``by``.
+
+        Where ``is_stored`` is false, a row only tells the feed that something is withdrawn or barred.
+        """
+        rows = self.admit(run, keep_last(entries, [*by, *self.keys], self.entry_order()))
+        blanked = positive_only(self.measures if self.blanks_non_positive else ())
+        return rows.withColumns({**blanked, "is_stored": F.lit(True)})
 
-        self.warehouse.write_targets(write)
+    def resolve_days(self, run: FeedRun, entries: DataFrame, wanted: Column, by: Sequence[str] = ()) -> DataFrame:
+        """Those rows of :meth:`resolve` whose day is ``wanted``."""
+        return self.resolve(run, entries.where(wanted) if self.key_fixes_day else entries, by).where(wanted)
 
-    def _missing_sheets(self, layouts: DataFrame) -> DataFrame:
-        specs = self.data["sheet_specs"].where(F.col("feed") == self.feed)
-        expected = expected_sheets(self.data["workbooks"], specs)
-        return finding(expected.join(layouts, ["file_id", "spec_id"], "left_anti"), "missing_sheet", F.col("pick"))
+    def admit(self, run: FeedRun, rows: DataFrame) -> DataFrame:
+        """The rows whose material passes the master."""
+        if not self.code_statuses:
+            return rows
+        return check_codes(rows, run.data["materials"]).where(F.col("code_status").isin(*self.code_statuses))
+
+    def table_rows(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The resolved rows that belong in a table, in its columns."""
+        return rows.where("is_stored").select(*table.keys, *self.payloads[table], *self.lineage)
+
+    def store(self, run: FeedRun, rows: DataFrame) -> None:
+        """Merge resolved rows into every target. The rows should be materialized, as each target reads them."""
+        self.write_tables(run, lambda table, stored: stored.upsert(self.table_rows(table, rows), run.version))
+
+    def write_tables(self, run: FeedRun, write: Callable[[Table, KeyedTable], object]) -> None:
+        """Call ``write`` for each of the feed's tables in each target, side by side."""
+        run.warehouse.write_targets(lambda target: run_together(run.data.spark, {
+            table.name: partial(write, table, run.warehouse.target_table(target, table)) for table in self.tables
+        }))
+
+    def audit(self, run: FeedRun, reading: Reading, rows: DataFrame) -> AbstractContextManager:
+        """The context in which the rows are written, for feeds that record their loads."""
+        return nullcontext()
+
+    def export(self, run: FeedRun, reading: Reading, rows: DataFrame, path: str) -> None:
+        """Write the run's result as CSV, by time and then by the other keys from last to first."""
+        table = self.tables[0]
+        export_sorted(self.table_rows(table, rows), path, list(dict.fromkeys([table.time, *reversed(self.keys)])))
+
+    def points(self, run: FeedRun, entries: DataFrame) -> DataFrame:
+        """The newest entries as they were written, in the form of :func:`hearthline.sinks.points.measured`."""
+        newest = keep_last(entries.where(run.scope.covers()), self.keys, self.entry_order())
+        tags = [key for key in self.keys if key == "material_code"]
+        return measured(newest, self.tables[0].time, self.measures, *tags)
+
+    def sheet_findings(self, run: FeedRun, reading: Reading) -> list[DataFrame]:
+        """The reading's findings, each spec without a sheet, and each code of a found spec that the master refuses."""
+        specs = run.data["sheet_specs"].where(F.col("feed") == self.name)
+        found = (run.book.sheets if run.scope.days else reading.layouts).select("site_id", "file_id", "spec_id")
+        missing = expected_sheets(run.data["workbooks"], specs).join(found, ["file_id", "spec_id"], "left_anti")
+        findings = [*reading.findings, finding(missing, "missing_sheet", F.col("pick"))]
+        if self.code_statuses:
+            codes = specs.selectExpr("spec_id", "explode(array(material_code, offline_code)) AS material_code")
+            refused = check_codes(codes.where("material_code != ''"), run.data["materials"])
+            refused = found.join(refused.where(~F.col("code_status").isin(*self.code_statuses)), "spec_id")
+            findings.append(finding(refused.distinct(), "rejected_code", F.col("material_code")))
+        return findings
+
+    def row_findings(self, run: FeedRun, rows: DataFrame) -> list[DataFrame]:
+        """Findings that show only in resolved rows."""
+        return []
+
+    def workbook_findings(self, run: FeedRun, entries: DataFrame) -> list[DataFrame]:
+        """:meth:`row_findings` for every workbook, including those whose rows a newer one replaces."""
+        return []
+
+    def affected_keys(self, history: DataFrame, changed: DataFrame) -> DataFrame:
+        """The keys whose stored row can depend on the ``changed`` rows of a ``history`` of runs."""
+        return changed.select(*self.keys).distinct()
+
+    def replay(self, history: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows left at ``keys`` once the resolved rows in ``history`` are written in the order of their part."""
+        return keep_last(history.where("is_stored").join(keys, self.keys, "left_semi"), self.keys, [PART])
 
 
-def sorted_export(rows: DataFrame, *order: str) -> Callable[[str], None]:
-    """An export step for :meth:`FeedRun.publish`."""
-    return partial(export_sorted, rows, order=order)
+def finding(rows: DataFrame, problem: Column | str, detail: Column | None = None, count: str = "1") -> DataFrame:
+    """Describe each row as a finding: whatever it knows of its position, a problem, a detail and a count."""
+    position = [
+        name if name in rows.columns else F.expr(f"CAST(NULL AS {kind}) AS {name}") for name, kind in _POSITION.items()
+    ]
+    return rows.select(
+        *position,
+        F.lit(problem).alias("problem"),
+        F.lit(detail).cast("string").alias("detail"),
+        F.expr(f"bigint({count}) AS occurrences"),
+    )

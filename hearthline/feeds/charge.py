@@ -1,11 +1,12 @@
 """Furnace charges: hopper weights from the daily log, turned into tonnes per material by the hopper history."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hearthline.feeds.base import FeedRun, finding
+from hearthline.feeds.base import PART, Feed, FeedRun, Reading, finding
 from hearthline.functions.cells import cell_moment, cell_number
 from hearthline.functions.dates import local_day, to_instant
 from hearthline.functions.numbers import exact_sum, row_total
@@ -16,7 +17,8 @@ from hearthline.operators.records import body_cells, in_field, in_fields, to_rec
 from hearthline.operators.sheets import SAVE_ORDER, in_sheets_of
 from hearthline.operators.skew import salted_join
 from hearthline.runtime import materialize
-from hearthline.sinks.audit import audited, load_id
+from hearthline.settings import plant_settings
+from hearthline.sinks.audit import as_received, audited, load_id
 from hearthline.sinks.exports import EXPORT_DAY, export_by_day
 from hearthline.sinks.tables import Table
 
@@ -28,18 +30,11 @@ TONNAGES = (
     "pci_mt",
 )
 PAYLOAD = ("charge_no", "source_row_number", *TONNAGES)
-# Hopper codes whose tonnage column is not simply <code>_mt.
-COLUMN_OVERRIDES = {"pci_1": "pci_mt", "online": "coke_1_mt", "coke_online": "coke_1_mt"}
 
 HEADER_ROWS = 50
 _WEIGHTS = {f"kg_{hopper}": f"HOPPER_{hopper}_ACT" for hopper in HOPPER_NUMBERS}
 _HEADERS = {"moment": "DATETIME", "charge_no": "CHARGE_NO", **_WEIGHTS}
-_CHARGE = ["site_id", "report_date", "date_time", *SAVE_ORDER, "charge_no", "source_row_number"]
-
-
-def header_cells(specs: Sequence[Row]) -> Column:
-    """The cells near the top of a log that could name its time, number or hopper columns."""
-    return in_sheets_of(specs, f"row_no <= {HEADER_ROWS} AND upper(txt) RLIKE 'HOPPER|DATETIME|CHARGE'")
+_CHARGE = ["site_id", "report_date", "date_time", *SAVE_ORDER, "spec_id", "charge_no", "source_row_number"]
 
 
 def find_layouts(sheets: DataFrame) -> DataFrame:
@@ -52,57 +47,62 @@ def find_layouts(sheets: DataFrame) -> DataFrame:
 
 
 def screen_layouts(layouts: DataFrame, history: DataFrame) -> DataFrame:
-    """Add ``refusal``: ``no_header``, ``no_snapshot`` if the site has none before the day ends, else null."""
+    """Add ``has_snapshot``, whether the site has one before the report's day ends, and any ``refusal``."""
     first_days = history.groupBy("site_id").agg(local_day(F.min("date_time")).alias("first_snapshot_day"))
     dated = salted_join(layouts, first_days, ["site_id"], spread_by="file_id", how="left")
-    return dated.withColumn("refusal", F.expr("""CASE
+    screened = dated.withColumn("has_snapshot", F.expr("(first_snapshot_day <= report_date) IS TRUE"))
+    return screened.withColumn("refusal", F.expr("""CASE
         WHEN header_row IS NULL THEN 'no_header'
         WHEN report_date IS NULL THEN 'no_report_date'
-        WHEN first_snapshot_day IS NULL OR first_snapshot_day > report_date THEN 'no_snapshot'
+        WHEN NOT has_snapshot THEN 'no_snapshot'
     END"""))
 
 
-def read_charges(cells: DataFrame, layouts: DataFrame, history: DataFrame) -> DataFrame:
-    """The newest entry for each charge, with its hoppers' ``weights`` and the ``snapshot`` in force.
-
-    The snapshot is carried whole, so a hopper that was emptied never falls back to an earlier code.
-    """
-    layouts = layouts.where("refusal IS NULL")
+def read_entries(cells: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Every row that is timed on its report's day, with its hoppers' ``weights``."""
     rows = to_records(
-        body_cells(cells, layouts).withColumn("number", cell_number()),
+        body_cells(cells, layouts.where("refusal IS NULL")).withColumn("number", cell_number()),
         in_field("moment", cell_moment(month_first=True)).alias("moment"),
         *in_fields(["charge_no", *_WEIGHTS]),
         carry=["report_date"],
     )
-    entries = rows.where("CAST(moment AS date) = report_date").select(
-        "site_id", "report_date", *SAVE_ORDER,
+    return rows.where("CAST(moment AS date) = report_date").select(
+        "site_id", "report_date", *SAVE_ORDER, "spec_id",
         to_instant("moment").alias("date_time"),
         F.expr("CASE WHEN charge_no > 0 AND charge_no % 1 = 0 THEN try_cast(charge_no AS bigint) END AS charge_no"),
         F.col("row_no").alias("source_row_number"),
         F.array(*_WEIGHTS).alias("weights"),
     )
-    charges = keep_last(entries, CHARGES.keys, [*SAVE_ORDER, "source_row_number"])
+
+
+def latest_charges(entries: DataFrame, reports: DataFrame, history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The newest entry for each charge with the ``snapshot`` in force; ``reports`` lists the sites' days.
+
+    The snapshot is carried whole, so a hopper that was emptied never falls back to an earlier code.
+    """
+    charges = keep_last(entries, [*by, *CHARGES.keys], [*SAVE_ORDER, "source_row_number"])
     places = F.transform("codes", _tonnage_place).alias("places")
-    snapshots = snapshots_for_days(history, layouts).withColumn("snapshot", F.struct("snapshot_id", "codes", places))
+    snapshots = snapshots_for_days(history, reports).withColumn("snapshot", F.struct("snapshot_id", "codes", places))
     return latest_within(charges, snapshots, ["site_id", "report_date"], "date_time", "snapshot", "snapshot_id")
 
 
 def _tonnage_place(code: Column) -> Column:
     """The index in ``TONNAGES`` of the column that a hopper code adds to, or null."""
-    columns = {**{column.removesuffix("_mt"): column for column in TONNAGES}, **COLUMN_OVERRIDES}
-    pairs = ", ".join(f"'{name}', {TONNAGES.index(column)}" for name, column in columns.items())
+    columns = {column.removesuffix("_mt"): column for column in TONNAGES}
+    columns |= {name.strip().lower(): column for name, column in plant_settings().hopper_columns.items()}
+    pairs = ", ".join(f"{name!r}, {TONNAGES.index(column)}" for name, column in columns.items())
     return F.try_element_at(F.expr(f"map({pairs})"), code)
 
 
-def hopper_weights(charges: DataFrame) -> DataFrame:
+def hopper_weights(charges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per charge and hopper with a weight: ``kg``, ``hopper_code``, and its ``place`` in ``TONNAGES``.
 
     Weight that reaches no column has a ``loss_reason``. So that no charge disappears, the first hopper is listed
     even without a weight.
     """
-    hoppers = charges.select(*_CHARGE, "snapshot", F.posexplode("weights").alias("slot", "kg"))
+    hoppers = charges.select(*by, *_CHARGE, "snapshot", F.posexplode("weights").alias("slot", "kg"))
     return hoppers.where("kg IS NOT NULL OR slot = 0").selectExpr(
-        *_CHARGE, "snapshot.snapshot_id", "slot + 1 AS hopper_no", "kg",
+        *by, *_CHARGE, "snapshot.snapshot_id", "slot + 1 AS hopper_no", "kg",
         "snapshot.codes[slot] AS hopper_code", "snapshot.places[slot] AS place",
     ).withColumn("loss_reason", F.expr("""CASE WHEN place IS NULL AND kg != 0 THEN CASE
         WHEN snapshot_id IS NULL THEN 'no_snapshot'
@@ -111,12 +111,12 @@ def hopper_weights(charges: DataFrame) -> DataFrame:
     END END"""))
 
 
-def sum_tonnages(weights: DataFrame) -> DataFrame:
+def sum_tonnages(weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per charge with its tonnes per material, null unless positive.
 
     ``unknown_hoppers`` has a bit set for each hopper that gave weight under a code without a column.
     """
-    keys = [*_CHARGE, "snapshot_id"]
+    keys = [*by, *_CHARGE, "snapshot_id"]
     materials = weights.groupBy(*keys, "place").agg(
         (exact_sum(F.col("kg")) / 1000).alias("tonnes"),
         F.expr("bit_or(if(loss_reason = 'unknown_code', shiftleft(1, hopper_no - 1), 0)) AS unknown_hoppers"),
@@ -130,55 +130,68 @@ def sum_tonnages(weights: DataFrame) -> DataFrame:
     )
 
 
-def load(run: FeedRun, decoded: DataFrame | None = None) -> DataFrame:
-    """Store the charges and return one audited outcome per workbook.
-
-    ``decoded`` gives ``file_sha256`` and ``is_readable`` per ``file_id`` when the raw files are at hand.
-    """
-    history, report_date = run.data["hopper_history"], F.col("report_date")
-    layouts = materialize(screen_layouts(find_layouts(run.book.sheets), history))
-    entries = read_charges(run.book.cells, run.scope.restrict(layouts, report_date), history)
-    charges = materialize(sum_tonnages(hopper_weights(entries)))
-    rows = charges.select(
-        *CHARGES.keys, *PAYLOAD, *SAVE_ORDER, load_id(run.warehouse, run.feed).alias("import_batch_id")
-    )
-
-    workbooks = run.scope.restrict(run.data["workbooks"].where(F.col("source_name") == SOURCE), report_date)
-    if decoded is None:
-        workbooks = workbooks.selectExpr("*", "string(NULL) AS file_sha256", "true AS is_readable")
-    else:
-        workbooks = workbooks.join(decoded, "file_id")
-    loads = materialize(_describe_loads(workbooks, layouts, charges))
-
-    def store() -> None:
-        with audited(run.warehouse, run.feed, loads):
-            run.upsert({CHARGES: rows})
-
-    def export(path: str) -> None:
-        export_by_day(rows.withColumn(EXPORT_DAY, local_day("date_time")), path, CHARGES.keys)
-
-    refused = finding(loads.where("error IS NOT NULL"), F.col("error"), F.col("file_path"))
-    run.publish(store, layouts, [refused, _unmapped_codes(charges, history)], export)
-    return loads
-
-
-def _unmapped_codes(charges: DataFrame, history: DataFrame) -> DataFrame:
-    affected = charges.where("unknown_hoppers != 0").groupBy("file_id", "snapshot_id", "unknown_hoppers").count()
-    hoppers = affected.join(coded_snapshots(history), "snapshot_id").select(
-        "*", F.posexplode("codes").alias("slot", "code")
-    )
-    codes = hoppers.where("getbit(unknown_hoppers, slot) = 1").groupBy("site_id", "file_id", "code")
-    return finding(codes.agg(F.sum("count").alias("weighings")), "unmapped_code", F.col("code"), "weighings")
-
-
-def _describe_loads(workbooks: DataFrame, layouts: DataFrame, charges: DataFrame) -> DataFrame:
+def describe_loads(run: FeedRun, layouts: DataFrame, charges: DataFrame) -> DataFrame:
+    """One outcome per workbook of the run's days, with its charges, their tonnes, and the ``error`` that refused it."""
+    workbooks = run.data["workbooks"].where((F.col("source_name") == SOURCE) & run.scope.covers("report_date"))
     totals = charges.groupBy("file_id").agg(
         F.count("*").alias("row_count"),
         F.expr("count_if(unknown_hoppers != 0) AS error_count"),
         F.sum(row_total(TONNAGES)).alias("total_mt"),
     )
-    screened = workbooks.join(layouts.select("file_id", "spec_id", "refusal"), "file_id", "left")
+    screened = as_received(workbooks).join(layouts.select("file_id", "spec_id", "refusal"), "file_id", "left")
     return screened.join(totals, "file_id", "left").fillna(0, ["row_count", "error_count", "total_mt"]).selectExpr(
         "site_id", "file_id", "report_date", "file_path", "file_sha256", "row_count", "error_count", "total_mt",
         "CASE WHEN NOT is_readable THEN 'unreadable' WHEN spec_id IS NULL THEN 'no_header' ELSE refusal END AS error",
     )
+
+
+class ChargeFeed(Feed):
+    """Stores each charge's tonnages, audits every workbook's load, and reports refused logs and unmapped codes."""
+
+    name = "charge"
+    payloads = {CHARGES: PAYLOAD}
+    measures = TONNAGES
+    lineage = (*SAVE_ORDER, "import_batch_id")
+    code_statuses = ()
+    # The log is one file per day, so a change to it can only concern that day.
+    lookback_days = 0
+
+    def header_cells(self, specs: Sequence[Row]) -> Column:
+        """The cells near the top of a log that could name its time, number or hopper columns."""
+        return in_sheets_of(specs, f"row_no <= {HEADER_ROWS} AND upper(txt) RLIKE 'HOPPER|DATETIME|CHARGE'")
+
+    def sheets_for(self, sheets: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+        return sheets.where(F.col("report_date").between(first_day, last_day))
+
+    def read(self, run: FeedRun) -> Reading:
+        layouts = materialize(screen_layouts(find_layouts(run.sheets), run.data["hopper_history"]))
+        return Reading(layouts, read_entries(run.book.cells, layouts).withColumn("day", F.col("report_date")), [
+            finding(layouts.where("header_row IS NULL"), "no_header"),
+            finding(layouts.where("NOT has_snapshot"), "no_snapshot", F.col("report_date")),
+        ])
+
+    def resolve(self, run: FeedRun, entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        reports = run.data.workbooks_of(self.name).where(run.scope.covers("report_date"))
+        charges = latest_charges(entries, reports, run.data["hopper_history"], by)
+        return sum_tonnages(hopper_weights(charges, by), by).withColumns({
+            "day": F.col("report_date"),
+            "import_batch_id": load_id(run.warehouse, self.name),
+            "is_stored": F.lit(True),
+        })
+
+    def audit(self, run: FeedRun, reading: Reading, rows: DataFrame) -> AbstractContextManager:
+        return audited(run.warehouse, self.name, materialize(describe_loads(run, reading.layouts, rows)))
+
+    def export(self, run: FeedRun, reading: Reading, rows: DataFrame, path: str) -> None:
+        export_by_day(self.table_rows(CHARGES, rows).withColumn(EXPORT_DAY, local_day("date_time")), path, CHARGES.keys)
+
+    def row_findings(self, run: FeedRun, rows: DataFrame) -> list[DataFrame]:
+        affected = rows.where("unknown_hoppers != 0").select("file_id", "spec_id", "snapshot_id", "unknown_hoppers")
+        hoppers = affected.distinct().join(coded_snapshots(run.data["hopper_history"]), "snapshot_id").select(
+            "*", F.posexplode("codes").alias("slot", "code")
+        )
+        codes = hoppers.where("getbit(unknown_hoppers, slot) = 1").select("site_id", "file_id", "spec_id", "code")
+        return [finding(codes.distinct(), "unmapped_code", F.col("code"))]
+
+    def workbook_findings(self, run: FeedRun, entries: DataFrame) -> list[DataFrame]:
+        return self.row_findings(run, self.resolve(run, entries.withColumn(PART, F.col("file_id")), [PART]))

@@ -1,61 +1,34 @@
 """Assays that are stored as one mean per material and day: two dust analyses and the ash of the fuels."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hearthline.feeds.base import FeedRun, finding, rejected_codes, sorted_export
+from hearthline.feeds.base import Feed, FeedRun, Reading, finding
 from hearthline.functions.cells import cell_date, cell_number
 from hearthline.functions.numbers import exact_mean
 from hearthline.functions.text import compact_key
 from hearthline.operators.headers import best_matching_headers, fixed_headers, locate_fields, match_rules
-from hearthline.operators.materials import check_codes, has_active_code
+from hearthline.operators.materials import has_active_code
 from hearthline.operators.merge import duplicate_keys
-from hearthline.operators.ordered import keep_last
 from hearthline.operators.records import (
     ORIGIN, body_cells, in_any_field, in_field, in_fields, summarize_measures, to_records,
 )
-from hearthline.operators.sheets import SAVE_ORDER, in_sheets_of
+from hearthline.operators.sheets import in_sheets_of
 from hearthline.runtime import materialize
+from hearthline.settings import plant_settings
 from hearthline.sinks.tables import Table
 
-
-@dataclass(frozen=True)
-class Assay:
-    """An output table, the name of its material column, and its measures."""
-
-    name: str
-    material: str
-    measures: tuple[str, ...]
-
-    @property
-    def table(self) -> Table:
-        return Table(self.name, ("site_id", self.material, "sample_date"), "sample_date")
-
-
-DUST_BASIC = Assay("dust_basic_analysis", "material_code", ("fe_total", "loi", "ash", "vm", "fc"))
-DUST_CHEMICAL = Assay("dust_chemical_analysis", "material_code", (
-    "fe2o3", "sio2", "al2o3", "tio2", "mno", "cao", "mgo", "na2o", "k2o", "p2o5", "so3", "cr2o3", "zno", "pbo", "loi",
-))
-ASH = Assay("ash_chemical_analysis", "material_type", (
-    "im", "ash", "vm", "fc", "sio2", "al2o3", "cao", "mgo", "fe2o3",
-    "s_in_material", "p_in_material", "na2o", "k2o", "total_alkali_in_material", "tio2",
-))
+DUST_BASIC = Table("dust_basic_analysis", ("site_id", "material_code", "sample_date"), "sample_date")
+DUST_CHEMICAL = Table("dust_chemical_analysis", DUST_BASIC.keys, "sample_date")
+ASH = Table("ash_chemical_analysis", ("site_id", "material_type", "sample_date"), "sample_date")
 
 PLACES = 4
-# The laboratory keeps both furnaces on one dust sheet; this is the compact form of ours.
-OUR_FURNACE = r"^bf0*2\z"
 ASH_REQUIRED_FIELDS = ("date", "im", "ash", "vm", "fc", "sio2")
 ASH_HEADER_ROWS = 15
 
 
-def ash_header_cells(specs: Sequence[Row]) -> Column:
-    """Any text near the top of an ash sheet could be part of its header."""
-    return in_sheets_of(specs, f"row_no <= {ASH_HEADER_ROWS} AND txt IS NOT NULL")
-
-
 def find_ash_headers(sheets: DataFrame, rules: DataFrame) -> DataFrame:
     """Ash tables float within their sheets, so the row that matches the most fields is the header."""
     return best_matching_headers(sheets, rules, ASH_REQUIRED_FIELDS, ASH_HEADER_ROWS)
@@ -75,56 +48,84 @@ def read_samples(cells: DataFrame, layouts: DataFrame, measures: Sequence[str],
     return rows.where("sample_date IS NOT NULL AND has_measure")
 
 
-def daily_means(samples: DataFrame, assay: Assay) -> DataFrame:
-    """Each day's means from the newest workbook that has the day."""
-    means = summarize_measures(
-        samples, ["material_code", "sample_date"], assay.measures, lambda value: exact_mean(value, PLACES)
-    )
-    newest = keep_last(means.withColumnRenamed("material_code", assay.material), assay.table.keys, SAVE_ORDER)
-    return newest.select(*assay.table.keys, *assay.measures, *SAVE_ORDER)
+class _DailyAssayFeed(Feed):
+    """Stores each day's means from the newest workbook that has the day."""
+
+    blanks_non_positive = False
+
+    def _daily_means(self, samples: DataFrame) -> DataFrame:
+        means = summarize_measures(
+            samples, ["material_code", "sample_date"], self.measures, lambda value: exact_mean(value, PLACES)
+        )
+        return means.withColumn("day", F.col("sample_date"))
 
 
-def load_dust_basic(run: FeedRun) -> None:
-    """Each spec describes one of the sheet's side-by-side blocks by its column numbers."""
-    matched = match_rules(fixed_headers(run.book.sheets), run.data["field_rules"])
-    layouts = materialize(locate_fields(matched, ["date", *DUST_BASIC.measures]))
-    _publish_active(run, DUST_BASIC, layouts, read_samples(run.book.cells, layouts, DUST_BASIC.measures))
+class _DustFeed(_DailyAssayFeed):
+    def _layouts(self, run: FeedRun, *fields: str) -> DataFrame:
+        matched = match_rules(fixed_headers(run.sheets), run.data["field_rules"])
+        return materialize(locate_fields(matched, [*fields, *self.measures]))
 
+    def admit(self, run: FeedRun, rows: DataFrame) -> DataFrame:
+        if not has_active_code(run.data["materials"]):
+            raise ValueError(f"cannot load {self.tables[0].name}: the material master has no active code")
+        return super().admit(run, rows)
 
-def load_dust_chemical(run: FeedRun) -> None:
-    """Keep our furnace's samples. A sheet without a date or a plant column gives none and is reported."""
-    matched = match_rules(fixed_headers(run.book.sheets), run.data["field_rules"])
-    layouts = materialize(locate_fields(matched, ["date", "plant", *DUST_CHEMICAL.measures]))
-    is_ours = in_field("plant", compact_key("txt").rlike(OUR_FURNACE)).alias("is_ours")
-    samples = read_samples(run.book.cells, layouts, DUST_CHEMICAL.measures, is_ours).where("is_ours")
-    incomplete = layouts.where("date_col IS NULL OR plant_col IS NULL")
-    lacking = F.expr("if(date_col IS NULL, 'date', 'plant')")
-    _publish_active(run, DUST_CHEMICAL, layouts, samples, finding(incomplete, "missing_column", lacking))
 
+class BasicDustFeed(_DustFeed):
+    """Each spec describes one of the sheet's side-by-side blocks by its column numbers. Repeats are reported."""
 
-def load_ash(run: FeedRun) -> None:
+    name = "dust_basic"
+    measures = ("fe_total", "loi", "ash", "vm", "fc")
+    payloads = {DUST_BASIC: measures}
+    measurement = DUST_BASIC.name
+
+    def read(self, run: FeedRun) -> Reading:
+        layouts = self._layouts(run, "date")
+        samples = read_samples(run.book.cells, layouts, self.measures)
+        samples = materialize(samples.where(run.scope.covers("sample_date")))
+        repeats = duplicate_keys(samples, [*ORIGIN, "sample_date"])
+        averaged = finding(repeats, "averaged_repeat", F.col("sample_date"), "entries - 1")
+        return Reading(layouts, self._daily_means(samples), [averaged])
+
+
+class ChemicalDustFeed(_DustFeed):
+    """Keeps one furnace's samples from sheets that hold all. A sheet without a date or plant column is reported."""
+
+    name = "dust_chemical"
+    measures = (
+        "fe2o3", "sio2", "al2o3", "tio2", "mno", "cao", "mgo", "na2o", "k2o", "p2o5", "so3", "cr2o3", "zno", "pbo",
+        "loi",
+    )
+    payloads = {DUST_CHEMICAL: measures}
+    measurement = DUST_CHEMICAL.name
+
+    def read(self, run: FeedRun) -> Reading:
+        layouts = self._layouts(run, "date", "plant")
+        is_ours = in_field("plant", compact_key("txt").rlike(rf"^bf0*{plant_settings().dust_furnace}\z"))
+        samples = read_samples(run.book.cells, layouts, self.measures, is_ours.alias("is_ours")).where("is_ours")
+        incomplete = layouts.where("date_col IS NULL OR plant_col IS NULL")
+        lacking = finding(incomplete, "missing_column", F.expr("if(date_col IS NULL, 'date', 'plant')"))
+        return Reading(layouts, self._daily_means(samples), [lacking])
+
+
+class AshFeed(_DailyAssayFeed):
     """Ash is reported per kind of fuel, which the material master does not list."""
-    matched = find_ash_headers(run.book.sheets, run.data["field_rules"])
-    layouts = materialize(locate_fields(matched, ["date", *ASH.measures]))
-    samples = run.scope.restrict(read_samples(run.book.cells, layouts, ASH.measures), F.col("sample_date"))
-    _publish(run, ASH, layouts, materialize(samples), finding(layouts.where("header_row IS NULL"), "no_header"))
-
-
-def _publish_active(run: FeedRun, assay: Assay, layouts: DataFrame, samples: DataFrame, *findings: DataFrame) -> None:
-    materials = run.data["materials"]
-    if not has_active_code(materials):
-        raise ValueError(f"cannot load {assay.name}: the material master has no active code")
-    checked = materialize(check_codes(run.scope.restrict(samples, F.col("sample_date")), materials))
-    rejected = rejected_codes(checked.where("code_status != 'active'"))
-    _publish(run, assay, layouts, checked.where("code_status = 'active'"), rejected, *findings)
-
-
-def _publish(run: FeedRun, assay: Assay, layouts: DataFrame, samples: DataFrame, *findings: DataFrame) -> None:
-    rows = materialize(daily_means(samples, assay))
-    repeats = duplicate_keys(samples, [*ORIGIN, "sample_date"])
-    run.publish(
-        store=lambda: run.upsert({assay.table: rows}),
-        layouts=layouts,
-        findings=[*findings, finding(repeats, "averaged_repeats", F.col("sample_date"), "entries")],
-        export=sorted_export(rows, "sample_date", assay.material, "site_id"),
+
+    name = "ash"
+    measures = (
+        "im", "ash", "vm", "fc", "sio2", "al2o3", "cao", "mgo", "fe2o3",
+        "s_in_material", "p_in_material", "na2o", "k2o", "total_alkali_in_material", "tio2",
     )
+    payloads = {ASH: measures}
+    code_statuses = ()
+
+    def header_cells(self, specs: Sequence[Row]) -> Column:
+        """Any text near the top of an ash sheet could be part of its header."""
+        return in_sheets_of(specs, f"row_no <= {ASH_HEADER_ROWS} AND txt IS NOT NULL")
+
+    def read(self, run: FeedRun) -> Reading:
+        matched = find_ash_headers(run.sheets, run.data["field_rules"])
+        layouts = materialize(locate_fields(matched, ["date", *self.measures]))
+        means = self._daily_means(read_samples(run.book.cells, layouts, self.measures))
+        headless = finding(layouts.where("header_row IS NULL"), "no_header")
+        return Reading(layouts, means.withColumnRenamed("material_code", "material_type"), [headless])

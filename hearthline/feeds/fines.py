@@ -1,20 +1,17 @@
 """Sieve analysis: size fractions per material and shift, from sheets with merged dates and free-form headers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from hearthline.feeds.base import FeedRun, finding, rejected_codes, sorted_export
+from hearthline.feeds.base import Feed, FeedRun, Reading, finding
 from hearthline.functions.cells import cell_date, cell_number, is_filled
 from hearthline.functions.dates import to_instant
-from hearthline.functions.numbers import exact_mean, positive_only
+from hearthline.functions.numbers import exact_mean
 from hearthline.functions.shifts import shift_hour, shift_start
 from hearthline.functions.sieves import SIEVE_CLASSES, sieve_class
 from hearthline.functions.text import trimmed
 from hearthline.operators.headers import fixed_headers, locate_fields, match_rules, widened_last_col
-from hearthline.operators.materials import check_codes
-from hearthline.operators.ordered import keep_last
 from hearthline.operators.records import body_cells, cut_at_gap, fill_down, in_field, summarize_measures, to_records
-from hearthline.operators.sheets import SAVE_ORDER
 from hearthline.runtime import materialize
 from hearthline.sinks.tables import Table
 
@@ -57,25 +54,22 @@ def read_samples(cells: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def average_shifts(samples: DataFrame) -> DataFrame:
     """Mean fractions per sheet and shift. Values are rounded before averaging, and zeros count."""
-    return summarize_measures(
-        samples, ["material_code", "date_time"], SIEVE_CLASSES, lambda value: exact_mean(F.bround(value, PLACES))
-    )
+    dated, shift = samples.withColumnRenamed("sheet_date", "day"), ["material_code", "date_time", "day"]
+    return summarize_measures(dated, shift, SIEVE_CLASSES, lambda value: exact_mean(F.bround(value, PLACES)))
 
 
-def load(run: FeedRun) -> None:
-    """Store each shift's fractions from the newest workbook, and report unusable sheets and inactive codes."""
-    layouts = materialize(find_layouts(run.book.sheets, run.data["field_rules"]))
-    samples = run.scope.restrict(read_samples(run.book.cells, layouts), F.col("sheet_date"))
-    newest = keep_last(average_shifts(samples), FRACTIONS.keys, SAVE_ORDER)
-    shifts = materialize(check_codes(newest, run.data["materials"]).withColumns(positive_only(SIEVE_CLASSES)))
-    rows = shifts.where("code_status = 'active'").select(*FRACTIONS.keys, *SIEVE_CLASSES, *SAVE_ORDER)
-    skipped = layouts.where("date_col IS NULL OR size(classes) = 0")
-    run.publish(
-        store=lambda: run.upsert({FRACTIONS: rows}),
-        layouts=layouts,
-        findings=[
-            finding(skipped, F.expr("if(date_col IS NULL, 'no_date_column', 'no_size_column')")),
-            rejected_codes(shifts.where("code_status != 'active'")),
-        ],
-        export=sorted_export(rows, "date_time", "material_code", "site_id"),
-    )
+class FinesFeed(Feed):
+    """Stores each shift's fractions from the newest workbook, and reports sheets without dates or sizes."""
+
+    name = "fines"
+    payloads = {FRACTIONS: SIEVE_CLASSES}
+    measures = SIEVE_CLASSES
+
+    def body_cells(self, spec: Row) -> str:
+        return f"row_no > {spec.header_row} AND col_no BETWEEN {spec.first_col} AND {spec.last_col + EXTRA_COLUMNS}"
+
+    def read(self, run: FeedRun) -> Reading:
+        layouts = materialize(find_layouts(run.sheets, run.data["field_rules"]))
+        skipped = layouts.where("date_col IS NULL OR size(classes) = 0")
+        lacking = finding(skipped, "missing_column", F.expr("if(date_col IS NULL, 'date', 'size')"))
+        return Reading(layouts, average_shifts(read_samples(run.book.cells, layouts)), [lacking])

@@ -5,18 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hearthline.feeds.base import FeedRun, finding, sorted_export
+from hearthline.feeds.base import Feed, FeedRun, Reading, finding
 from hearthline.functions.cells import cell_date, cell_number, cell_text
 from hearthline.functions.clocks import lenient_clock
-from hearthline.functions.dates import at_seconds, local_day, to_instant
-from hearthline.functions.numbers import positive_only
+from hearthline.functions.dates import at_seconds, to_instant
 from hearthline.functions.text import identifier
 from hearthline.operators.headers import fixed_headers, header_at, in_header_rows, locate_fields, match_rules
 from hearthline.operators.merge import duplicate_keys
 from hearthline.operators.ordered import keep_last
-from hearthline.operators.records import ORIGIN, body_cells, in_field, in_fields, to_records
+from hearthline.operators.records import body_cells, in_any_field, in_field, in_fields, to_records
 from hearthline.operators.sheets import SAVE_ORDER
+from hearthline.operators.skew import salted_join
 from hearthline.runtime import materialize
+from hearthline.sinks.points import measured
 from hearthline.sinks.tables import Table
 
 CASTS = Table("hot_metal_slag_analysis", ("site_id", "cast_no"), "date_time")
@@ -29,6 +30,8 @@ MEASURES = (
 )
 IDENTIFIERS = ("cast_no", "lab_sample_id")
 PAYLOAD = ("date_time", "lab_sample_id", *MEASURES)
+# How entries for one cast rank: the newest workbook wins, and within it the latest day's last row.
+ENTRY_ORDER = [*SAVE_ORDER, "day", "sheet_idx", "row_no"]
 
 # The sheet notes when the laboratory received a sample, which is this long after the cast.
 TRANSIT_MINUTES = 16
@@ -57,50 +60,66 @@ def find_layouts(sheets: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def read_entries(cells: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Every row dated in its sheet's month. Without a readable clock, a cast is put at midnight."""
-    body = body_cells(cells, layouts)
-    values = to_records(
-        body.withColumn("number", cell_number()),
+    """Every row dated in its sheet's month, as written. Without a readable clock, a cast is put at midnight."""
+    cell_id = F.when(F.expr("col_no IN (cast_no_col, lab_sample_id_col)"), identifier(cell_text()))
+    rows = to_records(
+        body_cells(cells, layouts).withColumns({"number": cell_number(), "id": cell_id}),
         in_field("date", cell_date()).alias("sheet_date"),
         in_field("clock", lenient_clock(cell_text())).alias("clock"),
+        in_any_field(MEASURES),
         *in_fields(MEASURES),
+        *in_fields(IDENTIFIERS, "id"),
         carry=["period_start"],
     )
-    # The two text fields are gathered apart, so that only their cells need sorting.
-    id_cells = body.where("col_no IN (cast_no_col, lab_sample_id_col)").withColumn("id", identifier(cell_text()))
-    rows = values.join(
-        id_cells.groupBy(*ORIGIN, "row_no").agg(*in_fields(IDENTIFIERS, "id")), [*ORIGIN, "row_no"], "left"
-    )
     cast_time = at_seconds("sheet_date", F.expr(f"coalesce(clock - {TRANSIT_MINUTES} * 60, 0)"))
     in_month = rows.where("trunc(sheet_date, 'month') = period_start")
-    return in_month.withColumns({"date_time": to_instant(cast_time), **positive_only(MEASURES)})
-
-
-def entry_order() -> list[Column | str]:
-    """How entries for one cast rank: the newest workbook wins, and within it the latest day's last row."""
-    return [*SAVE_ORDER, local_day("date_time"), "sheet_idx", "row_no"]
-
-
-def latest_entries(entries: DataFrame) -> DataFrame:
-    """One row per site and cast number, as it is stored."""
-    casts = keep_last(entries.where("cast_no IS NOT NULL"), CASTS.keys, entry_order())
-    return casts.select(*CASTS.keys, *PAYLOAD, *SAVE_ORDER)
-
-
-def load(run: FeedRun) -> None:
-    """Store each cast's latest entry, and report rows without a number and numbers entered twice."""
-    cast_day = local_day("date_time")
-    layouts = materialize(find_layouts(run.book.sheets, run.data["field_rules"]))
-    entries = materialize(run.scope.in_workbook_days(read_entries(run.book.cells, layouts), cast_day))
-    # The range applies to the winners, so that an outdated entry inside it cannot undo a correction outside.
-    rows = materialize(run.scope.in_range(latest_entries(entries), cast_day))
-    repeated = duplicate_keys(entries.where("cast_no IS NOT NULL"), ["site_id", "file_id", "cast_no"])
-    run.publish(
-        store=lambda: run.upsert({CASTS: rows}),
-        layouts=layouts,
-        findings=[
-            finding(entries.where("cast_no IS NULL"), "no_cast_number"),
-            finding(repeated, "repeated_cast_number", F.col("cast_no"), "entries"),
-        ],
-        export=sorted_export(rows, "date_time", "site_id", "cast_no"),
-    )
+    return in_month.withColumns({"date_time": to_instant(cast_time), "day": cast_time.cast("date")})
+
+
+class HotMetalFeed(Feed):
+    """Stores each cast's latest entry, and reports rows without a number and numbers entered twice.
+
+    A range of days applies to the winners, so that an outdated entry inside it cannot undo a correction outside.
+    """
+
+    name = "hot_metal"
+    payloads = {CASTS: PAYLOAD}
+    measures = MEASURES
+    code_statuses = ()
+    key_fixes_day = False
+    measurement = "hotmetal_slag_updated_data"
+
+    def header_cells(self, specs: Sequence[Row]) -> Column:
+        """The row of labels and the row of limits below it."""
+        return in_header_rows(specs, rows_below=LIMIT_ROWS)
+
+    def sheets_for(self, sheets: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+        """Any later save may move a cast out of the range, so only those before a site's first one in it can go."""
+        # A sample received just after midnight was cast the day before.
+        in_range = F.col("period_start").between(F.trunc(first_day, "month"), F.date_add(last_day, 1))
+        firsts = sheets.where(in_range).groupBy("site_id").agg(F.min("fetched_at").alias("first_save"))
+        dated = salted_join(sheets, firsts, ["site_id"], spread_by="file_id")
+        return dated.where("fetched_at >= first_save").drop("first_save")
+
+    def read(self, run: FeedRun) -> Reading:
+        layouts = materialize(find_layouts(run.sheets, run.data["field_rules"]))
+        entries = read_entries(run.book.cells, layouts)
+        entries = materialize(entries.where(run.scope.covers()) if run.scope.recent_only else entries)
+        in_scope = entries.where(run.scope.covers())
+        repeated = duplicate_keys(in_scope.where("cast_no IS NOT NULL"), ["site_id", "file_id", "spec_id", "cast_no"])
+        return Reading(layouts, entries, [
+            finding(in_scope.where("cast_no IS NULL"), "no_cast_no"),
+            finding(repeated, "repeated_cast", F.col("cast_no")),
+        ])
+
+    def entry_order(self) -> list[str]:
+        return ENTRY_ORDER
+
+    def resolve(self, run: FeedRun, entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        return super().resolve(run, entries.where("cast_no IS NOT NULL"), by)
+
+    def points(self, run: FeedRun, entries: DataFrame) -> DataFrame:
+        """Every measured row, with a cast number or not. A cast whose time was corrected keeps both points."""
+        samples = entries.where(run.scope.covers() & F.col("has_measure"))
+        newest = keep_last(samples, ["site_id", "date_time", *IDENTIFIERS], ENTRY_ORDER)
+        return measured(newest, "date_time", MEASURES, *IDENTIFIERS)

@@ -1,17 +1,19 @@
 """Daily production: monthly cross-tabs with the dates across and loosely labelled metrics down."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from hearthline.feeds.base import FeedRun, finding, sorted_export
+from hearthline.feeds.base import Feed, FeedRun, Reading, finding
 from hearthline.functions.cells import cell_number
 from hearthline.functions.dates import to_instant
-from hearthline.functions.numbers import positive_only
 from hearthline.functions.text import words_key
 from hearthline.operators.ordered import keep_last
 from hearthline.operators.records import ORIGIN
-from hearthline.operators.sheets import SAVE_ORDER, TABLE, join_cells, top_cell_moment
+from hearthline.operators.sheets import TABLE, in_sheets_of, join_cells, top_cell_moment
 from hearthline.runtime import materialize
+from hearthline.settings import ProductionLayout, plant_settings
 from hearthline.sinks.tables import Table
 
 REPORTS = Table("dpr_data", ("site_id", "date_time"), "date_time")
@@ -34,12 +36,13 @@ def _aliases(rules: DataFrame) -> DataFrame:
     return rules.select("spec_id", "rule_id", "field_name", "label_text", words_key("label_text").alias("label_words"))
 
 
-def find_metric_rows(cells: DataFrame, sheets: DataFrame, rules: DataFrame) -> DataFrame:
+def find_metric_rows(sheets: DataFrame, rules: DataFrame) -> DataFrame:
     """Per table and field, the top row of the first alias that occurs, and how many rows carry any alias.
 
     Aliases are alternatives, so their rows are never added up.
     """
-    hits = label_cells(cells, sheets).join(_aliases(rules), ["spec_id", "label_words"])
+    labels = sheets.select(*TABLE, F.inline("top_cells")).where(F.col("col_no") <= LABEL_COLUMNS)
+    hits = labels.withColumn("label_words", words_key("text")).join(_aliases(rules), ["spec_id", "label_words"])
     found = hits.groupBy(*TABLE, "field_name").agg(
         F.min(F.struct("rule_id", "row_no", "label_text")).alias("first"),
         F.count_distinct("row_no").alias("matching_rows"),
@@ -60,8 +63,18 @@ def closest_aliases(labels: DataFrame, rules: DataFrame) -> DataFrame:
     return keep_last(overlaps, ["label_words"], ["is_exact", "shared", -F.col("rule_id")]).drop("rule_id")
 
 
+def _by_sheet_name(setting: Callable[[ProductionLayout], Column], otherwise: Column) -> Column:
+    """A setting of the sheet's own layout, if it has one that sets it."""
+    layouts = plant_settings().production_layouts
+    return F.coalesce(*(F.when(F.col("sheet_name") == name, setting(layouts[name])) for name in layouts), otherwise)
+
+
 def find_day_columns(sheets: DataFrame) -> DataFrame:
     """Add ``days``, a map from column to date. A workbook's latest sheet also stands in for months that have none."""
+    bounds = {
+        bound: _by_sheet_name(lambda layout: F.lit(getattr(layout, bound)), F.col(bound))
+        for bound in ("header_row", "first_col", "last_col")
+    }
     dates = F.transform(
         F.expr("filter(top_cells, cell -> cell.row_no = header_row AND cell.col_no BETWEEN first_col AND last_col)"),
         lambda cell: F.struct(cell["col_no"], top_cell_moment(cell, month_first=True).cast("date").alias("day")),
@@ -69,16 +82,24 @@ def find_day_columns(sheets: DataFrame) -> DataFrame:
     months = F.collect_set("period_start").over(Window.partitionBy("file_id", "spec_id"))
     days = F.expr("""map_from_entries(filter(dates, column -> period_start = if(
         array_contains(months, trunc(column.day, 'month')), trunc(column.day, 'month'), array_max(months))))""")
-    return sheets.withColumns({"dates": dates, "months": months}).select(*ORIGIN, days.alias("days"))
+    dated = sheets.withColumns(bounds).withColumns({"dates": dates, "months": months})
+    return dated.select(*ORIGIN, "sheet_name", "top_cells", days.alias("days"))
+
 
+def find_layouts(sheets: DataFrame, rules: DataFrame) -> DataFrame:
+    """:func:`find_day_columns` with ``metrics``, a map from field to row. Rows set for the sheet beat the aliases."""
 
-def find_layouts(cells: DataFrame, sheets: DataFrame, rules: DataFrame) -> DataFrame:
-    """:func:`find_day_columns` with ``metrics``, a map from field to row."""
-    dated = materialize(find_day_columns(sheets))
-    metrics = find_metric_rows(cells, dated, rules).groupBy(*TABLE).agg(
-        F.expr("map_from_entries(collect_list(struct(field_name, row_no))) AS metrics")
+    def fixed_rows(layout: ProductionLayout) -> Column:
+        return F.create_map(*(F.lit(part) for entry in layout.metric_rows.items() for part in entry))
+
+    dated, nothing = materialize(find_day_columns(sheets)), F.create_map().cast("map<string, int>")
+    found = find_metric_rows(dated, rules).groupBy(*TABLE).agg(
+        F.expr("map_from_entries(collect_list(struct(field_name, row_no))) AS found")
+    )
+    metrics = F.map_zip_with(
+        _by_sheet_name(fixed_rows, nothing), F.coalesce("found", nothing), lambda _, fixed, row: F.coalesce(fixed, row)
     )
-    return dated.join(metrics, TABLE, "left")
+    return dated.join(found, TABLE, "left").select(*ORIGIN, "days", metrics.alias("metrics"))
 
 
 def read_days(cells: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -96,18 +117,39 @@ def read_days(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     return columns.where("has_measure").withColumn("date_time", to_instant("day"))
 
 
-def load(run: FeedRun) -> None:
-    """Store each day's column from the newest workbook, and report the metrics that a sheet lacks."""
-    rules = run.data["field_rules"]
-    layouts = materialize(find_layouts(run.book.cells, run.book.sheets, rules))
-    days = run.scope.restrict(read_days(run.book.cells, layouts), F.col("day"))
-    newest = keep_last(days, REPORTS.keys, [*SAVE_ORDER, "col_no"]).withColumns(positive_only(TONNAGES))
-    rows = materialize(newest.select(*REPORTS.keys, *TONNAGES, *SAVE_ORDER))
-    wanted = layouts.join(rules.select("spec_id", "field_name").distinct(), "spec_id")
-    absent = wanted.where("metrics[field_name] IS NULL")
-    run.publish(
-        store=lambda: run.upsert({REPORTS: rows}),
-        layouts=layouts,
-        findings=[finding(absent, "field_without_row", F.col("field_name"))],
-        export=sorted_export(rows, "date_time", "site_id"),
-    )
+class ProductionFeed(Feed):
+    """Stores each day's column from the newest workbook, and reports the metrics that a sheet lacks."""
+
+    name = "production"
+    payloads = {REPORTS: TONNAGES}
+    measures = TONNAGES
+    code_statuses = ()
+    measurement = REPORTS.name
+
+    def header_cells(self, specs: Sequence[Row]) -> Column:
+        """A cross-tab has two headers: the dates across, and the labels down its left edge."""
+        layouts = [*specs, *plant_settings().production_layouts.values()]
+        in_date_row = [f"row_no = {layout.header_row}" for layout in layouts if layout.header_row]
+        return in_sheets_of(specs, " OR ".join([f"col_no <= {LABEL_COLUMNS} AND txt IS NOT NULL", *in_date_row]))
+
+    def body_cells(self, spec: Row) -> str:
+        layouts = [spec, *plant_settings().production_layouts.values()]
+        first, last = ([getattr(one, bound) or spec[bound] for one in layouts] for bound in ("first_col", "last_col"))
+        return f"col_no BETWEEN {min(first)} AND {max(last)}"
+
+    def sheets_for(self, sheets: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+        """The sheets of the range's months, and each workbook's latest, which stands in for missing ones."""
+        month = F.col("period_start")
+        latest = sheets.withColumn("latest", F.max(month).over(Window.partitionBy("file_id", "spec_id")))
+        in_range = month.between(F.trunc(first_day, "month"), last_day)
+        return latest.where(in_range | (month == F.col("latest"))).drop("latest")
+
+    def read(self, run: FeedRun) -> Reading:
+        rules = run.data["field_rules"]
+        layouts = materialize(find_layouts(run.sheets, rules))
+        wanted = layouts.join(rules.select("spec_id", "field_name").distinct(), "spec_id")
+        absent = finding(wanted.where("metrics[field_name] IS NULL"), "missing_field", F.col("field_name"))
+        return Reading(layouts, read_days(run.book.cells, layouts), [absent])
+
+    def entry_order(self) -> list[str]:
+        return [*super().entry_order(), "col_no"]

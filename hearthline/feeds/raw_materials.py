@@ -3,18 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.feeds.base import FeedRun, finding, rejected_codes, sorted_export
+from hearthline.feeds.base import Feed, FeedRun, Reading, finding
 from hearthline.functions.cells import cell_number, cell_strict_date
 from hearthline.functions.dates import to_instant
-from hearthline.functions.numbers import exact_mean, positive_only
+from hearthline.functions.numbers import exact_mean
 from hearthline.functions.shifts import shift_hour, shift_start
 from hearthline.functions.text import trimmed
 from hearthline.operators.headers import fixed_headers, locate_fields, match_rules, measure_matches
-from hearthline.operators.materials import check_codes
+from hearthline.operators.merge import union_all
 from hearthline.operators.ordered import keep_last
 from hearthline.operators.records import body_cells, in_field, in_fields, summarize_measures, to_records
 from hearthline.operators.sheets import SAVE_ORDER
 from hearthline.runtime import materialize
+from hearthline.sinks.exports import export_sorted
+from hearthline.sinks.points import measured
 from hearthline.sinks.tables import Table
 
 KEY = ("site_id", "material_code", "date_time")
@@ -81,6 +83,7 @@ def average_shifts(samples: DataFrame, specs: DataFrame) -> DataFrame:
     stamped = samples.withColumns({
         "from_yard": F.expr("has_status AND NOT is_online"),
         "date_time": to_instant(shift_start("sheet_date", F.col("shift_hour"))),
+        "day": F.col("sheet_date"),
     })
 
     def mean(value: Column) -> Column:
@@ -88,29 +91,41 @@ def average_shifts(samples: DataFrame, specs: DataFrame) -> DataFrame:
         split_mean = shift_mean(value, rows, SPLIT_NUMERIC_PERCENT, SPLIT_PLACES)
         return F.when(F.col("has_status"), split_mean).otherwise(shift_mean(value, rows, NUMERIC_PERCENT))
 
-    means = summarize_measures(stamped, ["has_status", "from_yard", "date_time"], MEASURES, mean)
+    means = summarize_measures(stamped, ["has_status", "from_yard", "date_time", "day"], MEASURES, mean)
     coded = means.join(specs.select("spec_id", "table_name", "material_code", "offline_code"), "spec_id")
     return coded.withColumn("material_code", F.expr("if(from_yard, offline_code, material_code)"))
 
 
-def load(run: FeedRun) -> None:
-    """Store each shift's means in its material's table, and report dropped rows and inactive codes."""
-    layouts = materialize(find_layouts(run.book.sheets, run.data["field_rules"]))
-    samples = materialize(read_samples(run.book.cells, layouts))
-    kept = run.scope.restrict(samples.where("verdict = 'kept'"), F.col("sheet_date"))
-    newest = keep_last(average_shifts(kept, run.data["sheet_specs"]), KEY, SAVE_ORDER)
-    shifts = materialize(check_codes(newest, run.data["materials"]))
-    rows = shifts.where("code_status = 'active'").withColumns(positive_only(MEASURES))
-    tables = {
-        table: rows.where(F.col("table_name") == table.name).select(*KEY, *measures, *SAVE_ORDER)
-        for table, measures in TABLE_MEASURES.items()
-    }
-    run.publish(
-        store=lambda: run.upsert(tables),
-        layouts=layouts,
-        findings=[
-            finding(samples.where("verdict != 'kept'"), F.col("verdict")),
-            rejected_codes(shifts.where("code_status != 'active'")),
-        ],
-        export=sorted_export(rows.select(*KEY, "table_name", *MEASURES), "date_time", "material_code", "site_id"),
-    )
+class RawMaterialFeed(Feed):
+    """Stores each shift's means in its material's table, and reports the rows that it drops."""
+
+    name = "rm"
+    payloads = TABLE_MEASURES
+    measures = MEASURES
+    measurement = "rm_updated_data"
+
+    def read(self, run: FeedRun) -> Reading:
+        layouts = materialize(find_layouts(run.sheets, run.data["field_rules"]))
+        may_count = run.scope.covers("sheet_date") | F.col("sheet_date").isNull()
+        samples = materialize(read_samples(run.book.cells, layouts).where(may_count))
+        shifts = average_shifts(samples.where("verdict = 'kept'"), run.data["sheet_specs"])
+        return Reading(layouts, shifts, [finding(samples.where("verdict != 'kept'"), F.col("verdict"))])
+
+    def table_rows(self, table: Table, rows: DataFrame) -> DataFrame:
+        return super().table_rows(table, rows.where(F.col("table_name") == table.name))
+
+    def export(self, run: FeedRun, reading: Reading, rows: DataFrame, path: str) -> None:
+        export_sorted(rows.select(*KEY, "table_name", *MEASURES), path, KEY[::-1])
+
+    def points(self, run: FeedRun, entries: DataFrame) -> DataFrame:
+        """One point per site and shift, with fields such as ``ore_1_pct_fe_t`` for all its materials."""
+        coded = entries.where(run.scope.covers() & (F.col("material_code") != ""))
+        shifts = materialize(keep_last(coded, KEY, SAVE_ORDER))
+        materials = union_all([
+            measured(shifts.where(F.col("table_name") == table.name), "date_time", measures, "material_code")
+            for table, measures in TABLE_MEASURES.items()
+        ])
+        fields = F.expr("transform(payload, f -> struct(key_tag || '_pct_' || f.field_name AS field_name, f.amount))")
+        return materials.groupBy("site_id", "point_time", "sample_tag").agg(
+            F.sort_array(F.flatten(F.collect_list(fields))).alias("payload"), F.lit("").alias("key_tag")
+        )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from hearthline.feeds import charge, hot_metal, sinter
 from hearthline.feeds.runner import open_feeds
+from hearthline.functions.numbers import positive_only
 from hearthline.runtime import materialize
 from hearthline.sources.tables import PlantData
 
@@ -15,14 +16,16 @@ def sinter_samples(data: PlantData) -> DataFrame:
 
 
 def cast_entries(data: PlantData) -> DataFrame:
-    """Every entry with a cast number in every workbook."""
+    """Every entry with a cast number in every workbook, without its zeros and negatives."""
     book = open_feeds(data, "hot_metal")
     layouts = materialize(hot_metal.find_layouts(book.sheets, data["field_rules"]))
-    return hot_metal.read_entries(book.cells, layouts).where("cast_no IS NOT NULL")
+    entries = hot_metal.read_entries(book.cells, layouts).where("cast_no IS NOT NULL")
+    return entries.withColumns(positive_only(hot_metal.MEASURES))
 
 
 def charged_weights(data: PlantData) -> DataFrame:
     """Every hopper weight of each charge's newest entry."""
     book, history = open_feeds(data, "charge"), data["hopper_history"]
     layouts = materialize(charge.screen_layouts(charge.find_layouts(book.sheets), history))
-    return charge.hopper_weights(charge.read_charges(book.cells, layouts, history)).where("kg IS NOT NULL")
+    charges = charge.latest_charges(charge.read_entries(book.cells, layouts), layouts, history)
+    return charge.hopper_weights(charges).where("kg IS NOT NULL")

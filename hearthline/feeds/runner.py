@@ -1,81 +1,135 @@
-"""The single entry point that loads any set of feeds."""
+"""The single entry point that runs any set of feeds."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
+from typing import TypeVar
 
-from pyspark.sql import Column, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.feeds import charge, daily_assays, fines, hot_metal, production, raw_materials, sinter, stock, strength
-from hearthline.feeds.base import FeedRun, Scope
-from hearthline.operators.headers import in_header_rows
-from hearthline.operators.sheets import SheetSet, narrow_cells, open_sheets
+from hearthline.feeds.base import Feed, FeedRun, Reading, Scope
+from hearthline.functions.dates import local_day
+from hearthline.operators.merge import union_all
+from hearthline.operators.sheets import SheetSet, cells_by_feed, open_sheets
 from hearthline.runtime import materialize, run_together, scratch_scope
-from hearthline.sinks.tables import Table
+from hearthline.sinks.points import write_points
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
 
+Result = TypeVar("Result")
 
-@dataclass(frozen=True)
-class Feed:
-    """How a feed is loaded, the tables that it fills, and which cells, given its specs, may be its headers."""
+FEEDS: dict[str, Feed] = {feed.name: feed for feed in (
+    raw_materials.RawMaterialFeed(),
+    sinter.SinterFeed(),
+    fines.FinesFeed(),
+    production.ProductionFeed(),
+    hot_metal.HotMetalFeed(),
+    strength.StrengthFeed(),
+    stock.StockFeed(),
+    charge.ChargeFeed(),
+    daily_assays.BasicDustFeed(),
+    daily_assays.ChemicalDustFeed(),
+    daily_assays.AshFeed(),
+)}
 
-    load: Callable[[FeedRun], object]
-    tables: Sequence[Table]
-    header_cells: Callable[[Sequence[Row]], Column] = in_header_rows
 
+@dataclass(frozen=True)
+class Outputs:
+    """Where a load sends its results: to the targets' tables, to metric points, or to both."""
 
-FEEDS = {
-    "rm": Feed(raw_materials.load, tuple(raw_materials.TABLE_MEASURES)),
-    "sinter": Feed(sinter.load, [sinter.CHEMISTRY]),
-    "fines": Feed(fines.load, [fines.FRACTIONS]),
-    "production": Feed(production.load, [production.REPORTS]),
-    "hot_metal": Feed(hot_metal.load, [hot_metal.CASTS], hot_metal.header_cells),
-    "strength": Feed(strength.load, [strength.TESTS]),
-    "stock": Feed(stock.load, [stock.STOCK], stock.header_cells),
-    "charge": Feed(charge.load, [charge.CHARGES], charge.header_cells),
-    "dust_basic": Feed(daily_assays.load_dust_basic, [daily_assays.DUST_BASIC.table]),
-    "dust_chemical": Feed(daily_assays.load_dust_chemical, [daily_assays.DUST_CHEMICAL.table]),
-    "ash": Feed(daily_assays.load_ash, [daily_assays.ASH.table], daily_assays.ash_header_cells),
-}
+    tables: bool = True
+    points: bool = False
 
 
 def open_feeds(data: PlantData, *feeds: str) -> SheetSet:
     """The sheets that the feeds read, each with the cells among which its header is to be found."""
-    zones = [FEEDS[feed].header_cells([spec for spec in data.specs if spec.feed == feed]) for feed in feeds]
-    specs = data["sheet_specs"].where(F.col("feed").isin(*feeds))
-    return open_sheets(data["sheet_cells"], data.workbooks_of(*feeds), specs, reduce(or_, zones))
+    headers = [FEEDS[feed].header_cells([spec for spec in data.specs if spec.feed == feed]) for feed in feeds]
+    bodies = sorted({f"({FEEDS[spec.feed].body_cells(spec)})" for spec in data.specs if spec.feed in feeds})
+    return open_sheets(
+        data["sheet_cells"], data.workbooks_of(*feeds), data["sheet_specs"].where(F.col("feed").isin(*feeds)),
+        reduce(or_, headers), " OR ".join(bodies) or "false",
+    )
 
 
-def load_feeds(
-    data: PlantData, warehouse: Warehouse, feeds: Sequence[str], scope: Scope = Scope(), incremental: bool = False
-) -> None:
-    """Load the named feeds into every target of the warehouse.
-
-    The feeds share one pass that finds sheets and headers, and then run side by side. One that fails stops none of the
-    others, and is named in a ``PartialFailure``. All writes are keyed, so a run can be repeated or restarted at will.
-    """
-    feeds = list(dict.fromkeys(feeds))
+def known_feeds(feeds: Sequence[str]) -> list[str]:
+    """The names without repeats; unknown ones, or none at all, are refused."""
     unknown = [feed for feed in feeds if feed not in FEEDS]
     if unknown or not feeds:
         raise ValueError(f"unknown feeds {unknown}; choose some of {', '.join(FEEDS)}")
+    return list(dict.fromkeys(feeds))
 
-    with scratch_scope(data.spark):
-        books = _open_each(data, feeds)
-        runs = {feed: FeedRun(feed, data, books[feed], warehouse, scope.for_feed(feed), incremental) for feed in feeds}
-        run_together(data.spark, {feed: partial(FEEDS[feed].load, runs[feed]) for feed in feeds})
 
+def run_feeds(
+    data: PlantData,
+    warehouse: Warehouse,
+    feeds: Sequence[str],
+    step: Callable[[Feed, FeedRun, Reading], Result],
+    scope: Scope = Scope(),
+    incremental: bool = False,
+) -> dict[str, Result]:
+    """Read the named feeds side by side and hand each to ``step``. Call it inside a ``scratch_scope``.
 
-def _open_each(data: PlantData, feeds: Sequence[str]) -> dict[str, SheetSet]:
+    The cell table is scanned twice, however many feeds there are: once for sheets and headers, and once for the
+    sheets that can affect the scope. A feed that fails stops no other, and is named in a ``PartialFailure``.
+    """
+    feeds = known_feeds(feeds)
     shared = open_feeds(data, *feeds)
-    if len(feeds) == 1:
-        return {feeds[0]: shared}
-    sheets = materialize(shared.sheets)
+    is_reused = len(feeds) > 1 or scope.days
+    picked = materialize(shared.sheets) if is_reused else shared.sheets
+    own = {feed: picked.where(F.col("feed") == feed) for feed in feeds}
+    days = [F.lit(day.isoformat()).cast("date") for day in scope.days or ()]
+    needed = {feed: FEEDS[feed].sheets_for(own[feed], *days) if days else own[feed] for feed in feeds}
+    cells = cells_by_feed(shared.cells, needed) if is_reused else dict.fromkeys(feeds, shared.cells)
+
+    def run_one(feed: str) -> Result:
+        run = FeedRun(data, SheetSet(own[feed], cells[feed]), needed[feed], warehouse, scope, incremental)
+        return step(FEEDS[feed], run, FEEDS[feed].read(run))
+
+    return run_together(data.spark, {feed: partial(run_one, feed) for feed in feeds})
 
-    def own_part(feed: str) -> SheetSet:
-        own_sheets, own_specs = (rows.where(F.col("feed") == feed) for rows in (sheets, data["sheet_specs"]))
-        return SheetSet(own_sheets, narrow_cells(data["sheet_cells"], data.workbooks_of(feed), own_specs, own_sheets))
 
-    return {feed: own_part(feed) for feed in feeds}
+def load_feeds(
+    data: PlantData,
+    warehouse: Warehouse,
+    feeds: Sequence[str],
+    scope: Scope = Scope(),
+    incremental: bool = False,
+    outputs: Outputs = Outputs(),
+) -> None:
+    """Load the named feeds into the warehouse. All writes are keyed, so a run can be repeated or restarted at will."""
+    if incremental and outputs.points:
+        raise ValueError("a point combines several workbooks, so only a run that sees them all can write points")
+    with scratch_scope(data.spark):
+        run_feeds(data, warehouse, feeds, partial(publish, outputs=outputs), scope, incremental)
+
+
+def publish(feed: Feed, run: FeedRun, reading: Reading, outputs: Outputs = Outputs()) -> DataFrame | None:
+    """Write a reading to its outputs. With the tables go findings and an export; returns their resolved rows."""
+    steps, rows = {}, None
+
+    def store() -> None:
+        with feed.audit(run, reading, rows):
+            feed.store(run, rows)
+
+    if outputs.points and feed.measurement:
+        steps["points"] = lambda: write_points(run.warehouse, feed.measurement, feed.points(run, reading.entries))
+    if outputs.tables:
+        entries = feed.recall(run, reading.entries) if run.incremental else reading.entries
+        rows = materialize(feed.resolve_days(run, entries, run.scope.covers()))
+        steps |= {"store": store, "findings": partial(save_findings, feed, run, reading, rows)}
+        if not run.incremental:
+            steps["export"] = partial(feed.export, run, reading, rows, run.warehouse.run_path(f"{feed.name}/export"))
+    run_together(run.data.spark, steps)
+    return rows
+
+
+def save_findings(feed: Feed, run: FeedRun, reading: Reading, rows: DataFrame) -> None:
+    """Save what the run could not use. For a range of days, workbooks fetched before it are not reported again."""
+    findings = union_all([*feed.sheet_findings(run, reading), *feed.row_findings(run, rows)])
+    if run.scope.days:
+        recent = run.data.workbooks_of(feed.name).where(local_day("fetched_at") >= run.scope.days[0].isoformat())
+        findings = findings.join(recent, "file_id", "left_semi").select(findings.columns)
+    run.warehouse.save(findings, f"{feed.name}/findings")

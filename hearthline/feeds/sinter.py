@@ -1,9 +1,11 @@
 """Sinter chemistry: the samples of both furnaces as one series of half-shifts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.feeds.base import FeedRun, finding, sorted_export
+from hearthline.feeds.base import PART, Feed, FeedRun, Reading, finding
 from hearthline.functions.cells import cell_date, cell_lenient_number, cell_moment, cell_text
 from hearthline.functions.clocks import SECONDS_PER_DAY, day_fraction_clock, last_clock_in
 from hearthline.functions.dates import at_seconds, to_instant, to_local
@@ -12,6 +14,7 @@ from hearthline.functions.shifts import SHIFT_START_HOURS, grid_violation, half_
 from hearthline.functions.text import trimmed
 from hearthline.operators.headers import fixed_headers, locate_fields, match_rules
 from hearthline.operators.materials import check_codes
+from hearthline.operators.merge import union_all
 from hearthline.operators.ordered import keep_last
 from hearthline.operators.records import body_cells, in_any_field, in_field, in_fields, to_records
 from hearthline.operators.sheets import SAVE_ORDER, TABLE
@@ -23,9 +26,11 @@ MEASURES = ("fe_t", "feo", "sio2", "al2o3", "cao", "mgo", "na2o", "k2o", "p", "m
 CHEMISTRY = Table("sinter_chemistry", ("site_id", "material_code", "date_time"), "date_time")
 HALF_SHIFT = ("site_id", "source_name", "anchor")
 FINGERPRINTS = Table("sinter_fingerprints", HALF_SHIFT, "anchor")
+_SAMPLE = [*HALF_SHIFT, "spec_id", "sheet_idx", "row_no", "material_code", "day", *MEASURES, *SAVE_ORDER]
 
 # The furnaces take turns: where no half is written, this source samples the first half of a shift.
 FIRST_HALF_SOURCE = "bf1_bunker"
+CLASH = "anchor_clash"
 
 
 def fingerprint() -> Column:
@@ -69,19 +74,19 @@ def read_samples(cells: DataFrame, layouts: DataFrame) -> DataFrame:
         *in_fields(MEASURES),
     )
     samples = rows.where("sheet_date IS NOT NULL AND shift_hour IS NOT NULL AND has_measure").join(
-        layouts.select(*TABLE, "source_name", "material_code", "mtime", "time_labels"), TABLE
+        layouts.select(*TABLE, "source_name", "material_code", "mtime", "received_at", "time_labels"), TABLE
     )
 
     slot = F.expr(f"coalesce(slot, if(source_name = '{FIRST_HALF_SOURCE}', 1, 2))")
     before_midnight = f"shift_hour = {SHIFT_START_HOURS['C']} AND clock >= 23 * 3600"
     clock_time = at_seconds("sheet_date", F.expr(f"clock - if({before_midnight}, {SECONDS_PER_DAY}, 0)"))
-    file_time = to_local(F.coalesce(F.timestamp_seconds("mtime"), "fetched_at"))
+    file_time = to_local(F.coalesce(F.timestamp_seconds("mtime"), "received_at"))
     return samples.withColumns({
         "anchor": half_shift_start("sheet_date", F.col("shift_hour"), slot),
         "event_time": F.coalesce("moment", clock_time, file_time),
         "time_source": F.expr("coalesce(get(time_labels, time_rank - 1), nvl2(mtime, 'mtime', 'fetched_at'))"),
         "fingerprint": fingerprint(),
-    }).drop("shift_hour", "slot", "time_rank", "moment", "clock", "has_measure", "mtime", "time_labels")
+    }).drop("shift_hour", "slot", "time_rank", "moment", "clock", "has_measure", "mtime", "received_at", "time_labels")
 
 
 def latest_samples(samples: DataFrame) -> DataFrame:
@@ -89,44 +94,67 @@ def latest_samples(samples: DataFrame) -> DataFrame:
     return keep_last(samples, ["file_id", "anchor"], ["event_time", "row_no", "sheet_idx"])
 
 
-def judge_half_shifts(samples: DataFrame, materials: DataFrame) -> DataFrame:
-    """The newest save's last sample per source and anchor, with the ``problem`` that bars it from loading, if any."""
-    newest = keep_last(samples, HALF_SHIFT, [*SAVE_ORDER, "event_time", "row_no", "sheet_idx"])
-    sources = F.count("*").over(Window.partitionBy("site_id", "anchor"))
-    problem = F.coalesce(
-        F.when(sources > 1, "filled_by_both_furnaces"),
-        grid_violation(F.col("anchor")),
-        F.expr("concat(nullif(code_status, 'active'), '_code')"),
-    )
-    return check_codes(newest, materials).withColumns({"problem": problem, "date_time": to_instant("anchor")})
+def _bar_clashes(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Make a clash the ``problem`` of every sample whose anchor both furnaces fill; only those without are stored."""
+    same_anchor = Window.partitionBy(*by, "site_id", "anchor")
+    is_clash = F.min("source_name").over(same_anchor) != F.max("source_name").over(same_anchor)
+    judged = samples.withColumn("problem", F.when(is_clash, CLASH).otherwise(F.col("problem")))
+    return judged.withColumn("is_stored", F.col("problem").isNull())
 
 
-def as_stored(samples: DataFrame) -> DataFrame:
-    """Samples as rows of the chemistry table."""
-    return samples.withColumns(positive_only(MEASURES)).select(*CHEMISTRY.keys, "source_name", *MEASURES, *SAVE_ORDER)
+class SinterFeed(Feed):
+    """Sends the half-shifts whose chemistry changed. One that both furnaces fill is withdrawn and quarantined."""
 
+    name = "sinter"
+    payloads = {CHEMISTRY: ("source_name", *MEASURES)}
+    measures = MEASURES
 
-def load(run: FeedRun) -> None:
-    """Send the half-shifts whose chemistry changed, and quarantine those that cannot be loaded."""
-    layouts = materialize(find_layouts(run.book.sheets, run.data["field_rules"]))
-    samples = run.scope.restrict(read_samples(run.book.cells, layouts), F.col("sheet_date"))
-    judged = materialize(judge_half_shifts(samples, run.data["materials"]))
-    accepted = judged.where("problem IS NULL").select(
-        *HALF_SHIFT, "fingerprint", "material_code", "date_time", *MEASURES, *SAVE_ORDER
-    )
-    state = run.warehouse.table(FINGERPRINTS)
-    run.publish(
-        store=lambda: deliver_changes(
-            state, accepted, lambda pending: run.upsert({CHEMISTRY: _one_per_key(pending)}), run.version
-        ),
-        layouts=layouts,
-        findings=[
-            finding(judged.where("problem IS NOT NULL"), F.col("problem"), F.to_json(F.struct("anchor", *MEASURES)))
-        ],
-        export=sorted_export(as_stored(accepted), "date_time", "site_id"),
-    )
+    def read(self, run: FeedRun) -> Reading:
+        layouts = materialize(find_layouts(run.sheets, run.data["field_rules"]))
+        return Reading(layouts, read_samples(run.book.cells, layouts).withColumnRenamed("sheet_date", "day"))
+
+    def recall(self, run: FeedRun, entries: DataFrame) -> DataFrame:
+        """Add both furnaces' recorded samples for the same anchors, since either may now clash."""
+        state = run.warehouse.table(FINGERPRINTS)
+        if not state.exists():
+            return entries
+        entries = materialize(entries)
+        recorded = state.read_around(entries).join(entries, ["site_id", "anchor"], "left_semi")
+        return union_all([entries, recorded.select(*_SAMPLE)])
+
+    def entry_order(self) -> list[str]:
+        return [*SAVE_ORDER, "event_time", "row_no", "sheet_idx"]
+
+    def resolve(self, run: FeedRun, entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The newest save's last sample per source and anchor, as written, with the ``problem`` that bars it."""
+        newest = keep_last(entries, [*by, *HALF_SHIFT], self.entry_order()).select(*by, *_SAMPLE)
+        problem = F.coalesce(grid_violation(F.col("anchor")), F.expr("concat(nullif(code_status, 'active'), '_code')"))
+        checked = check_codes(newest, run.data["materials"])
+        return _bar_clashes(checked.withColumns({"problem": problem, "date_time": to_instant("anchor")}), by)
+
+    def table_rows(self, table: Table, rows: DataFrame) -> DataFrame:
+        return super().table_rows(table, rows.withColumns(positive_only(MEASURES)))
+
+    def store(self, run: FeedRun, rows: DataFrame) -> None:
+        def send(pending: DataFrame) -> None:
+            # A sample left pending by an earlier run may meet the other furnace's.
+            judged = _bar_clashes(pending)
+            accepted, clashing = self.table_rows(CHEMISTRY, judged), judged.where(F.col("problem") == CLASH)
+            self.write_tables(run, lambda _, stored: stored.upsert(accepted, deletes=clashing))
+
+        marked = rows.withColumn("fingerprint", F.coalesce("problem", fingerprint()))
+        deliver_changes(run.warehouse.table(FINGERPRINTS), marked, send, run.version)
+
+    def row_findings(self, run: FeedRun, rows: DataFrame) -> list[DataFrame]:
+        barred = rows.where("NOT endswith(problem, '_code')")
+        return [finding(barred, F.col("problem"), F.to_json(F.struct("anchor", *MEASURES)))]
+
+    def workbook_findings(self, run: FeedRun, entries: DataFrame) -> list[DataFrame]:
+        samples = latest_samples(entries).withColumn("problem", grid_violation(F.col("anchor")))
+        return self.row_findings(run, _bar_clashes(samples))
 
+    def affected_keys(self, history: DataFrame, changed: DataFrame) -> DataFrame:
+        return super().affected_keys(history, history.join(changed, ["site_id", "anchor"], "left_semi"))
 
-def _one_per_key(pending: DataFrame) -> DataFrame:
-    """A row left pending by an earlier run may meet the other furnace's row for the same half-shift."""
-    return keep_last(as_stored(pending), CHEMISTRY.keys, SAVE_ORDER)
+    def replay(self, history: DataFrame, keys: DataFrame) -> DataFrame:
+        return _bar_clashes(keep_last(history.join(keys, self.keys, "left_semi"), HALF_SHIFT, [PART]))

@@ -1,11 +1,12 @@
 """Stock on hand: yard lines from one sheet per day, and sinter from a monthly cross-tab."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from hearthline.feeds.base import FeedRun, finding, sorted_export
+from hearthline.feeds.base import PART, Feed, FeedRun, Reading, finding
 from hearthline.functions.cells import cell_number, cell_text
 from hearthline.functions.dates import local_day, to_instant
 from hearthline.functions.numbers import exact_sum, positive_only
@@ -15,12 +16,15 @@ from hearthline.operators.materials import look_up_active, map_labels, resolve_c
 from hearthline.operators.merge import union_all
 from hearthline.operators.ordered import keep_last
 from hearthline.operators.records import ORIGIN, body_cells, cut_at_marker, in_field, to_records
-from hearthline.operators.sheets import SAVE_ORDER, TABLE, in_sheets_of, join_cells, top_cell_moment
+from hearthline.operators.sheets import SAVE_ORDER, SHEET, TABLE, in_sheets_of, join_cells, top_cell_moment
 from hearthline.runtime import materialize
-from hearthline.sinks.audit import audited, load_id
-from hearthline.sinks.tables import Table
+from hearthline.sinks.audit import as_received, audited, load_id
+from hearthline.sinks.tables import KeyedTable, Table
+from hearthline.sources.tables import PlantData
 
 STOCK = Table("raw_material_stock", ("site_id", "material_code", "date_time"), "date_time")
+# What incremental runs remember, to place sinter stock: the newest entry of each kind per day or time.
+SINTER_ENTRIES = Table("sinter_stock_entries", ("site_id", "kind", "slot"), "slot")
 YARD_SOURCE = "yard_stock"
 SINTER_SOURCE = "sinter_stock"
 
@@ -33,38 +37,36 @@ PLAUSIBLE_YEARS = (2000, 2100)
 
 SINTER_STOCK_LABEL = "stock qty"
 SINTER_DATE_LABEL = "date"
+SINTER_REPORT_KEY = "sinter_yard_mt"
 SINTER_ROWS = 80
 SINTER_DEFAULT_DATE_ROW = 5
 
+_DAY = ["site_id", "stock_day"]
+# A row from the cross-tab keeps its day as ``sinter_day``. It beats a yard line, and a later day an earlier one.
+_SINTER_DAY = ["site_id", "sinter_day"]
+_PRECEDENCE = ["sinter_day", *SAVE_ORDER]
 
-def header_cells(specs: Sequence[Row]) -> Column:
-    """The yard sheets' title cells that could be moments, and their cells that could be headers."""
-    first_words = "|".join(header.split()[0] for header in (LABEL_HEADER, STOCK_HEADER))
-    in_title = f"row_no <= {TITLE_ROWS} AND (ts IS NOT NULL OR txt RLIKE '[0-9]')"
-    in_header = f"row_no <= {HEADER_ROWS} AND lower(txt) RLIKE '{first_words}'"
-    return in_sheets_of([spec for spec in specs if spec.source_name == YARD_SOURCE], f"{in_title} OR {in_header}")
 
-
-def find_layouts(sheets: DataFrame) -> DataFrame:
-    """The sheets of both sources. Only yard sheets get a header, and the ``date_time`` given in their title."""
-    layouts = labelled_headers(sheets, HEADER_ROWS, spaces_key, [f"^{LABEL_HEADER}$", f"^{STOCK_HEADER}$"])
+def _title_time() -> Column:
+    """The instant of the first plausible moment in a yard sheet's title, else of its day's midnight."""
     moments = F.transform(
         F.expr(f"filter(top_cells, cell -> cell.row_no <= {TITLE_ROWS})"), lambda cell: top_cell_moment(cell)
     )
     first_moment = F.get(F.filter(moments, lambda moment: F.year(moment).between(*PLAUSIBLE_YEARS)), 0)
+    return to_instant(F.coalesce(first_moment, F.col("period_start").cast("timestamp_ntz")))
+
+
+def find_layouts(sheets: DataFrame) -> DataFrame:
+    """The sheets of both sources. Only yard sheets get a header, and the ``date_time`` given in their title."""
+    layouts = labelled_headers(sheets, HEADER_ROWS, spaces_key, [f"^{LABEL_HEADER}$", f"^{STOCK_HEADER}$"])
     dated = layouts.withColumns({
         "header_row": F.expr(f"CASE WHEN source_name = '{YARD_SOURCE}' THEN header_row END"),
         "stock_day": F.col("period_start"),
-        "date_time": to_instant(F.coalesce(first_moment, F.col("period_start").cast("timestamp_ntz"))),
+        "date_time": _title_time(),
     })
     return locate_keys(dated, {"label": LABEL_HEADER, "stock": STOCK_HEADER})
 
 
-def newest_day_sheets(layouts: DataFrame) -> DataFrame:
-    """Per site and day, the newest yard sheet that has a header."""
-    return keep_last(layouts.where("header_row IS NOT NULL"), ["site_id", "stock_day"], SAVE_ORDER)
-
-
 def ends_yard() -> Column:
     """Whether a cell opens the sinter plant's section, which is not part of the yard."""
     return spaces_key("txt") == END_OF_YARD
@@ -89,7 +91,7 @@ def identify_materials(lines: DataFrame, rules: DataFrame, materials: DataFrame)
 
 
 def read_sinter_stock(cells: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Each site's and day's sinter stock from the newest workbook with that day; not positive means ``is_delete``."""
+    """Each workbook's sinter stock per day; not positive means ``is_delete``."""
     sheets = layouts.where(F.col("source_name") == SINTER_SOURCE).select(*ORIGIN, "period_start", "material_code")
     cells = join_cells(cells.where(f"row_no <= {SINTER_ROWS}"), sheets)
 
@@ -108,69 +110,153 @@ def read_sinter_stock(cells: DataFrame, layouts: DataFrame) -> DataFrame:
         "stock_day": F.expr("date_add(period_start, try_cast(day_no AS int) - 1)"),
         "is_delete": F.expr("stock_mt IS NULL"),
     })
-    return keep_last(days, ["site_id", "stock_day"], [*SAVE_ORDER, -F.col("col_no")])
+    return keep_last(days, [*TABLE, "stock_day"], [-F.col("col_no")])
 
 
-def stock_changes(lines: DataFrame, sinter: DataFrame, layouts: DataFrame, materials: DataFrame) -> DataFrame:
-    """The winning tonnage per key, plus the delete markers. Sinter takes the time of its day's yard sheet."""
-    counted = lines.dropna(subset=["material_code", "stock_mt"])
-    yard = counted.groupBy(*ORIGIN, "stock_day", "date_time", "material_code").agg(
-        exact_sum(F.col("stock_mt")).alias("stock_mt"), F.lit(False).alias("is_delete")
-    )
-    times = newest_day_sheets(layouts).select("site_id", "stock_day", "date_time")
-    sinter = look_up_active(sinter, materials, "material_code", master_code="master_code").dropna(subset="master_code")
-    sinter = sinter.join(times, ["site_id", "stock_day"], "left").withColumns({
-        "material_code": F.col("master_code"),
-        "date_time": F.coalesce("date_time", to_instant("stock_day")),
-        "sinter_day": F.col("stock_day"),
-    })
-    winners = keep_last(union_all([yard, sinter]), [*STOCK.keys, "is_delete"], ["sinter_day", *SAVE_ORDER, "stock_day"])
-    return winners.withColumns(positive_only(["stock_mt"])).select(*STOCK.keys, "stock_mt", *SAVE_ORDER, "is_delete")
-
+def read_stock(data: PlantData, cells: DataFrame, layouts: DataFrame) -> Reading:
+    """The entries of both sources, told apart by ``kind``:
 
-def _problems(layouts: DataFrame, lines: DataFrame) -> DataFrame:
-    problem = F.expr("if(stock_mt IS NULL, 'blank_stock', 'unresolved_code')")
+    - ``sheet``: a yard sheet with a header, and its time;
+    - ``total`` and ``report``: its lines summed by master code and by report key;
+    - ``sinter``: a day of a cross-tab, under its master code if that is active.
+    """
+    is_needed = F.when(F.col("source_name") == SINTER_SOURCE, F.col("row_no") <= SINTER_ROWS).otherwise(
+        F.expr("row_no > header_row") & (F.expr("col_no IN (label_col, stock_col)") | ends_yard())
+    )
+    needed = join_cells(cells, layouts).where(is_needed).select(*SHEET, "row_no", "col_no", "txt", "num", "ts")
+    cells, materials = materialize(needed), data["materials"]
+    lines = materialize(identify_materials(read_yard_lines(cells, layouts), data["field_rules"], materials))
+
+    sheet = ["site_id", *SAVE_ORDER, "stock_day", "date_time"]
+    sinter = look_up_active(read_sinter_stock(cells, layouts), materials, "material_code", master_code="master_code")
+    total = exact_sum(F.col("stock_mt")).alias("stock_mt")
+    kinds = {
+        "sheet": layouts.where("header_row IS NOT NULL").select(*sheet),
+        "total": lines.dropna(subset=["material_code", "stock_mt"]).groupBy(*sheet, "material_code").agg(total),
+        "report": lines.dropna(subset=["report_key", "stock_mt"]).groupBy(*sheet, "report_key").agg(total),
+        "sinter": sinter.selectExpr(*_DAY, *SAVE_ORDER, "stock_mt", "master_code AS material_code"),
+    }
     unusable = lines.where("report_key IS NOT NULL AND (stock_mt IS NULL OR material_code IS NULL)")
-    skipped = layouts.where(f"header_row IS NULL AND source_name = '{YARD_SOURCE}'")
-    return finding(skipped, "no_header").union(finding(unusable, problem, F.col("label_text")))
-
-
-def _loads(workbooks: DataFrame, rows: DataFrame, problems: DataFrame) -> DataFrame:
-    tallies = union_all([
-        workbooks.where(F.col("source_name").isin(YARD_SOURCE, SINTER_SOURCE))
-        .select("site_id", "file_id", "file_path"),
-        rows.selectExpr("site_id", "file_id", "1 AS stored"),
-        problems.select("site_id", "file_id", "problem"),
+    return Reading(layouts, union_all([rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()]), [
+        finding(layouts.where(f"header_row IS NULL AND source_name = '{YARD_SOURCE}'"), "no_header"),
+        finding(unusable, F.expr("if(stock_mt IS NULL, 'blank_stock', 'unresolved_code')"), F.col("label_text")),
     ])
-    return (
-        tallies.groupBy("site_id", "file_id")
-        .agg(
-            F.max("file_path").alias("file_path"),
-            F.count("stored").alias("row_count"),
-            F.count("problem").alias("error_count"),
-        )
-        .selectExpr("*", "string(NULL) AS file_sha256", "string(NULL) AS error")
-    )
 
 
-def load(run: FeedRun) -> None:
-    """Delete withdrawn sinter stock, store the tonnages, and audit each workbook's load."""
-    materials = run.data["materials"]
-    layouts = materialize(find_layouts(run.book.sheets))
-    lines = materialize(
-        identify_materials(read_yard_lines(run.book.cells, layouts), run.data["field_rules"], materials)
-    )
-    changes = stock_changes(lines, read_sinter_stock(run.book.cells, layouts), layouts, materials)
-    changes = materialize(run.scope.restrict(changes, local_day("date_time")))
-    rows = (
-        changes.where("NOT is_delete")
-        .drop("is_delete")
-        .withColumn("import_batch_id", load_id(run.warehouse, run.feed))
-    )
-    problems = _problems(layouts, lines)
+def _newest_per_day(entries: DataFrame, kind: str, by: Sequence[str] = ()) -> DataFrame:
+    return keep_last(entries.where(F.col("kind") == kind), [*by, *_DAY], SAVE_ORDER)
+
+
+def _timed(days: DataFrame, entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Give rows the time of their day's newest yard sheet, else midnight."""
+    times = _newest_per_day(entries, "sheet", by).select(*by, *_DAY, "date_time")
+    timed = days.drop("date_time").join(times, [*by, *_DAY], "left")
+    return timed.withColumn("date_time", F.coalesce("date_time", to_instant("stock_day")))
+
+
+def report_totals(entries: DataFrame) -> DataFrame:
+    """Per site, day and ``report_key``, the stock in the newest sheets as written, whatever the master says."""
+    newest = _newest_per_day(entries, "sheet")
+    yard = entries.where("kind = 'report'").join(newest, [*_DAY, "file_id"], "left_semi")
+    sinter = _newest_per_day(entries, "sinter").withColumn("report_key", F.lit(SINTER_REPORT_KEY))
+    totals = yard.unionByName(sinter.dropna(subset="stock_mt")).groupBy(*_DAY, "report_key")
+    return _timed(totals.agg(exact_sum(F.col("stock_mt")).alias("stock_mt")), entries)
+
+
+class StockFeed(Feed):
+    """Stores the tonnages and audits each workbook's load.
+
+    Sinter stock takes the time of its day's yard sheet, so it can move. Its stored row is therefore found by its
+    day, and replaced or deleted wherever it lies.
+    """
+
+    name = "stock"
+    payloads = {STOCK: ("stock_mt",)}
+    measures = ("stock_mt",)
+    lineage = (*_PRECEDENCE, "import_batch_id")
+    key_fixes_day = False
+    measurement = "rm_stock"
+
+    def header_cells(self, specs: Sequence[Row]) -> Column:
+        """The yard sheets' title cells that could be moments, and their cells that could be headers."""
+        first_words = "|".join(header.split()[0] for header in (LABEL_HEADER, STOCK_HEADER))
+        in_title = f"row_no <= {TITLE_ROWS} AND (ts IS NOT NULL OR txt RLIKE '[0-9]')"
+        in_header = f"row_no <= {HEADER_ROWS} AND lower(txt) RLIKE '{first_words}'"
+        return in_sheets_of([spec for spec in specs if spec.source_name == YARD_SOURCE], f"{in_title} OR {in_header}")
+
+    def sheets_for(self, sheets: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+        """The yard sheets timed within the range. A title may put any day of a cross-tab there."""
+        in_range = local_day(_title_time()).between(first_day, last_day)
+        return sheets.where((F.col("source_name") == SINTER_SOURCE) | in_range)
+
+    def read(self, run: FeedRun) -> Reading:
+        # Yard sheets outside the range have no cells here, but still decide their day's time.
+        return read_stock(run.data, run.book.cells, materialize(find_layouts(run.book.sheets)))
+
+    def recall(self, run: FeedRun, entries: DataFrame) -> DataFrame:
+        """Record what places the sinter stock, and stand all that is on record for these sites in its place."""
+        codes = [spec.material_code.lower() for spec in run.data.specs if spec.source_name == SINTER_SOURCE]
+        is_other_material = (F.col("kind") == "total") & ~code_key("material_code").isin(codes)
+        entries, memory = materialize(entries.where("kind != 'report'")), run.warehouse.table(SINTER_ENTRIES)
+        slot = F.when(F.col("kind") == "total", F.col("date_time")).otherwise(to_instant("stock_day"))
+        noted = entries.where(~is_other_material).withColumn("slot", slot)
+        memory.upsert(keep_last(noted, memory.keys, [*SAVE_ORDER, "stock_day"]), SAVE_ORDER)
+        recalled = memory.read().join(entries.select("site_id").distinct(), "site_id", "left_semi")
+        return entries.where(is_other_material).unionByName(recalled.drop("slot"))
+
+    def resolve(self, run: FeedRun, entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The winning tonnage per key. Sinter days that are withdrawn or beaten are listed too, but not stored."""
+        sinter = _timed(_newest_per_day(entries, "sinter", by).dropna(subset="material_code"), entries, by)
+        rows = union_all([entries.where("kind = 'total'"), sinter.withColumn("sinter_day", F.col("stock_day"))])
+        is_marker = F.col("stock_mt").isNull()
+        best_first = Window.partitionBy(*by, *STOCK.keys).orderBy(is_marker, *map(F.desc, [*_PRECEDENCE, "stock_day"]))
+        ranked = rows.withColumn("is_stored", (F.row_number().over(best_first) == 1) & ~is_marker)
+        return ranked.where("is_stored OR sinter_day IS NOT NULL").drop("kind", "report_key").withColumns({
+            "day": F.when(is_marker, F.col("stock_day")).otherwise(local_day("date_time")),
+            "import_batch_id": load_id(run.warehouse, self.name),
+            **positive_only(["stock_mt"]),
+        })
+
+    def store(self, run: FeedRun, rows: DataFrame) -> None:
+        def merge(table: Table, stored: KeyedTable) -> None:
+            updates, outdated = self.table_rows(table, rows), None
+            if stored.exists():
+                held = stored.read().join(rows, _SINTER_DAY, "left_semi")
+                same = [*STOCK.keys, *_PRECEDENCE, "stock_mt"]
+                outdated = materialize(held.join(updates, same, "left_anti"))
+                if run.incremental:
+                    updates = materialize(updates.join(held, same, "left_anti"))
+            stored.upsert(updates, _PRECEDENCE if run.incremental else (), outdated)
+
+        self.write_tables(run, merge)
+
+    def audit(self, run: FeedRun, reading: Reading, rows: DataFrame) -> AbstractContextManager:
+        """Audit all workbooks, or for a range of days those that have a say in it."""
+        workbooks = as_received(run.data.workbooks_of(self.name)).dropDuplicates(["file_id"])
+        if run.scope.days:
+            workbooks = workbooks.join(rows, "file_id", "left_semi").unionByName(workbooks.where("NOT is_readable"))
+        tallies = union_all([rows.select("file_id", "is_stored"), *reading.findings]).groupBy("file_id").agg(
+            F.count_if("is_stored").alias("row_count"), F.count("problem").alias("error_count")
+        )
+        loads = workbooks.join(tallies, "file_id", "left").fillna(0, ["row_count", "error_count"])
+        error = F.expr("CASE WHEN NOT is_readable THEN 'unreadable' END")
+        return audited(run.warehouse, self.name, loads.withColumn("error", error))
+
+    def points(self, run: FeedRun, entries: DataFrame) -> DataFrame:
+        """One point per site and report time, with a field per report key."""
+        field = F.struct(F.col("report_key").alias("field_name"), F.col("stock_mt").alias("amount"))
+        days = report_totals(entries).groupBy(*_DAY, "date_time", local_day("date_time").alias("day"))
+        reports = days.agg(F.sort_array(F.collect_list(field)).alias("payload")).where(run.scope.covers())
+        return keep_last(reports, ["site_id", "date_time"], ["stock_day"]).selectExpr(
+            "site_id", "date_time AS point_time", "'' AS key_tag", "'' AS sample_tag", "payload"
+        )
 
-    def store() -> None:
-        with audited(run.warehouse, run.feed, _loads(run.data["workbooks"], rows, problems)):
-            run.upsert({STOCK: rows}, deletes=changes.where("is_delete"))
+    def affected_keys(self, history: DataFrame, changed: DataFrame) -> DataFrame:
+        return super().affected_keys(history, changed.unionByName(history.join(changed, _SINTER_DAY, "left_semi")))
 
-    run.publish(store, layouts, [problems], sorted_export(rows, "date_time", "material_code", "site_id"))
+    def replay(self, history: DataFrame, keys: DataFrame) -> DataFrame:
+        """A key's last row is gone again if a later run has moved or withdrawn the sinter stock of its day."""
+        decisions = history.where("sinter_day IS NOT NULL AND (is_stored OR stock_mt IS NULL)")
+        last = decisions.groupBy(*_SINTER_DAY).agg(F.max(PART).alias(PART))
+        rows = super().replay(history, keys)
+        return rows.where("sinter_day IS NULL").unionByName(rows.join(last, [*_SINTER_DAY, PART], "left_semi"))

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.feeds.base import FeedRun, finding, rejected_codes, sorted_export
+from hearthline.feeds.base import Feed, FeedRun, Reading, finding
 from hearthline.functions.cells import cell_date, cell_number, cell_text
 from hearthline.functions.clocks import strict_clock
 from hearthline.functions.dates import at_seconds, to_instant
 from hearthline.operators.headers import fixed_headers, locate_fields, match_rules
-from hearthline.operators.materials import check_codes
-from hearthline.operators.ordered import keep_last
 from hearthline.operators.records import body_cells, in_any_field, in_field, in_fields, to_records
 from hearthline.operators.sheets import SAVE_ORDER
 from hearthline.runtime import materialize
+from hearthline.sinks.exports import export_sorted
 from hearthline.sinks.tables import Table
 
 TESTS = Table("raw_material_strength_analysis", ("site_id", "material_code", "date_time"), "date_time")
@@ -36,30 +35,34 @@ def read_tests(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     body = body_cells(cells, layouts.where("size(mismatches) = 0")).withColumn("number", cell_number())
     rows = to_records(
         body,
-        in_field("date", cell_date()).alias("sheet_date"),
+        in_field("date", cell_date()).alias("day"),
         in_field("clock", strict_clock(cell_text(), F.col("num"))).alias("clock"),
         in_any_field(PROPERTIES),
         *in_fields(PROPERTIES),
         carry=["material_code", "clock_col"],
     )
-    test_time = to_instant(at_seconds("sheet_date", F.expr("if(clock_col IS NULL, 0, clock)")))
+    test_time = to_instant(at_seconds("day", F.expr("if(clock_col IS NULL, 0, clock)")))
     return rows.withColumn("date_time", test_time).where("date_time IS NOT NULL AND has_measure")
 
 
-def load(run: FeedRun) -> None:
-    """Store the last result per key. The export keeps the repeats, and nothing is averaged or blanked."""
-    layouts = materialize(find_layouts(run.book.sheets, run.data["field_rules"]))
-    tests = run.scope.restrict(read_tests(run.book.cells, layouts), F.col("sheet_date"))
-    tests = materialize(check_codes(tests, run.data["materials"]))
-    entry_order = [*SAVE_ORDER, "sheet_idx", "row_no"]
-    known = tests.where("code_status != 'unknown'").select(*TESTS.keys, *PROPERTIES, *entry_order)
-    latest = keep_last(known, TESTS.keys, entry_order).drop("sheet_idx", "row_no")
-    run.publish(
-        store=lambda: run.upsert({TESTS: materialize(latest)}),
-        layouts=layouts,
-        findings=[
-            finding(layouts.withColumn("mismatch", F.explode("mismatches")), "header_mismatch", F.to_json("mismatch")),
-            rejected_codes(tests.where("code_status = 'unknown'")),
-        ],
-        export=sorted_export(known, "date_time", "material_code", "site_id", *entry_order),
-    )
+class StrengthFeed(Feed):
+    """Stores the last result per key. The export keeps the repeats, and nothing is averaged or blanked."""
+
+    name = "strength"
+    payloads = {TESTS: PROPERTIES}
+    measures = PROPERTIES
+    code_statuses = ("active", "inactive")
+    blanks_non_positive = False
+
+    def read(self, run: FeedRun) -> Reading:
+        layouts = materialize(find_layouts(run.sheets, run.data["field_rules"]))
+        tests = materialize(read_tests(run.book.cells, layouts).where(run.scope.covers()))
+        refused = finding(layouts.where("size(mismatches) > 0"), "layout_mismatch", F.to_json("mismatches"))
+        return Reading(layouts, tests, [refused])
+
+    def entry_order(self) -> list[str]:
+        return [*SAVE_ORDER, "sheet_idx", "row_no"]
+
+    def export(self, run: FeedRun, reading: Reading, rows: DataFrame, path: str) -> None:
+        tests = self.admit(run, reading.entries).select(*TESTS.keys, *PROPERTIES, *self.entry_order())
+        export_sorted(tests, path, [*reversed(TESTS.keys), *self.entry_order()])

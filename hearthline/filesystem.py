@@ -33,17 +33,18 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """Number of files and folders directly in a folder; 0 if it does not exist."""
-    system, location = hadoop_path(spark, folder)
-    return len(system.listStatus(location)) if system.exists(location) else 0
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = hadoop_path(spark, folder)
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The greatest name in a folder that fits a glob pattern; ``None`` without one, or without the folder."""
+    system, location = hadoop_path(spark, f"{folder}/{pattern}")
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = hadoop_path(spark, path)
     stream = system.open(location)

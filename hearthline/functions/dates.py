@@ -1,14 +1,17 @@
 """Typed dates, plant time and the financial year.
 
 Sheets hold plant-local wall-clock times (``timestamp_ntz``) and databases hold instants (``timestamp``).
-The conversions are plain arithmetic, so the session's time zone has no effect on any result.
+The conversions use the zone of the plant settings, so the session's time zone has no effect on any result.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The plants' wall clock, UTC+05:30, at the Unix epoch.
-_LOCAL_EPOCH = "TIMESTAMP_NTZ '1970-01-01 05:30:00'"
+from hearthline.settings import plant_settings
+
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 _DATE_PARTS = r"^(\d{1,2})[-./](\d{1,2})[-./]"
 MOMENT_FORM = r"^(\d{4}-\d\d-\d\d|\d{1,2}[-./]\d{1,2}[-./](\d{4}|\d\d))( \d{1,2}:\d\d(:\d\d)?)?\z"
@@ -21,15 +24,26 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def _plant_clock() -> tuple[Column, str | None]:
+    """The epoch to count from, and the zone still to convert. A fixed offset only moves the epoch, which is faster."""
+    zone = plant_settings().zone
+    if re.fullmatch(r"[+-]\d\d:\d\d", zone):
+        return F.expr(f"{_EPOCH} + INTERVAL '{zone}' HOUR TO MINUTE"), None
+    return F.expr(_EPOCH), zone
+
+
 def to_instant(local: Column | str) -> Column:
     """The instant of a local time, or of a local date's midnight."""
-    elapsed = _column(local).cast("timestamp_ntz") - F.expr(_LOCAL_EPOCH)
+    (epoch, zone), local = _plant_clock(), _column(local).cast("timestamp_ntz")
+    elapsed = (F.convert_timezone(F.lit(zone), F.lit("UTC"), local) if zone else local) - epoch
     return F.timestamp_seconds(elapsed.cast("decimal(18,6)"))
 
 
 def to_local(instant: Column | str) -> Column:
     """What the plant's wall clock showed at an instant."""
-    return F.expr(_LOCAL_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
+    epoch, zone = _plant_clock()
+    clock = epoch + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), clock) if zone else clock
 
 
 def local_day(instant: Column | str) -> Column:

@@ -1,44 +1,33 @@
 """Freshness checks: does each target hold recent rows of the tables that should be filling?"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import local_hour_start, plus_hours, to_local
-from hearthline.operators.batches import CASTS, TARGETS
+from hearthline.operators.batches import TARGETS
 from hearthline.operators.merge import union_all
+from hearthline.operators.skew import salted_join
+from hearthline.runtime import materialize
+from hearthline.settings import Check, plant_settings
 
-
-@dataclass(frozen=True)
-class Check:
-    """A table that should have a row within ``window_hours`` before each of the local ``due_hours``."""
-
-    table: str
-    window_hours: int
-    due_hours: Sequence[int]
-
-
-CHARGE_CHECK = Check("charge_data", 1, range(24))
-CHECKS = (
-    CHARGE_CHECK,
-    Check(CASTS, 4, (3, 7, 11, 15, 19, 23)),
-    Check("fuel_chemistry", 8, (0, 8, 16)),
-    Check("sinter_chemistry", 6, (0, 4, 8, 12, 16, 20)),
-)
+CHARGE_TABLE = "charge_data"
 DUE_MINUTE = 5
 
 RUN = ["site_id", "checked_at", "run_id"]
 WATCHED = ["site_id", "table_name", "target_name"]
 
 
-def due_checks(hours: DataFrame, checks: Sequence[Check] = CHECKS, ignore_schedule: bool = False) -> DataFrame:
-    """One row per input row and table due at its ``hour_start``, with ``window_hours`` and ``window_start``."""
+def due_checks(hours: DataFrame, checks: Sequence[Check] = (), ignore_schedule: bool = False) -> DataFrame:
+    """One row per input row and table due at its ``hour_start``, with ``window_hours`` and ``window_start``.
+
+    Without ``checks``, those of the plant settings apply.
+    """
     entries = ", ".join(
         f"struct('{check.table}' AS table_name, {check.window_hours} AS window_hours, "
         f"array({', '.join(map(str, check.due_hours))}) AS due_hours)"
-        for check in checks
+        for check in checks or plant_settings().checks
     )
     rows = hours.selectExpr("*", f"inline(array({entries}))")
     if not ignore_schedule:
@@ -47,13 +36,14 @@ def due_checks(hours: DataFrame, checks: Sequence[Check] = CHECKS, ignore_schedu
 
 
 def run_checks(
-    runs: DataFrame, stored: DataFrame, checks: Sequence[Check] = CHECKS, ignore_schedule: bool = False
+    runs: DataFrame, stored: DataFrame, checks: Sequence[Check] = (), ignore_schedule: bool = False
 ) -> DataFrame:
     """One result per run, due table and target: ``status``, ``row_count`` in the window and the ``latest`` row.
 
     A window is some whole hours plus the run's own hour up to the run. The whole hours come from hourly totals
     and the rest from a running count within that one hour, so runs are never joined to the rows they count.
     """
+    checks = checks or plant_settings().checks
     errors = ", ".join(f"'{target}', {target}_error" for target in TARGETS)
     probes = due_checks(runs.withColumn("hour_start", local_hour_start("checked_at")), checks, ignore_schedule)
     probes = probes.selectExpr(
@@ -100,7 +90,7 @@ def digest_runs(results: DataFrame) -> DataFrame:
     The ``observation`` is AVAILABLE if any target has charges and MISSING only if all were reached and have none,
     so a database fault is never taken for silence. A table with a problem gets a line for every target.
     """
-    on_charges = f"FILTER (WHERE table_name = '{CHARGE_CHECK.table}')"
+    on_charges = f"FILTER (WHERE table_name = '{CHARGE_TABLE}')"
     line = F.struct(
         "table_name", "target_name", "status", "window_start", "window_end", "row_count", "latest", "error_text"
     )
@@ -114,10 +104,36 @@ def digest_runs(results: DataFrame) -> DataFrame:
     ))
 
 
+def run_recent_checks(runs: DataFrame, stored: DataFrame) -> DataFrame:
+    """:func:`run_checks` for runs that span little of the stored history.
+
+    Only the rows within the span of their windows are counted. Older ones are read just for the ``latest`` row of
+    a table that has none there.
+    """
+    start, end = _window_span(runs, plant_settings().checks)
+    results = materialize(run_checks(runs, stored.where(F.col("date_time").between(start, end))))
+    is_silent = F.expr("latest IS NULL AND status = 'MISSING'")
+    tables = [row.table_name for row in results.where(is_silent).select("table_name").distinct().collect()]
+    if not tables:
+        return results
+    older = stored.where(F.col("table_name").isin(tables) & (F.col("date_time") < start))
+    lasts = older.groupBy(*WATCHED).agg(F.max("date_time").alias("long_ago"))
+    filled = salted_join(results, lasts, WATCHED, spread_by="run_id", how="left")
+    return filled.withColumn("latest", F.when(is_silent, F.col("long_ago")).otherwise(F.col("latest"))).drop("long_ago")
+
+
 def observe_furnaces(runs: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``observation`` of every scheduled run. Only stored rows within the span of the runs' windows are read."""
     runs = runs.where("NOT is_manual")
+    checks = [check for check in plant_settings().checks if check.table == CHARGE_TABLE]
+    if not checks:
+        raise ValueError(f"a furnace's state cannot be told without a check on {CHARGE_TABLE}")
+    recent = stored.where(F.col("date_time").between(*_window_span(runs, checks)))
+    return digest_runs(run_checks(runs, recent, checks)).drop("lines")
+
+
+def _window_span(runs: DataFrame, checks: Sequence[Check]) -> tuple[Column, Column]:
+    """Two instants, as literals that reach the scan, between which all the runs' windows lie."""
     first, last = runs.agg(F.unix_seconds(F.min("checked_at")), F.unix_seconds(F.max("checked_at")) + 1).first()
-    start = plus_hours(F.timestamp_seconds(F.lit(first)), -CHARGE_CHECK.window_hours - 1)
-    recent = stored.where(F.col("date_time").between(start, F.timestamp_seconds(F.lit(last))))
-    return digest_runs(run_checks(runs, recent, [CHARGE_CHECK])).drop("lines")
+    longest = max(check.window_hours for check in checks)
+    return plus_hours(F.timestamp_seconds(F.lit(first)), -longest - 1), F.timestamp_seconds(F.lit(last))

@@ -24,11 +24,13 @@ LIVE_TARGET = "cloud"
 
 BATCH = ["batch_no", "site_id", "table_name"]
 ROW_KEY = ["site_id", "table_name", "row_key", "key_time"]
+# Only casts can move in time; every other row's key holds its time.
+IS_CAST = f"table_name = '{CASTS}'"
 
 
 def with_key(rows: DataFrame) -> DataFrame:
     """Add ``key_time``. A cast is identified by its number alone, so its time may be corrected."""
-    return rows.withColumn("key_time", F.expr(f"if(table_name = '{CASTS}', timestamp_seconds(0), date_time)"))
+    return rows.withColumn("key_time", F.expr(f"if({IS_CAST}, timestamp_seconds(0), date_time)"))
 
 
 def target_rows(stored: DataFrame, target: str) -> DataFrame:
@@ -68,7 +70,7 @@ def classify_staged(staged: DataFrame) -> DataFrame:
         WHEN row_key IS NULL OR key_time IS NULL THEN 'no_key'
         WHEN is_delete THEN 'delete'
         WHEN array_max(payload.amount) IS NOT NULL THEN 'ready'
-        WHEN table_name = '{CASTS}' AND date_time IS NOT NULL THEN 'ready'
+        WHEN {IS_CAST} AND date_time IS NOT NULL THEN 'ready'
         ELSE 'empty'
     END"""))
 
@@ -118,14 +120,17 @@ def net_changes(changes: DataFrame) -> DataFrame:
 
 def upsert_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply :func:`net_changes` to every stored row with their key, and insert the keys that are not stored."""
+    # One count of the stored keys finds both those that repeat and those that are absent.
+    keys = union_all([stored.select(*ROW_KEY, F.lit(1).alias("stored")), changes.select(*ROW_KEY)])
+    counts = materialize(keys.groupBy(*ROW_KEY).agg(F.count("stored").alias("count")).where("count != 1"))
     updates = changes.select(*ROW_KEY, F.struct("date_time", "payload").alias("change"))
-    updated = hot_key_join(stored, updates, ROW_KEY, spread_by="row_id", how="left").withColumns({
+    updated = hot_key_join(stored, updates, ROW_KEY, "row_id", "left", counts).withColumns({
         "date_time": F.expr("if(change IS NULL, date_time, change.date_time)"),
         "payload": F.expr("""if(change IS NULL, payload, concat(
             filter(payload, entry -> NOT array_contains(change.payload.field_name, entry.field_name)),
             change.payload))"""),
     })
-    inserted = changes.join(stored.select(*ROW_KEY).distinct(), ROW_KEY, "left_anti")
+    inserted = changes.join(counts.where("count = 0"), ROW_KEY, "left_semi")
     return union_all([updated.drop("change"), inserted.select(*ROW_KEY, "date_time", "payload")])
 
 

@@ -1,7 +1,7 @@
 """Choosing, in every workbook, the sheets that the specs ask for."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from hearthline.functions.cells import cell_text
 from hearthline.functions.dates import local_day, named_day, named_month, parse_moment
 from hearthline.functions.text import compact_key, spaces_key
-from hearthline.runtime import is_small
+from hearthline.operators.merge import union_all
+from hearthline.runtime import is_small, materialize, materialize_by
 
 SHEET = ["file_id", "sheet_idx"]
 # Two specs may read the same sheet, so a table is a sheet as one spec sees it.
@@ -33,27 +34,30 @@ class SheetSet:
     cells: DataFrame
 
 
-def open_sheets(cells: DataFrame, workbooks: DataFrame, specs: DataFrame, header_cells: Column) -> SheetSet:
-    """Pick the specs' sheets in all workbooks; one pass finds both the tabs and their ``top_cells``."""
-    cells = narrow_cells(cells, workbooks, specs)
-    return SheetSet(pick_sheets(list_tabs(cells, header_cells), workbooks, specs), cells)
+def open_sheets(
+    cells: DataFrame, workbooks: DataFrame, specs: DataFrame, header_cells: Column, body_cells: str
+) -> SheetSet:
+    """Pick the specs' sheets in all workbooks; one pass finds both the tabs and their ``top_cells``.
 
-
-def narrow_cells(
-    cells: DataFrame, workbooks: DataFrame, specs: DataFrame, picked: DataFrame | None = None
-) -> DataFrame:
-    """Drop, during the scan, most of the cells that the specs cannot want, so that they never reach a shuffle.
-
-    While the workbooks are few, their ids are broadcast. Beyond that the scan is filtered by the names of the
-    ``picked`` sheets, which repeat across workbooks. If even those are too many, later joins select the cells alone.
+    Most cells that the specs cannot want are dropped during the scan and never reach a shuffle: by the condition
+    ``body_cells``, and by the broadcast ids of the workbooks while those are few. Beyond that the scan is filtered
+    by the names of the picked sheets, which repeat across workbooks, unless even those are too many.
     """
     if is_small(workbooks, MAX_BROADCAST_WORKBOOK_BYTES):
-        return cells.join(F.broadcast(workbooks.select("file_id")), "file_id", "left_semi")
-    if picked is None:
-        picked = pick_sheets(list_tabs(cells), workbooks, specs)
-    rows = picked.select("sheet_name").distinct().limit(MAX_PUSHED_SHEET_NAMES + 1).collect()
-    names = [row.sheet_name for row in rows]
-    return cells if len(names) > MAX_PUSHED_SHEET_NAMES else cells.where(F.col("sheet_name").isin(names))
+        cells = cells.join(F.broadcast(workbooks.select("file_id")), "file_id", "left_semi")
+        return SheetSet(pick_sheets(list_tabs(cells, header_cells), workbooks, specs), cells.where(body_cells))
+    sheets = materialize(pick_sheets(list_tabs(cells, header_cells), workbooks, specs))
+    names = [row[0] for row in sheets.select("sheet_name").distinct().limit(MAX_PUSHED_SHEET_NAMES + 1).collect()]
+    named = cells if len(names) > MAX_PUSHED_SHEET_NAMES else cells.where(F.col("sheet_name").isin(names))
+    return SheetSet(sheets, named.where(body_cells))
+
+
+def cells_by_feed(cells: DataFrame, sheets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Deal the cells out, in one scan, to the feeds whose ``sheets`` they lie in."""
+    readers = materialize(union_all([own.select(*SHEET, "feed") for own in sheets.values()]).distinct())
+    readers = F.broadcast(readers) if is_small(readers, MAX_BROADCAST_WORKBOOK_BYTES // 4) else readers
+    dealt = materialize_by(join_cells(cells, readers), "feed")
+    return {feed: dealt.where(F.col("feed") == feed).drop("feed") for feed in sheets}
 
 
 def in_sheets_of(specs: Iterable[Row], condition: str) -> Column:
@@ -108,9 +112,11 @@ def pick_sheets(tabs: DataFrame, workbooks: DataFrame, specs: DataFrame) -> Data
     - ``hint``: a name that contains the hint, else the first sheet;
     - ``month`` and ``day``: one sheet for every period that the workbook names.
 
-    Adds ``found_by``, the rule that applied, and ``period_start`` for months and days.
+    Adds ``found_by``, the rule that applied, and ``period_start`` for months and days. A day counts back from the
+    workbook's ``received_at``, which is its ``fetched_at`` unless the workbooks have such a column.
     """
-    books = workbooks.select("file_id", "site_id", "source_name", "fetched_at", "mtime", "report_date")
+    received_at = "received_at" if "received_at" in workbooks.columns else "fetched_at AS received_at"
+    books = workbooks.selectExpr("file_id", "site_id", "source_name", "fetched_at", "mtime", "report_date", received_at)
     named = tabs.join(books, "file_id").withColumns({
         "folded": spaces_key("sheet_name"),
         "compact": compact_key("sheet_name"),
@@ -121,7 +127,7 @@ def pick_sheets(tabs: DataFrame, workbooks: DataFrame, specs: DataFrame) -> Data
     })
     pick = F.col("pick")
     period_start = F.when(pick == "month", named_month("compact")).when(
-        pick == "day", named_day(F.col("sheet_name"), local_day("fetched_at"))
+        pick == "day", named_day(F.col("sheet_name"), local_day("received_at"))
     )
     found_by = F.expr("""CASE
         WHEN pick = 'name' AND sheet_name = wanted THEN 'exact'

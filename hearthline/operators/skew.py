@@ -26,10 +26,19 @@ def salted_join(
 
 
 def hot_key_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """As :func:`salted_join` for a right side of any size: only the largest keys are spread. Reads ``rows`` twice."""
-    largest = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(LARGEST_KEYS)
+    """As :func:`salted_join` for a right side of any size: only the largest keys are spread.
+
+    Reads ``rows`` twice, unless ``counts`` already has their ``count`` for every key that repeats.
+    """
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    largest = counts.orderBy(F.desc("count"), *keys).limit(LARGEST_KEYS)
     salts = F.broadcast(largest.select(*keys, F.lit(SALTS).alias("_salts")))
     left, right = (side.join(salts, list(keys), "left") for side in (rows, other))
     return _join_on_salt(left, right, keys, spread_by, how)

@@ -9,14 +9,14 @@ from hearthline.feeds import charge, raw_materials, stock
 from hearthline.feeds.readings import charged_weights, sinter_samples
 from hearthline.feeds.runner import open_feeds
 from hearthline.functions.cells import cell_text
-from hearthline.functions.dates import to_instant, to_local
+from hearthline.functions.dates import to_local
 from hearthline.functions.numbers import exact_sum
 from hearthline.functions.shifts import shift_letter
 from hearthline.functions.text import sorted_list
 from hearthline.operators.hoppers import occupancy_periods, snapshots_for_days
-from hearthline.operators.materials import look_up_active, map_labels
-from hearthline.operators.merge import union_all
-from hearthline.operators.sheets import TABLE
+from hearthline.operators.materials import look_up_active
+from hearthline.operators.ordered import keep_last
+from hearthline.operators.sheets import SAVE_ORDER, TABLE
 from hearthline.runtime import collect_settings, materialize, scratch_scope
 from hearthline.sinks.exports import EXPORT_DAY, export_by_day
 from hearthline.sinks.tables import Table
@@ -24,7 +24,6 @@ from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
 
 STOCK_REPORT = Table("stock_report", ("site_id", "stock_day"), "stock_day")
-SINTER_REPORT_KEY = "sinter_yard_mt"
 
 
 def online_offline_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +63,8 @@ def sinter_stock_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sinter stock from the monthly cross-tabs, or a marker that its stored value must go."""
     book = open_feeds(PlantData(spark, data_dir).only_source(stock.SINTER_SOURCE), "stock")
     days = stock.read_sinter_stock(book.cells, materialize(book.sheets.drop("top_cells")))
-    return days.select("site_id", "stock_day", "stock_mt", "is_delete", "file_id")
+    newest = keep_last(days, ["site_id", "stock_day"], SAVE_ORDER)
+    return newest.select("site_id", "stock_day", "stock_mt", "is_delete", "file_id")
 
 
 def stock_label_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,17 +87,12 @@ def stock_wide_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Stock per site and day with one column per report key, known to the master or not. Replaces the last report."""
     data = PlantData(spark, data_dir)
     report, day = Warehouse(spark, out_dir).table(STOCK_REPORT), list(STOCK_REPORT.keys)
-    keys = [*_report_keys(data), SINTER_REPORT_KEY]
+    keys = [*_report_keys(data), stock.SINTER_REPORT_KEY]
     with scratch_scope(spark):
         book = open_feeds(data, "stock")
-        layouts = materialize(stock.find_layouts(book.sheets))
-        sheets = stock.newest_day_sheets(layouts)
-        yard = map_labels(stock.read_yard_lines(book.cells, sheets), data["field_rules"])
-        sinter = stock.read_sinter_stock(book.cells, layouts).withColumn("report_key", F.lit(SINTER_REPORT_KEY))
-        counted = union_all([yard, sinter]).dropna(subset=["report_key", "stock_mt"])
-        wide = counted.groupBy(*day).pivot("report_key", keys).agg(exact_sum(F.col("stock_mt")))
-        stamped = wide.join(sheets.select(*day, "date_time"), day, "left")
-        report.replace(stamped.select(*day, F.coalesce("date_time", to_instant("stock_day")).alias("date_time"), *keys))
+        entries = stock.read_stock(data, book.cells, materialize(stock.find_layouts(book.sheets))).entries
+        days = stock.report_totals(entries).groupBy(*day, "date_time")
+        report.replace(days.pivot("report_key", keys).max("stock_mt"))
     return report.read()
 
 

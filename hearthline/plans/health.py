@@ -4,33 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import local_day, local_hour_start
-from hearthline.monitoring.availability import DUE_MINUTE, RUN, digest_runs, due_checks, observe_furnaces, run_checks
+from hearthline.monitoring.availability import (
+    DUE_MINUTE, RUN, digest_runs, due_checks, observe_furnaces, run_checks, run_recent_checks,
+)
 from hearthline.monitoring.furnace import (
     STATE, Thresholds, gate_alerts, list_episodes, track_confirmations, track_status,
 )
 from hearthline.operators.batches import ROW_KEY, TARGETS, with_key
 from hearthline.operators.merge import union_all
-from hearthline.operators.ordered import keep_last
-from hearthline.operators.skew import salted_join
 from hearthline.runtime import materialize, scratch_scope
 from hearthline.sinks.audit import fold_events
 from hearthline.sinks.tables import Table
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
+from hearthline.streaming.microbatch import rewind
 
 ALERTS = Table("alerts", RUN, "checked_at")
-MONITOR_STATE = Table("monitor_state", ["site_id"], "checked_at")
-_STATE_SCHEMA = "site_id bigint, checked_at timestamp, run_id bigint, status string, streak int, notified boolean"
+MONITOR_HISTORY = Table("monitor_history", RUN, "checked_at")
 
 
 def expected_check_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window that a site's checker should have covered, with its runs in that hour; 0 means it was skipped."""
     runs = PlantData(spark, data_dir)["check_runs"].where("NOT is_manual")
     hours = runs.select("site_id", "run_id", F.unix_seconds(local_hour_start("checked_at")).alias("hour"))
-    spans = hours.groupBy("site_id").agg(F.expr("sequence(min(hour), max(hour), 3600) AS hours"))
-    counted = union_all([hours, spans.selectExpr("site_id", "explode(hours) AS hour")]).groupBy("site_id", "hour").agg(
-        F.count("run_id").alias("runs")
-    )
+    spans = hours.groupBy("site_id").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    days = spans.selectExpr("*", "explode(sequence(first, last, 86400)) AS start").repartition("site_id", "start")
+    grid = days.selectExpr("site_id", "explode(sequence(start, least(start + 86399, last), 3600)) AS hour")
+    counted = union_all([hours, grid]).groupBy("site_id", "hour").agg(F.count("run_id").alias("runs"))
     return due_checks(counted.withColumn("hour_start", F.timestamp_seconds("hour"))).selectExpr(
         "site_id",
         f"timestamp_seconds(hour + 60 * {DUE_MINUTE}) AS due_at",
@@ -65,22 +65,26 @@ def outage_episodes(spark: SparkSession, data_dir: str, thresholds: Thresholds =
 def availability_monitor_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """Work through the scheduled checks after each site's saved state, and return all alerts raised so far.
+    """Work through the scheduled checks that no earlier call has seen, and return all alerts raised so far.
 
-    Alerts are rows of a table; mailing them is left to whoever reads it.
+    The state after every check is saved. A late check is put in its place and the ones after it are replayed, so
+    it raises its own alert and may move a shutdown. Alerts are rows of a table, one per check at most; mailing
+    them is left to whoever reads it.
     """
     data, warehouse = PlantData(spark, data_dir), Warehouse(spark, out_dir)
-    alerts, state = warehouse.table(ALERTS), warehouse.table(MONITOR_STATE)
-    saved = state.read(if_absent=_STATE_SCHEMA)
-    progress = saved.selectExpr("site_id", "struct(checked_at, run_id) AS done")
-    runs = salted_join(data["check_runs"], progress, ["site_id"], spread_by="run_id", how="left")
-    new_runs = runs.where("NOT is_manual AND (done IS NULL OR struct(checked_at, run_id) > done)")
+    alerts, history = warehouse.table(ALERTS), warehouse.table(MONITOR_HISTORY)
+    runs, saved = data["check_runs"].where("NOT is_manual"), None
     with scratch_scope(spark):
-        digests = digest_runs(run_checks(new_runs, data["stored_rows"]))
+        if history.exists():
+            runs = materialize(runs.join(history.read(), RUN, "left_anti"))
+        digests = digest_runs(run_recent_checks(runs, data["stored_rows"]))
+        if history.exists():
+            saved, later = rewind(history, runs, ["site_id"], tiebreak=["run_id"])
+            digests = digests.unionByName(later.select(digests.columns))
         tracked = materialize(track_confirmations(digests, saved, thresholds))
-        # The state moves last, so a run that stops in between raises the same keyed alerts again.
-        alerts.upsert(gate_alerts(tracked))
-        state.upsert(keep_last(tracked.select(*RUN, *STATE), ["site_id"], ["checked_at", "run_id"]))
+        # The state moves last, so a call that stops in between raises the same keyed alerts again.
+        alerts.upsert(gate_alerts(tracked), deletes=tracked.select(*RUN))
+        history.upsert(tracked.select(*digests.columns, *STATE))
     return alerts.read().drop("lines")
 
 

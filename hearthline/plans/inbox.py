@@ -1,22 +1,27 @@
-"""Jobs that start from raw files: decoding workbooks, and the daily load of charge logs."""
+"""Jobs that start from raw files: decoding workbooks, and taking them through the feeds into the tables."""
+
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.feeds import charge
-from hearthline.feeds.base import FeedRun
-from hearthline.feeds.runner import open_feeds
-from hearthline.functions.filenames import is_excel_name, report_day
+from hearthline.feeds.base import PART, Feed, FeedRun, Reading, Scope
+from hearthline.feeds.runner import FEEDS, known_feeds, publish, run_feeds
+from hearthline.functions.filenames import is_excel_name, name_contains, name_forms, report_day
+from hearthline.functions.numbers import row_total
+from hearthline.operators.merge import union_all
 from hearthline.operators.ordered import keep_last
+from hearthline.operators.sheets import SAVE_ORDER
 from hearthline.runtime import materialize, scratch_scope
+from hearthline.settings import PlantSettings, use_settings
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.folders import land_uploads
 from hearthline.sources.tables import PlantData
 from hearthline.sources.xlsx import UNREADABLE, scan_workbooks
 
-
-def _decode(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
-    return warehouse.save(scan_workbooks(land_uploads(uploads, warehouse.run_path("landed"))), "cells")
+_TALLIES = ("rows_found", "rows_stored", "amount_sum")
 
 
 def workbook_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,32 +40,122 @@ def daily_charge_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     If that file is bad the day fails: an older upload would silently lack the day's last charges.
     """
     data, warehouse = PlantData(spark, data_dir), Warehouse(spark, out_dir)
-    tag = next(spec.file_tag for spec in data.specs if spec.source_name == charge.SOURCE)
-    inbox = data["inbox_files"].where(is_excel_name(F.col("file_name")))
-    logs = inbox.select(
-        F.col("upload_id").alias("file_id"),
-        "site_id",
-        F.lit(charge.SOURCE).alias("source_name"),
-        F.col("file_name").alias("file_path"),
-        "mtime",
-        F.expr("timestamp_seconds(coalesce(mtime, 0)) AS fetched_at"),
-        report_day("file_name", tag).alias("report_date"),
-    ).where("report_date IS NOT NULL")
+
+    def load(feed: Feed, run: FeedRun, reading: Reading) -> DataFrame:
+        return charge.describe_loads(run, reading.layouts, publish(feed, run, reading))
 
     with scratch_scope(spark):
-        chosen = materialize(keep_last(logs, ["site_id", "report_date"], ["fetched_at", "file_id"]))
-        uploads = inbox.join(chosen, F.col("upload_id") == F.col("file_id"), "left_semi")
-        cells = _decode(uploads, warehouse).withColumnRenamed("upload_id", "file_id")
-        damaged = cells.where(F.col("kind") == UNREADABLE).select("file_id", "kind")
-        decoded = (
-            uploads.selectExpr("upload_id AS file_id", "sha2(file_bytes, 256) AS file_sha256")
-            .join(damaged, "file_id", "left")
-            .selectExpr("file_id", "file_sha256", "kind IS NULL AS is_readable")
-        )
-        received = data.replace(workbooks=chosen, sheet_cells=cells)
-        loads = charge.load(FeedRun("charge", received, open_feeds(received, "charge"), warehouse), decoded)
+        loads = run_feeds(_receive(data, warehouse, _charge_logs(data)), warehouse, ["charge"], load)["charge"]
         outcomes = loads.selectExpr(
             "site_id", "report_date", "file_id AS upload_id", "coalesce(error, 'succeeded') AS outcome",
             "row_count AS charges", "total_mt", "file_sha256",
         )
         return warehouse.save(outcomes, "outcomes")
+
+
+def inbox_ingest_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    feeds: Sequence[str] = tuple(FEEDS),
+    days: tuple[date, date] | None = None,
+    run_at: datetime | None = None,
+    settings: PlantSettings | None = None,
+) -> DataFrame:
+    """Take the inbox's raw workbooks through the feeds into the tables, with one outcome per file and feed.
+
+    A file belongs to every source whose tag its name contains, and the latest modified one is the newest. Sheets
+    named by day are dated back from ``run_at``, by default now. For a loaded file, ``rows_found`` is what it would
+    give alone, and ``rows_stored`` and ``amount_sum`` describe the final rows that it supplies.
+    """
+    data, warehouse, scope = PlantData(spark, data_dir), Warehouse(spark, out_dir), Scope(days)
+    feeds = known_feeds(feeds)
+    with use_settings(settings), scratch_scope(spark):
+        matches = materialize(_match_tags(data))
+        readers = data["sheet_specs"].select("source_name", "feed").distinct()
+        reports = union_all([matches.where(F.col("source_name") != charge.SOURCE), _charge_logs(data)])
+        wanted = data.replace(workbooks=reports).workbooks_of(*feeds)
+        received = _receive(data, warehouse, wanted.withColumn("received_at", F.lit(run_at or datetime.now(UTC))))
+        tallies = union_all(list(run_feeds(received, warehouse, feeds, _load_and_tally, scope).values()))
+
+        pair = ["file_id", "feed"]
+        offered = matches.join(readers, "source_name").select(*pair).distinct()
+        opened = received["workbooks"].join(readers, "source_name").select(*pair, "is_readable").distinct()
+        files = data["inbox_files"].select(F.col("upload_id").alias("file_id"), "site_id", "file_name")
+        outcome = F.when(~is_excel_name(F.col("file_name")), "ignored").otherwise(F.expr("""CASE
+            WHEN feed IS NULL THEN 'unmatched'
+            WHEN is_readable IS NULL THEN 'passed_over'
+            WHEN NOT is_readable THEN 'unreadable'
+            WHEN rows_found > 0 THEN 'loaded'
+            ELSE 'no_rows'
+        END"""))
+        outcomes = (
+            files.join(offered, "file_id", "left").join(opened, pair, "left").join(tallies, pair, "left")
+            .select(F.col("file_id").alias("upload_id"), "feed", "site_id", outcome.alias("outcome"), *_TALLIES)
+            .fillna({"feed": "", **dict.fromkeys(_TALLIES, 0)})
+        )
+        return warehouse.save(outcomes.where(F.col("feed").isin("", *feeds)), "outcomes")
+
+
+def _load_and_tally(feed: Feed, run: FeedRun, reading: Reading) -> DataFrame:
+    entries = materialize(reading.entries)
+    rows = publish(feed, run, Reading(reading.layouts, entries, reading.findings))
+    alone = feed.resolve_days(run, entries.withColumn(PART, F.col("file_id")), run.scope.covers(), [PART])
+    stored = [
+        feed.table_rows(table, rows).select(
+            "file_id", row_total(name for name in payload if name in feed.measures).alias("amount")
+        )
+        for table, payload in feed.payloads.items()
+    ]
+    return materialize(union_all([alone.select("file_id", "is_stored"), *stored]).groupBy("file_id").agg(
+        F.lit(feed.name).alias("feed"),
+        F.count_if("is_stored").alias("rows_found"),
+        F.count("amount").alias("rows_stored"),
+        F.sum("amount").alias("amount_sum"),
+    ))
+
+
+def _as_workbooks(data: PlantData) -> DataFrame:
+    """The inbox's Excel files in the columns of ``workbooks``, ranked by the time of their last change."""
+    return data["inbox_files"].where(is_excel_name(F.col("file_name"))).selectExpr(
+        "upload_id AS file_id", "site_id", "file_name AS file_path", "mtime",
+        "timestamp_seconds(coalesce(mtime, 0)) AS fetched_at",
+    )
+
+
+def _match_tags(data: PlantData) -> DataFrame:
+    """One row per Excel file and source whose tag its name contains."""
+    tags = sorted({(spec.source_name, spec.file_tag) for spec in data.specs})
+    sources = [F.when(name_contains(F.col("name"), name_forms(F.lit(tag))), source) for source, tag in tags]
+    named = _as_workbooks(data).withColumn("name", name_forms("file_path"))
+    found = F.array_compact(F.array(*sources).cast("array<string>"))
+    return named.withColumn("source_name", F.explode(found)).drop("name")
+
+
+def _charge_logs(data: PlantData) -> DataFrame:
+    """Each site's and day's latest file that is named exactly like that day's charge log."""
+    tag = next(spec.file_tag for spec in data.specs if spec.source_name == charge.SOURCE)
+    logs = _as_workbooks(data).withColumns({
+        "source_name": F.lit(charge.SOURCE), "report_date": report_day("file_path", tag),
+    })
+    return keep_last(logs.where("report_date IS NOT NULL"), ["site_id", "report_date"], SAVE_ORDER)
+
+
+def _receive(data: PlantData, warehouse: Warehouse, workbooks: DataFrame) -> PlantData:
+    """Decode the files behind ``workbooks``, quarantine the unreadable ones, and stand both in as the input tables."""
+    workbooks = materialize(workbooks)
+    uploads = data["inbox_files"].join(workbooks, F.col("upload_id") == F.col("file_id"), "left_semi")
+    cells = _decode(uploads, warehouse).withColumnRenamed("upload_id", "file_id")
+    is_damage = F.col("kind") == UNREADABLE
+    decoded = (
+        uploads.selectExpr("upload_id AS file_id", "sha2(file_bytes, 256) AS file_sha256")
+        .join(cells.where(is_damage).select("file_id", "kind"), "file_id", "left")
+        .selectExpr("file_id", "file_sha256", "kind IS NULL AS is_readable")
+    )
+    workbooks = materialize(workbooks.join(decoded, "file_id"))
+    warehouse.save(workbooks.where("NOT is_readable"), "quarantine")
+    return data.replace(workbooks=workbooks, sheet_cells=cells.where(~is_damage))
+
+
+def _decode(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return warehouse.save(scan_workbooks(land_uploads(uploads, warehouse.run_path("landed"))), "cells")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.shifts import grid_violation
 from hearthline.functions.text import code_key, sorted_list
 from hearthline.operators.batches import (
-    BATCH, LIVE_TARGET, MATERIAL_TABLES, ROW_KEY, classify_staged, delete_rows, delivered_once, fit_to_targets,
+    BATCH, IS_CAST, LIVE_TARGET, MATERIAL_TABLES, ROW_KEY, classify_staged, delete_rows, delivered_once, fit_to_targets,
     for_each_target, last_batch_rows, loadable_rows, net_changes, null_non_positive, replace_rows, target_columns,
     target_rows, upsert_rows,
 )
@@ -23,7 +23,7 @@ from hearthline.sinks.tables import Table
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
 
-STORED = Table("stored_rows", ROW_KEY, "date_time")
+STORED = Table("stored_rows", ROW_KEY, "date_time", section="table_name", movable=IS_CAST)
 ROW = ["site_id", "table_name", "row_key", "date_time"]
 
 

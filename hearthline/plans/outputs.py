@@ -14,31 +14,39 @@ from hearthline.runtime import collect_settings, materialize, run_together, scra
 from hearthline.sinks.audit import MAX_ERROR_LENGTH, fold_events
 from hearthline.sinks.exports import EXPORT_DAY, export_by_day, read_export, unique_headers
 from hearthline.sinks.points import count_point_values, to_points
+from hearthline.sinks.tables import Table
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
 
+EXPORTED_DAYS = Table("exported_days", ("table_name", EXPORT_DAY), EXPORT_DAY)
 _LINE = [EXPORT_DAY, "line_no", "site_id", "row_key", "local_ts"]
 
 
 def report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the live rows as numbered CSV lines under ``exports/<table>/<day>``, and return them as read back.
 
-    Every field is a column. Exporting a day again replaces that day and leaves the others.
+    Every field is a column. Exporting a day again replaces that day and leaves the others, whose columns may differ,
+    so each day's fields are recorded and it is read back with its own.
     """
-    root = f"{Warehouse(spark, out_dir).root}/exports"
+    warehouse = Warehouse(spark, out_dir)
+    exported = warehouse.table(EXPORTED_DAYS)
     rows = live_rows(PlantData(spark, data_dir)["stored_rows"]).select(
         "table_name", local_day("date_time").alias(EXPORT_DAY), "site_id", "row_key",
         to_local("date_time").alias("local_ts"), F.map_from_entries("payload").alias("amounts"),
     )
-    folder_order = Series(["table_name", EXPORT_DAY], ["site_id", "local_ts", "row_key"], segment=F.col("site_id"))
+    folder_order = Series(exported.keys, ["site_id", "local_ts", "row_key"], segment=F.col("site_id"))
 
-    def export(lines: DataFrame, table: str, fields: list[str]) -> DataFrame:
-        path = f"{root}/table_name={quote(table, safe='')}"
+    def folder(table: str) -> str:
+        return f"{warehouse.root}/exports/table_name={quote(table, safe='')}"
+
+    def widen(table: str, fields: list[str]) -> DataFrame:
         wide = lines.where(F.col("table_name") == table).select(*_LINE, *(F.col("amounts")[field] for field in fields))
-        wide = wide.toDF(*unique_headers([*_LINE, *fields]))
-        export_by_day(wide, path, ["line_no"])
-        values = [F.col("`{}`".format(name.replace("`", "``"))) for name in wide.columns[len(_LINE):]]
-        return read_export(spark, path, wide.schema).select(
+        return wide.toDF(*unique_headers([*_LINE, *fields]))
+
+    def read_back(table: str, fields: list[str], days: list[str]) -> DataFrame:
+        schema = widen(table, fields).schema
+        values = [F.col("`{}`".format(name.replace("`", "``"))) for name in schema.names[len(_LINE):]]
+        return read_export(spark, folder(table), schema).where(F.col(EXPORT_DAY).isin(days)).select(
             F.lit(table).alias("table_name"),
             *_LINE,
             F.array_compact(F.array(*values).cast("array<double>")).alias("values"),
@@ -47,14 +55,20 @@ def report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
     with scratch_scope(spark):
         stored = materialize(rows)
         lines = materialize(rank_rows(stored, folder_order, "line_no"))
-        fields: dict[str, list[str]] = {}
-        in_use = stored.select("table_name", F.explode_outer(F.map_keys("amounts"))).distinct()
-        for table, field in collect_settings(in_use, "table columns"):
-            fields.setdefault(table, []).extend([] if field is None else [field])
-        exports = run_together(spark, {table: partial(export, lines, table, sorted(fields[table])) for table in fields})
+        in_use = stored.select(*exported.keys, F.explode_outer(F.map_keys("amounts")).alias("field")).distinct()
+        tables = materialize(in_use.groupBy("table_name").agg(
+            F.sort_array(F.collect_set("field")).alias("fields"), F.collect_set(EXPORT_DAY).alias("days")
+        ))
+        run_together(spark, {
+            table: partial(export_by_day, widen(table, fields), folder(table), ["line_no"])
+            for table, fields in collect_settings(tables.drop("days"), "tables")
+        })
+        exported.upsert(tables.select("table_name", F.explode("days").alias(EXPORT_DAY), "fields"))
 
+    layouts = exported.read().groupBy("table_name", "fields").agg(F.collect_list(F.col(EXPORT_DAY).cast("string")))
+    exports = [read_back(*layout) for layout in collect_settings(layouts, "sets of columns")]
     no_lines = rows.limit(0).selectExpr("*", "0L AS line_no", "map_values(amounts) AS values")
-    return union_all([no_lines, *exports.values()]).fillna("", ["row_key"]).selectExpr(
+    return union_all([no_lines, *exports]).fillna("", ["row_key"]).selectExpr(
         "table_name", *_LINE, "size(values) AS filled",
         "CASE WHEN size(values) > 0 THEN aggregate(values, 0D, (total, value) -> total + value) END AS amount_sum",
     )

@@ -136,16 +136,19 @@ def duplicate_cast_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each column position of each source holds, with a sketched count of distinct values; helps write specs."""
     data = PlantData(spark, data_dir)
-    # Profiling each workbook first means that only its profiles, not its cells, travel to the join.
-    per_workbook = data["sheet_cells"].where(is_filled()).groupBy("file_id", "col_no").agg(
-        F.count("*").alias("cell_count"),
-        F.count(cell_number()).alias("number_cells"),
-        F.expr("count_if(kind = 'datetime') AS date_cells"),
-        F.max(F.length("txt")).alias("max_length"),
-        F.hll_sketch_agg(F.xxhash64("kind", "txt", "num", "ts"), _SKETCH_PRECISION).alias("sketch"),
+    # Cells are cut down to a few bytes each before they meet their workbooks.
+    cells = data["sheet_cells"].where(is_filled()).select(
+        "file_id", "col_no",
+        cell_number().isNotNull().alias("is_number"),
+        F.expr("kind = 'datetime' AS is_date"),
+        F.length("txt").alias("length"),
+        F.xxhash64("kind", "txt", "num", "ts").alias("value"),
     )
-    return per_workbook.join(data["workbooks"], "file_id").groupBy("source_name", "col_no").agg(
-        *(F.sum(count).alias(count) for count in ("cell_count", "number_cells", "date_cells")),
-        F.max("max_length").alias("max_length"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_values"),
+    sources = materialize(data["workbooks"].select("file_id", "source_name"))
+    return cells.join(sources, "file_id").groupBy("source_name", "col_no").agg(
+        F.count("*").alias("cell_count"),
+        F.count_if("is_number").alias("number_cells"),
+        F.count_if("is_date").alias("date_cells"),
+        F.max("length").alias("max_length"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("value", _SKETCH_PRECISION)).alias("distinct_values"),
     )

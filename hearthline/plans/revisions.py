@@ -46,7 +46,7 @@ def backfill_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Casts that were entered or corrected too late for the watcher's lookback, and the backfill that repairs them."""
     entries = cast_entries(PlantData(spark, data_dir))
     was_recent = F.datediff(local_day("fetched_at"), local_day("date_time")).between(0, LOOKBACK_DAYS)
-    cast, order = F.struct(*hot_metal.PAYLOAD), F.struct(*hot_metal.entry_order())
+    cast, order = F.struct(*hot_metal.PAYLOAD), F.struct(*hot_metal.ENTRY_ORDER)
     versions = entries.groupBy(*hot_metal.CASTS.keys).agg(
         F.max_by(cast, order).alias("latest"), F.max_by(cast, F.when(was_recent, order)).alias("watched")
     )

@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from hearthline.feeds import raw_materials
 from hearthline.feeds.runner import open_feeds
+from hearthline.operators.batches import CHEMISTRY_TABLES, live_rows
 from hearthline.operators.materials import check_codes
 from hearthline.operators.ordered import keep_last
-from hearthline.operators.routing import material_tables, route_by_material, widen_by_material
+from hearthline.operators.routing import category, material_tables, route_by_material, widen_by_material
 from hearthline.operators.sheets import SAVE_ORDER
-from hearthline.runtime import materialize
+from hearthline.runtime import collect_settings, materialize
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
 
 SHIFT = ["site_id", "date_time"]
+# The width of a spreadsheet.
+MAX_REPORT_COLUMNS = 16_384
 
 
 def _tables(data: PlantData) -> dict[str, str]:
@@ -41,3 +44,22 @@ def split_wide_report(wide: DataFrame, data: PlantData, warehouse: Warehouse) ->
         **{table: active.where(F.col("table_name") == table) for table in set(tables.values())},
     )
     return active
+
+
+def widen_stored_chemistry(data: PlantData) -> DataFrame:
+    """The live chemistry rows as a wide report, without the columns that no raw material's category starts."""
+    fields = live_rows(data["stored_rows"], *CHEMISTRY_TABLES).select("*", F.inline("payload"))
+    fields = fields.withColumn("header", F.expr("concat(replace(row_key, '_', ' '), ' ', field_name)"))
+    prefixes = F.lit([f"{category(code)} " for code in _tables(data)]).cast("array<string>")
+    claimed = fields.where(F.exists(prefixes, lambda prefix: F.startswith("header", prefix)))
+    values = materialize(claimed.groupBy(*SHIFT, "header").agg(F.max_by("amount", "row_id").alias("amount")))
+    found = collect_settings(values.select("header").distinct(), "columns", MAX_REPORT_COLUMNS)
+    headers = sorted(row.header for row in found)
+    rows = values.groupBy(*SHIFT).agg(F.expr("map_from_entries(collect_list(struct(header, amount))) AS amounts"))
+    return rows.select(*SHIFT, *(F.col("amounts")[name] for name in headers)).toDF(*SHIFT, *headers)
+
+
+def route_wide_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lay the stored chemistry out as a wide report, and route its columns to their materials' tables."""
+    data = PlantData(spark, data_dir)
+    return split_wide_report(widen_stored_chemistry(data), data, Warehouse(spark, out_dir))

@@ -83,8 +83,13 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
         return _store(build(), path, spark)
 
 
-def _store(frame: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    frame.write.parquet(path)
+def materialize_by(frame: DataFrame, column: str) -> DataFrame:
+    """As :func:`materialize`, in one folder per value of ``column``, so that a filter on it reads only its own."""
+    return _store(frame, scratch_path(frame.sparkSession), frame.sparkSession, column)
+
+
+def _store(frame: DataFrame, path: str, spark: SparkSession, partition_by: str | None = None) -> DataFrame:
+    frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -26,6 +26,13 @@ def load_id(warehouse: Warehouse, feed: str) -> Column:
     return F.concat_ws("-", F.lit(f"{warehouse.run_id}-{feed}"), "file_id")
 
 
+def as_received(workbooks: DataFrame) -> DataFrame:
+    """Workbooks with ``file_sha256`` and ``is_readable``, which are known only where the raw files were at hand."""
+    if "file_sha256" in workbooks.columns:
+        return workbooks
+    return workbooks.selectExpr("*", "string(NULL) AS file_sha256", "true AS is_readable")
+
+
 @contextmanager
 def audited(warehouse: Warehouse, feed: str, loads: DataFrame) -> Iterator[None]:
     """Report loads as running, and as succeeded or failed per target once the block has written them.

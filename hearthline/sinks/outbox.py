@@ -2,26 +2,46 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthline.operators.merge import union_all
+from hearthline.operators.ordered import keep_last
+from hearthline.runtime import materialize
 from hearthline.sinks.tables import KeyedTable
 
+_ACCEPTED, _PENDING, _NEW = range(3)
+
+
+def pending_changes(state: KeyedTable) -> KeyedTable:
+    """The small table beside ``state`` that holds the changes which are not yet known to have arrived."""
+    return KeyedTable(state.spark, f"{state.path}_pending", state.table)
+
 
 def deliver_changes(
     state: KeyedTable, rows: DataFrame, send: Callable[[DataFrame], object], version: Sequence[str] = ()
 ) -> None:
-    """Record ``rows`` in ``state`` and send those whose ``fingerprint`` is not the one accepted for their key.
+    """Send the ``rows`` whose ``fingerprint`` is not the one that ``state`` has accepted for their key.
 
     Changes are stored as pending before they are sent, and accepted only after ``send`` returns. Whatever an
     earlier run left pending is therefore sent again, and what it had accepted is not. With ``version`` columns,
-    a row older than the recorded one is ignored.
+    a row older than the recorded one is ignored. Only the periods of these rows are read and rewritten.
     """
-    flagged = rows.withColumn("is_pending", F.lit(True))
-    if state.exists():
-        accepted = state.read_around(rows).where("NOT is_pending").select(*state.keys, "fingerprint", "is_pending")
-        flagged = rows.join(accepted, [*state.keys, "fingerprint"], "left").fillna(True, ["is_pending"])
-    state.upsert(flagged, version)
-    pending = state.read().where("is_pending")
-    send(pending.drop("is_pending"))
-    state.rewrite(pending, lambda stored: stored.withColumn("is_pending", F.lit(False)))
+    outbox, latest, changes = pending_changes(state), rows, rows
+    if outbox.exists():
+        known = {_NEW: rows, _PENDING: outbox.read()}
+        if state.exists():
+            known[_ACCEPTED] = state.read_around(union_all(list(known.values())))
+        same_key, stage = Window.partitionBy(*state.keys), F.col("_stage")
+        staged = [frame.withColumn("_stage", F.lit(number)) for number, frame in known.items()]
+        compared = union_all(staged).withColumns({
+            "_accepted": F.max(F.when(stage == _ACCEPTED, F.col("fingerprint"))).over(same_key),
+            "_in_doubt": F.bool_or(stage == _PENDING).over(same_key),
+        })
+        winners = materialize(keep_last(compared, state.keys, [*version, "_stage"]).where(stage != _ACCEPTED))
+        latest = winners.select(rows.columns)
+        changes = winners.where("_in_doubt OR fingerprint IS DISTINCT FROM _accepted").select(rows.columns)
+    outbox.replace(changes)
+    send(outbox.read())
+    state.upsert(latest)
+    outbox.replace(rows.limit(0))

@@ -1,12 +1,16 @@
 """Rows as tagged time-series points for a metrics store."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import to_instant
-from hearthline.sinks.tables import Table
+from hearthline.runtime import materialize
+from hearthline.sinks.tables import KeyedTable, Table
+from hearthline.sinks.warehouse import Warehouse
+
+POINT_KEY = ("site_id", "point_time", "key_tag", "sample_tag")
 
 
 def to_points(rows: DataFrame, measurement: Column, instant: Column, tags: Mapping[str, Column]) -> DataFrame:
@@ -25,15 +29,28 @@ def to_points(rows: DataFrame, measurement: Column, instant: Column, tags: Mappi
     return points.where("point_time IS NOT NULL AND size(fields) > 0")
 
 
-def table_points(rows: DataFrame, table: Table) -> DataFrame:
-    """A feed table's rows as points: its keys are the tags, and its floating-point columns the fields."""
-    measures = ", ".join(
-        f"('{name}' AS field_name, `{name}` AS amount)" for name, kind in rows.dtypes if kind == "double"
+def measured(rows: DataFrame, time: str, measures: Sequence[str], *tags: str) -> DataFrame:
+    """A site's rows as ``POINT_KEY`` and ``payload``. Up to two ``tags`` name columns; a date is its midnight."""
+    fields = ", ".join(f"('{name}' AS field_name, `{name}` AS amount)" for name in measures)
+    instant = F.col(time) if dict(rows.dtypes)[time] == "timestamp" else to_instant(time)
+    key_tag, sample_tag = [*tags, "''", "''"][:2]
+    return rows.withColumn("point_time", instant).selectExpr(
+        "site_id", "point_time", f"coalesce({key_tag}, '') AS key_tag", f"coalesce({sample_tag}, '') AS sample_tag",
+        f"array({fields}) AS payload",
     )
-    instant = F.col(table.time) if dict(rows.dtypes)[table.time] == "timestamp" else to_instant(table.time)
-    tags = {key: F.col(key) for key in table.keys if key != table.time}
-    points = to_points(rows.withColumn("payload", F.expr(f"array({measures})")), F.lit(table.name), instant, tags)
-    return points.select("measurement", "point_time", "tags", "fields")
+
+
+def points_table(warehouse: Warehouse, measurement: str) -> KeyedTable:
+    """The stored points of a measurement: ``POINT_KEY``, ``measurement`` and the maps ``tags`` and ``fields``."""
+    return warehouse.table(Table(f"points/{measurement}", POINT_KEY, "point_time"))
+
+
+def write_points(warehouse: Warehouse, measurement: str, rows: DataFrame) -> None:
+    """Merge :func:`measured` rows into their measurement, and save how many values were written and skipped."""
+    rows, name, instant = materialize(rows), F.lit(measurement), F.col("point_time")
+    tags = {"site": F.col("site_id"), "key": F.col("key_tag"), "sample": F.col("sample_tag")}
+    points_table(warehouse, measurement).upsert(to_points(rows, name, instant, tags).drop("payload"))
+    warehouse.save(count_point_values(rows, name, instant), f"point_counts/{measurement}")
 
 
 def count_point_values(rows: DataFrame, measurement: Column, instant: Column) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthline.filesystem import count_entries, list_names, publish_text, read_text
+from hearthline.filesystem import last_name, list_names, publish_text, read_text
 from hearthline.functions.dates import local_day
 from hearthline.operators import merge
 from hearthline.runtime import collect_settings
@@ -26,17 +26,25 @@ GRAINS = ("month", "day")
 _PERIOD = "period"
 # The period of rows without a time. It sorts after all dates.
 _UNDATED = "undated"
-# A period is written by up to this many tasks, and by more once it outgrows them.
-_WRITERS_PER_PERIOD = 8
+# A whole month is written by up to this many tasks, a smaller period by one, and either by more once it outgrows them.
+_WRITERS_PER_MONTH = 8
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, the columns that identify a row, and the date or time by which rows are filed."""
+    """A table's name, the columns that identify a row, and the date or time by which rows are filed.
+
+    The values of the column ``section``, which must follow from the key, are filed apart within each period. If
+    the time is no key, a row may move in time; the SQL condition ``movable`` narrows down which rows can. A
+    ``grain`` overrides the warehouse's.
+    """
 
     name: str
     keys: Sequence[str]
     time: str
+    section: str | None = None
+    movable: str | None = None
+    grain: str | None = None
 
 
 @dataclass(frozen=True)
@@ -55,12 +63,13 @@ class KeyedTable:
             raise ValueError(f"grain must be one of {GRAINS}")
         self.spark = spark
         self.path = path
+        self.table = table
         self.keys = list(table.keys)
         self.time = table.time
-        self.grain = grain
+        self.grain = table.grain or grain
 
     def exists(self) -> bool:
-        return self._version_count() > 0
+        return self._last_version() > 0
 
     def read(self, if_absent: StructType | str | None = None) -> DataFrame:
         """The current rows. A table that was never written is empty if ``if_absent`` gives it a schema."""
@@ -84,7 +93,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._publish(_Version(self._version_count() + 1, rows.schema, self.grain, {}), rows)
+        self._publish(_Version(self._last_version() + 1, rows.schema, self.grain, {}), rows)
 
     def upsert(self, updates: DataFrame, version: Sequence[str] = (), deletes: DataFrame | None = None) -> None:
         """Remove the keys in ``deletes``, then merge one row per key as in :func:`merge.upsert`.
@@ -132,25 +141,37 @@ class KeyedTable:
         is_instant = version.schema[self.time].dataType.typeName() == "timestamp"
         day = local_day(self.time) if is_instant else F.col(self.time).cast("date")
         start = day if version.grain == "day" else F.trunc(day, "month")
-        return F.coalesce(start.cast("string"), F.lit(_UNDATED))
+        period = F.coalesce(start.cast("string"), F.lit(_UNDATED))
+        if not self.table.section:
+            return period
+        return F.concat_ws("_", period, F.expr(f"left(regexp_replace(lower({self.table.section}), r'\\W', ''), 64)"))
 
-    def _periods_touched(self, current: _Version, rows: DataFrame) -> set[str]:
-        times = rows.select(self.time)
-        if self.time not in self.keys:
-            # A row may move in time, so the period that it leaves is touched as well.
-            everything = self._scan(current.schema, current.folders.values())
-            moved = everything.join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
-            times = times.union(moved.select(self.time))
-        return {row[0] for row in collect_settings(times.select(self._period(current)).distinct(), "periods")}
+    def _periods_of(self, current: _Version, rows: DataFrame) -> set[str]:
+        return {row[0] for row in collect_settings(rows.select(self._period(current)).distinct(), "periods")}
 
-    def _version_count(self) -> int:
-        return count_entries(self.spark, f"{self.path}/versions")
+    def _periods_touched(self, current: _Version, rows: DataFrame) -> set[str]:
+        periods = self._periods_of(current, rows)
+        if self.time in self.keys:
+            return periods
+        # A row that moves in time also touches the period that it leaves, which lies in the same section.
+        movers = rows.where(self.table.movable) if self.table.movable else rows
+        arrivals = self._periods_of(current, movers) if self.table.movable else periods
+        sections = {period.partition("_")[2] for period in arrivals}
+        others = {period for period in current.folders if period.partition("_")[2] in sections} - periods
+        if not others:
+            return periods
+        left = self._scan_periods(current, others).join(movers.select(*self.keys).distinct(), self.keys, "left_semi")
+        return periods | self._periods_of(current, left)
+
+    def _last_version(self) -> int:
+        name = last_name(self.spark, f"{self.path}/versions", "[0-9]" * 8 + ".json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:08d}.json"
 
     def _current(self) -> _Version:
-        number = self._version_count()
+        number = self._last_version()
         if not number:
             raise FileNotFoundError(f"no table at {self.path}")
         described = json.loads(read_text(self.spark, self._version_file(number)))
@@ -168,7 +189,8 @@ class KeyedTable:
     def _publish(self, version: _Version, rows: DataFrame) -> None:
         """Write the rows, and make them current together with the folders that ``version`` already lists."""
         folder = f"data/{uuid.uuid4().hex}"
-        writer = F.pmod(F.hash(*self.keys), F.lit(_WRITERS_PER_PERIOD))
+        is_whole_month = version.grain == "month" and not self.table.section
+        writer = F.pmod(F.hash(*self.keys), F.lit(_WRITERS_PER_MONTH if is_whole_month else 1))
         filed = rows.withColumns({_PERIOD: self._period(version), "_writer": writer})
         balanced = filed.hint("rebalance", _PERIOD, "_writer").drop("_writer")
         balanced.write.partitionBy(_PERIOD).parquet(f"{self.path}/{folder}")

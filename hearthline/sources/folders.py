@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -16,15 +17,20 @@ from hearthline.runtime import materialize
 _LANDED_NAME = r"site(-?\d+)_upload(-?\d+)\.\w+\z"
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_workbook_folder(spark: SparkSession, folder: str, empty_files: bool = True) -> DataFrame:
     """The workbooks anywhere below a folder: ``file_path``, ``file_name``, ``mtime``, ``size_bytes``, ``file_bytes``.
 
-    Lock files and other file types are left out, and so are empty files, which Spark does not list. Content is
-    read only if ``file_bytes`` is used.
+    Lock files and other file types are left out. Content is read only if ``file_bytes`` is used. Spark gives an
+    empty file no row, so unless ``empty_files`` is false they are added from its listing, without an ``mtime``.
     """
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS]*")
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS]*")
+    files = reader.load(folder)
+    if empty_files:
+        paths = pa.array([unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()], pa.string())
+        empty = spark.createDataFrame(pa.table({"path": paths})).join(files, "path", "left_anti")
+        files = files.unionByName(empty.selectExpr("path", "0L AS length", "X'' AS content"), allowMissingColumns=True)
     name = F.substring_index("path", "/", -1)
-    return files.load(folder).where(is_excel_name(name)).select(
+    return files.where(is_excel_name(name)).select(
         F.col("path").alias("file_path"),
         name.alias("file_name"),
         F.unix_seconds("modificationTime").alias("mtime"),
@@ -62,7 +68,7 @@ def land_uploads(uploads: DataFrame, folder: str) -> DataFrame:
     })
     landed = materialize(named.mapInArrow(write_files, "site_id bigint, upload_id bigint, is_empty boolean"))
 
-    files = read_workbook_folder(spark, folder).select(
+    files = read_workbook_folder(spark, folder, empty_files=False).select(
         F.regexp_extract("file_name", _LANDED_NAME, 1).cast("bigint").alias("site_id"),
         F.regexp_extract("file_name", _LANDED_NAME, 2).cast("bigint").alias("upload_id"),
         "file_bytes",

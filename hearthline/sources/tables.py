@@ -40,6 +40,7 @@ SCHEMAS = {
 # Settings that all sites share. They are broadcast while they stay below the limit, and shuffled beyond it.
 LOOKUP_TABLES = ("sheet_specs", "field_rules", "materials")
 MAX_LOOKUP_BYTES = 1024 * 1024
+_ID_SLICES = 16
 
 
 class PlantData:
@@ -83,10 +84,22 @@ class PlantData:
         return self.replace(workbooks=self["workbooks"].where(F.col("source_name") == source_name))
 
     def only_workbooks(self, workbooks: DataFrame) -> "PlantData":
-        """Narrow the data to a few workbooks. Their id range lets the scan skip most files of the cell table."""
+        """Narrow the data to some workbooks. The ranges of their ids let the scan skip most of the cell table.
+
+        The span of the ids is cut into slices, so that one late workbook adds only its own.
+        """
         first, last = workbooks.agg(F.min("file_id"), F.max("file_id")).first()
-        cells = self["sheet_cells"].where(F.col("file_id").between(first, last))
-        return self.replace(workbooks=workbooks, sheet_cells=cells)
+        ranges = []
+        if first is not None:
+            slices = workbooks.groupBy(F.expr(f"file_id div {(last - first) // _ID_SLICES + 1}"))
+            bounds = slices.agg(F.min("file_id"), F.max("file_id")).collect()
+            ranges = [f"file_id BETWEEN {low} AND {high}" for _, low, high in sorted(bounds)]
+        return self.replace(workbooks=workbooks, sheet_cells=self["sheet_cells"].where(" OR ".join(ranges) or "false"))
+
+    def having_cells(self, workbooks: DataFrame) -> DataFrame:
+        """The rows whose ``file_id`` has cells by now. A workbook's cells are taken to arrive together."""
+        arrived = self.only_workbooks(workbooks)["sheet_cells"].select("file_id").distinct()
+        return workbooks.join(arrived, "file_id", "left_semi")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table as files are added to it."""

@@ -5,9 +5,10 @@ Python only unpacks each file's XML into raw values. Spark decides what the valu
 
 import io
 import posixpath
+import re
 import zipfile
-import zlib
 from collections.abc import Callable, Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -25,8 +26,12 @@ UNREADABLE = "unreadable"
 _DATE_FORMAT_IDS = (14, 15, 16, 17, 22)
 _TIME_FORMAT_IDS = (18, 19, 20, 21, 45, 46, 47)
 _FORMAT_LITERALS = r'"[^"]*"|\[[^\]]*\]|\\.'
-# Serial numbers that stay within the years 1 to 9999 under either epoch.
-_DATE_SERIALS = (-693_593, 2_957_003)
+# The serial numbers of 1 January of the years 1 and 10000 under the 1900 epoch, and how much later the other begins.
+_FIRST_SERIAL, _END_SERIAL = -693_593, 2_958_466
+_DAYS_UNTIL_1904 = 1_462
+# Text spells a UTF-16 unit that XML cannot hold as in _x000D_.
+_ESCAPES = "(?:_x[0-9A-Fa-f]{4}_)+"
+_CELLS_PER_BATCH = 50_000
 
 _RAW_CELL = pa.schema([
     ("sheet_idx", pa.int32()),
@@ -39,8 +44,6 @@ _RAW_CELL = pa.schema([
     ("format_code", pa.string()),
     ("epoch_1904", pa.bool_()),
 ])
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, OverflowError,
-           RuntimeError, ValueError)
 
 
 def scan_workbooks(files: DataFrame) -> DataFrame:
@@ -72,7 +75,8 @@ def scan_workbooks(files: DataFrame) -> DataFrame:
 def _kind(serial: Column) -> Column:
     cell_type, format_id = F.col("cell_type"), F.col("format_id")
     shown = F.regexp_replace("format_code", _FORMAT_LITERALS, "")
-    is_serial = serial.between(*_DATE_SERIALS)
+    since_1900 = serial + F.when(F.col("epoch_1904"), _DAYS_UNTIL_1904).otherwise(0)
+    is_serial = (since_1900 >= _FIRST_SERIAL) & (since_1900 < _END_SERIAL - 0.5 / SECONDS_PER_DAY)
     return (
         F.when(cell_type == UNREADABLE, UNREADABLE)
         .when(cell_type == "b", "bool")
@@ -101,8 +105,14 @@ def _moment(serial: Column) -> Column:
 def _unpacker(carried: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The executor-side function. Its helpers are nested so that they travel with it to the workers."""
 
+    def unescape(text: str) -> str:
+        def characters(escapes: re.Match) -> str:
+            return bytes.fromhex(re.sub("_x|_", "", escapes[0])).decode("utf-16-be", "replace")
+
+        return re.sub(_ESCAPES, characters, text) if "_x" in text else text
+
     def rich_text(item: ElementTree.Element) -> str:
-        return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+        return "".join(unescape(run.text or "") for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
 
     def column_number(address: str) -> int:
         letters = address.rstrip("0123456789").upper()
@@ -120,7 +130,7 @@ def _unpacker(carried: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                 cell_type, inline = cell.get("t", "n"), cell.find(namespace + "is")
                 raw = cell.findtext(namespace + "v") if inline is None else rich_text(inline)
                 if raw or (raw == "" and cell_type in ("str", "inlineStr")):
-                    value = strings[int(raw)] if cell_type == "s" else raw
+                    value = strings[int(raw)] if cell_type == "s" else unescape(raw) if cell_type == "str" else raw
                     yield row_no, col_no, cell_type, value, int(cell.get("s", 0))
             row.clear()
 
@@ -145,17 +155,21 @@ def _unpacker(carried: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                 format_id = formats.get(style, 0)
                 yield sheet_idx, sheet.get("name"), *cell, format_id, codes.get(format_id), epoch_1904
 
-    def as_columns(cells: list[tuple]) -> list[pa.Array]:
-        return [pa.array(values, field.type) for field, values in zip(_RAW_CELL, zip(*cells))]
+    def as_chunks(cells: Iterator[tuple]) -> list[list[pa.Array]]:
+        chunks = []
+        while chunk := list(islice(cells, _CELLS_PER_BATCH)):
+            chunks.append([pa.array(values, field.type) for field, values in zip(_RAW_CELL, zip(*chunk))])
+        return chunks
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, content in enumerate(batch["file_bytes"]):
+                # Damage can surface as any error of any codec, and as late as the last cell.
                 try:
-                    columns = as_columns(list(workbook_values(content.as_py() or b"")))
-                except _DAMAGE:
-                    columns = as_columns([(0, None, 0, 0, UNREADABLE, None, None, None, None)])
-                if columns:
+                    chunks = as_chunks(workbook_values(content.as_py() or b""))
+                except Exception:
+                    chunks = as_chunks(iter([(0, None, 0, 0, UNREADABLE, None, None, None, None)]))
+                for columns in chunks:
                     origin = [pa.repeat(batch[name][index], len(columns[0])) for name in carried]
                     yield pa.RecordBatch.from_arrays(origin + columns, carried + _RAW_CELL.names)
 

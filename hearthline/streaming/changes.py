@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.operators.batches import (
-    ROW_KEY, classify_staged, delivered_once, live_rows, null_non_positive, replay_changes,
+    IS_CAST, ROW_KEY, classify_staged, delivered_once, live_rows, null_non_positive, replay_changes,
 )
 from hearthline.operators.merge import delete_keys
 from hearthline.operators.skew import hot_key_join
@@ -14,9 +14,10 @@ from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
 from hearthline.streaming.microbatch import Pace, follow
 
-MERGED_ROWS = Table("merged_rows", ROW_KEY, "date_time")
-CHANGE_LOG = Table("change_log", ["stage_id", "key_time"], "key_time")
-KEYLESS_CHANGES = Table("keyless_changes", ["stage_id"], "date_time")
+MERGED_ROWS = Table("merged_rows", ROW_KEY, "date_time", section="table_name", movable=IS_CAST)
+# Holds all changes of a key, each filed under its own time.
+CHANGE_LOG = Table("change_log", ROW_KEY, "date_time", section="table_name", movable=IS_CAST)
+KEYLESS_CHANGES = Table("keyless_changes", ["stage_id"], "date_time", movable="false")
 
 
 def merge_changes_stream(
@@ -29,20 +30,29 @@ def merge_changes_stream(
     """
     data, warehouse = PlantData(spark, data_dir), Warehouse(spark, out_dir)
     merged, log, quarantine = map(warehouse.table, (MERGED_ROWS, CHANGE_LOG, KEYLESS_CHANGES))
-    base = live_rows(data["stored_rows"])
 
     def apply(staged: DataFrame, _: int) -> None:
         arrived = materialize(classify_staged(delivered_once(staged)))
         changes = null_non_positive(arrived.where("outcome IN ('ready', 'delete')"))
         run_together(spark, {
-            "log": lambda: log.upsert(changes),
+            "log": lambda: log.rewrite(changes, lambda old: delivered_once(old.unionByName(changes)), changes.limit(0)),
             "quarantine": lambda: quarantine.upsert(arrived.where("outcome = 'no_key'")),
         })
         keys = changes.select(*ROW_KEY).distinct()
         history = hot_key_join(log.read_around(changes), keys, ROW_KEY, spread_by="stage_id", how="left_semi")
-        rows = materialize(replay_changes(base.join(keys, ROW_KEY, "left_semi"), history))
+        base = live_rows(_around(data["stored_rows"], changes)).join(keys, ROW_KEY, "left_semi")
+        rows = materialize(replay_changes(materialize(base), history))
         touched = changes.select(*ROW_KEY, "date_time").union(rows.select(*ROW_KEY, "date_time"))
-        merged.rewrite(touched, lambda stored: delete_keys(stored, keys, ROW_KEY).unionByName(rows), initial=base)
+        initial = live_rows(data["stored_rows"])
+        merged.rewrite(touched, lambda stored: delete_keys(stored, keys, ROW_KEY).unionByName(rows), initial)
 
     follow(data, "staged_rows", warehouse, "merge_changes", pace, apply)
     return merged.read().select("site_id", "table_name", "row_key", "date_time", F.inline_outer("payload"))
+
+
+def _around(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Narrow the scan of stored rows to the changes' span of time, and to all casts only if a cast has changed."""
+    seconds = F.unix_seconds(F.when(~F.expr(IS_CAST), F.col("date_time")))
+    first, last, has_casts = changes.agg(F.min(seconds), F.max(seconds) + 1, F.bool_or(F.expr(IS_CAST))).first()
+    in_span = F.col("date_time").between(F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(last)))
+    return stored.where(in_span | F.expr(IS_CAST) if has_casts else in_span)

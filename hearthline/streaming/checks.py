@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.monitoring.availability import RUN, WATCHED, observe_furnaces, run_checks
+from hearthline.monitoring.availability import RUN, WATCHED, observe_furnaces, run_recent_checks
 from hearthline.monitoring.furnace import STATE, Thresholds, track_confirmations
 from hearthline.runtime import materialize
 from hearthline.sinks.tables import Table
@@ -25,7 +25,7 @@ def freshness_board_stream(
     board = warehouse.table(FRESHNESS_BOARD)
 
     def update(runs: DataFrame, batch_id: int) -> None:
-        tallies = run_checks(runs.where("NOT is_manual"), data["stored_rows"]).groupBy(*WATCHED).agg(
+        tallies = run_recent_checks(runs.where("NOT is_manual"), data["stored_rows"]).groupBy(*WATCHED).agg(
             F.max(F.struct(*_RUN_ORDER, "status", "latest")).alias("last"),
             *(F.expr(f"count_if(status = '{status}') AS {name}") for status, name in _COUNTERS.items()),
         )

@@ -181,7 +181,8 @@ def alias_hits(sheet):
     return hits
 
 
-def daily_production_load(tables):
+def production_days(tables):
+    """Each site's and day's newest values, as written."""
     stored = {}
     for book_sheets in grouped(sheets(tables, "production"), lambda sheet: sheet.book.file_id).values():
         months, found = {sheet.period for sheet in book_sheets}, []
@@ -194,8 +195,13 @@ def daily_production_load(tables):
                     if v.any_value(values) and sheet.period == (month if month in months else max(months)):
                         found.append((col, sheet.book.site_id, day, values))
         for _, site, day, values in sorted(found, key=lambda item: item[0]):
-            stored[site, day] = dict(site_id=site, date_time=midnight(day) - OFFSET, **v.positive(values))
-    return stored.values()
+            stored[site, midnight(day) - OFFSET] = values
+    return stored
+
+
+def daily_production_load(tables):
+    for (site, at), values in production_days(tables).items():
+        yield dict(site_id=site, date_time=at, **v.positive(values))
 
 
 def hot_metal_columns(sheet):
@@ -207,8 +213,8 @@ def hot_metal_columns(sheet):
 
 
 @cache
-def cast_entries(tables):
-    """The rows with a cast number, in ascending order of precedence."""
+def cast_rows(tables):
+    """The rows dated in their sheet's month, in ascending order of precedence."""
     entries, fields = [], measures(tables, "hot_metal")
     for sheet in sheets(tables, "hot_metal"):
         columns, book = hot_metal_columns(sheet), sheet.book
@@ -217,16 +223,22 @@ def cast_entries(tables):
             day, clock = v.day_of(cells.get("date")), v.lenient_clock(cells.get("clock"))
             ids = {name: text(cells.get(name)) for name in ("cast_no", "lab_sample_id")}
             ids = {name: None if (x or "").lower() in ("", "nan", "nat", "none") else x for name, x in ids.items()}
-            if day and day.replace(day=1) == sheet.period and ids["cast_no"]:
+            if day and day.replace(day=1) == sheet.period:
                 local = midnight(day) + timedelta(seconds=0 if clock is None else clock - 960)
-                values = v.positive({field: number(cells.get(field)) for field in fields})
+                written = {field: number(cells.get(field)) for field in fields}
+                values = v.positive(written)
                 entries.append(SimpleNamespace(
                     rank=(book.fetched_at, book.file_id, local.date(), sheet.idx, row), book=book, values=values,
                     row=dict(site_id=book.site_id, date_time=local - OFFSET, **ids, **values),
+                    written=written, spec=sheet.spec,
                 ))
     return sorted(entries, key=lambda entry: entry.rank)
 
 
+def cast_entries(tables):
+    return [entry for entry in cast_rows(tables) if entry.row["cast_no"]]
+
+
 def hot_metal_load(tables):
     return {(entry.book.site_id, entry.row["cast_no"]): entry.row for entry in cast_entries(tables)}.values()
 
@@ -303,7 +315,8 @@ def sinter_stock_lookup(tables):
     return [stored[key] for key in sorted(stored)]
 
 
-def material_stock_load(tables):
+def stock_totals(tables):
+    """Per key, its tonnage and the day of the cross-tab that it comes from, if any."""
     stored, times = {}, {}
     for yard in yard_sheets(tables):
         site = yard.sheet.book.site_id
@@ -312,12 +325,16 @@ def material_stock_load(tables):
         by_code = grouped(counted, lambda line: map_label(tables, yard.sheet.rules, line[1])["material_code"])
         for code, lines in by_code.items():
             if code:
-                stored[site, code, yard.date_time] = float(sum(v.exact(line[2]) for line in lines))
+                stored[site, code, yard.date_time] = float(sum(v.exact(line[2]) for line in lines)), None
     for day in sinter_stock_lookup(tables):
         if day["stock_mt"] and active(tables, "sinter_3"):
             at = times.get((day["site_id"], day["stock_day"]), midnight(day["stock_day"]) - OFFSET)
-            stored[day["site_id"], "sinter_3", at] = day["stock_mt"]
-    for (site, code, at), total in stored.items():
+            stored[day["site_id"], "sinter_3", at] = day["stock_mt"], day["stock_day"]
+    return stored
+
+
+def material_stock_load(tables):
+    for (site, code, at), (total, _) in stock_totals(tables).items():
         yield dict(site_id=site, material_code=code, date_time=at, **v.positive({"stock_mt": total}))
 
 
@@ -435,13 +452,17 @@ LOADS = {
 }
 
 
+def business_day(load, row):
+    by_shift = load in (rm_chemistry_load, sinter_chemistry_load, fines_analysis_load)
+    local = row["date_time"] + OFFSET if "date_time" in row else midnight(row["sample_date"])
+    return local.date() + timedelta(by_shift and local.hour == 23)
+
+
 def weekly_backfill_run(tables):
     loaded = []
     for table, load in LOADS.items():
-        by_shift = load in (rm_chemistry_load, sinter_chemistry_load, fines_analysis_load)
         for row in load(tables):
-            local = row["date_time"] + OFFSET if "date_time" in row else midnight(row["sample_date"])
-            day = local.date() + timedelta(by_shift and local.hour == 23)
+            day = business_day(load, row)
             if date(2026, 3, 29) <= day <= date(2026, 4, 4):
                 loaded.append((row["site_id"], table or row["table_name"], day))
     for (site, table), rows in grouped(loaded, lambda row: row[:2]).items():

@@ -19,6 +19,7 @@ SCHEDULE = {
 
 @cache
 def clean(name):
+    name = name.lower()
     for _ in range(3):
         name = re.sub("&(amp|nbsp);", lambda match: "&" if match[1] == "amp" else "\xa0", name)
     return v.fold(name.replace("&", " and "))
@@ -152,18 +153,22 @@ def stable_revisions_stream(tables):
                                first_seen=poll[source].since)
 
 
-def watch_and_ingest_stream(tables):
-    fetched = {(book.site_id, revision(book)) for book in tables.workbooks}
+def feed_runs(tables):
+    """Each run with the revisions that it reads; a site's runs of one feed are in order."""
     for site, polls in site_polls(tables).items():
         for feed, names in feed_sources(tables).items():
             loaded = [polls[0][1][name].revision for name in names]
             for at, poll in polls:
                 revisions = [poll[name].revision for name in names]
                 if all(poll[name].is_steady for name in names) and revisions != loaded:
-                    loaded = revisions
-                    yield dict(site_id=site, feed=feed, poll_ts=at, last_day=local_day(at),
-                               first_day=local_day(at) - timedelta(0 if feed == "charge" else 2), inputs=len(names),
-                               inputs_found=sum((site, found) in fetched for found in revisions))
+                    loaded, first_day = revisions, local_day(at) - timedelta(0 if feed == "charge" else 2)
+                    yield dict(site_id=site, feed=feed, poll_ts=at, first_day=first_day, last_day=local_day(at)), loaded
+
+
+def watch_and_ingest_stream(tables):
+    fetched = {(book.site_id, revision(book)) for book in tables.workbooks}
+    for run, revisions in feed_runs(tables):
+        yield dict(run, inputs=len(revisions), inputs_found=sum((run["site_id"], one) in fetched for one in revisions))
 
 
 def replay_checker(tables):

@@ -16,10 +16,11 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from hearthline.filesystem import publish_text
 from hearthline.sources.tables import LOOKUP_TABLES, SCHEMAS
+from tests.models.values import grouped
 
 
 def sample_folder(name: str) -> Path:
@@ -55,6 +56,17 @@ class Tables:
         setattr(self, name, [SimpleNamespace(**row) for row in rows_of(pq.read_table(self.folder / f"{name}.parquet"))])
         return getattr(self, name)
 
+    def only(self, workbooks: Iterable[SimpleNamespace]) -> "Tables":
+        """The same tables with only these workbooks and their cells."""
+        if "cells_by_file" not in vars(self):
+            self.cells_by_file = grouped(self.sheet_cells, lambda cell: cell.file_id)
+        part = Tables(self.folder)
+        vars(part).update({name: getattr(self, name) for name in (*LOOKUP_TABLES, "hopper_history")})
+        part.workbooks = list(workbooks)
+        file_ids = {book.file_id for book in part.workbooks}
+        part.sheet_cells = [cell for file_id in file_ids for cell in self.cells_by_file[file_id]]
+        return part
+
     def query(self, sql: str) -> list[dict]:
         with duckdb.connect() as connection:
             for name in SCHEMAS:
@@ -80,6 +92,11 @@ def settings_rows(name: str) -> list[dict]:
     return rows_of(pq.read_table(sample_folder("sf0.001") / f"{name}.parquet"))
 
 
+def rules_of(feed: str) -> list[dict]:
+    spec_ids = {spec["spec_id"] for spec in settings_rows("sheet_specs") if spec["feed"] == feed}
+    return [rule for rule in settings_rows("field_rules") if rule["spec_id"] in spec_ids]
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Write a whole data folder. Settings tables default to the usual ones and the others to empty."""
     for name in SCHEMAS:
@@ -169,6 +186,19 @@ def csv_lines(folder: Path) -> list[dict]:
     return [line for path in sorted(folder.rglob("*.csv")) for line in csv.DictReader(io.StringIO(path.read_text()))]
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of every frame that is written inside the block."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def note_plan(writer, frame):
+        plans.append(frame._jdf.queryExecution().sparkPlan().toString())
+        start_writing(writer, frame)
+
+    with mock.patch.object(DataFrameWriter, "__init__", note_plan):
+        yield plans
+
+
 @contextmanager
 def failing_writes(path_part: str) -> Iterator[None]:
     """Stop every write to the matching keyed tables at the last moment: after the data, before the new version."""

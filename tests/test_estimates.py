@@ -69,18 +69,16 @@ def test_column_profiles_are_exact_but_for_the_distinct_count(spark, tables):
         )
 
 
-@pytest.mark.parametrize("max_values_in_task", [1, 20, 1000])
-def test_clipping_in_tasks_and_in_passes_agrees_with_exact_arithmetic(spark, max_values_in_task):
+def test_clipping_agrees_with_exact_arithmetic(spark):
     groups = {
         "peeled one by one": [1.0, 1.1] * 10 + [30.0**power for power in range(1, 5)],
         "exactly on the limits": [0.04, *[0.05] * 17, 0.06],
         "equal but for one": [0.1] * 30 + [1.0],
         "two": [1.0, -2.0],
+        "far from zero": [1e6 + step / 8 for step in range(20)] + [1e12],
     }
     rows = [dict(name=name, value=value) for name, values in (groups | {"single": [1.0]}).items() for value in values]
-    limits = clipped_limits(
-        spark.createDataFrame(pa.Table.from_pylist(rows)), ["name"], max_values_in_task=max_values_in_task
-    )
+    limits = clipped_limits(spark.createDataFrame(pa.Table.from_pylist(rows)), ["name"])
     assert_same_rows(limits, [dict(storing.clip(values), name=name) for name, values in groups.items()])
 
 
@@ -174,3 +172,13 @@ def test_equal_shares_get_one_regime_even_if_that_leaves_others_empty(spark, tmp
     ]
     labelled = analysis.burden_regimes(spark, write_tables(tmp_path, stored_rows=stored))
     assert tuples_of(labelled, "row_id", "regime") == [(0, 2), (1, 1), (2, 2), (3, 1)]
+
+
+def test_recipes_that_differ_only_slightly_are_still_told_apart(spark, tmp_path):
+    stored = [
+        dict(row_id=n, target_name="cloud", site_id=1, table_name="charge_data", row_key="",
+             date_time=datetime(2026, 4, 1) + timedelta(n), payload=payload(sinter_1_mt=900.0 - n % 4, ore_1_mt=900.0))
+        for n in range(8)
+    ]
+    labelled = analysis.burden_regimes(spark, write_tables(tmp_path, stored_rows=stored))
+    assert tuples_of(labelled, "row_id", "regime") == [(n, n % 4 + 1) for n in range(8)]

@@ -2,16 +2,20 @@
 
 import hashlib
 import io
+import random
 import zipfile
 from datetime import date, datetime, timedelta
+from types import SimpleNamespace
 from xml.sax.saxutils import escape, quoteattr
 
 from hearthline.feeds import charge
-from hearthline.plans import inbox
+from hearthline.feeds.stored import stored_amounts
+from hearthline.plans import inbox, rehearsals
 from hearthline.sinks.audit import fold_events, read_audit_log
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.folders import read_workbook_folder
 from hearthline.sources.xlsx import scan_workbooks
+from tests.models import runs
 from tests.models.sheets import workbooks
 from tests.support import assert_same_rows, tuples_of, write_tables
 
@@ -25,14 +29,14 @@ STRINGS = f"""<sst {MAIN}><si><r><t>Hopper</t></r><r><t xml:space="preserve"> lo
     <rPh><t>reading aid</t></rPh></si></sst>"""
 
 
-def xlsx(sheets: dict[str, str], epoch_1904: bool = False) -> bytes:
+def xlsx(sheets: dict[str, str], epoch_1904: bool = False, method: int = zipfile.ZIP_DEFLATED) -> bytes:
     """A workbook from each sheet's rows as XML. Its parts are numbered against the order of the tabs."""
     parts = {name: len(sheets) - index for index, name in enumerate(sheets)}
     tabs = "".join(f'<sheet name={quoteattr(name)} sheetId="{n}" r:id="s{n}"/>' for name, n in parts.items())
     links = {f"s{n}": ("worksheet", f"/xl/worksheets/sheet{n}.xml") for n in parts.values()}
     links |= {kind: (kind, f"{kind}.xml") for kind in ("styles", "sharedStrings")}
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as package:
+    with zipfile.ZipFile(content, "w", method) as package:
         package.writestr("xl/workbook.xml", f'<workbook {MAIN} xmlns:r="{LINKS}">'
                          f'<workbookPr date1904="{int(epoch_1904)}"/><sheets>{tabs}</sheets></workbook>')
         package.writestr(
@@ -73,21 +77,21 @@ def upload(upload_id, name, content, **columns):
     return dict(upload_id=upload_id, site_id=1, file_name=name, file_bytes=content) | columns
 
 
-def test_cells_survive_the_round_trip_through_xlsx(spark, messy, tmp_path):
-    def has_value(cell):
-        return (cell.txt, cell.num, cell.ts) != (None, None, None)
+def has_value(cell):
+    return (cell.txt, cell.num, cell.ts) != (None, None, None)
+
 
+def as_xlsx(tabs) -> bytes:
     def rows_xml(grid):
         return "".join(
             f'<row r="{row}">{"".join(map(cell_xml, filter(has_value, grid[row].values())))}</row>' for row in grid
         )
 
-    uploads = [
-        upload(
-            book.file_id, "report.xlsx", xlsx({name: rows_xml(grid) for _, name, grid in tabs}), site_id=book.site_id
-        )
-        for book, tabs in workbooks(messy)
-    ]
+    return xlsx({name: rows_xml(grid) for _, name, grid in tabs})
+
+
+def test_cells_survive_the_round_trip_through_xlsx(spark, messy, tmp_path):
+    uploads = [upload(book.file_id, "a.xlsx", as_xlsx(tabs), site_id=book.site_id) for book, tabs in workbooks(messy)]
     cells = inbox.workbook_scan(spark, write_tables(tmp_path, inbox_files=uploads))
     assert_same_rows(cells.withColumnRenamed("upload_id", "file_id"), map(vars, filter(has_value, messy.sheet_cells)))
 
@@ -124,10 +128,11 @@ def test_formats_formulas_epochs_and_bad_files(spark, tmp_path):
 
 def test_any_folder_of_workbooks_can_be_scanned(spark, tmp_path):
     (tmp_path / "lab").mkdir()
-    for name in ("lab/a.XLSX", "lab/~$a.xlsx", "b.xlsx.part", "notes.txt"):
+    for name in ("lab/a 5%.XLSX", "lab/~$a.xlsx", "b.xlsx.part", "notes.txt"):
         (tmp_path / name).write_bytes(xlsx({"Log": f"<row>{inline('x')}</row>"}))
-    assert tuples_of(scan_workbooks(read_workbook_folder(spark, str(tmp_path))), "file_name", "txt") == [
-        ("a.XLSX", "x")
+    (tmp_path / "lab/not saved.xlsx").touch()
+    assert tuples_of(scan_workbooks(read_workbook_folder(spark, str(tmp_path))), "file_name", "kind", "txt") == [
+        ("a 5%.XLSX", "text", "x"), ("not saved.xlsx", "unreadable", None),
     ]
 
 
@@ -159,3 +164,60 @@ def test_the_daily_run_gives_one_audited_outcome_per_site_and_day(spark, tmp_pat
     assert tuples_of(warehouse.target_table("edge", charge.CHARGES).read(), "ore_1_mt") == [(0.5,), (1.5,)]
     succeeded = fold_events(read_audit_log(warehouse)).where("status = 'succeeded'")
     assert tuples_of(succeeded, "file_sha256", "row_count") == [(digest[1], 2)] * 4
+
+
+def test_the_last_date_of_either_epoch_and_escaped_characters(spark, tmp_path):
+    def last_days(serial):
+        return f'<row><c s="1"><v>{serial}</v></c><c s="1"><v>{serial + 1}</v></c></row>'
+
+    texts = f"<row>{inline('Physical_x000D_ Stock')}{inline('_x005F_x000D_ _xD83D__xDE42_ _x12_')}</row>"
+    contents = xlsx({"A": last_days(2958465)}), xlsx({"A": last_days(2957003)}, epoch_1904=True), xlsx({"A": texts})
+    folder = write_tables(tmp_path, inbox_files=[upload(n, "a.xlsx", content) for n, content in enumerate(contents)])
+    assert tuples_of(inbox.workbook_scan(spark, folder), "kind", "txt", "ts") == [
+        *[("datetime", None, datetime(9999, 12, 31))] * 2, *[("number", None, None)] * 2,
+        ("text", "Physical\r Stock", None), ("text", "_x000D_ \N{SLIGHTLY SMILING FACE} _x12_", None),
+    ]
+
+
+def test_random_damage_under_any_compression_never_fails_the_scan(spark, tmp_path):
+    draw, uploads = random.Random(0), []
+    for method in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA) * 40:
+        content = bytearray(xlsx({"Log": f"<row>{inline('x')}</row>"}, method=method))
+        content[draw.randrange(len(content))] ^= draw.randrange(1, 256)
+        uploads.append(upload(len(uploads), "damaged.xlsx", bytes(content)))
+    outcomes = tuples_of(inbox.workbook_scan(spark, write_tables(tmp_path, inbox_files=uploads)), "upload_id", "kind")
+    assert [upload_id for upload_id, _ in outcomes] == list(range(len(uploads)))
+    assert {kind for _, kind in outcomes} == {"text", "unreadable"}
+
+
+def test_raw_files_of_every_source_give_the_tables_of_the_loads(spark, messy, tmp_path):
+    tags, books, uploads = {spec.source_name: spec.file_tag for spec in messy.sheet_specs}, [], []
+    for book, tabs in workbooks(messy):
+        day, mtime = book.report_date or date(2026, 4, 1), 1_784_000_000 + book.file_id * 7 % 5
+        name = f"{tags[book.source_name]}_{day.day}_{day.month}_{day.year}.xlsx".replace("&", "&AMP;")
+        uploads.append(upload(book.file_id, name, as_xlsx(tabs), site_id=book.site_id, mtime=mtime))
+        saved = dict(report_date=day, mtime=mtime, fetched_at=datetime(1970, 1, 1) + timedelta(seconds=mtime))
+        books.append(SimpleNamespace(**vars(book) | saved))
+    newest = {(b.site_id, b.report_date): b for b in sorted(books, key=lambda b: (b.mtime, b.file_id))
+              if b.source_name == "charge"}
+    read = [book for book in books if book.source_name != "charge" or book in newest.values()]
+    uploads += [upload(-1, "YARD STOCK.txt", b""), upload(-2, "menu.xlsx", b""), upload(-3, "YARD STOCK.xlsx", b"PK")]
+    folder = write_tables(tmp_path / "data", inbox_files=uploads, hopper_history=map(vars, messy.hopper_history))
+    outcomes = rehearsals.rehearse_inbox_ingest(spark, folder, str(tmp_path / "out"))
+
+    expected = [(-3, "stock", "unreadable", 0), (-2, "", "unmatched", 0), (-1, "", "ignored", 0)]
+    for book in books:
+        for feed in {spec.feed for spec in messy.sheet_specs if spec.source_name == book.source_name}:
+            found = len(list(runs.LOADS[feed](messy.only([book])))) if book in read else 0
+            outcome = "loaded" if found else "no_rows" if book in read else "passed_over"
+            expected.append((book.file_id, feed, outcome, found))
+    assert tuples_of(outcomes, "upload_id", "feed", "outcome", "rows_found") == sorted(expected)
+
+    together = messy.only(read)
+    rows = [(load, row) for load in runs.LOADS.values() for row in load(together)]
+    assert_same_rows(stored_amounts(Warehouse(spark, str(tmp_path / "out")), "edge"), [
+        dict(runs.identity(load, row), field_name=name, amount=amount)
+        for load, row in rows for name, amount in runs.amounts(row).items() or [("", None)]
+    ])
+    total = sum(sum(runs.amounts(row).values()) for _, row in rows)
+    assert_same_rows(outcomes.selectExpr("sum(rows_stored) AS n", "sum(amount_sum) AS t"), [dict(n=len(rows), t=total)])

@@ -181,3 +181,41 @@ def test_the_wide_shift_report_routes_back_into_the_averages(spark, messy, tmp_p
     assert tuples_of(run_output(spark, tmp_path, "fuel_chemistry").select("table_name").distinct()) == [
         ("fuel_chemistry",)
     ]
+
+
+def test_days_exported_with_different_fields_are_each_read_with_their_own(run):
+    later = datetime(2026, 4, 2, 12)
+    run(outputs.report_export, stored_rows=[stored(1, p=1), stored(2, at=later, p=2), stored(3, table="other", p=7)])
+    lines = run(outputs.report_export, stored_rows=[stored(4, at=later, fe_t=60, p=3)])
+    assert tuples_of(lines, "table_name", "export_day", "filled", "amount_sum") == [
+        ("ore_chemistry", date(2026, 4, 1), 1, 1), ("ore_chemistry", date(2026, 4, 2), 2, 63),
+        ("other", date(2026, 4, 1), 1, 7),
+    ]
+
+
+def test_a_late_check_raises_its_alert_and_moves_the_shutdown(run):
+    checks = [
+        dict(run_id=n, site_id=1, checked_at=datetime(2026, 4, 1, n, 35), is_manual=False, mail_ok=True)
+        for n in range(1, 6)
+    ]
+    run(health.availability_monitor_run, check_runs=[checks[0], *checks[2:]])
+    for _ in range(2):
+        assert tuples_of(run(health.availability_monitor_run, check_runs=checks), "run_id", "alert_kind") == [
+            (1, "routine"), (2, "routine"), (3, "routine"), (4, "shutdown"),
+        ]
+
+
+def test_one_changed_charge_reads_and_rewrites_only_its_own_period(spark, run, tmp_path):
+    tables = ("charge_data", "ore_chemistry", "hot_metal_slag_analysis")
+    history = [stored(n, table=tables[n % 3], key=f"{n}", at=AT.replace(month=1 + n % 4), p=1) for n in range(12)]
+    run(merges.upsert_merge, stored_rows=history)
+    others = [file for file in tmp_path.glob("targets/cloud/**/*.parquet") if "04-01_charge_data" not in str(file)]
+    contents = {file: file.read_bytes() for file in others}
+    for file in others:
+        # Damaged on purpose: the merge would fail if it opened any of them.
+        file.write_bytes(bytes(len(contents[file])))
+    merged = run(merges.upsert_merge, staged_rows=[staged(1, table="charge_data", key="3", p=2)])
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert len(others) == 11 and {f"file://{file}" for file in others} < set(merged.inputFiles())
+    assert tuples_of(merged.where("amount = 2"), "row_id") == [(3,)]

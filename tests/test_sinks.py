@@ -7,12 +7,12 @@ from unittest import mock
 import pyarrow as pa
 import pytest
 
-from hearthline.runtime import PartialFailure, collect_settings, materialize, scratch_scope, shared_folder
+from hearthline.runtime import PartialFailure, collect_settings, is_small, materialize, scratch_scope, shared_folder
 from hearthline.sinks.outbox import deliver_changes
-from hearthline.sinks.points import table_points
+from hearthline.sinks.points import measured, points_table, write_points
 from hearthline.sinks.tables import GRAINS, KeyedTable, Table
 from hearthline.sinks.warehouse import Warehouse
-from tests.support import failing_writes, tuples_of
+from tests.support import failing_writes, run_output, tuples_of
 
 MARCH, APRIL, MAY = date(2026, 3, 31), date(2026, 4, 1), date(2026, 5, 1)
 READINGS = Table("readings", ["key"], "day")
@@ -143,8 +143,29 @@ def test_superseded_folders_are_listed_but_kept(table, rows):
     assert Path(folder).exists() and not any(Path(folder).name in path for path in table.read().inputFiles())
 
 
-def test_a_feed_table_becomes_points_at_local_midnight(rows):
-    points = table_points(
-        rows("key day ash loi", (1, APRIL, 0.0, None), (2, MAY, None, None), (3, None, 1.0, 1.0)), READINGS
+def test_dated_rows_become_points_at_local_midnight_once(spark, tmp_path, rows):
+    readings = rows(
+        "site_id code day ash loi", (1, "a", APRIL, 0.0, None), (2, "b", MAY, None, None), (3, "c", None, 1.0, 1.0)
     )
-    assert tuples_of(points) == [("readings", datetime(2026, 3, 31, 18, 30), [("key", "1")], [("ash", 0.0)])]
+    for _ in range(2):
+        warehouse = Warehouse(spark, str(tmp_path))
+        write_points(warehouse, "dust", measured(readings, "day", ["ash", "loi"], "code"))
+    assert tuples_of(points_table(warehouse, "dust").read(), "measurement", "point_time", "tags", "fields") == [
+        ("dust", datetime(2026, 3, 31, 18, 30), [("site", "1"), ("key", "a")], [("ash", 0.0)])
+    ]
+    assert tuples_of(run_output(spark, tmp_path, "point_counts/dust")) == [("dust", "ash", 1, 2), ("dust", "loi", 0, 3)]
+
+
+def test_stray_and_missing_version_files_do_not_change_what_is_read(table, rows):
+    table.upsert(rows("key day a", (1, MARCH, 7)))
+    versions = Path(table.path) / "versions"
+    (versions / "00000001.json").unlink()
+    for name in ("notes.txt", "99999999.json.bak", "Thumbs.db"):
+        (versions / name).touch()
+    table.upsert(rows("key day a", (2, APRIL, 8)))
+    assert tuples_of(table.read(), "a") == [(7,), (8,)]
+
+
+def test_a_frame_of_unknown_size_is_not_small(spark):
+    assert not is_small(spark.range(10**11), 2**40)
+    assert is_small(materialize(spark.range(3)), 2**20)

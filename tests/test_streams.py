@@ -10,11 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hearthline.feeds import charge, hot_metal
+from hearthline.sinks.tables import GRAINS
 from hearthline.sinks.warehouse import GRAIN_SETTING, Warehouse
 from hearthline.streaming import changes, checks, watcher, workbooks
 from hearthline.streaming.microbatch import Pace
 from tests.models import inspection, storing, watching
-from tests.support import Shelf, Tables, add_rows, assert_same_rows, failing_writes, library_sql, tuples_of
+from tests.models.runs import watched_feed_tables
+from tests.support import (
+    Shelf, Tables, add_rows, assert_same_rows, failing_writes, library_sql, payload, rules_of, tuples_of, write_tables,
+)
 
 
 def cast_sheet(cast_no):
@@ -80,12 +84,15 @@ def test_a_batch_that_is_delivered_twice_is_counted_once(spark, messy, tmp_path)
     assert_same_rows(checks.freshness_board_stream(spark, str(messy.folder), str(tmp_path)), board(messy))
 
 
-def test_the_watchers_runs_do_not_depend_on_the_order_of_arrival(spark, messy, tmp_path, monkeypatch):
-    monkeypatch.setattr(watcher, "load_feeds", lambda *args, **options: None)
-    for part in in_three_parts(messy, "folder_listings", tmp_path / "data"):
-        add_rows(tmp_path / "data", "folder_listings", part)
-    runs = watcher.watch_and_ingest_stream(spark, str(tmp_path / "data"), pace=Pace(files_per_batch=1))
+def test_the_watchers_runs_and_tables_do_not_depend_on_the_order_of_arrival(spark, messy, tmp_path):
+    data, out = tmp_path / "data", str(tmp_path / "out")
+    shutil.copytree(messy.folder, data, ignore=shutil.ignore_patterns("folder_listings.parquet", "workbooks.parquet"))
+    for is_late in (False, True):
+        for table in ("folder_listings", "workbooks"):
+            add_rows(data, table, [vars(row) for n, row in enumerate(getattr(messy, table)) if (n % 4 == 0) == is_late])
+        runs = watcher.watch_and_ingest_stream(spark, str(data), out)
     assert_same_rows(runs, watching.watch_and_ingest_stream(messy))
+    assert_same_rows(watcher.watched_feed_tables(spark, str(data), out), watched_feed_tables(messy))
 
 
 def test_the_watcher_loads_recent_days_and_retries_only_the_feed_that_failed(spark, tmp_path):
@@ -132,19 +139,70 @@ def test_the_first_poll_is_only_a_baseline_unless_asked_otherwise(spark, tmp_pat
     assert tuples_of(watcher.watch_and_ingest_stream(spark, data, load_initial=load_initial), "feed") == feeds
 
 
-def test_a_workbook_that_is_fetched_late_is_loaded_with_the_next_batch(spark, tmp_path):
+@pytest.mark.parametrize("grain", GRAINS)
+def test_a_workbook_and_then_its_cells_are_loaded_however_late(spark, tmp_path, grain):
+    session = spark.newSession()
+    session.conf.set(GRAIN_SETTING, grain)
     file = dict(site_id=1, folder="/lab", file_name="METAL & SLAG.xlsx", file_path="/lab/METAL & SLAG.xlsx")
-    polls = [dict(file, is_dir=False, poll_ts=datetime(2026, 4, 1, hour), mtime=min(hour, 1)) for hour in range(4)]
-    data, warehouse = tmp_path / "data", Warehouse(spark, str(tmp_path / "out"))
-    runs = watcher.watch_and_ingest_stream(spark, Shelf().write(data, folder_listings=polls[:3]), warehouse.root)
-    assert tuples_of(runs, "inputs_found") == [(0,)]
+    polls = [
+        dict(file, is_dir=False, poll_ts=datetime(2026, month, 1, hour), mtime=month)
+        for month in range(3, 9) for hour in range(2)
+    ]
+    shelf, data, warehouse = Shelf(), tmp_path / "data", Warehouse(session, str(tmp_path / "out"))
+    shelf.add("hot_metal", cast_sheet("K1"), mtime=4, **file)
+    watcher.watch_and_ingest_stream(session, Shelf().write(data, folder_listings=polls[:-2]), warehouse.root)
+    for arrivals in ({"workbooks": shelf.workbooks, "folder_listings": polls[-2:]}, {"sheet_cells": shelf.cells}):
+        assert not warehouse.target_table("cloud", hot_metal.CASTS).exists()
+        for table, rows in arrivals.items():
+            add_rows(data, table, rows)
+        runs = watcher.watch_and_ingest_stream(session, str(data), warehouse.root)
+    assert tuples_of(runs, "inputs_found") == [(0,)] * 4 + [(1,)]
+    assert tuples_of(warehouse.target_table("cloud", hot_metal.CASTS).read(), "cast_no") == [("K1",)]
+
 
+@pytest.mark.parametrize("stream, model", [(entry[0], entry[2]) for entry in STREAMS if entry[1] == "workbooks"])
+def test_cells_that_arrive_after_their_workbooks_are_loaded(spark, messy, tmp_path, stream, model):
+    data, out = tmp_path / "data", str(tmp_path / "out")
+    cells = [cell for part in in_three_parts(messy, "sheet_cells", data) for cell in part]
+    for remainder in range(2):
+        add_rows(data, "sheet_cells", [cell for cell in cells if cell["file_id"] % 2 == remainder])
+        result = stream(spark, str(data), out)
+    assert_same_rows(result, model(messy))
+
+
+@pytest.mark.parametrize("both_years, loaded", [(False, []), (True, [("ash", 11.0)])])
+def test_an_edit_to_last_years_ash_file_is_seen_on_request(spark, tmp_path, both_years, loaded):
+    old, new = (
+        dict(site_id=1, folder="/ops", file_name=name, file_path=f"/ops/{name}", is_dir=False, mtime=1)
+        for name in ("ASH TESTS 25-26.xlsx", "ASH TESTS 26-27.xlsx")
+    )
+    listings = [
+        dict(file, poll_ts=datetime(2026, 4, 1, hour))
+        for hour in range(3) for file in (new, old | {"mtime": min(hour, 1)})
+    ]
+    labels = {rule["field_name"]: rule["label_text"].rstrip("*") for rule in rules_of("ash")}
+    header = [labels[field] for field in ("date", "ash", "im", "vm", "fc", "sio2")]
     shelf = Shelf()
-    shelf.add("hot_metal", cast_sheet("K1"), mtime=1, **file)
-    for table, rows in {"sheet_cells": shelf.cells, "workbooks": shelf.workbooks, "folder_listings": polls[3:]}.items():
-        add_rows(data, table, rows)
-    watcher.watch_and_ingest_stream(spark, str(data), warehouse.root)
-    assert tuples_of(warehouse.target_table("cloud", hot_metal.CASTS).read(), "cast_no") == [("K1",)]
+    shelf.add("ash", {"PCI": [header, [date(2026, 3, 31), 11]]}, **old)
+    rows = watcher.watched_feed_tables(spark, shelf.write(tmp_path, folder_listings=listings), both_ash_years=both_years)
+    assert tuples_of(rows, "field_name", "amount") == loaded
+
+
+def test_a_batch_of_casts_leaves_the_log_of_other_casts_alone(spark, tmp_path):
+    def cast(number, month):
+        return dict(stage_id=month, batch_no=month, site_id=1, table_name=hot_metal.CASTS.name, row_key=number,
+                    local_ts=datetime(2026, month, 9), is_delete=False, payload=payload(**{f"field_{month}": 1}))
+
+    data, out = write_tables(tmp_path / "data", staged_rows=[cast("K1", 1), cast("K2", 2)]), str(tmp_path / "out")
+    log = Warehouse(spark, out).table(changes.CHANGE_LOG)
+    changes.merge_changes_stream(spark, data, out)
+    before = set(log.read().inputFiles())
+    add_rows(tmp_path / "data", "staged_rows", [cast("K2", 3)])
+    merged = changes.merge_changes_stream(spark, data, out)
+    assert tuples_of(merged.selectExpr("row_key", "month(date_time)", "field_name")) == [
+        ("K1", 1, "field_1"), ("K2", 3, "field_2"), ("K2", 3, "field_3"),
+    ]
+    assert ["2026-01" in path for path in before & set(log.read().inputFiles())] == [True]
 
 
 def test_a_stream_that_keeps_running_sees_the_cells_of_new_workbooks(spark, tmp_path):
