@@ -8,9 +8,7 @@ That is exact because a token sequence is the BPE encoding of its text precisely
 are: where two encodings share tokens at the same place, one may be continued with the other.
 """
 
-import json
-from array import array
-from functools import cached_property, lru_cache
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.corpus import document_key, whole_text
-from hearthline.llm.vocabulary import Memo, load_tokenizer
-from hearthline.llm.words import SPACE, byte_classes, character_classes, pieces, text_bytes
+from hearthline.llm.pre_tokens import PreTokenizer
+from hearthline.llm.vocabulary import MergeTable, UnsupportedTokenizer, load_tokenizer
 from hearthline.llm.workers import map_column
 
 LEAF_CHARS = 65_536
@@ -31,20 +29,6 @@ _FIRST_WINDOW_CHARS = 64
 _CONTEXT_TOKENS = 4
 _BASE_CHARACTER = regex.compile(r"\P{M}")
 
-# Steps of a tokenizer that treat a word alike whatever stands before the white space in front of it.
-_WORDWISE_STEPS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "ByteLevel", "add_prefix_space": False},
-)
-# Steps that also end a pre-token wherever white space begins.
-_WORD_SPLITTERS = (
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
-    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-     "behavior": "Removed", "invert": True},
-)
-
 
 def encode_texts(docs: DataFrame, definition: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
     """``doc_id`` and ``token_ids`` for every row, as the tokenizer ``definition`` encodes the whole text.
@@ -54,13 +38,13 @@ def encode_texts(docs: DataFrame, definition: str, leaf_chars: int = LEAF_CHARS)
     row, other columns are ignored, and no documents give no rows.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(definition)
-    token_ids = map_column(spark, F.col("text"), lambda texts: _codec(shared.value).encode(texts), "array<int>")
+    codec = spark.sparkContext.broadcast(load_codec(definition))
+    token_ids = map_column(spark, F.col("text"), lambda texts: codec.value.encode(texts), "array<int>")
 
     def concatenate(leaves: pa.Table) -> pa.Table:
         leaves = leaves.sort_by("leaf_no")
         nodes = [_Node(text.as_py(), ids.values.to_numpy()) for text, ids in zip(leaves["text"], leaves["token_ids"])]
-        ids = _concatenate(_codec(shared.value), nodes).ids
+        ids = _concatenate(codec.value, nodes).ids
         return leaves.select(["doc_id", "copies"]).slice(0, 1).append_column("token_ids", pa.array([ids]))
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
@@ -88,8 +72,8 @@ def decode_tokens(encoded: DataFrame, definition: str) -> DataFrame:
     Null and empty lists give an empty text; null ids and ids outside the vocabulary are skipped.
     """
     spark = encoded.sparkSession
-    shared = spark.sparkContext.broadcast(definition)
-    decoded = map_column(spark, F.col("token_ids"), lambda ids: _codec(shared.value).decode(ids), "string")
+    codec = spark.sparkContext.broadcast(load_codec(definition))
+    decoded = map_column(spark, F.col("token_ids"), lambda ids: codec.value.decode(ids), "string")
     return encoded.withColumn("decoded", decoded)
 
 
@@ -108,7 +92,7 @@ class _Node(NamedTuple):
     ids: np.ndarray
 
 
-def _concatenate(codec: "_Codec", nodes: list[_Node]) -> _Node:
+def _concatenate(codec: "Codec", nodes: list[_Node]) -> _Node:
     if len(nodes) == 1:
         return nodes[0]
     middle = len(nodes) // 2
@@ -119,7 +103,7 @@ def _concatenate(codec: "_Codec", nodes: list[_Node]) -> _Node:
     return _Node(left.text + right.text, ids)
 
 
-def _splice(codec: "_Codec", left: _Node, right: _Node, reach: int) -> np.ndarray | None:
+def _splice(codec: "Codec", left: _Node, right: _Node, reach: int) -> np.ndarray | None:
     """Join two encodings through a window of ``reach`` characters on each side, or fail if either side disagrees.
 
     Each side of the window is also encoded alone. It shares one end with the window and the other with its half,
@@ -145,66 +129,44 @@ def _common_prefix(first: np.ndarray, second: np.ndarray) -> int:
     return int(np.argmax(np.append(first[:length] != second[:length], True)))
 
 
-class _Codec:
-    """Encodes and decodes batches on one executor, merging each distinct word only once where that is safe."""
+class Codec:
+    """Encodes and decodes batches, merging each distinct pre-token of a batch once.
+
+    A tokenizer with steps that are not known here is left to its library, text by text.
+    """
 
     def __init__(self, definition: str):
-        self._tokenizer = load_tokenizer(definition)
-        settings = json.loads(definition)
-        self._memo = Memo(self._merge) if _is_wordwise(settings) else None
-        longest_special = max((len(token["content"].encode()) for token in settings["added_tokens"]), default=0)
-        self.context_tokens = _CONTEXT_TOKENS + longest_special
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._memo:
-            data, offsets = text_bytes(texts)
-            is_cut = np.zeros(len(data) + 1, bool)
-            follows_word = byte_classes(data, character_classes())[:-1] != SPACE
-            is_cut[1:-1] = follows_word & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
-            is_cut[offsets] = True
-            words = pieces(data, offsets, np.flatnonzero(is_cut))
-            distinct, codes = words.distinct()
-            packed, bounds = pa.array(self._memo(distinct.to_pylist()), pa.large_binary()).take(codes), words.bounds
-        else:
-            packed, bounds = pa.array(self._merge(texts.to_pylist()), pa.large_binary()), np.arange(len(texts) + 1)
-        ids, ends = text_bytes(packed)
-        return pa.ListArray.from_arrays(pa.array(ends[bounds] // 4, pa.int32()), ids.view(np.int32))
+        library = load_tokenizer(definition)
+        self._decoder = library.decoder
+        self._tokens = pa.array(map(library.id_to_token, range(library.get_vocab_size())), pa.string())
+        specials = (token.content.encode() for token in library.get_added_tokens_decoder().values())
+        self.context_tokens = _CONTEXT_TOKENS + max(map(len, specials), default=0)
+        try:
+            self._pre_tokenizer, self._merges, self._library = PreTokenizer(definition), MergeTable(definition), None
+        except UnsupportedTokenizer:
+            self._library = library
+
+    def encode(self, texts: pa.Array) -> pa.LargeListArray:
+        id_lists = pa.large_list(pa.int32())
+        if self._library:
+            encodings = (self._library.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+            return pa.array([encoding.ids for encoding in encodings], id_lists)
+        distinct, codes, bounds = self._pre_tokenizer.split(texts)
+        specials = pa.array([[token_id] for token_id in self._pre_tokenizer.specials.values()], id_lists)
+        by_pre_token = pa.concat_arrays([specials, self._merges.apply(distinct)]).take(codes)
+        return pa.LargeListArray.from_arrays(by_pre_token.offsets.take(bounds), by_pre_token.values)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         bounds = np.append(0, np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy()))
         unknown = np.flatnonzero((ids < 0) | (ids >= len(self._tokens)))
         ids, bounds = np.delete(ids, unknown), bounds - np.searchsorted(unknown, bounds)
-        if self._tokenizer.decoder is None:
-            return pc.binary_join(pa.LargeListArray.from_arrays(bounds, self._tokens.take(ids)), " ")
-        rows = (ids[start:end].tolist() for start, end in zip(bounds, bounds[1:]))
-        return pa.array([self._tokenizer.decode(row, skip_special_tokens=False) for row in rows], pa.string())
-
-    @cached_property
-    def _tokens(self) -> pa.Array:
-        return pa.array(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())), pa.string())
-
-    def _merge(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+        tokens = pa.LargeListArray.from_arrays(bounds, self._tokens.take(ids))
+        if self._decoder is None:
+            return pc.binary_join(tokens, " ")
+        return pa.array([self._decoder.decode(row.as_py()) for row in tokens], pa.string())
 
 
-@lru_cache(maxsize=1)
-def _codec(definition: str) -> _Codec:
-    """The worker's codec, whose memo outlasts the task."""
-    return _Codec(definition)
-
-
-def _is_wordwise(settings: dict) -> bool:
-    """Whether a text's encoding is that of its words, each with the white space before it, one after the other."""
-
-    def is_among(step: dict, known: tuple[dict, ...]) -> bool:
-        return any(pattern.items() <= step.items() for pattern in known)
-
-    stages = filter(None, (settings["normalizer"], settings["pre_tokenizer"]))
-    steps = [step for stage in stages for step in stage.get("normalizers", stage.get("pretokenizers", [stage]))]
-    return (
-        any(is_among(step, _WORD_SPLITTERS) for step in steps)
-        and all(is_among(step, _WORDWISE_STEPS + _WORD_SPLITTERS) for step in steps)
-        and not any(token["rstrip"] or regex.search(r"\s", token["content"]) for token in settings["added_tokens"])
-    )
+@lru_cache(maxsize=2)
+def load_codec(definition: str) -> Codec:
+    return Codec(definition)

@@ -8,14 +8,12 @@ term. A search reads only the lists of the query terms and intersects them segme
 import uuid
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +22,7 @@ from hearthline.llm.words import ranges, search_words
 from hearthline.llm.workers import map_batches, prepare_workers, struct_of
 from hearthline.runtime import materialize
 
+SEGMENT_BYTES = 8 << 20
 QUERY_BLOCK_BYTES = 2 << 20
 _CANDIDATES_AT_ONCE = 1 << 20
 # A posting is its term's number in the upper half of an integer and its position in the lower.
@@ -42,17 +41,13 @@ class PositionalIndex:
 
     def add(self, docs: DataFrame) -> None:
         """Index the whole ``text`` of every row, repeated ones too; a null text has no words."""
-        batch_numbers = count()
-
-        def invert(batch: pa.RecordBatch) -> Iterator[dict]:
-            yield from _invert(batch, TaskContext.get().partitionId() << 32 | next(batch_numbers))
-
         rows = docs.select(
-            F.col("doc_id").cast("bigint"), document_key(docs).alias("doc_key"), whole_text().alias("text")
+            F.col("doc_id").cast("bigint"), document_key(docs).alias("doc_key"), whole_text().alias("text"),
+            F.monotonically_increasing_id().alias("row_no"),
         )
         # The second Parquet format stores sorted positions as bit-packed gaps, and sorted terms by shared prefix.
         encoding = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
-        map_batches(rows, invert, _SCHEMA).write.options(**encoding).parquet(
+        map_batches(rows, _invert, _SCHEMA, SEGMENT_BYTES).write.options(**encoding).parquet(
             f"{self._path}/addition={uuid.uuid4().int >> 65}"
         )
 
@@ -104,9 +99,9 @@ class PositionalIndex:
         return stored.select(F.struct("addition", "segment").alias("segment"), "term", "positions", "documents")
 
 
-def _invert(batch: pa.RecordBatch, segment: int) -> Iterator[dict]:
-    """The rows of one segment. Positions run on from one document to the next."""
-    words = search_words(batch["text"])
+def _invert(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of one segment, which is known by its first row. Positions run on from one document to the next."""
+    segment, words = batch["row_no"][0].as_py(), search_words(batch["text"])
     documents = struct_of(doc_id=batch["doc_id"], doc_key=batch["doc_key"], n_words=words.counts)
     yield {
         "segment": [segment], "term": [""], "positions": pa.nulls(1),

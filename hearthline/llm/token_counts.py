@@ -14,29 +14,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, pre_tokenizers
 
 from hearthline.llm.corpus import whole_text
-from hearthline.llm.vocabulary import Memo, load_tokenizer
-from hearthline.llm.words import Words, all_characters, byte_classes, changes, pieces, text_bytes
+from hearthline.llm.pre_tokens import PreTokenizer
+from hearthline.llm.vocabulary import MergeTable, UnsupportedTokenizer, token_bytes
 from hearthline.llm.workers import map_column, struct_of
 
-_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-_CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
-
-# Byte-level vocabularies spell a printable byte as itself and the others as the code points from 256 on.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
-_SPELLINGS = [byte if byte in _PRINTABLE else 256 + _UNPRINTABLE.index(byte) for byte in range(256)]
-_BYTE_OF = {spelling: byte for byte, spelling in enumerate(_SPELLINGS)}
-
 
 def count_tokens(docs: DataFrame, definition: str) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and ``n_whole`` (tokens counted without merging) for every row.
 
     ``definition`` is a byte-level BPE tokenizer with the standard split pattern; others are refused. Nothing is
-    added or cut, and a special token's string in a text is one token. Null and empty texts count zero. Null or
-    repeated ids and repeated rows each keep their row, other columns are ignored, and no documents give no rows.
+    added or cut, and a special token's string in a text is one token. Null and empty texts count zero, and a text
+    of any length is counted whole. Null or repeated ids and repeated rows each keep their row, other columns are
+    ignored, and no documents give no rows.
     """
     spark = docs.sparkSession
     counter = spark.sparkContext.broadcast(prove_whole_tokens(definition))
@@ -51,98 +42,29 @@ def count_tokens(docs: DataFrame, definition: str) -> DataFrame:
 class TokenCounter:
     """What is known about a tokenizer before any text is read."""
 
-    merges: str
+    pre_tokenizer: PreTokenizer
+    merges: MergeTable
     whole_tokens: pa.Array
-    special_pattern: str
-    classes: np.ndarray
 
     def count(self, texts: pa.Array) -> pa.StructArray:
-        if self.special_pattern:
-            split = pc.split_pattern_regex(texts, self.special_pattern)
-            passages = Words(split.flatten(), split.offsets.to_numpy())
-        else:
-            passages = Words(texts, np.arange(len(texts) + 1))
-        pre_tokens = split_pre_tokens(passages.values, self.classes)
-        pre_tokens = Words(pre_tokens.values, pre_tokens.bounds[passages.bounds])
-        distinct, codes = pre_tokens.distinct()
-        is_whole = pc.is_in(distinct.cast(pa.large_binary()), self.whole_tokens).to_numpy(zero_copy_only=False)
-        lengths = np.ones(len(distinct), np.int32)
-        lengths[~is_whole] = _merged_lengths(self.merges)(distinct.filter(~is_whole).to_pylist())
-        specials = passages.counts - 1
+        pre_tokens = self.pre_tokenizer.split(texts)
+        unproven = pc.invert(pc.is_in(pre_tokens.distinct.cast(pa.large_binary()), self.whole_tokens))
+        is_whole = np.append(np.ones(len(self.pre_tokenizer.specials), bool), ~np.asarray(unproven))
+        lengths = np.ones(len(is_whole), np.int64)
+        lengths[~is_whole] = self.merges.apply(pre_tokens.distinct.filter(unproven)).value_lengths()
         return struct_of(
             n_bytes=pc.binary_length(texts),
-            n_tokens=pre_tokens.sum_by_text(lengths[codes]) + specials,
-            n_whole=pre_tokens.sum_by_text(is_whole[codes]) + specials,
+            n_tokens=pre_tokens.sum_by_text(lengths),
+            n_whole=pre_tokens.sum_by_text(is_whole),
         )
 
 
-@lru_cache(maxsize=1)
-def _merged_lengths(merges: str) -> Memo:
-    """The worker's memo of how many tokens each pre-token is merged into."""
-    merger = load_tokenizer(merges)
-
-    def lengths(pre_tokens: list[str]) -> list[int]:
-        spelt = [pre_token.encode().decode("latin-1").translate(_SPELLINGS) for pre_token in pre_tokens]
-        return list(map(len, merger.encode_batch_fast(spelt, add_special_tokens=False)))
-
-    return Memo(lengths)
-
-
 @lru_cache(maxsize=2)
 def prove_whole_tokens(definition: str) -> TokenCounter:
     """Find the vocabulary strings that the merges turn into exactly one token."""
-    settings = json.loads(definition)
-    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-    if (
-        settings["normalizer"]
-        or not {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
-        or any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)
-    ):
-        raise ValueError("counting needs a byte-level tokenizer with the standard split and no normalization")
-    merges = json.dumps({**settings, "pre_tokenizer": None, "post_processor": None, "added_tokens": []})
-    model = load_tokenizer(merges).model
-    whole = [token for token in settings["model"]["vocab"] if len(model.tokenize(token)) == 1]
-    specials = sorted((token["content"] for token in added), key=len, reverse=True)
-    return TokenCounter(
-        merges,
-        pa.array([token.translate(_BYTE_OF).encode("latin-1") for token in whole if token not in specials],
-                 pa.large_binary()),
-        "|".join(rf"\Q{special}\E" for special in specials),
-        _split_classes(),
-    )
-
-
-def split_pre_tokens(texts: pa.Array, classes: np.ndarray) -> Words:
-    r"""The matches of ``'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+`` in each text."""
-    data, offsets = text_bytes(texts)
-    kinds = byte_classes(data, classes)
-    is_cut = changes(kinds, offsets)
-
-    # The last character of a gap stands alone, unless it is a space, which goes with what follows.
-    ends_gap = is_cut & np.append(False, kinds == _SPACE)
-    ends_gap[offsets] = False
-    last = np.flatnonzero(ends_gap) - 1
-    is_cut[last + 1] = data[last] != ord(" ")
-    for _ in range(2):
-        last -= data[last] & 0xC0 == 0x80
-    is_cut[last] = True
-
-    quotes = np.flatnonzero(is_cut[:-1] & (data == ord("'")))
-    room = offsets[np.searchsorted(offsets, quotes, "right")] - quotes
-    for contraction in _CONTRACTIONS:
-        starts = quotes[room >= len(contraction)]
-        starts = starts[(data[starts[:, None] + np.arange(len(contraction))] == list(contraction)).all(axis=1)]
-        is_cut[starts + 1], is_cut[starts + len(contraction)] = False, True
-    return pieces(data, offsets, np.flatnonzero(is_cut))
-
-
-def _split_classes() -> np.ndarray:
-    """Each code point's class according to the tokenizer's own pattern engine, whose Unicode version decides."""
-    characters = all_characters()
-    table = np.full(len(characters), _OTHER, np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
-        matcher = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
-        for plane in range(0, len(characters), 0x10000):
-            for _, (start, end) in matcher.pre_tokenize_str(characters[plane:plane + 0x10000]):
-                table[plane + start:plane + end] = kind
-    return table
+    pre_tokenizer, merges = PreTokenizer(definition), MergeTable(definition)
+    if pre_tokenizer.lowers_case:
+        raise UnsupportedTokenizer("counting needs a byte-level tokenizer with the standard split")
+    ordinary = json.loads(definition)["model"]["vocab"].keys() - pre_tokenizer.specials.keys()
+    strings = pa.array(map(token_bytes, sorted(ordinary)), pa.large_binary())
+    return TokenCounter(pre_tokenizer, merges, strings.filter(pc.equal(merges.apply(strings).value_lengths(), 1)))

@@ -1,15 +1,29 @@
-"""Tokenizer definitions in the JSON format of the ``tokenizers`` library, and a memo for the words already merged."""
+"""Tokenizer definitions in the JSON format of the ``tokenizers`` library, and their merges applied to whole batches."""
 
+import json
 import os
-from collections.abc import Callable
-from itertools import islice
+from functools import cached_property
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-_MEMO_ENTRIES = 400_000
-_MEMO_KEY_LENGTH = 40
-_MEMO_STEP = 2_048
+from hearthline.llm.words import text_bytes
+
+# Byte-level vocabularies spell a printable byte as itself and the others as the code points from 256 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
+_SPELLINGS = [byte if byte in _PRINTABLE else 256 + _UNPRINTABLE.index(byte) for byte in range(256)]
+_BYTE_OF = {spelling: byte for byte, spelling in enumerate(_SPELLINGS)}
+
+_UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
+# Merging side by side takes time with the square of a pre-token's length, so longer ones are merged singly.
+_WIDEST_ROW = 64
+
+
+class UnsupportedTokenizer(ValueError):
+    """The definition has a step that cannot be applied to whole batches."""
 
 
 def read_definition(file_name: str, folder: str | None = None) -> str:
@@ -26,22 +40,90 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-class Memo:
-    """Remembers what a function of many strings returned for each of them, in bounded memory."""
-
-    def __init__(self, compute: Callable[[list[str]], list]):
-        self._compute, self._known = compute, {}
-
-    def __call__(self, keys: list[str]) -> list:
-        if len(self._known) > _MEMO_ENTRIES:
-            # Common words turn up early, so the older entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), _MEMO_ENTRIES * 3 // 4))
-        values = list(map(self._known.get, keys))
-        missing = [place for place, value in enumerate(values) if value is None]
-        for start in range(0, len(missing), _MEMO_STEP):
-            places = missing[start:start + _MEMO_STEP]
-            for place, value in zip(places, self._compute([keys[place] for place in places])):
-                values[place] = value
-                if len(keys[place]) <= _MEMO_KEY_LENGTH:
-                    self._known[keys[place]] = value
-        return values
+def token_bytes(token: str) -> bytes:
+    """The bytes that a string of a byte-level vocabulary stands for."""
+    return token.translate(_BYTE_OF).encode("latin-1")
+
+
+class MergeTable:
+    """The merges of a byte-level BPE model as a few small arrays."""
+
+    def __init__(self, definition: str):
+        model = json.loads(definition)["model"]
+        if model["type"] != "BPE" or any(map(model.get, _UNSUPPORTED_OPTIONS)):
+            raise UnsupportedTokenizer("only plain byte-level BPE models can be merged in batches")
+        vocab, word_end = model["vocab"], model["end_of_word_suffix"] or ""
+        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        ranks = {vocab[left] << 32 | vocab[right]: rank for rank, (left, right) in enumerate(merges)}
+        pairs = sorted(ranks)
+
+        self._definition = definition
+        self._edge, self._no_merge = max(vocab.values()) + 1, len(merges)
+        self._pairs = np.array([*pairs, np.iinfo(np.int64).max])
+        self._ranks = np.array([*map(ranks.get, pairs), self._no_merge], np.int32)
+        self._merged = np.array([vocab[left + right] for left, right in merges], np.int32)
+        self._inner_bytes, self._final_bytes = (
+            np.array([vocab.get(chr(spelling) + ending, -1) for spelling in _SPELLINGS], np.int32)
+            for ending in ("", word_end)
+        )
+
+    def apply(self, pre_tokens: pa.Array) -> pa.LargeListArray:
+        """The token ids of each pre-token, none of which may be empty."""
+        data, offsets = text_bytes(pre_tokens)
+        starts, lasts, counts = offsets[:-1], offsets[1:] - 1, np.diff(offsets)
+        symbols = self._inner_bytes[data]
+        symbols[lasts] = self._final_bytes[data[lasts]]
+        widths = np.where((counts <= _WIDEST_ROW) & (np.minimum.reduceat(symbols, starts) >= 0), counts, 0)
+
+        # A pre-token's ids overwrite the first places of its bytes.
+        ids = np.full(len(data), -1, np.int32)
+        for rows, merged in self._merge_side_by_side(symbols, starts, widths):
+            counts[rows] = merged.shape[1]
+            ids[starts[rows, None] + np.arange(merged.shape[1])] = merged
+        for row in np.flatnonzero(widths == 0):
+            spelt = data[offsets[row]:offsets[row + 1]].tobytes().decode("latin-1").translate(_SPELLINGS)
+            tokens = self._library_model.tokenize(spelt)
+            counts[row] = len(tokens)
+            ids[starts[row]:starts[row] + len(tokens)] = [token.id for token in tokens]
+        return pa.LargeListArray.from_arrays(np.append(0, np.cumsum(counts)), ids[ids >= 0])
+
+    def _merge_side_by_side(self, symbols: np.ndarray, starts: np.ndarray, widths: np.ndarray):
+        """Yield the numbers of the pre-tokens that end up equally long, and their ids as a matrix.
+
+        Each step merges the best pair of every row, which narrows the matrix by one column. Pre-tokens join it when
+        it has their width, and leave it when they have no pair left.
+        """
+        widest = widths.max(initial=0)
+        rows = np.empty(0, np.int64)
+        tokens, ranks = np.empty((0, widest + 2), np.int32), np.empty((0, widest + 1), np.int32)
+        for width in range(widest, 0, -1):
+            joining = np.flatnonzero(widths == width)
+            spelt = np.full((len(joining), width + 2), self._edge, np.int32)
+            spelt[:, 1:-1] = symbols[starts[joining, None] + np.arange(width)]
+            rows, tokens = np.append(rows, joining), np.vstack([tokens, spelt])
+            ranks = np.vstack([ranks, self._rank(spelt[:, :-1], spelt[:, 1:])])
+
+            at = ranks.argmin(axis=1)
+            best = ranks[np.arange(len(rows)), at]
+            merging = best != self._no_merge
+            yield rows[~merging], tokens[~merging, 1:-1]
+
+            stays = merging[:, None] & (np.arange(width + 2) != at[:, None])
+            tokens, ranks = tokens[stays].reshape(-1, width + 1), ranks[stays[:, :-1]].reshape(-1, width)
+            rows, at, merged = rows[merging], at[merging], self._merged[best[merging]]
+            each = np.arange(len(rows))
+            tokens[each, at] = merged
+            ranks[each, at - 1] = self._rank(tokens[each, at - 1], merged)
+            ranks[each, at] = self._rank(merged, tokens[each, at + 1])
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
+        found = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[found] == pairs, self._ranks[found], self._no_merge)
+
+    @cached_property
+    def _library_model(self):
+        return load_tokenizer(self._definition).model
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_library_model"}

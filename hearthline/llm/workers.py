@@ -15,8 +15,8 @@ from pyspark.sql.types import DataType
 from hearthline.filesystem import hadoop_path, qualified_uri, write_bytes
 from hearthline.runtime import new_folder
 
-# Work on a batch of text needs about ten times its size in arrays.
-BATCH_BYTES = 8 << 20
+# Work on a batch of text needs about twenty times its size in arrays.
+BATCH_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY = Path(__file__).resolve().parents[1]
 _supplied_contexts = WeakSet()
@@ -48,22 +48,32 @@ def map_column(spark: SparkSession, column: Column, kernel: Callable[[pa.Array],
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
-    def apply(values: pa.Array) -> pa.Array:
-        return kernel(values).cast(arrow_type)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            yield kernel(values).cast(arrow_type)
+        _release_memory()
 
     # Otherwise the optimizer copies the call into every filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(column)
 
 
-def map_batches(frame: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[Mapping]], schema: str) -> DataFrame:
-    """Turn each batch of rows into any number of others, which ``kernel`` yields as columns by name."""
+def map_batches(
+    frame: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[Mapping]], schema: str, min_bytes: int = 0
+) -> DataFrame:
+    """Turn each batch of rows into any number of others, which ``kernel`` yields as columns by name.
+
+    Successive batches of a partition are first joined until they have ``min_bytes``.
+    """
     prepare_workers(frame.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            while batch.nbytes < min_bytes and (following := next(batches, None)) is not None:
+                batch = pa.concat_batches([batch, following])
             for columns in kernel(batch):
                 yield pa.record_batch({name: columns[name] for name in arrow_schema.names}).cast(arrow_schema)
+        _release_memory()
 
     return frame.mapInArrow(apply, schema)
 
@@ -71,3 +81,8 @@ def map_batches(frame: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[Ma
 def struct_of(**fields) -> pa.StructArray:
     """Equally long Arrow or NumPy arrays as one array of structs."""
     return pa.record_batch(fields).to_struct_array()
+
+
+def _release_memory() -> None:
+    """An idle worker stays in the executor's pool, and would keep the pages of its largest batch."""
+    pa.default_memory_pool().release_unused()
