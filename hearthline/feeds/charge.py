@@ -165,10 +165,12 @@ class ChargeFeed(Feed):
 
     def read(self, run: FeedRun) -> Reading:
         layouts = materialize(screen_layouts(find_layouts(run.sheets), run.data["hopper_history"]))
-        return Reading(layouts, read_entries(run.book.cells, layouts).withColumn("day", F.col("report_date")), [
-            finding(layouts.where("header_row IS NULL"), "no_header"),
-            finding(layouts.where("NOT has_snapshot"), "no_snapshot", F.col("report_date")),
-        ])
+        faults = layouts.withColumn("fault", F.expr(
+            "explode(array(if(header_row IS NULL, 'no_header', NULL), if(has_snapshot, NULL, 'no_snapshot')))"
+        ))
+        refused = faults.where("fault IS NOT NULL").join(run.data["workbooks"].select("file_id", "file_path"), "file_id")
+        entries = read_entries(run.book.cells, layouts).withColumn("day", F.col("report_date"))
+        return Reading(layouts, entries, [finding(refused, F.col("fault"), F.col("file_path"))])
 
     def resolve(self, run: FeedRun, entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         reports = run.data.workbooks_of(self.name).where(run.scope.covers("report_date"))

@@ -11,10 +11,11 @@ from hearthline.functions.dates import to_instant
 from hearthline.functions.text import words_key
 from hearthline.operators.ordered import keep_last
 from hearthline.operators.records import ORIGIN
-from hearthline.operators.sheets import TABLE, in_sheets_of, join_cells, top_cell_moment
+from hearthline.operators.sheets import TABLE, in_sheets_of, join_cells, open_sheets, top_cell_moment
 from hearthline.runtime import materialize
 from hearthline.settings import ProductionLayout, plant_settings
 from hearthline.sinks.tables import Table
+from hearthline.sources.tables import PlantData
 
 REPORTS = Table("dpr_data", ("site_id", "date_time"), "date_time")
 _GRADES = {"ore": 11, "flux": 3, "coke": 2, "nut_coke": 2, "sinter": 4, "pellet": 1}
@@ -26,10 +27,15 @@ TONNAGES = (
 LABEL_COLUMNS = 7
 
 
-def label_cells(cells: DataFrame, sheets: DataFrame) -> DataFrame:
-    """The texts to the left of the dates, with their ``label_words``."""
-    labels = join_cells(cells.where(f"col_no <= {LABEL_COLUMNS} AND txt IS NOT NULL"), sheets.select(*ORIGIN))
-    return labels.withColumn("label_words", words_key("txt"))
+def read_labels(data: PlantData) -> DataFrame:
+    """The ``site_id`` and ``label_words`` of every text to the left of the dates, in one scan of the cells."""
+    specs = [spec for spec in data.specs if spec.feed == "production"]
+    book = open_sheets(
+        data["sheet_cells"], data.workbooks_of("production"), data["sheet_specs"].where("feed = 'production'"),
+        in_sheets_of(specs, f"col_no <= {LABEL_COLUMNS} AND kind = 'text'"), body_cells="false",
+    )
+    labels = book.sheets.select("site_id", F.explode("top_cells.text").alias("text"))
+    return labels.select("site_id", words_key("text").alias("label_words"))
 
 
 def _aliases(rules: DataFrame) -> DataFrame:

@@ -135,7 +135,7 @@ def _sheet_findings(tables, sheet):
 
 def _spec_findings(tables, alone, book, spec):
     known = {v.trim(row.material_code or "").lower() for row in tables.materials}
-    for code in {spec.material_code, spec.offline_code} - {""} if spec.feed != "ash" else ():
+    for code in {spec.material_code, spec.offline_code} - {"", None} if spec.feed != "ash" else ():
         yield from ["rejected_code"] * (not (code.lower() in known if spec.feed == "strength" else active(tables, code)))
     if spec.feed == "hot_metal":
         yield from ("no_cast_no" for entry in feeds.cast_rows(alone) if not entry.row["cast_no"])

@@ -4,6 +4,7 @@ import csv
 import io
 import math
 import os
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -69,9 +70,9 @@ class Tables:
 
     def query(self, sql: str) -> list[dict]:
         with duckdb.connect() as connection:
-            for name in SCHEMAS:
-                if name in sql:
-                    connection.register(name, pq.read_table(self.folder / f"{name}.parquet"))
+            for table in self.folder.glob("*.parquet"):
+                if re.search(rf"\b{table.stem}\b", sql):
+                    connection.register(table.stem, pq.read_table(table))
             return rows_of(pa.table(connection.sql(sql)))
 
 

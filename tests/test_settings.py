@@ -45,7 +45,8 @@ def test_the_feeds_follow_the_settings_into_tables_and_points(spark, tmp_path):
     warehouse, midnight = Warehouse(spark, str(tmp_path / "out")), datetime(2026, 3, 31, 3)
     with use_settings(SETTINGS):
         load_feeds(data, warehouse, ["dust_chemical", "production", "charge"], outputs=Outputs(points=True))
-    assert tuples_of(stored_amounts(warehouse, "cloud"), "field_name", "date_time", "amount") == [
+        stored = stored_amounts(warehouse, "cloud")
+    assert tuples_of(stored, "field_name", "date_time", "amount") == [
         ("ore_2_mt", midnight, 0.5), ("pci_mt", midnight, 80), ("zno", midnight, 1),
     ]
     assert tuples_of(points_table(warehouse, "dpr_data").read(), "point_time", "fields") == [(midnight, [("pci_mt", 80)])]
