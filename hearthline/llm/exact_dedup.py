@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hearthline.filesystem import exists, publish_text, qualified_uri, read_text
 from hearthline.llm.corpus import whole_text
 from hearthline.llm.workers import map_column
-from hearthline.runtime import materialize
+from hearthline.runtime import materialize, scratch_scope
 
 
 class DigestIndex:
@@ -55,8 +55,10 @@ class DigestIndex:
 
     def add(self, digests: DataFrame) -> None:
         """Append each unknown ``digest`` with its largest ``doc_id``. Adding the same rows again changes nothing."""
-        candidates = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
-        self.merge(candidates, "left_anti").write.insertInto(self._table)
+        with scratch_scope(self._spark):
+            # Stored first, or the optimizer joins a small index to the raw rows, with all copies of a text in one task.
+            candidates = materialize(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
+            self.merge(candidates, "left_anti").write.insertInto(self._table)
 
 
 def deduplicate(docs: DataFrame, index: DigestIndex, commits: int = 1) -> DataFrame:
