@@ -84,13 +84,12 @@ def train_quality_model(
         labels = fit_label_model(voted, len(labellers))
         chosen = F.pmod(F.xxhash64("text"), F.lit(max(voted.count(), 1))) < training_docs
         sample = materialize(
-            measure_texts(docs.where(chosen)).where("n_tokens > 0").select("text", votes)
+            measure_texts(docs.where(chosen).select("text").distinct()).where("n_tokens > 0").select("text", votes)
             .select("text", labels.posterior(F.col("votes")).alias("target"))
         )
         shards = ceil((sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / _SHARD_BYTES)
         fitted = (
-            sample.distinct()
-            .groupBy(F.pmod(F.hash("text"), F.lit(shards)))
+            sample.groupBy(F.pmod(F.hash("text"), F.lit(shards)))
             .applyInArrow(_fit_shard, "bucket bigint, weight double")
             .groupBy("bucket")
             .agg((F.sum("weight") / shards).alias("weight"))

@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hearthline.llm import quality
 from hearthline.llm.quality import measure_texts, score_quality, train_quality_model
 from hearthline.llm.queries import quality_scores
 from hearthline.llm.weak_labels import fit_label_model
@@ -46,6 +47,14 @@ def test_a_clean_corpus_is_not_split_into_good_and_bad(spark):
     assert score_quality(docs, train_quality_model(docs)).where("keep").count() > 0.97 * len(good)
 
 
+def test_many_copies_of_one_text_do_not_dilute_the_scorer(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_SHARD_BYTES", 1_000)
+    good, junk = "The old mill by the river was shut in May, and we had to go on to the next town. " * 3, "$$$ ### " * 30
+    docs = documents(spark, [(0, good), *((number, junk) for number in range(1, 500))])
+    scores = dict(score_quality(docs, train_quality_model(docs)).select("doc_id", "score").collect())
+    assert scores[0] > 0.8 and scores[1] < 0.2
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, ODD_ROWS[:3], []], ids=["odd", "blank", "empty"])
 def test_every_row_gets_a_score(spark, tmp_path, rows):
     scores = list(tally(quality_scores(spark, write_corpus(spark, tmp_path, rows))).elements())
