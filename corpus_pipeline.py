@@ -1,7 +1,8 @@
 """From raw documents to training tokens, in five stages.
 
 Every stage is a function of the session, the documents that its predecessor kept, and the data folder. All but the
-last return their input's columns, whatever those are, and no documents give no rows.
+last return their input's columns, whatever their names. Texts of any length are read whole, and no documents give no
+rows.
 """
 
 from functools import partial

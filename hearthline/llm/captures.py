@@ -40,10 +40,11 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         listed("request").alias("requests"), listed("metadata").alias("notes"),
         F.min("target_uri").alias("asked_uri"), F.min("date").alias("asked_at"),
     ))
+    originals = broadcast_if_small(materialize(_originals(answers, companions)))
     captures = (
         answers.dropDuplicates(["capture_id"])
         .join(companions, "capture_id", "full")
-        .join(broadcast_if_small(materialize(_originals(answers, companions))), _referral() == F.col("referred"), "left")
+        .join(originals, _referral() == F.col("referred"), "left")
     )
     response = F.struct(
         "record_id", "record_type",

@@ -60,8 +60,8 @@ def measure_contamination(
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
     """:func:`measure_contamination` with an index of ``docs`` that lasts for this call only.
 
-    Null or repeated ids and repeated rows each keep their row, other columns are ignored, and no documents give no
-    rows.
+    Very long texts are indexed to their end. Null or repeated ids and repeated rows each keep their row, other
+    columns are ignored, and no documents give no rows.
     """
 
     def measure() -> DataFrame:

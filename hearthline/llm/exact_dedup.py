@@ -69,8 +69,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex, commits: int = 1) -> DataFr
     ``commits`` steps, largest ids first, so that an interrupted backfill keeps what it has added.
 
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size`` (rows of ``docs`` with this text),
-    ``kept`` and ``text_sha256``. A null id ranks lowest. Of rows that repeat both id and text, one is kept. Other
-    columns are ignored, and no documents give no rows.
+    ``kept`` and ``text_sha256``, of the whole text however long. A null id ranks lowest. Of rows that repeat both id
+    and text, one is kept. Other columns are ignored, and no documents give no rows.
     """
     digest = map_column(docs.sparkSession, whole_text(), _digests, "binary")
     rows = materialize(docs.select(

@@ -123,7 +123,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the winner's share of the likelihood of an average word. Ties go to the first language in sorted
     order. A text that is null or has no letter, and any text under a model without languages, is ``und`` with
-    score 0. Null or repeated ids and repeated rows each keep their row, and other columns are ignored.
+    score 0. Every word of a very long text counts. Null or repeated ids and repeated rows each keep their row,
+    other columns are ignored, and no documents give no rows.
     """
     return docs.select("doc_id", _prediction(docs.sparkSession, model).alias("best")).select("doc_id", "best.*")
 

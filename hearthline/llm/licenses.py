@@ -78,8 +78,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     - ``licenses``: the distinct labels that stand, sorted;
     - ``score``: their highest priority as a share of ``MAX_PRIORITY``, or 0.
 
-    Null and empty texts have no words and no detections. Null or repeated ids and repeated rows each keep their
-    row, other columns are ignored, and no documents give no rows.
+    Null and empty texts have no words and no detections, and very long ones are scanned to their end. Null or
+    repeated ids and repeated rows each keep their row, other columns are ignored, and no documents give no rows.
     """
     scanner = _Scanner(standard_rules() if rules is None else rules)
     scan = map_column(docs.sparkSession, whole_text(), scanner.scan, _SCAN)

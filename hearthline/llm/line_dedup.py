@@ -49,7 +49,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars:
 
     The remaining lines are untouched. A null text stays null and has no lines; a text that loses all lines becomes
     empty. Null ids rank last, and a hash of the text orders equal ids. Rows that repeat both id and text are one
-    document and get equal results. Other columns are ignored, and no documents give no rows.
+    document and get equal results. Texts, lines and runs may have any length. Other columns are ignored, and no
+    documents give no rows.
     """
     return _cut(docs, find_repeated_runs(docs, min_lines, min_chars)).selectExpr(
         "row.doc_id", "text", "n_lines", "coalesce(n_lines - array_size(kept), 0) AS n_removed",

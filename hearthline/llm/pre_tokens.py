@@ -59,7 +59,8 @@ class PreTokenizer:
         self.lowers_case = has_steps(_LOWER_CASE_STEPS)
         added = sorted(settings["added_tokens"], key=lambda token: -len(token["content"]))
         options = ["single_word", "lstrip", "rstrip", *["normalized"] * self.lowers_case]
-        if not (self.lowers_case or has_steps(_STANDARD_STEPS)) or any(token[key] for token in added for key in options):
+        are_literal = not any(token[option] for token in added for option in options)
+        if not (are_literal and (self.lowers_case or has_steps(_STANDARD_STEPS))):
             raise UnsupportedTokenizer("only the standard and the lower-casing byte-level split work on batches")
         self.specials = {token["content"]: token["id"] for token in added}
         self._classes = _pattern_classes()

@@ -103,8 +103,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """``doc_id``, ``score`` (the probability that the whole text is good) and ``keep`` (it reaches ``threshold``).
 
-    Null and blank texts score 0. Null or repeated ids and repeated rows each keep their row, other columns are
-    ignored, and no documents give no rows. Scoring is one scan without a shuffle.
+    Null and blank texts score 0, and every token of a very long one counts. Null or repeated ids and repeated rows
+    each keep their row, other columns are ignored, and no documents give no rows. Scoring needs no shuffle.
     """
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 

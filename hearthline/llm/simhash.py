@@ -39,7 +39,8 @@ def near_duplicate_groups(
     """Group documents whose fingerprints are chained by steps of at most ``max_distance`` differing bits.
 
     Words are separated by ASCII white space, with A-Z in lower case. A fingerprint bit is set if it is set in the
-    XXH64 of over half the shingles. A text with fewer words is one shingle; a null or blank one has fingerprint 0.
+    XXH64 of over half the shingles, however many, so a tie leaves it clear. A text with fewer words is one shingle;
+    a null or blank one has fingerprint 0.
 
     Returns one row per input row: ``doc_id``, ``doc_key``, ``fingerprint`` (signed), ``component_id`` (the group's
     smallest id) and ``is_first`` (this is that document). Null ids rank last, a hash of the text breaks ties, and

@@ -42,7 +42,7 @@ def write_warc(
     least ``min_revisit_bytes``, only the page with the smallest id stores it, and the others are revisits of that
     one. Null ids rank last, and the address breaks ties. A null ``html`` is an empty payload, a null or empty
     ``url`` is ``about:blank``, and other columns are ignored. Repeated rows get the same record ids, which makes
-    them one capture.
+    them one capture. Payloads are never cut, and no pages give a folder without records.
     """
     spark = pages.sparkSession
     captures = _identify(pages)

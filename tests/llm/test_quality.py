@@ -49,7 +49,8 @@ def test_a_clean_corpus_is_not_split_into_good_and_bad(spark):
 
 def test_many_copies_of_one_text_do_not_dilute_the_scorer(spark, monkeypatch):
     monkeypatch.setattr(quality, "_SHARD_BYTES", 1_000)
-    good, junk = "The old mill by the river was shut in May, and we had to go on to the next town. " * 3, "$$$ ### " * 30
+    good = "The old mill by the river was shut in May, and we had to go on to the next town. " * 3
+    junk = "$$$ ### " * 30
     docs = documents(spark, [(0, good), *((number, junk) for number in range(1, 500))])
     scores = dict(score_quality(docs, train_quality_model(docs)).select("doc_id", "score").collect())
     assert scores[0] > 0.8 and scores[1] < 0.2
