@@ -18,8 +18,7 @@ def one_edit_links(labels: DataFrame) -> DataFrame:
     Such labels share a pattern: one of them with a wildcard in place of, or put before, a character. Each label
     is linked to the first label of its pattern only, which keeps the families and avoids listing all pairs.
     """
-    # One edit leaves one half of the shorter label intact. A label that shares no half has no link, which spares
-    # long remarks the quadratic work of spelling out their patterns.
+    # One edit leaves one half of the shorter label intact, so a label that shares no half needs no patterns.
     halves = labels.withColumn("base", F.expr("explode(array(length(label_key), length(label_key) - 1))")).select(
         "node",
         F.explode(F.array(
@@ -30,11 +29,7 @@ def one_edit_links(labels: DataFrame) -> DataFrame:
     shared_halves = halves.groupBy("half").count().where("count > 1")
     candidates = labels.join(halves.join(shared_halves, "half", "left_semi"), "node", "left_semi")
 
-    pattern = F.expr("concat(left(label_key, place DIV 2), '*', substring(label_key, place DIV 2 + place % 2 + 1))")
-    patterns = materialize(
-        candidates.withColumn("place", F.expr("explode(sequence(0, 2 * length(label_key)))"))
-        .select("node", _digest("source_name", pattern).alias("pattern"))
-    )
+    patterns = materialize(_patterns(candidates))
     firsts = (
         patterns.groupBy("pattern")
         .agg(F.min("node").alias("b"), F.count("*").alias("members"))
@@ -43,6 +38,26 @@ def one_edit_links(labels: DataFrame) -> DataFrame:
     return patterns.join(materialize(firsts), "pattern").selectExpr("node AS a", "b")
 
 
+def _patterns(labels: DataFrame) -> DataFrame:
+    """A digest of each pattern of each ``node``.
+
+    A pattern is cut into as many pieces as a piece is long. The text around a piece is digested once for all the
+    wildcards in it, so a long remark is not spelt out again for each of its characters.
+    """
+    around = F.expr("left(label_key, start)"), F.expr("substring(label_key, start + width - added + 1)")
+    pieces = (
+        labels.withColumn("added", F.expr("explode(array(0, 1))"))
+        .where("length(label_key) + added > 0")
+        .withColumn("width", F.expr("int(ceil(sqrt(length(label_key) + added)))"))
+        .withColumn("start", F.expr("explode(sequence(0, length(label_key) + added - 1, width))"))
+        .withColumn("piece", F.expr("substring(label_key, start + 1, width - added)"))
+        .select("node", "added", "piece", F.hex(_digest("source_name", *around)).alias("around"))
+    )
+    places = pieces.withColumn("place", F.expr("explode(sequence(0, length(piece) + added - 1))"))
+    wildcard = F.expr("concat(left(piece, place), '*', substring(piece, place - added + 2))")
+    return places.select("node", _digest("around", wildcard).alias("pattern"))
+
+
 def group_into_families(labels: DataFrame) -> DataFrame:
     """Add to counted labels the most frequent label of their family, and the family's size."""
     labels = materialize(labels.withColumn("node", _digest("source_name", "label_key")))

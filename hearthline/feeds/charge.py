@@ -168,7 +168,8 @@ class ChargeFeed(Feed):
         faults = layouts.withColumn("fault", F.expr(
             "explode(array(if(header_row IS NULL, 'no_header', NULL), if(has_snapshot, NULL, 'no_snapshot')))"
         ))
-        refused = faults.where("fault IS NOT NULL").join(run.data["workbooks"].select("file_id", "file_path"), "file_id")
+        paths = run.data["workbooks"].select("file_id", "file_path")
+        refused = faults.where("fault IS NOT NULL").join(paths, "file_id")
         entries = read_entries(run.book.cells, layouts).withColumn("day", F.col("report_date"))
         return Reading(layouts, entries, [finding(refused, F.col("fault"), F.col("file_path"))])
 
