@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -87,7 +88,9 @@ class MergeTable:
             ids[starts[row]:starts[row] + len(tokens)] = [token.id for token in tokens]
         return pa.LargeListArray.from_arrays(np.append(0, np.cumsum(counts)), ids[ids >= 0])
 
-    def _merge_side_by_side(self, symbols: np.ndarray, starts: np.ndarray, widths: np.ndarray):
+    def _merge_side_by_side(
+        self, symbols: np.ndarray, starts: np.ndarray, widths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield the numbers of the pre-tokens that end up equally long, and their ids as a matrix.
 
         Each step merges the best pair of every row, which narrows the matrix by one column. Pre-tokens join it when

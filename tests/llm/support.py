@@ -38,6 +38,8 @@ ODD_ROWS = [
     (908, "z" * 70_000),
     (-5, "A negative id."),
 ]
+# Beside the sample corpus, this group of copies is a third of all rows.
+HOT_ROWS = [(50_000 + copy, "\n".join(prose(random.Random(line), 12) for line in (1, 2, 3))) for copy in range(520)]
 
 
 def documents(spark, rows, partitions: int = 3) -> DataFrame:

@@ -5,11 +5,11 @@ import duckdb
 
 from hearthline.llm.exact_dedup import DigestIndex, deduplicate
 from hearthline.llm.queries import exact_duplicates
-from tests.llm.support import ODD_ROWS, documents, sample_rows, tally, write_corpus
+from tests.llm.support import HOT_ROWS, ODD_ROWS, documents, sample_rows, tally, write_corpus
 
 
 def test_the_result_equals_its_sql_definition(spark, tmp_path):
-    rows = [*sample_rows("documents", "doc_id", "text"), *ODD_ROWS]
+    rows = [*sample_rows("documents", "doc_id", "text"), *ODD_ROWS, *HOT_ROWS]
     rows += [(2000, "Été"), (2001, "éTé"), (2002, "été"), (None, "ÉTé"), (2**62 + 1, "big"), (2**62, "BIG")]
     folder = write_corpus(spark, tmp_path, rows)
     with duckdb.connect() as database:

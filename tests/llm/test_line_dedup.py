@@ -9,7 +9,7 @@ from hearthline.llm.line_dedup import remove_repeated_runs, without_repeated_run
 from hearthline.llm.queries import line_dedup
 from hearthline.llm.suffixes import previous_factors, suffix_array
 from hearthline.runtime import materialize
-from tests.llm.support import ODD_ROWS, documents, sample_rows, tally, write_corpus
+from tests.llm.support import HOT_ROWS, ODD_ROWS, documents, sample_rows, tally, write_corpus
 
 
 def shared_length(first, second) -> int:
@@ -66,6 +66,7 @@ def test_later_copies_of_long_enough_runs_go(spark, monkeypatch, min_lines, min_
 
 def test_the_sample_corpus_with_odd_rows(spark, tmp_path):
     rows = [*sample_rows("documents", "doc_id", "text"), *((doc_id and doc_id * 10, text) for doc_id, text in ODD_ROWS)]
+    rows += HOT_ROWS
     result = tally(line_dedup(spark, write_corpus(spark, tmp_path, rows)), "doc_id", "text", "n_lines", "n_removed")
     assert result == brute_force(rows, 1, 50)
     assert 0 < sum(row[3] for row in result) < sum(row[2] for row in result) / 2

@@ -15,8 +15,9 @@ from tests.llm.support import sample_rows, tally, with_clashes
 # Pages made up for the test, among them one that imitates a record and one whose address would break a header.
 ODD_PAGES = [
     (9001, None, None), (9000, "", ""), (9002, "http://a.example/x y\r\nWARC-Type: forged", "é🙂\x00"),
-    (9003, "http://b.example/", "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"), (9004, "http://b.example/", "é🙂\x00"),
-    (9004, "http://b.example/", "é🙂\x00"), (None, "http://c.example/", "é🙂\x00"), (9005, "big", "x" * (17 << 20)),
+    (9003, "http://b.example/", "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"),
+    (9004, "http://b.example/", "é🙂\x00"), (9004, "http://b.example/", "é🙂\x00"),
+    (None, "http://c.example/", "é🙂\x00"), (9005, "big", "x" * (17 << 20)),
 ]
 
 
