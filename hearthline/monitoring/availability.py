@@ -1,6 +1,6 @@
 """Freshness checks: does each target hold recent rows of the tables that should be filling?"""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,14 +104,16 @@ def digest_runs(results: DataFrame) -> DataFrame:
     ))
 
 
-def run_recent_checks(runs: DataFrame, stored: DataFrame) -> DataFrame:
+def run_recent_checks(
+    runs: DataFrame, stored: DataFrame, summarize: Callable[[DataFrame], DataFrame] = lambda results: results
+) -> DataFrame:
     """:func:`run_checks` for runs that span little of the stored history.
 
     Only the rows within the span of their windows are counted. Older ones are read just for the ``latest`` row of
-    a table that has none there.
+    a table that has none there, and only for the results that ``summarize`` keeps.
     """
     start, end = _window_span(runs, plant_settings().checks)
-    results = materialize(run_checks(runs, stored.where(F.col("date_time").between(start, end))))
+    results = materialize(summarize(run_checks(runs, stored.where(F.col("date_time").between(start, end)))))
     is_silent = F.expr("latest IS NULL AND status = 'MISSING'")
     tables = [row.table_name for row in results.where(is_silent).select("table_name").distinct().collect()]
     if not tables:

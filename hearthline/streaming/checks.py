@@ -25,17 +25,22 @@ def freshness_board_stream(
     board = warehouse.table(FRESHNESS_BOARD)
 
     def update(runs: DataFrame, batch_id: int) -> None:
-        tallies = run_recent_checks(runs.where("NOT is_manual"), data["stored_rows"]).groupBy(*WATCHED).agg(
-            F.max(F.struct(*_RUN_ORDER, "status", "latest")).alias("last"),
-            *(F.expr(f"count_if(status = '{status}') AS {name}") for status, name in _COUNTERS.items()),
-        )
-        counters = list(_COUNTERS.values())
-        accumulate(board, tallies.select(*WATCHED, "last.*", *counters), batch_id, counters, _RUN_ORDER)
+        tallies = run_recent_checks(runs.where("NOT is_manual"), data["stored_rows"], _tally)
+        accumulate(board, tallies, batch_id, list(_COUNTERS.values()), _RUN_ORDER)
 
     follow(data, "check_runs", warehouse, "freshness_board", pace, update)
     return board.read().select(*WATCHED, "checked_at", "status", "latest", *_COUNTERS.values())
 
 
+def _tally(results: DataFrame) -> DataFrame:
+    """Each watched table's last result, with the number of its results of each status."""
+    tallies = results.groupBy(*WATCHED).agg(
+        F.max(F.struct(*_RUN_ORDER, "status", "latest")).alias("last"),
+        *(F.expr(f"count_if(status = '{status}') AS {name}") for status, name in _COUNTERS.items()),
+    )
+    return tallies.select(*WATCHED, "last.*", *_COUNTERS.values())
+
+
 def furnace_state_stream(
     spark: SparkSession,
     data_dir: str,
