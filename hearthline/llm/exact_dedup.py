@@ -58,7 +58,18 @@ class DigestIndex:
         with scratch_scope(self._spark):
             # Stored first, or the optimizer joins a small index to the raw rows, with all copies of a text in one task.
             candidates = materialize(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
-            self.merge(candidates, "left_anti").write.insertInto(self._table)
+            self._append_unknown(candidates)
+
+    def absorb(self, other: "DigestIndex") -> None:
+        """Append the entries of another index whose digests are unknown here, as one sorted file per bucket.
+
+        Absorbed into a new index, one that has had many additions is compacted, or gets the buckets that its size
+        now needs. Nothing is shuffled if both have equally many.
+        """
+        self._append_unknown(other.entries())
+
+    def _append_unknown(self, entries: DataFrame) -> None:
+        self.merge(entries, "left_anti").write.insertInto(self._table)
 
 
 def deduplicate(docs: DataFrame, index: DigestIndex, commits: int = 1) -> DataFrame:

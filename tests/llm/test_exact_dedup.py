@@ -2,6 +2,8 @@ from collections import Counter
 from importlib.resources import files
 
 import duckdb
+import pyarrow.parquet as pq
+import pytest
 
 from hearthline.llm.exact_dedup import DigestIndex, deduplicate
 from hearthline.llm.queries import exact_duplicates
@@ -39,3 +41,16 @@ def test_only_the_new_digests_are_shuffled(spark, tmp_path, capsys):
         index.merge(new, "left_anti").explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("buckets", [3, 5])
+def test_absorbing_an_index_leaves_one_sorted_file_per_bucket(spark, tmp_path, buckets):
+    with DigestIndex(spark, f"{tmp_path}/old", 3) as old, DigestIndex(spark, f"{tmp_path}/new", buckets) as new:
+        for first in (0, 40):
+            old.add(spark.range(first, first + 60).selectExpr("id AS doc_id", "unhex(md5(string(id))) AS digest"))
+        new.absorb(old)
+        stored = [pq.read_table(path)["digest"].to_pylist() for path in tmp_path.glob("new/*.parquet")]
+        new.absorb(old)
+        assert tally(new.entries()) == tally(old.entries())
+    assert (len(stored), sum(map(len, stored))) == (buckets, 100)
+    assert all(digests == sorted(digests) for digests in stored)
