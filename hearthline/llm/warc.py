@@ -6,6 +6,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from hashlib import sha1
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hearthline.filesystem import hadoop_path, list_names
 from hearthline.llm.corpus import broadcast_if_small
-from hearthline.llm.workers import BATCH_BYTES, map_batches, map_column
+from hearthline.llm.workers import BATCH_BYTES, map_column, map_partitions, runs_of
 from hearthline.runtime import materialize
 
 UNREADABLE = "unreadable"
@@ -64,19 +65,24 @@ def write_warc(
                 raise OSError(f"cannot name the archive {folder}/{name}")
 
 
-def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """One row per record of the ``.warc`` and ``.warc.gz`` files below ``folder``. A task holds one packed file.
+def read_warc(spark: SparkSession, folder: str, payloads: bool = True, streamed: bool = False) -> DataFrame:
+    """One row per record of the ``.warc`` and ``.warc.gz`` files below ``folder``.
 
     ``head`` is the HTTP header, or the whole block of a metadata record, and ``payload`` the rest, as stored.
     ``payload_bytes`` and ``payload_digest`` are measured on it even if ``payloads`` is false and leaves it null.
     Where a file is damaged, the records before the damage are followed by one row of type ``unreadable``.
+
+    A task holds one packed file. For crawls in files of a gigabyte, ``streamed`` has Spark unpack ``.warc.gz`` files
+    as they are read, so that a task holds only a few records. The rows are the same, except that damage to the
+    compression itself is then Spark's to handle and by default fails the job.
     """
 
-    def parse(batch: pa.RecordBatch) -> Iterator[dict]:
-        for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-            rows, held = [], 0
-            for record_no, (headers, block) in enumerate(_split_records(content.as_py())):
-                rows.append((archive, record_no, *_describe(headers, block, payloads)))
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for archive, parts in runs_of(batches, "path"):
+            pieces = (piece.as_buffer() for part in parts for piece in part["content"])
+            path, rows, held = archive.as_py(), [], 0
+            for record_no, (headers, block) in enumerate(_split_records(io.BufferedReader(_Rejoined(pieces)))):
+                rows.append((path, record_no, *_describe(headers, block, payloads)))
                 held += len(block) + 1_024
                 if held >= BATCH_BYTES:
                     yield dict(zip(_RECORD_COLUMNS, map(pa.array, zip(*rows))))
@@ -84,9 +90,15 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
             if rows:
                 yield dict(zip(_RECORD_COLUMNS, map(pa.array, zip(*rows))))
 
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    def scan(source: str, pattern: str, **options: str) -> DataFrame:
+        return spark.read.load(folder, source, pathGlobFilter=pattern, recursiveFileLookup=True, **options)
+
+    files = scan("binaryFile", "*.warc" if streamed else "*.{warc,warc.gz}").select("_metadata.file_path", "content")
+    if streamed:
+        unpacked = scan("text", "*.warc.gz", lineSep=2 * _CRLF)
+        files = files.union(unpacked.select("_metadata.file_path", F.col("value").cast("binary")))
     schema = ", ".join(f"{name} {kind}" for name, kind in _RECORD_COLUMNS.items())
-    records = map_batches(files.load(folder).select("path", "content"), parse, schema)
+    records = map_partitions(files.toDF("path", "content"), parse, schema)
     typed = {"date": F.try_to_timestamp("date"), "payload_digest": _base32(F.col("sha1"))}
     return records.withColumns(typed).drop("sha1")
 
@@ -168,9 +180,27 @@ def _compress(captures: pa.ListArray) -> pa.Array:
     return pa.array(packed, pa.binary())
 
 
-def _split_records(content: bytes) -> Iterator[tuple[dict[str, list[str]], bytes]]:
+class _Rejoined(io.RawIOBase):
+    """A file that arrives whole, or cut at its blank lines, as one stream again."""
+
+    def __init__(self, pieces: Iterator[pa.Buffer]):
+        self._chunks = islice((chunk for piece in pieces for chunk in (_BLANK_LINE, piece)), 1, None)
+        self._rest = memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        while not self._rest and (chunk := next(self._chunks, None)) is not None:
+            self._rest = memoryview(chunk).cast("B") if len(chunk) else self._rest
+        size = min(len(target), len(self._rest))
+        target[:size], self._rest = self._rest[:size], self._rest[size:]
+        return size
+
+
+def _split_records(file: io.BufferedReader) -> Iterator[tuple[dict[str, list[str]], bytes]]:
     """Each record's header values by lower-case name, and its block."""
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(_GZIP_MAGIC) else io.BytesIO(content)
+    stream = gzip.open(file) if file.peek().startswith(_GZIP_MAGIC) else file
     try:
         for version in stream:
             if version.isspace():

@@ -3,10 +3,13 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import groupby, pairwise
 from pathlib import Path
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -64,20 +67,44 @@ def map_batches(
 
     Successive batches of a partition are first joined until they have ``min_bytes``.
     """
-    prepare_workers(frame.sparkSession)
-    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping]:
         for batch in batches:
             while batch.nbytes < min_bytes and (following := next(batches, None)) is not None:
                 batch = pa.concat_batches([batch, following])
-            for columns in kernel(batch):
-                yield pa.record_batch({name: columns[name] for name in arrow_schema.names}).cast(arrow_schema)
+            yield from kernel(batch)
+
+    return map_partitions(frame, apply, schema)
+
+
+def map_partitions(
+    frame: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Mapping]], schema: str
+) -> DataFrame:
+    """As :func:`map_batches`, for a ``kernel`` that draws the batches of a partition itself, one after the other."""
+    prepare_workers(frame.sparkSession)
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in kernel(batches):
+            yield pa.record_batch({name: columns[name] for name in arrow_schema.names}).cast(arrow_schema)
         _release_memory()
 
     return frame.mapInArrow(apply, schema)
 
 
+def runs_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.Scalar, Iterator[pa.RecordBatch]]]:
+    """Each run of successive rows that agree in a column without nulls: its value, and its rows batch by batch."""
+
+    def slices() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            fields = pa.table({column: batch[column]}).flatten().columns
+            differs = np.any([pc.not_equal(field[1:], field[:-1]).to_numpy() for field in fields], axis=0)
+            for start, end in pairwise([0, *np.flatnonzero(differs) + 1, len(batch)]):
+                yield batch.slice(start, end - start)
+
+    return groupby(slices(), lambda rows: rows[column][0])
+
+
 def struct_of(**fields) -> pa.StructArray:
     """Equally long Arrow or NumPy arrays as one array of structs."""
     return pa.record_batch(fields).to_struct_array()

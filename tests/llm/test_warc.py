@@ -1,4 +1,5 @@
 import gzip
+import random
 import re
 import zlib
 from base64 import b32encode
@@ -98,6 +99,21 @@ def test_links_are_followed_both_ways_and_across_files(spark, tmp_path):
     assert captures["<r5>"].original is None and captures["<q3>"].response is None
 
 
+def test_streamed_archives_give_the_same_records(spark, tmp_path):
+    # Archives made up for the test: random bytes thick with line ends, and a last record that is cut off.
+    rng = random.Random(3)
+    payloads = [bytes(rng.choices(b"\r\n\r\n\xff\x00a", k=rng.randrange(20_000))) for _ in range(300)]
+    members = [record("response", number, b"HTTP/1.1 200 OK\r\n\r\n" + body) for number, body in enumerate(payloads)]
+    (tmp_path / "a crawl.warc.gz").write_bytes(b"".join(gzip.compress(member, 1) for member in members))
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(record("request", "q") + record("request", "r", b"GET")[:-5]))
+    (tmp_path / "plain.warc").write_bytes(record("warcinfo", "info"))
+    streamed = read_warc(spark, str(tmp_path), streamed=True)
+    assert tally(streamed) == tally(read_warc(spark, str(tmp_path)))
+    assert tally(streamed, "record_type", "payload") == Counter([
+        *(("response", body) for body in payloads), ("request", b""), ("unreadable", b""), ("warcinfo", b""),
+    ])
+
+
 def test_no_pages_give_no_rows(spark, tmp_path):
     pages_of(spark, []).write.parquet(f"{tmp_path}/pages.parquet")
     assert not tally(warc_round_trip(spark, str(tmp_path)))
