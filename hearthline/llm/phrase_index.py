@@ -2,10 +2,14 @@
 
 The index is partitioned by document. Each batch of documents becomes a *segment* with its own posting lists, so
 building needs no shuffle, new documents are simply appended, and no list outgrows a segment however common its
-term. A search reads only the lists of the query terms and intersects them segment by segment, rarest term first.
+term. A search keeps only the lists of the query terms and intersects them segment by segment, rarest term first.
+
+A segment's rows are stored together, so it is searched by the task that reads it. Only a segment that the scan
+splits between tasks, at the edge of a Parquet row group, is brought together by a shuffle.
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from math import ceil
@@ -17,9 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.llm.corpus import DOCUMENT_KEY_TYPE, document_key, whole_text
+from hearthline.llm.corpus import DOCUMENT_KEY_TYPE, broadcast_if_small, document_key, whole_text
 from hearthline.llm.words import ranges, search_words
-from hearthline.llm.workers import map_batches, prepare_workers, struct_of
+from hearthline.llm.workers import map_batches, map_partitions, runs_of, struct_of
 from hearthline.runtime import materialize
 
 SEGMENT_BYTES = 8 << 20
@@ -28,13 +32,17 @@ _CANDIDATES_AT_ONCE = 1 << 20
 # A posting is its term's number in the upper half of an integer and its position in the lower.
 _TERM_SHIFT = 32
 
-# A segment has a row for each term, and one row without a term that lists its documents.
+# A segment has a row for each term between two rows with this one. The opening row lists its documents.
+_EDGE = ""
 _SCHEMA = f"""segment bigint, term string, positions array<int>,
     documents array<struct<doc_id: bigint, doc_key: {DOCUMENT_KEY_TYPE}, n_words: bigint>>"""
 
 
 class PositionalIndex:
-    """The index in the folder ``path``. Words are as in :func:`hearthline.llm.words.search_words`."""
+    """The index in the folder ``path``. Words are as in :func:`hearthline.llm.words.search_words`.
+
+    Its files may be copied but not rewritten, since the order of their rows matters.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
@@ -68,7 +76,6 @@ class PositionalIndex:
         the exclusive ``end``. Overlapping matches of one query and kind are one row. The queries are broadcast in
         blocks of about ``block_bytes``, so there may be any number.
         """
-        prepare_workers(self._spark)
         queries = materialize(queries.select("query_id", whole_text().alias("text")).distinct())
         size = queries.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
         blocks = ceil(size / block_bytes)
@@ -80,19 +87,31 @@ class PositionalIndex:
         phrases = _cut_phrases(queries.toArrow(), window)
         shared = self._spark.sparkContext.broadcast(phrases)
 
-        def search_segment(rows: pa.Table) -> pa.Table:
-            return _search_segment(rows, shared.value, slop)
+        def search_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            for segment, parts in runs_of(batches, "segment"):
+                rows = pa.Table.from_batches(parts)
+                if len(rows) > 1 and rows["term"][0].as_py() == rows["term"][-1].as_py() == _EDGE:
+                    yield _search_segment(rows, shared.value, slop)
+                else:
+                    # A row of nulls names a segment of which this task has only a part.
+                    yield defaultdict(lambda: pa.nulls(1), segment=pa.repeat(segment, 1))
+
+        def search_gathered(rows: pa.Table) -> pa.Table:
+            return pa.table(_search_segment(rows, shared.value, slop))
 
-        terms = self._spark.createDataFrame(pa.table({"term": ["", *phrases.terms.to_pylist()]}))
-        matches = self._rows().join(F.broadcast(terms), "term", "left_semi").groupBy("segment").applyInArrow(
-            search_segment,
+        schema = (
             "segment struct<addition: bigint, segment: bigint>, doc_no int, doc_id bigint, "
-            f"query_id {queries.schema['query_id'].dataType.simpleString()}, exact boolean, start bigint, end bigint",
+            f"query_id {queries.schema['query_id'].dataType.simpleString()}, exact boolean, start bigint, end bigint"
         )
-        entry = F.struct("segment", "doc_no").alias("entry")
-        found = materialize(matches.select(entry, "doc_id", "query_id", "exact", "start", "end"))
+        terms = self._spark.createDataFrame(pa.table({"term": [_EDGE, *phrases.terms.to_pylist()]}))
+        lists = self._rows().join(F.broadcast(terms), "term", "left_semi")
+        found = materialize(map_partitions(lists, search_in_place, schema))
+        matches, split = found.where("doc_no IS NOT NULL"), found.where("doc_no IS NULL").select("segment")
+        if not split.isEmpty():
+            scattered = lists.join(broadcast_if_small(materialize(split.distinct())), "segment", "left_semi")
+            matches = matches.union(materialize(scattered.groupBy("segment").applyInArrow(search_gathered, schema)))
         shared.destroy()
-        return found
+        return matches.selectExpr("struct(segment, doc_no) AS entry", "doc_id", "query_id", "exact", "start", "end")
 
     def _rows(self) -> DataFrame:
         stored = self._spark.read.schema(f"{_SCHEMA}, addition bigint").parquet(self._path)
@@ -103,10 +122,8 @@ def _invert(batch: pa.RecordBatch) -> Iterator[dict]:
     """The rows of one segment, which is known by its first row. Positions run on from one document to the next."""
     segment, words = batch["row_no"][0].as_py(), search_words(batch["text"])
     documents = struct_of(doc_id=batch["doc_id"], doc_key=batch["doc_key"], n_words=words.counts)
-    yield {
-        "segment": [segment], "term": [""], "positions": pa.nulls(1),
-        "documents": pa.ListArray.from_arrays([0, len(documents)], documents),
-    }
+    edge = {"segment": [segment], "term": [_EDGE], "positions": pa.nulls(1), "documents": pa.nulls(1)}
+    yield edge | {"documents": pa.ListArray.from_arrays([0, len(documents)], documents)}
     terms, codes = words.distinct()
     postings = np.sort(codes.astype(np.int64) << _TERM_SHIFT | np.arange(len(codes)))
     bounds = np.append(0, np.cumsum(np.bincount(codes))).astype(np.int32)
@@ -115,6 +132,7 @@ def _invert(batch: pa.RecordBatch) -> Iterator[dict]:
         "segment": np.full(len(terms), segment), "term": terms.take(order), "documents": pa.nulls(len(terms)),
         "positions": pa.ListArray.from_arrays(bounds, postings.astype(np.int32)).take(order),
     }
+    yield edge
 
 
 class _Phrases(NamedTuple):
@@ -140,7 +158,7 @@ def _cut_phrases(queries: pa.Table, window: int | None) -> _Phrases:
     return _Phrases(query_ids, terms, codes.astype(np.int64), query_no, first, length[query_no])
 
 
-def _search_segment(rows: pa.Table, phrases: _Phrases, slop: int) -> pa.Table:
+def _search_segment(rows: pa.Table, phrases: _Phrases, slop: int) -> dict:
     documents = rows["documents"].drop_null()[0].values
     bounds = np.append(0, np.cumsum(documents.field("n_words").to_numpy()))
     lists = pa.table({"code": pc.index_in(rows["term"], phrases.terms), "positions": rows["positions"]})
@@ -164,15 +182,15 @@ def _search_segment(rows: pa.Table, phrases: _Phrases, slop: int) -> pa.Table:
 
     group, start = np.divmod(starts, 1 << _TERM_SHIFT)
     doc_no = np.searchsorted(bounds, start, "right") - 1
-    return pa.table({
-        "segment": rows["segment"].take(np.zeros_like(doc_no)),
+    return {
+        "segment": pa.repeat(rows["segment"][0], len(doc_no)),
         "doc_no": doc_no.astype(np.int32),
         "doc_id": documents.field("doc_id").take(doc_no),
         "query_id": phrases.query_ids.take(group // 2),
         "exact": group % 2 == 1,
         "start": start - bounds[doc_no],
         "end": start - bounds[doc_no] + ends - starts,
-    })
+    }
 
 
 def _intersect(

@@ -2,10 +2,13 @@ import random
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import pytest
+
 from hearthline.llm.decontamination import drop_contaminated, find_contamination
 from hearthline.llm.phrase_index import PositionalIndex
 from hearthline.llm.queries import benchmark_contamination
 from tests.llm.support import ODD_ROWS, documents, prose, sample_rows, tally, with_clashes, words_of, write_corpus
+from tests.support import written_plans
 
 
 def benchmark_of(spark, items):
@@ -63,6 +66,24 @@ def test_proximity_search_over_two_additions_and_several_query_blocks(spark, tmp
     assert sorted(covered) == sorted(expected)
 
 
+@pytest.mark.parametrize("row_group_bytes", [2_000, 128 << 20])
+def test_only_segments_that_the_scan_splits_are_shuffled(spark, tmp_path, row_group_bytes):
+    rng, session = random.Random(4), spark.newSession()
+    for setting in ("parquet.block.size", "spark.sql.files.maxPartitionBytes"):
+        session.conf.set(setting, row_group_bytes)
+    long, short = ([(first + number, prose(rng, size)) for number in range(8)] for first, size in ((0, 500), (8, 5)))
+    index = PositionalIndex(session, str(tmp_path))
+    for rows in (long, short):
+        index.add(documents(session, rows, partitions=2))
+    endings = [(doc_id, " ".join(text.split()[-5:])) for doc_id, text in long + short]
+    with written_plans() as plans:
+        found = index.search(session.createDataFrame(endings, "query_id int, text string"))
+    assert tally(found, "doc_id", "query_id", "end") == Counter(
+        (doc_id, doc_id, len(text.split())) for doc_id, text in long + short
+    )
+    assert any("FlatMapGroupsInArrow" in plan for plan in plans) == (row_group_bytes == 2_000)
+
+
 def test_a_quote_with_inserted_words_is_reported_but_not_dropped(spark):
     item = prose(random.Random(3), 14).split()
     docs = documents(spark, [(1, " ".join(item)), (2, " ".join([*item[:7], "um", "er", *item[7:]])), (3, None)])
