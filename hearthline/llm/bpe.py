@@ -9,6 +9,7 @@ are: where two encodings share tokens at the same place, one may be continued wi
 """
 
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from hearthline.llm.corpus import document_key, whole_text
 from hearthline.llm.pre_tokens import PreTokenizer
 from hearthline.llm.vocabulary import MergeTable, UnsupportedTokenizer, load_tokenizer
-from hearthline.llm.workers import map_column
+from hearthline.llm.workers import map_column, struct_of
 
 LEAF_CHARS = 65_536
 _FIRST_WINDOW_CHARS = 64
@@ -67,14 +68,19 @@ def encode_texts(docs: DataFrame, definition: str, leaf_chars: int = LEAF_CHARS)
 
 
 def decode_tokens(encoded: DataFrame, definition: str) -> DataFrame:
-    """Add or replace ``decoded``, the text of ``token_ids`` with special tokens kept.
+    """Add or replace ``decoded``, the text of ``token_ids`` with special tokens kept, and ``packed_ids``, the ids
+    that were decoded as little-endian 32-bit integers, which is how training shards hold them.
 
-    Null and empty lists give an empty text; null ids and ids outside the vocabulary are skipped.
+    Null and empty lists give an empty text and no bytes; null ids and ids outside the vocabulary are skipped.
     """
     spark = encoded.sparkSession
     codec = spark.sparkContext.broadcast(load_codec(definition))
-    decoded = map_column(spark, F.col("token_ids"), lambda ids: codec.value.decode(ids), "string")
-    return encoded.withColumn("decoded", decoded)
+    both = map_column(
+        spark, F.col("token_ids"), lambda ids: codec.value.decode(ids), "struct<text: string, packed_ids: binary>"
+    )
+    return encoded.withColumn("decoded", both).withColumns({
+        "decoded": F.col("decoded.text"), "packed_ids": F.col("decoded.packed_ids"),
+    })
 
 
 def _leaves(text: Column, leaf_chars: int) -> Column:
@@ -156,15 +162,18 @@ class Codec:
         by_pre_token = pa.concat_arrays([specials, self._merges.apply(distinct)]).take(codes)
         return pa.LargeListArray.from_arrays(by_pre_token.offsets.take(bounds), by_pre_token.values)
 
-    def decode(self, id_lists: pa.ListArray) -> pa.Array:
+    def decode(self, id_lists: pa.ListArray) -> pa.StructArray:
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         bounds = np.append(0, np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy()))
         unknown = np.flatnonzero((ids < 0) | (ids >= len(self._tokens)))
         ids, bounds = np.delete(ids, unknown), bounds - np.searchsorted(unknown, bounds)
         tokens = pa.LargeListArray.from_arrays(bounds, self._tokens.take(ids))
         if self._decoder is None:
-            return pc.binary_join(tokens, " ")
-        return pa.array([self._decoder.decode(row.as_py()) for row in tokens], pa.string())
+            texts = pc.binary_join(tokens, " ")
+        else:
+            texts = pa.array([self._decoder.decode(row.as_py()) for row in tokens], pa.string())
+        packed = pa.array([ids[start:end].astype("<u4").tobytes() for start, end in pairwise(bounds)], pa.binary())
+        return struct_of(text=texts, packed_ids=packed)
 
 
 @lru_cache(maxsize=2)

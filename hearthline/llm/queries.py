@@ -1,8 +1,5 @@
 """Each corpus operator applied to the whole tables of a data folder, with a compact result per document or page."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +16,6 @@ from hearthline.llm.simhash import near_duplicate_groups
 from hearthline.llm.token_counts import count_tokens
 from hearthline.llm.vocabulary import read_definition
 from hearthline.llm.warc import read_warc, write_warc
-from hearthline.llm.workers import map_column
 from hearthline.runtime import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -85,16 +81,12 @@ def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     return decode_tokens(encode_texts(docs, definition), definition).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        map_column(docs.sparkSession, F.col("token_ids"), _digest_ids, "string").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 
 
-def _digest_ids(id_lists: pa.ListArray) -> pa.Array:
-    return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists], pa.string())
-
-
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language. A quarter of the ids is held out of training to measure accuracy on.
 
