@@ -5,8 +5,6 @@ last return their input's columns, whatever their names. Texts of any length are
 rows.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.llm.corpus import read_table
@@ -65,8 +63,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the table ``documents`` through all stages. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Take the table ``documents`` through all stages.
+
+    Each result is written as Parquet and read again. It is removed once the next one is stored, so the shared folder
+    never holds more than two versions of the corpus.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return materialize_result(spark, lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from tokenizers import Tokenizer
@@ -8,7 +9,7 @@ import corpus_pipeline
 from hearthline.llm.corpus import read_table
 from hearthline.llm.queries import WORD_TOKENIZER
 from hearthline.llm.vocabulary import read_definition
-from hearthline.runtime import materialize
+from hearthline.runtime import materialize, shared_folder
 from tests.llm.support import ODD_ROWS, prose, tally, write_corpus
 
 
@@ -37,9 +38,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert tally(docs, "doc_id", "text", "n_chars") == Counter((key, text, len(text)) for key, text in texts.items())
 
     library = Tokenizer.from_str(read_definition(WORD_TOKENIZER))
+    shared = Path(shared_folder(spark))
+    earlier_tables = set(shared.rglob("_SUCCESS"))
     assert tally(corpus_pipeline.run(spark, folder), "doc_id", "token_ids") == Counter(
         (doc_id, tuple(library.encode(text, add_special_tokens=False).ids)) for doc_id, text in texts.items()
     )
+    assert len(set(shared.rglob("_SUCCESS")) - earlier_tables) == 1
 
 
 @pytest.mark.parametrize(("stage_no", "lost_rows"), list(enumerate([5, 0, 4, 2, 0])))
