@@ -15,6 +15,10 @@ from hearthline.runtime import materialize, materialize_result
 MIN_LINES = 1
 # Shorter runs, such as "Yes." or a closing brace, recur by chance.
 MIN_CHARS = 50
+# Chance does not repeat so many words so often: such a line is boilerplate, however short.
+BOILERPLATE_WORDS = 3
+BOILERPLATE_COPIES = 5
+_WORD = r"(?U)[\p{L}\p{N}]\S*"
 _PADDING = " \t\r"
 
 
@@ -23,13 +27,15 @@ def find_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: i
 
     Lines end at ``\\n``, count from 0, and are compared without the spaces, tabs and carriage returns around them.
     A run is a later copy if the same lines also start earlier: in a document with a smaller id, or further up in
-    the same one. It is reported if it cannot be extended and has at least ``min_lines`` lines and ``min_chars``
-    characters. Runs may overlap. The first occurrence of a line is in none.
+    the same one. It is reported if it cannot be extended and has at least ``min_lines`` lines, and either
+    ``min_chars`` characters or a line of boilerplate: one of ``BOILERPLATE_WORDS`` or more words that the corpus has
+    at least ``BOILERPLATE_COPIES`` times. Words are set apart by white space and have a letter or digit. Runs may
+    overlap. The first occurrence of a line is in none.
     """
     is_long_enough = F.expr(f"end - start >= {min_lines} AND chars >= {min_chars}")
 
     def runs_by_document() -> DataFrame:
-        stretches = materialize(_stretches(docs).where(is_long_enough))
+        stretches = materialize(_stretches(docs, min_chars).where(is_long_enough))
         distinct = stretches.groupBy("symbols", "widths").agg(F.min(F.struct("doc_key", "start")).alias("origin"))
         originals = number_in_order(distinct.select("symbols", "widths", "origin.*"), "sequence", "doc_key", "start")
         whole_copies = stretches.join(originals, ["doc_key", "start"], "left_anti")
@@ -72,21 +78,36 @@ def without_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars
     return remaining.select(F.when(is_whole, F.col("row")).otherwise(row).alias("row")).select("row.*")
 
 
-def _stretches(docs: DataFrame) -> DataFrame:
-    """The unbroken stretches of lines that occur more than once, with the lines' ids as ``symbols``."""
+def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
+    """The unbroken stretches of lines that occur more than once, with the lines' ids as ``symbols``.
+
+    A short line of boilerplate counts as ``min_chars`` wide, which makes every run that holds it long enough.
+    """
     line = F.btrim(F.col("line"), F.lit(_PADDING))
+    is_short_phrase = (F.length(line) < min_chars) & (F.regexp_count(line, F.lit(_WORD)) >= BOILERPLATE_WORDS)
     lines = materialize(
         docs.select(document_key(docs).alias("doc_key"), "text")
         .select("doc_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select("doc_key", "line_no", F.unhex(F.md5(line)).alias("digest"), F.length(line).alias("width"))
+        .select(
+            "doc_key", "line_no", F.unhex(F.md5(line)).alias("digest"), F.length(line).alias("width"),
+            is_short_phrase.alias("is_short_phrase"),
+        )
+    )
+    # A row that is delivered again adds no copies.
+    boilerplate = (
+        lines.where("is_short_phrase").distinct()
+        .groupBy("digest").count().where(F.col("count") >= BOILERPLATE_COPIES)
+        .select("digest", F.lit(min_chars).alias("least_width"))
     )
     # With the ids stored, adaptive execution can split a very common line in the join below.
     line_ids = materialize(
         lines.groupBy("digest").count().where("count > 1")
-        .select("digest", F.monotonically_increasing_id().alias("symbol"))
+        .join(boilerplate, "digest", "left")
+        .select("digest", "least_width", F.monotonically_increasing_id().alias("symbol"))
     )
     return (
-        lines.join(line_ids, "digest").drop("digest").distinct()
+        lines.join(line_ids, "digest")
+        .select("doc_key", "line_no", "symbol", F.greatest("width", "least_width").alias("width")).distinct()
         .withColumn("stretch", F.expr("line_no - row_number() OVER (PARTITION BY doc_key ORDER BY line_no)"))
         .groupBy("doc_key", "stretch")
         .agg(F.expr("sort_array(collect_list(struct(line_no, symbol, width))) AS lines"), F.sum("width").alias("chars"))

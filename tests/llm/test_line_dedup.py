@@ -16,15 +16,22 @@ def shared_length(first, second) -> int:
     return len(os.path.commonprefix([first, second]))
 
 
+def boilerplate_lines(rows) -> set[str]:
+    copies = Counter(line.strip(" \t\r") for _, text in set(rows) for line in (text or "").split("\n"))
+    common = (line for line, count in copies.items() if count >= 5)
+    return {line for line in common if sum(any(map(str.isalnum, word)) for word in line.split()) >= 3}
+
+
 def brute_force(rows, min_lines, min_chars) -> Counter:
     """Compare each line's continuation with that of every earlier occurrence of the line."""
-    earlier, results = {}, {}
+    earlier, results, boilerplate = {}, {}, boilerplate_lines(rows)
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
         raw = [] if text is None else text.split("\n")
         lines, deleted = [line.strip(" \t\r") for line in raw], set()
         for at, line in enumerate(lines):
             length = max((shared_length(lines[at:], other) for other in earlier.get(line, [])), default=0)
-            if length >= min_lines and sum(map(len, lines[at:at + length])) >= min_chars:
+            run = lines[at:at + length]
+            if length >= min_lines and (sum(map(len, run)) >= min_chars or boilerplate.intersection(run)):
                 deleted.update(range(at, at + length))
             earlier.setdefault(line, []).append(lines[at:])
         kept = "\n".join(line for at, line in enumerate(raw) if at not in deleted)
@@ -64,6 +71,18 @@ def test_later_copies_of_long_enough_runs_go(spark, monkeypatch, min_lines, min_
     assert tally(result, "doc_id", "text", "n_lines", "n_removed") == brute_force(rows, min_lines, min_chars)
 
 
+def test_short_boilerplate_goes_and_chance_repeats_stay(spark):
+    # Lines made up for the test.
+    banner, footer, rare = "Sign up for our weekly letter.", "Zurück zur Übersicht", "So it was."
+    shared = [f"Yes.\n{banner}"] + [banner] * 29 + [footer] * 5 + [rare] * 4 + ["Yes.", "", "* * *"] * 30
+    rows = [(number, f"above {number}\n{line}\nbelow {number}") for number, line in enumerate(shared)]
+    rows += [rows[shared.index(rare)]] * 5
+    later_copies = {*range(1, 30), *range(31, 35)}
+    assert tally(without_repeated_runs(documents(spark, rows)), "doc_id", "text") == Counter(
+        (number, f"above {number}\nbelow {number}" if number in later_copies else text) for number, text in rows
+    )
+
+
 def test_the_sample_corpus_with_odd_rows(spark, tmp_path):
     rows = [*sample_rows("documents", "doc_id", "text"), *((doc_id and doc_id * 10, text) for doc_id, text in ODD_ROWS)]
     rows += HOT_ROWS
