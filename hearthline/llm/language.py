@@ -29,22 +29,42 @@ _COUNTS = "lang string, size int, feature string, count bigint"
 
 
 @dataclass(frozen=True)
-class FeatureTable:
-    """The log frequencies of the words, or of the n-grams of one size, as a sparse matrix."""
+class FeatureScores:
+    """The log frequencies of the features of one batch of texts, as a sparse matrix."""
 
-    size: int
-    features: pa.Array
+    n_features: int
     feature_no: np.ndarray
     language_no: np.ndarray
     log_frequency: np.ndarray
+    unseen_score: float
 
     def column(self, language_no: int) -> np.ndarray:
-        scores = np.full(len(self.features), self.log_frequency.min() - np.log(_UNSEEN_RARITY))
+        scores = np.full(self.n_features, self.unseen_score)
         own = self.language_no == language_no
         scores[self.feature_no[own]] = self.log_frequency[own]
         return scores
 
 
+@dataclass(frozen=True)
+class FeatureTable:
+    """The log frequencies of the words, or of the n-grams of one size, with one entry per feature and language."""
+
+    size: int
+    features: pa.ChunkedArray
+    language_no: np.ndarray
+    log_frequency: np.ndarray
+    unseen_score: float
+
+    def look_up(self, distinct: pa.Array) -> FeatureScores:
+        # Hashing the batch and scanning the table takes far less time and memory than the reverse.
+        found = pc.index_in(self.features, distinct.cast(self.features.type))
+        entries = pc.indices_nonzero(found.is_valid()).to_numpy()
+        return FeatureScores(
+            len(distinct), found.drop_null().to_numpy(), self.language_no[entries], self.log_frequency[entries],
+            self.unseen_score,
+        )
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The learned languages in sorted order, and their tables in the order in which a word tries them."""
@@ -69,24 +89,27 @@ class LanguageModel:
             score=decided / np.exp(means - means.max(axis=1, keepdims=True)).sum(axis=1),
         )
 
-    def _back_off(self, words: pa.Array) -> Iterator[tuple[FeatureTable, np.ndarray, np.ndarray, np.ndarray]]:
+    def _back_off(self, words: pa.Array) -> Iterator[tuple[FeatureScores, np.ndarray, np.ndarray, np.ndarray]]:
         """Per table, the known features of the words that no earlier table knew, and their shares of each word."""
         unseen = np.arange(len(words))
         for table in self.tables:
             features, owners = _features(words.take(unseen), table.size)
-            found = pc.index_in(features, table.features).fill_null(-1).to_numpy()
-            owners, found = owners[found >= 0], found[found >= 0]
+            coded = features.dictionary_encode()
+            scores, codes = table.look_up(coded.dictionary), coded.indices.to_numpy()
+            is_known = np.isin(codes, scores.feature_no)
+            owners, found = owners[is_known], codes[is_known]
             known = np.bincount(owners, minlength=len(unseen))
-            yield table, unseen[owners], found, 1 / known[owners]
+            yield scores, unseen[owners], found, 1 / known[owners]
             unseen = unseen[known == 0]
 
 
-def train_language_model(docs: DataFrame, longest_gram: int = 4, table_size: int = 200_000) -> LanguageModel:
+def train_language_model(docs: DataFrame, longest_gram: int = 4, table_size: int | None = None) -> LanguageModel:
     """Count the words and n-grams of all rows that have a ``lang``; only that and ``text`` are read.
 
-    The model keeps each language's commonest features, up to an equal share of ``table_size`` per table, so its
-    size is bounded whatever the corpus. Equally common features are kept or left together. Rarer words are scored
-    by their n-grams. Without any labelled letter the model has no languages.
+    The model keeps every feature, so it grows with the vocabulary, and must fit in memory here and in each worker.
+    Given a ``table_size``, it keeps only each language's commonest features, up to an equal share of that per
+    table. Equally common features are then kept or left together, and rarer words are scored by their n-grams.
+    Without any labelled letter the model has no languages.
     """
     sizes = [_WORD, *range(longest_gram, 0, -1)]
 
@@ -104,17 +127,9 @@ def train_language_model(docs: DataFrame, longest_gram: int = 4, table_size: int
         found = collect_settings(words.select("lang").distinct(), "languages", MAX_LANGUAGES)
         languages = sorted(row.lang for row in found)
         counts = words.unionByName(total(map_batches(words, count_grams, _COUNTS)))
-        kept = _commonest(counts, table_size // max(len(languages), 1)).toArrow()
-
-    tables = []
-    for size in sizes:
-        rows = kept.filter(pc.field("size") == size)
-        if len(rows):
-            coded = rows["feature"].combine_chunks().cast(pa.large_string()).dictionary_encode()
-            language_no = pc.index_in(rows["lang"], pa.array(languages)).to_numpy()
-            tables.append(FeatureTable(
-                size, coded.dictionary, coded.indices.to_numpy(), language_no, rows["log_frequency"].to_numpy()
-            ))
+        limit = None if table_size is None else table_size // max(len(languages), 1)
+        tables = list(_tables(_log_frequencies(counts, limit).toArrow(), sizes, languages))
+    pa.default_memory_pool().release_unused()
     return LanguageModel(languages, tables)
 
 
@@ -146,15 +161,26 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     )
 
 
-def _commonest(counts: DataFrame, limit: int) -> DataFrame:
-    """Log frequencies of at most ``limit`` features per language and size.
+def _tables(entries: pa.Table, sizes: list[int], languages: list[str]) -> Iterator[FeatureTable]:
+    for size in sizes:
+        rows = entries.filter(pc.equal(entries["size"], size))
+        if len(rows):
+            language_no = pc.index_in(rows["lang"], pa.array(languages)).cast(pa.int16()).to_numpy()
+            log_frequency = rows["log_frequency"].to_numpy()
+            unseen_score = log_frequency.min() - np.log(_UNSEEN_RARITY)
+            yield FeatureTable(size, rows["feature"], language_no, log_frequency, unseen_score)
+
+
+def _log_frequencies(counts: DataFrame, limit: int | None) -> DataFrame:
+    """Log frequencies of all features, or of at most the ``limit`` commonest per language and size.
 
     The cut is read from a histogram of the counts, so no task sorts a language's vocabulary.
     """
     commonest_first = Window.partitionBy("lang", "size").orderBy(F.desc("count"))
+    fits = F.lit(True) if limit is None else F.sum("features").over(commonest_first) <= limit
     cuts = (
         counts.groupBy("lang", "size", "count").agg(F.count("*").alias("features"))
-        .withColumn("fits", F.sum("features").over(commonest_first) <= limit)
+        .withColumn("fits", fits)
         .groupBy("lang", "size")
         .agg(F.expr("min(count) FILTER (WHERE fits) AS least"), F.expr("sum(count * features) AS total"))
     )
