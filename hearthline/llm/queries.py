@@ -103,9 +103,9 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Archive all pages in the new folder ``out_dir``, and describe each page by its capture as read back."""
     folder = out_dir or scratch_path(spark)
     write_warc(read_table(spark, data_dir, "pages"), folder)
-    return assemble_captures(read_warc(spark, folder, payloads=False)).select(
+    return assemble_captures(read_warc(spark, folder)).select(
         metadata_field(F.col("metadata"), "page-id").cast("bigint").alias("page_id"),
-        F.coalesce("original.payload_bytes", "response.payload_bytes").alias("payload_bytes"),
+        F.coalesce("original.payload_bytes", F.octet_length("response.payload")).alias("payload_bytes"),
         F.coalesce("original.payload_digest", "response.payload_digest").alias("payload_digest"),
         "response.record_type",
         metadata_field(F.col("original.metadata"), "page-id").cast("bigint").alias("refers_to"),

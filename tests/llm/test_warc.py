@@ -7,7 +7,7 @@ from collections import Counter
 from datetime import UTC, datetime
 from hashlib import sha1
 
-from hearthline.llm import corpus
+from hearthline.llm import corpus, queries
 from hearthline.llm.captures import assemble_captures
 from hearthline.llm.queries import warc_round_trip
 from hearthline.llm.warc import read_warc, write_warc
@@ -47,6 +47,23 @@ def test_pages_come_back_with_revisits_resolved(spark, tmp_path, monkeypatch):
     assert tally(warc_round_trip(spark, str(tmp_path)).drop("target_uri")) == expected
 
 
+def test_the_round_trip_carries_payloads_through_the_assembly(spark, tmp_path, monkeypatch, capsys):
+    assembled = []
+
+    def assemble(records):
+        assembled.append(assemble_captures(records))
+        return assembled[0]
+
+    monkeypatch.setattr(queries, "assemble_captures", assemble)
+    pages_of(spark, [(1, "http://a.example/", "<p>é</p>")]).write.parquet(f"{tmp_path}/pages.parquet")
+    result = warc_round_trip(spark, str(tmp_path))
+    assert tally(assembled[0], "response.payload") == Counter([("<p>é</p>".encode(),)])
+    assert tally(result, "page_id", "payload_bytes") == Counter([(1, 9)])
+    # Spark would not read or shuffle a column that the result does not use.
+    result.explain("formatted")
+    assert re.search(r"ReadSchema: .*\bpayload:binary", capsys.readouterr().out)
+
+
 def test_every_record_is_a_well_formed_gzip_member(spark, tmp_path):
     pages = pages_of(spark, [(number, "http://a.example/p?q#f", "<p>é</p>") for number in range(3)]).coalesce(1)
     write_warc(pages, f"{tmp_path}/out", datetime(2026, 1, 2, tzinfo=UTC), min_revisit_bytes=10, captures_per_file=2)
