@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from hearthline.runtime import is_small
 
 DOCUMENT_KEY_TYPE = "struct<rank: bigint, content: bigint>"
+# The language code for "undetermined".
+UNDETERMINED = "und"
 MAX_BROADCAST_BYTES = 8 << 20
 _LAST_RANK = 2**63 - 1
 

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from hearthline.llm.bpe import decode_tokens, encode_texts
 from hearthline.llm.captures import assemble_captures, metadata_field
+from hearthline.llm.collocations import best_collocations, build_phrase_graph, score_collocations
 from hearthline.llm.corpus import read_table
 from hearthline.llm.decontamination import find_contamination
 from hearthline.llm.exact_dedup import DigestIndex, deduplicate
 from hearthline.llm.language import identify_languages, train_language_model
 from hearthline.llm.licenses import scan_licenses
 from hearthline.llm.line_dedup import remove_repeated_runs
+from hearthline.llm.packing import cut_into_pieces, pack_pieces
+from hearthline.llm.periodic_runs import find_periodic_runs, most_repeated
 from hearthline.llm.quality import score_quality, train_quality_model
 from hearthline.llm.simhash import near_duplicate_groups
 from hearthline.llm.token_counts import count_tokens
@@ -21,6 +24,8 @@ from hearthline.runtime import scratch_path
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+END_OF_DOCUMENT_ID = 1
+PHRASES_PER_LANGUAGE = 2_000
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +131,32 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
     )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences, with a checksum of its token ids."""
+    definition = read_definition(WORD_TOKENIZER, tokenizer_dir)
+    pieces = cut_into_pieces(read_table(spark, data_dir, "documents"), definition, END_OF_DOCUMENT_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("packed_ids")).drop("packed_ids"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases of two or three words that most rarely occur apart."""
+    scored = score_collocations(build_phrase_graph(read_table(spark, data_dir, "documents")))
+    return best_collocations(scored, PHRASES_PER_LANGUAGE).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loops in each document: how many, the most repeated one, and digests of all and of the text without them."""
+    return describe_periodic_runs(read_table(spark, data_dir, "documents"))
+
+
+def describe_periodic_runs(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_runs``, the most repeated run, and the SHA-256 of the list of runs and of the collapsed text."""
+    lines = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    return find_periodic_runs(docs).withColumn("best", most_repeated(F.col("runs"))).selectExpr(
+        "doc_id", "bigint(size(runs)) AS n_runs", "best.start", "best.length", "best.period",
+        "1000 * best.length div best.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )

@@ -2,12 +2,14 @@
 
 import sys
 from functools import cache
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from xxhash import xxh64_intdigest
 
 # Character classes. Each is one bit, so that a word's classes can be combined.
 SPACE, SMALL, CAPITAL, MARK, DIGIT, STOP, PAUSE, SYMBOL = (1 << bit for bit in range(8))
@@ -22,6 +24,7 @@ _CLASS_PATTERNS = {
     STOP: r"\p{Sentence_Terminal}+",
 }
 _SEARCH_WORD_BYTES = bytes(code > 0x7F or chr(code).isalnum() for code in range(256))
+_SPARK_HASH_SEED = 42
 
 
 class Words(NamedTuple):
@@ -57,6 +60,12 @@ def search_words(texts: pa.Array) -> Words:
     return _runs(data, offsets, np.frombuffer(data.tobytes().translate(_SEARCH_WORD_BYTES), bool))
 
 
+def spaced_words(texts: pa.Array) -> Words:
+    """Runs of anything but ASCII white space, as they are written."""
+    data, offsets = text_bytes(texts)
+    return _runs(data, offsets, ~is_among(data, b" \t\n\v\f\r"))
+
+
 def letter_words(texts: pa.Array) -> Words:
     """Runs of Unicode letters, with the combining marks that follow them."""
     data, offsets = text_bytes(texts)
@@ -79,6 +88,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def is_among(data: np.ndarray, characters: bytes) -> np.ndarray:
+    """For each byte, whether it is one of some ASCII characters."""
+    return np.frombuffer(data.tobytes().translate(bytes(code in characters for code in range(256))), bool)
+
+
 def changes(kinds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each byte offset up to the end: whether a text starts or ends there, or the kind of byte changes."""
     is_cut = np.zeros(len(kinds) + 1, bool)
@@ -128,3 +142,24 @@ def all_characters() -> str:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of many ranges, end to end."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def number_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Number the distinct pairs of two non-negative 32-bit integers from 0, in the order of their first appearance."""
+    return pa.array(first.astype(np.int64) << 32 | second).dictionary_encode().indices.to_numpy()
+
+
+def first_places(numbers: np.ndarray) -> np.ndarray:
+    """Where each result of :func:`number_pairs` first appears."""
+    return np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    """The value of Spark's ``xxhash64`` for each string."""
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh64_intdigest, spellings, repeat(_SPARK_HASH_SEED)), np.uint64, len(words)).view(np.int64)
+
+
+def join_words(words: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The words between each two successive ``bounds`` as one string, with single spaces."""
+    return pc.binary_join(pa.LargeListArray.from_arrays(bounds, words), pa.scalar(" ", words.type))
