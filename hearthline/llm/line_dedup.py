@@ -5,6 +5,10 @@ stretches are indexed once. What remains to be sorted is therefore small next to
 document with millions of copies adds nothing to it.
 """
 
+from collections.abc import Sequence
+from math import ceil
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,27 +19,42 @@ from hearthline.runtime import materialize, materialize_result
 MIN_LINES = 1
 # Shorter runs, such as "Yes." or a closing brace, recur by chance.
 MIN_CHARS = 50
-# Chance does not repeat so many words so often: such a line is boilerplate, however short.
-BOILERPLATE_WORDS = 3
-BOILERPLATE_COPIES = 5
-_WORD = r"(?U)[\p{L}\p{N}]\S*"
+# In the scripts that are written without spaces, every two characters count as a word.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+_WORD = rf"(?U)[{_UNSPACED}]{{1,2}}|[\p{{L}}\p{{N}}][^\s{_UNSPACED}]*"
 _PADDING = " \t\r"
 
 
-def find_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+class Boilerplate(NamedTuple):
+    """A line of at least ``words`` words is boilerplate if at least ``docs`` documents and a ``share`` of all have it."""
+
+    words: int
+    docs: int
+    share: float
+
+
+# The fewer words a line has, the more often chance repeats it.
+BOILERPLATE = (Boilerplate(1, 50, 0.01), Boilerplate(2, 20, 0.001), Boilerplate(3, 5, 0.00001))
+
+
+def find_repeated_runs(
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    boilerplate: Sequence[Boilerplate] = BOILERPLATE,
+) -> DataFrame:
     """Per ``doc_key`` that has any, the sorted ``runs`` of lines (``start``, exclusive ``end``) that are later copies.
 
     Lines end at ``\\n``, count from 0, and are compared without the spaces, tabs and carriage returns around them.
     A run is a later copy if the same lines also start earlier: in a document with a smaller id, or further up in
     the same one. It is reported if it cannot be extended and has at least ``min_lines`` lines, and either
-    ``min_chars`` characters or a line of boilerplate: one of ``BOILERPLATE_WORDS`` or more words that the corpus has
-    at least ``BOILERPLATE_COPIES`` times. Words are set apart by white space and have a letter or digit. Runs may
-    overlap. The first occurrence of a line is in none.
+    ``min_chars`` characters or a line that meets one of the rules for ``boilerplate``. Words have a letter or digit,
+    so blank lines and mere punctuation never do. Runs may overlap. The first occurrence of a line is in none.
     """
     is_long_enough = F.expr(f"end - start >= {min_lines} AND chars >= {min_chars}")
 
     def runs_by_document() -> DataFrame:
-        stretches = materialize(_stretches(docs, min_chars).where(is_long_enough))
+        stretches = materialize(_stretches(docs, min_chars, boilerplate).where(is_long_enough))
         distinct = stretches.groupBy("symbols", "widths").agg(F.min(F.struct("doc_key", "start")).alias("origin"))
         originals = number_in_order(distinct.select("symbols", "widths", "origin.*"), "sequence", "doc_key", "start")
         whole_copies = stretches.join(originals, ["doc_key", "start"], "left_anti")
@@ -49,7 +68,12 @@ def find_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: i
     return materialize_result(docs.sparkSession, runs_by_document)
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+def remove_repeated_runs(
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    boilerplate: Sequence[Boilerplate] = BOILERPLATE,
+) -> DataFrame:
     """Every row's ``doc_id``, its ``text`` without the lines of :func:`find_repeated_runs`, ``n_lines`` before,
     ``n_removed`` and ``removed_runs``.
 
@@ -58,18 +82,23 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars:
     document and get equal results. Texts, lines and runs may have any length. Other columns are ignored, and no
     documents give no rows.
     """
-    return _cut(docs, find_repeated_runs(docs, min_lines, min_chars)).selectExpr(
+    return _cut(docs, find_repeated_runs(docs, min_lines, min_chars, boilerplate)).selectExpr(
         "row.doc_id", "text", "n_lines", "coalesce(n_lines - array_size(kept), 0) AS n_removed",
         "coalesce(runs, array()) AS removed_runs",
     )
 
 
-def without_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+def without_repeated_runs(
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    boilerplate: Sequence[Boilerplate] = BOILERPLATE,
+) -> DataFrame:
     """``docs`` with all its columns and the shortened texts of :func:`remove_repeated_runs`.
 
     Documents that are cut down to white space go. Where a text changes, so does ``n_chars``, if there is one.
     """
-    cut = _cut(docs, find_repeated_runs(docs, min_lines, min_chars))
+    cut = _cut(docs, find_repeated_runs(docs, min_lines, min_chars, boilerplate))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -78,25 +107,27 @@ def without_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars
     return remaining.select(F.when(is_whole, F.col("row")).otherwise(row).alias("row")).select("row.*")
 
 
-def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
+def _stretches(docs: DataFrame, min_chars: int, rules: Sequence[Boilerplate]) -> DataFrame:
     """The unbroken stretches of lines that occur more than once, with the lines' ids as ``symbols``.
 
     A short line of boilerplate counts as ``min_chars`` wide, which makes every run that holds it long enough.
     """
     line = F.btrim(F.col("line"), F.lit(_PADDING))
-    is_short_phrase = (F.length(line) < min_chars) & (F.regexp_count(line, F.lit(_WORD)) >= BOILERPLATE_WORDS)
+    words_if_short = F.when(F.length(line) < min_chars, F.regexp_count(line, F.lit(_WORD)))
     lines = materialize(
         docs.select(document_key(docs).alias("doc_key"), "text")
         .select("doc_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .select(
             "doc_key", "line_no", F.unhex(F.md5(line)).alias("digest"), F.length(line).alias("width"),
-            is_short_phrase.alias("is_short_phrase"),
+            words_if_short.alias("words"),
         )
     )
-    # A row that is delivered again adds no copies.
+    # A row that is delivered again is no further document.
+    n_docs = lines.where("line_no = 0").select("doc_key").distinct().count()
+    tests = [f"words >= {rule.words} AND count >= {max(rule.docs, ceil(rule.share * n_docs))}" for rule in rules]
     boilerplate = (
-        lines.where("is_short_phrase").distinct()
-        .groupBy("digest").count().where(F.col("count") >= BOILERPLATE_COPIES)
+        lines.where("words > 0").select("digest", "words", "doc_key").distinct()
+        .groupBy("digest", "words").count().where(" OR ".join(tests) or "false")
         .select("digest", F.lit(min_chars).alias("least_width"))
     )
     # With the ids stored, adaptive execution can split a very common line in the join below.

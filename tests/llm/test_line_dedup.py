@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from hearthline.llm import corpus
-from hearthline.llm.line_dedup import remove_repeated_runs, without_repeated_runs
+from hearthline.llm.line_dedup import Boilerplate, remove_repeated_runs, without_repeated_runs
 from hearthline.llm.queries import line_dedup
 from hearthline.llm.suffixes import previous_factors, suffix_array
 from hearthline.runtime import materialize
@@ -17,9 +17,13 @@ def shared_length(first, second) -> int:
 
 
 def boilerplate_lines(rows) -> set[str]:
-    copies = Counter(line.strip(" \t\r") for _, text in set(rows) for line in (text or "").split("\n"))
-    common = (line for line, count in copies.items() if count >= 5)
-    return {line for line in common if sum(any(map(str.isalnum, word)) for word in line.split()) >= 3}
+    texts = [text for _, text in set(rows) if text is not None]
+    frequencies = Counter(line for text in texts for line in {line.strip(" \t\r") for line in text.split("\n")})
+    needed = [len(texts) + 1, max(50, len(texts) / 100), max(20, len(texts) / 1_000), max(5, len(texts) / 100_000)]
+    return {
+        line for line, frequency in frequencies.items()
+        if frequency >= needed[min(sum(any(map(str.isalnum, word)) for word in line.split()), 3)]
+    }
 
 
 def brute_force(rows, min_lines, min_chars) -> Counter:
@@ -83,6 +87,19 @@ def test_short_boilerplate_goes_and_chance_repeats_stay(spark):
     )
 
 
+def test_common_lines_go_in_any_script_and_common_means_a_share_of_the_corpus(spark):
+    # Lines made up for the test.
+    shared = {"Privacy Policy": 25, "版权所有未经许可不得转载": 6, "สงวนลิขสิทธิ์": 6, "Advertisement": 60, "}": 60, "好的。": 40}
+    lines = list(Counter(shared).elements())
+    docs = documents(spark, [(number, f"above {number}\n{line}\nbelow {number}") for number, line in enumerate(lines)])
+
+    def removed(**options) -> Counter:
+        return Counter(lines[row.doc_id] for row in remove_repeated_runs(docs, **options).collect() if row.n_removed)
+
+    assert removed() == {line: copies - 1 for line, copies in list(shared.items())[:4]}
+    assert removed(boilerplate=[Boilerplate(words=2, docs=2, share=0.1)]) == {"Privacy Policy": 24}
+
+
 def test_the_sample_corpus_with_odd_rows(spark, tmp_path):
     rows = [*sample_rows("documents", "doc_id", "text"), *((doc_id and doc_id * 10, text) for doc_id, text in ODD_ROWS)]
     rows += HOT_ROWS
