@@ -75,14 +75,15 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit the label model to the votes on all documents, and the scorer to about ``training_docs`` distinct texts.
 
-    The sample is chosen by a hash of the text. It is fitted in shards of a few megabytes on the executors, whose
-    weights are averaged. Without any text, all weights are zero.
+    The sample is chosen by a hash of the text, so copies neither enlarge nor shrink it. It is fitted in shards of a
+    few megabytes on the executors, whose weights are averaged. Without any text, all weights are zero.
     """
     votes = cast_votes(labellers).alias("votes")
     with scratch_scope(docs.sparkSession):
-        voted = materialize(measure_texts(docs).where("n_tokens > 0").select(votes))
+        voted = materialize(measure_texts(docs).where("n_tokens > 0").select(votes, F.xxhash64("text").alias("hash")))
         labels = fit_label_model(voted, len(labellers))
-        chosen = F.pmod(F.xxhash64("text"), F.lit(max(voted.count(), 1))) < training_docs
+        n_texts = voted.select("hash").distinct().count()
+        chosen = F.pmod(F.xxhash64("text"), F.lit(max(n_texts, 1))) < training_docs
         sample = materialize(
             measure_texts(docs.where(chosen).select("text").distinct()).where("n_tokens > 0").select("text", votes)
             .select("text", labels.posterior(F.col("votes")).alias("target"))

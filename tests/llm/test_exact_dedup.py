@@ -1,4 +1,5 @@
 from collections import Counter
+from hashlib import sha256
 from importlib.resources import files
 
 import duckdb
@@ -7,17 +8,27 @@ import pytest
 
 from hearthline.llm.exact_dedup import DigestIndex, deduplicate
 from hearthline.llm.queries import exact_duplicates
-from tests.llm.support import HOT_ROWS, ODD_ROWS, documents, sample_rows, tally, write_corpus
+from tests.llm.support import HOT_ROWS, ODD_ROWS, ascii_lower, documents, sample_rows, tally, write_corpus
 
 
-def test_the_result_equals_its_sql_definition(spark, tmp_path):
+def brute_force(rows) -> Counter:
+    groups = {}
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0), reverse=True):
+        groups.setdefault(ascii_lower(text), []).append(doc_id)
+    return Counter(
+        (doc_id, ids[0], len(ids), place == 0, sha256(text.encode()).hexdigest())
+        for text, ids in groups.items() for place, doc_id in enumerate(ids)
+    )
+
+
+def test_the_result_equals_its_sql_definition_and_brute_force(spark, tmp_path):
     rows = [*sample_rows("documents", "doc_id", "text"), *ODD_ROWS, *HOT_ROWS]
     rows += [(2000, "Été"), (2001, "éTé"), (2002, "été"), (None, "ÉTé"), (2**62 + 1, "big"), (2**62, "BIG")]
     folder = write_corpus(spark, tmp_path, rows)
     with duckdb.connect() as database:
         database.read_parquet(f"{folder}/documents.parquet/*.parquet").create_view("documents")
         expected = database.sql(files("hearthline.llm").joinpath("sql/exact_duplicates.sql").read_text()).fetchall()
-    assert tally(exact_duplicates(spark, folder)) == Counter(expected)
+    assert tally(exact_duplicates(spark, folder)) == Counter(expected) == brute_force(rows)
 
 
 def test_a_reopened_index_remembers_and_a_repeated_batch_adds_nothing(spark, tmp_path):

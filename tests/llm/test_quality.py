@@ -56,6 +56,34 @@ def test_many_copies_of_one_text_do_not_dilute_the_scorer(spark, monkeypatch):
     assert scores[0] > 0.8 and scores[1] < 0.2
 
 
+def test_repeated_rows_do_not_shrink_the_sample(spark):
+    good = "The old mill by the river was shut in May, and we had to go on to the next town. " * 3
+    docs = documents(spark, [(0, good), (1, "$$$ ### " * 30)] * 2_000)
+    scored = score_quality(docs, train_quality_model(docs, training_docs=100))
+    assert tally(scored, "doc_id", "keep") == {(0, True): 2_000, (1, False): 2_000}
+
+
+def test_the_label_model_is_a_fixed_point_of_plain_expectation_maximisation(spark):
+    rows = np.random.default_rng(1).choice([-1, 0, 1, 1], (200, 3)).tolist() + [[-1, -1, -1]] * 40 + [[1, 1, 1]] * 90
+    model = fit_label_model(spark.createDataFrame(pa.table({"votes": rows})), 3)
+
+    def likelihood(votes, accuracies, right):
+        return np.prod([accuracy if vote == right else 1 - accuracy for vote, accuracy in zip(votes, accuracies) if vote])
+
+    def accuracies(weights, right):
+        cast = [[(weight, votes[at]) for weight, votes in zip(weights, rows) if votes[at]] for at in range(3)]
+        return [(sum(w for w, vote in own if vote == right) + 3) / (sum(w for w, _ in own) + 4) for own in cast]
+
+    odds = [
+        model.good_share * likelihood(votes, model.accuracy_on_good, 1)
+        / ((1 - model.good_share) * likelihood(votes, model.accuracy_on_bad, -1)) for votes in rows
+    ]
+    good = [ratio / (1 + ratio) for ratio in odds]
+    assert model.good_share == pytest.approx((sum(good) + 1) / (len(rows) + 2), abs=1e-6)
+    assert model.accuracy_on_good == pytest.approx(accuracies(good, 1), abs=1e-6)
+    assert model.accuracy_on_bad == pytest.approx(accuracies([1 - share for share in good], -1), abs=1e-6)
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, ODD_ROWS[:3], []], ids=["odd", "blank", "empty"])
 def test_every_row_gets_a_score(spark, tmp_path, rows):
     scores = list(tally(quality_scores(spark, write_corpus(spark, tmp_path, rows))).elements())
