@@ -76,7 +76,8 @@ def phrase_counts(graph: PhraseGraph) -> DataFrame:
         return both.groupBy(*_PHRASE).agg(F.lit(n_words).alias("n_words"), F.sum("count").alias("count"))
 
     node_words = graph.edge_words - 1
-    starts = graph.paths.selectExpr("lang", f"array_join(slice(words, 1, {node_words}), ' ') AS phrase", "weight AS count")
+    first_node = f"array_join(slice(words, 1, {node_words}), ' ')"
+    starts = graph.paths.selectExpr("lang", f"{first_node} AS phrase", "weight AS count")
     nodes = materialize(flow(starts, node_words).union(along_paths(node_words, margin=1)))
     levels = [along_paths(graph.edge_words, margin=0), nodes]
     for n_words in reversed(range(node_words)):

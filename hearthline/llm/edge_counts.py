@@ -54,7 +54,7 @@ def weigh_phrases(texts: DataFrame, gram_words: int, min_count: int) -> DataFram
 
     blocks = map_batches(texts, lambda batch: _deal(batch, gram_words, n_shards, hub_edges), _BLOCKS)
     weights = map_partitions(blocks.repartition("shard").sortWithinPartitions("shard"), count_shards, _WEIGHTS)
-    return weights.groupBy("lang", "phrase", "n_words").agg(F.sum("onward").alias("onward"), F.sum("ends").alias("ends"))
+    return weights.groupBy("lang", "phrase", "n_words").agg(*(F.sum(name).alias(name) for name in ("onward", "ends")))
 
 
 def _deal(batch: pa.RecordBatch, gram_words: int, n_shards: int, hub_edges: int) -> Iterator[dict]:

@@ -26,7 +26,7 @@ _PADDING = " \t\r"
 
 
 class Boilerplate(NamedTuple):
-    """A line of at least ``words`` words is boilerplate if at least ``docs`` documents and a ``share`` of all have it."""
+    """A line of ``words`` or more words is boilerplate once ``docs`` documents and a ``share`` of all have it."""
 
     words: int
     docs: int

@@ -64,8 +64,9 @@ class _Sequences:
 
     def fill(self, run: _Run, length: int, count: int, per_sequence: int = 1) -> tuple[_Run, _Run]:
         """Put pieces into the first ``count`` sequences of a run; returns those sequences and the others."""
-        self.placements.append(Placement(length, count * per_sequence, run.first, self.capacity - run.gap, per_sequence))
-        self.unplaced[length] -= count * per_sequence
+        pieces = count * per_sequence
+        self.placements.append(Placement(length, pieces, run.first, self.capacity - run.gap, per_sequence))
+        self.unplaced[length] -= pieces
         filled = _Run(run.gap - per_sequence * length, run.first, count)
         return filled, _Run(run.gap, run.first + count, run.count - count)
 

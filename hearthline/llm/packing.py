@@ -87,7 +87,7 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: ``n_tokens``, its ``packed_ids`` and, for attention masks, its ``pieces``."""
+    """One row per sequence of packed pieces: ``n_tokens``, ``packed_ids`` and, for attention masks, ``pieces``."""
     piece = F.struct("offset", F.struct("doc_id", "piece", "offset", "length").alias("piece"), "packed_ids")
     sequences = placed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("parts")

@@ -76,7 +76,8 @@ def _runs(words: Words, min_words: int, min_repeats: int) -> np.ndarray:
     for length, positions, steps in _basic_factors(codes, text_ends):
         starts, ends, periods = _progressions(length, positions, steps)
         # A run is proposed from each word of its first period. Only the first proposal cannot be extended leftwards.
-        is_duplicate = (starts > 0) & (text_ends[starts - 1] > starts) & (codes[starts - 1] == codes[starts - 1 + periods])
+        before = starts - 1
+        is_duplicate = (before >= 0) & (text_ends[before] > starts) & (codes[before] == codes[before + periods])
         starts, ends, periods = (values[~is_duplicate] for values in (starts, ends, periods))
         lengths = _extend(codes, ends, periods, text_ends[starts]) - starts
         found.append(np.stack([starts, lengths, periods])[:, lengths >= np.maximum(min_words, min_repeats * periods)])

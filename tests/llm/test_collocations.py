@@ -57,7 +57,9 @@ def test_the_sample_corpus_with_odd_rows_matches_direct_counts(spark, tmp_path):
     assert tally(phrase_collocations(spark, write_corpus(spark, tmp_path, rows))) == brute_force(rows)
 
 
-@pytest.mark.parametrize(("max_words", "hub_edges", "max_shard_bytes"), [(2, 256, 1 << 20), (3, 2, 1 << 20), (4, 3, 2_500)])
+@pytest.mark.parametrize(("max_words", "hub_edges", "max_shard_bytes"), [
+    (2, 256, 1 << 20), (3, 2, 1 << 20), (4, 3, 2_500),
+])
 def test_hubs_and_shards_counted_in_parts_change_nothing(spark, monkeypatch, max_words, hub_edges, max_shard_bytes):
     monkeypatch.setattr(edge_counts, "SHARD_BYTES", 1_500)
     monkeypatch.setattr(edge_counts, "HUB_EDGES", hub_edges)
@@ -76,7 +78,7 @@ def test_paths_end_where_flow_joins_leaves_starts_or_ends(spark):
     passage = "a b c d e f g h i j k l m n o p q r s t"
     texts = [passage] * 2 + ["c d x", "f g", "z " * 6]
     graph = build_phrase_graph(documents(spark, list(enumerate(texts))), min_count=2)
-    assert {("".join(words), weight) for _, words, weight in graph.paths.select("lang", "words", "weight").collect()} == {
+    assert {("".join(path.words), path.weight) for path in graph.paths.collect()} == {
         ("abcd", 2), ("cdefg", 2), ("fghijklmnopqrst", 2), ("zzz", 4),
     }
 

@@ -68,7 +68,7 @@ def test_the_label_model_is_a_fixed_point_of_plain_expectation_maximisation(spar
     model = fit_label_model(spark.createDataFrame(pa.table({"votes": rows})), 3)
 
     def likelihood(votes, accuracies, right):
-        return np.prod([accuracy if vote == right else 1 - accuracy for vote, accuracy in zip(votes, accuracies) if vote])
+        return np.prod([share if vote == right else 1 - share for vote, share in zip(votes, accuracies) if vote])
 
     def accuracies(weights, right):
         cast = [[(weight, votes[at]) for weight, votes in zip(weights, rows) if votes[at]] for at in range(3)]
