@@ -26,6 +26,7 @@ BATCH = ["batch_no", "site_id", "table_name"]
 ROW_KEY = ["site_id", "table_name", "row_key", "key_time"]
 # Only casts can move in time; every other row's key holds its time.
 IS_CAST = f"table_name = '{CASTS}'"
+CAST_KEY = f"CASE WHEN {IS_CAST} THEN struct(site_id, row_key) END"
 
 
 def with_key(rows: DataFrame) -> DataFrame:

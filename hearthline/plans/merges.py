@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from hearthline.functions.shifts import grid_violation
 from hearthline.functions.text import code_key, sorted_list
 from hearthline.operators.batches import (
-    BATCH, IS_CAST, LIVE_TARGET, MATERIAL_TABLES, ROW_KEY, classify_staged, delete_rows, delivered_once, fit_to_targets,
-    for_each_target, last_batch_rows, loadable_rows, net_changes, null_non_positive, replace_rows, target_columns,
-    target_rows, upsert_rows,
+    BATCH, CAST_KEY, IS_CAST, LIVE_TARGET, MATERIAL_TABLES, ROW_KEY, classify_staged, delete_rows, delivered_once,
+    fit_to_targets, for_each_target, last_batch_rows, loadable_rows, net_changes, null_non_positive, replace_rows,
+    target_columns, target_rows, upsert_rows,
 )
 from hearthline.operators.materials import check_codes, has_active_code
 from hearthline.operators.merge import union_all
@@ -23,17 +23,18 @@ from hearthline.sinks.tables import Table
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
 
-STORED = Table("stored_rows", ROW_KEY, "date_time", section="table_name", movable=IS_CAST)
+STORED = Table("stored_rows", ROW_KEY, "date_time", section="table_name", movable=IS_CAST, index=CAST_KEY)
 ROW = ["site_id", "table_name", "row_key", "date_time"]
 
 
-def _initial_rows(data: PlantData, target: str) -> DataFrame:
+def initial_rows(data: PlantData, target: str) -> DataFrame:
+    """What a target holds before its first merge."""
     return target_rows(data["stored_rows"], target).withColumn("stage_id", F.lit(None).cast("bigint"))
 
 
 def _current_rows(data: PlantData, warehouse: Warehouse, target: str) -> DataFrame:
     table = warehouse.target_table(target, STORED)
-    return table.read() if table.exists() else _initial_rows(data, target)
+    return table.read() if table.exists() else initial_rows(data, target)
 
 
 def _merge(
@@ -41,7 +42,7 @@ def _merge(
 ) -> DataFrame:
     """Store ``apply(rows, changes)`` as the target's new rows, and return them."""
     table = warehouse.target_table(target, STORED)
-    table.rewrite(changes, lambda rows: apply(rows, changes), _initial_rows(data, target))
+    table.rewrite(changes, lambda rows: apply(rows, changes), initial_rows(data, target))
     return table.read()
 
 

@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 GRAINS = ("month", "day")
 _PERIOD = "period"
 # The period of rows without a time. It sorts after all dates.
-_UNDATED = "undated"
+UNDATED = "undated"
 # A whole month is written by up to this many tasks, a smaller period by one, and either by more once it outgrows them.
 _WRITERS_PER_MONTH = 8
 
@@ -34,21 +34,25 @@ _WRITERS_PER_MONTH = 8
 class Table:
     """A table's name, the columns that identify a row, and the date or time by which rows are filed.
 
-    The values of the column ``section``, which must follow from the key, are filed apart within each period. If
-    the time is no key, a row may move in time; the SQL condition ``movable`` narrows down which rows can. A
-    ``grain`` overrides the warehouse's.
+    The values of the expression ``section``, which must follow from the key, are filed apart within each period,
+    or instead of periods if there is no time. If the time is no key, a row may move in time; the SQL condition
+    ``movable`` narrows down which rows can. A ``grain`` overrides the warehouse's. For ``index``, see
+    :mod:`hearthline.sinks.indexed`.
     """
 
     name: str
     keys: Sequence[str]
-    time: str
+    time: str | None
     section: str | None = None
     movable: str | None = None
     grain: str | None = None
+    index: str | None = None
 
 
 @dataclass(frozen=True)
-class _Version:
+class Version:
+    """One published state of a table, with the folder of each period."""
+
     number: int
     schema: StructType
     grain: str
@@ -69,7 +73,16 @@ class KeyedTable:
         self.grain = table.grain or grain
 
     def exists(self) -> bool:
-        return self._last_version() > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of the current version, or 0 without one."""
+        name = last_name(self.spark, f"{self.path}/versions", "[0-9]" * 8 + ".json")
+        return int(name.removesuffix(".json")) if name else 0
+
+    def periods(self) -> list[str]:
+        """The periods that hold rows, in order, each named by its first day."""
+        return sorted(self._current().folders)
 
     def read(self, if_absent: StructType | str | None = None) -> DataFrame:
         """The current rows. A table that was never written is empty if ``if_absent`` gives it a schema."""
@@ -86,14 +99,21 @@ class KeyedTable:
     def read_split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The current rows in two parts: from the last stored period before the given rows on, and any older ones."""
         current = self._current()
-        earliest = min(self._periods_touched(current, rows), default=_UNDATED)
+        earliest = min(self._periods_touched(current, rows), default=UNDATED)
         older = set(sorted(period for period in current.folders if period < earliest)[:-1])
         recent = self._scan_periods(current, current.folders.keys() - older)
         return recent, self._scan_periods(current, older) if older else None
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._publish(_Version(self._last_version() + 1, rows.schema, self.grain, {}), rows)
+    def changes_since(self, number: int) -> tuple[DataFrame, DataFrame]:
+        """What the periods that were written after a version held then, and what they hold now."""
+        current = self._current()
+        earlier = self._read_version(number) if number else replace(current, folders={})
+        periods = {period for period, _ in current.folders.items() ^ earlier.folders.items()}
+        return self._scan_periods(earlier, periods), self._scan_periods(current, periods)
+
+    def replace(self, rows: DataFrame, number: int | None = None) -> None:
+        """Make ``rows`` the whole content. A table that follows another takes that one's version ``number``."""
+        self._publish(Version(number or self.version() + 1, rows.schema, self.grain, {}), rows)
 
     def upsert(self, updates: DataFrame, version: Sequence[str] = (), deletes: DataFrame | None = None) -> None:
         """Remove the keys in ``deletes``, then merge one row per key as in :func:`merge.upsert`.
@@ -112,20 +132,25 @@ class KeyedTable:
         self.rewrite(updates if deletes is None else merge.union_all([updates, deletes]), apply)
 
     def rewrite(
-        self, touched: DataFrame, apply: Callable[[DataFrame], DataFrame], initial: DataFrame | None = None
+        self,
+        touched: DataFrame,
+        apply: Callable[[DataFrame], DataFrame],
+        initial: DataFrame | None = None,
+        number: int | None = None,
     ) -> None:
         """Replace the rows that :meth:`read_around` gives for ``touched`` by what ``apply`` makes of them.
 
-        ``initial`` stands for the content of a table that has not been written yet.
+        ``initial`` stands for the content of a table that has not been written yet. ``number`` is as in
+        :meth:`replace`, and is published even if nothing is touched.
         """
         if initial is not None and not self.exists():
-            self.replace(apply(initial))
+            self.replace(apply(initial), number)
             return
         current = self._current()
         periods = self._periods_touched(current, touched)
-        if periods:
+        if periods or number:
             untouched = {period: folder for period, folder in current.folders.items() if period not in periods}
-            successor = replace(current, number=current.number + 1, folders=untouched)
+            successor = replace(current, number=number or current.number + 1, folders=untouched)
             self._publish(successor, apply(self._scan_periods(current, periods)))
 
     def superseded_folders(self) -> list[str]:
@@ -137,47 +162,52 @@ class KeyedTable:
         data = f"{self.path}/data"
         return [f"{data}/{name}" for name in list_names(self.spark, data) if name not in in_use]
 
-    def _period(self, version: _Version) -> Column:
-        is_instant = version.schema[self.time].dataType.typeName() == "timestamp"
-        day = local_day(self.time) if is_instant else F.col(self.time).cast("date")
-        start = day if version.grain == "day" else F.trunc(day, "month")
-        period = F.coalesce(start.cast("string"), F.lit(_UNDATED))
+    def _period(self, version: Version) -> Column:
+        period = F.lit(UNDATED)
+        if self.time:
+            is_instant = version.schema[self.time].dataType.typeName() == "timestamp"
+            day = local_day(self.time) if is_instant else F.col(self.time).cast("date")
+            start = day if version.grain == "day" else F.trunc(day, "month")
+            period = F.coalesce(start.cast("string"), period)
         if not self.table.section:
             return period
-        return F.concat_ws("_", period, F.expr(f"left(regexp_replace(lower({self.table.section}), r'\\W', ''), 64)"))
+        section = F.expr(f"left(regexp_replace(lower(string({self.table.section})), r'\\W', ''), 64)")
+        return F.concat_ws("_", period, section)
 
-    def _periods_of(self, current: _Version, rows: DataFrame) -> set[str]:
+    def _periods_of(self, current: Version, rows: DataFrame) -> set[str]:
         return {row[0] for row in collect_settings(rows.select(self._period(current)).distinct(), "periods")}
 
-    def _periods_touched(self, current: _Version, rows: DataFrame) -> set[str]:
+    def _periods_touched(self, current: Version, rows: DataFrame) -> set[str]:
         periods = self._periods_of(current, rows)
-        if self.time in self.keys:
+        if not self.time or self.time in self.keys:
             return periods
-        # A row that moves in time also touches the period that it leaves, which lies in the same section.
+        return periods | self._periods_left(current, rows, periods)
+
+    def _periods_left(self, current: Version, rows: DataFrame, entered: set[str]) -> set[str]:
+        """A row that moves in time also touches the period that it leaves, which lies in the same section."""
         movers = rows.where(self.table.movable) if self.table.movable else rows
-        arrivals = self._periods_of(current, movers) if self.table.movable else periods
+        arrivals = self._periods_of(current, movers) if self.table.movable else entered
         sections = {period.partition("_")[2] for period in arrivals}
-        others = {period for period in current.folders if period.partition("_")[2] in sections} - periods
+        others = {period for period in current.folders if period.partition("_")[2] in sections} - entered
         if not others:
-            return periods
+            return set()
         left = self._scan_periods(current, others).join(movers.select(*self.keys).distinct(), self.keys, "left_semi")
-        return periods | self._periods_of(current, left)
-
-    def _last_version(self) -> int:
-        name = last_name(self.spark, f"{self.path}/versions", "[0-9]" * 8 + ".json")
-        return int(name.removesuffix(".json")) if name else 0
+        return self._periods_of(current, left)
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:08d}.json"
 
-    def _current(self) -> _Version:
-        number = self._last_version()
+    def _current(self) -> Version:
+        number = self.version()
         if not number:
             raise FileNotFoundError(f"no table at {self.path}")
+        return self._read_version(number)
+
+    def _read_version(self, number: int) -> Version:
         described = json.loads(read_text(self.spark, self._version_file(number)))
-        return _Version(number, StructType.fromJson(described["schema"]), described["grain"], described["folders"])
+        return Version(number, StructType.fromJson(described["schema"]), described["grain"], described["folders"])
 
-    def _scan_periods(self, current: _Version, periods: set[str]) -> DataFrame:
+    def _scan_periods(self, current: Version, periods: set[str]) -> DataFrame:
         return self._scan(current.schema, [folder for period, folder in current.folders.items() if period in periods])
 
     def _scan(self, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
@@ -186,7 +216,7 @@ class KeyedTable:
         # The limit tells the optimizer that there is nothing to join with.
         return rows if paths else rows.limit(0)
 
-    def _publish(self, version: _Version, rows: DataFrame) -> None:
+    def _publish(self, version: Version, rows: DataFrame) -> None:
         """Write the rows, and make them current together with the folders that ``version`` already lists."""
         folder = f"data/{uuid.uuid4().hex}"
         is_whole_month = version.grain == "month" and not self.table.section

@@ -5,6 +5,7 @@
     targets/<target>/<table>    the same keyed tables, once per target
     tables/<table>              keyed tables that jobs keep between runs, such as state
     runs/<run id>/<name>        what one run reported, quarantined and exported
+    change_lists/<job>          the versions from which a job has yet to list its changes
     audit/                      status reports of loads
     checkpoints/<stream>        progress of streams
 """
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.operators.batches import TARGETS
 from hearthline.runtime import new_folder, run_together
+from hearthline.sinks.indexed import IndexedTable
 from hearthline.sinks.tables import KeyedTable, Table
 
 log = logging.getLogger(__name__)
@@ -49,11 +51,11 @@ class Warehouse:
 
     def table(self, table: Table) -> KeyedTable:
         """A table that jobs keep for themselves between runs."""
-        return KeyedTable(self.spark, f"{self.root}/tables/{table.name}", table, self.grain)
+        return self._open("tables", table)
 
     def target_table(self, target: str, table: Table) -> KeyedTable:
         """One target's copy of a table."""
-        return KeyedTable(self.spark, f"{self.root}/targets/{target}/{table.name}", table, self.grain)
+        return self._open(f"targets/{target}", table)
 
     def run_path(self, name: str) -> str:
         """Where this run puts the output of that name."""
@@ -76,3 +78,7 @@ class Warehouse:
         No transaction spans targets: each succeeds or fails alone, and a ``PartialFailure`` names those that failed.
         """
         run_together(self.spark, {target: partial(write, target) for target in self.targets})
+
+    def _open(self, folder: str, table: Table) -> KeyedTable:
+        kind = IndexedTable if table.index else KeyedTable
+        return kind(self.spark, f"{self.root}/{folder}/{table.name}", table, self.grain)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.operators.batches import (
-    IS_CAST, ROW_KEY, classify_staged, delivered_once, live_rows, null_non_positive, replay_changes,
+    CAST_KEY, IS_CAST, ROW_KEY, classify_staged, delivered_once, live_rows, null_non_positive, replay_changes,
 )
 from hearthline.operators.merge import delete_keys
 from hearthline.operators.skew import hot_key_join
@@ -14,9 +14,9 @@ from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
 from hearthline.streaming.microbatch import Pace, follow
 
-MERGED_ROWS = Table("merged_rows", ROW_KEY, "date_time", section="table_name", movable=IS_CAST)
+MERGED_ROWS = Table("merged_rows", ROW_KEY, "date_time", section="table_name", movable=IS_CAST, index=CAST_KEY)
 # Holds all changes of a key, each filed under its own time.
-CHANGE_LOG = Table("change_log", ROW_KEY, "date_time", section="table_name", movable=IS_CAST)
+CHANGE_LOG = Table("change_log", ROW_KEY, "date_time", section="table_name", movable=IS_CAST, index=CAST_KEY)
 KEYLESS_CHANGES = Table("keyless_changes", ["stage_id"], "date_time", movable="false")
 
 
