@@ -13,7 +13,7 @@ from hearthline.operators.ordered import Series, rank_rows
 from hearthline.runtime import collect_settings, materialize, run_together, scratch_scope
 from hearthline.sinks.audit import MAX_ERROR_LENGTH, fold_events
 from hearthline.sinks.exports import EXPORT_DAY, export_by_day, read_export, unique_headers
-from hearthline.sinks.points import count_point_values, to_points
+from hearthline.sinks.points import value_counts, write_counted
 from hearthline.sinks.tables import Table
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
@@ -74,16 +74,31 @@ def report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+def _write_staged_points(data: PlantData, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    def write(points: DataFrame) -> DataFrame:
+        return warehouse.save(points.select("stage_id", "measurement", "point_time", "tags", "fields"), "points")
+
+    staged = delivered_once(data["staged_rows"].where("NOT is_delete"))
+    tags = {"site": F.col("site_id"), "key": F.col("row_key")}
+    return write_counted(staged, F.col("table_name"), to_instant("local_ts"), tags, write)
+
+
+def point_write_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store staged rows as points, and return what that very write delivered and skipped per measurement and field.
+
+    A write that fails raises its error, and leaves no totals.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    _, totals = _write_staged_points(PlantData(spark, data_dir), warehouse)
+    return warehouse.save(totals, "totals")
+
+
 def metric_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store staged rows as points tagged with site and key, count skipped values, and return the points by field."""
-    staged = delivered_once(PlantData(spark, data_dir)["staged_rows"].where("NOT is_delete"))
-    measurement, instant = F.col("table_name"), to_instant("local_ts")
-    points = to_points(staged, measurement, instant, {"site": F.col("site_id"), "key": F.col("row_key")})
-    written = Warehouse(spark, out_dir).save_all(
-        points=points.select("stage_id", "measurement", "point_time", "tags", "fields"),
-        value_counts=count_point_values(staged, measurement, instant),
-    )
-    return written["points"].selectExpr("*", "explode(fields) AS (field_name, amount)").selectExpr(
+    warehouse = Warehouse(spark, out_dir)
+    points, totals = _write_staged_points(PlantData(spark, data_dir), warehouse)
+    warehouse.save(value_counts(totals), "value_counts")
+    return points.selectExpr("*", "explode(fields) AS (field_name, amount)").selectExpr(
         "stage_id", "field_name", "measurement", "point_time",
         "tags['site'] AS site_tag",
         "tags['key'] AS key_tag",

@@ -1,8 +1,9 @@
 """Rows as tagged time-series points for a metrics store."""
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import to_instant
@@ -11,6 +12,10 @@ from hearthline.sinks.tables import KeyedTable, Table
 from hearthline.sinks.warehouse import Warehouse
 
 POINT_KEY = ("site_id", "point_time", "key_tag", "sample_tag")
+# The size of the sketch in which a write counts its combinations of measurement, field and outcome.
+MAX_OBSERVED = 20_000
+_OUTCOME = "struct<measurement: string, field_name: string, outcome: string>"
+_OF_VALUES, _OF_ROWS = ("written", "skipped", "untimed"), ("points", "rows_dropped")
 
 
 def to_points(rows: DataFrame, measurement: Column, instant: Column, tags: Mapping[str, Column]) -> DataFrame:
@@ -40,23 +45,81 @@ def measured(rows: DataFrame, time: str, measures: Sequence[str], *tags: str) ->
     )
 
 
-def points_table(warehouse: Warehouse, measurement: str) -> KeyedTable:
+def points_table(warehouse: Warehouse, measurement: str, found_by: Sequence[str] = ()) -> KeyedTable:
     """The stored points of a measurement: ``POINT_KEY``, ``measurement`` and the maps ``tags`` and ``fields``."""
-    return warehouse.table(Table(f"points/{measurement}", POINT_KEY, "point_time"))
+    index = f"struct({', '.join(found_by)})" if found_by else None
+    return warehouse.table(Table(f"points/{measurement}", POINT_KEY, "point_time", index=index))
 
 
-def write_points(warehouse: Warehouse, measurement: str, rows: DataFrame) -> None:
-    """Merge :func:`measured` rows into their measurement, and save how many values were written and skipped."""
-    rows, name, instant = materialize(rows), F.lit(measurement), F.col("point_time")
+def write_points(warehouse: Warehouse, measurement: str, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+    """Merge :func:`measured` rows into their measurement, and save how many values were written and skipped.
+
+    Stored points that agree with a row of ``replaced`` in all its columns are removed first, wherever they lie.
+    """
     tags = {"site": F.col("site_id"), "key": F.col("key_tag"), "sample": F.col("sample_tag")}
-    points_table(warehouse, measurement).upsert(to_points(rows, name, instant, tags).drop("payload"))
-    warehouse.save(count_point_values(rows, name, instant), f"point_counts/{measurement}")
+    points, totals = write_counted(rows, F.lit(measurement), F.col("point_time"), tags, materialize)
+    table, outdated = points_table(warehouse, measurement, () if replaced is None else replaced.columns), None
+    if replaced is not None and table.exists():
+        outdated = table.read_matching(replaced).join(replaced, replaced.columns, "left_semi")
+    table.upsert(points, deletes=outdated)
+    warehouse.save(value_counts(totals), f"point_counts/{measurement}")
+
+
+def write_counted(
+    rows: DataFrame,
+    measurement: Column,
+    instant: Column,
+    tags: Mapping[str, Column],
+    write: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, DataFrame]:
+    """Have ``write`` store the result of :func:`to_points` as it is; returns what it stored, and the totals.
+
+    Those have, per ``measurement`` and ``field_name``, the values ``written``, ``skipped`` as null and ``untimed``,
+    and the measurement's ``points`` and ``rows_dropped``. A measurement without fields has one row, with an empty name.
+
+    The totals are observed in the tasks that write, each of which Spark counts once however often it is tried. They
+    travel in a sketch of fixed size, which is exact until it is full. Only beyond half that are the rows read again.
+    """
+    of_values = F.transform("payload", lambda entry: F.struct(
+        measurement, entry["field_name"],
+        F.when(instant.isNull(), "untimed").when(entry["amount"].isNull(), "skipped").otherwise("written"),
+    )).cast(f"array<{_OUTCOME}>")
+    is_point = instant.isNotNull() & F.array_max("payload.amount").isNotNull()
+    of_row = F.struct(measurement, F.lit(None), F.when(is_point, "points").otherwise("rows_dropped")).cast(_OUTCOME)
+    outcomes = rows.select(F.struct("*").alias("row"), F.posexplode(F.array_prepend(of_values, of_row))).selectExpr(
+        "CASE WHEN pos = 0 THEN row END AS row", "to_json(col) AS item"
+    )
+    observation = Observation()
+    observed = outcomes.observe(
+        observation, F.count("*").alias("items"), F.approx_count_distinct("item").alias("kinds"),
+        F.expr(f"to_json(approx_top_k(item, {MAX_OBSERVED}, {MAX_OBSERVED})) AS counts"),
+    )
+    offered = observed.where("row IS NOT NULL").select("row.*")
+    written = write(to_points(offered, measurement, instant, tags).drop("payload"))
 
+    seen = observation.get
+    n_counted = sum(entry["count"] for entry in json.loads(seen["counts"]))
+    if 2 * seen["kinds"] < MAX_OBSERVED and n_counted == seen["items"]:
+        listed = F.from_json(F.lit(seen["counts"]), "array<struct<item: string, count: bigint>>")
+        return written, _totals(rows.sparkSession.range(0, 1, 1, 1).select(F.inline(listed)))
+    return written, _totals(outcomes.groupBy("item").count())
 
-def count_point_values(rows: DataFrame, measurement: Column, instant: Column) -> DataFrame:
-    """Per measurement and field, how many values :func:`to_points` writes and how many it skips."""
-    values = rows.select(measurement.alias("measurement"), instant.alias("point_time"), F.inline("payload"))
-    is_written = F.expr("point_time IS NOT NULL AND amount IS NOT NULL")
-    return values.groupBy("measurement", "field_name").agg(
-        F.count_if(is_written).alias("written"), F.count_if(~is_written).alias("skipped")
+
+def value_counts(totals: DataFrame) -> DataFrame:
+    """The totals of a write as the values ``written`` per field, and those ``skipped`` for either reason."""
+    return totals.where("written + skipped + untimed > 0").selectExpr(
+        "measurement", "field_name", "written", "skipped + untimed AS skipped"
+    )
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    outcomes = counts.select(F.from_json("item", _OUTCOME).alias("item"), "count").select("item.*", "count")
+    fields = outcomes.groupBy("measurement", "field_name").agg(
+        *(F.expr(f"sum(if(outcome = '{name}', count, 0)) AS {name}") for name in (*_OF_VALUES, *_OF_ROWS))
+    )
+    beside = fields.selectExpr(
+        "measurement", "field_name", *_OF_VALUES,
+        *(f"sum({name}) OVER (PARTITION BY measurement) AS {name}" for name in _OF_ROWS),
+        "count(field_name) OVER (PARTITION BY measurement) AS n_fields",
     )
+    return beside.where("field_name IS NOT NULL OR n_fields = 0").drop("n_fields").fillna("", ["field_name"])
