@@ -1,5 +1,7 @@
 """Jobs on the wide form of raw-material chemistry, with one row per shift and one column per material and property."""
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from hearthline.feeds import raw_materials
 from hearthline.feeds.runner import open_feeds
 from hearthline.operators.batches import CHEMISTRY_TABLES, live_rows
 from hearthline.operators.materials import check_codes
+from hearthline.operators.merge import union_all
 from hearthline.operators.ordered import keep_last
 from hearthline.operators.routing import category, material_tables, route_by_material, widen_by_material
 from hearthline.operators.sheets import SAVE_ORDER
@@ -15,8 +18,8 @@ from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
 
 SHIFT = ["site_id", "date_time"]
-# The width of a spreadsheet.
-MAX_REPORT_COLUMNS = 16_384
+# A report with more columns is laid out as several blocks of about this many.
+BLOCK_COLUMNS = 2_000
 
 
 def _tables(data: PlantData) -> dict[str, str]:
@@ -34,10 +37,11 @@ def rm_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return widen_by_material(shifts, SHIFT, {code: measures[table] for code, table in _tables(data).items()})
 
 
-def split_wide_report(wide: DataFrame, data: PlantData, warehouse: Warehouse) -> DataFrame:
-    """Route a report that arrives wide into one output per chemistry table, and report the inactive categories."""
-    tables = _tables(data)
-    routed = materialize(check_codes(route_by_material(wide, SHIFT, tables), data["materials"]))
+def split_wide_report(wide: DataFrame | Iterable[DataFrame], data: PlantData, warehouse: Warehouse) -> DataFrame:
+    """Route a wide report, or its blocks of columns, into one output per table, and report the inactive categories."""
+    tables, blocks = _tables(data), [wide] if isinstance(wide, DataFrame) else wide
+    routed = union_all([route_by_material(block, SHIFT, tables) for block in blocks])
+    routed = materialize(check_codes(routed, data["materials"]))
     active = routed.where("code_status = 'active'").drop("code_status")
     warehouse.save_all(
         inactive_categories=routed.where("code_status != 'active'").groupBy("material_code", "code_status").count(),
@@ -46,17 +50,19 @@ def split_wide_report(wide: DataFrame, data: PlantData, warehouse: Warehouse) ->
     return active
 
 
-def widen_stored_chemistry(data: PlantData) -> DataFrame:
-    """The live chemistry rows as a wide report, without the columns that no raw material's category starts."""
+def widen_stored_chemistry(data: PlantData) -> Iterator[DataFrame]:
+    """The live chemistry rows as the blocks of a wide report, without columns that no material's category starts."""
     fields = live_rows(data["stored_rows"], *CHEMISTRY_TABLES).select("*", F.inline("payload"))
     fields = fields.withColumn("header", F.expr("concat(replace(row_key, '_', ' '), ' ', field_name)"))
     prefixes = F.lit([f"{category(code)} " for code in _tables(data)]).cast("array<string>")
     claimed = fields.where(F.exists(prefixes, lambda prefix: F.startswith("header", prefix)))
     values = materialize(claimed.groupBy(*SHIFT, "header").agg(F.max_by("amount", "row_id").alias("amount")))
-    found = collect_settings(values.select("header").distinct(), "columns", MAX_REPORT_COLUMNS)
-    headers = sorted(row.header for row in found)
-    rows = values.groupBy(*SHIFT).agg(F.expr("map_from_entries(collect_list(struct(header, amount))) AS amounts"))
-    return rows.select(*SHIFT, *(F.col("amounts")[name] for name in headers)).toDF(*SHIFT, *headers)
+    n_blocks = values.select("header").distinct().count() // BLOCK_COLUMNS + 1
+    for block_no in range(n_blocks):
+        block = values.where(F.pmod(F.xxhash64("header"), F.lit(n_blocks)) == block_no)
+        headers = sorted(row.header for row in collect_settings(block.select("header").distinct(), "columns"))
+        rows = block.groupBy(*SHIFT).agg(F.expr("map_from_entries(collect_list(struct(header, amount))) AS amounts"))
+        yield rows.select(*SHIFT, *(F.col("amounts")[name] for name in headers)).toDF(*SHIFT, *headers)
 
 
 def route_wide_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
