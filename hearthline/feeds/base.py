@@ -1,5 +1,6 @@
 """What all feeds share. A feed *reads* each workbook alone, *resolves* the entries of all saves into one row per
-key, and *stores* those rows. Loads, the watcher, findings and metric points are built from these steps.
+key, and *stores* those rows. Loads, the watcher, findings and metric points are built from these steps. Jobs that
+see only some workbooks at a time *record* the entries in a ledger, and *restate* the keys that have new ones.
 """
 
 from abc import ABC, abstractmethod
@@ -18,9 +19,9 @@ from hearthline.operators.headers import in_header_rows
 from hearthline.operators.materials import check_codes
 from hearthline.operators.ordered import keep_last
 from hearthline.operators.sheets import SAVE_ORDER, SheetSet, expected_sheets
-from hearthline.runtime import run_together
+from hearthline.runtime import materialize, run_together
 from hearthline.sinks.exports import export_sorted
-from hearthline.sinks.points import measured
+from hearthline.sinks.points import measured, write_points
 from hearthline.sinks.tables import KeyedTable, Table
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
@@ -57,23 +58,13 @@ class Scope:
 
 @dataclass(frozen=True)
 class FeedRun:
-    """One run of one feed. ``book`` has all its picked sheets, and ``sheets`` those that can affect the scope.
-
-    An ``incremental`` run sees only some workbooks. It writes no export, and leaves alone any stored row that came
-    from a newer workbook than its own.
-    """
+    """One run of one feed. ``book`` has all its picked sheets, and ``sheets`` those that can affect the scope."""
 
     data: PlantData
     book: SheetSet
     sheets: DataFrame
     warehouse: Warehouse
     scope: Scope = Scope()
-    incremental: bool = False
-
-    @property
-    def version(self) -> Sequence[str]:
-        """The columns by which an update must not be older than the stored row."""
-        return SAVE_ORDER if self.incremental else ()
 
 
 @dataclass(frozen=True)
@@ -103,6 +94,8 @@ class Feed(ABC):
     blanks_non_positive = True
     # Whether a row's key decides its day. If so, entries of other days can be dropped before any are compared.
     key_fixes_day = True
+    # Whether a row from a newer workbook always beats one from an older.
+    newest_wins = True
     lookback_days = LOOKBACK_DAYS
     # The name of its metric points, if it has any.
     measurement: str | None = None
@@ -115,6 +108,16 @@ class Feed(ABC):
     def keys(self) -> list[str]:
         return list(self.tables[0].keys)
 
+    @property
+    def unit(self) -> list[str]:
+        """The columns in which entries agree if they have to be resolved together."""
+        return self.keys
+
+    @property
+    def ledger_index(self) -> str | None:
+        """How a ledger finds the entries of a unit, where they may lie on any days."""
+        return None if self.key_fixes_day else f"struct({', '.join(self.unit)})"
+
     def header_cells(self, specs: Sequence[Row]) -> Column:
         """Selects the cells among which the headers are to be found."""
         return in_header_rows(specs)
@@ -127,13 +130,21 @@ class Feed(ABC):
         """The sheets without those that provably cannot affect a range of days."""
         return sheets
 
+    def sheets_covering(self, zones: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+        """As :meth:`sheets_for`, but among indexed sheets, whose days are known."""
+        return zones.where(covers_days(first_day, last_day))
+
     @abstractmethod
     def read(self, run: FeedRun) -> Reading:
         """Parse the run's sheets."""
 
-    def recall(self, run: FeedRun, entries: DataFrame) -> DataFrame:
-        """Add to an incremental run's entries whatever earlier ones they must be resolved with."""
-        return entries
+    def record(self, run: FeedRun, reading: Reading) -> DataFrame:
+        """The entries that could ever give a row, whatever other tables say, with their keys and their ``day``."""
+        return reading.entries
+
+    def sheet_days(self, run: FeedRun, reading: Reading) -> DataFrame:
+        """Rows that name each ``day`` of each sheet, with a ``row_key`` if a key can move between days."""
+        return self.record(run, reading)
 
     def entry_order(self) -> Sequence[Column | str]:
         """How the entries for one key rank."""
@@ -148,6 +159,10 @@ class Feed(ABC):
         blanked = positive_only(self.measures if self.blanks_non_positive else ())
         return rows.withColumns({**blanked, "is_stored": F.lit(True)})
 
+    def resolve_recorded(self, run: FeedRun, entries: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows at the :meth:`affected_keys`, from entries that may belong to any earlier run."""
+        return self.resolve(run, entries)
+
     def resolve_days(self, run: FeedRun, entries: DataFrame, wanted: Column, by: Sequence[str] = ()) -> DataFrame:
         """Those rows of :meth:`resolve` whose day is ``wanted``."""
         return self.resolve(run, entries.where(wanted) if self.key_fixes_day else entries, by).where(wanted)
@@ -164,7 +179,11 @@ class Feed(ABC):
 
     def store(self, run: FeedRun, rows: DataFrame) -> None:
         """Merge resolved rows into every target. The rows should be materialized, as each target reads them."""
-        self.write_tables(run, lambda table, stored: stored.upsert(self.table_rows(table, rows), run.version))
+        self.write_tables(run, lambda table, stored: stored.upsert(self.table_rows(table, rows)))
+
+    def restate(self, run: FeedRun, rows: DataFrame, keys: DataFrame, version: Sequence[str] = ()) -> None:
+        """Make resolved rows all that every target holds at ``keys``, but for stored rows of a greater ``version``."""
+        self.write_tables(run, lambda table, stored: stored.upsert(self.table_rows(table, rows), version, keys))
 
     def write_tables(self, run: FeedRun, write: Callable[[Table, KeyedTable], object]) -> None:
         """Call ``write`` for each of the feed's tables in each target, side by side."""
@@ -187,6 +206,10 @@ class Feed(ABC):
         tags = [key for key in self.keys if key == "material_code"]
         return measured(newest, self.tables[0].time, self.measures, *tags)
 
+    def store_points(self, run: FeedRun, entries: DataFrame) -> None:
+        """Merge the :meth:`points` into the feed's measurement."""
+        write_points(run.warehouse, self.measurement, self.points(run, entries))
+
     def sheet_findings(self, run: FeedRun, reading: Reading) -> list[DataFrame]:
         """The reading's findings, each spec without a sheet, and each code of a found spec that the master refuses."""
         specs = run.data["sheet_specs"].where(F.col("feed") == self.name)
@@ -208,15 +231,25 @@ class Feed(ABC):
         """:meth:`row_findings` for every workbook, including those whose rows a newer one replaces."""
         return []
 
+    def rivals(self, ledger: KeyedTable, changed: DataFrame) -> DataFrame:
+        """The rows of a ledger that have to be resolved with its ``changed`` ones. Only their periods are opened."""
+        near = ledger.read_around(changed) if self.key_fixes_day else ledger.read_matching(changed)
+        return materialize(near.join(changed.select(*self.unit).distinct(), self.unit, "left_semi"))
+
     def affected_keys(self, history: DataFrame, changed: DataFrame) -> DataFrame:
-        """The keys whose stored row can depend on the ``changed`` rows of a ``history`` of runs."""
-        return changed.select(*self.keys).distinct()
+        """Rows with the keys whose stored row can depend on the ``changed`` ones, given their :meth:`rivals`."""
+        return history
 
     def replay(self, history: DataFrame, keys: DataFrame) -> DataFrame:
         """The rows left at ``keys`` once the resolved rows in ``history`` are written in the order of their part."""
         return keep_last(history.where("is_stored").join(keys, self.keys, "left_semi"), self.keys, [PART])
 
 
+def covers_days(first_day: Column, last_day: Column) -> Column:
+    """Whether the span of an indexed sheet overlaps an inclusive range."""
+    return F.col("first_day").isNotNull() & (F.col("first_day") <= last_day) & (F.col("last_day") >= first_day)
+
+
 def finding(rows: DataFrame, problem: Column | str, detail: Column | None = None, count: str = "1") -> DataFrame:
     """Describe each row as a finding: whatever it knows of its position, a problem, a detail and a count."""
     position = [

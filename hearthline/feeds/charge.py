@@ -46,12 +46,15 @@ def find_layouts(sheets: DataFrame) -> DataFrame:
     return locate_keys(labelled_headers(sheets, HEADER_ROWS, key, ["^DATETIME$", "HOPPER"]), _HEADERS)
 
 
+def _test_snapshots(reports: DataFrame, history: DataFrame) -> DataFrame:
+    first_days = history.groupBy("site_id").agg(local_day(F.min("date_time")).alias("first_snapshot_day"))
+    dated = salted_join(reports, first_days, ["site_id"], spread_by="file_id", how="left")
+    return dated.withColumn("has_snapshot", F.expr("(first_snapshot_day <= report_date) IS TRUE"))
+
+
 def screen_layouts(layouts: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``has_snapshot``, whether the site has one before the report's day ends, and any ``refusal``."""
-    first_days = history.groupBy("site_id").agg(local_day(F.min("date_time")).alias("first_snapshot_day"))
-    dated = salted_join(layouts, first_days, ["site_id"], spread_by="file_id", how="left")
-    screened = dated.withColumn("has_snapshot", F.expr("(first_snapshot_day <= report_date) IS TRUE"))
-    return screened.withColumn("refusal", F.expr("""CASE
+    return _test_snapshots(layouts, history).withColumn("refusal", F.expr("""CASE
         WHEN header_row IS NULL THEN 'no_header'
         WHEN report_date IS NULL THEN 'no_report_date'
         WHEN NOT has_snapshot THEN 'no_snapshot'
@@ -67,7 +70,7 @@ def read_entries(cells: DataFrame, layouts: DataFrame) -> DataFrame:
         carry=["report_date"],
     )
     return rows.where("CAST(moment AS date) = report_date").select(
-        "site_id", "report_date", *SAVE_ORDER, "spec_id",
+        "site_id", "report_date", *SAVE_ORDER, "spec_id", "sheet_idx",
         to_instant("moment").alias("date_time"),
         F.expr("CASE WHEN charge_no > 0 AND charge_no % 1 = 0 THEN try_cast(charge_no AS bigint) END AS charge_no"),
         F.col("row_no").alias("source_row_number"),
@@ -131,18 +134,22 @@ def sum_tonnages(weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def describe_loads(run: FeedRun, layouts: DataFrame, charges: DataFrame) -> DataFrame:
-    """One outcome per workbook of the run's days, with its charges, their tonnes, and the ``error`` that refused it."""
+    """One outcome per workbook of the run's days, with its charges, their tonnes, and the ``error`` that refused it.
+
+    An earlier workbook whose charges the run restates has an outcome too.
+    """
     workbooks = run.data["workbooks"].where((F.col("source_name") == SOURCE) & run.scope.covers("report_date"))
-    totals = charges.groupBy("file_id").agg(
+    totals = charges.groupBy("site_id", "file_id").agg(
         F.count("*").alias("row_count"),
         F.expr("count_if(unknown_hoppers != 0) AS error_count"),
         F.sum(row_total(TONNAGES)).alias("total_mt"),
     )
     screened = as_received(workbooks).join(layouts.select("file_id", "spec_id", "refusal"), "file_id", "left")
-    return screened.join(totals, "file_id", "left").fillna(0, ["row_count", "error_count", "total_mt"]).selectExpr(
-        "site_id", "file_id", "report_date", "file_path", "file_sha256", "row_count", "error_count", "total_mt",
+    judged = screened.selectExpr(
+        "site_id", "file_id", "report_date", "file_path", "file_sha256",
         "CASE WHEN NOT is_readable THEN 'unreadable' WHEN spec_id IS NULL THEN 'no_header' ELSE refusal END AS error",
     )
+    return judged.join(totals, ["site_id", "file_id"], "full").fillna(0, ["row_count", "error_count", "total_mt"])
 
 
 class ChargeFeed(Feed):
@@ -151,7 +158,7 @@ class ChargeFeed(Feed):
     name = "charge"
     payloads = {CHARGES: PAYLOAD}
     measures = TONNAGES
-    lineage = (*SAVE_ORDER, "import_batch_id")
+    lineage = (*SAVE_ORDER, "snapshot_id", "import_batch_id")
     code_statuses = ()
     # The log is one file per day, so a change to it can only concern that day.
     lookback_days = 0
@@ -173,8 +180,19 @@ class ChargeFeed(Feed):
         entries = read_entries(run.book.cells, layouts).withColumn("day", F.col("report_date"))
         return Reading(layouts, entries, [finding(refused, F.col("fault"), F.col("file_path"))])
 
+    def record(self, run: FeedRun, reading: Reading) -> DataFrame:
+        """Logs that lack only a snapshot are recorded too, since one may still come."""
+        layouts = reading.layouts.withColumn("refusal", F.expr("nullif(refusal, 'no_snapshot')"))
+        return read_entries(run.book.cells, layouts).withColumn("day", F.col("report_date"))
+
     def resolve(self, run: FeedRun, entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         reports = run.data.workbooks_of(self.name).where(run.scope.covers("report_date"))
+        return self._weigh(run, entries, reports, by)
+
+    def resolve_recorded(self, run: FeedRun, entries: DataFrame, keys: DataFrame) -> DataFrame:
+        return self._weigh(run, _test_snapshots(entries, run.data["hopper_history"]).where("has_snapshot"), entries)
+
+    def _weigh(self, run: FeedRun, entries: DataFrame, reports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         charges = latest_charges(entries, reports, run.data["hopper_history"], by)
         return sum_tonnages(hopper_weights(charges, by), by).withColumns({
             "day": F.col("report_date"),

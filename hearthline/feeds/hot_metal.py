@@ -20,7 +20,7 @@ from hearthline.runtime import materialize
 from hearthline.sinks.points import measured
 from hearthline.sinks.tables import Table
 
-CASTS = Table("hot_metal_slag_analysis", ("site_id", "cast_no"), "date_time")
+CASTS = Table("hot_metal_slag_analysis", ("site_id", "cast_no"), "date_time", index="struct(site_id, cast_no)")
 MEASURES = (
     "hmt_gt_1480c",
     *(f"chem_pct_{element}" for element in ("c", "mn", "si", "s", "p", "ti", "cr", "fe")),
@@ -101,6 +101,14 @@ class HotMetalFeed(Feed):
         dated = salted_join(sheets, firsts, ["site_id"], spread_by="file_id")
         return dated.where("fetched_at >= first_save").drop("first_save")
 
+    def sheets_covering(self, zones: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+        """Those with casts in the range, and the later ones whose cast numbers show that they might move one out."""
+        reach = super().sheets_covering(zones, first_day, last_day).groupBy("site_id").agg(
+            F.min("fetched_at").alias("since"), F.min("first_key").alias("low"), F.max("last_key").alias("high")
+        )
+        compared = salted_join(zones, reach, ["site_id"], spread_by="file_id")
+        return compared.where("fetched_at >= since AND first_key <= high AND last_key >= low").select(zones.columns)
+
     def read(self, run: FeedRun) -> Reading:
         layouts = materialize(find_layouts(run.sheets, run.data["field_rules"]))
         entries = read_entries(run.book.cells, layouts)
@@ -112,6 +120,12 @@ class HotMetalFeed(Feed):
             finding(repeated, "repeated_cast", F.col("cast_no")),
         ])
 
+    def record(self, run: FeedRun, reading: Reading) -> DataFrame:
+        return reading.entries.where("cast_no IS NOT NULL")
+
+    def sheet_days(self, run: FeedRun, reading: Reading) -> DataFrame:
+        return self.record(run, reading).withColumnRenamed("cast_no", "row_key")
+
     def entry_order(self) -> list[str]:
         return ENTRY_ORDER
 

@@ -111,6 +111,9 @@ class RawMaterialFeed(Feed):
         shifts = average_shifts(samples.where("verdict = 'kept'"), run.data["sheet_specs"])
         return Reading(layouts, shifts, [finding(samples.where("verdict != 'kept'"), F.col("verdict"))])
 
+    def record(self, run: FeedRun, reading: Reading) -> DataFrame:
+        return reading.entries.where("material_code != ''")
+
     def table_rows(self, table: Table, rows: DataFrame) -> DataFrame:
         return super().table_rows(table, rows.where(F.col("table_name") == table.name))
 

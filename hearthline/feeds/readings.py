@@ -1,13 +1,46 @@
 """Shortcuts from the input tables to each feed's parsed rows, for jobs that look at them without loading them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hearthline.feeds import charge, hot_metal, sinter
+from hearthline.feeds import charge, fines, hot_metal, sinter
 from hearthline.feeds.runner import open_feeds
+from hearthline.functions.cells import cell_text, is_filled
 from hearthline.functions.numbers import positive_only
+from hearthline.operators.headers import column_names, fixed_headers, widened_last_col
+from hearthline.operators.records import body_cells, cut_at_gap
+from hearthline.operators.sheets import TABLE, SheetSet
 from hearthline.runtime import materialize
 from hearthline.sources.tables import PlantData
 
+# The feeds whose tables lie under a fixed row of free-form headers.
+LABORATORY_FEEDS = ("rm", "sinter", "dust_chemical", "fines")
+
+
+def typed_records(book: SheetSet) -> DataFrame:
+    """One row per data row of laboratory tables, with its ``cells`` as they were typed, under their own headers."""
+    is_fines = F.col("feed") == "fines"
+    layouts = materialize(fixed_headers(book.sheets).withColumns({
+        "last_col": F.when(is_fines, widened_last_col(fines.EXTRA_COLUMNS)).otherwise(F.col("last_col")),
+        "column_names": column_names(),
+    }).drop("top_cells", "header"))
+    cell = F.struct(
+        "col_no",
+        F.expr("coalesce(try_element_at(column_names, col_no), concat('UNNAMED_', col_no)) AS column_name"),
+        "kind",
+        cell_text().alias("cell_text"),
+    )
+    body = body_cells(book.cells, layouts).where(is_filled()).withColumn("cell", cell)
+    rows = body.groupBy(*TABLE, "site_id", "feed", "row_no").agg(F.collect_list("cell").alias("cells"))
+    return cut_at_gap(rows, F.when(is_fines, fines.ENDING_BLANK_ROWS))
+
+
+def by_cell(records: DataFrame) -> DataFrame:
+    """One row per cell of :func:`typed_records`."""
+    return records.select("*", F.inline("cells")).select(
+        "file_id", "spec_id", "row_no", "col_no", "site_id", "sheet_idx", "column_name", "kind", "cell_text"
+    )
+
 
 def sinter_samples(data: PlantData) -> DataFrame:
     """Every sinter sample of every workbook."""

@@ -1,6 +1,6 @@
 """The single entry point that runs any set of feeds."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
@@ -15,7 +15,6 @@ from hearthline.functions.dates import local_day
 from hearthline.operators.merge import union_all
 from hearthline.operators.sheets import SheetSet, cells_by_feed, open_sheets
 from hearthline.runtime import materialize, run_together, scratch_scope
-from hearthline.sinks.points import write_points
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
 
@@ -44,16 +43,50 @@ class Outputs:
     points: bool = False
 
 
+@dataclass(frozen=True)
+class Selection:
+    """All ``picked`` sheets; and per feed, the sheets whose layouts are ``examined`` and the ``cells`` to read."""
+
+    picked: DataFrame
+    examined: Mapping[str, DataFrame]
+    cells: Mapping[str, DataFrame]
+
+
+def body_cells(data: PlantData, feeds: Sequence[str]) -> str:
+    """A SQL condition that holds for every cell that the feeds read below their headers."""
+    bodies = {f"({FEEDS[spec.feed].body_cells(spec)})" for spec in data.specs if spec.feed in feeds}
+    return " OR ".join(sorted(bodies)) or "false"
+
+
 def open_feeds(data: PlantData, *feeds: str) -> SheetSet:
     """The sheets that the feeds read, each with the cells among which its header is to be found."""
     headers = [FEEDS[feed].header_cells([spec for spec in data.specs if spec.feed == feed]) for feed in feeds]
-    bodies = sorted({f"({FEEDS[spec.feed].body_cells(spec)})" for spec in data.specs if spec.feed in feeds})
     return open_sheets(
         data["sheet_cells"], data.workbooks_of(*feeds), data["sheet_specs"].where(F.col("feed").isin(*feeds)),
-        reduce(or_, headers), " OR ".join(bodies) or "false",
+        reduce(or_, headers), body_cells(data, feeds),
     )
 
 
+def select_sheets(
+    data: PlantData, feeds: Sequence[str], scope: Scope = Scope(), spans: DataFrame | None = None
+) -> Selection:
+    """Scan the cell table twice, however many feeds there are: for sheets and headers, and for the sheets needed.
+
+    Those are the ones that can affect the scope, or with ``spans`` the days from ``wanted_from`` to ``wanted_to``
+    of each ``file_id``.
+    """
+    shared = open_feeds(data, *feeds)
+    is_reused = len(feeds) > 1 or scope.days
+    picked, days = shared.sheets, [F.lit(day.isoformat()).cast("date") for day in scope.days or ()]
+    if spans is not None:
+        picked, days = picked.join(spans, "file_id"), [F.col("wanted_from"), F.col("wanted_to")]
+    picked = materialize(picked) if is_reused else picked
+    own = {feed: picked.where(F.col("feed") == feed) for feed in feeds}
+    needed = {feed: FEEDS[feed].sheets_for(own[feed], *days) if days else own[feed] for feed in feeds}
+    cells = cells_by_feed(shared.cells, needed) if is_reused else dict.fromkeys(feeds, shared.cells)
+    return Selection(picked, needed, cells)
+
+
 def known_feeds(feeds: Sequence[str]) -> list[str]:
     """The names without repeats; unknown ones, or none at all, are refused."""
     unknown = [feed for feed in feeds if feed not in FEEDS]
@@ -68,24 +101,19 @@ def run_feeds(
     feeds: Sequence[str],
     step: Callable[[Feed, FeedRun, Reading], Result],
     scope: Scope = Scope(),
-    incremental: bool = False,
+    selection: Selection | None = None,
 ) -> dict[str, Result]:
     """Read the named feeds side by side and hand each to ``step``. Call it inside a ``scratch_scope``.
 
-    The cell table is scanned twice, however many feeds there are: once for sheets and headers, and once for the
-    sheets that can affect the scope. A feed that fails stops no other, and is named in a ``PartialFailure``.
+    Without a ``selection``, :func:`select_sheets` makes it. A feed that fails stops no other, and is named in a
+    ``PartialFailure``.
     """
     feeds = known_feeds(feeds)
-    shared = open_feeds(data, *feeds)
-    is_reused = len(feeds) > 1 or scope.days
-    picked = materialize(shared.sheets) if is_reused else shared.sheets
-    own = {feed: picked.where(F.col("feed") == feed) for feed in feeds}
-    days = [F.lit(day.isoformat()).cast("date") for day in scope.days or ()]
-    needed = {feed: FEEDS[feed].sheets_for(own[feed], *days) if days else own[feed] for feed in feeds}
-    cells = cells_by_feed(shared.cells, needed) if is_reused else dict.fromkeys(feeds, shared.cells)
+    selection = selection or select_sheets(data, feeds, scope)
 
     def run_one(feed: str) -> Result:
-        run = FeedRun(data, SheetSet(own[feed], cells[feed]), needed[feed], warehouse, scope, incremental)
+        book = SheetSet(selection.picked.where(F.col("feed") == feed), selection.cells[feed])
+        run = FeedRun(data, book, selection.examined[feed], warehouse, scope)
         return step(FEEDS[feed], run, FEEDS[feed].read(run))
 
     return run_together(data.spark, {feed: partial(run_one, feed) for feed in feeds})
@@ -96,14 +124,12 @@ def load_feeds(
     warehouse: Warehouse,
     feeds: Sequence[str],
     scope: Scope = Scope(),
-    incremental: bool = False,
     outputs: Outputs = Outputs(),
+    selection: Selection | None = None,
 ) -> None:
     """Load the named feeds into the warehouse. All writes are keyed, so a run can be repeated or restarted at will."""
-    if incremental and outputs.points:
-        raise ValueError("a point combines several workbooks, so only a run that sees them all can write points")
     with scratch_scope(data.spark):
-        run_feeds(data, warehouse, feeds, partial(publish, outputs=outputs), scope, incremental)
+        run_feeds(data, warehouse, feeds, partial(publish, outputs=outputs), scope, selection)
 
 
 def publish(feed: Feed, run: FeedRun, reading: Reading, outputs: Outputs = Outputs()) -> DataFrame | None:
@@ -115,13 +141,11 @@ def publish(feed: Feed, run: FeedRun, reading: Reading, outputs: Outputs = Outpu
             feed.store(run, rows)
 
     if outputs.points and feed.measurement:
-        steps["points"] = lambda: write_points(run.warehouse, feed.measurement, feed.points(run, reading.entries))
+        steps["points"] = partial(feed.store_points, run, reading.entries)
     if outputs.tables:
-        entries = feed.recall(run, reading.entries) if run.incremental else reading.entries
-        rows = materialize(feed.resolve_days(run, entries, run.scope.covers()))
+        rows = materialize(feed.resolve_days(run, reading.entries, run.scope.covers()))
         steps |= {"store": store, "findings": partial(save_findings, feed, run, reading, rows)}
-        if not run.incremental:
-            steps["export"] = partial(feed.export, run, reading, rows, run.warehouse.run_path(f"{feed.name}/export"))
+        steps["export"] = partial(feed.export, run, reading, rows, run.warehouse.run_path(f"{feed.name}/export"))
     run_together(run.data.spark, steps)
     return rows
 

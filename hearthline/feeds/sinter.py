@@ -14,7 +14,6 @@ from hearthline.functions.shifts import SHIFT_START_HOURS, grid_violation, half_
 from hearthline.functions.text import trimmed
 from hearthline.operators.headers import fixed_headers, locate_fields, match_rules
 from hearthline.operators.materials import check_codes
-from hearthline.operators.merge import union_all
 from hearthline.operators.ordered import keep_last
 from hearthline.operators.records import body_cells, in_any_field, in_field, in_fields, to_records
 from hearthline.operators.sheets import SAVE_ORDER, TABLE
@@ -108,19 +107,14 @@ class SinterFeed(Feed):
     name = "sinter"
     payloads = {CHEMISTRY: ("source_name", *MEASURES)}
     measures = MEASURES
+    unit = ["site_id", "anchor"]
 
     def read(self, run: FeedRun) -> Reading:
         layouts = materialize(find_layouts(run.sheets, run.data["field_rules"]))
         return Reading(layouts, read_samples(run.book.cells, layouts).withColumnRenamed("sheet_date", "day"))
 
-    def recall(self, run: FeedRun, entries: DataFrame) -> DataFrame:
-        """Add both furnaces' recorded samples for the same anchors, since either may now clash."""
-        state = run.warehouse.table(FINGERPRINTS)
-        if not state.exists():
-            return entries
-        entries = materialize(entries)
-        recorded = state.read_around(entries).join(entries, ["site_id", "anchor"], "left_semi")
-        return union_all([entries, recorded.select(*_SAMPLE)])
+    def record(self, run: FeedRun, reading: Reading) -> DataFrame:
+        return reading.entries.select(*_SAMPLE, "event_time", to_instant("anchor").alias("date_time"))
 
     def entry_order(self) -> list[str]:
         return [*SAVE_ORDER, "event_time", "row_no", "sheet_idx"]
@@ -143,7 +137,14 @@ class SinterFeed(Feed):
             self.write_tables(run, lambda _, stored: stored.upsert(accepted, deletes=clashing))
 
         marked = rows.withColumn("fingerprint", F.coalesce("problem", fingerprint()))
-        deliver_changes(run.warehouse.table(FINGERPRINTS), marked, send, run.version)
+        deliver_changes(run.warehouse.table(FINGERPRINTS), marked, send)
+
+    def restate(self, run: FeedRun, rows: DataFrame, keys: DataFrame, version: Sequence[str] = ()) -> None:
+        """First forget what :meth:`store` has sent for these anchors, since the targets will no longer hold that."""
+        sent, anchors = run.warehouse.table(FINGERPRINTS), keys.withColumn("anchor", to_local("date_time"))
+        if sent.exists():
+            sent.rewrite(anchors, lambda held: held.join(anchors, self.unit, "left_anti"))
+        super().restate(run, rows, keys, version)
 
     def row_findings(self, run: FeedRun, rows: DataFrame) -> list[DataFrame]:
         barred = rows.where("NOT endswith(problem, '_code')")
@@ -153,8 +154,5 @@ class SinterFeed(Feed):
         samples = latest_samples(entries).withColumn("problem", grid_violation(F.col("anchor")))
         return self.row_findings(run, _bar_clashes(samples))
 
-    def affected_keys(self, history: DataFrame, changed: DataFrame) -> DataFrame:
-        return super().affected_keys(history, history.join(changed, ["site_id", "anchor"], "left_semi"))
-
     def replay(self, history: DataFrame, keys: DataFrame) -> DataFrame:
         return _bar_clashes(keep_last(history.join(keys, self.keys, "left_semi"), HALF_SHIFT, [PART]))

@@ -17,14 +17,17 @@ from hearthline.operators.merge import union_all
 from hearthline.operators.ordered import keep_last
 from hearthline.operators.records import ORIGIN, body_cells, cut_at_marker, in_field, to_records
 from hearthline.operators.sheets import SAVE_ORDER, SHEET, TABLE, in_sheets_of, join_cells, top_cell_moment
+from hearthline.operators.skew import salted_join
 from hearthline.runtime import materialize
 from hearthline.sinks.audit import as_received, audited, load_id
+from hearthline.sinks.points import write_points
 from hearthline.sinks.tables import KeyedTable, Table
 from hearthline.sources.tables import PlantData
 
-STOCK = Table("raw_material_stock", ("site_id", "material_code", "date_time"), "date_time")
-# What incremental runs remember, to place sinter stock: the newest entry of each kind per day or time.
-SINTER_ENTRIES = Table("sinter_stock_entries", ("site_id", "kind", "slot"), "slot")
+STOCK = Table(
+    "raw_material_stock", ("site_id", "material_code", "date_time"), "date_time",
+    index="CASE WHEN sinter_day IS NOT NULL THEN struct(site_id, sinter_day) END",
+)
 YARD_SOURCE = "yard_stock"
 SINTER_SOURCE = "sinter_stock"
 
@@ -131,10 +134,10 @@ def read_stock(data: PlantData, cells: DataFrame, layouts: DataFrame) -> Reading
     sinter = look_up_active(read_sinter_stock(cells, layouts), materials, "material_code", master_code="master_code")
     total = exact_sum(F.col("stock_mt")).alias("stock_mt")
     kinds = {
-        "sheet": layouts.where("header_row IS NOT NULL").select(*sheet),
+        "sheet": layouts.where("header_row IS NOT NULL").select(*sheet, "spec_id", "sheet_idx"),
         "total": lines.dropna(subset=["material_code", "stock_mt"]).groupBy(*sheet, "material_code").agg(total),
         "report": lines.dropna(subset=["report_key", "stock_mt"]).groupBy(*sheet, "report_key").agg(total),
-        "sinter": sinter.selectExpr(*_DAY, *SAVE_ORDER, "stock_mt", "master_code AS material_code"),
+        "sinter": sinter.selectExpr(*ORIGIN, "stock_day", "stock_mt", "master_code AS material_code"),
     }
     unusable = lines.where("report_key IS NOT NULL AND (stock_mt IS NULL OR material_code IS NULL)")
     return Reading(layouts, union_all([rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()]), [
@@ -175,6 +178,8 @@ class StockFeed(Feed):
     measures = ("stock_mt",)
     lineage = (*_PRECEDENCE, "import_batch_id")
     key_fixes_day = False
+    newest_wins = False
+    unit = _DAY
     measurement = "rm_stock"
 
     def header_cells(self, specs: Sequence[Row]) -> Column:
@@ -189,20 +194,28 @@ class StockFeed(Feed):
         in_range = local_day(_title_time()).between(first_day, last_day)
         return sheets.where((F.col("source_name") == SINTER_SOURCE) | in_range)
 
+    def sheets_covering(self, zones: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+        """The yard sheets of the range, and the cross-tabs with a day that lies in it or that one of those may time."""
+        yards = super().sheets_covering(zones.where(F.col("source_name") == YARD_SOURCE), first_day, last_day)
+        reach = yards.groupBy("site_id").agg(F.min("first_day").alias("low"), F.max("last_day").alias("high"))
+        tabs = salted_join(zones.where(F.col("source_name") == SINTER_SOURCE), reach, ["site_id"], "file_id", "left")
+        tabs = super().sheets_covering(tabs, F.least("low", first_day), F.greatest("high", last_day))
+        return yards.unionByName(tabs.drop("low", "high"))
+
     def read(self, run: FeedRun) -> Reading:
         # Yard sheets outside the range have no cells here, but still decide their day's time.
         return read_stock(run.data, run.book.cells, materialize(find_layouts(run.book.sheets)))
 
-    def recall(self, run: FeedRun, entries: DataFrame) -> DataFrame:
-        """Record what places the sinter stock, and stand all that is on record for these sites in its place."""
-        codes = [spec.material_code.lower() for spec in run.data.specs if spec.source_name == SINTER_SOURCE]
-        is_other_material = (F.col("kind") == "total") & ~code_key("material_code").isin(codes)
-        entries, memory = materialize(entries.where("kind != 'report'")), run.warehouse.table(SINTER_ENTRIES)
-        slot = F.when(F.col("kind") == "total", F.col("date_time")).otherwise(to_instant("stock_day"))
-        noted = entries.where(~is_other_material).withColumn("slot", slot)
-        memory.upsert(keep_last(noted, memory.keys, [*SAVE_ORDER, "stock_day"]), SAVE_ORDER)
-        recalled = memory.read().join(entries.select("site_id").distinct(), "site_id", "left_semi")
-        return entries.where(is_other_material).unionByName(recalled.drop("slot"))
+    def record(self, run: FeedRun, reading: Reading) -> DataFrame:
+        """A day of a cross-tab is filed at its midnight, where it lies unless a yard sheet gives it a time."""
+        return reading.entries.where("kind != 'report'").drop("report_key").withColumns({
+            "date_time": F.coalesce("date_time", to_instant("stock_day")),
+            "sinter_day": F.expr("CASE WHEN kind = 'sinter' THEN stock_day END"),
+        }).withColumn("day", local_day("date_time"))
+
+    def sheet_days(self, run: FeedRun, reading: Reading) -> DataFrame:
+        sheets = self.record(run, reading).where("kind != 'total'")
+        return sheets.select(*TABLE, F.explode(F.array("stock_day", "day")).alias("day"))
 
     def resolve(self, run: FeedRun, entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The winning tonnage per key. Sinter days that are withdrawn or beaten are listed too, but not stored."""
@@ -217,16 +230,16 @@ class StockFeed(Feed):
             **positive_only(["stock_mt"]),
         })
 
+    def resolve_recorded(self, run: FeedRun, entries: DataFrame, keys: DataFrame) -> DataFrame:
+        return self.resolve(run, entries).join(keys, self.keys, "left_semi")
+
     def store(self, run: FeedRun, rows: DataFrame) -> None:
         def merge(table: Table, stored: KeyedTable) -> None:
             updates, outdated = self.table_rows(table, rows), None
             if stored.exists():
-                held = stored.read().join(rows, _SINTER_DAY, "left_semi")
-                same = [*STOCK.keys, *_PRECEDENCE, "stock_mt"]
-                outdated = materialize(held.join(updates, same, "left_anti"))
-                if run.incremental:
-                    updates = materialize(updates.join(held, same, "left_anti"))
-            stored.upsert(updates, _PRECEDENCE if run.incremental else (), outdated)
+                held = stored.read_matching(rows).join(rows, _SINTER_DAY, "left_semi")
+                outdated = materialize(held.join(updates, [*STOCK.keys, *_PRECEDENCE, "stock_mt"], "left_anti"))
+            stored.upsert(updates, deletes=outdated)
 
         self.write_tables(run, merge)
 
@@ -248,11 +261,27 @@ class StockFeed(Feed):
         days = report_totals(entries).groupBy(*_DAY, "date_time", local_day("date_time").alias("day"))
         reports = days.agg(F.sort_array(F.collect_list(field)).alias("payload")).where(run.scope.covers())
         return keep_last(reports, ["site_id", "date_time"], ["stock_day"]).selectExpr(
-            "site_id", "date_time AS point_time", "'' AS key_tag", "'' AS sample_tag", "payload"
+            "site_id", "date_time AS point_time", "'' AS key_tag", "'' AS sample_tag", "payload", "stock_day"
         )
 
+    def store_points(self, run: FeedRun, entries: DataFrame) -> None:
+        """A day's point replaces the one stored for that day, at whatever time, and goes if nothing is left of it."""
+        days = _timed(entries.where("kind IN ('sheet', 'sinter')").select(*_DAY).distinct(), entries)
+        in_scope = materialize(days.withColumn("day", local_day("date_time")).where(run.scope.covers()).select(*_DAY))
+        write_points(run.warehouse, self.measurement, self.points(run, entries), replaced=in_scope)
+
+    def rivals(self, ledger: KeyedTable, changed: DataFrame) -> DataFrame:
+        """The rows of the changed days, of the days that compete with those for a time, and of no others."""
+        times = super().rivals(ledger, changed).select("site_id", "date_time", local_day("date_time").alias("day"))
+        competing = ledger.read_around(times).join(times, ["site_id", "date_time"], "left_semi")
+        return super().rivals(ledger, materialize(competing.select(*_DAY).union(changed.select(*_DAY)).distinct()))
+
     def affected_keys(self, history: DataFrame, changed: DataFrame) -> DataFrame:
-        return super().affected_keys(history, changed.unionByName(history.join(changed, _SINTER_DAY, "left_semi")))
+        """The changed rows' own keys, and every time at which the sinter stock of their days could lie."""
+        same_days = history.join(changed, _DAY, "left_semi")
+        codes = same_days.where("sinter_day IS NOT NULL").select(*_DAY, "material_code").distinct()
+        placings = same_days.select(*_DAY, "date_time").distinct().join(codes, _DAY)
+        return changed.select(*self.keys).union(placings.select(*self.keys)).dropna()
 
     def replay(self, history: DataFrame, keys: DataFrame) -> DataFrame:
         """A key's last row is gone again if a later run has moved or withdrawn the sinter stock of its day."""

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.dates import local_day
+from hearthline.functions.dates import local_day, to_instant
 from hearthline.functions.text import non_blank
-from hearthline.operators.ordered import Series, keep_last, label_streaks, latest_within
+from hearthline.operators.ordered import Series, keep_last, label_streaks, latest_within, preceding_max
 from hearthline.sources.tables import HOPPER_COLUMNS
 
 HOPPER_NUMBERS = range(1, len(HOPPER_COLUMNS) + 1)
@@ -28,6 +28,24 @@ def snapshots_for_days(history: DataFrame, days: DataFrame) -> DataFrame:
     return snapshots.join(days, keys, "left_semi").withColumn("carried", F.lit(False)).unionByName(carried)
 
 
+def restated_intervals(snapshots: DataFrame) -> DataFrame:
+    """The times whose charges can change when the snapshots marked ``is_known`` replace those marked ``is_applied``.
+
+    A snapshot that is only one of the two counts from ``valid_from`` until the next known one, ``valid_to``, which is
+    null without one. Where a site's first snapshot changes its day, so does the day from which its logs are admitted.
+    """
+    backwards = snapshots.withColumns({"ago": -F.unix_micros("date_time"), "rank": F.bitwise_not("snapshot_id")})
+    latest_first = Series(["site_id"], ["ago", "rank"], F.expr("floor(ago / 8.64E10)"))
+    bounded = preceding_max(backwards, latest_first, next_ago=F.expr("CASE WHEN is_known THEN ago END"))
+    in_force = bounded.where("is_known != is_applied").selectExpr(
+        "site_id", "date_time AS valid_from", "timestamp_micros(-next_ago) AS valid_to"
+    )
+    known, applied = (local_day(F.min(F.when(F.col(side), F.col("date_time")))) for side in ("is_known", "is_applied"))
+    firsts = snapshots.groupBy("site_id").agg(F.min("date_time").alias("at"), known.eqNullSafe(applied).alias("stays"))
+    admitted = firsts.where("NOT stays").select("site_id", to_instant(local_day("at")), "at")
+    return in_force.union(admitted).where("valid_from IS DISTINCT FROM valid_to")
+
+
 def occupancy_periods(history: DataFrame) -> DataFrame:
     """The periods in which a hopper held one material: ``valid_from``, ``valid_to`` and their ``snapshots``."""
     snapshots = keep_last(coded_snapshots(history), ["site_id", "date_time"], ["snapshot_id"])

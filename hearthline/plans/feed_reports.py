@@ -1,15 +1,19 @@
-"""Jobs that read the feeds without filling their tables: what they cannot use, and their metric points."""
+"""Jobs that read the feeds without filling their tables: what they cannot use or take back, and their points."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.feeds.base import Feed, FeedRun, Reading
+from hearthline.feeds.base import PART, Feed, FeedRun, Reading
 from hearthline.feeds.runner import FEEDS, Outputs, load_feeds, run_feeds
+from hearthline.feeds.stock import SINTER_SOURCE
+from hearthline.feeds.stored import filled_amounts, row_identity, sum_of
 from hearthline.operators.merge import union_all
-from hearthline.operators.sheets import expected_sheets
-from hearthline.runtime import materialize, scratch_scope
+from hearthline.operators.sheets import SAVE_ORDER, expected_sheets
+from hearthline.operators.skew import hot_key_join
+from hearthline.runtime import materialize, materialize_result, scratch_scope
 from hearthline.sinks.points import POINT_KEY, points_table
 from hearthline.sinks.tables import Table
 from hearthline.sinks.warehouse import Warehouse
@@ -49,6 +53,45 @@ def feed_findings(
     return table.read().drop("fetched_at")
 
 
+def orphaned_rows(spark: SparkSession, data_dir: str, feeds: Sequence[str] = tuple(FEEDS)) -> DataFrame:
+    """Find the loaded rows that their report no longer holds, since a load never removes a row that has left its sheet.
+
+    A row is orphaned if its file was modified again, and the last save with cells, loaded alone, gives no row with
+    its key. Rows of saves without a modification time are not judged, nor is sinter stock, which has delete markers.
+    """
+    data, report = PlantData(spark, data_dir), ["site_id", "source_name", "file_path"]
+
+    def find_all() -> DataFrame:
+        saves = materialize(data["workbooks"].join(data["sheet_cells"].select("file_id").distinct(), "file_id"))
+        lasts = saves.fillna(0, ["mtime"]).groupBy(*report).agg(F.max(F.struct("mtime", *SAVE_ORDER)).alias("last"))
+        outdated = materialize(
+            hot_key_join(saves, lasts, report, spread_by="file_id")
+            .where(f"last.mtime > mtime AND source_name != '{SINTER_SOURCE}'")
+            .selectExpr("file_id", f"last.file_id AS {PART}")
+        )
+        found = run_feeds(data, Warehouse(spark), feeds, partial(_orphans, outdated=outdated))
+        return union_all(list(found.values())).withColumns({
+            "filled": F.size("amounts"), "amount_sum": sum_of("amounts"),
+        }).drop("amounts").withColumnRenamed(PART, "last_file_id")
+
+    return materialize_result(spark, find_all)
+
+
+def _orphans(feed: Feed, run: FeedRun, reading: Reading, outdated: DataFrame) -> DataFrame:
+    """One feed's orphans. ``outdated`` leads from each workbook that was saved again to the last save, its ``PART``."""
+    entries = materialize(reading.entries)
+    last_entries = entries.withColumn(PART, F.col("file_id")).join(outdated, PART, "left_semi")
+    still_held = feed.resolve(run, last_entries, [PART]).where("is_stored").select(PART, *feed.keys)
+    suspects = feed.resolve(run, entries).join(outdated, "file_id")
+    orphans = materialize(suspects.join(still_held, [PART, *feed.keys], "left_anti"))
+    return union_all([
+        rows.join(outdated, "file_id").select(
+            *row_identity(table), F.lit(feed.name).alias("feed"), "file_id", PART, filled_amounts(rows).alias("amounts")
+        )
+        for table in feed.tables for rows in [feed.table_rows(table, orphans)]
+    ])
+
+
 def feed_metric_points(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, with_tables: bool = False
 ) -> DataFrame:

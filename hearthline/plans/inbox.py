@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 from hearthline.feeds import charge
 from hearthline.feeds.base import PART, Feed, FeedRun, Reading, Scope
 from hearthline.feeds.runner import FEEDS, known_feeds, publish, run_feeds
-from hearthline.functions.filenames import is_excel_name, name_contains, name_forms, report_day
+from hearthline.feeds.uploads import charge_logs, match_tags, receive
+from hearthline.functions.filenames import is_excel_name
 from hearthline.functions.numbers import row_total
 from hearthline.operators.merge import union_all
-from hearthline.operators.ordered import keep_last
-from hearthline.operators.sheets import SAVE_ORDER
 from hearthline.runtime import materialize, scratch_scope
 from hearthline.settings import PlantSettings, use_settings
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.folders import land_uploads
 from hearthline.sources.tables import PlantData
-from hearthline.sources.xlsx import UNREADABLE, scan_workbooks
+from hearthline.sources.xlsx import scan_workbooks
 
 _TALLIES = ("rows_found", "rows_stored", "amount_sum")
 
@@ -45,7 +44,7 @@ def daily_charge_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
         return charge.describe_loads(run, reading.layouts, publish(feed, run, reading))
 
     with scratch_scope(spark):
-        loads = run_feeds(_receive(data, warehouse, _charge_logs(data)), warehouse, ["charge"], load)["charge"]
+        loads = run_feeds(receive(data, warehouse, charge_logs(data), _decode), warehouse, ["charge"], load)["charge"]
         outcomes = loads.selectExpr(
             "site_id", "report_date", "file_id AS upload_id", "coalesce(error, 'succeeded') AS outcome",
             "row_count AS charges", "total_mt", "file_sha256",
@@ -71,11 +70,12 @@ def inbox_ingest_run(
     data, warehouse, scope = PlantData(spark, data_dir), Warehouse(spark, out_dir), Scope(days)
     feeds = known_feeds(feeds)
     with use_settings(settings), scratch_scope(spark):
-        matches = materialize(_match_tags(data))
+        matches = materialize(match_tags(data))
         readers = data["sheet_specs"].select("source_name", "feed").distinct()
-        reports = union_all([matches.where(F.col("source_name") != charge.SOURCE), _charge_logs(data)])
+        reports = union_all([matches.where(F.col("source_name") != charge.SOURCE), charge_logs(data)])
         wanted = data.replace(workbooks=reports).workbooks_of(*feeds)
-        received = _receive(data, warehouse, wanted.withColumn("received_at", F.lit(run_at or datetime.now(UTC))))
+        wanted = wanted.withColumn("received_at", F.lit(run_at or datetime.now(UTC)))
+        received = receive(data, warehouse, wanted, _decode)
         tallies = union_all(list(run_feeds(received, warehouse, feeds, _load_and_tally, scope).values()))
 
         pair = ["file_id", "feed"]
@@ -115,47 +115,5 @@ def _load_and_tally(feed: Feed, run: FeedRun, reading: Reading) -> DataFrame:
     ))
 
 
-def _as_workbooks(data: PlantData) -> DataFrame:
-    """The inbox's Excel files in the columns of ``workbooks``, ranked by the time of their last change."""
-    return data["inbox_files"].where(is_excel_name(F.col("file_name"))).selectExpr(
-        "upload_id AS file_id", "site_id", "file_name AS file_path", "mtime",
-        "timestamp_seconds(coalesce(mtime, 0)) AS fetched_at",
-    )
-
-
-def _match_tags(data: PlantData) -> DataFrame:
-    """One row per Excel file and source whose tag its name contains."""
-    tags = sorted({(spec.source_name, spec.file_tag) for spec in data.specs})
-    sources = [F.when(name_contains(F.col("name"), name_forms(F.lit(tag))), source) for source, tag in tags]
-    named = _as_workbooks(data).withColumn("name", name_forms("file_path"))
-    found = F.array_compact(F.array(*sources).cast("array<string>"))
-    return named.withColumn("source_name", F.explode(found)).drop("name")
-
-
-def _charge_logs(data: PlantData) -> DataFrame:
-    """Each site's and day's latest file that is named exactly like that day's charge log."""
-    tag = next(spec.file_tag for spec in data.specs if spec.source_name == charge.SOURCE)
-    logs = _as_workbooks(data).withColumns({
-        "source_name": F.lit(charge.SOURCE), "report_date": report_day("file_path", tag),
-    })
-    return keep_last(logs.where("report_date IS NOT NULL"), ["site_id", "report_date"], SAVE_ORDER)
-
-
-def _receive(data: PlantData, warehouse: Warehouse, workbooks: DataFrame) -> PlantData:
-    """Decode the files behind ``workbooks``, quarantine the unreadable ones, and stand both in as the input tables."""
-    workbooks = materialize(workbooks)
-    uploads = data["inbox_files"].join(workbooks, F.col("upload_id") == F.col("file_id"), "left_semi")
-    cells = _decode(uploads, warehouse).withColumnRenamed("upload_id", "file_id")
-    is_damage = F.col("kind") == UNREADABLE
-    decoded = (
-        uploads.selectExpr("upload_id AS file_id", "sha2(file_bytes, 256) AS file_sha256")
-        .join(cells.where(is_damage).select("file_id", "kind"), "file_id", "left")
-        .selectExpr("file_id", "file_sha256", "kind IS NULL AS is_readable")
-    )
-    workbooks = materialize(workbooks.join(decoded, "file_id"))
-    warehouse.save(workbooks.where("NOT is_readable"), "quarantine")
-    return data.replace(workbooks=workbooks, sheet_cells=cells.where(~is_damage))
-
-
 def _decode(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.save(scan_workbooks(land_uploads(uploads, warehouse.run_path("landed"))), "cells")

@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.runtime import collect_settings, is_small
@@ -35,6 +35,7 @@ SCHEMAS = {
         error_count bigint, meta_json string""",
     "check_runs": """run_id bigint, site_id bigint, checked_at timestamp, is_manual boolean, edge_error string,
         cloud_error string, mail_ok boolean""",
+    "check_arrivals": "arrival_id bigint, run_id bigint, received_at timestamp",
 }
 
 # Settings that all sites share. They are broadcast while they stay below the limit, and shuffled beyond it.
@@ -43,6 +44,20 @@ MAX_LOOKUP_BYTES = 1024 * 1024
 _ID_SLICES = 16
 
 
+def in_ranges(rows: DataFrame, column: str) -> Column:
+    """A condition that holds for the rows' values of an integer column, and that a Parquet scan can apply.
+
+    The span of the values is cut into slices, so that an outlier adds only its own.
+    """
+    first, last, has_null = rows.agg(F.min(column), F.max(column), F.bool_or(F.isnull(column))).first()
+    conditions = [f"{column} IS NULL"] if has_null else []
+    if first is not None:
+        slices = rows.dropna(subset=column).groupBy(F.expr(f"{column} div {(last - first) // _ID_SLICES + 1}"))
+        bounds = slices.agg(F.min(column), F.max(column)).collect()
+        conditions += [f"{column} BETWEEN {low} AND {high}" for _, low, high in sorted(bounds)]
+    return F.expr(" OR ".join(conditions) or "false")
+
+
 class PlantData:
     """The input tables under one folder, opened on first use: ``data["workbooks"]``.
 
@@ -72,6 +87,10 @@ class PlantData:
         sources = sorted({spec.source_name for spec in self.specs if spec.feed in feeds})
         return self["workbooks"].where(F.col("source_name").isin(sources))
 
+    def with_feeds(self, workbooks: DataFrame) -> DataFrame:
+        """One row per workbook and ``feed`` that reads its source."""
+        return workbooks.join(self["sheet_specs"].select("source_name", "feed").distinct(), "source_name")
+
     def replace(self, **tables: DataFrame) -> "PlantData":
         """The same data with some tables exchanged."""
         other = PlantData(self.spark, self.folder, **(self._tables | tables))
@@ -84,22 +103,12 @@ class PlantData:
         return self.replace(workbooks=self["workbooks"].where(F.col("source_name") == source_name))
 
     def only_workbooks(self, workbooks: DataFrame) -> "PlantData":
-        """Narrow the data to some workbooks. The ranges of their ids let the scan skip most of the cell table.
-
-        The span of the ids is cut into slices, so that one late workbook adds only its own.
-        """
-        first, last = workbooks.agg(F.min("file_id"), F.max("file_id")).first()
-        ranges = []
-        if first is not None:
-            slices = workbooks.groupBy(F.expr(f"file_id div {(last - first) // _ID_SLICES + 1}"))
-            bounds = slices.agg(F.min("file_id"), F.max("file_id")).collect()
-            ranges = [f"file_id BETWEEN {low} AND {high}" for _, low, high in sorted(bounds)]
-        return self.replace(workbooks=workbooks, sheet_cells=self["sheet_cells"].where(" OR ".join(ranges) or "false"))
-
-    def having_cells(self, workbooks: DataFrame) -> DataFrame:
-        """The rows whose ``file_id`` has cells by now. A workbook's cells are taken to arrive together."""
-        arrived = self.only_workbooks(workbooks)["sheet_cells"].select("file_id").distinct()
-        return workbooks.join(arrived, "file_id", "left_semi")
+        """Narrow the data to some workbooks. The ranges of their ids let the scan skip most of the cell table."""
+        return self.replace(workbooks=workbooks, sheet_cells=self["sheet_cells"].where(in_ranges(workbooks, "file_id")))
+
+    def files(self, name: str) -> DataFrame:
+        """One row per file of a stored table. No file is opened unless its ``content`` is used."""
+        return self.spark.read.format("binaryFile").load(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow a table as files are added to it."""
