@@ -35,6 +35,15 @@ def due_checks(hours: DataFrame, checks: Sequence[Check] = (), ignore_schedule:
     return rows.withColumn("window_start", plus_hours("hour_start", -F.col("window_hours"))).drop("due_hours")
 
 
+def windows_due(after: Column, until: Column) -> Column:
+    """How many checks of single tables fall due strictly after one instant and not after another."""
+    tables_due = F.lit([sum(hour in check.due_hours for check in plant_settings().checks) for hour in range(24)])
+    first = F.unix_seconds(local_hour_start(after)) + 60 * DUE_MINUTE
+    seconds = F.sequence(first, F.greatest(first, F.unix_seconds(until)), F.lit(3600))
+    due_times = F.filter(F.transform(seconds, F.timestamp_seconds), lambda due: (due > after) & (due <= until))
+    return F.aggregate(due_times, F.lit(0).cast("bigint"), lambda total, due: total + tables_due[F.hour(to_local(due))])
+
+
 def run_checks(
     runs: DataFrame, stored: DataFrame, checks: Sequence[Check] = (), ignore_schedule: bool = False
 ) -> DataFrame:

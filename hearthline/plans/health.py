@@ -1,17 +1,22 @@
 """Jobs on the health of the whole system: data freshness, shutdowns, alerts, replica drift and failing loads."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import local_day, local_hour_start
+from hearthline.monitoring.alert_log import alert_versions
 from hearthline.monitoring.availability import (
     DUE_MINUTE, RUN, digest_runs, due_checks, observe_furnaces, run_checks, run_recent_checks,
 )
 from hearthline.monitoring.furnace import (
     STATE, Thresholds, gate_alerts, list_episodes, track_confirmations, track_status,
 )
-from hearthline.operators.batches import ROW_KEY, TARGETS, with_key
+from hearthline.operators.batches import with_key
 from hearthline.operators.merge import union_all
+from hearthline.operators.replicas import find_drift
+from hearthline.operators.skew import salted_join
 from hearthline.runtime import materialize, scratch_scope
 from hearthline.sinks.audit import fold_events
 from hearthline.sinks.tables import Table
@@ -21,6 +26,9 @@ from hearthline.streaming.microbatch import rewind
 
 ALERTS = Table("alerts", RUN, "checked_at")
 MONITOR_HISTORY = Table("monitor_history", RUN, "checked_at")
+ARRIVED_CHECKS = Table("arrived_checks", RUN, "checked_at")
+ALERT_LOG = Table("alert_log", [*RUN, "known_at"], "checked_at")
+STANDING_ALERTS = Table("standing_alerts", RUN, "checked_at")
 
 
 def expected_check_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +96,46 @@ def availability_monitor_run(
     return alerts.read().drop("lines")
 
 
+def late_check_replay(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    arrived_by: datetime | None = None,
+    thresholds: Thresholds = Thresholds(),
+) -> DataFrame:
+    """Log every alert that the monitor raises, changes or withdraws as checks arrive, and how long each version stood.
+
+    A check arrives with its first receipt, or at its own time without one. An entry holds from ``known_at`` until
+    ``known_until``, and those that still hold are also kept as ``standing_alerts``. A call takes the checks that have
+    ``arrived_by`` a cut-off and that no earlier call has seen. Only they are probed; the results of their sites' other
+    checks are stored, and entries are rewritten only from each site's earliest new check on. No mail is sent.
+    """
+    data, warehouse = PlantData(spark, data_dir), Warehouse(spark, out_dir)
+    seen, log, standing = map(warehouse.table, (ARRIVED_CHECKS, ALERT_LOG, STANDING_ALERTS))
+    receipts = data["check_arrivals"].groupBy("run_id").agg(F.min("received_at").alias("arrived_at"))
+    runs = data["check_runs"].where("NOT is_manual").join(receipts, "run_id", "left")
+    runs = runs.withColumn("arrived_at", F.coalesce("arrived_at", "checked_at"))
+    runs = runs.where(F.col("arrived_at") <= F.lit(arrived_by)) if arrived_by else runs
+    with scratch_scope(spark):
+        runs = materialize(runs.join(seen.read(), [*RUN, "arrived_at"], "left_anti") if seen.exists() else runs)
+        digests = digest_runs(run_recent_checks(runs, data["stored_rows"])).join(runs.select(*RUN, "arrived_at"), RUN)
+        fresh = materialize(digests.selectExpr(
+            "* EXCEPT (lines)", "array_join(array_distinct(lines.table_name), ',') AS affected"
+        ))
+        cuts = fresh.groupBy("site_id").agg(F.min("checked_at").alias("cut"))
+        known = fresh.unionByName(seen.read(if_absent=fresh.schema).join(fresh, RUN, "left_anti"))
+        checks = materialize(salted_join(known, cuts, ["site_id"], spread_by="run_id"))
+        redone = checks.where("checked_at >= cut").selectExpr(*RUN, "mail_ok AS delivered")
+        entries = alert_versions(checks, thresholds)
+        entries = materialize(entries.join(redone, RUN, "left_semi").select(entries.columns))
+        # The checks are noted last, so a call that stops before that writes the same entries again.
+        log.rewrite(redone, lambda held: entries.unionByName(held.join(redone, RUN, "left_anti")), entries.limit(0))
+        alerts = entries.where("known_until IS NULL AND alert_kind IS NOT NULL").select(*RUN, "alert_kind", "affected")
+        standing.upsert(alerts.join(redone, RUN), deletes=redone)
+        seen.upsert(fresh)
+    return log.read()
+
+
 def availability_manual_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every table for each manual run, due or not and shut down or not, and return the alerts' lines."""
     data = PlantData(spark, data_dir)
@@ -103,17 +151,7 @@ def availability_manual_run(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys on which the two targets disagree, which can happen because no transaction spans them."""
-    rows = with_key(PlantData(spark, data_dir)["stored_rows"])
-    copies = rows.groupBy(*ROW_KEY).agg(*(
-        F.expr(f"max(struct(row_id, date_time, payload)) FILTER (WHERE target_name = '{target}') AS {target}")
-        for target in TARGETS
-    ))
-    differing = F.expr("""CASE WHEN edge IS NOT NULL AND cloud IS NOT NULL THEN concat(
-        filter(edge.payload, ours -> exists(cloud.payload, theirs ->
-            theirs.field_name = ours.field_name AND theirs.amount IS DISTINCT FROM ours.amount)).field_name,
-        if(edge.date_time != cloud.date_time, array('date_time'), array())) END""")
-    unequal = copies.where("edge.payload IS DISTINCT FROM cloud.payload OR edge.date_time != cloud.date_time")
-    return unequal.withColumn("differing", differing).where("differing IS DISTINCT FROM array()").selectExpr(
+    return find_drift(with_key(PlantData(spark, data_dir)["stored_rows"])).selectExpr(
         "site_id", "table_name", "row_key", "coalesce(cloud.date_time, edge.date_time) AS date_time",
         "CASE WHEN cloud IS NULL THEN 'only_edge' WHEN edge IS NULL THEN 'only_cloud' ELSE 'differs' END AS problem",
         "array_join(sort_array(differing), ',') AS differing_fields",
