@@ -9,7 +9,7 @@ from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 from tests.models.values import OFFSET, grouped, midnight
-from tests.support import Shelf, payload, settings_rows
+from tests.support import Shelf, Tables, add_rows, payload, settings_rows
 
 DAYS = [date(2026, 3, 28), date(2026, 3, 29), date(2026, 3, 31), date(2026, 4, 1), date(2026, 4, 4), date(2026, 4, 5)]
 SITES = (1, 1, 2, 3)
@@ -316,6 +316,13 @@ class Mess:
                 cloud_error=self.mostly([None], ["timeout"], 0.05),
             )
 
+    def check_arrivals(self, runs):
+        receipts = [run for run in runs for _ in range(self.mostly([1], [0, 2, 3], 0.3))]
+        for arrival_id, run in enumerate(receipts):
+            delay = timedelta(seconds=self.mostly([0, 0.000001, 600], [4_200, 30_000, 400_000, -3_600], 0.4))
+            received_at = self.mostly([run["checked_at"] + delay], [self.instant()])
+            yield dict(arrival_id=arrival_id, run_id=run["run_id"], received_at=received_at)
+
     def hopper_history(self):
         for snapshot_id in range(24):
             codes = {f"hopper_{n:02}": self.pick(HOPPER_CODES) for n in range(1, 20)}
@@ -325,7 +332,7 @@ class Mess:
 def write_messy_tables(folder: Path, seed: int = 1) -> str:
     mess = Mess(seed)
     shelf, listings = mess.watched_files()
-    return shelf.write(
+    shelf.write(
         folder,
         folder_listings=listings,
         hopper_history=mess.hopper_history(),
@@ -334,3 +341,5 @@ def write_messy_tables(folder: Path, seed: int = 1) -> str:
         batch_events=mess.with_copies(list(mess.batch_events())),
         check_runs=mess.check_runs(),
     )
+    add_rows(folder, "check_arrivals", mess.check_arrivals(map(vars, Tables(folder).check_runs)))
+    return str(folder)

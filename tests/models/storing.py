@@ -11,7 +11,7 @@ from tests.models.values import OFFSET, first, grouped
 CASTS = "hot_metal_slag_analysis"
 
 
-def _row(source, date_time, **ids):
+def keyed_row(source, date_time, **ids):
     key = source.site_id, source.table_name, source.row_key, 0 if source.table_name == CASTS else date_time
     fields = {entry["field_name"]: entry["amount"] for entry in source.payload}
     return SimpleNamespace(key=key, date_time=date_time, fields=fields, **({"row_id": None, "stage_id": None} | ids))
@@ -20,7 +20,7 @@ def _row(source, date_time, **ids):
 def cloud_rows(tables):
     """The live target's rows per key, oldest first."""
     rows = sorted((row for row in tables.stored_rows if row.target_name == "cloud"), key=lambda row: row.row_id)
-    return grouped((_row(row, row.date_time, row_id=row.row_id) for row in rows), lambda row: row.key)
+    return grouped((keyed_row(row, row.date_time, row_id=row.row_id) for row in rows), lambda row: row.key)
 
 
 def live_rows(tables):
@@ -33,7 +33,7 @@ def batches(tables):
     for batch, members in sorted(grouped(staged, lambda row: (row.batch_no, row.site_id, row.table_name)).items()):
         deletes, loadable = [], []
         for member in members:
-            row = _row(member, member.local_ts and member.local_ts - OFFSET, stage_id=member.stage_id)
+            row = keyed_row(member, member.local_ts and member.local_ts - OFFSET, stage_id=member.stage_id)
             if None in row.key:
                 continue
             if member.is_delete:
@@ -86,13 +86,17 @@ def replace_by_key(tables):
     return _by_field(table, "row_id", "stage_id")
 
 
-def merge_changes_stream(tables):
+def merged_rows(tables):
     table = {row.key: [row] for row in live_rows(tables)}
     for _, deletes, rows in batches(tables):
         for key in deletes:
             table.pop(key, None)
         _upsert(table, rows)
-    return _by_field(table)
+    return table
+
+
+def merge_changes_stream(tables):
+    return _by_field(merged_rows(tables))
 
 
 def _metadata(event):

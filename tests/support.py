@@ -187,6 +187,17 @@ def csv_lines(folder: Path) -> list[dict]:
     return [line for path in sorted(folder.rglob("*.csv")) for line in csv.DictReader(io.StringIO(path.read_text()))]
 
 
+def spoil_files(folder: Path, pattern: str, but: Iterable[str] = (), keep_footers: bool = False) -> None:
+    """Make Parquet files unreadable without changing their size or time, so that a job which opens one fails."""
+    paths = [path for path in folder.rglob(pattern) if not any(f"={name}" in str(path) for name in but)]
+    assert paths
+    for path in paths:
+        content, status = path.read_bytes(), path.stat()
+        footer = content[-8 - int.from_bytes(content[-8:-4], "little"):] if keep_footers else b""
+        path.write_bytes(footer.rjust(len(content), b"\xff"))
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 @contextmanager
 def written_plans() -> Iterator[list[str]]:
     """Collect the physical plan of every frame that is written inside the block."""
