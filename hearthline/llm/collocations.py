@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hearthline.llm.corpus import UNDETERMINED, whole_text
 from hearthline.llm.edge_counts import weigh_phrases
 from hearthline.operators.merge import union_all
-from hearthline.operators.skew import hot_key_join
+from hearthline.operators.skew import hot_key_join, salted_join
 from hearthline.runtime import materialize, materialize_result
 
 MAX_WORDS = 3
@@ -117,7 +117,7 @@ def score_collocations(graph: PhraseGraph, contained_percent: int = CONTAINED_PE
     contained = parts.where("size > 1").groupBy(*_PHRASE).agg(F.max("a").alias("longer"))
     standing = scored.join(contained, _PHRASE, "left").where(f"(100 * longer >= {contained_percent} * a) IS NOT TRUE")
     totals = counts.where("n_words = 0").selectExpr("lang", "count AS n")
-    return hot_key_join(materialize(standing), totals, ["lang"], spread_by="phrase").select(
+    return salted_join(standing, totals, ["lang"], spread_by="phrase").select(
         *_PHRASE, "a", "weakest.l", "weakest.r", "n", "weakest.score"
     )
 
