@@ -1,14 +1,15 @@
 """Assembling WARC records into captures: one nested row for a response with its request and metadata.
 
 Crawlers differ in which record names which in ``WARC-Concurrent-To``, and the records of one capture may lie in
-different files. So links are followed in both directions, by joins on record ids. Payloads are shuffled once.
+different files. So links are followed in both directions, by joins on record ids alone. The archives are read twice,
+first for the headers and then for the payloads, which are thus never stored again and are shuffled once.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.corpus import broadcast_if_small
-from hearthline.runtime import materialize
+from hearthline.runtime import materialize, materialize_result
 
 _ANSWERS = ("response", "revisit", "resource")
 
@@ -28,21 +29,12 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     id count once, and one without an id is known by its file and number. Other types of record are left out.
     """
     record_id = F.coalesce("record_id", F.concat_ws("#", "archive", "record_no"))
-    records = materialize(records.withColumn("record_id", record_id))
-    answers = records.where(F.col("record_type").isin(*_ANSWERS)).withColumn("capture_id", F.col("record_id"))
-    requests = materialize(_attach(records.where("record_type = 'request'"), answers))
-    notes = _attach(records.where("record_type = 'metadata'"), answers.select(*requests.columns).union(requests))
-
-    def listed(kind: str) -> Column:
-        return F.expr(f"sort_array(collect_list(struct(record_id, head)) FILTER (WHERE record_type = '{kind}'))")
-
-    companions = materialize(requests.union(notes).groupBy("capture_id").agg(
-        listed("request").alias("requests"), listed("metadata").alias("notes"),
-        F.min("target_uri").alias("asked_uri"), F.min("date").alias("asked_at"),
-    ))
-    originals = broadcast_if_small(materialize(_originals(answers, companions)))
+    records = records.withColumns({"record_id": record_id, "capture_id": record_id})
+    linked = materialize_result(records.sparkSession, lambda: _link(materialize(records.drop("payload"))))
+    companions = linked.where("referred IS NULL").drop("referred", "original")
+    originals = broadcast_if_small(materialize(linked.where("referred IS NOT NULL").select("referred", "original")))
     captures = (
-        answers.dropDuplicates(["capture_id"])
+        records.where(F.col("record_type").isin(*_ANSWERS)).dropDuplicates(["capture_id"])
         .join(companions, "capture_id", "full")
         .join(originals, _referral() == F.col("referred"), "left")
     )
@@ -68,6 +60,22 @@ def metadata_field(metadata: Column, name: str) -> Column:
     return F.get(F.filter(F.flatten(metadata["fields"]), lambda field: field["name"] == name), 0)["value"]
 
 
+def _link(headers: DataFrame) -> DataFrame:
+    """All that the headers tell: each capture's ``requests`` and ``notes``, followed by the :func:`_originals`."""
+    answers = headers.where(F.col("record_type").isin(*_ANSWERS))
+    requests = materialize(_attach(headers.where("record_type = 'request'"), answers))
+    notes = _attach(headers.where("record_type = 'metadata'"), answers.select(*requests.columns).union(requests))
+
+    def listed(kind: str) -> Column:
+        return F.expr(f"sort_array(collect_list(struct(record_id, head)) FILTER (WHERE record_type = '{kind}'))")
+
+    companions = materialize(requests.union(notes).groupBy("capture_id").agg(
+        listed("request").alias("requests"), listed("metadata").alias("notes"),
+        F.min("target_uri").alias("asked_uri"), F.min("date").alias("asked_at"),
+    ))
+    return companions.unionByName(_originals(answers, companions), allowMissingColumns=True)
+
+
 def _attach(loose: DataFrame, placed: DataFrame) -> DataFrame:
     """Give each distinct loose record the ``capture_id`` of a placed one that shares an id with it, else its own."""
     linked_ids = F.explode(F.array_distinct(F.array_append("concurrent_to", F.col("record_id")))).alias("linked_id")
@@ -78,9 +86,10 @@ def _attach(loose: DataFrame, placed: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(record_id != linked_id, capture_id)).capture_id AS capture_id"))
     )
     details = F.struct("record_type", "concurrent_to", "target_uri", "date", "head")
+    claims = loose.select("record_id", linked_ids).join(owners, "linked_id").drop("linked_id")
     return (
-        loose.select("record_id", details.alias("details"), linked_ids)
-        .join(owners, "linked_id", "left")
+        loose.select("record_id", details.alias("details"))
+        .unionByName(claims, allowMissingColumns=True)
         .groupBy("record_id")
         .agg(F.coalesce(F.min("capture_id"), "record_id").alias("capture_id"), F.min("details").alias("details"))
         .select("capture_id", "record_id", "details.*")

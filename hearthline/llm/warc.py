@@ -1,27 +1,37 @@
 """Writing pages as WARC 1.1 archives, and reading the records of any such archives."""
 
-import gzip
-import io
+import re
+import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from hashlib import sha1
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
-from hearthline.filesystem import hadoop_path, list_names
+from hearthline.filesystem import exists, make_folder, qualified_uri
 from hearthline.llm.corpus import broadcast_if_small
-from hearthline.llm.workers import BATCH_BYTES, map_column, map_partitions, runs_of
+from hearthline.llm.workers import BATCH_BYTES, map_partitions, runs_of
 from hearthline.runtime import materialize
 
 UNREADABLE = "unreadable"
 CAPTURES_PER_FILE = 10_000
+BYTES_PER_FILE = 32 << 20
 _CRLF = "\r\n"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_FRAMING = 16 + zlib.MAX_WBITS
+_CHUNK_BYTES = 8 << 10
+# A version line after any white space, the header lines, and the blank line that ends them.
+_RECORD_START = re.compile(rb"\s*+WARC/[^\n]*+\n((?:[ \t]*+\S[^\n]*+\n)*+)[ \t\r]*+\n")
+_FOLD = re.compile(r"[ \t\r]*\n[ \t]+")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_COLUMNS = {
     "archive": "string", "record_no": "bigint", "record_type": "string", "record_id": "string",
@@ -36,6 +46,7 @@ def write_warc(
     captured_at: datetime | None = None,
     min_revisit_bytes: int = 0,
     captures_per_file: int = CAPTURES_PER_FILE,
+    bytes_per_file: int = BYTES_PER_FILE,
 ) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) to a new folder of ``.warc.gz`` files, gzipped per record.
 
@@ -44,6 +55,9 @@ def write_warc(
     one. Null ids rank last, and the address breaks ties. A null ``html`` is an empty payload, a null or empty
     ``url`` is ``about:blank``, and other columns are ignored. Repeated rows get the same record ids, which makes
     them one capture. Payloads are never cut, and no pages give a folder without records.
+
+    A file ends with the capture that brings it to ``captures_per_file`` or to ``bytes_per_file``. The tasks write
+    the files themselves, so the folder must be on a file system that PyArrow can reach.
     """
     spark = pages.sparkSession
     captures = _identify(pages)
@@ -56,13 +70,7 @@ def write_warc(
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = captures.join(broadcast_if_small(originals), "digest", "left").select(_records(date).alias("records"))
-    members = records.select(map_column(spark, F.col("records"), _compress, "binary").cast("string"))
-    members.write.options(lineSep="\0", maxRecordsPerFile=captures_per_file, compression="none").text(folder)
-    for name in list_names(spark, folder):
-        if name.endswith(".txt"):
-            system, written = hadoop_path(spark, f"{folder}/{name}")
-            if not system.rename(written, hadoop_path(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")[1]):
-                raise OSError(f"cannot name the archive {folder}/{name}")
+    _write_archives(records, folder, captures_per_file, bytes_per_file)
 
 
 def read_warc(spark: SparkSession, folder: str, payloads: bool = True, streamed: bool = False) -> DataFrame:
@@ -76,19 +84,24 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True, streamed:
     as they are read, so that a task holds only a few records. The rows are the same, except that damage to the
     compression itself is then Spark's to handle and by default fails the job.
     """
+    schema = ", ".join(f"{name} {kind}" for name, kind in _RECORD_COLUMNS.items())
+    fields = to_arrow_schema(DataType.fromDDL(schema))
+
+    def by_column(rows: list[tuple]) -> dict:
+        return {field.name: pa.array(values, field.type) for field, values in zip(fields, zip(*rows))}
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for archive, parts in runs_of(batches, "path"):
             pieces = (piece.as_buffer() for part in parts for piece in part["content"])
             path, rows, held = archive.as_py(), [], 0
-            for record_no, (headers, block) in enumerate(_split_records(io.BufferedReader(_Rejoined(pieces)))):
+            for record_no, (headers, block) in enumerate(_split_records(pieces)):
                 rows.append((path, record_no, *_describe(headers, block, payloads)))
                 held += len(block) + 1_024
                 if held >= BATCH_BYTES:
-                    yield dict(zip(_RECORD_COLUMNS, map(pa.array, zip(*rows))))
+                    yield by_column(rows)
                     rows, held = [], 0
             if rows:
-                yield dict(zip(_RECORD_COLUMNS, map(pa.array, zip(*rows))))
+                yield by_column(rows)
 
     def scan(source: str, pattern: str, **options: str) -> DataFrame:
         return spark.read.load(folder, source, pathGlobFilter=pattern, recursiveFileLookup=True, **options)
@@ -97,7 +110,6 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True, streamed:
     if streamed:
         unpacked = scan("text", "*.warc.gz", lineSep=2 * _CRLF)
         files = files.union(unpacked.select("_metadata.file_path", F.col("value").cast("binary")))
-    schema = ", ".join(f"{name} {kind}" for name, kind in _RECORD_COLUMNS.items())
     records = map_partitions(files.toDF("path", "content"), parse, schema)
     typed = {"date": F.try_to_timestamp("date"), "payload_digest": _base32(F.col("sha1"))}
     return records.withColumns(typed).drop("sha1")
@@ -167,80 +179,96 @@ def _base32(sha1_hex: Column) -> Column:
     return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def _compress(captures: pa.ListArray) -> pa.Array:
-    """Each capture's records as gzip members, less the final zero byte.
+def _write_archives(captures: DataFrame, folder: str, max_captures: int, max_bytes: int) -> None:
+    """Have each task gzip the ``records`` of its captures into files of its own.
 
-    Spark's text writer puts that byte back as its line separator, so the archives get Spark's task commits and
-    file systems. A member ends in zero unless it holds 16 MiB or more, in which case an empty one is added.
+    A file gets its name once it is whole, from a digest of its bytes. A task that runs again therefore replaces
+    its files, or at worst adds second copies of records, which count once; it never loses any.
     """
-    packed = []
-    for records in captures.to_pylist():
-        members = b"".join(gzip.compress(record, compresslevel=1, mtime=0) for record in records)
-        packed.append((members + gzip.compress(b"", mtime=0) if members[-1] else members)[:-1])
-    return pa.array(packed, pa.binary())
-
-
-class _Rejoined(io.RawIOBase):
-    """A file that arrives whole, or cut at its blank lines, as one stream again."""
-
-    def __init__(self, pieces: Iterator[pa.Buffer]):
-        self._chunks = islice((chunk for piece in pieces for chunk in (_BLANK_LINE, piece)), 1, None)
-        self._rest = memoryview(b"")
+    spark = captures.sparkSession
+    if exists(spark, folder):
+        raise FileExistsError(f"{folder} is no new folder")
+    make_folder(spark, folder)
+    uri = qualified_uri(spark, folder)
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        system, root = FileSystem.from_uri(uri)
+        members = (
+            b"".join(zlib.compress(record, level=1, wbits=_GZIP_FRAMING) for record in records)
+            for batch in batches for records in batch["records"].to_pylist()
+        )
+        for first in members:
+            draft, digest = f"{root}/_draft-{uuid.uuid4().hex}", sha1()
+            with system.open_output_stream(draft) as stream:
+                for capture in chain([first], islice(members, max_captures - 1)):
+                    stream.write(capture)
+                    digest.update(capture)
+                    if stream.tell() >= max_bytes:
+                        break
+            name = f"part-{TaskContext.get().partitionId():05d}-{digest.hexdigest()}.warc.gz"
+            system.move(draft, f"{root}/{name}")
+            yield {"name": [name]}
+
+    map_partitions(captures, write_files, "name string").write.format("noop").mode("append").save()
+
+
+def _contents(pieces: Iterator[pa.Buffer]) -> Iterator[bytes]:
+    """A file that arrives whole, or cut at its blank lines, in small chunks; unpacked, if it is gzip members."""
+    first = next(pieces)
+    rejoined = chain([first], (part for piece in pieces for part in (_BLANK_LINE, piece)))
+    chunks = (bytes(part[at:at + _CHUNK_BYTES]) for part in rejoined for at in range(0, len(part), _CHUNK_BYTES))
+    if bytes(first[:len(_GZIP_MAGIC)]) != _GZIP_MAGIC:
+        yield from chunks
+        return
+    member = None
+    for chunk in chunks:
+        # Members may be padded with zeros.
+        while chunk := chunk if member else chunk.lstrip(b"\0"):
+            member = member or zlib.decompressobj(_GZIP_FRAMING)
+            yield member.decompress(chunk)
+            chunk, member = member.unused_data, None if member.eof else member
+    if member:
+        raise EOFError("the archive is cut off")
+
+
+def _split_records(pieces: Iterator[pa.Buffer]) -> Iterator[tuple[list[tuple[str, str]], bytes]]:
+    """Each record's headers as lower-case names and values, and its block."""
+    chunks, held = _contents(pieces), bytearray()
+    try:
+        for chunk in chunks:
+            held += chunk
+            while start := _RECORD_START.match(held):
+                headers, first = _read_headers(start[1].decode(errors="replace")), start.end()
+                end = first + int(dict(headers)["content-length"])
+                while len(held) < end and (more := next(chunks, None)) is not None:
+                    held += more
+                if not first <= end <= len(held):
+                    raise EOFError("the record is cut off")
+                yield headers, bytes(held[first:end])
+                del held[:end]
+            if not b"WARC/".startswith(held.lstrip()[:5]):
+                raise ValueError("no record starts here")
+        if held.strip():
+            raise EOFError("the header is cut off")
+    except (EOFError, LookupError, ValueError, zlib.error) as damage:
+        yield [("warc-type", UNREADABLE)], repr(damage).encode()
 
-    def readable(self) -> bool:
-        return True
 
-    def readinto(self, target: memoryview) -> int:
-        while not self._rest and (chunk := next(self._chunks, None)) is not None:
-            self._rest = memoryview(chunk).cast("B") if len(chunk) else self._rest
-        size = min(len(target), len(self._rest))
-        target[:size], self._rest = self._rest[:size], self._rest[size:]
-        return size
+def _read_headers(lines: str) -> list[tuple[str, str]]:
+    if "\n " in lines or "\n\t" in lines:
+        lines = _FOLD.sub(" ", lines)
+    return [(name.lower(), value.strip()) for name, value in [line.split(":", 1) for line in lines.split("\n")[:-1]]]
 
 
-def _split_records(file: io.BufferedReader) -> Iterator[tuple[dict[str, list[str]], bytes]]:
-    """Each record's header values by lower-case name, and its block."""
-    stream = gzip.open(file) if file.peek().startswith(_GZIP_MAGIC) else file
-    try:
-        for version in stream:
-            if version.isspace():
-                continue
-            if not version.startswith(b"WARC/"):
-                raise ValueError("no record starts here")
-            headers = _read_headers(stream)
-            length = int(headers["content-length"][0])
-            block = stream.read(length)
-            if len(block) != length:
-                raise EOFError("the record is cut off")
-            yield headers, block
-    except (EOFError, LookupError, MemoryError, OSError, OverflowError, ValueError, zlib.error) as damage:
-        yield {"warc-type": [UNREADABLE]}, repr(damage).encode()
-
-
-def _read_headers(stream: Iterator[bytes]) -> dict[str, list[str]]:
-    headers, values = {}, []
-    for raw in stream:
-        line = raw.decode(errors="replace")
-        if line.isspace():
-            break
-        if line[0] in " \t":
-            values[-1] = f"{values[-1]} {line.strip()}".lstrip()
-        else:
-            name, value = line.split(":", 1)
-            values = headers.setdefault(name.lower(), [])
-            values.append(value.strip())
-    return headers
-
-
-def _describe(headers: dict[str, list[str]], block: bytes, keep_payload: bool) -> tuple:
-    first = {name: values[0] for name, values in headers.items()}
+def _describe(headers: list[tuple[str, str]], block: bytes, keep_payload: bool) -> tuple:
+    first, concurrent = dict(reversed(headers)), [value for name, value in headers if name == "warc-concurrent-to"]
     kind = first.get("warc-type", "").lower()
     if first.get("content-type", "").lower().startswith("application/http"):
         head, _, payload = block.partition(_BLANK_LINE)
     else:
         head, payload = (block, b"") if kind in ("metadata", "warcinfo", UNREADABLE) else (b"", block)
     return (
-        kind, first.get("warc-record-id"), headers.get("warc-concurrent-to", []), first.get("warc-refers-to"),
+        kind, first.get("warc-record-id"), concurrent, first.get("warc-refers-to"),
         first.get("warc-target-uri"), first.get("warc-date"), first.get("warc-payload-digest"),
         head.decode(errors="replace"), payload if keep_payload else None, len(payload), sha1(payload).hexdigest(),
     )

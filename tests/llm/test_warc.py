@@ -61,7 +61,18 @@ def test_the_round_trip_carries_payloads_through_the_assembly(spark, tmp_path, m
     assert tally(result, "page_id", "payload_bytes") == Counter([(1, 9)])
     # Spark would not read or shuffle a column that the result does not use.
     result.explain("formatted")
-    assert re.search(r"ReadSchema: .*\bpayload:binary", capsys.readouterr().out)
+    assert re.search(r"Exchange\nInput .*\bpayload#", capsys.readouterr().out)
+
+
+def test_archives_are_bounded_by_bytes_and_named_by_their_contents(spark, tmp_path):
+    rng = random.Random(4)
+    pages = pages_of(spark, [(number, "http://a.example/", rng.randbytes(5_000).hex()) for number in range(12)])
+    for folder in ("first", "again"):
+        write_warc(pages.coalesce(1), f"{tmp_path}/{folder}", datetime(2026, 1, 2, tzinfo=UTC), bytes_per_file=16_000)
+    sizes = {path.name: path.stat().st_size for path in tmp_path.glob("first/*")}
+    assert len(sizes) == 4 and max(sizes.values()) < 24_000
+    assert {path.name for path in tmp_path.glob("again/*")} == set(sizes)
+    assert read_warc(spark, f"{tmp_path}/first").count() == 36
 
 
 def test_every_record_is_a_well_formed_gzip_member(spark, tmp_path):
