@@ -61,7 +61,7 @@ def test_the_round_trip_carries_payloads_through_the_assembly(spark, tmp_path, m
     assert tally(result, "page_id", "payload_bytes") == Counter([(1, 9)])
     # Spark would not read or shuffle a column that the result does not use.
     result.explain("formatted")
-    assert re.search(r"Exchange\nInput .*\bpayload#", capsys.readouterr().out)
+    assert re.search(r"partial_first\(payload#", capsys.readouterr().out)
 
 
 def test_archives_are_bounded_by_bytes_and_named_by_their_contents(spark, tmp_path):
