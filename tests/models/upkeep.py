@@ -2,11 +2,12 @@
 
 import copy
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 from operator import attrgetter
 from types import SimpleNamespace
 
+from hearthline.sources.tables import HOPPER_COLUMNS
 from tests.models import feeds, runs, storing, watching
 from tests.models.sheets import all_sheets
 from tests.models.values import OFFSET, grouped, local_day
@@ -24,7 +25,7 @@ def total(amounts):
 
 
 def _sheet_days(alone, sheet):
-    """Load a workbook for one spec, under a master that knows every code, with all its other sheets emptied."""
+    """Load a workbook for one spec, with its other sheets emptied, every code active, and an early snapshot."""
     spec, load = sheet.spec, runs.LOADS[sheet.spec.feed]
     tabs = {cell.sheet_idx: cell for cell in alone.sheet_cells if cell.sheet_idx != sheet.idx}
     cells = [cell for row in sheet.grid.values() for cell in row.values()]
@@ -33,6 +34,8 @@ def _sheet_days(alone, sheet):
              for code in (spec.material_code, spec.offline_code)]
     rivals = [other for other in alone.sheet_specs if other.pick == spec.pick == "glob" and other is not spec]
     own = changed(alone, sheet_cells=cells, materials=codes, sheet_specs=[spec, *rivals], field_rules=sheet.rules)
+    hoppers = dict.fromkeys(HOPPER_COLUMNS)
+    own.hopper_history = [SimpleNamespace(site_id=sheet.book.site_id, snapshot_id=0, date_time=datetime.min, **hoppers)]
     if spec.source_name == "yard_stock":
         return {day for yard in feeds.yard_sheets(own) for day in (yard.sheet.period, local_day(yard.date_time))}
     if spec.source_name == "sinter_stock":
