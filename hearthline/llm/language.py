@@ -3,191 +3,265 @@
 The method is that of Jauhiainen et al., "HeLI, a Word-Based Backoff Method for Language Identification" (2016). A
 word that any language knows scores its log frequency in each. Any other word scores the mean of its longest known
 n-grams. A text gets the language with the best mean over its words.
+
+The model is a set of tables and may have any size. Only its *head*, the commonest words up to a fixed number of
+bytes, is sent to the workers; all other words are scored by joins. A score is kept as its *gain* over that of a
+language which lacks the feature, in whole units, so that sums are sparse and do not depend on their order.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.llm.corpus import whole_text
-from hearthline.llm.words import letter_words, strings_between, text_bytes
-from hearthline.llm.workers import map_batches, map_column, struct_of
-from hearthline.runtime import collect_settings, materialize, scratch_scope
-
-UNDETERMINED = "und"
-MAX_LANGUAGES = 2_000
+from hearthline.llm.corpus import UNDETERMINED, broadcast_if_small, document_key, drop_documents, whole_text
+from hearthline.llm.words import (
+    first_places, hash_words, letter_words, number_pairs, ranges, strings_between, text_bytes,
+)
+from hearthline.llm.workers import map_batches, map_column, shared, struct_of
+from hearthline.operators.merge import union_all
+from hearthline.runtime import materialize, materialize_result, run_together
+
+HEAD_BYTES = 24 << 20
+# A text is foreign if its words fit its best language this much worse than that language's own words do ...
+MIN_FIT = 0.5
+# ... and if that is more standard errors than its shortness can explain.
+_STANDARD_ERRORS = 4
 # The ``size`` of a feature that is a whole word; an n-gram's is its number of characters.
 _WORD = 0
 # In a language that lacks it, a feature counts as this many times rarer than the rarest one kept.
 _UNSEEN_RARITY = 10
+_GAIN_UNITS = 1 << 24
+# What the head needs for a word beside its letters, and again for each language that has it.
+_ENTRY_BYTES = 20
 _COUNTS = "lang string, size int, feature string, count bigint"
-
-
-@dataclass(frozen=True)
-class FeatureScores:
-    """The log frequencies of the features of one batch of texts, as a sparse matrix."""
-
-    n_features: int
-    feature_no: np.ndarray
-    language_no: np.ndarray
-    log_frequency: np.ndarray
-    unseen_score: float
-
-    def column(self, language_no: int) -> np.ndarray:
-        scores = np.full(self.n_features, self.unseen_score)
-        own = self.language_no == language_no
-        scores[self.feature_no[own]] = self.log_frequency[own]
-        return scores
-
-
-@dataclass(frozen=True)
-class FeatureTable:
-    """The log frequencies of the words, or of the n-grams of one size, with one entry per feature and language."""
-
-    size: int
-    features: pa.ChunkedArray
-    language_no: np.ndarray
-    log_frequency: np.ndarray
-    unseen_score: float
-
-    def look_up(self, distinct: pa.Array) -> FeatureScores:
-        # Hashing the batch and scanning the table takes far less time and memory than the reverse.
-        found = pc.index_in(self.features, distinct.cast(self.features.type))
-        entries = pc.indices_nonzero(found.is_valid()).to_numpy()
-        return FeatureScores(
-            len(distinct), found.drop_null().to_numpy(), self.language_no[entries], self.log_frequency[entries],
-            self.unseen_score,
-        )
+_SCAN = """struct<n_words: bigint, gains: array<struct<lang: string, gain: bigint>>,
+    rare: array<struct<feature: string, times: bigint>>>"""
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages in sorted order, and their tables in the order in which a word tries them."""
-
-    languages: list[str]
-    tables: list[FeatureTable]
+    """Three stored tables.
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        words = letter_words(texts)
-        distinct, codes = words.distinct()
-        evidence = list(self._back_off(pc.utf8_lower(distinct)))
-        means = np.zeros((len(texts), max(len(self.languages), 1)))
-        for language_no in range(len(self.languages)):
-            scores = np.zeros(len(distinct))
-            for table, word_no, feature_no, share in evidence:
-                scores += np.bincount(word_no, table.column(language_no)[feature_no] * share, len(distinct))
-            means[:, language_no] = words.sum_by_text(scores[codes]) / np.maximum(words.counts, 1)
-        decided = (words.counts > 0) & bool(self.languages)
-        names = pa.array([*self.languages, UNDETERMINED])
-        return struct_of(
-            lang_pred=names.take(np.where(decided, means.argmax(axis=1), len(self.languages))),
-            score=decided / np.exp(means - means.max(axis=1, keepdims=True)).sum(axis=1),
-        )
+    ``words`` and ``grams`` have each ``feature`` with its ``count`` and its ``gains`` by language. ``languages`` has
+    the mean and the standard deviation of the gain that a word of each ``lang`` would get had it not been trained on.
+    """
 
-    def _back_off(self, words: pa.Array) -> Iterator[tuple[FeatureScores, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per table, the known features of the words that no earlier table knew, and their shares of each word."""
-        unseen = np.arange(len(words))
-        for table in self.tables:
-            features, owners = _features(words.take(unseen), table.size)
-            coded = features.dictionary_encode()
-            scores, codes = table.look_up(coded.dictionary), coded.indices.to_numpy()
-            is_known = np.isin(codes, scores.feature_no)
-            owners, found = owners[is_known], codes[is_known]
-            known = np.bincount(owners, minlength=len(unseen))
-            yield scores, unseen[owners], found, 1 / known[owners]
-            unseen = unseen[known == 0]
+    words: DataFrame
+    grams: DataFrame
+    languages: DataFrame
+    longest_gram: int
 
 
 def train_language_model(docs: DataFrame, longest_gram: int = 4, table_size: int | None = None) -> LanguageModel:
     """Count the words and n-grams of all rows that have a ``lang``; only that and ``text`` are read.
 
-    The model keeps every feature, so it grows with the vocabulary, and must fit in memory here and in each worker.
-    Given a ``table_size``, it keeps only each language's commonest features, up to an equal share of that per
-    table. Equally common features are then kept or left together, and rarer words are scored by their n-grams.
-    Without any labelled letter the model has no languages.
+    The model keeps every feature of any number of languages. Given a ``table_size``, it keeps only each language's
+    commonest features, up to an equal share of that per size. Equally common features are then kept or left
+    together, and rarer words are scored by their n-grams. Without any labelled letter the model has no languages.
     """
-    sizes = [_WORD, *range(longest_gram, 0, -1)]
 
     def count_grams(batch: pa.RecordBatch) -> Iterator[dict]:
-        for size in sizes[1:]:
+        for size in range(1, longest_gram + 1):
             grams, owners = _features(batch["feature"], size)
             yield _tally(grams, size, batch["lang"], owners, batch["count"].to_numpy()[owners])
 
     def total(counts: DataFrame) -> DataFrame:
         return materialize(counts.groupBy("lang", "size", "feature").agg(F.sum("count").alias("count")))
 
+    def by_feature(counts: DataFrame) -> DataFrame:
+        entry = F.expr(f"struct(lang, bigint((ln(count / total) - floor) * {_GAIN_UNITS}) AS gain)")
+        kept = counts.join(scales, ["lang", "size"]).where("count >= least").repartition("feature")
+        return materialize(
+            kept.groupBy("size", "feature").agg(F.sum("count").alias("count"), F.collect_list(entry).alias("gains"))
+        )
+
+    def calibrate() -> DataFrame:
+        left_out = F.expr("if(count > least, ln((count - 1) / total) - floor, 0)")
+        moments = words.join(scales, ["lang", "size"]).withColumn("gain", left_out).groupBy("lang").agg(
+            F.expr("sum(gain * count / total) AS mean"), F.expr("sum(gain * gain * count / total) AS square")
+        )
+        return materialize(moments.selectExpr("lang", "mean", "sqrt(greatest(square - mean * mean, 0)) AS deviation"))
+
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
-    with scratch_scope(docs.sparkSession):
-        words = total(map_batches(labelled, _count_words, _COUNTS))
-        found = collect_settings(words.select("lang").distinct(), "languages", MAX_LANGUAGES)
-        languages = sorted(row.lang for row in found)
-        counts = words.unionByName(total(map_batches(words, count_grams, _COUNTS)))
-        limit = None if table_size is None else table_size // max(len(languages), 1)
-        tables = list(_tables(_log_frequencies(counts, limit).toArrow(), sizes, languages))
-    pa.default_memory_pool().release_unused()
-    return LanguageModel(languages, tables)
+    words = total(map_batches(labelled, _count_words, _COUNTS))
+    grams = total(map_batches(words, count_grams, _COUNTS))
+    limit = None if table_size is None else table_size // max(words.select("lang").distinct().count(), 1)
+    scales = broadcast_if_small(materialize(_scales(words.unionByName(grams), limit)))
+    tables = run_together(docs.sparkSession, {
+        "words": lambda: by_feature(words), "grams": lambda: by_feature(grams), "languages": calibrate,
+    })
+    return LanguageModel(**tables, longest_gram=longest_gram)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` for every row, from its whole text alone, in one scan.
+def identify_languages(docs: DataFrame, model: LanguageModel, head_bytes: int = HEAD_BYTES) -> DataFrame:
+    """``doc_id``, ``lang_pred`` and ``score`` for every row, from its whole text alone; ``head_bytes`` affects none.
 
     The score is the winner's share of the likelihood of an average word. Ties go to the first language in sorted
     order. A text that is null or has no letter, and any text under a model without languages, is ``und`` with
     score 0. Every word of a very long text counts. Null or repeated ids and repeated rows each keep their row,
     other columns are ignored, and no documents give no rows.
     """
-    return docs.select("doc_id", _prediction(docs.sparkSession, model).alias("best")).select("doc_id", "best.*")
-
-
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose language scores above ``min_score``: by default, above all others together.
-
+    n_languages, first = model.languages.agg(F.count("*"), F.min("lang")).first()
+    rivals = F.expr(f"""coalesce(aggregate(
+        ranking, ({n_languages} - size(ranking)) * exp(best.loss / units),
+        (odds, other) -> odds + exp((best.loss - other.loss) / units)), {n_languages})""")
+    is_decided = (F.col("n_words") > 0) & (n_languages > 0)
+    return materialize_result(docs.sparkSession, lambda: _rank_languages(docs, model, head_bytes).select(
+        "doc_id",
+        F.when(is_decided, F.coalesce("best.lang", F.lit(first))).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(is_decided, F.try_divide(F.lit(1), rivals)).otherwise(0.0).alias("score"),
+    ))
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, min_fit: float = MIN_FIT) -> DataFrame:
+    """The rows, unchanged, but for those whose text is clearly in none of the model's languages.
+
+    That is a text of which no language knows a single letter, or one whose words gain significantly less in its
+    best language than that language's training words do, and less than ``min_fit`` of that. How well other
+    languages fit does not matter, so close variants and ties cost no text. Repeated rows stay or go together.
     A model without languages has no grounds to reject anything but texts without a letter.
     """
-    if not model.languages:
+    if model.languages.isEmpty():
         return docs.where(whole_text().rlike(r"\p{L}"))
-    return docs.where(_prediction(docs.sparkSession, model)["score"] > min_score)
-
 
-def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
-    shared = spark.sparkContext.broadcast(model)
-    return map_column(
-        spark, whole_text(), lambda texts: shared.value.predict(texts), "struct<lang_pred: string, score: double>"
+    def foreign() -> DataFrame:
+        ranked = _rank_languages(docs, model, HEAD_BYTES).withColumn("lang", F.col("best.lang"))
+        least = f"least({min_fit} * mean, mean - {_STANDARD_ERRORS} * deviation / sqrt(greatest(n_words, 1)))"
+        calibrated = ranked.join(broadcast_if_small(model.languages), "lang", "left")
+        return calibrated.where(f"lang IS NULL OR best.word_gain / units < {least}").select("doc_key").distinct()
+
+    return drop_documents(docs, materialize_result(docs.sparkSession, foreign))
+
+
+def _rank_languages(docs: DataFrame, model: LanguageModel, head_bytes: int) -> DataFrame:
+    """Each row's ``ranking`` of the languages that gain anything, the ``best`` of them, and its ``units`` per mean."""
+    spark = docs.sparkSession
+    with shared(spark, _Head(_commonest(model.words, head_bytes))) as head:
+        scan = map_column(spark, whole_text(), lambda texts: head.value.scan(texts), _SCAN)
+        scanned = docs.select("doc_id", document_key(docs).alias("doc_key"), scan.alias("scan"))
+        numbered = scanned.withColumn("row_no", F.monotonically_increasing_id())
+        texts = materialize(numbered.select("row_no", "doc_id", "doc_key", "scan.*"))
+    # The join is stored as it is, so adaptive execution can split a word that a third of the texts have.
+    looked_up = texts.select("row_no", F.inline("rare")).join(model.words.hint("merge"), "feature", "left")
+    rare = materialize(looked_up.selectExpr(
+        "row_no", "times", "gains",
+        "if(gains IS NULL, struct(monotonically_increasing_id() AS use_no, feature AS word), NULL) AS unseen",
+    ))
+    known = texts.selectExpr("row_no", "1L AS times", "gains").unionByName(rare.drop("unseen"))
+    evidence = [
+        known.select("row_no", "times", F.inline("gains")).withColumn("word_gain", F.col("gain")),
+        *_back_off(rare.where("unseen IS NOT NULL").select("row_no", "times", "unseen.*"), model),
+    ]
+    sums = union_all(evidence).groupBy("row_no", "lang").agg(
+        F.expr("-sum(times * gain) AS loss"), F.expr("coalesce(sum(times * word_gain), 0) AS word_gain")
     )
+    rankings = sums.groupBy("row_no").agg(F.expr("sort_array(collect_list(struct(loss, lang, word_gain))) AS ranking"))
+    return texts.join(rankings, "row_no", "left").withColumns({
+        "best": F.get("ranking", 0), "units": F.greatest("n_words", F.lit(1)) * _GAIN_UNITS,
+    })
+
+
+def _back_off(unseen: DataFrame, model: LanguageModel) -> Iterator[DataFrame]:
+    """Per size, the mean gains of the known n-grams of those words that had no longer known one."""
+    use = ["use_no", "row_no", "times"]
+    for size in range(model.longest_gram, 0, -1):
+        if unseen.isEmpty():
+            return
+        padded = F.expr("concat(' ', word, ' ')" if size > 1 else "word")
+        gram = F.explode(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{size}}})).")))
+        known = unseen.repartition("use_no").select(*use, gram.alias("feature")).join(
+            broadcast_if_small(model.grams.where(F.col("size") == size)), "feature"
+        )
+        sums = known.select(*use, F.posexplode("gains").alias("place", "entry")).groupBy(*use, "entry.lang").agg(
+            F.sum("entry.gain").alias("gain"), F.expr("count_if(place = 0) AS grams")
+        )
+        means = materialize(sums.selectExpr(*use, "lang", "gain div (sum(grams) OVER (PARTITION BY use_no)) AS gain"))
+        yield means
+        unseen = materialize(unseen.join(means.select("use_no").distinct(), "use_no", "left_anti"))
+
+
+def _commonest(words: DataFrame, max_bytes: int) -> pa.Table:
+    """The commonest words that fit in ``max_bytes``; equally common ones are taken or left together."""
+    cost = F.sum(F.expr(f"octet_length(feature) + {_ENTRY_BYTES} * (1 + size(gains))")).alias("bytes")
+    levels = words.groupBy("count").agg(cost).orderBy(F.desc("count")).limit(max_bytes // (2 * _ENTRY_BYTES)).toArrow()
+    fitting = levels["count"].to_numpy()[np.cumsum(levels["bytes"].to_numpy()) <= max_bytes]
+    is_common = F.col("count") >= int(fitting[-1]) if len(fitting) else F.lit(False)
+    return words.where(is_common).select(F.xxhash64("feature").alias("hash"), "feature", "gains").toArrow()
+
+
+class _Head:
+    """Words with their gains, sorted by hash, so that a lookup costs the words looked up and not the model."""
+
+    def __init__(self, words: pa.Table):
+        words = words.sort_by("hash")
+        gains = words["gains"].combine_chunks()
+        languages = gains.flatten().field("lang").dictionary_encode()
+        self._hashes, self._words = words["hash"].to_numpy(), words["feature"].combine_chunks()
+        self._bounds = np.append(0, np.cumsum(gains.value_lengths().to_numpy()))
+        self._languages, self._language_no = languages.dictionary, languages.indices.to_numpy()
+        self._gains = gains.flatten().field("gain").to_numpy()
+
+    def scan(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's number of words, its gains from the words that are here, and how often it has each other."""
+        words = letter_words(texts)
+        distinct, codes = words.distinct()
+        distinct = pc.utf8_lower(distinct)
+        found, places = self._find(distinct)
+        sizes = self._bounds[places + 1] - self._bounds[places]
+        entries, word_no = ranges(self._bounds[places], sizes), np.repeat(found, sizes)
+        language_no, sums = self._language_no[entries], [np.empty((3, 0), np.int64)]
+        for language in np.unique(language_no):
+            gains, own = np.zeros(len(distinct)), language_no == language
+            gains[word_no[own]] = self._gains[entries[own]]
+            totals = words.sum_by_text(gains[codes]).astype(np.int64)
+            rows = np.flatnonzero(totals)
+            sums.append(np.stack([rows, np.full(len(rows), language), totals[rows]]))
+        sums = np.hstack(sums)
+        rows, language_no, totals = sums[:, np.argsort(sums[0], kind="stable")].copy()
+
+        is_rare = np.isin(codes, found, invert=True)
+        owners, codes = words.owners[is_rare], codes[is_rare]
+        uses = number_pairs(owners, codes)
+        firsts, each_text = first_places(uses), np.arange(len(texts) + 1)
+        return struct_of(
+            n_words=words.counts,
+            gains=pa.LargeListArray.from_arrays(
+                np.searchsorted(rows, each_text), struct_of(lang=self._languages.take(language_no), gain=totals)
+            ),
+            rare=pa.LargeListArray.from_arrays(
+                np.searchsorted(owners[firsts], each_text),
+                struct_of(feature=distinct.take(codes[firsts]), times=np.bincount(uses)),
+            ),
+        )
 
-
-def _tables(entries: pa.Table, sizes: list[int], languages: list[str]) -> Iterator[FeatureTable]:
-    for size in sizes:
-        rows = entries.filter(pc.equal(entries["size"], size))
-        if len(rows):
-            language_no = pc.index_in(rows["lang"], pa.array(languages)).cast(pa.int16()).to_numpy()
-            log_frequency = rows["log_frequency"].to_numpy()
-            unseen_score = log_frequency.min() - np.log(_UNSEEN_RARITY)
-            yield FeatureTable(size, rows["feature"], language_no, log_frequency, unseen_score)
+    def _find(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words that are here, and their places."""
+        places = np.searchsorted(self._hashes, hash_words(words))
+        found = np.flatnonzero(places < len(self._hashes))
+        found = found[pc.equal(self._words.take(places[found]), words.take(found)).to_numpy(zero_copy_only=False)]
+        return found, places[found]
 
 
-def _log_frequencies(counts: DataFrame, limit: int | None) -> DataFrame:
-    """Log frequencies of all features, or of at most the ``limit`` commonest per language and size.
+def _scales(counts: DataFrame, limit: int | None) -> DataFrame:
+    """Per language and size: the ``total`` count, the ``least`` that is kept, and the ``floor`` of an unseen feature.
 
-    The cut is read from a histogram of the counts, so no task sorts a language's vocabulary.
+    The cut at ``limit`` features is read from a histogram of the counts, so no task sorts a language's vocabulary.
     """
     commonest_first = Window.partitionBy("lang", "size").orderBy(F.desc("count"))
     fits = F.lit(True) if limit is None else F.sum("features").over(commonest_first) <= limit
-    cuts = (
+    rarest = F.min(F.expr("ln(least / total)")).over(Window.partitionBy("size"))
+    return (
         counts.groupBy("lang", "size", "count").agg(F.count("*").alias("features"))
         .withColumn("fits", fits)
         .groupBy("lang", "size")
         .agg(F.expr("min(count) FILTER (WHERE fits) AS least"), F.expr("sum(count * features) AS total"))
-    )
-    return (
-        counts.join(F.broadcast(cuts), ["lang", "size"])
-        .where("count >= least")
-        .selectExpr("lang", "size", "feature", "ln(count / total) AS log_frequency")
+        .withColumn("floor", rarest - log(_UNSEEN_RARITY))
     )
 
 

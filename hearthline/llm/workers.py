@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import groupby, pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -10,6 +11,7 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -45,6 +47,16 @@ def prepare_workers(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
+@contextmanager
+def shared(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Broadcast a value of bounded size for the length of the block. Store whatever uses it inside the block."""
+    broadcast = spark.sparkContext.broadcast(value)
+    try:
+        yield broadcast
+    finally:
+        broadcast.destroy()
+
+
 def map_column(spark: SparkSession, column: Column, kernel: Callable[[pa.Array], pa.Array], result: str) -> Column:
     """Apply ``kernel`` to batches of a column. ``result`` is the SQL type of the values that it returns."""
     prepare_workers(spark)
