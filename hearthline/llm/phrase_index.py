@@ -26,7 +26,7 @@ from hearthline.llm.words import ranges, search_words
 from hearthline.llm.workers import map_batches, map_partitions, runs_of, struct_of
 from hearthline.runtime import materialize
 
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 4 << 20
 QUERY_BLOCK_BYTES = 2 << 20
 _CANDIDATES_AT_ONCE = 1 << 20
 # A posting is its term's number in the upper half of an integer and its position in the lower.
