@@ -19,7 +19,8 @@ from hearthline.runtime import materialize_result
 def reject_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows, and drop texts that are clearly in none of them.
 
-    Null texts and texts without a letter go. A null ``lang`` is no reason to go, and stays null.
+    Null texts and texts without a letter go. A text that fits several languages equally well stays, and repeated
+    rows stay or go together. A null ``lang`` is no reason to go, and stays null.
     """
     return keep_identified(docs, train_language_model(docs))
 
