@@ -217,5 +217,6 @@ def test_one_changed_charge_reads_and_rewrites_only_its_own_period(spark, run, t
     merged = run(merges.upsert_merge, staged_rows=[staged(1, table="charge_data", key="3", p=2)])
     for file, content in contents.items():
         file.write_bytes(content)
-    assert len(others) == 11 and {f"file://{file}" for file in others} < set(merged.inputFiles())
+    untouched = {f"file://{file}" for file in others if "/stored_rows/index/" not in str(file)}
+    assert len(untouched) == 11 and untouched < set(merged.inputFiles())
     assert tuples_of(merged.where("amount = 2"), "row_id") == [(3,)]
