@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.llm.corpus import UNDETERMINED, whole_text
+from hearthline.llm.corpus import UNDETERMINED, phrase_at, whole_text
 from hearthline.llm.edge_counts import weigh_phrases
 from hearthline.operators.merge import union_all
 from hearthline.operators.skew import hot_key_join, salted_join
@@ -64,10 +64,10 @@ def phrase_counts(graph: PhraseGraph) -> DataFrame:
 
     def along_paths(n_words: int, margin: int) -> DataFrame:
         """The phrases of a path, but for ``margin`` at either end. They occur only there, so they have its weight."""
-        places = f"sequence({1 + margin}, size(words) - {n_words - 1 + margin})"
-        return graph.paths.where(f"size(words) >= {n_words + 2 * margin}").selectExpr(
-            "lang", f"explode(transform({places}, at -> array_join(slice(words, at, {n_words}), ' '))) AS phrase",
-            f"{n_words} AS n_words", "weight AS count",
+        places = F.expr(f"sequence({margin}, size(words) - {n_words + margin})")
+        phrase = F.explode(F.transform(places, lambda first: phrase_at(F.col("words"), first, n_words)))
+        return graph.paths.where(f"size(words) >= {n_words + 2 * margin}").select(
+            "lang", phrase.alias("phrase"), F.lit(n_words).alias("n_words"), F.col("weight").alias("count")
         )
 
     def flow(leaving: DataFrame, n_words: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """The corpus tables, and how decisions about documents find their way back to the texts."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,19 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def lowered_text() -> Column:
+    """:func:`whole_text` with A-Z, and no other letter, in lower case."""
+    return F.translate(whole_text(), ascii_uppercase, ascii_lowercase)
+
+
+def phrase_at(words: Column, first: Column, n_words: int) -> Column:
+    """Up to ``n_words`` of an array from the place ``first`` (from 0) on, joined by spaces.
+
+    Inside a lambda, ``slice`` would copy the whole array for every phrase.
+    """
+    return F.concat_ws(" ", *(F.get(words, first + step) for step in range(n_words)))
+
+
 def document_key(docs: DataFrame) -> Column:
     """Identifies a document even where ids are missing or reused, and orders documents by id, null ids last.
 

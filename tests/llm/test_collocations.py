@@ -95,6 +95,14 @@ def test_scores_are_exact_beyond_64_bits(spark):
     )
 
 
+def test_a_very_long_path_is_expanded_whole(spark):
+    words = "CAST(sequence(id, 199999) AS array<string>) AS words"
+    paths = spark.range(1).selectExpr("'aa' AS lang", "10L AS weight", words)
+    stubs = spark.createDataFrame([], "lang string, phrase string, n_words int, onward bigint, ends bigint")
+    edges = phrase_counts(PhraseGraph(paths, stubs, 2, 10)).where("n_words = 2")
+    assert sorted(edges.toArrow()["phrase"].to_pylist()) == sorted(f"{at} {at + 1}" for at in range(199_999))
+
+
 def test_a_text_of_many_megabytes_is_counted_whole(spark):
     graph = build_phrase_graph(documents(spark, [(1, "Tick tock " * 900_000)]), edge_words=2)
     assert tally(phrase_counts(graph), "phrase", "count") == Counter([
