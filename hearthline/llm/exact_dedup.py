@@ -1,25 +1,29 @@
 """Exact deduplication against a persistent index of digests.
 
 The index is a Parquet table bucketed and sorted by digest. New digests are shuffled into its buckets and merged
-with them, so the index itself is never shuffled or rewritten, however large it grows. Texts are read once and
-never shuffled.
+with them. Every addition leaves a *run* of one sorted file per bucket, and runs are merged as they lie, so the index
+itself is not shuffled, sorted or rewritten, however large it grows. Texts are read once and never leave the JVM.
 """
 
-import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.filesystem import exists, publish_text, qualified_uri, read_text
-from hearthline.llm.corpus import whole_text
-from hearthline.llm.workers import map_column
+from hearthline.filesystem import exists, file_size, publish_text, qualified_uri, read_text
+from hearthline.llm.corpus import lowered_text
 from hearthline.runtime import materialize, scratch_scope
 
+# This many of the largest runs get a join each. Any others share one, for which they are sorted.
+MAX_MERGED_RUNS = 8
+# Lets a scan report that it is sorted, if it reads one file per bucket.
+_REPORT_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+# Spark puts one UUID into the names of all files of a write.
+_WRITE_ID = re.compile(r"/part-\d+-([-0-9a-f]{36})[^/]*$")
+
 
 class DigestIndex:
     """Every digest seen so far, with the id of the document that stays for it. Takes one writer at a time.
@@ -41,17 +45,31 @@ class DigestIndex:
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION {{location}}",
             location=unquote(qualified_uri(self._spark, self._path)),
         )
+        self._reported_order = self._spark.conf.get(_REPORT_ORDER)
+        self._spark.conf.set(_REPORT_ORDER, True)
         return self
 
     def __exit__(self, *error) -> None:
+        self._spark.conf.set(_REPORT_ORDER, self._reported_order)
         self._spark.sql(f"DROP TABLE {self._table}")
 
     def entries(self) -> DataFrame:
         return self._spark.table(self._table)
 
-    def merge(self, frame: DataFrame, how: str) -> DataFrame:
-        """Sort-merge join of a frame that has one row per ``digest`` with the entries, bucket by bucket."""
-        return frame.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", how)
+    def unknown(self, frame: DataFrame) -> DataFrame:
+        """The rows, one per ``digest``, that the index lacks: a sort-merge anti-join, bucket by bucket."""
+        rows = frame.repartition(self.buckets, "digest")
+        for run in self._runs():
+            rows = rows.join(run.hint("merge"), "digest", "left_anti")
+        return rows
+
+    def look_up(self, frame: DataFrame) -> DataFrame:
+        """Add ``keep_id``, null where the index has none, to a frame with one row per ``digest``."""
+        rows = frame.repartition(self.buckets, "digest").withColumn("keep_id", F.lit(None).cast("bigint"))
+        for run in self._runs():
+            rows = rows.join(run.selectExpr("digest", "keep_id AS _found").hint("merge"), "digest", "left")
+            rows = rows.withColumn("keep_id", F.coalesce("keep_id", "_found")).drop("_found")
+        return rows
 
     def add(self, digests: DataFrame) -> None:
         """Append each unknown ``digest`` with its largest ``doc_id``. Adding the same rows again changes nothing."""
@@ -69,7 +87,20 @@ class DigestIndex:
         self._append_unknown(other.entries())
 
     def _append_unknown(self, entries: DataFrame) -> None:
-        self.merge(entries, "left_anti").write.insertInto(self._table)
+        self.unknown(entries).write.insertInto(self._table)
+
+    def _runs(self) -> Iterator[DataFrame]:
+        """The entries in disjoint parts. Digests spread evenly, so any one file tells the size of its run."""
+        files = {_WRITE_ID.search(uri)[1]: uri for uri in self.entries().inputFiles()}
+        largest = sorted(files, key=lambda write: -file_size(self._spark, files[write]))[:MAX_MERGED_RUNS]
+        name = F.col("_metadata.file_name")
+        for write in largest:
+            yield self.entries().where(name.contains(write))
+        if not files:
+            # Without any join, Spark would stop reading an absorbed index bucket by bucket.
+            yield self.entries()
+        elif len(files) > len(largest):
+            yield self.entries().where(~name.rlike("|".join(largest)))
 
 
 def deduplicate(docs: DataFrame, index: DigestIndex, commits: int = 1) -> DataFrame:
@@ -83,7 +114,7 @@ def deduplicate(docs: DataFrame, index: DigestIndex, commits: int = 1) -> DataFr
     ``kept`` and ``text_sha256``, of the whole text however long. A null id ranks lowest. Of rows that repeat both id
     and text, one is kept. Other columns are ignored, and no documents give no rows.
     """
-    digest = map_column(docs.sparkSession, whole_text(), _digests, "binary")
+    digest = F.unhex(F.sha2(lowered_text(), 256))
     rows = materialize(docs.select(
         F.col("doc_id").cast("bigint"), digest.alias("digest"), F.monotonically_increasing_id().alias("row_no")
     ))
@@ -93,17 +124,13 @@ def deduplicate(docs: DataFrame, index: DigestIndex, commits: int = 1) -> DataFr
         F.count("*").alias("group_size"), F.max(F.struct("doc_id", "row_no"))["row_no"].alias("best_row")
     )
     # With the verdicts stored, adaptive execution can split a huge group of copies in this join.
-    return rows.join(materialize(index.merge(groups, "inner")), "digest").selectExpr(
+    return rows.join(materialize(index.look_up(groups)), "digest").selectExpr(
         "doc_id", "keep_id", "group_size",
         "row_no = best_row AND doc_id <=> keep_id AS kept",
         "lower(hex(digest)) AS text_sha256",
     )
 
 
-def _digests(texts: pa.Array) -> pa.Array:
-    return pa.array([hashlib.sha256(text.as_buffer()).digest() for text in pc.ascii_lower(texts)], pa.binary())
-
-
 def _largest_ids_first(rows: DataFrame, parts: int) -> Iterator[DataFrame]:
     """All rows, in about equally large parts by descending id."""
     shares = [part / parts for part in range(1, parts)]

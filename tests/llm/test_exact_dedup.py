@@ -6,6 +6,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from hearthline.llm import exact_dedup
 from hearthline.llm.exact_dedup import DigestIndex, deduplicate
 from hearthline.llm.queries import exact_duplicates
 from tests.llm.support import HOT_ROWS, ODD_ROWS, ascii_lower, documents, sample_rows, tally, write_corpus
@@ -45,13 +46,28 @@ def test_a_reopened_index_remembers_and_a_repeated_batch_adds_nothing(spark, tmp
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("digest_index")]
 
 
-def test_only_the_new_digests_are_shuffled(spark, tmp_path, capsys):
+def test_only_the_new_digests_are_shuffled_and_sorted(spark, tmp_path, capsys):
     with DigestIndex(spark, str(tmp_path), buckets=3) as index:
         new = spark.range(10).selectExpr("id AS doc_id", "unhex(md5(string(id))) AS digest")
+        index.add(new.where("doc_id < 6"))
         index.add(new)
-        index.merge(new, "left_anti").explain()
-    plan = capsys.readouterr().out
-    assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
+        for join in (index.unknown, index.look_up):
+            join(new).explain()
+            plan = capsys.readouterr().out
+            assert plan.count("SortMergeJoin") == plan.count("Bucketed: true") == 2
+            assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
+def test_runs_beyond_the_largest_are_still_searched(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MAX_MERGED_RUNS", 1)
+    new = spark.range(100).selectExpr("id AS doc_id", "unhex(md5(string(id))) AS digest")
+    with DigestIndex(spark, str(tmp_path), buckets=2) as index:
+        for end in (10, 70, 90):
+            index.add(new.where(f"doc_id < {end}"))
+        assert tally(index.unknown(new), "doc_id") == Counter((doc_id,) for doc_id in range(90, 100))
+        assert tally(index.look_up(new), "doc_id", "keep_id") == Counter(
+            (doc_id, doc_id if doc_id < 90 else None) for doc_id in range(100)
+        )
 
 
 @pytest.mark.parametrize("buckets", [3, 5])
