@@ -7,15 +7,13 @@ share one.
 """
 
 from collections.abc import Iterator
-from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from hearthline.llm.corpus import broadcast_if_small, document_key, drop_documents, whole_text
+from hearthline.llm.corpus import broadcast_if_small, document_key, drop_documents, lowered_text, phrase_at
 from hearthline.llm.covering import anchors_within, bit_masks, home_anchors
 from hearthline.llm.workers import map_batches, map_column
 from hearthline.operators.components import connected_components
@@ -25,8 +23,9 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 # A visitor is compared with at most this many residents; fuller anchors are split into midpoints.
 MAX_RESIDENTS = 64
-_SEED = 42
-_SHINGLES_AT_ONCE = 65_535
+_WORD = r"[^\x20\x09-\x0D]+"
+# Bits 0 and 32, so that one sum counts two bits of the hashes.
+_TWO_COUNTERS = np.uint64(1 << 32 | 1)
 _VISITORS_AT_ONCE = 1_024
 
 
@@ -47,8 +46,12 @@ def near_duplicate_groups(
     repeated rows get equal results. Other columns are ignored, and no documents give no rows.
     """
     spark = docs.sparkSession
-    fingerprint = map_column(spark, whole_text(), lambda texts: _fingerprints(texts, shingle_words), "bigint")
-    rows = materialize(docs.select("doc_id", document_key(docs).alias("doc_key"), fingerprint.alias("fingerprint")))
+    words = F.regexp_extract_all(lowered_text(), F.lit(_WORD), 0)
+    hashed = docs.select("doc_id", document_key(docs).alias("doc_key"), words.alias("words")).select(
+        "doc_id", "doc_key", _shingle_hashes(F.col("words"), shingle_words).alias("hashes")
+    )
+    fingerprint = map_column(spark, F.col("hashes"), _majority_bits, "bigint")
+    rows = materialize(hashed.select("doc_id", "doc_key", fingerprint.alias("fingerprint")))
 
     def groups_of_fingerprints() -> DataFrame:
         firsts = F.min("doc_id").alias("doc_id"), F.min("doc_key").alias("doc_key")
@@ -106,7 +109,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, max_residents: int
     hosts = homes.join(crowded, "anchor", "left_anti").unionByName(crowded.select("anchor"), allowMissingColumns=True)
     visits = map_batches(fingerprints, find_visits, "anchor bigint, visitor bigint")
     meetings = materialize(
-        visits.join(hosts.hint("shuffle_hash"), "anchor")
+        visits.join(hosts, "anchor")
         .where(f"resident IS NULL OR bit_count(visitor ^ resident) BETWEEN 1 AND {max_distance}")
         .selectExpr("visitor AS a", "resident AS b")
     )
@@ -130,16 +133,18 @@ def _link_at_midpoints(crowd: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
-def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
-    majorities = np.zeros((len(texts), 64), bool)
-    for row, text in enumerate(texts.cast(pa.large_binary()).to_pylist()):
-        words = text.lower().split()
-        width = min(shingle_words, len(words))
-        shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-        ones = np.zeros(64, np.int64)
-        for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-            bits = np.unpackbits(hashes[start:start + _SHINGLES_AT_ONCE].view(np.uint8))
-            ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        majorities[row] = 2 * ones > len(hashes)
-    return pa.array(np.packbits(majorities).view(np.int64))
+def _shingle_hashes(words: Column, shingle_words: int) -> Column:
+    """The XXH64, with Spark's seed of 42, of every shingle; null without words."""
+    places = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
+    hashes = F.transform(places, lambda first: F.xxhash64(phrase_at(words, first, shingle_words)))
+    return F.when(F.size(words) > 0, hashes)
+
+
+def _majority_bits(lists: pa.ListArray) -> pa.Array:
+    hashes, sizes = lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().fill_null(0).to_numpy()
+    filled = np.flatnonzero(sizes)
+    starts, ones = (np.cumsum(sizes) - sizes)[filled], np.zeros((len(lists), 64), np.int64)
+    for bit in range(32):
+        sums = np.add.reduceat(hashes >> np.uint64(bit) & _TWO_COUNTERS, starts)
+        ones[filled, bit + 32], ones[filled, bit] = np.divmod(sums, np.uint64(1 << 32))
+    return pa.array(np.packbits(2 * ones > sizes[:, None], bitorder="little").view("<i8"))
