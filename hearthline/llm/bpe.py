@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def encode_texts(docs: DataFrame, definition: str, leaf_chars: int = LEAF_CHARS)
     row, other columns are ignored, and no documents give no rows.
     """
     spark = docs.sparkSession
-    codec = spark.sparkContext.broadcast(load_codec(definition))
+    codec = _shared_codec(spark.sparkContext, definition)
     token_ids = map_column(spark, F.col("text"), lambda texts: codec.value.encode(texts), "array<int>")
 
     def concatenate(leaves: pa.Table) -> pa.Table:
@@ -74,7 +75,7 @@ def decode_tokens(encoded: DataFrame, definition: str) -> DataFrame:
     Null and empty lists give an empty text and no bytes; null ids and ids outside the vocabulary are skipped.
     """
     spark = encoded.sparkSession
-    codec = spark.sparkContext.broadcast(load_codec(definition))
+    codec = _shared_codec(spark.sparkContext, definition)
     both = map_column(
         spark, F.col("token_ids"), lambda ids: codec.value.decode(ids), "struct<text: string, packed_ids: binary>"
     )
@@ -179,3 +180,9 @@ class Codec:
 @lru_cache(maxsize=2)
 def load_codec(definition: str) -> Codec:
     return Codec(definition)
+
+
+@lru_cache(maxsize=2)
+def _shared_codec(context: SparkContext, definition: str) -> Broadcast:
+    """One broadcast for all calls, so that a worker holds a single copy of the vocabulary."""
+    return context.broadcast(load_codec(definition))
