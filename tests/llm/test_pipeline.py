@@ -12,6 +12,9 @@ from hearthline.llm.vocabulary import read_definition
 from hearthline.runtime import materialize, shared_folder
 from tests.llm.support import ODD_ROWS, prose, tally, write_corpus
 
+LATER_BLANKS = [(doc_id, text) for doc_id, text in ODD_ROWS[1:] if not (text or "").strip()]
+REPEATED_ROW = (905, "A row that is delivered twice.")
+
 
 def corpus_with_benchmark(spark, folder, rows, item="delivered twice") -> str:
     benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
@@ -46,11 +49,28 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert len(set(shared.rglob("_SUCCESS")) - earlier_tables) == 1
 
 
-@pytest.mark.parametrize(("stage_no", "lost_rows"), list(enumerate([5, 0, 4, 2, 0])))
-def test_every_stage_takes_odd_rows(spark, tmp_path, stage_no, lost_rows):
+@pytest.mark.parametrize(("name", "lost_rows"), [
+    ("language_id", [(900, None), *LATER_BLANKS, (903, "12 + 34 = 46 !!!")]),
+    ("line_dedup", []),
+    ("simhash_near_dedup", [*LATER_BLANKS, REPEATED_ROW]),
+    ("decontamination", [REPEATED_ROW, REPEATED_ROW]),
+])
+def test_every_filter_keeps_the_right_odd_rows_unchanged(spark, tmp_path, name, lost_rows):
+    folder = corpus_with_benchmark(spark, tmp_path, ODD_ROWS)
+    docs = read_table(spark, folder, "documents")
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert kept.dtypes == docs.dtypes
+    whole_rows = {row[:2]: row for row in tally(docs)}
+    assert tally(kept) == tally(docs) - Counter(map(whole_rows.get, lost_rows))
+
+
+def test_the_last_stage_encodes_every_odd_row(spark, tmp_path):
     folder = corpus_with_benchmark(spark, tmp_path, ODD_ROWS)
-    _, stage = corpus_pipeline.STAGES[stage_no]
-    assert len(stage(spark, read_table(spark, folder, "documents"), folder).collect()) == len(ODD_ROWS) - lost_rows
+    library = Tokenizer.from_str(read_definition(WORD_TOKENIZER))
+    encoded = corpus_pipeline.tokenize(spark, read_table(spark, folder, "documents"), folder)
+    assert tally(encoded, "doc_id", "token_ids") == Counter(
+        (doc_id, tuple(library.encode(text or "", add_special_tokens=False).ids)) for doc_id, text in ODD_ROWS
+    )
 
 
 def test_no_documents_give_no_rows(spark, tmp_path):
