@@ -1,11 +1,13 @@
 """The zone map and the content store: what they let later runs leave unread."""
 
+from collections import defaultdict
 from datetime import date, datetime
 
 import pytest
 
 from hearthline.feeds.content_store import ContentStore
 from hearthline.feeds.readings import by_cell
+from hearthline.feeds.runner import FEEDS
 from hearthline.feeds.sheet_index import SheetIndex
 from hearthline.feeds.stored import stored_amounts
 from hearthline.plans import loads, sheet_stores
@@ -56,6 +58,28 @@ def test_the_index_opens_no_other_days_no_repeated_sheet_and_no_unchanged_workbo
     assert opened(date(2030, 1, 1)) == [(4,)]
 
 
+def test_an_indexed_backfill_accounts_for_every_sheet_and_follows_a_redated_cast(spark, tmp_path):
+    shelf, tables, out = Shelf(), Tables(tmp_path / "data"), str(tmp_path / "out")
+    saves = [
+        ("Mar 26", [[MARCH, "K1"], [MARCH, "K2"]], "repeated"),
+        ("Mar 26", [[MARCH, "K1"], [MARCH, "K2"]], "opened"),
+        ("Jun 26", [[JUNE, "K2"]], "opened"),
+        ("Jun 26", [[JUNE, "Z9"]], "other_days"),
+        ("May 26", [], "no_days"),
+    ]
+    cells = defaultdict(list)
+    for saved, (name, casts, verdict) in enumerate(saves, start=3):
+        rows = [[], [], [], ["DATE", "CAST NO"], [], *casts]
+        shelf.add("hot_metal", {name: rows}, fetched_at=datetime(2026, 6, saved))
+        cells[verdict].append(2 + 2 * len(casts))
+    account = sheet_stores.indexed_backfill_run(spark, shelf.write(tables.folder), out, (MARCH, MARCH), ["hot_metal"])
+    assert tuples_of(account) == sorted((1, "hot_metal", key, len(sizes), sum(sizes)) for key, sizes in cells.items())
+    stored = Warehouse(spark, out).target_table("edge", *FEEDS["hot_metal"].tables).read()
+    expected = [row for row in feeds.hot_metal_load(tables) if feeds.business_day(feeds.hot_metal_load, row) == MARCH]
+    assert len(expected) == 1
+    assert_same_rows(stored.select(*expected[0]), expected)
+
+
 def test_contents_are_stored_and_parsed_once_and_restore_every_sheet(spark, tmp_path):
     shelf, out = Shelf(), str(tmp_path / "out")
     store = ContentStore(Warehouse(spark, out))
