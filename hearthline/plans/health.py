@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.functions.dates import local_day, local_hour_start
-from hearthline.monitoring.alert_log import alert_versions
+from hearthline.functions.dates import local_day, local_hour_start, to_instant
+from hearthline.monitoring.alert_store import AlertStore, stood_at, with_arrivals
 from hearthline.monitoring.availability import (
     DUE_MINUTE, RUN, digest_runs, due_checks, observe_furnaces, run_checks, run_recent_checks,
 )
@@ -16,7 +16,6 @@ from hearthline.monitoring.furnace import (
 from hearthline.operators.batches import with_key
 from hearthline.operators.merge import union_all
 from hearthline.operators.replicas import find_drift
-from hearthline.operators.skew import salted_join
 from hearthline.runtime import materialize, scratch_scope
 from hearthline.sinks.audit import fold_events
 from hearthline.sinks.tables import Table
@@ -26,9 +25,6 @@ from hearthline.streaming.microbatch import rewind
 
 ALERTS = Table("alerts", RUN, "checked_at")
 MONITOR_HISTORY = Table("monitor_history", RUN, "checked_at")
-ARRIVED_CHECKS = Table("arrived_checks", RUN, "checked_at")
-ALERT_LOG = Table("alert_log", [*RUN, "known_at"], "checked_at")
-STANDING_ALERTS = Table("standing_alerts", RUN, "checked_at")
 
 
 def expected_check_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,33 +103,39 @@ def late_check_replay(
 
     A check arrives with its first receipt, or at its own time without one. An entry holds from ``known_at`` until
     ``known_until``, and those that still hold are also kept as ``standing_alerts``. A call takes the checks that have
-    ``arrived_by`` a cut-off and that no earlier call has seen. Only they are probed; the results of their sites' other
-    checks are stored, and entries are rewritten only from each site's earliest new check on. No mail is sent.
+    ``arrived_by`` a cut-off and that no earlier call has seen. Only they are probed, and their sites are replayed
+    from the last good streak before them. No mail is sent.
     """
-    data, warehouse = PlantData(spark, data_dir), Warehouse(spark, out_dir)
-    seen, log, standing = map(warehouse.table, (ARRIVED_CHECKS, ALERT_LOG, STANDING_ALERTS))
-    receipts = data["check_arrivals"].groupBy("run_id").agg(F.min("received_at").alias("arrived_at"))
-    runs = data["check_runs"].where("NOT is_manual").join(receipts, "run_id", "left")
-    runs = runs.withColumn("arrived_at", F.coalesce("arrived_at", "checked_at"))
-    runs = runs.where(F.col("arrived_at") <= F.lit(arrived_by)) if arrived_by else runs
-    with scratch_scope(spark):
-        runs = materialize(runs.join(seen.read(), [*RUN, "arrived_at"], "left_anti") if seen.exists() else runs)
-        digests = digest_runs(run_recent_checks(runs, data["stored_rows"])).join(runs.select(*RUN, "arrived_at"), RUN)
-        fresh = materialize(digests.selectExpr(
-            "* EXCEPT (lines)", "array_join(array_distinct(lines.table_name), ',') AS affected"
-        ))
-        cuts = fresh.groupBy("site_id").agg(F.min("checked_at").alias("cut"))
-        known = fresh.unionByName(seen.read(if_absent=fresh.schema).join(fresh, RUN, "left_anti"))
-        checks = materialize(salted_join(known, cuts, ["site_id"], spread_by="run_id"))
-        redone = checks.where("checked_at >= cut").selectExpr(*RUN, "mail_ok AS delivered")
-        entries = alert_versions(checks, thresholds)
-        entries = materialize(entries.join(redone, RUN, "left_semi").select(entries.columns))
-        # The checks are noted last, so a call that stops before that writes the same entries again.
-        log.rewrite(redone, lambda held: entries.unionByName(held.join(redone, RUN, "left_anti")), entries.limit(0))
-        alerts = entries.where("known_until IS NULL AND alert_kind IS NOT NULL").select(*RUN, "alert_kind", "affected")
-        standing.upsert(alerts.join(redone, RUN), deletes=redone)
-        seen.upsert(fresh)
-    return log.read()
+    data, store = PlantData(spark, data_dir), AlertStore(Warehouse(spark, out_dir), thresholds)
+    runs = with_arrivals(data["check_runs"], data["check_arrivals"])
+    store.take(runs.where(F.col("arrived_at") <= F.lit(arrived_by)) if arrived_by else runs, data["stored_rows"])
+    return store.entries.read()
+
+
+def daily_alert_restatement(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """Compare each day's alerts as they were known at its closing midnight with those that stand now.
+
+    It tells which daily reports late checks have overtaken. Returns one row per site and day whose checks ever had
+    an alert: how many were ``reported`` and are ``standing``, how many of the checks have since gained, changed or
+    lost one, and when the day's last entry was logged, ``settled_at``. The log is brought up to date first.
+    """
+    entries = late_check_replay(spark, data_dir, out_dir, thresholds=thresholds)
+    midnight, kind = to_instant(F.date_add("check_day", 1)), F.col("alert_kind")
+    checks = entries.withColumn("check_day", local_day("checked_at")).groupBy("site_id", "check_day", "run_id").agg(
+        F.max(F.when(stood_at(midnight), kind)).alias("old_kind"),
+        F.max(F.when(F.isnull("known_until"), kind)).alias("new_kind"),
+        F.max("known_at").alias("known_at"),
+    )
+    return checks.groupBy("site_id", "check_day").agg(
+        F.count("old_kind").alias("reported"),
+        F.count("new_kind").alias("standing"),
+        F.expr("count_if(old_kind IS NULL AND new_kind IS NOT NULL) AS raised_later"),
+        F.expr("count_if(old_kind != new_kind) AS changed_later"),
+        F.expr("count_if(old_kind IS NOT NULL AND new_kind IS NULL) AS withdrawn_later"),
+        F.max("known_at").alias("settled_at"),
+    )
 
 
 def availability_manual_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

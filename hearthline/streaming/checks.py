@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.monitoring.alert_store import AlertStore, with_arrivals
 from hearthline.monitoring.availability import RUN, WATCHED, observe_furnaces, run_recent_checks
 from hearthline.monitoring.furnace import STATE, Thresholds, track_confirmations
+from hearthline.operators.merge import union_all
 from hearthline.runtime import materialize
 from hearthline.sinks.tables import Table
 from hearthline.sinks.warehouse import Warehouse
-from hearthline.sources.tables import PlantData
-from hearthline.streaming.microbatch import Pace, accumulate, follow, rewind
+from hearthline.sources.tables import PlantData, in_ranges
+from hearthline.streaming.microbatch import Pace, accumulate, follow, rewind, run_batches
 
 FRESHNESS_BOARD = Table("freshness_board", WATCHED, "checked_at")
 FURNACE_HISTORY = Table("furnace_history", RUN, "checked_at")
@@ -74,3 +76,30 @@ def furnace_state_stream(
         "last.checked_at AS updated_at",
         "last.streak", "shutdowns", "last.notified",
     )
+
+
+def alert_log_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
+    thresholds: Thresholds = Thresholds(),
+) -> DataFrame:
+    """Keep the log of raised, changed and withdrawn alerts current as runs and their receipts land, in any order.
+
+    The log ends up as ``late_check_replay`` writes it, and either job can continue the other's. A batch looks up
+    only the runs that its rows name. A receipt that lands before its run is found when the run does. A run that
+    lands first counts as punctual, and its entries are restated once a receipt says otherwise.
+    """
+    data, warehouse = PlantData(spark, data_dir), Warehouse(spark, out_dir)
+    store, tables = AlertStore(warehouse, thresholds), ("check_runs", "check_arrivals")
+
+    def take(rows: DataFrame, _: int) -> None:
+        ids = materialize(rows.distinct(), spark)
+        is_near = in_ranges(ids, "run_id")
+        runs, receipts = (data[table].where(is_near).join(ids, "run_id", "left_semi") for table in tables)
+        store.take(with_arrivals(runs, receipts), data["stored_rows"])
+
+    named = union_all([data.stream(table, pace.files_per_batch).select("run_id") for table in tables])
+    run_batches(data, named, warehouse, "alert_log", pace, take)
+    return store.entries.read()

@@ -208,13 +208,36 @@ def alert_log(steps, arrivals):
     return [entry for entries in log.values() for entry in entries]
 
 
-def late_check_replay(tables):
+def _arrivals(tables):
     receipts = grouped(tables.check_arrivals, lambda receipt: receipt.run_id)
-    arrivals = {
+    return {
         run.run_id: min((receipt.received_at for receipt in receipts[run.run_id]), default=run.checked_at)
         for run in tables.check_runs
     }
-    return alert_log(watching.replay_checker(tables), arrivals)
+
+
+def late_check_replay(tables):
+    return alert_log(watching.replay_checker(tables), _arrivals(tables))
+
+
+def daily_alert_restatement(tables):
+    """Run the monitor over what each midnight knew, and over everything."""
+    arrivals, sites = _arrivals(tables), grouped(watching.replay_checker(tables), lambda step: step.run.site_id)
+
+    def alerts(site, day, moment):
+        known = [step for step in sites[site] if arrivals[step.run.run_id] <= moment]
+        kinds = zip(known, _alert_kinds(known))
+        return {step.run.run_id: kind for step, kind in kinds if kind and local_day(step.run.checked_at) == day}
+
+    days = grouped(late_check_replay(tables), lambda entry: (entry["site_id"], local_day(entry["checked_at"])))
+    for (site, day), entries in days.items():
+        midnight = datetime(day.year, day.month, day.day) + timedelta(days=1) - OFFSET
+        old, new = alerts(site, day, midnight), alerts(site, day, datetime.max)
+        yield dict(
+            site_id=site, check_day=day, reported=len(old), standing=len(new), raised_later=len(new.keys() - old),
+            changed_later=sum(old[run] != new[run] for run in old.keys() & new), withdrawn_later=len(old.keys() - new),
+            settled_at=max(entry["known_at"] for entry in entries),
+        )
 
 
 def silent_checker_stream(tables, limit=timedelta(minutes=70)):
