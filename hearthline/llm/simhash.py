@@ -108,8 +108,9 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, max_residents: int
     # A crowded anchor is one row without a resident, which marks whoever visits it.
     hosts = homes.join(crowded, "anchor", "left_anti").unionByName(crowded.select("anchor"), allowMissingColumns=True)
     visits = map_batches(fingerprints, find_visits, "anchor bigint, visitor bigint")
+    # Spark takes the visits to be as small as the fingerprints that they come from, and would broadcast them.
     meetings = materialize(
-        visits.join(hosts, "anchor")
+        visits.hint("merge").join(hosts, "anchor")
         .where(f"resident IS NULL OR bit_count(visitor ^ resident) BETWEEN 1 AND {max_distance}")
         .selectExpr("visitor AS a", "resident AS b")
     )

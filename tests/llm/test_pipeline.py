@@ -11,6 +11,7 @@ from hearthline.llm.queries import WORD_TOKENIZER
 from hearthline.llm.vocabulary import read_definition
 from hearthline.runtime import materialize, shared_folder
 from tests.llm.support import ODD_ROWS, prose, tally, write_corpus
+from tests.support import written_plans
 
 LATER_BLANKS = [(doc_id, text) for doc_id, text in ODD_ROWS[1:] if not (text or "").strip()]
 REPEATED_ROW = (905, "A row that is delivered twice.")
@@ -75,3 +76,12 @@ def test_the_last_stage_encodes_every_odd_row(spark, tmp_path):
 
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert not tally(corpus_pipeline.run(spark, corpus_with_benchmark(spark, tmp_path, [])))
+
+
+def test_near_duplicates_are_dropped_without_a_broadcast_of_the_visits(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, [(1, "a b c d"), (2, "A b c d"), (3, "e f g")])
+    with written_plans() as plans:
+        kept = corpus_pipeline.keep_one_of_near_duplicates(spark, read_table(spark, folder, "documents"), folder)
+    joins = [line for plan in plans for line in plan.splitlines() if "Join" in line and "visitor" in line]
+    assert joins and not any("Broadcast" in join for join in joins)
+    assert tally(kept, "doc_id") == Counter([(1,), (3,)])
