@@ -27,3 +27,10 @@ def test_a_few_workbooks_narrow_the_scan_however_large_their_table_is(spark, tmp
     monkeypatch.setattr(sheets, "MAX_BROADCAST_WORKBOOK_BYTES", 20_000)
     book = open_feeds(data.replace(workbooks=wide), "hot_metal")
     assert tuples_of(book.cells.select("file_id").distinct()) == [(1,)]
+
+
+def test_a_sheet_name_is_normalised_no_more_often_for_all_feeds_than_for_one(spark, messy):
+    data = PlantData(spark, str(messy.folder))
+    one, every = (plan_of(open_feeds(data, *feeds).sheets) for feeds in (["hot_metal"], FEEDS))
+    normalising = "regexp_replace(lower(sheet_name"
+    assert every.count(normalising) == one.count(normalising) > 0
