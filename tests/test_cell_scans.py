@@ -34,3 +34,17 @@ def test_a_sheet_name_is_normalised_no_more_often_for_all_feeds_than_for_one(spa
     one, every = (plan_of(open_feeds(data, *feeds).sheets) for feeds in (["hot_metal"], FEEDS))
     normalising = "regexp_replace(lower(sheet_name"
     assert every.count(normalising) == one.count(normalising) > 0
+
+
+def test_rows_are_dealt_to_folders_through_open_files_and_the_setting_is_restored(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def setting_in_task(batches):
+        open_files = int(TaskContext.get().getLocalProperty(setting) or 0)
+        for batch in batches:
+            yield batch.append_column("open_files", [open_files] * len(batch))
+
+    rows, usual = spark.range(3, numPartitions=1), spark.conf.get(setting)
+    dealt = materialize_by(rows.mapInArrow(setting_in_task, "id bigint, open_files bigint"), "id")
+    assert tuples_of(dealt.where(f"open_files >= {len(FEEDS)}"), "id") == [(0,), (1,), (2,)]
+    assert spark.conf.get(setting) == usual
