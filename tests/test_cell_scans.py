@@ -48,3 +48,11 @@ def test_rows_are_dealt_to_folders_through_open_files_and_the_setting_is_restore
     dealt = materialize_by(rows.mapInArrow(setting_in_task, "id bigint, open_files bigint"), "id")
     assert tuples_of(dealt.where(f"open_files >= {len(FEEDS)}"), "id") == [(0,), (1,), (2,)]
     assert spark.conf.get(setting) == usual
+
+
+def test_cast_cells_are_folded_before_anything_is_sorted(spark, tmp_path):
+    shelf = Shelf()
+    shelf.add("hot_metal", CASTS)
+    entries = cast_entries(PlantData(spark, shelf.write(tmp_path)))
+    assert re.findall(r"^\(\d+\) (Sort|HashAggregate)\b", plan_of(entries), re.M)[0] == "HashAggregate"
+    assert tuples_of(entries, "cast_no", "day") == [("2", DAY), ("K1", DAY)]
