@@ -56,3 +56,12 @@ def test_cast_cells_are_folded_before_anything_is_sorted(spark, tmp_path):
     entries = cast_entries(PlantData(spark, shelf.write(tmp_path)))
     assert re.findall(r"^\(\d+\) (Sort|HashAggregate)\b", plan_of(entries), re.M)[0] == "HashAggregate"
     assert tuples_of(entries, "cast_no", "day") == [("2", DAY), ("K1", DAY)]
+
+
+def test_cells_meet_many_sheets_unsorted_in_tasks_that_grow_with_them(spark, monkeypatch):
+    monkeypatch.setattr(sheets, "MAX_BROADCAST_WORKBOOK_BYTES", 0)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    many = materialize(spark.range(tasks * sheets.SHEETS_PER_TASK).selectExpr("id AS file_id", "1 AS sheet_idx"))
+    joined = sheets.join_cells(materialize(spark.range(-2, 3).selectExpr("id AS file_id", "1 AS sheet_idx")), many)
+    assert "Sort" not in plan_of(joined) and joined.rdd.getNumPartitions() >= tasks
+    assert tuples_of(joined) == [(0, 1), (1, 1), (2, 1)]
