@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hearthline.feeds.readings import LABORATORY_FEEDS, typed_records
 from hearthline.operators.headers import in_header_rows
 from hearthline.operators.ordered import keep_last
-from hearthline.operators.sheets import SHEET, TABLE, SheetSet, join_cells, list_tabs, pick_sheets
+from hearthline.operators.sheets import SHEET, TABLE, SheetSet, in_sheets_named_like, join_cells, list_tabs, pick_sheets
 from hearthline.operators.skew import hot_key_join
 from hearthline.runtime import materialize, scratch_scope
 from hearthline.sinks.manifest import CELL, CellManifest, Receipts, by_workbook, under_settings
@@ -63,11 +63,12 @@ class ContentStore:
         return self.parses.expand(tables).select(*TABLE, "site_id", "feed", "row_no", "cells")
 
     def _parse(self, data: PlantData, tables: DataFrame) -> None:
-        cells = materialize(self.cells(tables.select(*SHEET, "sheet_name", *CONTENT).distinct()))
+        """Parse each content in the one sheet that stands for it, where the scan can drop most other cells by name."""
+        cells = in_sheets_named_like(data.only_workbooks(tables)["sheet_cells"], tables)
         tabs = list_tabs(cells, in_header_rows(spec for spec in data.specs if spec.feed in LABORATORY_FEEDS))
-        records = typed_records(SheetSet(tables.join(tabs.select(*SHEET, "top_cells"), SHEET), cells))
-        keyed = records.join(tables.select(*TABLE, "content_id", "spec_key"), TABLE)
-        self.parses.add(tables, keyed.select(*self.parses.keys, "row_no", "cells"))
+        book = SheetSet(tables.join(tabs.select(*SHEET, "top_cells"), SHEET), cells)
+        records = typed_records(book, carry=["content_id", "spec_key"])
+        self.parses.add(tables, records.select(*self.parses.keys, "row_no", "cells"))
 
 
 def _laboratory_tables(data: PlantData, sheets: DataFrame) -> DataFrame:

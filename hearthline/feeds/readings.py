@@ -1,5 +1,7 @@
 """Shortcuts from the input tables to each feed's parsed rows, for jobs that look at them without loading them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from hearthline.functions.cells import cell_text, is_filled
 from hearthline.functions.numbers import positive_only
 from hearthline.operators.headers import column_names, fixed_headers, widened_last_col
 from hearthline.operators.records import body_cells, cut_at_gap
-from hearthline.operators.sheets import TABLE, SheetSet
+from hearthline.operators.sheets import SHEET, TABLE, SheetSet, sheet_tasks
 from hearthline.runtime import materialize
 from hearthline.sources.tables import PlantData
 
@@ -17,8 +19,11 @@ from hearthline.sources.tables import PlantData
 LABORATORY_FEEDS = ("rm", "sinter", "dust_chemical", "fines")
 
 
-def typed_records(book: SheetSet) -> DataFrame:
-    """One row per data row of laboratory tables, with its ``cells`` as they were typed, under their own headers."""
+def typed_records(book: SheetSet, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per data row of laboratory tables, with its ``cells`` as they were typed, under their own headers.
+
+    Rows ``carry`` these columns of their sheets. Cells are shuffled once, by sheet, before they get their headers.
+    """
     is_fines = F.col("feed") == "fines"
     layouts = materialize(fixed_headers(book.sheets).withColumns({
         "last_col": F.when(is_fines, widened_last_col(fines.EXTRA_COLUMNS)).otherwise(F.col("last_col")),
@@ -30,8 +35,9 @@ def typed_records(book: SheetSet) -> DataFrame:
         "kind",
         cell_text().alias("cell_text"),
     )
-    body = body_cells(book.cells, layouts).where(is_filled()).withColumn("cell", cell)
-    rows = body.groupBy(*TABLE, "site_id", "feed", "row_no").agg(F.collect_list("cell").alias("cells"))
+    by_sheet = book.cells.drop("site_id", "sheet_name").repartition(sheet_tasks(layouts), *SHEET)
+    body = body_cells(by_sheet, layouts).where(is_filled()).withColumn("cell", cell)
+    rows = body.groupBy(*TABLE, "row_no", "site_id", "feed", *carry).agg(F.collect_list("cell").alias("cells"))
     return cut_at_gap(rows, F.when(is_fines, fines.ENDING_BLANK_ROWS))
 
 

@@ -6,15 +6,18 @@ from datetime import date, datetime
 import pytest
 
 from hearthline.feeds.content_store import ContentStore
-from hearthline.feeds.readings import by_cell
-from hearthline.feeds.runner import FEEDS
+from hearthline.feeds.readings import by_cell, typed_records
+from hearthline.feeds.runner import FEEDS, open_feeds
 from hearthline.feeds.sheet_index import SheetIndex
 from hearthline.feeds.stored import stored_amounts
 from hearthline.plans import loads, sheet_stores
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
 from tests.models import feeds, inspection, runs, upkeep
-from tests.support import Shelf, Tables, add_rows, assert_same_rows, failing_writes, spoil_files, tuples_of
+from tests.support import (
+    Shelf, Tables, add_rows, assert_same_rows, failing_writes, spoil_files, tuples_of, written_plans,
+)
+from tests.test_plans import plan_of
 
 MARCH, JUNE = date(2026, 3, 31), date(2026, 6, 2)
 
@@ -100,3 +103,11 @@ def test_contents_are_stored_and_parsed_once_and_restore_every_sheet(spark, tmp_
     assert (store.contents.rows.read().count(), store.parses.rows.read().count()) == (6 + 6 + 1 + 1, 2)
     assert_same_rows(store.cells(), map(vars, tables.sheet_cells))
     assert_same_rows(by_cell(store.records(data)), inspection.sheet_records(tables))
+
+
+def test_laboratory_cells_are_shuffled_once_on_their_way_to_records(spark, tmp_path):
+    shelf, tables = Shelf(), Tables(tmp_path)
+    shelf.add("bf2_bunker", sinter_sheet(MARCH))
+    records = typed_records(open_feeds(PlantData(spark, shelf.write(tmp_path)), "sinter", "fines"))
+    assert plan_of(records).count("hashpartitioning") == 1
+    assert_same_rows(by_cell(records), inspection.sheet_records(tables))
