@@ -83,7 +83,7 @@ class _WrittenOnce:
 
     def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str]):
         self.keys = list(keys)
-        self.rows = warehouse.table(Table(name, keys, None, section="addition"))
+        self.rows = warehouse.table(Table(name, keys, None, section="addition", gathered=False))
         self.catalog = warehouse.table(Table(f"{name}_catalog", keys, None, section="pmod(site_id, 16)"))
 
     def unseen(self, sheets: DataFrame) -> DataFrame:

@@ -111,3 +111,13 @@ def test_laboratory_cells_are_shuffled_once_on_their_way_to_records(spark, tmp_p
     records = typed_records(open_feeds(PlantData(spark, shelf.write(tmp_path)), "sinter", "fines"))
     assert plan_of(records).count("hashpartitioning") == 1
     assert_same_rows(by_cell(records), inspection.sheet_records(tables))
+
+
+def test_contents_are_written_without_being_shuffled_again(spark, tmp_path):
+    shelf, store = Shelf(), ContentStore(Warehouse(spark, str(tmp_path / "out")))
+    shelf.add("bf2_bunker", sinter_sheet(MARCH))
+    with written_plans() as plans:
+        store.refresh(PlantData(spark, shelf.write(tmp_path / "data")))
+    additions = [plan for plan in plans if "AS addition" in plan and "row_no" in plan]
+    assert len(additions) == 2 and not any("REBALANCE" in plan for plan in additions)
+    assert store.cells().count() == len(shelf.cells)
