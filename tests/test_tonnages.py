@@ -24,6 +24,13 @@ def aggregates_weights(plans) -> bool:
     return any(re.search(r"Generate \w+\(weights|Aggregate.*\bkg#", plan) for plan in plans)
 
 
+def test_a_load_sums_weights_as_written_without_a_row_per_hopper(spark, tmp_path):
+    with written_plans() as plans:
+        charges = loads.charge_burden_load(spark, one_charge(tmp_path))
+    assert tuples_of(charges, "ore_1_mt", "coke_1_mt", "pci_mt") == [(None, 0.3 / 1000, 1.5)]
+    assert not aggregates_weights(plans)
+
+
 def test_a_restatement_sums_weights_without_a_row_per_hopper(spark, tmp_path):
     with written_plans() as plans:
         moved = rehearsals.rehearse_late_snapshots(spark, one_charge(tmp_path))
