@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark import TaskContext
 
+from hearthline import runtime
 from hearthline.feeds.readings import cast_entries
 from hearthline.feeds.runner import FEEDS, open_feeds
 from hearthline.operators import sheets
@@ -65,3 +66,10 @@ def test_cells_meet_many_sheets_unsorted_in_tasks_that_grow_with_them(spark, mon
     joined = sheets.join_cells(materialize(spark.range(-2, 3).selectExpr("id AS file_id", "1 AS sheet_idx")), many)
     assert "Sort" not in plan_of(joined) and joined.rdd.getNumPartitions() >= tasks
     assert tuples_of(joined) == [(0, 1), (1, 1), (2, 1)]
+
+
+def test_dealing_rows_to_folders_changes_no_setting_under_other_writes(spark, monkeypatch):
+    seen, usual, store = [], spark.conf.getAll, runtime._store
+    monkeypatch.setattr(runtime, "_store", lambda *args: seen.append(spark.conf.getAll) or store(*args))
+    assert materialize_by(spark.range(2).selectExpr("id", "id AS folder"), "folder").count() == 2
+    assert seen == [usual]
