@@ -3,7 +3,7 @@
 After Afrati et al., "Anchor-Points Algorithms for Hamming and Edit Distances Using MapReduce" (2014). Each distinct
 fingerprint resides at the anchor that covers it and visits the anchors within the covering radius plus the
 threshold, where it is compared with the residents. No link is missed. Only fingerprints are shuffled, and copies
-share one.
+share one. Every table here grows with the corpus and is far larger in memory than in its files, so none is broadcast.
 """
 
 from collections.abc import Iterator
@@ -57,16 +57,16 @@ def near_duplicate_groups(
         firsts = F.min("doc_id").alias("doc_id"), F.min("doc_key").alias("doc_key")
         distinct = materialize(rows.groupBy("fingerprint").agg(*firsts))
         roots = connected_components(link_fingerprints(distinct, max_distance, max_residents))
-        members = materialize(distinct.join(roots, F.expr("fingerprint = node"), "left").selectExpr(
+        members = materialize(distinct.join(roots.hint("merge"), F.expr("fingerprint = node"), "left").selectExpr(
             "fingerprint", "doc_id", "doc_key", "coalesce(root, fingerprint) AS root"
         ))
         leaders = materialize(members.groupBy("root").agg(*firsts))
-        return members.select("fingerprint", "root").join(leaders, "root").selectExpr(
+        return members.select("fingerprint", "root").join(leaders.hint("merge"), "root").selectExpr(
             "fingerprint", "doc_id AS component_id", "doc_key AS first_key"
         )
 
     # Both sides of these joins are stored tables, so adaptive execution can split a huge group.
-    return rows.join(materialize_result(spark, groups_of_fingerprints), "fingerprint").selectExpr(
+    return rows.join(materialize_result(spark, groups_of_fingerprints).hint("merge"), "fingerprint").selectExpr(
         "doc_id", "doc_key", "fingerprint", "component_id", "doc_key = first_key AS is_first"
     )
 
@@ -105,8 +105,9 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, max_residents: int
     fingerprints = distinct.select("fingerprint")
     homes = materialize(map_batches(fingerprints, find_homes, "anchor bigint, resident bigint"))
     crowded = materialize(homes.groupBy("anchor").count().where(F.col("count") > max_residents))
+    uncrowded = homes.join(crowded.hint("merge"), "anchor", "left_anti")
     # A crowded anchor is one row without a resident, which marks whoever visits it.
-    hosts = homes.join(crowded, "anchor", "left_anti").unionByName(crowded.select("anchor"), allowMissingColumns=True)
+    hosts = uncrowded.unionByName(crowded.select("anchor"), allowMissingColumns=True)
     visits = map_batches(fingerprints, find_visits, "anchor bigint, visitor bigint")
     # Spark takes the visits to be as small as the fingerprints that they come from, and would broadcast them.
     meetings = materialize(

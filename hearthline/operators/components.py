@@ -27,10 +27,11 @@ def _with_least(edges: DataFrame) -> DataFrame:
     """Add the least of each node and its neighbours.
 
     The minima are stored first. Adaptive execution can then spread a node with very many neighbours over several
-    tasks, which it cannot do in a join that reuses an aggregate's partitioning.
+    tasks, which it cannot do in a join that reuses an aggregate's partitioning. There is one for every node, so
+    they are never broadcast.
     """
     minima = edges.groupBy("node").agg(F.least(F.min("root"), "node").alias("least"))
-    return edges.join(materialize(minima), "node")
+    return edges.join(materialize(minima).hint("merge"), "node")
 
 
 def _are_stars(edges: DataFrame) -> bool:
