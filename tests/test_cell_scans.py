@@ -9,9 +9,10 @@ from hearthline import runtime
 from hearthline.feeds.readings import cast_entries
 from hearthline.feeds.runner import FEEDS, open_feeds
 from hearthline.operators import sheets
+from hearthline.plans.sheet_stores import sheet_day_index
 from hearthline.runtime import materialize, materialize_by
 from hearthline.sources.tables import PlantData
-from tests.support import Shelf, tuples_of
+from tests.support import Shelf, tuples_of, written_plans
 from tests.test_plans import plan_of
 
 DAY = date(2026, 3, 31)
@@ -73,3 +74,12 @@ def test_dealing_rows_to_folders_changes_no_setting_under_other_writes(spark, mo
     monkeypatch.setattr(runtime, "_store", lambda *args: seen.append(spark.conf.getAll) or store(*args))
     assert materialize_by(spark.range(2).selectExpr("id", "id AS folder"), "folder").count() == 2
     assert seen == [usual]
+
+
+def test_the_index_folds_no_measures_of_casts(spark, tmp_path):
+    shelf = Shelf()
+    shelf.add("hot_metal", CASTS)
+    with written_plans() as plans:
+        index = sheet_day_index(spark, shelf.write(tmp_path), days=(DAY, DAY))
+    assert not any("max(number" in plan for plan in plans)
+    assert tuples_of(index, "days", "first_day", "last_day") == [(1, DAY, DAY)]
