@@ -82,8 +82,11 @@ def _orphans(feed: Feed, run: FeedRun, reading: Reading, outdated: DataFrame) ->
     entries = materialize(reading.entries)
     last_entries = entries.withColumn(PART, F.col("file_id")).join(outdated, PART, "left_semi")
     still_held = feed.resolve(run, last_entries, [PART]).where("is_stored").select(PART, *feed.keys)
-    suspects = feed.resolve(run, entries).join(outdated, "file_id")
-    orphans = materialize(suspects.join(still_held, [PART, *feed.keys], "left_anti"))
+
+    def no_longer_held(rows: DataFrame) -> DataFrame:
+        return rows.join(outdated, "file_id").join(still_held, [PART, *feed.keys], "left_anti").drop(PART)
+
+    orphans = materialize(feed.resolve_chosen(run, entries, no_longer_held))
     return union_all([
         rows.join(outdated, "file_id").select(
             *row_identity(table), F.lit(feed.name).alias("feed"), "file_id", PART, filled_amounts(rows).alias("amounts")

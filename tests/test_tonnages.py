@@ -3,7 +3,8 @@
 import re
 from datetime import date, datetime
 
-from hearthline.plans import loads, rehearsals
+from hearthline.feeds import charge
+from hearthline.plans import feed_reports, loads, rehearsals
 from tests.support import Shelf, tuples_of, written_plans
 
 CODES = ["ore_1", "ore_1", "ore_1", "coke_1", "online", "pci_1", "mystery"]
@@ -36,3 +37,15 @@ def test_a_restatement_sums_weights_without_a_row_per_hopper(spark, tmp_path):
         moved = rehearsals.rehearse_late_snapshots(spark, one_charge(tmp_path))
     assert tuples_of(moved, "field_name", "new_mt") == [("coke_1_mt", 0.3 / 1000), ("pci_mt", 1.5)]
     assert not aggregates_weights(plans)
+
+
+def test_only_orphaned_charges_are_weighed(spark, tmp_path, monkeypatch):
+    shelf, weighed, sum_tonnages = Shelf(), [], charge.sum_tonnages
+    log = [["DATETIME", "HOPPER 1 ACT"], *([datetime(2026, 3, 31, hour), hour * 1000] for hour in (9, 10, 11))]
+    for mtime, rows in enumerate([log, log[:-1]], start=1):
+        shelf.add("charge", {"SH": rows}, report_date=date(2026, 3, 31), mtime=mtime)
+    snapshot = dict(snapshot_id=1, site_id=1, date_time=datetime(2026, 3, 30, 20), hopper_01="ore_1")
+    monkeypatch.setattr(charge, "sum_tonnages", lambda rows, by: weighed.append(rows.count()) or sum_tonnages(rows, by))
+    orphans = feed_reports.orphaned_rows(spark, shelf.write(tmp_path, hopper_history=[snapshot]), ["charge"])
+    assert tuples_of(orphans, "file_id", "last_file_id", "amount_sum") == [(1, 2, 11.0)]
+    assert weighed[-1] == 1
