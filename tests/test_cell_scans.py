@@ -1,13 +1,18 @@
 """What reading costs per cell: the work that has to stay small because it runs over the whole cell table."""
 
 import re
+from contextlib import redirect_stdout
 from datetime import date
+from io import StringIO
 
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from hearthline import runtime
 from hearthline.feeds.readings import cast_entries
 from hearthline.feeds.runner import FEEDS, open_feeds
+from hearthline.functions.clocks import strict_clock
+from hearthline.functions.shifts import shift_slot
 from hearthline.operators import sheets
 from hearthline.plans.sheet_stores import sheet_day_index
 from hearthline.runtime import materialize, materialize_by
@@ -83,3 +88,19 @@ def test_the_index_folds_no_measures_of_casts(spark, tmp_path):
         index = sheet_day_index(spark, shelf.write(tmp_path), days=(DAY, DAY))
     assert not any("max(number" in plan for plan in plans)
     assert tuples_of(index, "days", "first_day", "last_day") == [(1, DAY, DAY)]
+
+
+def test_the_loop_that_picks_sheets_is_short_enough_for_the_jvm_to_compile(spark, messy):
+    picked = open_feeds(PlantData(spark, str(messy.folder)), *FEEDS).sheets
+    assert picked.collect()
+    with redirect_stdout(StringIO()) as code:
+        picked.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue()))) <= 8_000
+
+
+def test_absent_parts_of_clocks_and_shifts_are_never_cast(spark, monkeypatch):
+    text = F.col("text")
+    monkeypatch.setattr(type(text), "try_cast", type(text).cast)
+    texts = spark.range(1).selectExpr("explode(array('A', 'b/2', '1:05', '1.4')) AS text")
+    parts = texts.select(text, shift_slot(text).alias("slot"), strict_clock(text, F.expr("double(NULL)")).alias("at"))
+    assert tuples_of(parts) == [("1.4", None, 6_000), ("1:05", None, 3_900), ("A", None, None), ("b/2", 2, None)]
