@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.feeds.base import PART, Feed, FeedRun, Reading
-from hearthline.feeds.runner import FEEDS, Outputs, load_feeds, run_feeds
+from hearthline.feeds.runner import FEEDS, Outputs, known_feeds, load_feeds, run_feeds, select_sheets
 from hearthline.feeds.stock import SINTER_SOURCE
 from hearthline.feeds.stored import filled_amounts, row_identity, sum_of
 from hearthline.operators.merge import union_all
@@ -38,7 +38,9 @@ def feed_findings(
         return materialize(union_all(found).withColumn("feed", F.lit(feed.name)))
 
     with scratch_scope(spark):
-        cases = union_all(list(run_feeds(data, warehouse, feeds, list_findings).values()))
+        selection = select_sheets(data, known_feeds(feeds), findings_only=True)
+        listed = run_feeds(data, warehouse, feeds, list_findings, selection=selection, single_use=True)
+        cases = union_all(list(listed.values()))
         workbooks = data.workbooks_of(*feeds)
         filled = data["sheet_cells"].select("file_id", F.lit(True).alias("has_cells")).distinct()
         dated = cases.join(workbooks.select("file_id", "fetched_at").join(filled, "file_id", "left"), "file_id")

@@ -9,11 +9,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hearthline import runtime
+from hearthline.feeds import runner
 from hearthline.feeds.readings import cast_entries
 from hearthline.feeds.runner import FEEDS, open_feeds
 from hearthline.functions.clocks import strict_clock
 from hearthline.functions.shifts import shift_slot
 from hearthline.operators import sheets
+from hearthline.plans.feed_reports import feed_findings
 from hearthline.plans.sheet_stores import sheet_day_index
 from hearthline.runtime import materialize, materialize_by
 from hearthline.sources.tables import PlantData
@@ -104,3 +106,17 @@ def test_absent_parts_of_clocks_and_shifts_are_never_cast(spark, monkeypatch):
     texts = spark.range(1).selectExpr("explode(array('A', 'b/2', '1:05', '1.4')) AS text")
     parts = texts.select(text, shift_slot(text).alias("slot"), strict_clock(text, F.expr("double(NULL)")).alias("at"))
     assert tuples_of(parts) == [("1.4", None, 6_000), ("1:05", None, 3_900), ("A", None, None), ("b/2", 2, None)]
+
+
+def test_findings_copy_no_cells_and_fold_no_measures_that_they_do_not_judge(spark, tmp_path, monkeypatch):
+    shelf, dealt = Shelf(), []
+    shelf.add("hot_metal", {"Mar 26": [*CASTS["Mar 26"], [DAY, "K1"], [DAY]]})
+    shelf.add("dust_oxides", {"CATCHER DUST": [[], ["DATE"], [DAY]]})
+    monkeypatch.setattr(runner, "cells_by_feed", lambda *args: dealt.extend(args[1]) or sheets.cells_by_feed(*args))
+    with written_plans() as plans:
+        findings = feed_findings(spark, shelf.write(tmp_path), feeds=["hot_metal", "dust_chemical"])
+    assert dealt == ["hot_metal"]
+    assert not any("max(number" in plan for plan in plans)
+    assert tuples_of(findings.where("finding NOT IN ('missing_sheet', 'rejected_code')"), "file_id", "finding") == [
+        (1, "no_cast_no"), (1, "repeated_cast"), (2, "missing_column"),
+    ]

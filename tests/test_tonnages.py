@@ -4,8 +4,12 @@ import re
 from datetime import date, datetime
 
 from hearthline.feeds import charge
+from hearthline.feeds.runner import run_feeds
 from hearthline.plans import feed_reports, loads, rehearsals
+from hearthline.sinks.warehouse import Warehouse
+from hearthline.sources.tables import PlantData
 from tests.support import Shelf, tuples_of, written_plans
+from tests.test_plans import plan_of
 
 CODES = ["ore_1", "ore_1", "ore_1", "coke_1", "online", "pci_1", "mystery"]
 WEIGHTS = [0.1, 0.2, -0.3, 0.1, 0.2, 1500, 7]
@@ -49,3 +53,12 @@ def test_only_orphaned_charges_are_weighed(spark, tmp_path, monkeypatch):
     orphans = feed_reports.orphaned_rows(spark, shelf.write(tmp_path, hopper_history=[snapshot]), ["charge"])
     assert tuples_of(orphans, "file_id", "last_file_id", "amount_sum") == [(1, 2, 11.0)]
     assert weighed[-1] == 1
+
+
+def test_unknown_codes_are_found_without_listing_the_hoppers_of_each_charge(spark, tmp_path):
+    def find(feed, run, reading):
+        return feed.workbook_findings(run, reading.entries)[0]
+
+    found = run_feeds(PlantData(spark, one_charge(tmp_path)), Warehouse(spark), ["charge"], find)["charge"]
+    assert "transform(weights" not in plan_of(found)
+    assert tuples_of(found, "problem", "detail") == [("unmapped_code", "mystery")]
