@@ -13,7 +13,7 @@ from hearthline.feeds.stored import filled_amounts, row_identity, sum_of
 from hearthline.operators.merge import union_all
 from hearthline.operators.sheets import SAVE_ORDER, expected_sheets
 from hearthline.operators.skew import hot_key_join
-from hearthline.runtime import materialize, materialize_result, scratch_scope
+from hearthline.runtime import materialize, materialize_in_tasks, materialize_result, scratch_scope
 from hearthline.sinks.points import POINT_KEY, points_table
 from hearthline.sinks.tables import Table
 from hearthline.sinks.warehouse import Warehouse
@@ -35,7 +35,7 @@ def feed_findings(
 
     def list_findings(feed: Feed, run: FeedRun, reading: Reading) -> DataFrame:
         found = [*feed.sheet_findings(run, reading), *feed.workbook_findings(run, reading.entries)]
-        return materialize(union_all(found).withColumn("feed", F.lit(feed.name)))
+        return materialize_in_tasks(union_all(found).withColumn("feed", F.lit(feed.name)), reading.tasks)
 
     with scratch_scope(spark):
         selection = select_sheets(data, known_feeds(feeds), findings_only=True)
@@ -81,14 +81,14 @@ def orphaned_rows(spark: SparkSession, data_dir: str, feeds: Sequence[str] = tup
 
 def _orphans(feed: Feed, run: FeedRun, reading: Reading, outdated: DataFrame) -> DataFrame:
     """One feed's orphans. ``outdated`` leads from each workbook that was saved again to the last save, its ``PART``."""
-    entries = materialize(reading.entries)
+    entries = materialize_in_tasks(reading.entries, reading.tasks)
     last_entries = entries.withColumn(PART, F.col("file_id")).join(outdated, PART, "left_semi")
     still_held = feed.resolve(run, last_entries, [PART]).where("is_stored").select(PART, *feed.keys)
 
     def no_longer_held(rows: DataFrame) -> DataFrame:
         return rows.join(outdated, "file_id").join(still_held, [PART, *feed.keys], "left_anti").drop(PART)
 
-    orphans = materialize(feed.resolve_chosen(run, entries, no_longer_held))
+    orphans = materialize_in_tasks(feed.resolve_chosen(run, entries, no_longer_held), reading.tasks)
     return union_all([
         rows.join(outdated, "file_id").select(
             *row_identity(table), F.lit(feed.name).alias("feed"), "file_id", PART, filled_amounts(rows).alias("amounts")

@@ -4,7 +4,7 @@ import re
 from datetime import date, datetime
 
 from hearthline.feeds import charge
-from hearthline.feeds.runner import run_feeds
+from hearthline.feeds.runner import publish, run_feeds
 from hearthline.plans import feed_reports, loads, rehearsals
 from hearthline.sinks.warehouse import Warehouse
 from hearthline.sources.tables import PlantData
@@ -62,3 +62,17 @@ def test_unknown_codes_are_found_without_listing_the_hoppers_of_each_charge(spar
     found = run_feeds(PlantData(spark, one_charge(tmp_path)), Warehouse(spark), ["charge"], find)["charge"]
     assert "transform(weights" not in plan_of(found)
     assert tuples_of(found, "problem", "detail") == [("unmapped_code", "mystery")]
+
+
+def test_charges_are_weighed_in_tasks_that_grow_with_the_logs(spark, tmp_path, monkeypatch):
+    shelf, usual, settings = Shelf(), int(spark.conf.get("spark.sql.shuffle.partitions")), spark.conf.getAll
+    sites, log = range(1, 8 * usual + 1), [["DATETIME", "HOPPER 1 ACT"], [datetime(2026, 3, 31, 12), 1500]]
+    for site in sites:
+        shelf.add("charge", {"SH": log}, site_id=site, report_date=date(2026, 3, 31))
+    history = [dict(snapshot_id=site, site_id=site, date_time=datetime(2026, 3, 1), hopper_01="pci") for site in sites]
+    monkeypatch.setattr(charge, "CELLS_PER_TASK", 16)
+    data = PlantData(spark, shelf.write(tmp_path, hopper_history=history))
+    rows = run_feeds(data, Warehouse(spark), ["charge"], publish)["charge"]
+    assert len(rows.inputFiles()) > usual
+    assert tuples_of(rows, "site_id", "pci_mt") == [(site, 1.5) for site in sites]
+    assert spark.conf.getAll == settings
